@@ -1,0 +1,48 @@
+"""The Spark session and the input folders that tests share."""
+
+import os
+
+import pytest
+
+from tests.support.awkward import write_tables
+from tests.support.expected import Tables
+from threadmill.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Far from UTC, so that anything that depends on the session's zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def generated():
+    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(generated, tmp_path_factory):
+    write_tables(folder := tmp_path_factory.mktemp("awkward"), generated.folder)
+    return Tables(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(generated, tmp_path_factory):
+    write_tables(folder := tmp_path_factory.mktemp("empty"), generated.folder, empty=True)
+    return Tables(folder)
+
+
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def tables(request):
+    """Each folder of input tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,0 +1,14 @@
+"""Joins on keys that may hold a large share of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to the rows of its keys, so that Spark can split a hot key.
+
+    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. An aggregate is already
+    partitioned by its key, gets no shuffle of its own and so rules that out. Rebalancing forgets the partitioning.
+    """
+    return per_key.hint("rebalance")
