@@ -13,6 +13,9 @@ from threadmill.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, which the optimizing compiler and a task per core only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,3 +49,18 @@ def empty(generated, tmp_path_factory):
 def tables(request):
     """Each folder of input tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for the length of one test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -30,16 +30,43 @@ DOCUMENTS = [
     json.dumps(document, ensure_ascii=place % 2, indent=place % 3 or None)
     for place, document in enumerate(
         [
-            {"id": "ties", "mapping": {"z": node(["z"], create_time=5), "b": node(["b"], create_time=5), "a": node(["a"])}},
-            {"id": 12345678901234567890123, "mapping": {"1": node([" a", None, 7, {"z": 1.5, "a": ["~é", None]}, True, "b\x85"])}},
-            {"id": "", "conversation_id": 0, "mapping": {"1": 4, "2": None, "3": [], "4": {"message": "hi"}, "5": node(["ok"])}},
-            {"id": 1.0, "mapping": {"1": node("text"), "2": node(["x"], id=3, author="tool"), "3": json.dumps(node(["y"]))}},
-            {"id": True, "mapping": {"1": node(["x"], id="", author={"role": 5}, create_time=[1]), "2": node([" ", "\n"])}},
+            {
+                "id": "ties",
+                "mapping": {"z": node(["z"], create_time=5), "b": node(["b"], create_time=5), "a": node(["a"])},
+            },
+            {
+                "id": 12345678901234567890123,
+                "mapping": {"1": node([" a", None, 7, {"z": 1.5, "a": ["~é", None]}, True, "b\x85"])},
+            },
+            {
+                "id": "",
+                "conversation_id": 0,
+                "mapping": {"1": 4, "2": None, "3": [], "4": {"message": "hi"}, "5": node(["ok"])},
+            },
+            {
+                "id": 1.0,
+                "mapping": {"1": node("text"), "2": node(["x"], id=3, author="tool"), "3": json.dumps(node(["y"]))},
+            },
+            {
+                "id": True,
+                "mapping": {"1": node(["x"], id="", author={"role": 5}, create_time=[1]), "2": node([" ", "\n"])},
+            },
             {"id": "gaps", "mapping": {}, "messages": [{"content": text} for text in ("x", "", " ", "y")]},
-            {"id": " padded ", "mapping": [1], "messages": [], "conversation": [3, None, {"content": 5}, {"content": "5"}]},
+            {
+                "id": " padded ",
+                "mapping": [1],
+                "messages": [],
+                "conversation": [3, None, {"content": 5}, {"content": "5"}],
+            },
             {"id": {"a": 1}, "messages": {"a": 1}, "conversation": [{"content": {"parts": ["a", 0.00012]}, "id": 0}]},
-            {"id": "roles", "messages": [{"content": "r", "role": r, "author": "tool"} for r in ("", "Assistant", 1, "system")]},
-            {"id": "times", "messages": [{"content": "t", "message_id": "same", "create_time": time} for time in TIMES]},
+            {
+                "id": "roles",
+                "messages": [{"content": "r", "role": r, "author": "tool"} for r in ("", "Assistant", 1, "system")],
+            },
+            {
+                "id": "times",
+                "messages": [{"content": "t", "message_id": "same", "create_time": time} for time in TIMES],
+            },
             {"id": "../up", "messages": [{"content": '{"parts":["a \\" crash"]}', "author": {"role": "tool"}}]},
             {"id": "gaps", "messages": [{"content": "draft ~ the ferry: 12~"}]},
             {"id": "gaps", "messages": [{"content": " "}]},
@@ -51,8 +78,34 @@ DOCUMENTS = [
     '"m":{"message":{"content":{"parts":["solved soup"]}}},"k":{"message":{"content":{"parts":["new"]}}}}}',
 ]
 BROKEN = (
-    *("", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{},0]", "\ufeff{}", "{'id':'a'}", '{"a":NaN}', '{"a":01}', "{1:2}"),
-    *('{"a":1,}', '{"a":"\t"}', '{"a":tru,"b":1}', '{"a":-}', '{"a":"\\x"}', "null", "7", '"{}"', '["{}"]', "[{},null]", "[]"),
+    *(
+        "",
+        " ",
+        "{",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{},0]",
+        "\ufeff{}",
+        "{'id':'a'}",
+        '{"a":NaN}',
+        '{"a":01}',
+        "{1:2}",
+    ),
+    *(
+        '{"a":1,}',
+        '{"a":"\t"}',
+        '{"a":tru,"b":1}',
+        '{"a":-}',
+        '{"a":"\\x"}',
+        "null",
+        "7",
+        '"{}"',
+        '["{}"]',
+        "[{},null]",
+        "[]",
+    ),
 )
 
 
@@ -108,7 +161,9 @@ def chat_messages(draw):
         number = draw.randrange(len(names))
         name = "conversations" if place % 3 == 0 else names[number]
         words = [*draw.sample(TOPICS[number % 3].split(), 3), draw.choice(PHRASES), draw.choice(PHRASES)]
-        sent = draw.choice([None, datetime.fromtimestamp(-0.25, UTC), *[START + timedelta(hours=7 * place, microseconds=1)] * 6])
+        sent = draw.choice(
+            [None, datetime.fromtimestamp(-0.25, UTC), *[START + timedelta(hours=7 * place, microseconds=1)] * 6]
+        )
         rows.append((name, f"m{place}", sent, draw.choice(["user", "assistant"]), " ".join(words)))
     rows += rows[:60]
     rows += [("c1", "long", START, "user", "😀a" * 7000 + " solved"), ("c2", "empty", None, "user", "")]
@@ -168,10 +223,16 @@ def staged_rows():
         | {"source_file": "f", "order_index": 8.0},
         "events": {"event_type": "metric", "label": "l", "event_text": "t", "entities": {"z": 1, "a": "b"}}
         | {"span": {"start": "3", "end": None}},
-        "variables": {"var_name": "n", "var_type": "int", "var_value": {"z": 1, "a": 2}, "var_source_text": "", "rule_id": "r"},
-        "clusters": {"cluster_id": "i", "cluster_label": "b", "cluster_summary": "two\nlines", "centroid_repr": "x, x,y, "}
+        "variables": {
+            "var_name": "n", "var_type": "int", "var_value": {"z": 1, "a": 2}, "var_source_text": "", "rule_id": "r"
+        },
+        "clusters": {
+            "cluster_id": "i", "cluster_label": "b", "cluster_summary": "two\nlines", "centroid_repr": "x, x,y, "
+        }
         | {"method": "tfidf_kmeans"},
-        "predictions": {"target": "next_blocker", "prediction": {"likelihood": 0.0005}, "model": "m", "features_used": ["a"]},
+        "predictions": {
+            "target": "next_blocker", "prediction": {"likelihood": 0.0005}, "model": "m", "features_used": ["a"]
+        },
     }
     swaps = (None, "", "user ", "2025-03-01", "-0.5", 8.5, True, [], [None], {}, {"start": 1.5})
     offers = [
@@ -188,7 +249,9 @@ def extraction_rules():
         return {"kind": "event", "event_type": event_type, "label": label, "patterns": patterns, **more}
 
     def variable(name, value, *patterns, **more):
-        return {"kind": "variable", "var_name": name, "var_type": "enum", "var_value": value, "patterns": patterns, **more}
+        return {
+            "kind": "variable", "var_name": name, "var_type": "enum", "var_value": value, "patterns": patterns, **more
+        }
 
     base = [
         event("outcome", "success", "solved", rule_id="same"),
@@ -204,15 +267,21 @@ def extraction_rules():
         {"kind": "note", "patterns": ["soup"]},
     ]
     revised = [*base[:2], base[7], base[7], variable("constraint", None, r"one\stwo"), variable("dish", "soup", "soup")]
-    draft = [event("intent", "opens", "^soup", confidence=1.5), event("Blocker", "x", "crash"), event("intent", "x", "a*")]
+    draft = [
+        event("intent", "opens", "^soup", confidence=1.5), event("Blocker", "x", "crash"), event("intent", "x", "a*")
+    ]
     draft += [event("intent", "x", "soup", "("), event("intent", "x", "soup", None), variable(None, "x", "soup")]
     draft += [variable("n", "true", "😀+"), variable("n", "x", "soup", var_type="number"), {"kind": "event"}]
-    packed = [{"pack": pack, **rule} for pack, rules in {"base": base, "revised": revised, "draft": draft}.items() for rule in rules]
+    packed = [
+        {"pack": pack, **rule}
+        for pack, rules in {"base": base, "revised": revised, "draft": draft}.items()
+        for rule in rules
+    ]
     return [{"rule_pos": place, **rule} for place, rule in enumerate(packed)][::-1]
 
 
 def write_tables(folder, like, empty=False):
-    """Write the tables with the schemas of those in the folder ``like``. With ``empty``, only rules and words remain."""
+    """Write the tables with the schemas of those in ``like``. With ``empty``, only rules and words have rows."""
     draw = random.Random(3)
     texts = (None, "", " \r\n", "a\r\nb\rc ", "same", "same")
     growing = {
@@ -229,7 +298,9 @@ def write_tables(folder, like, empty=False):
             for place, vector in enumerate([None, [], [0, 0], [1, None], [float("nan"), 1], [1], [1, 0], [0, 1]])
         ],
     }
-    fixed = {"extraction_rules": extraction_rules(), "stop_words": [{"word": word} for word in ("the", "of", "it", "is")]}
+    fixed = {
+        "extraction_rules": extraction_rules(), "stop_words": [{"word": word} for word in ("the", "of", "it", "is")]
+    }
     for name, rows in ((dict.fromkeys(growing, []) if empty else growing) | fixed).items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")

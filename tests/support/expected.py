@@ -142,11 +142,34 @@ class Conversations:
         for name, weights in self.weights(self.idf).items():
             sums[clusters[name]].update(weights)
         return [
-            {"cluster_no": no, "term_rank": rank, "term": term, "mean_weight": sums[no][term] / size, "cluster_size": size}
+            {
+                "cluster_no": no,
+                "term_rank": rank,
+                "term": term,
+                "mean_weight": sums[no][term] / size,
+                "cluster_size": size,
+            }
             for no, size in sizes.items()
             for rank, term in enumerate(sorted(sums[no], key=lambda t: (-round(sums[no][t] / size, 9), t))[:5], start=1)
         ]
 
+    @cached_property
+    def daily_event_counts(self):
+        copies = grouped(self.events, "conversation_id", "message_id", "created_at", "content", "rule_pos").values()
+        counts = Counter((own[0]["created_at"].date(), own[0]["event_type"]) for own in copies if own[0]["created_at"])
+        return [{"event_day": day, "event_type": name, "event_count": count} for (day, name), count in counts.items()]
+
+    @cached_property
+    def open_blockers(self):
+        stuck = {}
+        for name, timeline in self.timelines.items():
+            for found in timeline:
+                earlier = [] if any(map(is_success, found)) else stuck.get(name, [])
+                stuck[name] = earlier + [event for event in of_kind(found, "event") if event["event_type"] == "blocker"]
+        return [
+            own[0] | {"open_blockers": len(own), "blocked_since": own[0]["created_at"]} for own in stuck.values() if own
+        ]
+
     @cached_property
     def fingerprints(self):
         return [
@@ -238,12 +261,25 @@ class Tables:
     def feed(self):
         return self._cleaned(self.snapshots)
 
+    @cached_property
+    def rejected_lines(self):
+        return [line for line in self.lines if not isinstance(plain.load(line["payload"]), dict)]
+
+    @cached_property
+    def merged_messages(self):
+        return [max(own, key=_version) for own in grouped(self.feed.messages, "conversation_id", "message_id").values()]
+
+    @cached_property
+    def latest_snapshots(self):
+        current = {max(own, key=_version)["line_id"] for own in self.feed.by_id.values()}
+        return [message for message in self.feed.messages if message["line_id"] in current]
+
     @cached_property
     def calls(self):
         """Each call once, oldest first."""
         distinct = {call["call_id"]: call for call in self.read("model_calls")}.values()
         return [
-            call | dict(zip(("outcome", "items"), plain.judge_reply(call["http_status"], call["response"])))
+            call | dict(zip(("outcome", "items"), plain.check_reply(call["http_status"], call["response"])))
             for call in sorted(distinct, key=lambda call: (call["called_at"], call["call_id"]))
         ]
 
@@ -288,7 +324,13 @@ def exact_model(training_rows, label):
 
 
 def numbered_lines(reports):
-    return [{"path": path, "line_no": no, "line": line} for path, lines in reports.items() for no, line in enumerate(lines)]
+    return [
+        {"path": path, "line_no": no, "line": line} for path, lines in reports.items() for no, line in enumerate(lines)
+    ]
+
+
+def _version(message):
+    return message["exported_at"] is not None, message["exported_at"], message["line_id"], message["order_index"]
 
 
 def _first_hit(regexes, text):

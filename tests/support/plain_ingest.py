@@ -57,7 +57,8 @@ def instant(number, text):
 def conversation(document, source_file, position):
     nodes = at(document, "mapping", dict)
     items = nodes.values() if nodes else at(document, "messages", list) or at(document, "conversation", list) or []
-    prefix, ids, roles = ("message.", "message.id id", "message.author.role") if nodes else ("", "id message_id", "role author")
+    prefix = "message." if nodes else ""
+    ids, roles = ("message.id id", "message.author.role") if nodes else ("id message_id", "role author")
 
     def raw(place, item):
         joined = "\n".join(as_text(part) for part in at(item, f"{prefix}content.parts", list) or [] if part is not None)
@@ -129,7 +130,7 @@ def number(value):
     return None
 
 
-def judge_reply(status, response):
+def check_reply(status, response):
     """A model call's outcome and its items."""
     if status != 200:
         return "unreachable" if status is None else "refused", []
@@ -139,7 +140,9 @@ def judge_reply(status, response):
         return "not_json", []
     layouts = {
         "event": ("event_type", EVENT_TYPES, "label event_text", ("event_type", "label", "event_text")),
-        "variable": ("var_type", VARIABLE_TYPES, "var_name var_source_text rule_id", ("var_name", "var_value", "var_source_text")),
+        "variable": (
+            "var_type", VARIABLE_TYPES, "var_name var_source_text rule_id", ("var_name", "var_value", "var_source_text")
+        ),
     }
     items = []
     for kind, (type_key, types, texts, shown) in layouts.items():

@@ -59,7 +59,10 @@ class Logistic:
         ridge = np.tile(np.r_[np.ones(self.inputs.shape[1] - 1), 0], chances.shape[1])
         gradient = ((chances - self.truth[:, free]).T @ self.inputs).ravel() + ridge * self.weights[free].ravel()
         blocks = [
-            [(self.inputs.T * (one * ((row == column) - other))) @ self.inputs for column, other in enumerate(chances.T)]
+            [
+                (self.inputs.T * (one * ((row == column) - other))) @ self.inputs
+                for column, other in enumerate(chances.T)
+            ]
             for row, one in enumerate(chances.T)
         ]
         step = np.zeros_like(self.weights)

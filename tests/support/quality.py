@@ -55,7 +55,8 @@ def assert_good_predictions(training_rows, label, features, predicted):
 
 def assert_good_scores(training_rows, features, rows):
     """Rows with a column for each of the three targets."""
-    for label, column in {"next_artifact": "next_artifact", "next_blocker": "next_blocker", "completion": "likelihood"}.items():
+    for label in ("next_artifact", "next_blocker", "completion"):
+        column = "likelihood" if label == "completion" else label
         assert_good_predictions(training_rows, label, features, {row["conversation_id"]: row[column] for row in rows})
 
 
@@ -63,7 +64,8 @@ def assert_good_prediction_rows(conversations, rows):
     """Rows of the predictions table."""
     assert len(rows) == len({row["prediction_id"] for row in rows}) == 3 * len(conversations.by_id)
     for target, own in grouped(rows, "target").items():
-        label, predicted = target.removesuffix("_likelihood"), {row["conversation_id"]: row["prediction"] for row in own}
+        label = target.removesuffix("_likelihood")
+        predicted = {row["conversation_id"]: row["prediction"] for row in own}
         if label == "completion":
             predicted = {name: json.loads(text)["likelihood"] for name, text in predicted.items()}
         trained = assert_good_predictions(conversations.training_set, label, conversations.features, predicted)

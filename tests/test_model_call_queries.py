@@ -56,7 +56,11 @@ def test_signals_with_fallback(spark, tables):
 
 def test_pending_chunks(spark, tables):
     expected = [
-        chunk | {"attempts": len(chunk["calls"]), "last_outcome": last.get("outcome"), "last_called_at": last.get("called_at")}
+        chunk | {
+            "attempts": len(chunk["calls"]),
+            "last_outcome": last.get("outcome"),
+            "last_called_at": last.get("called_at"),
+        }
         for chunk in tables.called_chunks
         for last in chunk["calls"][-1:] or [{}]
         if not chunk["accepted"]
@@ -68,7 +72,13 @@ def test_failure_rates(spark, tables):
     keys = [(call["model"], call["called_at"].date().replace(day=1), call["outcome"]) for call in tables.calls]
     monthly = Counter(key[:2] for key in keys)
     expected = [
-        {"model": model, "month_start": month, "outcome": outcome, "call_count": count, "share": count / monthly[model, month]}
+        {
+            "model": model,
+            "month_start": month,
+            "outcome": outcome,
+            "call_count": count,
+            "share": count / monthly[model, month],
+        }
         for (model, month, outcome), count in Counter(keys).items()
     ]
     assert_rows(model_calls.failure_rates(spark, tables.folder), expected)

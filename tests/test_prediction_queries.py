@@ -20,7 +20,9 @@ def test_label_coverage(spark, tables):
     for name in (labels.keys() | tables.chat.by_id.keys()) - {None}:
         distinct = len(grouped(labels[name], *LABEL_COLUMNS))
         status = {0: "unlabelled", 1: "ok"}.get(distinct, "conflict") if name in tables.chat.by_id else "orphan"
-        expected.append({"conversation_id": name, "label_rows": len(labels[name]), "distinct_labels": distinct, "status": status})
+        expected.append(
+            {"conversation_id": name, "label_rows": len(labels[name]), "distinct_labels": distinct, "status": status}
+        )
     assert_rows(predictions.label_coverage(spark, tables.folder), expected)
 
 
@@ -70,15 +72,25 @@ def test_completion_weights_minimize_the_objective(spark, tables):
 
 
 def test_held_out_accuracy(spark, tables):
-    sides = grouped([row | {"test": sha(row["conversation_id"])[0] in "012"} for row in tables.chat.training_set], "test")
+    sides = grouped(
+        [row | {"test": sha(row["conversation_id"])[0] in "012"} for row in tables.chat.training_set], "test"
+    )
     train, test, expected = sides[False], sides[True], []
     for target, label in zip(("next_artifact", "next_blocker", "completion_likelihood"), LABEL_COLUMNS):
         counts, truth = Counter(true_class(row, label) for row in train), [true_class(row, label) for row in test]
-        row = {"target": target, "train_rows": len(train), "test_rows": len(test), "baseline_accuracy": None, "accuracy": None}
+        row = {
+            "target": target,
+            "train_rows": len(train),
+            "test_rows": len(test),
+            "baseline_accuracy": None,
+            "accuracy": None,
+        }
         if train and test:
             row["baseline_accuracy"] = truth.count(max(sorted(counts), key=counts.get)) / len(test)
             model = exact_model(train, label)
-            row["accuracy"] = mean((model.classes[model.probabilities(feature_matrix(test)).argmax(axis=1)] == truth).tolist())
+            row["accuracy"] = mean(
+                (model.classes[model.probabilities(feature_matrix(test)).argmax(axis=1)] == truth).tolist()
+            )
         expected.append(row)
     assert_rows(predictions.held_out_accuracy(spark, tables.folder), expected)
 
@@ -91,7 +103,9 @@ def test_new_conversation_scores(spark, tables):
 
 def test_next_step_recommendations(spark, tables):
     stated = [label for label in tables.read("conversation_labels") if label["completion"] is not None]
-    completed = {name: any(row["completion"] for row in own) for name, own in grouped(stated, "conversation_id").items()}
+    completed = {
+        name: any(row["completion"] for row in own) for name, own in grouped(stated, "conversation_id").items()
+    }
 
     def situations(artifact, blocker):
         return [("artifact_and_blocker", artifact, blocker), ("blocker", blocker), ("any",)]

@@ -19,7 +19,9 @@ def test_staged_row_verdicts(spark, tables):
 
 def test_error_log(spark, tables):
     failed = [call for call in tables.calls if call["outcome"] != "good"]
-    expected = tables.failed_files + [call | {"stage": "extract", "file": None, "reason": call["outcome"]} for call in failed]
+    expected = tables.failed_files + [
+        call | {"stage": "extract", "file": None, "reason": call["outcome"]} for call in failed
+    ]
     log = provenance.error_log(spark, tables.folder)
     assert_rows(log, expected, ignore=["error"])
     assert all(row["error"] for row in rows_of(log))

@@ -26,10 +26,14 @@ def test_report(spark, generated):
     assert_rows(runs.report(spark, generated.folder), numbered_lines(generated.exported.reports))
 
 
-@pytest.mark.parametrize(("query", "source"), [(runs.everything, "exported"), (runs.everything_from_stored_messages, "chat")])
+@pytest.mark.parametrize(
+    ("query", "source"), [(runs.everything, "exported"), (runs.everything_from_stored_messages, "chat")]
+)
 def test_everything(spark, tables, query, source):
     conversations, overview = getattr(tables, source), query(spark, tables.folder)
-    assert_rows(overview.select("conversation_id", "message_count", "event_count", "variable_count"), conversations.summary)
+    assert_rows(
+        overview.select("conversation_id", "message_count", "event_count", "variable_count"), conversations.summary
+    )
     rows = rows_of(overview)
     clusters = {row["conversation_id"]: int(row["cluster_label"].removeprefix("cluster-")) for row in rows}
     quality.assert_good_clusters(conversations, clusters)

@@ -61,7 +61,11 @@ def test_signal_trends(spark, tables):
     weekly = grouped(with_weeks(tables.chat.events), "week_start", "event_type", "label")
     expected = [
         own[0]
-        | {"event_count": len(own), "conversation_count": reach(own), "events_per_message": len(own) / len(traffic[week])}
+        | {
+            "event_count": len(own),
+            "conversation_count": reach(own),
+            "events_per_message": len(own) / len(traffic[week]),
+        }
         | {"previous_count": len(weekly.get((week - timedelta(days=7), *signal), []))}
         for (week, *signal), own in weekly.items()
     ]
@@ -105,7 +109,11 @@ def test_variable_completion_rates(spark, tables):
     completed = {label["conversation_id"] for label in labels if label["completion"]}
     expected = [
         own[0]
-        | {"conversation_count": len(ids), "labelled_count": len(ids & labelled), "completed_count": len(ids & completed)}
+        | {
+            "conversation_count": len(ids),
+            "labelled_count": len(ids & labelled),
+            "completed_count": len(ids & completed),
+        }
         | {"completion_rate": len(ids & completed) / len(ids & labelled) if ids & labelled else None}
         for own in grouped(tables.chat.variables, "var_name", "var_value").values()
         for ids in [{variable["conversation_id"] for variable in own}]
@@ -127,7 +135,11 @@ def test_conversation_phases(spark, tables):
             times = list(filter(None, (tables.chat.by_id[name][place]["created_at"] for place in places)))
             expected.append(
                 {"conversation_id": name, "phase_no": phase_no, "phase": phase, "first_message_no": places[0]}
-                | {"message_count": len(places), "started_at": min(times, default=None), "ended_at": max(times, default=None)}
+                | {
+                    "message_count": len(places),
+                    "started_at": min(times, default=None),
+                    "ended_at": max(times, default=None),
+                }
             )
     assert_rows(signals.conversation_phases(spark, tables.folder), expected)
 

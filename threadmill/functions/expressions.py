@@ -15,7 +15,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """Select ``value`` so that a later filter reads the result. Pushed below a projection, it would compute it again."""
+    """Select ``value`` in a way that keeps a later filter on it from being pushed down and computing it again."""
     return F.explode(F.array(value))
 
 
@@ -32,3 +32,8 @@ def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFra
 def row_id(*parts: Column | str) -> Column:
     """An id derived from a row's natural key, so that retries and reruns give the same one."""
     return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
+def lot(key: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that looks random, but depends only on the key and never on partitioning."""
+    return F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5

@@ -27,12 +27,23 @@ _MARKED_SCALAR = rf'{_UP_TO_NEXT_SCALAR}(?:(")~({_BODY}")|"({_NUMBER})~")'
 
 def parse(text: Column) -> Column:
     """The marked value of ``text``, or null unless it is exactly one RFC 8259 value."""
-    marked = F.regexp_replace(text, _PLAIN_SCALAR, '$1"$3~$2"')
     # The unmarked 0 comes out as the second element only if the text before it was one complete value.
-    values = F.from_json(F.concat(F.lit("["), marked, F.lit(",0]")), "array<string>", _OPTIONS)
+    values = F.from_json(F.concat(F.lit("["), _marked(text), F.lit(",0]")), "array<string>", _OPTIONS)
     return bind(values, lambda pair: F.when(F.get(pair, 1) == "0", F.coalesce(pair[0], F.lit("null"))))
 
 
+def parse_items(text: Column) -> Column:
+    """Like :func:`parse`, but in the same pass take an array apart. Any other value becomes an array of one."""
+    is_list = text.rlike(r"\A\s*\[")
+    opening, closing = F.when(is_list, "[").otherwise("[["), F.when(is_list, ",[0]]").otherwise("],[0]]")
+    lists = F.from_json(F.concat(opening, _marked(text), closing), "array<array<string>>", _OPTIONS)
+
+    def items(pair: Column) -> Column:
+        return F.when((F.get(pair, 1) == F.lit(["0"])) & (is_list | (F.size(F.get(pair, 0)) == 1)), pair[0])
+
+    return bind(lists, items)
+
+
 def is_object(value: Column) -> Column:
     return value.startswith("{").eqNullSafe(True)
 
@@ -61,7 +72,7 @@ def members(value: Column) -> Column:
 
 
 def last_key_wins(parsed_map: Column) -> Column:
-    """``from_json`` keeps every copy of a repeated key in a map. Keep the first one's place and the last one's value."""
+    """``from_json`` keeps all copies of a repeated map key. Keep the first one's place and the last one's value."""
 
     def resolve(entries: Column) -> Column:
         keys = F.array_distinct(entries["key"])
@@ -99,3 +110,7 @@ def as_text(value: Column) -> Column:
 def as_text_map(value: Column) -> Column:
     """An object as a map from its keys to the :func:`as_text` form of its values."""
     return F.transform_values(members(value), lambda _, member: as_text(member))
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _PLAIN_SCALAR, '$1"$3~$2"')

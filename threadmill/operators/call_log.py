@@ -6,7 +6,7 @@ It may hold retries, rows logged twice and calls about chunks that do not exist.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import sha256
@@ -17,9 +17,9 @@ from threadmill.operators.inference import prompt_for
 from threadmill.schemas import EVENT_TYPES
 
 
-def judge_calls(call_log: DataFrame) -> DataFrame:
+def check_calls(call_log: DataFrame) -> DataFrame:
     """Each call once, with its ``outcome`` and the items of a good reply."""
-    return _judge(call_log).dropDuplicates(["call_id"])
+    return _check(call_log).dropDuplicates(["call_id"])
 
 
 def chunk_answers(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def chunk_answers(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
 
     That is its latest good call, else its latest call. A chunk without calls has the outcome ``unsent``.
     """
-    judged = judge_calls(call_log)
-    details = F.struct(*(name for name in judged.columns if name not in CHUNK_KEY))
-    deciding = judged.groupBy(*CHUNK_KEY).agg(
+    checked = check_calls(call_log)
+    details = F.struct(*(name for name in checked.columns if name not in CHUNK_KEY))
+    deciding = checked.groupBy(*CHUNK_KEY).agg(
         F.count("*").alias("attempts"),
         F.max_by(details, F.struct(replies.is_good(), "called_at", "call_id")).alias("call"),
     )
@@ -55,7 +55,7 @@ def pending_chunks(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
 def failure_rates(call_log: DataFrame) -> DataFrame:
     """The calls of each model and month by outcome, and each outcome's share."""
     counts = (
-        judge_calls(call_log)
+        check_calls(call_log)
         .groupBy("model", utc_month(F.col("called_at")).alias("month_start"), "outcome")
         .agg(F.count("*").alias("call_count"))
     )
@@ -66,10 +66,12 @@ def failure_rates(call_log: DataFrame) -> DataFrame:
 def rule_agreement(answers: DataFrame, rule_events: DataFrame) -> DataFrame:
     """Per event type, in how many fully answered conversations the model and the rules each find it."""
     model_events = replies.reply_signals(answers).where(F.col("kind") == "event")
+    by_model = model_events.select("conversation_id", F.col("signal_name").alias("by_model"))
+    by_rules = rule_events.select("conversation_id", F.col("event_type").alias("by_rules"))
     evidence = (
         answers.select("conversation_id", replies.is_good().alias("answered"))
-        .unionByName(model_events.select("conversation_id", F.col("signal_name").alias("by_model")), True)
-        .unionByName(rule_events.select("conversation_id", F.col("event_type").alias("by_rules")), True)
+        .unionByName(by_model, allowMissingColumns=True)
+        .unionByName(by_rules, allowMissingColumns=True)
     )
     conversations = evidence.groupBy("conversation_id").agg(
         F.bool_and("answered").alias("answered"),
@@ -77,7 +79,7 @@ def rule_agreement(answers: DataFrame, rule_events: DataFrame) -> DataFrame:
         F.collect_set("by_rules").alias("by_rules"),
     )
 
-    def tally(event_type: str):
+    def tally(event_type: str) -> Column:
         rules, model = F.array_contains("by_rules", event_type), F.array_contains("by_model", event_type)
         return F.struct(
             F.lit(event_type).alias("event_type"),
@@ -91,7 +93,7 @@ def rule_agreement(answers: DataFrame, rule_events: DataFrame) -> DataFrame:
     return tallies.select(F.inline("tallies"))
 
 
-def _judge(call_log: DataFrame) -> DataFrame:
+def _check(call_log: DataFrame) -> DataFrame:
     status = F.col("http_status")
     failure = F.when(status.isNull(), "unreachable").when(status != 200, "refused")
-    return replies.judge_replies(call_log.withColumn("failure", failure)).drop("http_status")
+    return replies.check_replies(call_log.withColumn("failure", failure)).drop("http_status")

@@ -16,22 +16,11 @@ def chunk_conversations(messages: DataFrame, chunk_chars: int = DEFAULT_CHUNK_CH
     """Consecutive slices of each conversation's contents joined by newlines. A size of 0 or less gives one chunk.
 
     A running total gives each message its offset in that text. Messages are split where a chunk ends, and only the
-    pieces of one chunk are ever collected.
+    pieces of one chunk are ever collected. Text is shuffled once, and a second time only in heavy conversations.
     """
-    ordered = OrderedGroups(
-        messages.select("conversation_id", *MESSAGE_ORDER, "content"), ["conversation_id"], MESSAGE_ORDER
-    )
-    offset, content = F.col("offset"), F.col("content")
-    placed = ordered.scan(sum_before={"offset": F.length(content) + 1}).select(
-        "conversation_id",
-        F.greatest(offset - 1, F.lit(0)).alias("start"),
-        F.when(offset == 0, content).otherwise(F.concat(F.lit("\n"), content)).alias("piece"),
-    )
-    if chunk_chars > 0:
-        pieces = _split_at_chunk_ends(placed, chunk_chars)
-    else:
-        pieces = placed.withColumn("chunk_index", F.lit(0).cast("bigint"))
-    chunks = pieces.groupBy(*CHUNK_KEY).agg(_concat_in_order("start", "piece").alias("chunk_text"))
+    contents = messages.select("conversation_id", *MESSAGE_ORDER, "content")
+    light, heavy = OrderedGroups(contents, ["conversation_id"], MESSAGE_ORDER).light_and_heavy()
+    chunks = _chunks(light, chunk_chars).union(_chunks(heavy, chunk_chars))
     return chunks.withColumn("chunk_chars", F.length("chunk_text").cast("bigint"))
 
 
@@ -55,12 +44,27 @@ def join_chunks(chunks: DataFrame, chunks_per_page: int) -> DataFrame:
     )
 
 
+def _chunks(conversations: OrderedGroups, chunk_chars: int) -> DataFrame:
+    offset, content = F.col("offset"), F.col("content")
+    placed = conversations.scan(sum_before={"offset": F.length(content) + 1}).select(
+        "conversation_id",
+        F.greatest(offset - 1, F.lit(0)).alias("start"),
+        F.when(offset == 0, content).otherwise(F.concat(F.lit("\n"), content)).alias("piece"),
+    )
+    if chunk_chars > 0:
+        pieces = _split_at_chunk_ends(placed, chunk_chars)
+    else:
+        pieces = placed.withColumn("chunk_index", F.lit(0).cast("bigint"))
+    return pieces.groupBy(*CHUNK_KEY).agg(_concat_in_order("start", "piece").alias("chunk_text"))
+
+
 def _split_at_chunk_ends(placed: DataFrame, chunk_chars: int) -> DataFrame:
     piece, start = F.col("piece"), F.col("start")
     room = (chunk_chars - start % chunk_chars).cast("int")
     # One regex pass cuts the remainder; a substring per chunk would walk a long message from its start each time.
     overflow = F.regexp_extract_all(F.substr(piece, room + 1), F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
-    parts = F.concat(F.array(F.substr(piece, F.lit(1), room)), overflow)
+    cut = F.concat(F.array(F.substr(piece, F.lit(1), room)), overflow)
+    parts = F.when(F.octet_length(piece) <= room, F.array(piece)).otherwise(cut)
     return (
         placed.select("conversation_id", start, F.posexplode(parts).alias("step", "piece"))
         .where(piece != "")

@@ -18,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from threadmill.functions.expressions import lot
 from threadmill.operators.passes import Passes, Totals
 
 NOISE = -1
@@ -39,20 +41,21 @@ def density_clusters(
     they stand for the same share of the rows. Missing, zero, non-finite and odd-sized vectors are noise.
     """
     sizes = embeddings.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("size")).count()
-    commonest = sizes.orderBy(F.desc("count"), "size").first()
+    size, count = sizes.orderBy(F.desc("count"), "size").first() or (0, 1)
     square = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    is_usable = (F.size("embedding") == (commonest["size"] if commonest else 0)) & (square > 0) & (square < math.inf)
+    is_usable = (F.size("embedding") == size) & (square > 0) & (square < math.inf)
     usable = embeddings.where(is_usable).select(key, "embedding")
     result = embeddings.where(~is_usable.eqNullSafe(True)).select(
         key, F.lit(NOISE).cast("bigint").alias("cluster_no"), F.lit(0.0).alias("strength")
     )
-    if len(drawn := usable.orderBy(F.xxhash64(key), key).limit(landmarks).toArrow()):
+    candidates = usable.where(lot(key) <= 2 * landmarks / count)
+    if len(drawn := candidates.orderBy(lot(key), key).limit(landmarks).toArrow()):
         points = _unit_vectors(drawn["embedding"].combine_chunks())
         [counts] = Passes(usable).total(lambda batch: _count_by_distance(batch, points))
         needed = min(min_points, len(points)) * counts[0].sum() / len(points)
         cores = ((counts.cumsum(axis=1) < needed).sum(axis=1) + 1) * _BIN_WIDTH
         clusters = _lasting_clusters(points, cores, min_cluster_size)
-        result = result.union(_assign(usable, points, cores, clusters, result))
+        result = result.union(_assign(usable, points, cores, clusters, result.schema))
     return result.select(key, "cluster_no", (F.col("cluster_no") == NOISE).alias("is_noise"), "strength")
 
 
@@ -68,7 +71,8 @@ class _Component:
 
 def _lasting_clusters(points: np.ndarray, cores: np.ndarray, min_size: int) -> list[list[int]]:
     components = [_Component([number]) for number in range(len(points))]
-    for distance, *ends in sorted(_spanning_tree(np.maximum(_distances(points, points), np.maximum.outer(cores, cores)))):
+    mutual_reach = np.maximum(_distances(points, points), np.maximum.outer(cores, cores))
+    for distance, *ends in sorted(_spanning_tree(mutual_reach)):
         parts = [components[end] for end in ends]
         merged = _Component(parts[0].members + parts[1].members)
         large = [part for part in parts if len(part.members) >= min_size]
@@ -96,11 +100,13 @@ def _spanning_tree(distances: np.ndarray) -> Iterator[tuple[float, int, int]]:
         gaps = np.minimum(gaps, distances[added])
 
 
-def _assign(rows: DataFrame, points: np.ndarray, cores: np.ndarray, clusters: list[list[int]], like: DataFrame):
+def _assign(
+    rows: DataFrame, points: np.ndarray, cores: np.ndarray, clusters: list[list[int]], schema: StructType
+) -> DataFrame:
     labels, typical = np.full(len(points), NOISE), np.zeros(len(points))
     for number, members in enumerate(clusters):
         labels[members], typical[members] = number, np.median(cores[members])
-    names = like.columns
+    names = schema.names
 
     def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +116,7 @@ def _assign(rows: DataFrame, points: np.ndarray, cores: np.ndarray, clusters: li
             belongs = strength > 1 / OUTLIER_FACTOR
             yield pa.record_batch([batch[0], np.where(belongs, labels[landmark], NOISE), strength * belongs], names)
 
-    return rows.mapInArrow(assign_batches, like.schema)
+    return rows.mapInArrow(assign_batches, schema)
 
 
 def _count_by_distance(batch: pa.RecordBatch, points: np.ndarray) -> Totals:

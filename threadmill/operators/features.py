@@ -53,15 +53,14 @@ def _measures() -> list[Column]:
 
 
 def _aggregate(rows: DataFrame) -> DataFrame:
-    def occurrences(kind: str, name: str) -> Column:
-        return F.count_if((F.col("kind") == kind) & (F.col("signal_name") == name))
+    def occurrences(kind: str, name: str) -> str:
+        return f"count_if(kind = '{kind}' AND signal_name = '{name}')"
 
     values = [
-        *map(F.sum, _MEASURES),
+        *(f"sum({name})" for name in _MEASURES),
         *(occurrences("event", event_type) for event_type in EVENT_TYPES),
-        occurrences("event", "constraint") > 0,
-        occurrences("variable", ARTIFACT_VARIABLE) > 0,
+        f"{occurrences('event', 'constraint')} > 0",
+        f"{occurrences('variable', ARTIFACT_VARIABLE)} > 0",
     ]
-    return rows.groupBy("conversation_id").agg(
-        *(value.cast("double").alias(name) for name, value in zip(FEATURES, values, strict=True))
-    )
+    features = (F.expr(f"double({value}) AS {name}") for name, value in zip(FEATURES, values, strict=True))
+    return rows.groupBy("conversation_id").agg(*features)

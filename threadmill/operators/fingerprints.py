@@ -25,18 +25,17 @@ def conversation_fingerprints(messages: DataFrame) -> DataFrame:
     sorted and concatenated by many tasks, which leaves its last task a stream of ready pieces to feed to the hash.
     """
     hashes = messages.select(F.col("conversation_id").alias("key"), *MESSAGE_ORDER, F.col("content_hash").alias("text"))
-    ordered = OrderedGroups(hashes, ["key"], MESSAGE_ORDER)
+    light, heavy = OrderedGroups(hashes, ["key"], MESSAGE_ORDER).light_and_heavy()
     position = F.struct(*MESSAGE_ORDER).alias("position")
     row_no = F.row_number().over(Window.partitionBy("key", SLICE).orderBy(*MESSAGE_ORDER))
     packed = (
-        ordered.sliced()
-        .where(ordered.is_heavy())
+        heavy.sliced()
         .withColumn("piece_no", F.floor(row_no / _HASHES_PER_PIECE))
         .groupBy("key", SLICE, "piece_no")
         .agg(F.sort_array(F.collect_list(F.struct(position, "text"))).alias("run"))
         .select("key", F.col("run")[0]["position"].alias("position"), F.array_join("run.text", "").alias("text"))
     )
-    pieces = hashes.where(~ordered.is_heavy()).select("key", position, "text").union(packed)
+    pieces = light.rows.select("key", position, "text").union(packed)
     digests = _digest_in_order(pieces.withColumn("repeats", F.lit(1)), ["position"])
     return digests.toDF("conversation_id", "message_count", "fingerprint")
 

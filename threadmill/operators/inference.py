@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import sha256
 from threadmill.operators.chunking import CHUNK_KEY
 from threadmill.schemas import EVENT_TYPES, VARIABLE_TYPES
+from threadmill.scratch import materialize
 
 # A model is any picklable function from a model name and a prompt to the reply's text.
 Model = Callable[[str, str], str]
 
 DEFAULT_MODEL_NAME = "qwen2.5:7b"
 CALL_TIMEOUT_SECONDS = 60.0
+# Tasks are sized by calls and not by bytes: a call takes seconds, and a lost task repeats all of its calls.
+CALLS_PER_TASK = 500
+_MAX_TASKS = 1_000_000
 REPLY_SCHEMA = (
     "conversation_id string, chunk_index bigint, model string, prompt_hash string,"
     " response string, failure string, error string"
@@ -60,12 +64,12 @@ def ask_model(
     model: Model,
     model_name: str = DEFAULT_MODEL_NAME,
     timeout_seconds: float = CALL_TIMEOUT_SECONDS,
-    calls_per_task: int = 1,
+    concurrent_calls: int = 1,
 ) -> DataFrame:
     """One call per chunk, without retries, giving a ``response`` or else a ``failure`` and its ``error``.
 
-    Every action on the result calls the model again, so store it before anything else reads it. ``calls_per_task``
-    calls are in flight at once in each task; above 1, ``model`` must be thread-safe.
+    Every action on the result calls the model again, so store it before anything else reads it. Each task has
+    ``concurrent_calls`` in flight at once; above 1, ``model`` must be thread-safe.
     """
     answer_type = pa.schema([(name, pa.string()) for name in ("response", "failure", "error")])
 
@@ -79,14 +83,16 @@ def ask_model(
         return {"response": response.encode(errors="replace")}
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(calls_per_task) as pool:
+        with ThreadPoolExecutor(concurrent_calls) as pool:
             for batch in batches:
                 answers = pa.RecordBatch.from_pylist(list(pool.map(answer, batch["prompt"].to_pylist())), answer_type)
                 known = batch.drop_columns("prompt")
                 yield pa.record_batch(known.columns + answers.columns, known.column_names + answers.column_names)
 
     prompt = prompt_for(F.col("chunk_text"))
-    requests = chunks.select(
+    stored = materialize(chunks.select(*CHUNK_KEY, "chunk_text"))
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, stored.count() // CALLS_PER_TASK)
+    requests = stored.repartition(min(tasks, _MAX_TASKS), *CHUNK_KEY).select(
         *CHUNK_KEY, F.lit(model_name).alias("model"), sha256(prompt).alias("prompt_hash"), prompt.alias("prompt")
     )
     return requests.mapInArrow(answer_batches, REPLY_SCHEMA)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.expressions import constant_rows
+from threadmill.functions.expressions import constant_rows, lot
 from threadmill.operators.passes import Passes, Totals
 
 MAX_ITERATIONS = 300
@@ -151,7 +151,7 @@ def _measure(groupings: Sequence[Grouping], batch: pa.RecordBatch) -> Totals:
 def _seed(vectors: DataFrame, dimensions: int, ks: Sequence[int], starts: int, seed: int) -> list[list[Grouping]]:
     """For each k, its distinct starting points. Each is tried out on a sample first, which saves most full passes."""
     spark = vectors.sparkSession
-    sample, copies = _seed_sample(vectors, seed)
+    sample, copies = _seed_sample(vectors, max(ks), seed)
 
     def try_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
@@ -169,23 +169,38 @@ def _seed(vectors: DataFrame, dimensions: int, ks: Sequence[int], starts: int, s
     return [distinct_starts(place, k) for place, k in enumerate(ks)]
 
 
-def _seed_sample(vectors: DataFrame, seed: int) -> tuple[Vectors, np.ndarray]:
-    """A bounded draw of distinct vectors that does not depend on partitioning, and how many rows each stands for."""
-    draw = F.struct(F.xxhash64("conversation_id", F.lit(seed)).alias("lot"), "conversation_id", F.size("dims"))
-    distinct = vectors.groupBy(F.xxhash64("dims", F.col("weights").cast("array<float>"))).agg(
-        F.min(draw).alias("draw"), F.count("*").alias("copies")
+def _seed_sample(vectors: DataFrame, k: int, seed: int) -> tuple[Vectors, np.ndarray]:
+    """A bounded draw of distinct vectors, and how often each was drawn. It is widened until it holds ``k`` of them."""
+    draws = vectors.select(
+        F.xxhash64("dims", F.col("weights").cast("array<float>")).alias("vector"),
+        lot("conversation_id", seed).alias("lot"),
+        "conversation_id",
+        F.size("dims").alias("cells"),
     )
-    drawn = distinct.orderBy("draw").select("draw.*", "copies").take(_SEED_ROWS)
-    lots, ids, cells, counts = zip(*drawn)
-    kept = int(np.searchsorted(np.cumsum(cells), _SEED_CELLS, side="right")) or 1
-    share = 1.0 if kept == len(drawn) < _SEED_ROWS else lots[kept - 1] / 2**64 + 0.5
-    picks = [{"conversation_id": name, "place": place} for place, name in enumerate(ids[:kept])]
-    picked = F.broadcast(constant_rows(vectors.sparkSession, picks, "conversation_id string, place int"))
-    table = vectors.join(picked, "conversation_id").toArrow().sort_by("place")
-    return Vectors(table.combine_chunks().to_batches()[0]), np.maximum(np.array(counts[:kept]) * share, 1)
-
-
-def _cluster_sample(rows: Vectors, copies: np.ndarray, shape: tuple[int, int], random: np.random.Generator) -> np.ndarray:
+    share = _SEED_ROWS / vectors.count()
+    while True:
+        drawn = (
+            draws.where(F.col("lot") <= share)
+            .groupBy("vector", "cells")
+            .agg(F.min("lot").alias("lot"), F.min("conversation_id").alias("name"), F.count("*").alias("copies"))
+            .orderBy("lot", "name")
+            .take(_SEED_ROWS)
+        )
+        if len(drawn) >= k or share >= 1:
+            break
+        share *= 64
+    within_budget = np.cumsum([row.cells for row in drawn]) <= _SEED_CELLS
+    copies = {row.name: row.copies for row in drawn[: max(k, within_budget.sum())]}
+    names = [{"conversation_id": name} for name in copies]
+    picked = constant_rows(vectors.sparkSession, names, "conversation_id string")
+    sample = vectors.join(F.broadcast(picked), "conversation_id").toArrow().sort_by("conversation_id")
+    [batch] = sample.combine_chunks().to_batches()
+    return Vectors(batch), np.array([copies[name] for name in batch["conversation_id"].to_pylist()], dtype=float)
+
+
+def _cluster_sample(
+    rows: Vectors, copies: np.ndarray, shape: tuple[int, int], random: np.random.Generator
+) -> np.ndarray:
     """Greedy k-means++ and then Lloyd's algorithm. Groups are numbered by first member, so equal results look equal."""
     k, dimensions = shape
     chosen = [random.choice(len(copies), p=copies / copies.sum())]

@@ -28,6 +28,7 @@ MAX_ITERATIONS = 500
 MAX_NEWTON_WEIGHTS = 2048
 
 _SHORTER_STEPS = 0.5 ** np.arange(1, 13)
+_NOISE = 1e-12
 _ROWS_PER_BLOCK = 4096
 
 
@@ -38,18 +39,20 @@ def fit_logistic(stored: DataFrame, features: Sequence[str], class_counts: Mappi
     the rows' scores. With two classes the first row stays zero, which is binary regression.
     """
     width = len(features) + 1
-    searches = [_Search.start(name, count, width) for name, count in class_counts.items() if count * width <= MAX_NEWTON_WEIGHTS]
+    searches = [
+        _Search.start(name, count, width) for name, count in class_counts.items() if count * width <= MAX_NEWTON_WEIGHTS
+    ]
     with Passes(stored.select(*features, *class_counts)) as passes:
         for _ in range(MAX_ITERATIONS):
             if not (running := [search for search in searches if not search.converged]):
                 break
             totals = passes.total(partial(_measure, features, running))
             for number, search in enumerate(running):
-                search.advance(*totals[3 * number : 3 * number + 3])
+                search.advance(*totals[4 * number : 4 * number + 4])
         else:
             logger.warning("Logistic regression stopped after %d iterations without converging.", MAX_ITERATIONS)
         fitted = {search.target: search.weights for search in searches}
-        return {name: fitted[name] if name in fitted else _fit_wide(passes.rows, features, name) for name in class_counts}
+        return fitted | {name: _fit_wide(passes.rows, features, name) for name in class_counts if name not in fitted}
 
 
 @dataclass
@@ -70,10 +73,10 @@ class _Search:
         """The full step and then shorter ones, whose losses tell at once how far to back off if it overshoots."""
         return [self.weights + length * self.step for length in (1.0, *_SHORTER_STEPS)]
 
-    def advance(self, losses: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, losses: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, gram: np.ndarray) -> None:
         trials = self.trials()
         objectives = losses + [np.square(trial[:, :-1]).sum() / 2 for trial in trials]
-        if not objectives[0] < self.objective:
+        if not objectives[0] <= self.objective * (1 + _NOISE):
             improves = objectives[1:].min() < self.objective
             self.step = self.step * _SHORTER_STEPS[objectives[1:].argmin() if improves else -1]
             self.converged = np.abs(self.step).max() < 1e-18
@@ -90,11 +93,18 @@ class _Search:
         balanced = hessian * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
         self.step = np.zeros_like(self.weights)
         self.step[free] = -scale * np.linalg.solve(balanced, scale * gradient)
-        self.converged = abs(gradient @ self.step[free]) < 1e-5 + 1e-12 * self.objective
+        gain = abs(gradient @ self.step[free])
+        if len(free) > 2:
+            # At the minimum each feature's weights add up to zero over the classes; a common shift is only noise.
+            self.step -= self.step.mean(axis=0)
+        # A small predicted gain proves nothing while the step still moves some row's scores far: a huge row that is
+        # almost fitted keeps its curvature long after its loss is gone, and holds back every other row until then.
+        score_shift = np.trace(self.step @ gram @ self.step.T)
+        self.converged = (gain < 1e-5 and score_shift < 0.1) or gain < 1e-20
 
 
 def _measure(features: Sequence[str], searches: Sequence[_Search], batch: pa.RecordBatch) -> Totals:
-    """For each search: the loss of every trial, and the gradient and Hessian of the loss at the first."""
+    """For each search: the loss of every trial, its gradient and Hessian at the first, and the inputs' Gram matrix."""
     inputs = np.column_stack([*(batch[name].to_numpy() for name in features), np.ones(batch.num_rows)])
     rows, totals = np.arange(batch.num_rows), []
     for search in searches:
@@ -104,7 +114,8 @@ def _measure(features: Sequence[str], searches: Sequence[_Search], batch: pa.Rec
         residuals = probabilities.copy()
         residuals[rows, classes] -= 1
         blocks = (slice(start, start + _ROWS_PER_BLOCK) for start in range(0, batch.num_rows, _ROWS_PER_BLOCK))
-        totals += [losses, residuals.T @ inputs, sum(_hessian(inputs[part], probabilities[part]) for part in blocks)]
+        hessian = sum(_hessian(inputs[part], probabilities[part]) for part in blocks)
+        totals += [losses, residuals.T @ inputs, hessian, inputs.T @ inputs]
     return totals
 
 

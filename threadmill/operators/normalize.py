@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +31,8 @@ def normalize_conversations(conversations: DataFrame, keep: Sequence[str] = ())
 
     A parsed conversation is already one row, so its messages are sorted in place and nothing is shuffled.
     """
-
-    def sortable(message: Column) -> Column:
-        def with_time(created_at: Column) -> Column:
-            details = (message[name].alias(name) for name in ("input_pos", "message_id", "role", "content"))
-            return F.struct(_sort_time(created_at).alias("sort_time"), *details, created_at.alias("created_at"))
-
-        return bind(parse_time(message["time_number"], message["time_text"]), with_time)
-
     shared = ["conversation_id", "source_file", "conversation_pos", *keep]
-    in_order = F.posexplode(F.sort_array(F.transform("messages", sortable))).alias("order_index", "message")
+    in_order = F.posexplode(_messages_by_time()).alias("order_index", "message")
     numbered = conversations.select(*shared, in_order).select(*shared, "order_index", "message.*")
     return _clean(numbered).select(*MESSAGE_COLUMNS, *keep)
 
@@ -87,6 +80,18 @@ def normalization_audit(raw_messages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _messages_by_time() -> Column:
+    def sortable(message: Column) -> Column:
+        def with_time(created_at: Column) -> Column:
+            details = (message[name].alias(name) for name in ("input_pos", "message_id", "role", "content"))
+            return F.struct(_sort_time(created_at).alias("sort_time"), *details, created_at.alias("created_at"))
+
+        return bind(parse_time(message["time_number"], message["time_text"]), with_time)
+
+    return F.sort_array(F.transform("messages", sortable))
+
+
 def _sort_time(created_at: Column) -> Column:
     """Messages without a time sort as if sent at the epoch."""
     return F.coalesce(F.unix_micros(created_at), F.lit(0))

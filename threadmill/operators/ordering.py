@@ -39,6 +39,7 @@ class OrderedGroups:
         self._key = F.struct(self._group_hash.alias("group_hash"), *order)
         keys = rows.select(self._group_hash.alias("group_hash"), *order)
         self._cuts = _choose_cuts(keys)
+        self._is_heavy = self._group_hash.isin(sorted({cut["group_hash"] for cut in self._cuts}))
         self._cuts_type = f"array<{keys.schema.simpleString()}>"
 
     def with_rows(self, rows: DataFrame) -> OrderedGroups:
@@ -47,9 +48,11 @@ class OrderedGroups:
         other.rows = rows
         return other
 
-    def is_heavy(self) -> Column:
-        """Whether a row's group is cut into several slices."""
-        return self._group_hash.isin(sorted({cut["group_hash"] for cut in self._cuts}))
+    def light_and_heavy(self) -> tuple[OrderedGroups, OrderedGroups]:
+        """The uncut and the cut groups. A scan leaves uncut ones partitioned by group, which a next step can reuse."""
+        light = self.with_rows(self.rows.where(~self._is_heavy))
+        light._cuts = []
+        return light, self.with_rows(self.rows.where(self._is_heavy))
 
     def sliced(self) -> DataFrame:
         """The rows with a ``slice_no`` that never falls along a group's order."""
@@ -61,7 +64,7 @@ class OrderedGroups:
         def bisect(passed: Column, stride: Column) -> Column:
             return F.when(F.get(cuts, passed + stride - 1) <= self._key, passed + stride).otherwise(passed)
 
-        return self.rows.withColumn(SLICE, F.when(self.is_heavy(), F.aggregate(strides, F.lit(0), bisect)).otherwise(0))
+        return self.rows.withColumn(SLICE, F.when(self._is_heavy, F.aggregate(strides, F.lit(0), bisect)).otherwise(0))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position in their group, from 0."""
@@ -79,10 +82,10 @@ class OrderedGroups:
         non-null value in that direction.
         """
         sums, lasts, firsts = sum_before or {}, last_before or {}, first_after or {}
+        if not self._cuts:
+            return self.rows.withColumns(_look_around(self.group, self.order, sums, lasts, firsts))
         rows, slice_key = self.sliced(), [*self.group, SLICE]
         scanned = rows.withColumns(_look_around(slice_key, self.order, sums, lasts, firsts))
-        if not self._cuts:
-            return scanned
 
         def position_if_set(value: Column) -> Column:
             return F.when(value.isNotNull(), F.struct(*self.order))
@@ -91,7 +94,7 @@ class OrderedGroups:
             return {name: F.col(name) for name in values}
 
         summaries = (
-            rows.where(self.is_heavy())
+            rows.where(self._is_heavy)
             .groupBy(*slice_key)
             .agg(
                 *(F.sum(value).alias(name) for name, value in sums.items()),
@@ -110,9 +113,9 @@ class OrderedGroups:
 
 
 def top(rows: DataFrame, count: int, order: Sequence[Column], rank_name: str) -> DataFrame:
-    """The first ``count`` rows, ranked from 1. Each task keeps its own first rows, so only those are brought together."""
-    rank = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
-    return rows.orderBy(*order).limit(count).coalesce(1).withColumn(rank_name, rank.cast("bigint"))
+    """The first ``count`` rows, ranked from 1. The window sees only the rows that the limit has left."""
+    rank = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).withColumn(rank_name, rank.cast("bigint"))
 
 
 def _look_around(

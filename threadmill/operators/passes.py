@@ -18,11 +18,12 @@ _FAN_IN = 32
 
 
 class Passes:
-    """Keeps a stored table cached for the length of a ``with`` block. A lost executor rereads its share from storage."""
+    """Keeps a stored table cached during a ``with`` block. What a lost executor held is read again from storage."""
 
     def __init__(self, stored: DataFrame):
         self.rows = stored
-        self._partitions = stored.rdd.getNumPartitions()
+        # Every task emits a full-sized sum, so a pass uses few, long tasks.
+        self._tasks = min(stored.rdd.getNumPartitions(), 3 * stored.sparkSession.sparkContext.defaultParallelism) or 1
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -44,10 +45,11 @@ class Passes:
         def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _emit(_add(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["totals"]))
 
-        sums, partitions = self.rows.mapInArrow(measure_batches, "totals binary"), self._partitions
-        while partitions > _MAX_COLLECTED:
-            partitions = math.ceil(partitions / _FAN_IN)
-            sums = sums.repartition(partitions).mapInArrow(add_batches, "totals binary")
+        tasks = self._tasks
+        sums = self.rows.coalesce(tasks).mapInArrow(measure_batches, "totals binary")
+        while tasks > _MAX_COLLECTED:
+            tasks = math.ceil(tasks / _FAN_IN)
+            sums = sums.repartition(tasks).mapInArrow(add_batches, "totals binary")
         return _add(pickle.loads(cell.as_buffer()) for cell in sums.toArrow()["totals"])
 
 

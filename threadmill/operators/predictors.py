@@ -75,7 +75,8 @@ class Predictors:
         numbers = {
             name: F.array_position(constant(found, "array<string>"), F.col(name)) - 1 for name, found in classes.items()
         }
-        fitted = fit_logistic(rows.withColumns(numbers), FEATURES, {name: len(found) for name, found in classes.items()})
+        class_counts = {name: len(found) for name, found in classes.items()}
+        fitted = fit_logistic(rows.withColumns(numbers), FEATURES, class_counts)
         return cls({name: dict(zip(classes[name], weights.tolist())) for name, weights in fitted.items()})
 
     @classmethod
@@ -106,9 +107,8 @@ class Predictors:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``next_artifact``, ``next_blocker`` and ``likelihood``."""
-        return features.withColumns({name: self.predict(name) for name in TARGETS}).withColumnRenamed(
-            COMPLETION, "likelihood"
-        )
+        scored = features.withColumns({name: self.predict(name) for name in TARGETS})
+        return scored.withColumnRenamed(COMPLETION, "likelihood")
 
     def prediction_rows(self, features: DataFrame) -> DataFrame:
         """The predictions table: a row per conversation and target. Untrained, it needs only ``conversation_id``."""
@@ -137,7 +137,8 @@ class Predictors:
         return constant_rows(spark, rows, "feature string, weight double")
 
     def _score(self, weights: Column) -> Column:
-        return sum((weights[place] * F.col(name) for place, name in enumerate(self.features)), weights[len(self.features)])
+        products = F.zip_with(weights, F.array(*self.features, F.lit(1.0)), lambda weight, value: weight * value)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def evaluate_predictors(training_rows: DataFrame) -> DataFrame:
@@ -150,9 +151,10 @@ def evaluate_predictors(training_rows: DataFrame) -> DataFrame:
     predictors = Predictors.fit(rows.where(trained_on))
 
     def outcome(target: str) -> Column:
-        guess = (predictors.predict(target) > 0.5).cast("string") if target == COMPLETION else predictors.predict(target)
-        is_right = guess == _true_class(target) if target in predictors.models else F.lit(None)
-        return F.struct(F.lit(target).alias("target"), _true_class(target).alias("truth"), is_right.cast("int").alias("hit"))
+        truth, predicted = _true_class(target), predictors.predict(target)
+        guess = (predicted > 0.5).cast("string") if target == COMPLETION else predicted
+        is_right = guess == truth if target in predictors.models else F.lit(None)
+        return F.struct(F.lit(target).alias("target"), truth.alias("truth"), is_right.cast("int").alias("hit"))
 
     per_class = (
         rows.select(held_out, F.inline(F.array(*map(outcome, TARGETS))))

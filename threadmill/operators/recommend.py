@@ -67,7 +67,7 @@ def recommend_next_steps(
 
 
 def _situation_changes(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per message: the ``artifact`` it asks for, its ``status`` if it reports a blocker or success, and its ``steps``."""
+    """Per message: the ``artifact`` asked for, a ``status`` if it reports a blocker or success, and its ``steps``."""
 
     def found(kind: str, *names: str) -> Column:
         return F.filter("found", lambda rule: (rule["kind"] == kind) & rule["signal_name"].isin(*names))

@@ -1,4 +1,4 @@
-"""Judge a language model's replies and turn the good ones into signals."""
+"""Check a language model's replies and turn the good ones into signals."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ _VARIABLE = (
 )
 
 
-def judge_replies(calls: DataFrame) -> DataFrame:
+def check_replies(calls: DataFrame) -> DataFrame:
     """Add each call's ``outcome`` and, if that is ``good``, the ``events`` and ``variables`` in its ``response``.
 
     ``calls`` has a ``failure`` wherever no reply arrived. One invalid item voids its whole reply.
@@ -73,16 +73,17 @@ def is_good() -> Column:
     return F.col("outcome") == GOOD
 
 
-def reply_signals(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def reply_signals(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One signal per item of each good reply. Conversation and chunk are the call's, whatever the reply claims."""
 
     def signal(kind: str, position: Column, item: Column, **marked: Column) -> Column:
         names = ("signal_name", "signal_value", "matched_text", "var_type", "rule_id", "entities")
+        absent = F.lit(None).cast("string")
         return F.struct(
             position.cast("bigint").alias("item_pos"),
             F.lit(kind).alias("kind"),
             js.numeral(item["confidence"]).cast("double").alias("confidence"),
-            *((js.as_text(marked[name]) if name in marked else F.lit(None).cast("string")).alias(name) for name in names),
+            *((js.as_text(marked[name]) if name in marked else absent).alias(name) for name in names),
         )
 
     def event(item: Column, position: Column) -> Column:
@@ -109,13 +110,13 @@ def reply_signals(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         )
 
     signals = F.concat(F.transform("events", event), F.transform("variables", variable))
-    return judged.where(is_good()).select(*keep, *CHUNK_KEY, F.inline(signals), F.lit("llm").alias("extractor"))
+    return checked.where(is_good()).select(*keep, *CHUNK_KEY, F.inline(signals), F.lit("llm").alias("extractor"))
 
 
 def signals_with_fallback(answers: DataFrame, messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The model's signals, plus the rules' signals for each conversation in which any chunk failed.
 
-    ``answers`` holds one judged call per chunk and is read twice.
+    ``answers`` holds one checked call per chunk and is read twice.
     """
     troubled = answers.where(~is_good()).select("conversation_id").distinct()
     fallback = rule_signals(messages.join(splittable(troubled), "conversation_id", "left_semi"), rules)
@@ -129,13 +130,13 @@ def receipts(answers: DataFrame) -> DataFrame:
     return answers.where(is_good()).select(*CHUNK_KEY, call_id, "model", "prompt_hash", response_hash)
 
 
-def call_errors(judged: DataFrame) -> DataFrame:
+def call_errors(checked: DataFrame) -> DataFrame:
     """An error-log row for each call that is not good."""
     explanation = constant(FAILURES, "map<string,string>")[F.col("outcome")]
-    details = [F.col("error")] if "error" in judged.columns else []
-    return judged.where(~is_good()).select(
+    details = [F.col("error")] if "error" in checked.columns else []
+    return checked.where(~is_good()).select(
         F.lit("extract").alias("stage"),
-        *(name for name in ("conversation_id", "call_id") if name in judged.columns),
+        *(name for name in ("conversation_id", "call_id") if name in checked.columns),
         F.col("outcome").alias("reason"),
         F.concat_ws(" ", F.format_string("Chunk %d:", "chunk_index"), explanation, *details).alias("error"),
     )

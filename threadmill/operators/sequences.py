@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.expressions import once
 from threadmill.operators.joins import splittable
 from threadmill.operators.ordering import OrderedGroups
 from threadmill.schemas import MESSAGE_ORDER, SIGNAL_ORDER
@@ -38,9 +39,8 @@ def blocker_and_outcome_rules(rules: Sequence[Rule]) -> list[Rule]:
 
 def event_transitions(timeline: DataFrame) -> DataFrame:
     """How often each event type is followed by each other one in the next message that has events."""
-    eventful = timeline.select(
-        "conversation_id", *MESSAGE_ORDER, F.array_sort(F.array_distinct("events.event_type")).alias("types")
-    ).where(F.size("types") > 0)
+    types = once(F.sort_array(F.array_distinct("events.event_type"))).alias("types")
+    eventful = timeline.select("conversation_id", *MESSAGE_ORDER, types).where(F.size("types") > 0)
     # Neighbours are counted as sets of types, of which there are at most 2^9, before they are taken apart.
     neighbours = in_conversation_order(eventful).scan(last_before={"earlier": F.col("types")})
     counts = (

@@ -19,7 +19,7 @@ from threadmill.scratch import materialize
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored term ``counts`` and the ``vocabulary`` learned from them. ``size`` includes conversations without terms."""
+    """Stored term ``counts`` and their ``vocabulary``. ``size`` includes the conversations without terms."""
 
     conversations: DataFrame
     size: int
@@ -54,7 +54,7 @@ def without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 
 def term_counts(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """How often each conversation uses each term. Each also gets one row with a null term, so that none goes missing."""
+    """How often each conversation uses each term. Each also gets a row with a null term, so none goes missing."""
     marked = F.concat(terms(F.col("content")), F.array(F.lit(None)))
     occurrences = without_stop_words(messages.select("conversation_id", F.explode(marked).alias("term")), stop_words)
     return occurrences.groupBy("conversation_id", "term").agg(F.count("*").alias("term_count"))

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import Folder
@@ -23,7 +23,7 @@ _TERMS_SCHEMA = "term string, idf double, means array<double>"
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Stored ``terms`` with their ``idf`` and their ``means``: one mean weight per cluster, in the order of ``numbers``."""
+    """Stored ``terms`` with their ``idf`` and ``means``: a mean weight per cluster, in the order of ``numbers``."""
 
     terms: DataFrame
     numbers: list[int]
@@ -32,13 +32,14 @@ class TopicModel:
     @classmethod
     def of_grouping(cls, corpus: Corpus, assignments: DataFrame) -> TopicModel:
         """The mean vector of each ``cluster_no``. Members that lack a term count as zero."""
-        sizes = cluster_sizes(assignments)
+        weights = corpus.weights(assignments.select("conversation_id", "cluster_no"))
+        return cls.of_weights(weights, cluster_sizes(assignments))
+
+    @classmethod
+    def of_weights(cls, weights: DataFrame, sizes: dict[int, int]) -> TopicModel:
+        """The same from TF-IDF weights that already carry their conversation's ``cluster_no``."""
         means = [F.sum(F.when(F.col("cluster_no") == no, F.col("weight")).otherwise(0)) / n for no, n in sizes.items()]
-        terms = (
-            corpus.weights(assignments.select("conversation_id", "cluster_no"))
-            .groupBy("term", "idf")
-            .agg(F.array(*means).cast("array<double>").alias("means"))
-        )
+        terms = weights.groupBy("term", "idf").agg(F.array(*means).cast("array<double>").alias("means"))
         return cls(materialize(terms), list(sizes), list(sizes.values()))
 
     @classmethod

@@ -135,8 +135,9 @@ def _vectors(corpus: Corpus, terms: pa.Table) -> DataFrame:
 def _iterate_by_join(corpus: Corpus, assignments: DataFrame, tolerance: float) -> DataFrame:
     """Lloyd's algorithm with the means in a table. Slower per iteration, but nothing is broadcast or collected."""
     counts = corpus.counts.unionByName(corpus.conversations, allowMissingColumns=True)
+    weights = materialize(corpus.weights().drop("term_count"))
     for _ in range(kmeans.MAX_ITERATIONS + 1):
-        model = TopicModel.of_grouping(corpus, assignments)
+        model = TopicModel.of_weights(weights.join(assignments, "conversation_id"), cluster_sizes(assignments))
         place = F.array_position(F.lit(model.numbers), F.col("cluster_no")) - 1
         measured = materialize(
             assignments.select("conversation_id", "cluster_no")

@@ -20,7 +20,7 @@ class SchemaError(ValueError):
     """A table lacks a column or has one of the wrong type."""
 
 
-def judge_staged_rows(staged: DataFrame, tables: dict[str, Table] = TABLES) -> DataFrame:
+def check_staged_rows(staged: DataFrame, tables: dict[str, Table] = TABLES) -> DataFrame:
     """Check JSON ``payload`` rows that outside tools offer to the table in ``table_name``.
 
     Adds ``bad_fields`` (sorted and comma-separated, or ``*`` for an unknown table or a payload that is no object),
@@ -47,20 +47,20 @@ def judge_staged_rows(staged: DataFrame, tables: dict[str, Table] = TABLES) -> D
     )
 
 
-def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
+def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
     """The valid rows offered to ``table``, with its column types and their ``row_id``."""
-    valid = judged.where((F.col("table_name") == table.name) & F.col("is_valid"))
+    valid = checked.where((F.col("table_name") == table.name) & F.col("is_valid"))
     return valid.select("row_id", *(_typed(F.col("values")[f.name], f).alias(f.name) for f in table.fields))
 
 
 def valid_staged_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The :func:`accepted_rows` of one table, without parsing the rows of the others."""
     own = staged.where(F.col("table_name") == table.name)
-    return accepted_rows(judge_staged_rows(own, {table.name: table}), table)
+    return accepted_rows(check_staged_rows(own, {table.name: table}), table)
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(~F.col("is_valid")).select("row_id", "table_name", "bad_fields", "payload")
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(~F.col("is_valid")).select("row_id", "table_name", "bad_fields", "payload")
 
 
 def require_columns(rows: DataFrame, table: Table) -> None:
@@ -82,17 +82,17 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     """
     require_columns(rows, table)
 
-    def checked(field: Field) -> Column:
-        if field.name not in rows.columns:
-            return F.lit(None).cast(field.spark_type)
-        value = F.col(field.name)
+    def checked(field: Field) -> str:
+        name = field.name
+        if name not in rows.columns:
+            return f"CAST(NULL AS {field.spark_type})"
         if not field.required:
-            return value
-        complaint = F.format_string(f"{table.name}.{field.name} cannot be %s", value.cast("string"))
-        is_fine = value.isin(*field.allowed) if field.allowed else value.isNotNull()
-        return F.when(is_fine, value).otherwise(F.raise_error(complaint))
+            return name
+        test = f"IN ({', '.join(map(repr, field.allowed))})" if field.allowed else "IS NOT NULL"
+        complaint = f"format_string('{table.name}.{name} cannot be %s', string({name}))"
+        return f"IF({name} {test}, {name}, raise_error({complaint}))"
 
-    return rows.select(*(checked(field).alias(field.name) for field in table.stored_fields))
+    return rows.selectExpr(*(f"{checked(field)} AS {field.name}" for field in table.stored_fields))
 
 
 def _has_kind(value: Column, field: Field) -> Column:
@@ -136,4 +136,7 @@ def _is_whole(value: Column) -> Column:
 
 
 def _as_integer(value: Column) -> Column:
-    return js.numeral(value).try_cast("decimal(38,0)").try_cast("bigint")
+    """Validity has no range check, so an integer too large to store becomes the nearest one that is not."""
+    numeral = js.numeral(value)
+    nearest = F.when(numeral.startswith("-"), -(2**63)).when(numeral.isNotNull(), 2**63 - 1)
+    return F.coalesce(numeral.try_cast("decimal(38,0)").try_cast("bigint"), nearest)

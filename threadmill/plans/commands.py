@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from threadmill.concurrency import background
 from threadmill.filesystem import Folder
 from threadmill.operators.inference import Model
 from threadmill.plans.options import RunOptions
 from threadmill.plans.run import MissingInputError, Run
 from threadmill.plans.stages import STAGES
+from threadmill.schemas import Table
 from threadmill.scratch import scratch_scope
 from threadmill.sinks.store import Store
 
@@ -42,10 +46,12 @@ def start(
     run = Run.create(spark, options, (*preparation, *own) if options.input else own, model)
     if "ingest" in run.stages and not (options.input and Folder(spark, options.input).exists()):
         raise MissingInputError(f"There is nothing to ingest at {options.input}.")
-    stages = [STAGES[name] for name in run.stages]
-    made = {table for stage in stages for table in stage.writes}
-    for table in dict.fromkeys(table for stage in stages for table in stage.reads if table not in made):
-        run.read(table)
+    made = set()
+    for stage in map(STAGES.get, run.stages):
+        for table in stage.reads:
+            if table not in made:
+                run.read(table)
+        made.update(stage.writes)
     run.record()
     return _finish(run, on_step)
 
@@ -68,10 +74,24 @@ def restart(
 
 
 def _finish(run: Run, on_step: Callable[[str], None] | None) -> Run:
+    """Each stage and each export starts as soon as the tables that it reads are stored."""
     run.on_step = on_step
-    for name in run.stages:
+    stored: dict[Table, Future] = {}
+    started: list[Future] = []
+
+    def perform(work: Callable[[], None], prerequisites: list[Future]) -> None:
+        for future in prerequisites:
+            future.result()
         with scratch_scope():
-            STAGES[name].work(run)
+            work()
+
+    with background(run.spark) as start_job:
+        for stage in map(STAGES.get, run.stages):
+            waits_for = list(started) if stage.is_last else [stored[table] for table in stage.reads if table in stored]
+            started.append(done := start_job(partial(perform, partial(stage.work, run), waits_for)))
+            for table in stage.writes:
+                stored[table] = done
+                started.append(start_job(partial(perform, partial(run.export, table), [done])))
     if run.options.database:
         run.store.register(run.options.database)
     return run

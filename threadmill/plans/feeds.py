@@ -25,15 +25,16 @@ _SCHEMA = f"{MESSAGES.ddl}, line_id bigint, exported_at timestamp"
 
 
 def ingest_lines(store: Store, batch: str, lines: DataFrame) -> DataFrame:
-    """Quarantine the lines that are not JSON objects, and return the messages of the others."""
-    examined = materialize(feed.examine_lines(lines))
-    store.rejected_lines.append(batch, feed.rejected_lines(examined))
+    """Quarantine the lines that are not JSON objects, once each, and return the messages of the others."""
+    examined = materialize(feed.examine_lines(feed.distinct_lines(lines)))
+    known = store.rejected_lines.read().select("line_id")
+    store.rejected_lines.append(batch, feed.rejected_lines(examined).join(known, "line_id", "left_anti"))
     return normalize_conversations(feed.line_conversations(examined), keep=SNAPSHOT_ORDER)
 
 
 def merged_messages(store: Store) -> KeyedTable:
     """Every message ever seen, once, in its newest version."""
-    return KeyedTable(store.spark, store.folder / "tables/merged_messages", _SCHEMA, ["conversation_id", "message_id"])
+    return store.keyed("merged_messages", _SCHEMA, "conversation_id", "message_id")
 
 
 def merge_reexports(store: Store, batch_no: int, lines: DataFrame) -> None:
@@ -46,7 +47,7 @@ def merge_reexports(store: Store, batch_no: int, lines: DataFrame) -> None:
 
 def latest_snapshots(store: Store) -> KeyedTable:
     """The messages of each conversation's newest snapshot."""
-    return KeyedTable(store.spark, store.folder / "tables/latest_snapshots", _SCHEMA, ["conversation_id"])
+    return store.keyed("latest_snapshots", _SCHEMA, "conversation_id")
 
 
 def mirror_snapshots(store: Store, batch_no: int, lines: DataFrame) -> None:
@@ -63,7 +64,8 @@ def _upsert_newer(table: KeyedTable, batch_no: int, messages: DataFrame, version
     """
     arrived, columns = materialize(messages), [*table.key, *version]
     offers = arrived.select(*columns, F.lit(False).alias("is_stored")).union(table.read().select(*columns, F.lit(True)))
-    best = offers.groupBy(*table.key).agg(F.max(F.struct(F.struct(*version).alias("version"), "is_stored")).alias("best"))
+    precedence = F.struct(F.struct(*version).alias("version"), "is_stored")
+    best = offers.groupBy(*table.key).agg(F.max(precedence).alias("best"))
     winners = best.where(~F.col("best.is_stored")).select(*table.key, "best.version")
     versioned = arrived.withColumn("version", F.struct(*version))
     table.upsert(batch_no, versioned.join(splittable(winners), [*table.key, "version"], "left_semi").drop("version"))

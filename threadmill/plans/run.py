@@ -39,7 +39,7 @@ class Run:
     """One execution of some ``stages``. Everything that it appends goes into a batch named ``run_id``.
 
     ``inherited`` maps the tables that it takes over from earlier runs to their paths. ``on_step`` is called with the
-    name of each step once that step is safely stored.
+    name of each step once that step is safely stored, possibly from several threads.
     """
 
     store: Store
@@ -114,23 +114,35 @@ class Run:
         if self.on_step:
             self.on_step(name)
 
-    def publish(self, table: Table, rows: Callable[[], DataFrame]) -> None:
-        """Append this run's rows to a table, then export them from there instead of computing them again."""
-        self.step(table.name, lambda: self.store.append(table, self.run_id, rows()))
-        self.export(table)
+    def append(self, table: Table, rows: Callable[[], DataFrame], replaces: tuple[str, ...] = ()) -> None:
+        """The step that computes this run's rows of a table and stores them."""
+
+        def work() -> None:
+            if not self.has_stored(table):
+                self.store.append(table, self.run_id, rows(), replaces)
+
+        self.step(table.name, work)
 
     def export(self, table: Table) -> None:
-        stored = self.store.table(table).read([self.run_id])
-        self.step(f"{table.name}_export", lambda: self.store.export(table, stored, self.options.export_format))
+        """The step that exports this run's stored rows of a table, if it stored any."""
+        if self.has_stored(table):
+            stored = self.store.table(table).read([self.run_id])
+            self.step(f"{table.name}_export", lambda: self.store.export(table, stored, self.options.export_format))
+
+    def has_stored(self, table: Table) -> bool:
+        return self.store.table(table).has(self.run_id)
 
     def location(self, table: Table) -> str | None:
         """Where the rows of ``table`` that belong to this run's messages are, if they exist yet."""
-        stored = self.store.table(table)
-        return stored.path_of(self.run_id) if stored.has(self.run_id) else self.inherited.get(table.name)
+        if self.has_stored(table):
+            return self.store.table(table).path_of(self.run_id)
+        return self.inherited.get(table.name)
 
     def read(self, table: Table) -> DataFrame:
         """This run's rows of ``table``. Raises if they are missing or have the wrong schema."""
-        path = self.location(table)
+        if self.has_stored(table):
+            return self.store.table(table).read([self.run_id])
+        path = self.inherited.get(table.name)
         if path is None or not Folder(self.spark, path).exists():
             raise MissingInputError(f"No {table.name} are stored in {path or self.options.output}.")
         rows = self.spark.read.parquet(path)

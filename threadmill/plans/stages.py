@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cache
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 
+from threadmill.concurrency import together
 from threadmill.filesystem import Folder
 from threadmill.operators import extraction, replies, reports, topics
 from threadmill.operators.chunking import chunk_conversations
@@ -44,12 +45,12 @@ def ingest(run: Run) -> None:
         return materialize(exports.examine_files(read(run.spark, options.input), options.input_format))
 
     def store_messages() -> None:
-        with exports.warning_of_empty(conversations_of(examined())) as conversations:
-            store.append(MESSAGES, run.run_id, normalize_conversations(conversations))
+        if not run.has_stored(MESSAGES):
+            with exports.warning_of_empty(conversations_of(examined())) as conversations:
+                store.append(MESSAGES, run.run_id, normalize_conversations(conversations))
 
     run.step(MESSAGES.name, store_messages)
     run.step("ingest_errors", lambda: failure_log.append(f"{run.run_id}-ingest", failures_of(examined())))
-    run.export(MESSAGES)
 
 
 def extract(run: Run) -> None:
@@ -64,8 +65,8 @@ def extract(run: Run) -> None:
             return materialize(replies.signals_with_fallback(_answers(run), messages, run.rules))
         return materialize(extraction.rule_signals(messages, run.rules))
 
-    run.publish(EVENTS, lambda: extraction.to_stored_events(signals()))
-    run.publish(VARIABLES, lambda: extraction.to_variables(signals()))
+    run.append(EVENTS, lambda: extraction.to_stored_events(signals()))
+    run.append(VARIABLES, lambda: extraction.to_variables(signals()))
 
 
 def backfill(run: Run) -> None:
@@ -77,13 +78,11 @@ def backfill(run: Run) -> None:
     if of_kind(producer.rules, "variable") == of_kind(run.rules, "variable"):
         return
 
-    def replace_variables() -> None:
+    def rows() -> DataFrame:
         stale, messages = producer.read(VARIABLES), run.messages_for_parsing()
-        current = extraction.backfill_variables(stale, messages, producer.rules, run.rules)
-        run.store.append(VARIABLES, run.run_id, current, replaces=(stale_batch,))
+        return extraction.backfill_variables(stale, messages, producer.rules, run.rules)
 
-    run.step(VARIABLES.name, replace_variables)
-    run.export(VARIABLES)
+    run.append(VARIABLES, rows, replaces=(stale_batch,))
 
 
 def cluster(run: Run) -> None:
@@ -96,7 +95,7 @@ def cluster(run: Run) -> None:
         model.save(run.models_folder)
         return topics.cluster_rows(assignments, model)
 
-    run.publish(CLUSTERS, rows)
+    run.append(CLUSTERS, rows)
 
 
 def predict(run: Run) -> None:
@@ -109,7 +108,7 @@ def predict(run: Run) -> None:
         predictors.save(run.spark, run.models_folder)
         return predictors.prediction_rows(features)
 
-    run.publish(PREDICTIONS, rows)
+    run.append(PREDICTIONS, rows)
 
 
 def report(run: Run) -> None:
@@ -117,12 +116,13 @@ def report(run: Run) -> None:
 
     def write() -> None:
         messages, events, variables = run.read(MESSAGES), run.read(EVENTS), run.read(VARIABLES)
-        lines = (
-            reports.conversation_reports(messages, events, variables)
-            .union(reports.index_report(messages))
-            .union(reports.clusters_report(run.read(CLUSTERS)))
-            .union(reports.metrics_report(events, variables))
-        )
+        kinds = [
+            partial(reports.conversation_reports, messages, events, variables),
+            partial(reports.index_report, messages),
+            partial(reports.clusters_report, run.read(CLUSTERS)),
+            partial(reports.metrics_report, events, variables),
+        ]
+        lines = reduce(DataFrame.union, together(run.spark, kinds))
         write_reports(lines, run.reports_folder, files=run.options.reports == "files")
 
     if run.options.reports != "none":
@@ -159,7 +159,7 @@ def _consult_model(run: Run) -> None:
 
 
 def _answers(run: Run) -> DataFrame:
-    return replies.judge_replies(run.store.replies.read([run.run_id]))
+    return replies.check_replies(run.store.replies.read([run.run_id]))
 
 
 @dataclass(frozen=True)
@@ -167,14 +167,15 @@ class Stage:
     work: Callable[[Run], None]
     reads: tuple[Table, ...] = ()
     writes: tuple[Table, ...] = ()
+    is_last: bool = False
 
 
 STAGES = {
     "ingest": Stage(ingest, writes=(MESSAGES,)),
     "extract": Stage(extract, reads=(MESSAGES,), writes=(EVENTS, VARIABLES)),
-    "backfill": Stage(backfill, reads=(MESSAGES, VARIABLES)),
+    "backfill": Stage(backfill, reads=(MESSAGES, VARIABLES), writes=(VARIABLES,)),
     "cluster": Stage(cluster, reads=(MESSAGES,), writes=(CLUSTERS,)),
     "predict": Stage(predict, reads=(MESSAGES, EVENTS, VARIABLES), writes=(PREDICTIONS,)),
     "report": Stage(report, reads=(MESSAGES, EVENTS, VARIABLES, CLUSTERS)),
-    "manifest": Stage(manifest, reads=(MESSAGES,)),
+    "manifest": Stage(manifest, reads=(MESSAGES,), is_last=True),
 }

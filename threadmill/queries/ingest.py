@@ -18,7 +18,8 @@ def exported_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations in the JSON export files, with id, layout and size. Empty ones are left out with a warning."""
     files = InputTables(spark, folder).read_for_parsing("export_files").where(route(F.col("path")) == "export")
     with exports.warning_of_empty(exports.file_conversations(exports.examine_files(files))) as conversations:
-        sized = materialize(conversations.withColumn("message_count", F.size("messages").cast("bigint")).drop("messages"))
+        message_count = F.size("messages").cast("bigint")
+        sized = materialize(conversations.withColumn("message_count", message_count).drop("messages"))
     return sized.where(F.col("message_count") > 0)
 
 
@@ -73,5 +74,6 @@ def normalization_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_messages(spark: SparkSession, folder: str, layout: str) -> DataFrame:
-    conversations = feed.line_conversations(feed.examine_lines(InputTables(spark, folder).read("export_lines")))
+    lines = feed.distinct_lines(InputTables(spark, folder).read("export_lines"))
+    conversations = feed.line_conversations(feed.examine_lines(lines))
     return conversations.select("line_id", F.inline(F.when(F.col("layout") == layout, F.col("messages"))))

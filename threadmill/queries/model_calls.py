@@ -29,12 +29,12 @@ def transcripts(spark: SparkSession, folder: str) -> DataFrame:
 def call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each logged call was good or how it failed, and the number of items in a good reply."""
     counts = (F.array_size(f"{kind}s").cast("bigint").alias(f"{kind}_count") for kind in ("event", "variable"))
-    return call_log.judge_calls(_log(spark, folder)).select("call_id", *CHUNK_KEY, "outcome", *counts)
+    return call_log.check_calls(_log(spark, folder)).select("call_id", *CHUNK_KEY, "outcome", *counts)
 
 
 def reply_items(spark: SparkSession, folder: str) -> DataFrame:
     """The events and variables in every good reply."""
-    items = replies.reply_signals(call_log.judge_calls(_log(spark, folder)), keep=["call_id"])
+    items = replies.reply_signals(call_log.check_calls(_log(spark, folder)), keep=["call_id"])
     return items.select("call_id", "item_pos", *CHUNK_KEY, *FINDING, "var_type")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import fingerprints
-from threadmill.operators.call_log import judge_calls
+from threadmill.operators.call_log import check_calls
 from threadmill.operators.normalize import with_content_measures
 from threadmill.operators.replies import call_errors
 from threadmill.sinks.manifest import read_manifest, write_manifest
@@ -23,7 +23,7 @@ def error_log(spark: SparkSession, folder: str) -> DataFrame:
     """One log of the export files and the model calls that failed."""
     tables, errors = InputTables(spark, folder), Store.temporary(spark).errors
     errors.append("ingest", exports.failed_files(exports.examine_files(tables.read_for_parsing("export_files"))))
-    errors.append("model", call_errors(judge_calls(tables.read_for_parsing("model_calls"))))
+    errors.append("model", call_errors(check_calls(tables.read_for_parsing("model_calls"))))
     return errors.read()
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.filesystem import Folder
-from threadmill.functions.expressions import constant_rows
 
 # JSON that loses nothing: nulls are spelled out and times are ISO 8601 in UTC, to the microsecond.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+_parse_schema = cache(StructType.fromDDL)
+
 
 class BatchTable:
     """A folder with one partition ``batch=<name>`` per write. A batch counts once Spark has marked it ``_SUCCESS``.
@@ -22,7 +23,7 @@ class BatchTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self.spark, self.schema, self.file_format = spark, schema, file_format
+        self.spark, self.schema, self.file_format = spark, _parse_schema(schema), file_format
         self.folder = Folder(spark, path)
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
@@ -50,17 +51,13 @@ class BatchTable:
             return
         if replaces:
             self.folder.write_text(f"_replaces/{batch}", "\n".join(replaces))
-        columns = [
-            F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(self.schema)
-        ]
         # All that can be overwritten here is what an interrupted attempt at this same batch left behind.
-        writer = rows.select(*columns).write.mode("overwrite").options(**self._options, **(options or {}))
+        writer = rows.to(self.schema).write.mode("overwrite").options(**self._options, **(options or {}))
         writer.format(self.file_format).save(self.path_of(batch))
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the given batches. A table that was never written is empty."""
         paths = [self.path_of(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
-            return constant_rows(self.spark, [], self.schema).limit(0)
+            return self.spark.range(0).select().limit(0).to(self.schema)
         return self.spark.read.schema(self.schema).options(**self._options).format(self.file_format).load(paths)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import splittable
+from threadmill.scratch import materialize
 from threadmill.sinks.batches import BatchTable
 
 
@@ -37,13 +38,14 @@ class KeyedTable:
             raise ValueError(f"Batch {batch_no} comes after batch {int(earlier[-1])} in {self.log.folder.path}.")
         changes = rows.withColumn("is_deleted", F.lit(False))
         if clear is not None:
-            changes = changes.unionByName(clear.select(*self.key, F.lit(True).alias("is_deleted")), True)
+            deletions = clear.select(*self.key, F.lit(True).alias("is_deleted"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         if len(earlier) < self.max_batches:
             self.log.append(batch_name(batch_no), changes)
         else:
-            folded = self._apply(self.log.read(earlier[:1]), self.log.read(earlier[1:]).unionByName(changes, True))
-            self.log.append(batch_name(batch_no), folded, replaces=earlier)
+            changes = self.log.read(earlier[1:]).unionByName(materialize(changes), allowMissingColumns=True)
+            self.log.append(batch_name(batch_no), self._apply(self.log.read(earlier[:1]), changes), replaces=earlier)
 
     def read(self) -> DataFrame:
         batches = self.log.batches()
@@ -56,7 +58,7 @@ class KeyedTable:
         """Only the changes are aggregated. While their keys are few, Spark filters the base without a shuffle."""
         latest = splittable(changes.groupBy(*self.key).agg(F.max("batch_no").alias("batch_no")))
         untouched = base.join(latest.drop("batch_no"), self.key, "left_anti")
-        current = untouched.unionByName(changes.join(latest, [*self.key, "batch_no"], "left_semi"), True)
+        current = untouched.unionByName(changes.join(latest, [*self.key, "batch_no"], "left_semi"))
         return current.where(~F.col("is_deleted")).select(*base.columns)
 
 

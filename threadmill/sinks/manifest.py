@@ -45,5 +45,5 @@ def write_manifest(
 
 def read_manifest(store: Store) -> DataFrame:
     """The manifest as one row, with ``run_options`` as JSON text."""
-    manifest = store.spark.read.schema(MANIFEST_SCHEMA).json(store.folder / MANIFEST_FILE, multiLine=True, mode="FAILFAST")
-    return manifest.withColumn("run_options", F.to_json("run_options"))
+    reader = store.spark.read.schema(MANIFEST_SCHEMA).options(multiLine=True, mode="FAILFAST")
+    return reader.json(store.folder / MANIFEST_FILE).withColumn("run_options", F.to_json("run_options"))

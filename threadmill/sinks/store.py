@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.concurrency import background
 from threadmill.filesystem import Folder
 from threadmill.operators import validation
 from threadmill.operators.inference import REPLY_SCHEMA
@@ -16,6 +17,7 @@ from threadmill.operators.sketches import REACH_SUMMARY_SCHEMA
 from threadmill.schemas import EVENTS, MESSAGES, TABLES, VARIABLES, Table
 from threadmill.scratch import materialize, scratch_folder
 from threadmill.sinks.batches import JSON_OPTIONS, BatchTable
+from threadmill.sinks.keyed import KeyedTable
 from threadmill.sources.feed import REJECTED_LINE_SCHEMA
 
 ERROR_SCHEMA = "stage string, file string, conversation_id string, call_id bigint, reason string, error string"
@@ -42,6 +44,10 @@ class Store:
     def table(self, table: Table) -> BatchTable:
         return BatchTable(self.spark, self.folder / f"tables/{table.name}", table.ddl)
 
+    def keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
+        """A further table of this store, which is updated by key."""
+        return KeyedTable(self.spark, self.folder / f"tables/{name}", schema, key)
+
     @property
     def errors(self) -> BatchTable:
         """The JSON Lines log of failed files and failed model calls."""
@@ -77,11 +83,12 @@ class Store:
 
     def admit(self, batch: str, staged: DataFrame) -> DataFrame:
         """Store the valid rows among those that outside tools offer, quarantine the rest and return the verdicts."""
-        judged = materialize(validation.judge_staged_rows(staged).sortWithinPartitions("table_name"))
-        for table in TABLES.values():
-            self.append(table, batch, validation.accepted_rows(judged, table))
-        self.rejected_rows.append(batch, validation.rejected_rows(judged))
-        return judged.select("row_id", "table_name", "is_valid", "bad_fields")
+        checked = materialize(validation.check_staged_rows(staged).sortWithinPartitions("table_name"))
+        with background(self.spark) as start:
+            start(partial(self.rejected_rows.append, batch, validation.rejected_rows(checked)))
+            for table in TABLES.values():
+                start(partial(self.append, table, batch, validation.accepted_rows(checked, table)))
+        return checked.select("row_id", "table_name", "is_valid", "bad_fields")
 
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()
@@ -106,7 +113,8 @@ class Store:
         """The rows and the distinct conversations in each of the five tables and in the error log."""
         stored = {name: self.read(table) for name, table in TABLES.items()} | {"errors": self.errors.read()}
         counts = F.count("*").alias("row_count"), F.count_distinct("conversation_id").alias("conversation_count")
-        return reduce(DataFrame.union, (rows.agg(F.lit(name).alias("table_name"), *counts) for name, rows in stored.items()))
+        counted = (rows.agg(F.lit(name).alias("table_name"), *counts) for name, rows in stored.items())
+        return reduce(DataFrame.union, counted)
 
     def conversation_extents(self) -> DataFrame:
         """How many messages, events and variables are stored for each conversation, and the time that they span."""
@@ -144,9 +152,10 @@ class Store:
 
     def export(self, table: Table, rows: DataFrame, export_format: str) -> None:
         """Replace the table's export with ``rows``, as Parquet, as JSON Lines or as both."""
-        for file_format in EXPORT_FORMATS[export_format]:
-            writer = rows.write.mode("overwrite").options(**JSON_OPTIONS).format(file_format)
-            writer.save(self.export_path(table, file_format))
+        with background(self.spark) as start:
+            for file_format in EXPORT_FORMATS[export_format]:
+                writer = rows.write.mode("overwrite").options(**JSON_OPTIONS).format(file_format)
+                start(partial(writer.save, self.export_path(table, file_format)))
 
     def read_export(self, table: Table, file_format: str) -> DataFrame:
         path = self.export_path(table, file_format)

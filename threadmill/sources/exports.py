@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -40,30 +41,24 @@ FAILURES = {
 
 
 def examine_files(files: DataFrame, input_format: str = "auto") -> DataFrame:
-    """Decode each file into a ``note`` or into ``documents`` (one per conversation), or give the ``reason`` it fails."""
+    """Decode each file into a ``note`` or ``documents`` (one per conversation), or give the ``reason`` it fails."""
     routed = files.withColumn("route", route(F.col("path"), input_format)).where(F.col("route") != "labels")
-    is_export, content = F.col("route") == "export", F.col("content")
-    decoded = F.try_validate_utf8(content.cast("string"))
-    parsed = routed.select(
-        "path",
-        F.when(content.isNull(), "unreadable").when(decoded.isNull(), "encoding").alias("reason"),
-        F.when(~is_export, decoded).alias("note"),
-        F.when(is_export, js.parse(decoded)).alias("value"),
-    )
-    value, documents = F.col("value"), F.col("documents")
+    is_export, decoded, documents = F.col("route") == "export", F.col("decoded"), F.col("documents")
     reason = (
-        F.when(F.col("reason").isNotNull() | F.col("note").isNotNull(), F.col("reason"))
-        .when(F.col("unparsed"), "syntax")
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("undecodable"), "encoding")
+        .when(is_export & documents.isNull(), "syntax")
         .when(~F.forall(documents, js.is_object), "shape")
     )
-    split = parsed.select(
+    parsed = routed.withColumn("decoded", F.try_validate_utf8(F.col("content").cast("string"))).select(
         "path",
-        "reason",
-        "note",
-        value.isNull().alias("unparsed"),
-        once(F.coalesce(js.elements(value), F.array(value))).alias("documents"),
+        "route",
+        F.col("content").isNull().alias("unreadable"),
+        decoded.isNull().alias("undecodable"),
+        F.when(~is_export, decoded).alias("note"),
+        once(F.when(is_export, js.parse_items(decoded))).alias("documents"),
     )
-    return split.select("path", reason.alias("reason"), "note", documents)
+    return parsed.select("path", reason.alias("reason"), "note", documents)
 
 
 def failed_files(examined: DataFrame) -> DataFrame:
@@ -78,13 +73,13 @@ def failed_files(examined: DataFrame) -> DataFrame:
 
 def file_conversations(examined: DataFrame) -> DataFrame:
     """The conversations of all good files. A note is a conversation of one message, named after its file."""
-    documents = examined.where(F.col("reason").isNull()).select(
+    is_note = F.col("note").isNotNull()
+    documents = examined.where(F.col("reason").isNull() & (is_note | (F.size("documents") > 0))).select(
         F.col("path").alias("source_file"), "note", F.posexplode_outer("documents").alias("position", "document")
     )
-    is_note = F.col("note").isNotNull()
     return parse_documents(documents).select(
         "source_file",
-        F.col("position").cast("bigint").alias("conversation_pos"),
+        F.coalesce("position", F.lit(0)).cast("bigint").alias("conversation_pos"),
         "conversation_id",
         F.when(is_note, "text").otherwise(F.col("layout")).alias("layout"),
         F.when(is_note, _note_messages(F.col("note"))).otherwise(F.col("messages")).alias("messages"),
@@ -103,21 +98,9 @@ def note_conversations(notes: DataFrame) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``document``, a conversation as a marked JSON value, by ``conversation_id``, ``layout`` and ``messages``."""
+    """Replace ``document``, a marked JSON value, by its ``conversation_id``, ``layout`` and ``messages``."""
     parsed = documents.withColumn("document", once(js.fields(F.col("document"), CONVERSATION_SCHEMA)))
-    document = F.col("document")
-    has_nodes = F.size(document["mapping"]) > 0
-    nodes = F.map_values(js.last_key_wins(document["mapping"]))
-    entries = F.when(F.size(document["messages"]) > 0, document["messages"]).otherwise(document["conversation"])
-    messages = F.when(has_nodes, F.transform(nodes, _node_message)).otherwise(F.transform(entries, _entry_message))
-    names = js.as_identifier(document["id"]), js.as_identifier(document["conversation_id"])
-    return parsed.withColumns(
-        {
-            "conversation_id": F.coalesce(*names, text.file_stem(F.col("source_file"))),
-            "layout": F.when(has_nodes, "mapping").otherwise("list"),
-            "messages": F.filter(F.coalesce(messages, F.array()), lambda message: message["content"] != ""),
-        }
-    ).drop("document")
+    return parsed.withColumns(_conversation_columns()).drop("document")
 
 
 @contextmanager
@@ -131,6 +114,22 @@ def warning_of_empty(conversations: DataFrame) -> Iterator[DataFrame]:
         logger.warning("Skipped %d conversations without messages.", seen.get["empty"])
 
 
+@cache
+def _conversation_columns() -> dict[str, Column]:
+    """Built once: these take longer to construct than a small streaming batch takes to run."""
+    document = F.col("document")
+    has_nodes = F.size(document["mapping"]) > 0
+    nodes = F.map_values(js.last_key_wins(document["mapping"]))
+    entries = F.when(F.size(document["messages"]) > 0, document["messages"]).otherwise(document["conversation"])
+    messages = F.when(has_nodes, F.transform(nodes, _node_message)).otherwise(F.transform(entries, _entry_message))
+    names = js.as_identifier(document["id"]), js.as_identifier(document["conversation_id"])
+    return {
+        "conversation_id": F.coalesce(*names, text.file_stem(F.col("source_file"))),
+        "layout": F.when(has_nodes, "mapping").otherwise("list"),
+        "messages": F.filter(F.coalesce(messages, F.array()), lambda message: message["content"] != ""),
+    }
+
+
 def _node_message(node: Column, position: Column) -> Column:
     def message_of(parsed: Column) -> Column:
         message = parsed["message"]

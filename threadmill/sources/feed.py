@@ -8,37 +8,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.filesystem import Folder
 from threadmill.functions import strict_json as js
 from threadmill.functions.expressions import once
 from threadmill.operators.ordering import OrderedGroups
 from threadmill.scratch import materialize
 from threadmill.sources.exports import parse_documents
+from threadmill.sources.files import path_below
 
-FEED_SCHEMA = "line_id bigint, source_file string, exported_at timestamp, payload string"
 REJECTED_LINE_SCHEMA = "line_id bigint, source_file string, reason string, payload string"
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """A JSON Lines file of any size, or a folder of them, as a feed. Lines are numbered by file and position."""
-    folder = Folder(spark, path)
-    root = folder.uri().rpartition("/")[0] if folder.is_file() else folder.uri()
-    relative_uri = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 2))
     lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        path_below(spark, path).alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.col("value").alias("payload"),
     )
-    # The reading order is fixed in a table first, because numbering looks at the lines more than once.
-    ordered = OrderedGroups(materialize(lines), group=(), order=("source_file", "split_start", "read_order"))
-    return ordered.numbered("line_id").select("line_id", "source_file", "exported_at", "payload")
+    # The reading order is fixed in a table first. Then only one row per split has to be sorted, and no text.
+    lines, split = materialize(lines), ["source_file", "split_start"]
+    splits = materialize(lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("read_order").alias("first")))
+    offsets = OrderedGroups(splits, (), split).scan(sum_before={"lines_before": F.col("lines")})
+    line_id = F.col("lines_before") + F.col("read_order") - F.col("first")
+    numbered = lines.join(materialize(offsets), split)
+    return numbered.select(line_id.alias("line_id"), "source_file", "exported_at", "payload")
+
+
+def distinct_lines(feed: DataFrame) -> DataFrame:
+    """Each line once, however often it was delivered."""
+    return feed.dropDuplicates(["line_id"])
 
 
 def examine_lines(feed: DataFrame) -> DataFrame:
-    """Each line once, however often it was delivered, with its payload parsed as ``document``."""
-    return feed.dropDuplicates(["line_id"]).withColumn("document", once(js.parse(F.col("payload"))))
+    """Parse each ``payload`` into a ``document``. The payload itself is kept only where that is no object."""
+    parsed = feed.withColumn("document", once(js.parse(F.col("payload"))))
+    return parsed.withColumn("payload", F.when(~js.is_object(F.col("document")), F.col("payload")))
 
 
 def line_conversations(examined: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -15,9 +16,9 @@ from threadmill.functions import text
 from threadmill.functions.expressions import constant_rows
 from threadmill.scratch import materialize
 from threadmill.sources.labels import LABELS_FILE
-from threadmill.sources.tables import spread
+from threadmill.sources.tables import INPUT_SCHEMAS, spread
 
-FILE_SCHEMA = "path string, content binary"
+FILE_SCHEMA = INPUT_SCHEMAS["export_files"]
 INPUT_FORMATS = ("auto", "export", "text")
 
 _ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64())])
@@ -58,6 +59,15 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
         folders = level.where("is_folder").select("path").repartition(min(cores, seen.get["folders"]), "path")
 
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """In a scan of ``root`` by one of Spark's file sources, the path of each row's file relative to ``root``."""
+    folder = Folder(spark, root)
+    root_path = unquote(urlsplit(folder.uri()).path)
+    prefix = posixpath.join(posixpath.dirname(root_path) if folder.is_file() else root_path or "/", "")
+    file_path = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
+    return F.substr(F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))), F.lit(len(prefix) + 1))
+
+
 def route(path: Column, input_format: str = "auto") -> Column:
     """``labels``, ``export`` or ``text``. Only the name decides, unless ``input_format`` forces a parser."""
     if input_format not in INPUT_FORMATS:

@@ -22,6 +22,10 @@ DEFAULT_CONFIDENCE = 0.6
 DEFAULT_RULE_ID = "unknown"
 # Rules are configuration and travel with every task, so a rule file larger than this is refused.
 MAX_RULES = 100_000
+RULE_TABLE_SCHEMA = (
+    "rule_pos bigint, pack string, rule_id string, kind string, patterns array<string>, event_type string,"
+    " label string, entities string, var_name string, var_type string, var_value string, confidence double"
+)
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ def read_rules(spark: SparkSession, path: str | None = None, pack: str | None =
         return default_rules()
     if pack is None:
         return usable(parse_rule_file(Folder(spark, path).read_text()))
-    return usable(rules_of_pack(spark.read.parquet(path), pack))
+    return usable(rules_of_pack(spark.read.schema(RULE_TABLE_SCHEMA).parquet(path), pack))
 
 
 def rules_of_pack(rule_table: DataFrame, pack: str) -> list[Rule]:

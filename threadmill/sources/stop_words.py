@@ -13,7 +13,7 @@ def read_stop_words(spark: SparkSession, path: str | None = None) -> list[str]:
     """The column ``word`` of a ``.parquet`` table, the lines of any other file, or else Spark's English list."""
     if path is None:
         return StopWordsRemover.loadDefaultStopWords("english")
-    words = spark.read.parquet(path).select("word") if path.endswith(".parquet") else spark.read.text(path)
+    words = spark.read.load(path, "parquet" if path.endswith(".parquet") else "text", "word string")
     rows = words.dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"{path} holds more than {MAX_STOP_WORDS} stop words.")

@@ -6,10 +6,32 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.sources.rules import Rule, read_rules
+from threadmill.sources.labels import LABEL_SCHEMA
+from threadmill.sources.rules import RULE_TABLE_SCHEMA, Rule, read_rules
 from threadmill.sources.stop_words import read_stop_words
 
 ACTIVE_PACK = "base"
+INPUT_SCHEMAS = {
+    "export_files": "path string, content binary",
+    "export_lines": "line_id bigint, source_file string, exported_at timestamp, payload string",
+    "documents": "doc_id bigint, text string",
+    "raw_messages": (
+        "conversation_id string, message_id string, role string, content string, time_number double,"
+        " time_text string, source_file string, conversation_pos bigint, input_pos bigint"
+    ),
+    "chat_messages": (
+        "conversation_id string, message_id string, created_at timestamp, role string, content string,"
+        " source_file string, conversation_pos bigint, order_index bigint"
+    ),
+    "conversation_labels": LABEL_SCHEMA,
+    "model_calls": (
+        "call_id bigint, conversation_id string, chunk_index bigint, model string, called_at timestamp,"
+        " http_status int, response string"
+    ),
+    "staged_rows": "row_id bigint, table_name string, payload string",
+    "extraction_rules": RULE_TABLE_SCHEMA,
+    "embeddings": "vec_id bigint, embedding array<float>",
+}
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -29,7 +51,7 @@ class InputTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table whose text is about to be parsed or searched, which costs far more than reading it."""

@@ -11,13 +11,16 @@ With ``interval`` (such as ``"1 minute"``) a job runs until it is stopped; witho
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.functions.expressions import row_id
+from threadmill.concurrency import background
+from threadmill.functions.expressions import once, row_id
 from threadmill.functions.times import utc_day
 from threadmill.operators import extraction, sequences
 from threadmill.operators.features import FEATURE_SCHEMA, features_from_rules
@@ -25,7 +28,6 @@ from threadmill.operators.normalize import normalize_conversations
 from threadmill.plans.feeds import mirror_snapshots
 from threadmill.schemas import EVENTS, MESSAGES, VARIABLES
 from threadmill.scratch import materialize, scratch_scope
-from threadmill.sinks.batches import BatchTable
 from threadmill.sinks.keyed import KeyedTable, batch_name
 from threadmill.sinks.store import Store
 from threadmill.sources import exports
@@ -41,17 +43,18 @@ def ingest_exports(
     files: DataFrame, store: Store, input_format: str = "auto", interval: str | None = None
 ) -> StreamingQuery:
     """Append the messages of arriving files and log the files that fail. A path that was seen before is ignored."""
-    seen_files = BatchTable(store.spark, store.folder / "meta/seen_files", "path string")
+    seen_files = store.keyed("seen_files", "path string", "path")
 
     def load(batch: DataFrame, batch_no: int) -> None:
         name = f"ingest-{batch_name(batch_no)}"
-        if seen_files.has(name):
+        if seen_files.has(batch_no):
             return
         fresh = batch.dropDuplicates(["path"]).join(seen_files.read(), "path", "left_anti")
         examined = materialize(exports.examine_files(fresh, input_format))
-        store.append(MESSAGES, name, normalize_conversations(exports.file_conversations(examined)))
-        store.errors.append(name, exports.failed_files(examined))
-        seen_files.append(name, examined)
+        with background(store.spark) as start:
+            start(lambda: store.append(MESSAGES, name, normalize_conversations(exports.file_conversations(examined))))
+            start(lambda: store.errors.append(name, exports.failed_files(examined)))
+        seen_files.upsert(batch_no, examined.select("path"))
 
     return _start(files, store, "ingest_exports", load, interval)
 
@@ -63,24 +66,26 @@ def extract_signals(
 
     def load(batch: DataFrame, batch_no: int) -> None:
         name, signals = f"extract-{batch_name(batch_no)}", materialize(batch)
-        store.append(EVENTS, name, extraction.to_stored_events(signals))
-        store.append(VARIABLES, name, extraction.to_variables(signals))
+        with background(store.spark) as start:
+            start(lambda: store.append(EVENTS, name, extraction.to_stored_events(signals)))
+            start(lambda: store.append(VARIABLES, name, extraction.to_variables(signals)))
 
     return _start(extraction.rule_signals(messages, rules), store, "extract_signals", load, interval)
 
 
 def features_table(store: Store) -> KeyedTable:
-    return KeyedTable(store.spark, store.folder / "tables/features", FEATURE_SCHEMA, ["conversation_id"])
+    return store.keyed("features", FEATURE_SCHEMA, "conversation_id")
 
 
 def track_features(messages: DataFrame, rules: list[Rule], store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`features_table` current. Each batch writes only the conversations that it changed."""
-    return _start_upserts(features_from_rules(messages, rules), store, "track_features", features_table(store), interval)
+    features = features_from_rules(messages, rules)
+    return _start_upserts(features, store, "track_features", features_table(store), interval)
 
 
 def daily_counts_table(store: Store) -> KeyedTable:
     schema = "event_day date, event_type string, event_count bigint"
-    return KeyedTable(store.spark, store.folder / "tables/daily_event_counts", schema, ["event_day", "event_type"])
+    return store.keyed("daily_event_counts", schema, "event_day", "event_type")
 
 
 def count_daily_events(
@@ -92,11 +97,14 @@ def count_daily_events(
     """
     identity = row_id("conversation_id", "message_id", F.unix_micros("created_at").alias("created_at"), "content")
     event_types = extraction.matching_rules(F.col("content"), of_kind(rules, "event"))["signal_name"]
-    counts = (
+    eventful = (
         messages.where(F.col("created_at").isNotNull())
-        .withColumn("event_types", event_types)
+        .withColumn("event_types", once(event_types))
         .where(F.size("event_types") > 0)
         .select(F.unhex(identity).alias("identity"), utc_day(F.col("created_at")).alias("event_day"), "event_types")
+    )
+    counts = (
+        _without_nearby_copies(eventful, "identity")
         .dropDuplicates(["identity"])
         .select("event_day", F.explode("event_types").alias("event_type"))
         .groupBy("event_day", "event_type")
@@ -112,7 +120,7 @@ def mirror_latest_snapshots(lines: DataFrame, store: Store, interval: str | None
 
 def open_blockers_table(store: Store) -> KeyedTable:
     schema = "conversation_id string, open_blockers bigint, label string, blocked_since timestamp"
-    return KeyedTable(store.spark, store.folder / "tables/open_blockers", schema, ["conversation_id"])
+    return store.keyed("open_blockers", schema, "conversation_id")
 
 
 def track_open_blockers(
@@ -122,7 +130,7 @@ def track_open_blockers(
 
     One conversation can have any number of open blockers, so they are kept as table rows and not as one state value.
     """
-    unsettled = KeyedTable(store.spark, store.folder / "tables/unsettled_events", _UNSETTLED_SCHEMA, ["conversation_id"])
+    unsettled = store.keyed("unsettled_events", _UNSETTLED_SCHEMA, "conversation_id")
 
     def load(batch: DataFrame, batch_no: int) -> None:
         stored = unsettled.read()
@@ -138,7 +146,19 @@ def track_open_blockers(
     return _start(events, store, "track_open_blockers", load, interval)
 
 
-def _start_upserts(changes: DataFrame, store: Store, name: str, table: KeyedTable, interval: str | None) -> StreamingQuery:
+def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """A streaming ``dropDuplicates`` shuffles every copy to one task. This thins out the copies before it does."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
+def _start_upserts(
+    changes: DataFrame, store: Store, name: str, table: KeyedTable, interval: str | None
+) -> StreamingQuery:
     def load(batch: DataFrame, batch_no: int) -> None:
         if table.has(batch_no):
             # Spark commits its state only as the batch is read, so even a replayed one has to be.

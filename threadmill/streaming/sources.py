@@ -1,34 +1,38 @@
-"""Streams of Parquet files that land in a folder. Each has a declared schema and is read file by file, once."""
+"""Streams of files that land in a folder. Each has a declared schema and is read file by file, once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from threadmill.sources.feed import FEED_SCHEMA
-from threadmill.sources.files import FILE_SCHEMA
+from threadmill.sources.files import path_below
+from threadmill.sources.tables import INPUT_SCHEMAS
 
-MESSAGE_SCHEMA = (
-    "conversation_id string, message_id string, created_at timestamp, role string, content string,"
-    " source_file string, conversation_pos bigint, order_index bigint"
-)
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Export files dropped into a folder tree, as rows of ``(path, content)``. Spark skips empty and hidden ones."""
+    files = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(folder)
+    return files.select(path_below(spark, folder).alias("path"), "content")
 
 
 def arriving_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Export files, as rows of ``(path, content)``."""
-    return _arriving(spark, folder, FILE_SCHEMA, files_per_batch)
+    """Export files that arrive packed in Parquet files, as rows of ``(path, content)``."""
+    return _reader(spark, INPUT_SCHEMAS["export_files"], files_per_batch).parquet(folder)
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed of conversation snapshots."""
-    return _arriving(spark, folder, FEED_SCHEMA, files_per_batch)
+    return _reader(spark, INPUT_SCHEMAS["export_lines"], files_per_batch).parquet(folder)
 
 
 def arriving_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingested messages. The folder can be a store's own ``tables/messages``."""
-    return _arriving(spark, folder, MESSAGE_SCHEMA, files_per_batch)
+    return _reader(spark, INPUT_SCHEMAS["chat_messages"], files_per_batch).parquet(folder)
 
 
-def _arriving(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is over a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
