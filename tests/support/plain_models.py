@@ -4,7 +4,7 @@ import numpy as np
 
 
 def squared_distances(vectors, means):
-    return np.square(vectors).sum(axis=1)[:, None] - 2 * vectors @ means.T + np.square(means).sum(axis=1)
+    return np.einsum("ij,ij->i", vectors, vectors)[:, None] - 2 * (vectors @ means.T) + np.square(means).sum(axis=1)
 
 
 def group_means(vectors, labels):

@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain_models import lloyd
 from tests.support.quality import assert_good_clusters
-from threadmill.operators import kmeans, topics
+from threadmill.operators import kmeans, tfidf, topics
 from threadmill.operators.density import density_clusters
 from threadmill.operators.passes import Passes
 from threadmill.operators.tfidf import Corpus
@@ -25,6 +25,7 @@ def corpus_of(spark, texts):
 
 def test_a_vocabulary_beyond_the_broadcast_budget_is_used_in_full(corpus, awkward, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 30 * 6)
+    monkeypatch.setattr(tfidf, "MAX_BROADCAST_TERMS", 20)
     rows = sorted(topics.cluster_conversations(corpus).collect())
     distances = assert_good_clusters(awkward.chat, {row.conversation_id: row.cluster_no for row in rows})
     assert [row.squared_distance for row in rows] == pytest.approx(distances, abs=1e-9)

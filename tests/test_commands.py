@@ -41,8 +41,12 @@ def row_counts(store):
     return dict(row[:2] for row in store.row_counts().collect())
 
 
+def local(path):
+    return Path(path.removeprefix("file:"))
+
+
 def snapshot(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    return {path: path.stat().st_mtime_ns for path in local(folder).rglob("*") if path.is_file()}
 
 
 def test_a_full_run_from_the_command_line(spark, options):
@@ -54,7 +58,7 @@ def test_a_full_run_from_the_command_line(spark, options):
         f"{n}.{kind}" for n in names for kind in ("parquet", "json")
     }
     assert {"messages", "events", "variables"} < json.loads((out / "meta/schema.json").read_text()).keys()
-    reports = Path(json.loads((out / "meta/run.json").read_text())["outputs"]["reports"])
+    reports = local(json.loads((out / "meta/run.json").read_text())["outputs"]["reports"])
     assert (reports / "INDEX.md").read_text().splitlines()[3:] == [
         "- [trip](convos/trip.md)",
         "- [bug/1](convos/bug%2F1.md)",
@@ -84,9 +88,9 @@ def test_a_run_that_stops_after_every_step_ends_like_one_that_never_stops(spark,
 
 def test_a_stop_between_a_write_and_its_marker_repeats_no_rows(spark, options):
     run = commands.start(spark, "extract", options)
-    for marker in Path(run.notes.path).glob("*.done"):
+    for marker in local(run.notes.path).glob("*.done"):
         marker.unlink()
-    Path(run.store.table(VARIABLES).path_of(run.run_id), "_SUCCESS").unlink()
+    (local(run.store.table(VARIABLES).path_of(run.run_id)) / "_SUCCESS").unlink()
     assert row_counts(commands.restart(spark, options.output).store) == ROW_COUNTS | {"clusters": 0, "predictions": 0}
 
 
@@ -166,7 +170,9 @@ def test_a_model_sees_each_chunk_once_and_rules_cover_its_failures(spark, option
     assert events.where("extractor = 'llm'").select("label", "entities").collect() == [("tiny", {"n": "1"})] * 2
 
 
-@pytest.mark.parametrize("wrong", [{"export_format": "csv"}, {"clusters": 0}, {"input": "a", "messages": "b"}])
+@pytest.mark.parametrize(
+    "wrong", [{"export_format": "csv"}, {"clusters": 0}, {"input": "a", "messages": "b"}, {"output": "out[1]"}]
+)
 def test_wrong_options_are_refused(wrong):
     with pytest.raises(ValueError):
-        RunOptions(output="out", **wrong)
+        RunOptions(**{"output": "out", **wrong})

@@ -31,7 +31,7 @@ def test_scan_is_exact(skewed, group):
     scanned = OrderedGroups(skewed, group, ["file", "id"]).scan(
         sum_before={"total": F.col("id")}, last_before={"before": F.col("rare")}, first_after={"after": F.col("rare")}
     )
-    assert_rows(scanned, expected, ignore=[SLICE])
+    assert_rows(scanned, expected)
 
 
 def test_no_slice_holds_more_than_a_fair_share(skewed):

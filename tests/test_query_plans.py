@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import final_plan
-from threadmill.operators.joins import splittable
 from threadmill.operators.normalize import normalize_conversations
+from threadmill.operators.skew import salted_join, splittable
 from threadmill.operators.tfidf import Corpus
 from threadmill.operators.topic_model import TopicModel
 from threadmill.queries import model_calls, rules, signals
@@ -61,3 +61,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, set_conf):
     )
     rows = spark.range(20_000, numPartitions=4).withColumn("key", F.greatest("id", F.lit(19_000)))
     assert "skew=true" in final_plan(rows.join(splittable(rows.groupBy("key").count()), "key"))
+
+
+def test_a_salted_join_is_whole_and_spreads_a_hot_key(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(20_000, numPartitions=4).withColumn("key", F.greatest("id", F.lit(19_000)))
+    joined = salted_join(rows, rows.groupBy("key").count(), "key", salt_by=["id"])
+    assert sorted(joined.collect()) == [(max(n, 19_000), n, 19_001 if n <= 19_000 else 1) for n in range(20_000)]
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 20_000 / 3

@@ -47,8 +47,12 @@ class Folder:
         finally:
             stream.close()
 
+    def qualified(self) -> str:
+        """The path with its file system, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._new_path(self.path)).toString()
+
     def uri(self) -> str:
-        """The fully qualified address, which tasks pass to :func:`open_in_task`."""
+        """The qualified path as a URI, which tasks pass to :func:`open_in_task`."""
         return self._fs.makeQualified(self._new_path(self.path)).toUri().toString()
 
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it."""
@@ -19,6 +24,12 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Keep expressions for the life of the application. Large ones take longer to build than a small batch to run."""
+    remembered = lru_cache(maxsize=1)(lambda context: build())
+    return lambda: remembered(SparkContext.getOrCreate())
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one literal, which keeps plans small where ``array(struct(lit, ...))`` would not."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import text
-from threadmill.functions.expressions import bind
+from threadmill.functions.expressions import bind, built_once
 from threadmill.functions.times import parse_time
 from threadmill.operators.ordering import OrderedGroups
 from threadmill.schemas import MESSAGE_ORDER, ROLES
@@ -80,7 +79,7 @@ def normalization_audit(raw_messages: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _messages_by_time() -> Column:
     def sortable(message: Column) -> Column:
         def with_time(created_at: Column) -> Column:

@@ -3,28 +3,22 @@
 A window partitioned by conversation sends a whole conversation to one task, and one conversation id can hold a third
 of all messages. So heavy groups are cut into consecutive *slices*, windows run per slice, and each slice is then
 corrected by what the slices before (or after) it carry over. There is one carry per slice, so the carries are few.
-
-Cut points come from a sample, as in Spark's own range partitioning. They only balance the work: results are exact
-wherever they fall. Once chosen they are constants of the plan, so a retried task sees the same slices.
+Results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from copy import copy
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant
+from threadmill.operators.skew import choose_cuts
 
 SLICE = "slice_no"
 
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 24
-
 
 class OrderedGroups:
     """``rows`` split by the ``group`` columns (none for one global order) and sorted by the ``order`` columns.
@@ -38,7 +32,7 @@ class OrderedGroups:
         self._group_hash = F.xxhash64(*(group or [F.lit(0)]))
         self._key = F.struct(self._group_hash.alias("group_hash"), *order)
         keys = rows.select(self._group_hash.alias("group_hash"), *order)
-        self._cuts = _choose_cuts(keys)
+        self._cuts = choose_cuts(keys)
         self._is_heavy = self._group_hash.isin(sorted({cut["group_hash"] for cut in self._cuts}))
         self._cuts_type = f"array<{keys.schema.simpleString()}>"
 
@@ -102,31 +96,31 @@ class OrderedGroups:
                 *(F.min_by(value, position_if_set(value)).alias(name) for name, value in firsts.items()),
             )
         )
-        carried = _look_around([self._group_hash], [SLICE], by_name(sums), by_name(lasts), by_name(firsts))
+        carried = _look_around(self.group, [SLICE], by_name(sums), by_name(lasts), by_name(firsts))
         carries = summaries.withColumns(carried).select(F.struct("*").alias("carry"))
         carry = F.col("carry")
-        # At most two carries per cut, and _MAX_SLICES bounds the cuts.
+        # At most two carries per cut, and MAX_CUTS bounds the cuts.
         joined = scanned.join(F.broadcast(carries), [F.col(name).eqNullSafe(carry[name]) for name in slice_key], "left")
         corrected = {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums}
         corrected |= {name: F.coalesce(F.col(name), carry[name]) for name in (*lasts, *firsts)}
-        return joined.withColumns(corrected).drop("carry")
+        return joined.withColumns(corrected).drop("carry", SLICE)
 
 
 def top(rows: DataFrame, count: int, order: Sequence[Column], rank_name: str) -> DataFrame:
     """The first ``count`` rows, ranked from 1. The window sees only the rows that the limit has left."""
-    rank = F.row_number().over(Window.orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(_one_group(rows.columns[0])).orderBy(*order))
     return rows.orderBy(*order).limit(count).withColumn(rank_name, rank.cast("bigint"))
 
 
 def _look_around(
-    partition: Sequence[Column | str],
+    partition: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, Column],
     lasts: Mapping[str, Column],
     firsts: Mapping[str, Column],
 ) -> dict[str, Column]:
     # Looking ahead is done as looking back in reverse order: Spark re-evaluates a shrinking frame for every row.
-    frame = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+    frame = Window.partitionBy(*(partition or [_one_group(order[0])])).rowsBetween(Window.unboundedPreceding, -1)
     before, after = frame.orderBy(*order), frame.orderBy(*map(F.desc, order))
     return {
         **{name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in sums.items()},
@@ -135,20 +129,6 @@ def _look_around(
     }
 
 
-def _choose_cuts(keys: DataFrame) -> list[dict]:
-    """Sorted keys that cut every group larger than a fraction of a task's share into slices of about that size."""
-    spark = keys.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
-    )
-    sample_size = min(tasks * _SLICES_PER_TASK, _MAX_SLICES) * _SAMPLES_PER_SLICE
-    fraction = min(1.0, sample_size / max(keys.count(), 1))
-    sample = keys.sample(fraction=fraction, seed=0).toArrow().to_pylist()
-    sample.sort(key=lambda key: [(value is not None, value) for value in key.values()])
-    return [
-        cut
-        for _, group_keys in groupby(sample, key=lambda key: key["group_hash"])
-        for cut in list(group_keys)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    ]
+def _one_group(any_column: str) -> Column:
+    """A window key for rows that are known to be few. Spark drops a literal key, and then warns as if they were not."""
+    return F.pmod(F.hash(any_column), F.lit(1))

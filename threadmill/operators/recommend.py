@@ -23,6 +23,7 @@ from threadmill.sources.rules import Rule
 STEP_TYPES = ("intent", "decision", "action_request", "next_step", "metric", "tool_use")
 # What a situation must share, from most to least alike. The first with enough evidence is used.
 BASES = {"artifact_and_blocker": ("artifact", "blocker"), "blocker": ("blocker",), "any": ()}
+MAX_BROADCAST_SITUATIONS = 200_000
 
 _ADVICE = ("step_type", "step_label", "basis", "similar_count", "completed_count", "score")
 
@@ -45,6 +46,8 @@ def recommend_next_steps(
         F.inline("steps"),
     )
     playbook = materialize(_best_steps(steps_taken, completion, min_completed))
+    if playbook.count() <= MAX_BROADCAST_SITUATIONS:
+        playbook = F.broadcast(playbook)
 
     def latest(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*MESSAGE_ORDER))).alias(name)

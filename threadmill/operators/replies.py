@@ -12,8 +12,8 @@ from threadmill.functions.expressions import constant, once
 from threadmill.functions.text import sha256
 from threadmill.operators.chunking import CHUNK_KEY
 from threadmill.operators.extraction import rule_signals
-from threadmill.operators.joins import splittable
-from threadmill.schemas import EVENT_TYPES, VARIABLE_TYPES
+from threadmill.operators.skew import salted_join
+from threadmill.schemas import EVENT_TYPES, MESSAGE_ORDER, VARIABLE_TYPES
 from threadmill.sources.rules import Rule
 
 GOOD = "good"
@@ -119,8 +119,8 @@ def signals_with_fallback(answers: DataFrame, messages: DataFrame, rules: Sequen
     ``answers`` holds one checked call per chunk and is read twice.
     """
     troubled = answers.where(~is_good()).select("conversation_id").distinct()
-    fallback = rule_signals(messages.join(splittable(troubled), "conversation_id", "left_semi"), rules)
-    return fallback.unionByName(reply_signals(answers), allowMissingColumns=True)
+    falling_back = salted_join(messages, troubled, "conversation_id", salt_by=MESSAGE_ORDER, how="left_semi")
+    return rule_signals(falling_back, rules).unionByName(reply_signals(answers), allowMissingColumns=True)
 
 
 def receipts(answers: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import once
-from threadmill.operators.joins import splittable
 from threadmill.operators.ordering import OrderedGroups
+from threadmill.operators.skew import splittable
 from threadmill.schemas import MESSAGE_ORDER, SIGNAL_ORDER
 from threadmill.scratch import materialize
 from threadmill.sources.rules import Rule

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant_rows
 from threadmill.functions.text import terms
-from threadmill.operators.joins import splittable
+from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
+MAX_BROADCAST_TERMS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -37,15 +39,33 @@ class Corpus:
     def weights(self, per_conversation: DataFrame | None = None) -> DataFrame:
         """The counts with their ``idf`` and their ``weight``, scaled so that each conversation has length 1.
 
-        The columns of ``per_conversation`` are attached by the same join as the lengths. Spark broadcasts the
-        vocabulary while its stored size allows, and beyond that splits the join partitions of very common terms.
+        The columns of ``per_conversation`` are attached by the same join as the lengths.
         """
-        raw, weighed = F.col("term_count") * F.col("idf"), self.counts.join(self.vocabulary, "term")
+        raw, weighed = F.col("term_count") * F.col("idf"), join_terms(self.counts, self.vocabulary)
         lengths = weighed.groupBy("conversation_id").agg(F.sqrt(F.sum(raw * raw)).alias("length"))
         if per_conversation is not None:
             lengths = lengths.join(per_conversation, "conversation_id")
-        scaled = weighed.join(splittable(lengths), "conversation_id").withColumn("weight", raw / F.col("length"))
-        return scaled.drop("length")
+        measured = salted_join(weighed, lengths, "conversation_id", salt_by=["term"], like=self.counts)
+        return measured.withColumn("weight", raw / F.col("length")).drop("length")
+
+
+def join_terms(counts: DataFrame, vocabulary: DataFrame, values_per_term: int = 1) -> DataFrame:
+    """A left join of ``counts`` with a stored ``vocabulary`` of any size.
+
+    A bounded number of the commonest terms is broadcast. They cover most rows and all of the skew, so the shuffle for
+    the remaining terms is small and even.
+    """
+    limit = MAX_BROADCAST_TERMS // values_per_term
+    if vocabulary.count() <= limit:
+        return counts.join(F.broadcast(vocabulary), "term", "left")
+    looked_up = counts.join(F.broadcast(materialize(commonest_terms(vocabulary, limit))), "term", "left")
+    is_rare = F.col("term").isNotNull() & F.col("idf").isNull()
+    rare = looked_up.where(is_rare).select(*counts.columns).join(vocabulary, "term", "left")
+    return looked_up.where(~is_rare).unionByName(rare)
+
+
+def commonest_terms(vocabulary: DataFrame, count: int) -> DataFrame:
+    return vocabulary.orderBy("idf", "term").limit(count)
 
 
 def without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:

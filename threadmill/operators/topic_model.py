@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadmill.filesystem import Folder
 from threadmill.functions.expressions import constant
 from threadmill.operators.kmeans import TIE
-from threadmill.operators.tfidf import Corpus, term_counts
+from threadmill.operators.tfidf import Corpus, join_terms, term_counts
 from threadmill.scratch import materialize
 
 # Every term carries one number per cluster.
@@ -85,7 +85,7 @@ class TopicModel:
             return F.greatest(F.coalesce(1 - 2 * cosine, F.lit(0)) + (own_squares[place] or 0.0), F.lit(0))
 
         measured = (
-            counts.join(self.terms, "term", "left")
+            join_terms(counts, self.terms, values_per_term=1 + len(places))
             .groupBy("conversation_id")
             .agg(
                 F.count("idf").alias("known_terms"),

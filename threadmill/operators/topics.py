@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.expressions import constant, constant_rows
 from threadmill.operators import kmeans
 from threadmill.operators.passes import Passes
-from threadmill.operators.tfidf import Corpus
+from threadmill.operators.tfidf import Corpus, commonest_terms
 from threadmill.operators.topic_model import TopicModel, cluster_sizes
 from threadmill.scratch import materialize
 
@@ -63,7 +63,7 @@ def recluster(corpus: Corpus, previous: DataFrame) -> DataFrame:
     numbers = list(cluster_sizes(previous))
     if not numbers:
         return earlier.withColumn("cluster_no", F.col("previous_cluster"))
-    terms, is_whole = _commonest_terms(corpus, kmeans.max_dimensions(len(numbers)))
+    terms, is_whole = _dimensions(corpus, kmeans.max_dimensions(len(numbers)))
     if is_whole:
         known = constant(numbers, "array<bigint>")
         labels = previous.select("conversation_id", (F.array_position(known, F.col("cluster_no")) - 1).alias("label"))
@@ -101,16 +101,16 @@ def cluster_term_counts(clusters: DataFrame) -> DataFrame:
 
 def _search(corpus: Corpus, ks: Sequence[int], starts: int, seed: int) -> list[DataFrame]:
     """Stored assignments for each k."""
-    terms, is_whole = _commonest_terms(corpus, kmeans.max_dimensions(starts * sum(ks)))
+    terms, is_whole = _dimensions(corpus, kmeans.max_dimensions(starts * sum(ks)))
     with Passes(materialize(_vectors(corpus, terms))) as passes:
         groupings = kmeans.best_groupings(passes, max(len(terms), 1), ks, starts, seed, TOLERANCE)
         found = [materialize(kmeans.members(passes.rows, grouping)) for grouping in groupings]
     return found if is_whole else [_iterate_by_join(corpus, assignments, TOLERANCE) for assignments in found]
 
 
-def _commonest_terms(corpus: Corpus, count: int) -> tuple[pa.Table, bool]:
+def _dimensions(corpus: Corpus, count: int) -> tuple[pa.Table, bool]:
     """At most ``count`` terms with their ``idf`` and position ``dim``, and whether that is the whole vocabulary."""
-    terms = corpus.vocabulary.orderBy("idf", "term").limit(count + 1).toArrow()
+    terms = commonest_terms(corpus.vocabulary, count + 1).toArrow()
     kept = terms.slice(0, count)
     return kept.append_column("dim", pa.array(np.arange(len(kept), dtype=np.int32))), len(terms) <= count
 

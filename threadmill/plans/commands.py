@@ -44,8 +44,11 @@ def start(
     """
     preparation, own = COMMANDS[command]
     run = Run.create(spark, options, (*preparation, *own) if options.input else own, model)
-    if "ingest" in run.stages and not (options.input and Folder(spark, options.input).exists()):
-        raise MissingInputError(f"There is nothing to ingest at {options.input}.")
+    if command == "ingest" and not options.input:
+        raise MissingInputError("There is no input to ingest.")
+    for path in filter(None, (options.input, options.rules, options.stop_words)):
+        if not Folder(spark, path).exists():
+            raise MissingInputError(f"{path} does not exist.")
     made = set()
     for stage in map(STAGES.get, run.stages):
         for table in stage.reads:

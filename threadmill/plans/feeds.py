@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import splittable
 from threadmill.operators.normalize import normalize_conversations
+from threadmill.operators.skew import splittable
 from threadmill.schemas import MESSAGES
 from threadmill.scratch import materialize
 from threadmill.sinks.keyed import KeyedTable, batch_name

@@ -17,6 +17,7 @@ CHOICES = {
     "export_format": tuple(EXPORT_FORMATS),
     "reports": ("files", "table", "none"),
 }
+PATH_OPTIONS = ("output", "input", "messages", "rules", "labels", "stop_words")
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,8 @@ class RunOptions:
                 object.__setattr__(self, name, os.fspath(value))
             if name in CHOICES and value not in CHOICES[name]:
                 raise ValueError(f"{name} must be one of {CHOICES[name]}, not {value!r}.")
+        if set(self.output) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read the output folder {self.output!r} back as a glob pattern.")
         if self.input and self.messages:
             raise ValueError("Give either an input to ingest or stored messages, not both.")
         if self.clusters < 1:

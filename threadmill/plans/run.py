@@ -6,7 +6,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from threadmill.filesystem import Folder
 from threadmill.operators.inference import Model
 from threadmill.operators.normalize import with_content_measures
 from threadmill.operators.validation import SchemaError, require_columns
-from threadmill.plans.options import RunOptions
+from threadmill.plans.options import PATH_OPTIONS, RunOptions
 from threadmill.schemas import MESSAGE_ORDER, MESSAGES, TABLES, Table
 from threadmill.sinks.store import Store
 from threadmill.sources.labels import labels_beside
@@ -55,6 +55,8 @@ class Run:
     @classmethod
     def create(cls, spark: SparkSession, options: RunOptions, stages: Sequence[str], model: Model | None) -> Run:
         """A new run. Without an input of its own, it builds on the latest run in the output folder."""
+        paths = {name: Folder(spark, path).qualified() for name in PATH_OPTIONS if (path := getattr(options, name))}
+        options = replace(options, **paths)
         store = Store(spark, options.output)
         inherited, labels_path = {}, options.labels
         if options.input:

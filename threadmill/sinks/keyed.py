@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import splittable
+from threadmill.operators.skew import splittable
 from threadmill.scratch import materialize
 from threadmill.sinks.batches import BatchTable
 

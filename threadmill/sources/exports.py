@@ -9,14 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadmill.functions import strict_json as js
 from threadmill.functions import text
-from threadmill.functions.expressions import bind, constant, once
+from threadmill.functions.expressions import bind, built_once, constant, once
 from threadmill.sources.files import route
 
 logger = logging.getLogger(__name__)
@@ -41,7 +40,10 @@ FAILURES = {
 
 
 def examine_files(files: DataFrame, input_format: str = "auto") -> DataFrame:
-    """Decode each file into a ``note`` or ``documents`` (one per conversation), or give the ``reason`` it fails."""
+    """Decode each file into a ``note`` or a ``document`` per conversation, or give the ``reason`` why it fails.
+
+    Every file has a row at ``position`` 0. Once these rows are stored, many tasks can share one large export.
+    """
     routed = files.withColumn("route", route(F.col("path"), input_format)).where(F.col("route") != "labels")
     is_export, decoded, documents = F.col("route") == "export", F.col("decoded"), F.col("documents")
     reason = (
@@ -58,7 +60,8 @@ def examine_files(files: DataFrame, input_format: str = "auto") -> DataFrame:
         F.when(~is_export, decoded).alias("note"),
         once(F.when(is_export, js.parse_items(decoded))).alias("documents"),
     )
-    return parsed.select("path", reason.alias("reason"), "note", documents)
+    accepted = F.posexplode_outer(F.when(F.col("reason").isNull(), documents)).alias("position", "document")
+    return parsed.withColumn("reason", reason).select("path", "reason", "note", accepted).fillna({"position": 0})
 
 
 def failed_files(examined: DataFrame) -> DataFrame:
@@ -74,12 +77,10 @@ def failed_files(examined: DataFrame) -> DataFrame:
 def file_conversations(examined: DataFrame) -> DataFrame:
     """The conversations of all good files. A note is a conversation of one message, named after its file."""
     is_note = F.col("note").isNotNull()
-    documents = examined.where(F.col("reason").isNull() & (is_note | (F.size("documents") > 0))).select(
-        F.col("path").alias("source_file"), "note", F.posexplode_outer("documents").alias("position", "document")
-    )
+    documents = examined.where(is_note | F.col("document").isNotNull()).withColumnRenamed("path", "source_file")
     return parse_documents(documents).select(
         "source_file",
-        F.coalesce("position", F.lit(0)).cast("bigint").alias("conversation_pos"),
+        F.col("position").cast("bigint").alias("conversation_pos"),
         "conversation_id",
         F.when(is_note, "text").otherwise(F.col("layout")).alias("layout"),
         F.when(is_note, _note_messages(F.col("note"))).otherwise(F.col("messages")).alias("messages"),
@@ -114,9 +115,8 @@ def warning_of_empty(conversations: DataFrame) -> Iterator[DataFrame]:
         logger.warning("Skipped %d conversations without messages.", seen.get["empty"])
 
 
-@cache
+@built_once
 def _conversation_columns() -> dict[str, Column]:
-    """Built once: these take longer to construct than a small streaming batch takes to run."""
     document = F.col("document")
     has_nodes = F.size(document["mapping"]) > 0
     nodes = F.map_values(js.last_key_wins(document["mapping"]))

@@ -25,6 +25,7 @@ from threadmill.functions.times import utc_day
 from threadmill.operators import extraction, sequences
 from threadmill.operators.features import FEATURE_SCHEMA, features_from_rules
 from threadmill.operators.normalize import normalize_conversations
+from threadmill.operators.skew import splittable
 from threadmill.plans.feeds import mirror_snapshots
 from threadmill.schemas import EVENTS, MESSAGES, VARIABLES
 from threadmill.scratch import materialize, scratch_scope
@@ -54,7 +55,7 @@ def ingest_exports(
         with background(store.spark) as start:
             start(lambda: store.append(MESSAGES, name, normalize_conversations(exports.file_conversations(examined))))
             start(lambda: store.errors.append(name, exports.failed_files(examined)))
-        seen_files.upsert(batch_no, examined.select("path"))
+        seen_files.upsert(batch_no, examined.where(F.col("position") == 0).select("path"))
 
     return _start(files, store, "ingest_exports", load, interval)
 
@@ -135,12 +136,12 @@ def track_open_blockers(
     def load(batch: DataFrame, batch_no: int) -> None:
         stored = unsettled.read()
         arrived = materialize(batch.select(*stored.columns))
-        touched = arrived.select("conversation_id")
-        current = stored.join(touched, "conversation_id", "left_semi")
+        touched = arrived.select("conversation_id").distinct()
+        current = stored.join(splittable(touched), "conversation_id", "left_semi")
         if not unsettled.has(batch_no):
             current = materialize(sequences.unsettled_events(current.unionByName(arrived)))
             unsettled.upsert(batch_no, current)
-        open_blockers_table(store).upsert(batch_no, sequences.open_blockers(current), clear=touched.distinct())
+        open_blockers_table(store).upsert(batch_no, sequences.open_blockers(current), clear=touched)
 
     events = extraction.extract_events(messages, sequences.blocker_and_outcome_rules(rules))
     return _start(events, store, "track_open_blockers", load, interval)
