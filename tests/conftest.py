@@ -1,11 +1,14 @@
 """The Spark session and the input folders that tests share."""
 
+import inspect
 import os
+from functools import partial
 
 import pytest
 
 from tests.support.awkward import write_tables
 from tests.support.expected import Tables
+from threadmill.concurrency import together
 from threadmill.session import build_session
 
 
@@ -45,10 +48,28 @@ def empty(generated, tmp_path_factory):
     return Tables(folder)
 
 
-@pytest.fixture(params=["generated", "awkward", "empty"])
-def tables(request):
-    """Each folder of input tables in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def tables(generated, awkward, empty):
+    """A test that asks for this is called once with each folder; see :func:`pytest_pyfunc_call`."""
+    return [generated, awkward, empty]
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Make a test's calls for the three folders at the same time, since small Spark jobs mostly wait."""
+    names = inspect.signature(pyfuncitem.obj).parameters
+    if "tables" not in names:
+        return None
+    arguments = {name: pyfuncitem.funcargs[name] for name in names}
+
+    def call(folder):
+        try:
+            pyfuncitem.obj(**arguments | {"tables": folder})
+        except Exception as failure:
+            failure.add_note(f"with the tables in {folder.folder}")
+            raise
+
+    together(arguments["spark"], [partial(call, folder) for folder in arguments["tables"]])
+    return True
 
 
 @pytest.fixture

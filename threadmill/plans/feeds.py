@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.normalize import normalize_conversations
-from threadmill.operators.skew import splittable
 from threadmill.schemas import MESSAGES
 from threadmill.scratch import materialize
 from threadmill.sinks.keyed import KeyedTable, batch_name
@@ -63,9 +62,10 @@ def _upsert_newer(table: KeyedTable, batch_no: int, messages: DataFrame, version
     Winners are found from keys and versions alone, so the text of the stored table is never read.
     """
     arrived, columns = materialize(messages), [*table.key, *version]
-    offers = arrived.select(*columns, F.lit(False).alias("is_stored")).union(table.read().select(*columns, F.lit(True)))
+    stored = table.history().select(*columns, F.lit(True).alias("is_stored"))
+    offers = stored.union(arrived.select(*columns, F.lit(False)))
     precedence = F.struct(F.struct(*version).alias("version"), "is_stored")
     best = offers.groupBy(*table.key).agg(F.max(precedence).alias("best"))
     winners = best.where(~F.col("best.is_stored")).select(*table.key, "best.version")
     versioned = arrived.withColumn("version", F.struct(*version))
-    table.upsert(batch_no, versioned.join(splittable(winners), [*table.key, "version"], "left_semi").drop("version"))
+    table.upsert(batch_no, versioned.join(winners, [*table.key, "version"], "left_semi").drop("version"))

@@ -54,6 +54,10 @@ class KeyedTable:
             rows = self._apply(rows, self.log.read(batches[1:]))
         return rows.where(~F.col("is_deleted")).drop("batch_no", "is_deleted")
 
+    def history(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, this needs no shuffle."""
+        return self.log.read().where(~F.col("is_deleted")).drop("batch_no", "is_deleted")
+
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the changes are aggregated. While their keys are few, Spark filters the base without a shuffle."""
         latest = splittable(changes.groupBy(*self.key).agg(F.max("batch_no").alias("batch_no")))
