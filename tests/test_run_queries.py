@@ -10,6 +10,12 @@ def test_ingest(spark, tables):
     assert_rows(runs.ingest(spark, tables.folder), tables.exported.messages)
 
 
+def test_quarantined_files(spark, tables):
+    failures = runs.quarantined_files(spark, tables.folder)
+    assert_rows(failures, tables.failed_files, ignore=["error"])
+    assert all(row["error"] for row in rows_of(failures))
+
+
 def test_extract(spark, tables):
     assert_rows(runs.extract(spark, tables.folder), tables.exported.signals)
 

@@ -1,6 +1,7 @@
 import json
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -130,6 +131,12 @@ def test_no_report_leaves_its_folder(path):
         report_file(path)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():

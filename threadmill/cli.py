@@ -62,4 +62,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _model(address: str) -> Model:
-    return HttpModel(address) if address.startswith(("http://", "https://")) else pkgutil.resolve_name(address)
+    if address.startswith(("http://", "https://")):
+        return HttpModel(address)
+    try:
+        return pkgutil.resolve_name(address)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"{error}; with spark-submit, pass the module in --py-files") from error

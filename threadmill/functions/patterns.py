@@ -51,12 +51,12 @@ class PatternSet:
 
     def __init__(self, pattern_lists: Sequence[Sequence[str]]):
         self._patterns = [
-            (list_no, pattern_pos, re.compile(pattern, re.IGNORECASE))
+            (list_no, pattern_pos, re.compile(pattern, re.IGNORECASE), regex_syntax.parse(pattern).getwidth()[1])
             for list_no, patterns in enumerate(pattern_lists)
             for pattern_pos, pattern in enumerate(patterns)
         ]
         needing = defaultdict(list)
-        for number, (_, _, regex) in enumerate(self._patterns):
+        for number, (_, _, regex, _) in enumerate(self._patterns):
             for keyword in keywords(regex.pattern):
                 needing[keyword].append(number)
         self._always_run = needing.pop("", [])
@@ -67,14 +67,17 @@ class PatternSet:
         self._scan = automaton.iter if needing else lambda _: ()
 
     def search(self, text: str, losers: bool = False) -> list[tuple]:
-        candidates = set(self._always_run)
-        for _, numbers in self._scan(fold_case(text)):
-            candidates.update(numbers)
+        folded, first_keyword_ends = fold_case(text), dict.fromkeys(self._always_run, 0)
+        for end, numbers in self._scan(folded):
+            for number in numbers:
+                first_keyword_ends.setdefault(number, end)
         matches, decided_list = [], None
-        for number in sorted(candidates):
-            list_no, pattern_pos, regex = self._patterns[number]
+        for number in sorted(first_keyword_ends):
+            list_no, pattern_pos, regex, longest_match = self._patterns[number]
             wins = list_no != decided_list
-            if (wins or losers) and (found := regex.search(text)):
+            # No match ends before the first keyword does. Positions carry over unless folding lengthened the text.
+            start = max(first_keyword_ends[number] - longest_match, 0) if len(folded) == len(text) else 0
+            if (wins or losers) and (found := regex.search(text, start)):
                 matches.append((list_no, pattern_pos, wins, found[0], *found.span()))
                 decided_list = list_no
         return matches

@@ -1,11 +1,11 @@
-"""Estimates from fixed-size summaries, where an exact answer would shuffle every id, size or term."""
+"""Answers from small summaries that can be added up, instead of a shuffle of every id, size or term."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import terms, token_estimate
@@ -26,8 +26,12 @@ def monthly_reach_summaries(events: DataFrame) -> DataFrame:
     month = F.substring_index(utc_day(F.col("created_at")).cast("string"), "-", 2)
     # Ids are hashed first because the sketch would ignore an empty one.
     conversations = F.hll_sketch_agg(F.xxhash64("conversation_id"), _LOG2_REGISTERS)
-    return events.groupBy("event_type", F.coalesce(month, F.lit("undated")).alias("period")).agg(
-        F.count("*").alias("event_count"), conversations.alias("conversations")
+    return (
+        events.select("conversation_id", "event_type", F.coalesce(month, F.lit("undated")).alias("period"), _merger())
+        .groupBy("event_type", "period", "merger")
+        .agg(F.count("*").alias("event_count"), conversations.alias("conversations"))
+        .groupBy("event_type", "period")
+        .agg(F.sum("event_count").alias("event_count"), F.hll_union_agg("conversations").alias("conversations"))
     )
 
 
@@ -44,20 +48,25 @@ def signal_reach(summaries: DataFrame) -> DataFrame:
 
 
 def token_quantiles(messages: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of message and conversation sizes in tokens, accurate to a hundredth of a percentile."""
-    sized = messages.select("conversation_id", token_estimate(F.col("content")).alias("tokens"))
-
-    def summarize(unit: str, sizes: DataFrame) -> DataFrame:
-        summary = sizes.agg(
-            F.lit(list(percentiles)).cast("array<bigint>").alias("percentile"),
-            F.percentile_approx("tokens", [percentile / 100 for percentile in percentiles], 10_000).alias("tokens"),
-            F.count("*").alias("unit_count"),
-        )
-        rows = summary.select("unit_count", F.inline(F.arrays_zip("percentile", "tokens")))
-        return rows.select(F.lit(unit).alias("unit"), "percentile", "unit_count", "tokens")
+    """Percentiles of message and conversation sizes in tokens, read off a histogram.
 
+    T tokens make at most sqrt(2 T) different sizes, so the histogram is small. It adds up in parallel, whereas
+    ``percentile_approx`` would send every task's summary to a single one.
+    """
+    sized = messages.select("conversation_id", token_estimate(F.col("content")).alias("tokens"))
     per_conversation = sized.groupBy("conversation_id").agg(F.sum("tokens").alias("tokens"))
-    return summarize("message", sized).union(summarize("conversation", per_conversation))
+    sizes = sized.withColumn("unit", F.lit("message")).union(per_conversation.withColumn("unit", F.lit("conversation")))
+    by_unit = Window.partitionBy("unit")
+    totals = {"unit_count": F.sum("count").over(by_unit), "reached": F.sum("count").over(by_unit.orderBy("tokens"))}
+    return (
+        sizes.groupBy("unit", "tokens")
+        .count()
+        .withColumns(totals)
+        .withColumn("percentile", F.explode(F.lit(list(percentiles)).cast("array<bigint>")))
+        .where(100 * F.col("reached") >= F.col("percentile") * F.col("unit_count"))
+        .groupBy("unit", "percentile", "unit_count")
+        .agg(F.min("tokens").alias("tokens"))
+    )
 
 
 def unmatched_user_messages(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -69,12 +78,11 @@ def frequent_terms(messages: DataFrame, stop_words: Sequence[str], min_share: fl
     """Every term that makes up ``min_share`` of all terms, and none that makes up less than half of that.
 
     A frequent-items sketch is off by at most 3.5 / capacity of the total, here under a tenth of ``min_share``.
-    Tasks' sketches are merged in two steps, so no single task receives them all.
     """
     capacity, candidates = math.ceil(40 / min_share), math.ceil(2 / min_share)
     sketches = (
         without_stop_words(messages.select(F.explode(terms(F.col("content"))).alias("term")), stop_words)
-        .select("term", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .select("term", _merger())
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"), F.count("*").alias("terms"))
     )
@@ -87,3 +95,8 @@ def frequent_terms(messages: DataFrame, stop_words: Sequence[str], min_share: fl
         .where(F.col("count") >= 0.75 * min_share * F.col("total_terms"))
         .select(F.col("item").alias("term"), F.col("count").alias("count_estimate"), "total_terms")
     )
+
+
+def _merger() -> Column:
+    """Tasks' sketches are merged in two steps, so that no single task receives them all."""
+    return (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")

@@ -62,7 +62,8 @@ def _upsert_newer(table: KeyedTable, batch_no: int, messages: DataFrame, version
     Winners are found from keys and versions alone, so the text of the stored table is never read.
     """
     arrived, columns = materialize(messages), [*table.key, *version]
-    stored = table.history().select(*columns, F.lit(True).alias("is_stored"))
+    rivals = table.history().join(arrived.select(*table.key).distinct(), table.key, "left_semi")
+    stored = rivals.select(*columns, F.lit(True).alias("is_stored"))
     offers = stored.union(arrived.select(*columns, F.lit(False)))
     precedence = F.struct(F.struct(*version).alias("version"), "is_stored")
     best = offers.groupBy(*table.key).agg(F.max(precedence).alias("best"))

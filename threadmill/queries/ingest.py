@@ -49,14 +49,6 @@ def note_messages(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.normalize_conversations(exports.note_conversations(notes))
 
 
-def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The export files that cannot be ingested and why, as the error log records them."""
-    files = InputTables(spark, folder).read_for_parsing("export_files")
-    errors = Store.temporary(spark).errors
-    errors.append("ingest", exports.failed_files(exports.examine_files(files)))
-    return errors.read().select("stage", "file", "reason", "error")
-
-
 def normalized_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw messages in order and cleaned."""
     return normalize.normalize_messages(InputTables(spark, folder).read("raw_messages"))

@@ -38,6 +38,12 @@ def ingest(spark: SparkSession, folder: str) -> DataFrame:
     return commands.start(spark, "ingest", options_for(spark, folder)).read(MESSAGES).select(*MESSAGE_COLUMNS)
 
 
+def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the export files that can be read, and return the others with the reasons that the error log gives."""
+    run = commands.start(spark, "ingest", replace(options_for(spark, folder), export_format="none"))
+    return run.store.errors.read().select("stage", "file", "reason", "error")
+
+
 def extract(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, apply the rules and return the stored events and variables as one list."""
     run = commands.start(spark, "extract", options_for(spark, folder))

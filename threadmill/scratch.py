@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.filesystem import TemporaryFolder
 from threadmill.session import is_local
 
+# A row group is read by one task. Small ones let the next step share out even what a single task wrote.
+_ROW_GROUP_BYTES = 8 << 20
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -43,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
