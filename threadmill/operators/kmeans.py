@@ -27,7 +27,7 @@ TIE = 1e-12
 # The numbers in all centres together: 32 MB.
 MAX_CENTRE_CELLS = 1 << 22
 
-_SEED_ROWS = 4096
+_SEED_ROWS = 1024
 _SEED_CELLS = 1 << 22
 
 

@@ -106,7 +106,7 @@ class OrderedGroups:
         return joined.withColumns(corrected).drop("carry", SLICE)
 
 
-def top(rows: DataFrame, count: int, order: Sequence[Column], rank_name: str) -> DataFrame:
+def top(rows: DataFrame, count: int, order: Sequence[Column | str], rank_name: str) -> DataFrame:
     """The first ``count`` rows, ranked from 1. The window sees only the rows that the limit has left."""
     rank = F.row_number().over(Window.partitionBy(_one_group(rows.columns[0])).orderBy(*order))
     return rows.orderBy(*order).limit(count).withColumn(rank_name, rank.cast("bigint"))

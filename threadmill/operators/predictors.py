@@ -15,7 +15,7 @@ from threadmill.functions.text import sha256
 from threadmill.operators.features import FEATURES
 from threadmill.operators.logistic import fit_logistic
 from threadmill.schemas import TARGETS
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, scratch_scope
 from threadmill.sources.labels import LABEL_COLUMNS
 
 COMPLETION = "completion_likelihood"
@@ -66,6 +66,7 @@ class Predictors:
     features: Sequence[str] = FEATURES
 
     @classmethod
+    @scratch_scope()
     def fit(cls, training_rows: DataFrame, targets: Sequence[str] = TARGETS) -> Predictors:
         """Train each of ``targets`` that has at least two classes in a :func:`training_set`."""
         rows = materialize(training_rows.select(*FEATURES, *(_true_class(name).alias(name) for name in targets)))

@@ -17,6 +17,7 @@ from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
 MAX_BROADCAST_TERMS = 1_000_000
+COMMONEST_FIRST = ("idf", "term")
 
 
 @dataclass(frozen=True)
@@ -58,16 +59,13 @@ def join_terms(counts: DataFrame, vocabulary: DataFrame, values_per_term: int =
     limit = MAX_BROADCAST_TERMS // values_per_term
     if vocabulary.count() <= limit:
         return counts.join(F.broadcast(vocabulary), "term", "left")
-    looked_up = counts.join(F.broadcast(materialize(commonest_terms(vocabulary, limit))), "term", "left")
+    common = materialize(vocabulary.orderBy(*COMMONEST_FIRST).limit(limit))
+    looked_up = counts.join(F.broadcast(common), "term", "left")
     is_rare = F.col("term").isNotNull() & F.col("idf").isNull()
     rare = looked_up.where(is_rare).select(*counts.columns).join(vocabulary, "term", "left")
     return looked_up.where(~is_rare).unionByName(rare)
 
 
-def commonest_terms(vocabulary: DataFrame, count: int) -> DataFrame:
-    return vocabulary.orderBy("idf", "term").limit(count)
-
-
 def without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     ignored = constant_rows(rows.sparkSession, [{"term": word} for word in stop_words], "term string")
     return rows.join(F.broadcast(ignored), "term", "left_anti")

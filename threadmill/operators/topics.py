@@ -7,16 +7,17 @@ that exceeds the budget is not cut short: iterations by join, over all terms, th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.concurrency import together
 from threadmill.functions.expressions import constant, constant_rows
 from threadmill.operators import kmeans
+from threadmill.operators.ordering import top
 from threadmill.operators.passes import Passes
-from threadmill.operators.tfidf import Corpus, commonest_terms
+from threadmill.operators.tfidf import COMMONEST_FIRST, Corpus
 from threadmill.operators.topic_model import TopicModel, cluster_sizes
 from threadmill.scratch import materialize
 
@@ -63,16 +64,16 @@ def recluster(corpus: Corpus, previous: DataFrame) -> DataFrame:
     numbers = list(cluster_sizes(previous))
     if not numbers:
         return earlier.withColumn("cluster_no", F.col("previous_cluster"))
-    terms, is_whole = _dimensions(corpus, kmeans.max_dimensions(len(numbers)))
-    if is_whole:
+    dimensions = max(corpus.vocabulary.count(), 1)
+    if dimensions <= kmeans.max_dimensions(len(numbers)):
         known = constant(numbers, "array<bigint>")
         labels = previous.select("conversation_id", (F.array_position(known, F.col("cluster_no")) - 1).alias("label"))
-        with Passes(materialize(_vectors(corpus, terms).join(labels, "conversation_id"))) as passes:
-            grouping = kmeans.given_grouping(passes, (len(numbers), max(len(terms), 1)))
+        with Passes(materialize(_vectors(corpus, dimensions).join(labels, "conversation_id"))) as passes:
+            grouping = kmeans.given_grouping(passes, (len(numbers), dimensions))
             kmeans.iterate(passes, [grouping], tolerance=0)
         final = kmeans.members(passes.rows, grouping).withColumn("cluster_no", known[F.col("cluster_no")])
     else:
-        final = _iterate_by_join(corpus, previous, tolerance=0)
+        final = _iterate_by_join(corpus, materialize(corpus.weights()), previous, tolerance=0)
     return earlier.join(final.select("conversation_id", "cluster_no"), "conversation_id")
 
 
@@ -101,25 +102,23 @@ def cluster_term_counts(clusters: DataFrame) -> DataFrame:
 
 def _search(corpus: Corpus, ks: Sequence[int], starts: int, seed: int) -> list[DataFrame]:
     """Stored assignments for each k."""
-    terms, is_whole = _dimensions(corpus, kmeans.max_dimensions(starts * sum(ks)))
-    with Passes(materialize(_vectors(corpus, terms))) as passes:
-        groupings = kmeans.best_groupings(passes, max(len(terms), 1), ks, starts, seed, TOLERANCE)
+    all_terms = max(corpus.vocabulary.count(), 1)
+    dimensions = min(all_terms, kmeans.max_dimensions(starts * sum(ks)))
+    with Passes(materialize(_vectors(corpus, dimensions))) as passes:
+        groupings = kmeans.best_groupings(passes, dimensions, ks, starts, seed, TOLERANCE)
         found = [materialize(kmeans.members(passes.rows, grouping)) for grouping in groupings]
-    return found if is_whole else [_iterate_by_join(corpus, assignments, TOLERANCE) for assignments in found]
-
-
-def _dimensions(corpus: Corpus, count: int) -> tuple[pa.Table, bool]:
-    """At most ``count`` terms with their ``idf`` and position ``dim``, and whether that is the whole vocabulary."""
-    terms = commonest_terms(corpus.vocabulary, count + 1).toArrow()
-    kept = terms.slice(0, count)
-    return kept.append_column("dim", pa.array(np.arange(len(kept), dtype=np.int32))), len(terms) <= count
-
-
-def _vectors(corpus: Corpus, terms: pa.Table) -> DataFrame:
-    """A unit vector over ``terms`` for each conversation. A zero entry is added, so those without terms have a row."""
-    raw = (F.col("term_count") * F.col("idf")).alias("raw")
-    lookup = F.broadcast(corpus.counts.sparkSession.createDataFrame(terms))
-    entries = corpus.counts.join(lookup, "term").select("conversation_id", "dim", raw)
+    if dimensions == all_terms:
+        return found
+    weights = materialize(corpus.weights())
+    finishes = [partial(_iterate_by_join, corpus, weights, assignments, TOLERANCE) for assignments in found]
+    return together(weights.sparkSession, finishes)
+
+
+def _vectors(corpus: Corpus, dimensions: int) -> DataFrame:
+    """A unit vector over the commonest terms for each conversation. A zero entry gives those without terms a row."""
+    ranked = top(corpus.vocabulary, dimensions, COMMONEST_FIRST, "rank")
+    dim, raw = (F.col("rank") - 1).cast("int").alias("dim"), (F.col("term_count") * F.col("idf")).alias("raw")
+    entries = corpus.counts.join(F.broadcast(ranked), "term").select("conversation_id", dim, raw)
     packed = (
         entries.union(corpus.conversations.select("conversation_id", F.lit(0), F.lit(0.0)))
         .groupBy("conversation_id")
@@ -132,10 +131,9 @@ def _vectors(corpus: Corpus, terms: pa.Table) -> DataFrame:
     return packed.select("conversation_id", F.col("entries.dim").alias("dims"), weights.alias("weights"))
 
 
-def _iterate_by_join(corpus: Corpus, assignments: DataFrame, tolerance: float) -> DataFrame:
-    """Lloyd's algorithm with the means in a table. Slower per iteration, but nothing is broadcast or collected."""
+def _iterate_by_join(corpus: Corpus, weights: DataFrame, assignments: DataFrame, tolerance: float) -> DataFrame:
+    """Lloyd's algorithm with the means in a table. Slower per iteration, but for a vocabulary of any size."""
     counts = corpus.counts.unionByName(corpus.conversations, allowMissingColumns=True)
-    weights = materialize(corpus.weights().drop("term_count"))
     for _ in range(kmeans.MAX_ITERATIONS + 1):
         model = TopicModel.of_weights(weights.join(assignments, "conversation_id"), cluster_sizes(assignments))
         place = F.array_position(F.lit(model.numbers), F.col("cluster_no")) - 1

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.normalize import normalize_conversations
 from threadmill.schemas import MESSAGES
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, scratch_scope
 from threadmill.sinks.keyed import KeyedTable, batch_name
 from threadmill.sinks.store import Store
 from threadmill.sources import feed
@@ -36,6 +36,7 @@ def merged_messages(store: Store) -> KeyedTable:
     return store.keyed("merged_messages", _SCHEMA, "conversation_id", "message_id")
 
 
+@scratch_scope()
 def merge_reexports(store: Store, batch_no: int, lines: DataFrame) -> None:
     """Upsert a batch into :func:`merged_messages`. A message that a newer snapshot lacks stays."""
     table = merged_messages(store)
@@ -49,6 +50,7 @@ def latest_snapshots(store: Store) -> KeyedTable:
     return store.keyed("latest_snapshots", _SCHEMA, "conversation_id")
 
 
+@scratch_scope()
 def mirror_snapshots(store: Store, batch_no: int, lines: DataFrame) -> None:
     """Upsert a batch into :func:`latest_snapshots`. A message that a newer snapshot lacks goes."""
     table = latest_snapshots(store)
