@@ -46,14 +46,18 @@ def choose_cuts(keys: DataFrame) -> list[dict]:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, salt_by: Sequence[
-        str
-    ], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    salt_by: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, spreading each heavy key over many tasks.
 
     The rows of a heavy key are divided by the hash of their ``salt_by`` columns, and its one partner is repeated for
-    each part. Heavy keys are looked for in ``like`` if that is cheaper to scan. ``how`` is an inner or a left join.
+    each part. Heavy keys are looked for in ``like`` if that is cheaper to scan. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     key_hash = F.xxhash64(key)
     sampled = (rows if like is None else like).select(key_hash.alias("group_hash"))

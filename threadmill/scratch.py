@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,7 @@ from threadmill.session import is_local
 
 # A row group is read by one task. Small ones let the next step share out even what a single task wrote.
 _ROW_GROUP_BYTES = 8 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -44,10 +45,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table has a known size and prunable columns, so Spark can choose later joins well.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and give back the scratch tables that it made on the way."""
     path = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _store(build(), path)
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files when the query ends, and not at some later garbage collection.
+
+    Meant for a chain of large steps that each store their result, whose shuffles would otherwise add up on disk.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
