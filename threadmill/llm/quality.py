@@ -33,7 +33,6 @@ _SENTENCE_END = r"""[.!?:…]["'”’»)\]]*(\s|$)|[。！？।؟]"""
 _MENU_SEPARATOR = r"\s[|>»›•·]\s"
 _LINE_FEED = tb.byte_class(lambda byte: byte == ord("\n"))
 _SYMBOLS = tb.byte_class(lambda byte: byte in b"#*$%&|<>")
-_PUNCTUATION = tb.byte_class(lambda byte: chr(byte) in string.punctuation)
 _CAPITALS = tb.byte_class(lambda byte: chr(byte) in string.ascii_uppercase)
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPORT = pa.struct(
@@ -151,7 +150,7 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
 
 def _line_failures(lines: _Lines, rules: QualityRules) -> dict[str, np.ndarray]:
     words, chars = lines.words, lines.word_chars
-    marks, capitals = lines.count(_PUNCTUATION), lines.count(_CAPITALS)
+    marks, capitals = lines.count(tb.PUNCTUATION), lines.count(_CAPITALS)
     separators = pc.count_substring_regex(lines.texts, _MENU_SEPARATOR).to_numpy()
     is_menu = (separators >= 2) & (words - separators <= rules.max_menu_entry_words * (separators + 1))
     return {

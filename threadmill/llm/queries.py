@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import os
 from itertools import cycle
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.expressions import constant_rows
 from threadmill.llm.decontamination import benchmark_overlap
+from threadmill.llm.html_extraction import extract_main_text
 from threadmill.llm.mixing import Mixture, plan_mixture
 from threadmill.llm.near_duplicates import near_duplicate_classes
 from threadmill.llm.quality import assess_quality
 from threadmill.llm.substring_dedup import find_repeated_passages
+from threadmill.llm.token_counts import WordPieces, count_tokens
+from threadmill.llm.toxicity import fit_toxicity, score_toxicity
+from threadmill.llm.url_filters import RULE_SCHEMA, judge_urls
+from threadmill.llm.urls import path_of
 from threadmill.sources.tables import spread
 
 # Sources, in order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIXTURE = Mixture(weights=lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))))
+URL_RULES = [
+    {"host": "com", "path": "/", "verdict": "allow"},
+    {"host": "example.com", "path": "/en/", "verdict": "block"},
+    {"host": "www.example.com", "path": "/en/", "verdict": "allow"},
+    {"host": "net", "path": "/es/", "verdict": "block"},
+    {"host": "net", "path": "/fr/", "verdict": "block"},
+]
+TOXIC_FROM = 0.3
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +45,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, folder))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(spread(read_table(spark, folder, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text, with a digest of the items that it comes from."""
     overlap = benchmark_overlap(_documents(spark, folder), read_table(spark, folder, "benchmark"))
@@ -42,6 +65,34 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by ``URL_RULES`` or else by the reputation of its host.
+
+    A page whose path ends in the id of a labelled document shows that document. It is a bad outcome for its host if
+    the document is of low quality or toxic.
+    """
+    pages, labels = read_table(spark, folder, "pages"), read_table(spark, folder, "labels")
+    shown = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(/|\.html)?\z", 1).try_cast("long").alias("doc_id")
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    outcomes = pages.select("url", shown).join(labels.select("doc_id", bad), "doc_id")
+    return judge_urls(pages, outcomes, constant_rows(spark, URL_RULES, RULE_SCHEMA))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the ``held_out`` quarter."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's length in word pieces, by default of ``VOCABULARY_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    pieces = WordPieces.read(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return count_tokens(_documents(spark, folder), pieces)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus."""
     return find_repeated_passages(_documents(spark, folder))

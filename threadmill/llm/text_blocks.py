@@ -4,6 +4,7 @@ A corpus has a word every six bytes, and an object or a Spark row per word costs
 So tasks cut their Arrow batches into blocks that fit a processor cache and treat each block as one array.
 """
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ def byte_class(contains: Callable[[int], bool]) -> bytes:
 NOT_SPACE = byte_class(lambda byte: byte not in b" \t\n\v\f\r")
 # ASCII letters and digits, and every character beyond ASCII.
 ALPHANUMERIC = byte_class(lambda byte: byte > 0x7F or chr(byte).isalnum())
+PUNCTUATION = byte_class(lambda byte: chr(byte) in string.punctuation)
 CONTINUATION = byte_class(lambda byte: 0x80 <= byte < 0xC0)
 
 
@@ -51,9 +53,18 @@ class TextBlock:
         """How many bytes of a class lie between each two consecutive bounds."""
         return np.diff(np.flatnonzero(self.mask(wanted)).searchsorted(bounds))
 
+    def numbers_at(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Up to eight bytes from each start, as a number."""
+        eight_bytes_at = np.ndarray(len(self.raw), "<u8", self.raw + bytes(7), strides=(1,))
+        return eight_bytes_at[starts] & _LOW_BYTES[lengths]
+
     def words(self, wanted: bytes) -> "Spans":
         """The longest runs of bytes of a class."""
-        edges = np.flatnonzero(np.diff(self.mask(wanted), prepend=False))
+        return self.runs(self.mask(wanted))
+
+    def runs(self, mask: np.ndarray) -> "Spans":
+        """The longest runs in a mask over the bytes, which must leave out the line feeds."""
+        edges = np.flatnonzero(np.diff(mask, prepend=False))
         return Spans(self, edges[::2].copy(), edges[1::2].copy())
 
 
@@ -72,14 +83,10 @@ class Spans:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each span's bytes, read eight at a time."""
         lengths = self.ends - self.starts
-        if not len(lengths):
-            return np.empty(0, np.uint64)
         pieces = (lengths + 7) >> 3
         ahead = 8 * positions_within(pieces)
-        eight_bytes_at = np.ndarray(len(self.block.raw), "<u8", self.block.raw + bytes(7), strides=(1,))
-        values = eight_bytes_at[np.repeat(self.starts, pieces) + ahead]
         left = np.repeat(lengths, pieces) - ahead
-        values &= _LOW_BYTES[np.minimum(left, 8)]
+        values = self.block.numbers_at(np.repeat(self.starts, pieces) + ahead, np.minimum(left, 8))
         return np.add.reduceat(mix(combine(values, left)), offsets(pieces)[:-1])
 
     def take(self, chosen: np.ndarray) -> pa.BinaryArray:
