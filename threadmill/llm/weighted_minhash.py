@@ -4,8 +4,7 @@ import numpy as np
 
 from threadmill.llm import text_blocks as tb
 
-_TABLE_ROWS = 1024
-_ELEMENTS_AT_ONCE = 1024
+_ELEMENTS_AT_ONCE = 256
 
 
 class WeightedMinHash:
@@ -16,12 +15,8 @@ class WeightedMinHash:
     """
 
     def __init__(self, bands: int, band_size: int, seed: int):
-        self.bands, samples = bands, bands * band_size
-        random = np.random.default_rng(seed)
-        self._salts = random.integers(0, 1 << 64, samples, np.uint64)
-        # An element's grid over the logarithm of its weight needs little variety, so its hash picks one from a table.
-        self._steps = random.gamma(2.0, size=(_TABLE_ROWS, samples)).astype(np.float32)
-        self._shifts = random.random((_TABLE_ROWS, samples), np.float32)
+        self.bands = bands
+        self._salts = np.random.default_rng(seed).integers(0, 1 << 64, bands * band_size, np.uint64)
 
     def samples(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of each sample of a non-empty set. ``elements`` are 64-bit hashes and ``weights`` are positive."""
@@ -42,12 +37,10 @@ class WeightedMinHash:
 
     def _ranks(self, elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The paper's ``ln a`` and ``t`` for every element and sample."""
-        steps = self._steps[elements % _TABLE_ROWS]
-        shifts = self._shifts[elements // _TABLE_ROWS % _TABLE_ROWS]
+        bits = tb.mix(elements[:, None] ^ self._salts)
+        (gamma, coarse), (steps, fine) = _gamma_and_byte(bits), _gamma_and_byte(tb.mix(bits))
+        shifts = (coarse + fine / 256) / 256
         levels = np.floor(np.log(weights).astype(np.float32)[:, None] / steps + shifts)
-        bits = tb.mix(elements[:, None] ^ self._salts).view(np.uint32)
-        uniform = (bits >> 8 | 1).astype(np.float32) * np.float32(2.0**-24)
-        gamma = -np.log(uniform[:, ::2] * uniform[:, 1::2])
         return np.log(gamma) - steps * (levels - shifts + 1), levels
 
 
@@ -57,3 +50,10 @@ def shared_weight(
     """The sum of the smaller weight of each element that two non-empty, sorted sets have in common."""
     places = np.minimum(other_elements.searchsorted(elements), len(other_elements) - 1)
     return np.minimum(weights, other_weights[places]).sum(where=other_elements[places] == elements)
+
+
+def _gamma_and_byte(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A Gamma(2, 1) variate and an independent number below 256 from each 64 random bits."""
+    halves = bits.view(np.uint32)
+    uniform = (halves >> 8 | 1).view(np.int32).astype(np.float32) * np.float32(2.0**-24)
+    return -np.log(uniform[:, ::2] * uniform[:, 1::2]), bits.astype(np.uint8).astype(np.float32)
