@@ -42,7 +42,7 @@ def test_counts_equal_a_plain_version(spark):
 
 
 def test_each_rule_removes_its_line_and_nothing_else(spark):
-    first, second = prose(1, 40), prose(2, 60)
+    first, second = prose(1, 20), prose(2, 80)
     lines = {**BAD_LINES, "duplicate": first}
     texts = [f"{first}\n{line}\n\n{second}" for line in lines.values()]
     report = by_id(assess_quality(documents(spark, texts)))

@@ -31,32 +31,42 @@ def test_registered_domains_and_suffixes(spark):
         "": ("", ""),
     }
     hosts, host = spark.createDataFrame([[name] for name in expected], "host string"), F.col("host")
-    assert {row[0]: row[1:] for row in hosts.select(host, registered_domain_of(host), suffix_of(host)).collect()} == expected
+    found = hosts.select(host, registered_domain_of(host), suffix_of(host)).collect()
+    assert {row[0]: row[1:] for row in found} == expected
 
 
-def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(spark):
+def judged_hosts(spark, hosts, more_counts, rules=()):
     counts = {f"{sub}.site{number}.test": (20, number % 3) for number in range(12) for sub in "ab"}
-    counts |= {f"{sub}.spam.test": (20, 19) for sub in "abcdefgh"}
-    counts |= {"huge.giant.test": (5000, 5000), "unlucky.site1.test": (1, 1), "rogue.site2.test": (200, 190)}
+    counts |= {f"{sub}.spam.test": (20, 19) for sub in "abcdefgh"} | more_counts
     outcomes = [(f"http://{host}/", page < bad) for host, (pages, bad) in counts.items() for page in range(pages)]
+    return by_id(judged(spark, enumerate(f"https://{host}/x" for host in hosts), outcomes, rules), "host")
+
+
+def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(spark):
     verdicts = {
         "a.spam.test": "block",
         "unseen.spam.test": "block",
         "huge.giant.test": "block",
-        "rogue.site2.test": "block",
         "a.site2.test": "allow",
         "unlucky.site1.test": "allow",
         "unseen.test": "allow",
         "unseen.invalid": "allow",
         "b.spam.test": "allow",
     }
-    pages = [(number, f"https://{host}/x") for number, host in enumerate(verdicts)]
-    found = by_id(judged(spark, pages, outcomes, [("b.spam.test", "/", "allow")]), "host")
+    counts = {"huge.giant.test": (5000, 5000), "unlucky.site1.test": (1, 1)}
+    found = judged_hosts(spark, verdicts, counts, [("b.spam.test", "/", "allow")])
     assert {host: row["verdict"] for host, row in found.items()} == verdicts
-    assert found["unlucky.site1.test"]["bad_rate"] < 0.6 and found["unseen.test"]["bad_rate"] < 0.4
+    assert found["unlucky.site1.test"]["bad_rate"] < 0.3 and found["unseen.test"]["bad_rate"] < 0.3
     assert all(0 <= row["bad_rate_low"] < row["bad_rate"] for row in found.values())
 
 
+def test_where_hosts_of_one_domain_differ_each_answers_for_itself(spark):
+    verdicts = {"rogue.site2.test": "block", "a.site2.test": "allow", "a.spam.test": "block", "new.spam.test": "allow"}
+    found = judged_hosts(spark, verdicts, {"rogue.site2.test": (200, 190)})
+    assert {host: row["verdict"] for host, row in found.items()} == verdicts
+    assert found["new.spam.test"]["bad_rate"] > 0.8
+
+
 def test_the_longest_rule_wins_among_awkward_rows(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")]
     rules += [("tie.org", "", "allow"), ("tie.org", "", "block"), ("com", "/", "allow"), ("org", None, "block")]

@@ -142,9 +142,9 @@ class Outline:
             self._pieces.append(" ")
         elif tag == "hr":
             self._end_block()
-        elif tag not in VOID and tag not in ("html", "head", "body") and not attributes.endswith(('"/', "'/", " /")):
+        elif tag not in VOID and tag not in ("html", "head", "body"):
             _, words, hidden = _describe(tag, attributes)
-            if hidden or tag in WIDGETS or words & FURNITURE_WORDS:
+            if (hidden or tag in WIDGETS or words & FURNITURE_WORDS) and not attributes.endswith("/"):
                 self._muted = [tag]
             elif tag == "a":
                 self._in_link = True

@@ -113,7 +113,7 @@ def _posteriors(sites: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     level, parent = levels[:2]
     sites = materialize(sites)
     correlation = _correlation(sites, parent)
-    worth = 1 / (1 + (F.col("labelled") - 1) * correlation)
+    worth = _worth(correlation)
     evidence = (F.sum(worth * F.col(name)).alias(name) for name in ("labelled", "bad"))
     parents = _posteriors(sites.groupBy(*levels[1:]).agg(*evidence), levels[1:]).select(parent, "alpha", "beta")
 
@@ -125,13 +125,23 @@ def _posteriors(sites: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     return salted_join(sites, parents, parent, [level]).withColumns(posterior)
 
 
+def _worth(correlation: float) -> Column:
+    """How much one page of a site says about the site's parent, compared with an independent page."""
+    return 1 / (1 + (F.col("labelled") - 1) * correlation)
+
+
 def _correlation(sites: DataFrame, parent: str) -> float:
-    """The moment estimate of how much more the children of one parent differ than coin flips would."""
-    pages, bad = F.col("labelled").cast("double"), F.col("bad").cast("double")
-    rate, freedom = F.sum(bad) / F.sum(pages), F.count("*") - 1
-    variance = rate * (1 - rate)
-    excess = F.sum(bad * bad / pages) - rate * F.sum(bad) - variance * freedom
-    scale = variance * (F.sum(pages) - F.sum(pages * pages) / F.sum(pages) - freedom)
+    """Kleinman's moment estimate of how much more the children of one parent differ than coin flips would."""
+    pages, own_rate = F.col("labelled"), F.col("bad") / F.col("labelled")
+    weight = pages * _worth(_ASSUMED_CORRELATION)
+    rate = F.sum(weight * own_rate) / F.sum(weight)
+
+    def expected_spread(share_of_variance: Column) -> Column:
+        weighted = weight * share_of_variance
+        return rate * (1 - rate) * (F.sum(weighted) - F.sum(weight * weighted) / F.sum(weight))
+
+    excess = F.sum(weight * own_rate**2) - F.sum(weight) * rate**2 - expected_spread(1 / pages)
+    scale = expected_spread(1 - 1 / pages)
     families = sites.where(pages > 0).groupBy(parent).agg(excess.alias("excess"), scale.alias("scale"))
     total_excess, total_scale = (total or 0 for total in families.agg(F.sum("excess"), F.sum("scale")).first())
     # The assumed value counts for one unit of evidence, so it matters only where there is next to none.
