@@ -45,6 +45,6 @@ def row_id(*parts: Column | str) -> Column:
     return F.sha2(F.to_json(F.struct(*parts)), 256)
 
 
-def lot(key: str, seed: int = 0) -> Column:
+def lot(key: str, seed: Column | int = 0) -> Column:
     """A number from 0 to 1 that looks random, but depends only on the key and never on partitioning."""
     return F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5

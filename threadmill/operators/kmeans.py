@@ -1,25 +1,27 @@
-"""k-means on sparse vectors, with all starts advanced by the same pass over the data.
+"""k-means on sparse vectors, with all starts advanced by the same pass over every row and every term.
 
-MLlib fits one start at a time, cannot continue from a given grouping, and seeds differently whenever the partitioning
-changes. Here each pass is one Spark job whose tasks add up cluster sums with numpy.
-
-The input is a stored table of ``conversation_id``, ``dims`` (positions) and ``weights``, with at least one entry per
-row. Centres are broadcast, so callers keep to :func:`max_dimensions`.
+MLlib fits one start at a time, cannot continue from a given grouping, needs centres that fit in memory, and seeds
+differently whenever the partitioning changes. Here the centres' weights for the common terms, as many as
+:func:`max_dimensions` allows, travel with the tasks, which add up cluster sums with numpy. Their weights for any
+further terms stay in a table and reach the rows by a join. Where that line is drawn has no effect on the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant_rows, lot
 from threadmill.operators.passes import Passes, Totals
+from threadmill.operators.skew import salted_join
+from threadmill.scratch import materialize, materialize_result
 
 MAX_ITERATIONS = 300
 # Distances this close to the smallest are a tie, which the lowest cluster number wins.
@@ -27,8 +29,11 @@ TIE = 1e-12
 # The numbers in all centres together: 32 MB.
 MAX_CENTRE_CELLS = 1 << 22
 
-_SEED_ROWS = 1024
-_SEED_CELLS = 1 << 22
+# A start that trails the best one is not waited for once a round lowers its cost by less than this share.
+_STALLED = 1e-4
+
+# From a batch and its distances to known centres: rows of new centre numbers, and totals to report.
+Labelling = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, Totals]]
 
 
 def max_dimensions(centres: int) -> int:
@@ -37,185 +42,237 @@ def max_dimensions(centres: int) -> int:
 
 @dataclass(frozen=True)
 class Centres:
-    """A mean and a size per cluster. A cluster of size 0 has disappeared and attracts nothing."""
+    """``means`` over the common terms, and a table of ``centre, term, mean`` for the ``rare`` ones if there are any.
+
+    ``squares`` are the squared lengths over all terms. That of a centre without members is infinite.
+    """
 
     means: np.ndarray
-    sizes: np.ndarray
+    squares: np.ndarray
+    rare: DataFrame | None = None
 
-    @classmethod
-    def from_sums(cls, sums: np.ndarray, sizes: np.ndarray) -> Centres:
-        return cls(sums / np.maximum(sizes, 1)[:, None], sizes)
+    def __len__(self) -> int:
+        return len(self.squares)
 
+    def take(self, numbers: Sequence[int]) -> Centres:
+        rare = self.rare
+        if rare is not None:
+            places = [{"centre": int(number), "place": place} for place, number in enumerate(numbers)]
+            places = F.broadcast(constant_rows(rare.sparkSession, places, "centre bigint, place bigint"))
+            rare = rare.join(places, "centre").select(F.col("place").alias("centre"), "term", "mean")
+        return Centres(self.means[list(numbers)], self.squares[list(numbers)], rare)
 
-@dataclass
+    def followed_by(self, other: Centres) -> Centres:
+        rare = other.rare
+        if self.rare is not None:
+            rare = self.rare.unionByName(rare.withColumn("centre", F.col("centre") + len(self)))
+        return Centres(np.vstack([self.means, other.means]), np.append(self.squares, other.squares), rare)
+
+
+@dataclass(frozen=True)
 class Grouping:
     """Every row belongs to its nearest centre of ``defined_by``. ``centres`` are the means of those groups."""
 
+    defined_by: Centres
     centres: Centres
-    defined_by: Centres | None = None
-    cost: float = np.inf
-    is_stable: bool = False
-
-
-class Vectors:
-    """The sparse rows of one Arrow batch."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.lengths = batch["dims"].value_lengths().to_numpy()
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.dims = batch["dims"].flatten().to_numpy().astype(np.intp)
-        self.weights = batch["weights"].flatten().to_numpy()
-        self.squares = np.add.reduceat(np.square(self.weights), self.starts)
-
-    def distances(self, centres: Centres) -> np.ndarray:
-        """Squared distances, with a row per centre."""
-        dots = np.array([np.add.reduceat(mean[self.dims] * self.weights, self.starts) for mean in centres.means])
-        own = np.where(centres.sizes > 0, np.square(centres.means).sum(axis=1), np.inf)
-        return np.maximum(own[:, None] - 2 * dots + self.squares, 0)
-
-    def sums(self, labels: np.ndarray, shape: tuple[int, int], copies: np.ndarray | None = None) -> Totals:
-        """The summed vectors and the size of each group."""
-        weights = self.weights if copies is None else self.weights * np.repeat(copies, self.lengths)
-        cells = np.repeat(labels * shape[1], self.lengths) + self.dims
-        return [np.bincount(cells, weights, shape[0] * shape[1]).reshape(shape), np.bincount(labels, copies, shape[0])]
-
-    def as_centres(self, rows: Sequence[int], dimensions: int) -> Centres:
-        spans = (slice(self.starts[row], self.starts[row] + self.lengths[row]) for row in rows)
-        means = [np.bincount(self.dims[span], self.weights[span], dimensions) for span in spans]
-        return Centres(np.array(means), np.ones(len(rows)))
-
-
-def best_groupings(
-    passes: Passes, dimensions: int, ks: Sequence[int], starts: int, seed: int, tolerance: float
-) -> list[Grouping]:
-    """For each k, the cheapest result of ``starts`` starts. One that keeps more clusters alive is always preferred."""
-    candidates = _seed(passes.rows, dimensions, ks, starts, seed)
-    iterate(passes, [grouping for groupings in candidates for grouping in groupings], tolerance)
-
-    def merit(grouping: Grouping) -> tuple:
-        return -np.count_nonzero(grouping.centres.sizes), np.float32(grouping.cost)
-
-    return [min(groupings, key=merit) for groupings in candidates]
-
-
-def given_grouping(passes: Passes, shape: tuple[int, int]) -> Grouping:
-    """A start from the ``label`` column of the vectors, which numbers the groups from 0."""
-    totals = passes.total(lambda batch: Vectors(batch).sums(batch["label"].to_numpy(), shape))
-    return Grouping(Centres.from_sums(*totals))
+    sizes: np.ndarray
+    cost: float
 
 
-def iterate(passes: Passes, groupings: Sequence[Grouping], tolerance: float) -> None:
-    """Lloyd's algorithm, until in each grouping no more than a ``tolerance`` share of the rows would move."""
+@dataclass(frozen=True)
+class Space:
+    """Stored vectors, which count as scaled to length 1 unless their ``length`` is 0.
+
+    ``common`` has ``conversation_id, length, dims, weights``, with at least one of ``dimensions`` positions per row.
+    ``rare`` has ``conversation_id, term, weight`` for all other terms, if there are any.
+    """
+
+    common: Passes
+    dimensions: int
+    rare: DataFrame | None
+
+    def no_centres(self) -> Centres:
+        return Centres(np.zeros((0, self.dimensions)), np.zeros(0))
+
+    def map(self, known: Centres, use: Callable, schema: str, **columns) -> DataFrame:
+        """The rows that ``use(batch, distances)`` makes of each batch and its distances to ``known`` centres."""
+        distances = partial(_distances, known.means, known.squares)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(use(batch, distances(batch))) for batch in batches)
+
+        return self._with_rare_dots(known).withColumns(columns).mapInArrow(apply, schema)
+
+    def regroup(self, known: Centres, label: Labelling, count: int) -> tuple[Centres, Totals]:
+        """The means of ``count`` new groups, then their sizes and what ``label`` reported."""
+        distances, shape = partial(_distances, known.means, known.squares), (count, self.dimensions)
+        totals = []
+
+        def measure(batch: pa.RecordBatch) -> Totals:
+            labels, reported = label(batch, distances(batch))
+            return [_sums(batch, labels, shape), np.bincount(labels.ravel(), minlength=count), *reported]
+
+        def labels_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                labels = label(batch, distances(batch))[0].T.tolist()
+                yield batch.select(["conversation_id", "length"]).append_column("labels", pa.array(labels))
+
+        def rare_means() -> DataFrame:
+            rows = materialize(self._with_rare_dots(known))
+            totals.extend(Passes(rows).total(measure))
+            labelled = rows.mapInArrow(labels_of, "conversation_id string, length double, labels array<bigint>")
+            entries = salted_join(self.rare, labelled, "conversation_id", ["term"])
+            mean = F.sum(F.col("weight") / F.col("length")) / F.lit(totals[1].tolist())[F.col("centre")]
+            return entries.withColumn("centre", F.explode("labels")).groupBy("centre", "term").agg(mean.alias("mean"))
+
+        rare = None if self.rare is None else materialize_result(self.rare.sparkSession, rare_means)
+        sums, sizes, *reported = totals or self.common.total(measure)
+        means = sums / np.maximum(sizes, 1)[:, None]
+        squares = np.where(sizes > 0, np.square(means).sum(axis=1), np.inf)
+        if rare is not None:
+            for centre, square in rare.groupBy("centre").agg(F.sum(F.col("mean") ** 2)).collect():
+                squares[centre] += square
+        return Centres(means, squares, rare), [sizes, *reported]
+
+    def _with_rare_dots(self, known: Centres) -> DataFrame:
+        if known.rare is None:
+            return self.common.rows
+        products = self.rare.join(known.rare, "term").groupBy("conversation_id", "centre")
+        dots = products.agg(F.sum(F.col("weight") * F.col("mean")).alias("dot")).groupBy("conversation_id")
+        dots = dots.agg(F.collect_list(F.struct("centre", "dot")).alias("rare_dots"))
+        return self.common.rows.join(dots, "conversation_id", "left")
+
+
+def best_groupings(space: Space, ks: Sequence[int], starts: int, seed: int, tolerance: float) -> list[Grouping]:
+    """For each of the ascending ``ks``, the best result of ``starts`` starts from k-means++ seeds.
+
+    Where that is worse than the result for the k before, one more start is made from those centres and new seeds.
+    """
+    seeds = _add_seeds(space, space.no_centres(), starts, max(ks), seed)
+    layout = [step * starts + start for k in ks for start in range(starts) for step in range(k)]
+    found = iterate(space, seeds.take(layout), ks, starts, tolerance)
+    for place in range(1, len(ks)):
+        if found[place].cost > (fewer := found[place - 1]).cost:
+            extended = _add_seeds(space, fewer.centres, 1, ks[place], seed)
+            [found[place]] = iterate(space, extended, [ks[place]], 1, tolerance)
+    return found
+
+
+def given_centres(space: Space, count: int) -> Centres:
+    """The means of the groups in the ``label`` column of the vectors, which numbers them from 0."""
+    return space.regroup(space.no_centres(), lambda batch, _: (batch["label"].to_numpy()[None], []), count)[0]
+
+
+def iterate(space: Space, centres: Centres, ks: Sequence[int], starts: int, tolerance: float) -> list[Grouping]:
+    """Lloyd's algorithm on ``starts`` consecutive sets of centres for each k. Returns the best start of each k.
+
+    That is the cheapest of those that keep most clusters alive. It is iterated until no more than a ``tolerance``
+    share of the rows would move.
+    """
+    bounds = np.append(0, np.repeat(ks, starts).cumsum())
+    earlier, sizes, costs, gains, best = centres, None, np.inf, np.inf, []
     for iteration in range(MAX_ITERATIONS + 1):
-        if not (moving := [grouping for grouping in groupings if not grouping.is_stable]):
-            return
-        totals = passes.total(partial(_measure, moving))
-        for number, grouping in enumerate(moving):
-            sums, sizes, (moved, grouping.cost) = totals[3 * number : 3 * number + 3]
-            grouping.is_stable = moved <= tolerance * sizes.sum() or iteration == MAX_ITERATIONS
-            if not grouping.is_stable:
-                grouping.defined_by, grouping.centres = grouping.centres, Centres.from_sums(sums, sizes)
-
-
-def members(vectors: DataFrame, grouping: Grouping) -> DataFrame:
+        following, totals = space.regroup(earlier.followed_by(centres), partial(_move, bounds), len(centres))
+        next_sizes, moved, (rows, rows_with_terms) = totals
+        stable = moved <= tolerance * rows
+        if iteration == MAX_ITERATIONS or iteration and all(stable[best]) and all(stable | (gains < _STALLED * costs)):
+            break
+        earlier, centres, sizes = centres, following, next_sizes
+        explained = np.add.reduceat(sizes * np.where(sizes > 0, centres.squares, 0), bounds[:-1])
+        # Rounded, so that the order in which tasks were added up cannot decide between equal starts.
+        next_costs = np.round(np.maximum(rows_with_terms - explained, 0) / rows, 11) * rows
+        costs, gains = next_costs, costs - next_costs
+        merit = list(zip(-np.add.reduceat(sizes > 0, bounds[:-1]), costs))
+        best = [min(range(first, first + starts), key=merit.__getitem__) for first in range(0, len(merit), starts)]
+    slots = {start: range(bounds[start], bounds[start + 1]) for start in best}
+    return [Grouping(earlier.take(own), centres.take(own), sizes[own], costs[start]) for start, own in slots.items()]
+
+
+def members(space: Space, grouping: Grouping) -> DataFrame:
     """Each row's ``cluster_no`` and its ``squared_distance`` to that cluster's mean."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = Vectors(batch)
-            labels = _nearest(rows.distances(grouping.defined_by))
-            distances = rows.distances(grouping.centres)[labels, np.arange(len(labels))]
-            columns = {"conversation_id": batch["conversation_id"], "cluster_no": labels, "squared_distance": distances}
-            yield pa.record_batch(columns)
-
-    return vectors.mapInArrow(assign, "conversation_id string, cluster_no bigint, squared_distance double")
+    def assign(batch: pa.RecordBatch, distances: np.ndarray) -> dict:
+        to_definers, to_means = np.split(distances, 2)
+        labels = _nearest(to_definers)
+        own = to_means[labels, np.arange(len(labels))]
+        return {"conversation_id": batch["conversation_id"], "cluster_no": labels, "squared_distance": own}
+
+    both = grouping.defined_by.followed_by(grouping.centres)
+    return space.map(both, assign, "conversation_id string, cluster_no bigint, squared_distance double")
+
+
+def _add_seeds(space: Space, seeds: Centres, starts: int, k: int, seed: int) -> Centres:
+    """k-means++ over all rows, until each start has ``k`` centres. They are laid out step by step, then by start.
+
+    A row is drawn in proportion to its squared distance by a race: it waits an exponential time, which depends only on
+    its id, divided by that distance.
+    """
+
+    def race(batch: pa.RecordBatch, distances: np.ndarray) -> dict:
+        gaps = distances.reshape(-1, starts, len(batch)).min(axis=0, initial=4)
+        waits = batch["waits"].flatten().to_numpy().reshape(-1, starts).T
+        times = np.divide(waits, gaps, out=np.full(gaps.shape, np.inf), where=gaps > TIE)
+        row = batch.select(["conversation_id", "length", "dims", "weights"]).take(times.argmin(axis=1))
+        return {"centre": np.arange(starts), "time": times.min(axis=1), "row": row.to_struct_array()}
+
+    row_type = "struct<conversation_id string, length double, dims array<int>, weights array<double>>"
+    while len(seeds) < k * starts:
+        draws = F.sequence(F.lit(len(seeds)), F.lit(len(seeds) + starts - 1))
+        waits = F.transform(draws, lambda draw: -F.log(lot("conversation_id", F.xxhash64(draw, F.lit(seed)))))
+        entrants = space.map(seeds, race, f"centre bigint, time double, row {row_type}", waits=waits)
+        winners = entrants.groupBy("centre").agg(F.min("time").alias("time"), F.min_by("row", "time").alias("row"))
+        [drawn] = winners.select("centre", "time", "row.*").toArrow().sort_by("centre").combine_chunks().to_batches()
+        seeds = seeds.followed_by(_as_centres(space, drawn))
+    return seeds
+
+
+def _as_centres(space: Space, drawn: pa.RecordBatch) -> Centres:
+    """The winners of a race as centres. One that never finished means that every row is a centre already."""
+    means, rare = _sums(drawn, drawn["centre"].to_numpy()[None], (len(drawn), space.dimensions)), space.rare
+    if rare is not None:
+        names = drawn.select(["conversation_id", "centre", "length"]).to_pylist()
+        names = constant_rows(rare.sparkSession, names, "conversation_id string, centre bigint, length double")
+        mean = (F.col("weight") / F.col("length")).alias("mean")
+        rare = materialize(rare.join(F.broadcast(names), "conversation_id").select("centre", "term", mean))
+    return Centres(means, np.where(np.isfinite(drawn["time"]), drawn["length"].to_numpy() > 0, np.inf), rare)
+
+
+def _move(bounds: np.ndarray, batch: pa.RecordBatch, distances: np.ndarray) -> tuple[np.ndarray, Totals]:
+    """Every start's labels by the second half of the centres, and how many differ from those by the first half."""
+    slots = list(zip(bounds, bounds[1:]))
+    before, after = (np.array([a + _nearest(half[a:b]) for a, b in slots]) for half in np.split(distances, 2))
+    return after, [(before != after).sum(axis=1), np.array([len(batch), np.count_nonzero(batch["length"])])]
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each row's number of entries and its scale, then every entry's position and scaled weight."""
+    counts, lengths = batch["dims"].value_lengths().to_numpy(), batch["length"].to_numpy()
+    scales = np.divide(1, lengths, out=np.zeros(len(batch)), where=lengths > 0)
+    weights = batch["weights"].flatten().to_numpy() * np.repeat(scales, counts)
+    return counts, scales, batch["dims"].flatten().to_numpy().astype(np.intp), weights
+
+
+def _distances(means: np.ndarray, squares: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Squared distances, with a row per centre."""
+    counts, scales, dims, weights = _entries(batch)
+    dots = np.zeros((len(means), len(batch)))
+    for centre, mean in enumerate(means):
+        dots[centre] = np.add.reduceat(mean[dims] * weights, counts.cumsum() - counts)
+    if "rare_dots" in batch.schema.names:
+        rows = pc.list_parent_indices(batch["rare_dots"]).to_numpy()
+        centres, rare_dots = (field.to_numpy() for field in batch["rare_dots"].flatten().flatten())
+        dots[centres, rows] += rare_dots * scales[rows]
+    return np.maximum(squares[:, None] - 2 * dots + (scales > 0), 0)
+
+
+def _sums(batch: pa.RecordBatch, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """The summed vectors of each group, where every row of ``labels`` puts each vector in one group."""
+    counts, _, dims, weights = _entries(batch)
+    sums = np.zeros(shape)
+    for own in labels:
+        np.add.at(sums.reshape(-1), np.repeat(own * shape[1], counts) + dims, weights)
+    return sums
 
 
 def _nearest(distances: np.ndarray) -> np.ndarray:
     return (distances <= distances.min(axis=0) + TIE).argmax(axis=0)
-
-
-def _measure(groupings: Sequence[Grouping], batch: pa.RecordBatch) -> Totals:
-    """For each grouping: the sums and sizes after one more move, then how many rows that moves and the cost before."""
-    rows, totals = Vectors(batch), []
-    for grouping in groupings:
-        distances = rows.distances(grouping.centres)
-        labels, progress = _nearest(distances), [np.inf, np.inf]
-        if grouping.defined_by is not None:
-            current = _nearest(rows.distances(grouping.defined_by))
-            progress = [np.count_nonzero(labels != current), distances[current, np.arange(len(current))].sum()]
-        totals += [*rows.sums(labels, grouping.centres.means.shape), np.array(progress)]
-    return totals
-
-
-def _seed(vectors: DataFrame, dimensions: int, ks: Sequence[int], starts: int, seed: int) -> list[list[Grouping]]:
-    """For each k, its distinct starting points. Each is tried out on a sample first, which saves most full passes."""
-    spark = vectors.sparkSession
-    sample, copies = _seed_sample(vectors, max(ks), seed)
-
-    def try_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            random = np.random.default_rng([seed, number % starts])
-            labels = _cluster_sample(sample, copies, (ks[number // starts], dimensions), random)
-            yield pa.record_batch({"id": [number], "labels": [labels]})
-
-    numbers = spark.range(len(ks) * starts)
-    tried = numbers.mapInArrow(try_starts, "id bigint, labels array<bigint>").toArrow().sort_by("id")["labels"]
-
-    def distinct_starts(place: int, k: int) -> list[Grouping]:
-        labelings = dict.fromkeys(map(tuple, tried[place * starts : (place + 1) * starts].to_pylist()))
-        return [Grouping(Centres.from_sums(*sample.sums(np.array(one), (k, dimensions), copies))) for one in labelings]
-
-    return [distinct_starts(place, k) for place, k in enumerate(ks)]
-
-
-def _seed_sample(vectors: DataFrame, k: int, seed: int) -> tuple[Vectors, np.ndarray]:
-    """A bounded draw of distinct vectors, and how often each was drawn. It is widened until it holds ``k`` of them."""
-    draws = vectors.select(
-        F.xxhash64("dims", F.col("weights").cast("array<float>")).alias("vector"),
-        lot("conversation_id", seed).alias("lot"),
-        "conversation_id",
-        F.size("dims").alias("cells"),
-    )
-    share = _SEED_ROWS / vectors.count()
-    while True:
-        drawn = (
-            draws.where(F.col("lot") <= share)
-            .groupBy("vector", "cells")
-            .agg(F.min("lot").alias("lot"), F.min("conversation_id").alias("name"), F.count("*").alias("copies"))
-            .orderBy("lot", "name")
-            .take(_SEED_ROWS)
-        )
-        if len(drawn) >= k or share >= 1:
-            break
-        share *= 64
-    within_budget = np.cumsum([row.cells for row in drawn]) <= _SEED_CELLS
-    copies = {row.name: row.copies for row in drawn[: max(k, within_budget.sum())]}
-    names = [{"conversation_id": name} for name in copies]
-    picked = constant_rows(vectors.sparkSession, names, "conversation_id string")
-    sample = vectors.join(F.broadcast(picked), "conversation_id").toArrow().sort_by("conversation_id")
-    [batch] = sample.combine_chunks().to_batches()
-    return Vectors(batch), np.array([copies[name] for name in batch["conversation_id"].to_pylist()], dtype=float)
-
-
-def _cluster_sample(
-    rows: Vectors, copies: np.ndarray, shape: tuple[int, int], random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ and then Lloyd's algorithm. Groups are numbered by first member, so equal results look equal."""
-    k, dimensions = shape
-    chosen = [random.choice(len(copies), p=copies / copies.sum())]
-    gaps = rows.distances(rows.as_centres(chosen, dimensions))[0]
-    while len(chosen) < k and (odds := np.where(gaps > TIE, gaps * copies, 0)).any():
-        options = random.choice(len(copies), size=2 + int(np.log(k)), p=odds / odds.sum())
-        remaining = np.minimum(gaps, rows.distances(rows.as_centres(options, dimensions)))
-        best = (remaining @ copies).argmin()
-        chosen.append(options[best])
-        gaps = remaining[best]
-
-    labels = _nearest(rows.distances(rows.as_centres(chosen, dimensions)))
-    for _ in range(MAX_ITERATIONS):
-        previous, labels = labels, _nearest(rows.distances(Centres.from_sums(*rows.sums(labels, shape, copies))))
-        if np.array_equal(previous, labels):
-            break
-    _, firsts, groups = np.unique(labels, return_index=True, return_inverse=True)
-    return firsts.argsort().argsort()[groups]

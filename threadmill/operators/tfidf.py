@@ -5,8 +5,10 @@ The long form needs no vocabulary limit, and terms are counted per message, so n
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ class Corpus:
 
         The columns of ``per_conversation`` are attached by the same join as the lengths.
         """
-        raw, weighed = F.col("term_count") * F.col("idf"), join_terms(self.counts, self.vocabulary)
+        raw, weighed = F.col("term_count") * F.col("idf"), materialize(join_terms(self.counts, self.vocabulary))
         lengths = weighed.groupBy("conversation_id").agg(F.sqrt(F.sum(raw * raw)).alias("length"))
         if per_conversation is not None:
             lengths = lengths.join(per_conversation, "conversation_id")
@@ -59,7 +61,8 @@ def join_terms(counts: DataFrame, vocabulary: DataFrame, values_per_term: int =
     limit = MAX_BROADCAST_TERMS // values_per_term
     if vocabulary.count() <= limit:
         return counts.join(F.broadcast(vocabulary), "term", "left")
-    common = materialize(vocabulary.orderBy(*COMMONEST_FIRST).limit(limit))
+    rarities, sizes = zip(*vocabulary.groupBy("idf").count().orderBy("idf").take(limit + 1))
+    common = vocabulary.where(F.col("idf") < rarities[bisect_right(list(accumulate(sizes)), limit)])
     looked_up = counts.join(F.broadcast(common), "term", "left")
     is_rare = F.col("term").isNotNull() & F.col("idf").isNull()
     rare = looked_up.where(is_rare).select(*counts.columns).join(vocabulary, "term", "left")

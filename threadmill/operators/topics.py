@@ -1,18 +1,13 @@
-"""Group conversations by topic: k-means on their TF-IDF vectors.
-
-The search runs with broadcast centres, over as many of the commonest terms as a fixed budget allows. A vocabulary
-that exceeds the budget is not cut short: iterations by join, over all terms, then finish the grouping.
-"""
+"""Group conversations by topic: k-means on their TF-IDF vectors, over a vocabulary of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.concurrency import together
 from threadmill.functions.expressions import constant, constant_rows
 from threadmill.operators import kmeans
 from threadmill.operators.ordering import top
@@ -35,7 +30,10 @@ def cluster_conversations(
     """Each conversation's ``cluster_no`` and ``squared_distance`` to its mean. Clusters are numbered by smallest id."""
     if not corpus.size:
         return constant_rows(corpus.counts.sparkSession, [], _ASSIGNMENT_SCHEMA)
-    [assignments] = _search(corpus, [min(k, corpus.size)], starts, seed)
+    k = min(k, corpus.size)
+    with _space(corpus, starts * k) as space:
+        [grouping] = kmeans.best_groupings(space, [k], starts, seed, TOLERANCE)
+        assignments = materialize(kmeans.members(space, grouping))
     firsts = assignments.groupBy("cluster_no").agg(F.min("conversation_id").alias("first")).take(k)
     in_order = [row["cluster_no"] for row in sorted(firsts, key=lambda row: row["first"])]
     return assignments.withColumn("cluster_no", F.array_position(F.lit(in_order), F.col("cluster_no")) - 1)
@@ -47,13 +45,12 @@ def compare_cluster_counts(
     """The cost and the extreme cluster sizes for each number of clusters. All share their passes over the data."""
     ks = sorted(k for k in set(ks) if k <= corpus.size)
     rows = []
-    for k, assignments in zip(ks, _search(corpus, ks, starts, seed) if ks else ()):
-        clusters = assignments.groupBy("cluster_no").agg(F.count("*"), F.sum("squared_distance")).take(k)
-        _, sizes, costs = zip(*clusters)
-        found = {"cost": sum(costs), "smallest_size": min(sizes), "largest_size": max(sizes)}
-        # A grouping into fewer clusters is also one into k, some of them empty.
-        best = min([found, *rows[-1:]], key=lambda row: row["cost"])
-        rows.append({**best, "k": k, "conversation_count": corpus.size})
+    if ks:
+        with _space(corpus, starts * sum(ks)) as space:
+            for k, grouping in zip(ks, kmeans.best_groupings(space, ks, starts, seed, TOLERANCE)):
+                sizes = grouping.sizes[grouping.sizes > 0].tolist()
+                found = {"cost": grouping.cost, "smallest_size": min(sizes), "largest_size": max(sizes)}
+                rows.append({"k": k, "conversation_count": corpus.size, **found})
     schema = "k bigint, conversation_count bigint, cost double, smallest_size bigint, largest_size bigint"
     return constant_rows(corpus.counts.sparkSession, rows, schema)
 
@@ -64,16 +61,11 @@ def recluster(corpus: Corpus, previous: DataFrame) -> DataFrame:
     numbers = list(cluster_sizes(previous))
     if not numbers:
         return earlier.withColumn("cluster_no", F.col("previous_cluster"))
-    dimensions = max(corpus.vocabulary.count(), 1)
-    if dimensions <= kmeans.max_dimensions(len(numbers)):
-        known = constant(numbers, "array<bigint>")
-        labels = previous.select("conversation_id", (F.array_position(known, F.col("cluster_no")) - 1).alias("label"))
-        with Passes(materialize(_vectors(corpus, dimensions).join(labels, "conversation_id"))) as passes:
-            grouping = kmeans.given_grouping(passes, (len(numbers), dimensions))
-            kmeans.iterate(passes, [grouping], tolerance=0)
-        final = kmeans.members(passes.rows, grouping).withColumn("cluster_no", known[F.col("cluster_no")])
-    else:
-        final = _iterate_by_join(corpus, materialize(corpus.weights()), previous, tolerance=0)
+    known = constant(numbers, "array<bigint>")
+    labels = previous.select("conversation_id", (F.array_position(known, F.col("cluster_no")) - 1).alias("label"))
+    with _space(corpus, len(numbers), labels) as space:
+        [grouping] = kmeans.iterate(space, kmeans.given_centres(space, len(numbers)), [len(numbers)], 1, tolerance=0)
+    final = kmeans.members(space, grouping).withColumn("cluster_no", known[F.col("cluster_no")])
     return earlier.join(final.select("conversation_id", "cluster_no"), "conversation_id")
 
 
@@ -100,49 +92,25 @@ def cluster_term_counts(clusters: DataFrame) -> DataFrame:
     return terms.groupBy("cluster_label", "term").agg(F.count("*").alias("term_count"))
 
 
-def _search(corpus: Corpus, ks: Sequence[int], starts: int, seed: int) -> list[DataFrame]:
-    """Stored assignments for each k."""
-    all_terms = max(corpus.vocabulary.count(), 1)
-    dimensions = min(all_terms, kmeans.max_dimensions(starts * sum(ks)))
-    with Passes(materialize(_vectors(corpus, dimensions))) as passes:
-        groupings = kmeans.best_groupings(passes, dimensions, ks, starts, seed, TOLERANCE)
-        found = [materialize(kmeans.members(passes.rows, grouping)) for grouping in groupings]
-    if dimensions == all_terms:
-        return found
-    weights = materialize(corpus.weights())
-    finishes = [partial(_iterate_by_join, corpus, weights, assignments, TOLERANCE) for assignments in found]
-    return together(weights.sparkSession, finishes)
-
-
-def _vectors(corpus: Corpus, dimensions: int) -> DataFrame:
-    """A unit vector over the commonest terms for each conversation. A zero entry gives those without terms a row."""
-    ranked = top(corpus.vocabulary, dimensions, COMMONEST_FIRST, "rank")
-    dim, raw = (F.col("rank") - 1).cast("int").alias("dim"), (F.col("term_count") * F.col("idf")).alias("raw")
-    entries = corpus.counts.join(F.broadcast(ranked), "term").select("conversation_id", dim, raw)
-    packed = (
-        entries.union(corpus.conversations.select("conversation_id", F.lit(0), F.lit(0.0)))
-        .groupBy("conversation_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("dim", "raw"))).alias("entries"),
-            F.greatest(F.sqrt(F.sum(F.col("raw") ** 2)), F.lit(1)).alias("length"),
-        )
+@contextmanager
+def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Iterator[kmeans.Space]:
+    """The conversations' vectors, with as many common terms as the tasks can be sent for so many ``centres``."""
+    terms = max(corpus.vocabulary.count(), 1)
+    dimensions = min(terms, kmeans.max_dimensions(centres))
+    ranked = F.broadcast(top(corpus.vocabulary, dimensions, COMMONEST_FIRST, "rank"))
+    dim, weight = (F.col("rank") - 1).cast("int").alias("dim"), (F.col("term_count") * F.col("idf")).alias("weight")
+    # A zero entry gives conversations without common terms a row.
+    entries = corpus.counts.join(ranked, "term").select("conversation_id", dim, weight)
+    entries, rare = entries.union(corpus.conversations.select("conversation_id", F.lit(0), F.lit(0.0))), None
+    if dimensions < terms:
+        rare = corpus.counts.join(ranked, "term", "left_anti").join(corpus.vocabulary, "term")
+        rare = materialize(rare.select("conversation_id", "term", weight))
+        entries = entries.unionByName(rare.drop("term"), allowMissingColumns=True)
+
+    common = F.sort_array(F.collect_list(F.when(F.col("dim").isNotNull(), F.struct("dim", "weight"))))
+    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    vectors = entries.groupBy("conversation_id").agg(
+        length, common["dim"].alias("dims"), common["weight"].alias("weights")
     )
-    weights = F.transform("entries.raw", lambda value: value / F.col("length"))
-    return packed.select("conversation_id", F.col("entries.dim").alias("dims"), weights.alias("weights"))
-
-
-def _iterate_by_join(corpus: Corpus, weights: DataFrame, assignments: DataFrame, tolerance: float) -> DataFrame:
-    """Lloyd's algorithm with the means in a table. Slower per iteration, but for a vocabulary of any size."""
-    counts = corpus.counts.unionByName(corpus.conversations, allowMissingColumns=True)
-    for _ in range(kmeans.MAX_ITERATIONS + 1):
-        model = TopicModel.of_weights(weights.join(assignments, "conversation_id"), cluster_sizes(assignments))
-        place = F.array_position(F.lit(model.numbers), F.col("cluster_no")) - 1
-        measured = materialize(
-            assignments.select("conversation_id", "cluster_no")
-            .join(model.nearest(counts).withColumnRenamed("cluster_no", "nearest_no"), "conversation_id")
-            .select("conversation_id", "cluster_no", F.col("distances")[place].alias("squared_distance"), "nearest_no")
-        )
-        if measured.where(F.col("nearest_no") != F.col("cluster_no")).count() <= tolerance * corpus.size:
-            break
-        assignments = measured.select("conversation_id", F.col("nearest_no").alias("cluster_no"))
-    return measured.drop("nearest_no")
+    with Passes(materialize(vectors if labels is None else vectors.join(labels, "conversation_id"))) as passes:
+        yield kmeans.Space(passes, dimensions, rare)
