@@ -293,9 +293,11 @@ def write_tables(folder, like, empty=False):
         "model_calls": model_calls(draw),
         "staged_rows": staged_rows(),
         "documents": [{"doc_id": place - 3, "text": text} for place, text in enumerate(texts)],
-        "embeddings": [
-            {"vec_id": place, "embedding": vector}
-            for place, vector in enumerate([None, [], [0, 0], [1, None], [float("nan"), 1], [1], [1, 0], [0, 1]])
+        "conversation_embeddings": [
+            {"embedding_id": place, "conversation_id": f"c{place % 12}", "embedding": vector}
+            for place, vector in enumerate(
+                [[0, 1], [1, 0.1], [0, 0], [1, None], [float("nan"), 1], [1], None, [], [-1, 0], *[[2, 0]] * 4, None]
+            )
         ],
     }
     fixed = {

@@ -1,4 +1,4 @@
-"""k-means and logistic regression on dense matrices in memory."""
+"""k-means, density clustering and logistic regression on dense matrices in memory."""
 
 import numpy as np
 
@@ -24,10 +24,28 @@ def lloyd(vectors, labels):
         labels = moved
 
 
+def plus_plus_seeds(vectors, k, random):
+    seeds = vectors[[random.integers(len(vectors))]]
+    while len(seeds) < k and (gaps := squared_distances(vectors, seeds).min(axis=1).round(12).clip(0)).any():
+        seeds = np.vstack([seeds, vectors[random.choice(len(vectors), p=gaps / gaps.sum())]])
+    return seeds
+
+
 def best_cost(vectors, k):
     random = np.random.default_rng(7)
-    seeds = (vectors[random.choice(len(vectors), k, replace=False)] for _ in range(10))
-    return min(lloyd(vectors, squared_distances(vectors, means).argmin(axis=1))[1] for means in seeds)
+    starts = (plus_plus_seeds(vectors, k, random) for _ in range(10))
+    return min(lloyd(vectors, squared_distances(vectors, seeds).argmin(axis=1))[1] for seeds in starts)
+
+
+def dbscan(units, radius, min_points):
+    """Each unit vector's label, -1 for noise, and whether it is a core point."""
+    distances = 1 - units @ units.T
+    is_core = (distances <= radius).sum(axis=1) >= min_points
+    to_core, labels = (distances <= radius) & is_core, np.arange(len(units))
+    for core in np.flatnonzero(is_core):
+        labels[np.isin(labels, labels[to_core[core]])] = labels[core]
+    nearest = [labels[np.where(near, row, 9).argmin()] if near.any() else -1 for near, row in zip(to_core, distances)]
+    return np.array(nearest), is_core
 
 
 class Logistic:

@@ -1,12 +1,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain_models import lloyd
 from tests.support.quality import assert_good_clusters
-from threadmill.operators import kmeans, tfidf, topics
-from threadmill.operators.density import density_clusters
+from threadmill.operators import density, kmeans, tfidf, topics
+from threadmill.operators.components import connected_components
 from threadmill.operators.passes import Passes
 from threadmill.operators.tfidf import Corpus
 from threadmill.operators.topic_model import TopicModel
@@ -23,14 +24,21 @@ def corpus_of(spark, texts):
     return Corpus.of(spark.createDataFrame(texts.items(), "conversation_id string, content string"), ["the"])
 
 
-def test_a_vocabulary_beyond_the_broadcast_budget_is_used_in_full(corpus, awkward, monkeypatch):
+def test_the_broadcast_budget_does_not_change_the_grouping(corpus, awkward, monkeypatch):
+    within_budget = rows_of(topics.cluster_conversations(corpus))
     monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 30 * 6)
-    monkeypatch.setattr(tfidf, "MAX_BROADCAST_TERMS", 20)
-    rows = sorted(topics.cluster_conversations(corpus).collect())
+    assert_rows(assignments := topics.cluster_conversations(corpus), within_budget)
+    rows = sorted(assignments.collect())
     distances = assert_good_clusters(awkward.chat, {row.conversation_id: row.cluster_no for row in rows})
     assert [row.squared_distance for row in rows] == pytest.approx(distances, abs=1e-9)
 
 
+def test_the_broadcast_budget_does_not_change_the_weights(corpus, monkeypatch):
+    within_budget = rows_of(corpus.weights())
+    monkeypatch.setattr(tfidf, "MAX_BROADCAST_TERMS", 20)
+    assert_rows(corpus.weights(), within_budget)
+
+
 @pytest.mark.parametrize("budget", [kmeans.MAX_CENTRE_CELLS, 3], ids=["broadcast", "join"])
 def test_reclustering_follows_lloyds_algorithm_and_keeps_numbers(spark, corpus, awkward, monkeypatch, budget):
     monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", budget)
@@ -62,11 +70,19 @@ def test_a_corpus_of_stop_words_is_one_cluster_without_terms(spark):
     ]
 
 
-def test_seeding_from_a_small_sample_still_ends_in_a_good_grouping(spark, generated, monkeypatch):
-    monkeypatch.setattr(kmeans, "_SEED_ROWS", 40)
-    tables = InputTables(spark, generated.folder)
-    assignments = topics.cluster_conversations(Corpus.of(tables.messages, tables.stop_words))
-    assert_good_clusters(generated.chat, dict(row[:2] for row in assignments.collect()))
+def test_a_tiny_distinct_topic_is_found_among_many_conversations(spark):
+    usual = "array('gamma', repeat('alpha ', 10) || 'beta', repeat('alpha ', 11) || 'beta')[id % 3]"
+    messages = spark.range(90_020).selectExpr("string(id) AS conversation_id", f"if(id < 20, 'delta', {usual}) content")
+    assert topics.cluster_conversations(Corpus.of(messages, [])).groupBy().sum("squared_distance").first()[0] < 1.26
+
+
+def test_a_failed_search_for_more_clusters_continues_from_the_one_before(spark):
+    texts = ["red", "red red green", "green", "blue", "blue green", "tan", "tan tan red", "blue blue tan", "pink"]
+    small = corpus_of(spark, {f"c{number}": text for number, text in enumerate(texts + texts[:3] * 4)})
+    with topics._space(small, 10) as space:
+        [three] = kmeans.best_groupings(space, [3], starts=3, seed=0, tolerance=0)
+        [five] = kmeans.iterate(space, kmeans._add_seeds(space, three.centres, 1, 5, seed=0), [5], 1, tolerance=0)
+    assert five.cost < three.cost and np.count_nonzero(five.sizes) == 5
 
 
 def test_sums_are_the_same_through_a_tree_of_tasks(spark, monkeypatch):
@@ -76,11 +92,29 @@ def test_sums_are_the_same_through_a_tree_of_tasks(spark, monkeypatch):
     assert total == sum(range(1000))
 
 
-def test_dense_groups_of_different_spread_are_found_and_outliers_left(spark):
+def dense_groups(spark, groups, outliers, **settings):
     random = np.random.default_rng(5)
-    groups = [(1500, 0.2), (900, 0.05), (450, 0.1)]
     blobs = [random.normal(size=32) + random.normal(scale=spread, size=(size, 32)) for size, spread in groups]
-    vectors = np.vstack([*blobs, random.normal(size=(150, 32))])
-    embeddings = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()}))
-    found = [row.cluster_no for row in sorted(density_clusters(embeddings, landmarks=256).collect())]
-    assert np.mean(found == np.repeat([0, 1, 2, -1], [1500, 900, 450, 150])) > 0.99
+    vectors = np.vstack([*blobs, random.normal(size=(outliers, 32))])
+    table = pa.table({"embedding_id": np.arange(len(vectors)), "embedding": vectors.tolist()})
+    embeddings = spark.createDataFrame(table).withColumn("conversation_id", F.format_string("%06d", "embedding_id"))
+    return np.array([row.cluster_no for row in sorted(density.density_clusters(embeddings, **settings).collect())])
+
+
+def test_groups_larger_than_a_bucket_stay_whole_and_outliers_are_noise(spark, monkeypatch):
+    monkeypatch.setattr(density, "_MAX_PIECE_POINTS", 300)
+    found = dense_groups(spark, [(1500, 0.2), (900, 0), (450, 0.1)], outliers=150)
+    assert found.tolist() == np.repeat([0, 1, 2, -1], [1500, 900, 450, 150]).tolist()
+
+
+def test_many_small_groups_are_all_found(spark):
+    found = dense_groups(spark, [(100, 0.15)] * 400, outliers=1000)
+    groups = found[:40_000].reshape(400, 100)
+    assert (groups == groups[:, :1]).all() and set(groups[:, 0]) == set(range(400)) and (found[40_000:] == -1).all()
+
+
+def test_components_of_long_chains_and_large_stars(spark):
+    order = np.random.default_rng(1).permutation(300).tolist()
+    edges = [*zip(order, order[1:]), *((1500, leaf) for leaf in range(1000, 2000)), (7, 7), (5000, None)]
+    components = connected_components(spark.createDataFrame(edges, "one long, other long"))
+    assert dict(components.collect()) == dict.fromkeys(range(1, 300), 0) | dict.fromkeys(range(1001, 2000), 1000)

@@ -1,11 +1,13 @@
 from collections import Counter
+from itertools import compress
+from statistics import mode
 
 import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.expected import grouped
-from tests.support.plain_models import best_cost, group_means, squared_distances
+from tests.support.plain_models import best_cost, dbscan, group_means, squared_distances
 from tests.support.quality import assert_good_cluster_rows, assert_good_clusters
 from threadmill.queries import topics
 from threadmill.schemas import EVENT_TYPES
@@ -77,8 +79,18 @@ def test_cluster_signal_profile(spark, tables):
     assert_rows(topics.cluster_signal_profile(spark, tables.folder), expected)
 
 
-def test_embedding_clusters_account_for_every_vector(spark, tables):
+def test_embedding_clusters_equal_those_of_all_pairs(spark, tables):
+    given = sorted(tables.read("conversation_embeddings"), key=lambda row: row["embedding_id"])
+    vectors = [(row["conversation_id"], np.array(row["embedding"] or [], float)) for row in given]
+    size = mode([len(vector) for _, vector in vectors] or [1])
+    newest = {name: v / np.linalg.norm(v) for name, v in vectors if len(v) == size and 0 < np.linalg.norm(v) < np.inf}
+    labels, is_core = dbscan(np.reshape(list(newest.values()), (-1, size)), radius=0.15, min_points=4)
+
     rows = rows_of(topics.embedding_clusters(spark, tables.folder))
-    assert sorted(row["vec_id"] for row in rows) == sorted(row["vec_id"] for row in tables.read("embeddings"))
-    for row in rows:
-        assert row["is_noise"] == (row["cluster_no"] == -1) == (row["strength"] == 0) and 0 <= row["strength"] <= 1
+    assert sorted(row["conversation_id"] for row in rows) == sorted(dict(vectors))
+    assert {row["conversation_id"] for row in rows if row["is_core"]} == set(compress(newest, is_core))
+    assert all(row["is_noise"] == (row["cluster_no"] == -1) for row in rows)
+    clusters = sorted(grouped(rows, "cluster_no").items())
+    found = [sorted(row["conversation_id"] for row in own) for number, own in clusters if number >= 0]
+    expected = [sorted(compress(newest, labels == label)) for label in set(labels) - {-1}]
+    assert found == sorted(expected, key=lambda names: (-len(names), names))

@@ -1,134 +1,106 @@
-"""Density-based clusters of embedding vectors, with outliers left as noise.
+"""Density-based clusters of embedding vectors (DBSCAN), with outliers left as noise.
 
-Comparing every vector with every other cannot scale, and in many dimensions no index avoids that. So, as in DBSCAN++
-(Jang and Jiang, 2019), density is measured at a fixed number of *landmark* vectors, but against all rows:
-
-1. One pass counts the rows at each distance from each landmark, which gives the landmark's core distance.
-2. The landmarks are grouped by HDBSCAN's rule (Campello et al., 2013): clusters that last longest as density falls.
-3. A second pass gives each row the cluster of the landmark that reaches it first, unless that is far away.
+Equal vectors become one weighted point. Neighbours are sought within the buckets of several tables of random
+projections, and the core points are joined by connected components. Buckets keep their size and get more numerous as
+the table grows, so small groups are found in a table of any size. No vector leaves the executors.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from threadmill.functions.expressions import lot
-from threadmill.operators.passes import Passes, Totals
+from threadmill.operators.components import connected_components
+from threadmill.operators.ordering import OrderedGroups
+from threadmill.operators.skew import salted_join
+from threadmill.scratch import materialize
 
 NOISE = -1
-# A row is noise if it takes this many times its cluster's median core distance to reach it.
-OUTLIER_FACTOR = 2.0
 
-# Unit vectors are at most 2 apart.
-_BINS = 2048
-_BIN_WIDTH = 2 / _BINS
+_BUCKET_POINTS = 512
+_MAX_PIECE_POINTS = 2048
 
 
 def density_clusters(
-    embeddings: DataFrame, key: str = "vec_id", landmarks: int = 1024, min_points: int = 3, min_cluster_size: int = 5
+    embeddings: DataFrame, radius: float = 0.15, min_points: int = 4, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """Each row's ``cluster_no`` (largest cluster first, -1 for noise), ``is_noise`` and a ``strength`` from 0 to 1.
+    """``conversation_id, cluster_no, is_noise, is_core`` from rows of ``embedding_id, conversation_id, embedding``.
 
-    Vectors are compared by direction. ``min_points`` and ``min_cluster_size`` count landmarks, so in a larger table
-    they stand for the same share of the rows. Missing, zero, non-finite and odd-sized vectors are noise.
+    A conversation counts with its usable vector of the highest ``embedding_id``. Vectors that are missing, zero, not
+    finite or not of the commonest size are unusable, and a conversation that has no other is noise. One is *core* if at
+    least ``min_points`` conversations, itself included, lie within the cosine distance ``radius``. Neighbouring cores
+    form a cluster, and any other conversation joins its nearest core within the radius or is noise. Clusters are
+    numbered from the largest. Two vectors at the very radius share a bucket with probability ``recall``.
     """
     sizes = embeddings.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("size")).count()
-    size, count = sizes.orderBy(F.desc("count"), "size").first() or (0, 1)
+    size, _ = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
     square = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     is_usable = (F.size("embedding") == size) & (square > 0) & (square < math.inf)
-    usable = embeddings.where(is_usable).select(key, "embedding")
-    result = embeddings.where(~is_usable.eqNullSafe(True)).select(
-        key, F.lit(NOISE).cast("bigint").alias("cluster_no"), F.lit(0.0).alias("strength")
+    newest = F.max(F.when(is_usable, F.struct("embedding_id", "embedding")))["embedding"]
+    rows = embeddings.groupBy("conversation_id").agg(newest.alias("embedding"))
+    rows = materialize(rows.withColumn("point", F.xxhash64("embedding")))
+    points = materialize(rows.dropna().groupBy("point", "embedding").agg(F.count("*").alias("copies")))
+
+    neighbours = materialize(_neighbours(points, radius, min_points, recall, seed))
+    densities = neighbours.groupBy("point").agg(F.sum("copies").alias("near"))
+    cores = materialize(densities.where(F.col("near") >= min_points))
+    to_cores = salted_join(neighbours, cores.select(F.col("point").alias("other")), "other", ["point"], "left_semi")
+    to_cores = materialize(to_cores.join(cores, "point", "left").withColumn("is_core", F.col("near").isNotNull()))
+    components = connected_components(to_cores.where("is_core").select("point", "other"))
+
+    nearest = F.min(F.struct("distance", "other"))["other"].alias("node")
+    anchors = to_cores.groupBy("point", "is_core").agg(nearest).join(components, "node", "left")
+    anchors = anchors.select("point", "is_core", F.coalesce("component", "node").alias("component"))
+    placed = materialize(salted_join(rows.drop("embedding"), anchors, "point", ["conversation_id"], "left"))
+
+    order = (-F.count("*")).alias("rank"), F.min("conversation_id").alias("first")
+    clusters = materialize(placed.dropna().groupBy("component").agg(*order))
+    numbers = OrderedGroups(clusters, (), ["rank", "first"]).numbered("cluster_no")
+    return salted_join(placed, numbers, "component", ["conversation_id"], "left").select(
+        "conversation_id",
+        F.coalesce("cluster_no", F.lit(NOISE)).alias("cluster_no"),
+        F.isnull("cluster_no").alias("is_noise"),
+        F.coalesce("is_core", F.lit(False)).alias("is_core"),
     )
-    candidates = usable.where(lot(key) <= 2 * landmarks / count)
-    if len(drawn := candidates.orderBy(lot(key), key).limit(landmarks).toArrow()):
-        points = _unit_vectors(drawn["embedding"].combine_chunks())
-        [counts] = Passes(usable).total(lambda batch: _count_by_distance(batch, points))
-        needed = min(min_points, len(points)) * counts[0].sum() / len(points)
-        cores = ((counts.cumsum(axis=1) < needed).sum(axis=1) + 1) * _BIN_WIDTH
-        clusters = _lasting_clusters(points, cores, min_cluster_size)
-        result = result.union(_assign(usable, points, cores, clusters, result.schema))
-    return result.select(key, "cluster_no", (F.col("cluster_no") == NOISE).alias("is_noise"), "strength")
-
-
-@dataclass
-class _Component:
-    """Connected landmarks. ``mass`` adds up the densities at which they joined; ``best`` is the best split so far."""
-
-    members: list[int]
-    mass: float = 0.0
-    best: list[list[int]] = field(default_factory=list)
-    best_stability: float = 0.0
-
-
-def _lasting_clusters(points: np.ndarray, cores: np.ndarray, min_size: int) -> list[list[int]]:
-    components = [_Component([number]) for number in range(len(points))]
-    mutual_reach = np.maximum(_distances(points, points), np.maximum.outer(cores, cores))
-    for distance, *ends in sorted(_spanning_tree(mutual_reach)):
-        parts = [components[end] for end in ends]
-        merged = _Component(parts[0].members + parts[1].members)
-        large = [part for part in parts if len(part.members) >= min_size]
-        merged.mass = len(merged.members) / distance
-        for part in large:
-            stability = part.mass - len(part.members) / distance
-            ends_here = len(large) == 2 and stability >= part.best_stability
-            merged.best += [part.members] if ends_here else part.best
-            merged.best_stability += stability if ends_here else part.best_stability
-            merged.mass += stability if len(large) == 1 else 0
-        for member in merged.members:
-            components[member] = merged
-    return sorted(components[0].best, key=lambda members: (-len(members), min(members)))
-
-
-def _spanning_tree(distances: np.ndarray) -> Iterator[tuple[float, int, int]]:
-    """Prim's algorithm."""
-    outside = np.arange(len(distances)) > 0
-    gaps, nearest = distances[0].copy(), np.zeros(len(distances), dtype=int)
-    while outside.any():
-        added = np.where(outside, gaps, np.inf).argmin()
-        yield gaps[added], nearest[added], added
-        outside[added] = False
-        nearest[distances[added] < gaps] = added
-        gaps = np.minimum(gaps, distances[added])
-
-
-def _assign(
-    rows: DataFrame, points: np.ndarray, cores: np.ndarray, clusters: list[list[int]], schema: StructType
-) -> DataFrame:
-    labels, typical = np.full(len(points), NOISE), np.zeros(len(points))
-    for number, members in enumerate(clusters):
-        labels[members], typical[members] = number, np.median(cores[members])
-    names = schema.names
 
-    def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reach = np.maximum(_distances(_unit_vectors(batch["embedding"]), points), cores)
-            landmark = reach.argmin(axis=1)
-            strength = np.minimum(typical[landmark] / reach.min(axis=1), 1)
-            belongs = strength > 1 / OUTLIER_FACTOR
-            yield pa.record_batch([batch[0], np.where(belongs, labels[landmark], NOISE), strength * belongs], names)
 
-    return rows.mapInArrow(assign_batches, schema)
+def _neighbours(points: DataFrame, radius: float, wanted: int, recall: float, seed: int) -> DataFrame:
+    """``point, other, copies, distance``: each point itself and, from each bucket, a few points within the radius."""
+    bits = math.ceil(math.log2(max(points.count() / _BUCKET_POINTS, 1)))
+    same_bucket = (1 - math.acos(1 - radius) / math.pi) ** bits
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - same_bucket)) if same_bucket < 1 else 1
+
+    def sides(embeddings: pa.Array) -> pa.Array:
+        vectors = _unit_vectors(embeddings)
+        planes = np.random.default_rng(seed).normal(size=(tables, vectors.shape[1], bits))
+        return pa.array(np.array([(vectors @ table > 0) @ (1 << np.arange(bits)) for table in planes]).T.tolist())
+
+    coded = materialize(points.withColumn("codes", F.arrow_udf(sides, "array<bigint>")("embedding")))
+    placed = coded.select("*", F.posexplode("codes")).select(*points.columns, F.xxhash64("pos", "col").alias("bucket"))
+    # A crowded bucket is dealt into pieces, differently in every table, so a large group still hangs together.
+    pieces = placed.groupBy("bucket").agg(F.ceil(F.count("*") / _MAX_PIECE_POINTS).alias("pieces"))
+    piece = F.pmod(F.xxhash64("point", "bucket"), F.col("pieces"))
+    dealt = salted_join(placed, materialize(pieces), "bucket", ["point"]).withColumn("piece", piece)
+    found = dealt.groupBy("bucket", "piece").applyInArrow(
+        lambda own: _close_pairs(own, radius, wanted), "point bigint, other bigint, copies bigint, distance double"
+    )
+    return found.groupBy("point", "other", "copies").agg(F.min("distance").alias("distance"))
 
 
-def _count_by_distance(batch: pa.RecordBatch, points: np.ndarray) -> Totals:
-    bins = np.minimum(_distances(_unit_vectors(batch["embedding"]), points) / _BIN_WIDTH, _BINS - 1).astype(np.intp)
-    cells = bins + np.arange(len(points)) * _BINS
-    return [np.bincount(cells.ravel(), minlength=len(points) * _BINS).reshape(len(points), _BINS)]
+def _close_pairs(points: pa.Table, radius: float, wanted: int) -> pa.Table:
+    """Of many neighbours a point names those with the smallest hash, so that a dense group names the same few."""
+    points = points.sort_by("point")
+    vectors = _unit_vectors(points["embedding"].combine_chunks())
+    distances = np.round(1 - vectors @ vectors.T, 12)
+    close = distances <= radius
+    close &= close.cumsum(axis=1, dtype=np.int32) <= 2 * wanted
+    ones, others = np.nonzero(close | np.eye(len(points), dtype=bool))
+    named = points.select(["point", "copies"]).take(others).rename_columns(["other", "copies"])
+    return named.add_column(0, "point", points["point"].take(ones)).append_column("distance", [distances[ones, others]])
 
 
-def _unit_vectors(column: pa.Array) -> np.ndarray:
-    vectors = column.flatten().to_numpy().astype(float).reshape(len(column), -1)
+def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * vectors @ others.T, 0))

@@ -58,8 +58,8 @@ def cluster_signal_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense groups of embedding vectors, with outliers left as noise."""
-    return density.density_clusters(InputTables(spark, folder).read("embeddings"))
+    """Dense groups of the conversations' embedding vectors, with outliers left as noise."""
+    return density.density_clusters(InputTables(spark, folder).read("conversation_embeddings"))
 
 
 def _corpus(tables: InputTables) -> Corpus:

@@ -30,7 +30,7 @@ INPUT_SCHEMAS = {
     ),
     "staged_rows": "row_id bigint, table_name string, payload string",
     "extraction_rules": RULE_TABLE_SCHEMA,
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "conversation_embeddings": "embedding_id bigint, conversation_id string, embedding array<float>",
 }
 
 
