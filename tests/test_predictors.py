@@ -30,9 +30,28 @@ def test_one_huge_row_does_not_keep_the_fit_from_its_minimum(spark, class_count)
     assert gap_to_the_minimum(spark, inputs, classes) < 1e-6
 
 
-def test_a_model_too_wide_for_newton_steps_has_the_same_objective(spark, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_WEIGHTS", 1)
-    assert gap_to_the_minimum(spark, *noisy_problem(3)) < 1e-5
+def test_conjugate_gradients_reach_the_same_minimum(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_COUPLED_WEIGHTS", 8)
+    inputs, classes = noisy_problem(4)
+    inputs[0] *= 1e6
+    assert gap_to_the_minimum(spark, inputs, classes) < 1e-6
+
+
+def test_150_classes_and_a_huge_row_give_the_probabilities_of_exact_newton_steps(monkeypatch):
+    inputs, classes = noisy_problem(6)
+    inputs[0] *= 1e6
+    inputs, classes[-144:] = np.c_[inputs[:, 1:], np.ones(len(inputs))], np.arange(6, 150)
+
+    def probabilities(coupled_classes):
+        monkeypatch.setattr(logistic, "MAX_COUPLED_WEIGHTS", 3 * coupled_classes)
+        solver, total = logistic._minimize(150, 3), None
+        try:
+            while True:
+                total = solver.send(total)(inputs, classes)
+        except StopIteration as finished:
+            return np.exp(logistic._log_softmax(inputs @ finished.value.T))
+
+    assert probabilities(136) == pytest.approx(probabilities(150), abs=0.001)
 
 
 @pytest.fixture

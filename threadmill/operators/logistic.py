@@ -1,35 +1,38 @@
-"""L2-penalized logistic regression on a few unscaled features, by Newton's method.
+"""L2-penalized logistic regression on a few unscaled features, by Newton's method with conjugate gradients.
 
 The objective is the summed log loss plus half the squared weights. One very long conversation makes it so
-ill-conditioned that MLlib's L-BFGS has not converged after 500 passes over the data. With 14 features the Hessian is
-small enough to add up exactly, which takes about 15 passes, and all targets share them.
+ill-conditioned that MLlib's L-BFGS has not converged after 500 passes over the data. Each Newton step here is solved by
+conjugate gradients with distributed Hessian-vector products. Their preconditioner is the Hessian itself, as far as it
+fits a fixed budget: each class's own block, and the blocks between the classes of most curvature. Where that is all of
+it, a step needs no product at all, and a fit takes about 15 passes. All targets share their passes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadmill.operators.passes import Passes, Totals
 
 logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 500
-# A Hessian of this many weights takes 32 MB. Larger models are left to MLlib.
-MAX_NEWTON_WEIGHTS = 2048
+# The Hessian of this many weights takes 32 MB.
+MAX_COUPLED_WEIGHTS = 2048
 
-_SHORTER_STEPS = 0.5 ** np.arange(1, 13)
+_STEP_LENGTHS = 0.5 ** np.arange(13)
 _NOISE = 1e-12
-_ROWS_PER_BLOCK = 4096
+_RESIDUAL_SHARE = 1e-4
+_CELLS_PER_BLOCK = 1 << 22
+
+# A solver yields a function of inputs and classes, and is sent that function's sum over all rows.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Solver = Generator[Measure, np.ndarray, np.ndarray]
 
 
 def fit_logistic(stored: DataFrame, features: Sequence[str], class_counts: Mapping[str, int]) -> dict[str, np.ndarray]:
@@ -38,107 +41,127 @@ def fit_logistic(stored: DataFrame, features: Sequence[str], class_counts: Mappi
     A model has a row per class, holding a weight per feature and then the intercept; probabilities are the softmax of
     the rows' scores. With two classes the first row stays zero, which is binary regression.
     """
-    width = len(features) + 1
-    searches = [
-        _Search.start(name, count, width) for name, count in class_counts.items() if count * width <= MAX_NEWTON_WEIGHTS
-    ]
+    solvers = {name: _minimize(count, len(features) + 1) for name, count in class_counts.items()}
+    rows_per_block = max(_CELLS_PER_BLOCK // max(MAX_COUPLED_WEIGHTS, *class_counts.values()), 1)
+    asked, fitted = {name: next(solver) for name, solver in solvers.items()}, {}
     with Passes(stored.select(*features, *class_counts)) as passes:
-        for _ in range(MAX_ITERATIONS):
-            if not (running := [search for search in searches if not search.converged]):
-                break
-            totals = passes.total(partial(_measure, features, running))
-            for number, search in enumerate(running):
-                search.advance(*totals[4 * number : 4 * number + 4])
+        while asked:
+            for name, total in zip(list(asked), passes.total(partial(_measure, features, asked, rows_per_block))):
+                try:
+                    asked[name] = solvers[name].send(total)
+                except StopIteration as finished:
+                    fitted[name] = finished.value
+                    del asked[name]
+    return {name: fitted[name] for name in class_counts}
+
+
+def _minimize(classes: int, width: int) -> Solver:
+    weights, step, objective = np.zeros((classes, width)), np.zeros((classes, width)), np.inf
+    penalty, free = np.append(np.ones(width - 1), 0), np.ones((classes, width), dtype=bool)
+    # Softmax ignores a shift of all intercepts, so the first is held at zero.
+    free[0, -1 if classes > 2 else slice(None)] = False
+    coupled = np.arange(min(classes, max(MAX_COUPLED_WEIGHTS // width, 1)))
+
+    steps_taken = 0
+    while steps_taken < MAX_ITERATIONS:
+        # The losses of shorter steps come with that of the full one, and tell at once how far to back off.
+        trials = weights + _STEP_LENGTHS[:, None, None] * step
+        totals = yield partial(_derivatives, trials, coupled)
+        sizes = [len(trials), weights.size, width * width, weights.size * width]
+        losses, gradient, gram, own_blocks, between = np.split(totals, np.cumsum(sizes))
+        objectives = losses + np.square(trials * penalty).sum(axis=(1, 2)) / 2
+        if not objectives[0] <= objective * (1 + _NOISE):
+            step = step * _STEP_LENGTHS[1 + objectives[1:].argmin() if objectives[1:].min() < objective else -1]
+            if np.abs(step).max() < 1e-18:
+                return weights
+            continue
+
+        weights, objective, steps_taken = trials[0], objectives[0], steps_taken + 1
+        gradient = (gradient.reshape(weights.shape) + penalty * weights) * free
+        own_blocks = own_blocks.reshape(classes, width, width) + np.diag(penalty)
+        precondition = _preconditioner(own_blocks, between, coupled, free)
+        if len(coupled) == classes:
+            step = precondition(-gradient)
         else:
-            logger.warning("Logistic regression stopped after %d iterations without converging.", MAX_ITERATIONS)
-        fitted = {search.target: search.weights for search in searches}
-        return fitted | {name: _fit_wide(passes.rows, features, name) for name in class_counts if name not in fitted}
-
-
-@dataclass
-class _Search:
-    """The best ``weights`` so far, their ``objective``, and the ``step`` from them that the next pass tries."""
-
-    target: str
-    weights: np.ndarray
-    step: np.ndarray
-    objective: float = np.inf
-    converged: bool = False
-
-    @classmethod
-    def start(cls, target: str, classes: int, width: int) -> _Search:
-        return cls(target, np.zeros((classes, width)), np.zeros((classes, width)))
-
-    def trials(self) -> list[np.ndarray]:
-        """The full step and then shorter ones, whose losses tell at once how far to back off if it overshoots."""
-        return [self.weights + length * self.step for length in (1.0, *_SHORTER_STEPS)]
-
-    def advance(self, losses: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, gram: np.ndarray) -> None:
-        trials = self.trials()
-        objectives = losses + [np.square(trial[:, :-1]).sum() / 2 for trial in trials]
-        if not objectives[0] <= self.objective * (1 + _NOISE):
-            improves = objectives[1:].min() < self.objective
-            self.step = self.step * _SHORTER_STEPS[objectives[1:].argmin() if improves else -1]
-            self.converged = np.abs(self.step).max() < 1e-18
-            return
-        self.weights, self.objective = trials[0], objectives[0]
-
-        penalized, free = np.ones(self.weights.shape), np.ones(self.weights.shape, dtype=bool)
-        penalized[:, -1] = 0
-        # Softmax ignores a shift of all intercepts, so the first is held at zero.
-        free[0, -1 if len(free) > 2 else slice(None)] = False
-        gradient = (gradient + penalized * self.weights)[free]
-        hessian = (hessian + np.diag(penalized.ravel()))[np.ix_(free.ravel(), free.ravel())]
-        scale = 1 / np.sqrt(np.maximum(np.diag(hessian), 1e-12))
-        balanced = hessian * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
-        self.step = np.zeros_like(self.weights)
-        self.step[free] = -scale * np.linalg.solve(balanced, scale * gradient)
-        gain = abs(gradient @ self.step[free])
-        if len(free) > 2:
+            step = yield from _conjugate_gradients(weights, -gradient, penalty, free, precondition)
+            coupled = np.argsort(-own_blocks.trace(axis1=1, axis2=2))[: len(coupled)]
+        gain = abs(np.vdot(gradient, step))
+        if classes > 2:
             # At the minimum each feature's weights add up to zero over the classes; a common shift is only noise.
-            self.step -= self.step.mean(axis=0)
+            step -= step.mean(axis=0)
         # A small predicted gain proves nothing while the step still moves some row's scores far: a huge row that is
         # almost fitted keeps its curvature long after its loss is gone, and holds back every other row until then.
-        score_shift = np.trace(self.step @ gram @ self.step.T)
-        self.converged = (gain < 1e-5 and score_shift < 0.1) or gain < 1e-20
+        score_shift = np.vdot(step @ gram.reshape(width, width), step)
+        if (gain < 1e-5 and score_shift < 0.1) or gain < 1e-20:
+            return weights
+    logger.warning("Logistic regression stopped after %d iterations without converging.", MAX_ITERATIONS)
+    return weights
+
+
+def _conjugate_gradients(
+    weights: np.ndarray, residual: np.ndarray, penalty: np.ndarray, free: np.ndarray, precondition: Callable
+) -> Solver:
+    step, direction = np.zeros_like(weights), precondition(residual)
+    size = initial_size = np.vdot(residual, direction)
+    for _ in range(weights.size):
+        if size <= _RESIDUAL_SHARE * initial_size:
+            break
+        product = yield partial(_hessian_product, weights, direction)
+        product = (product + penalty * direction) * free
+        if not (curvature := np.vdot(direction, product)) > 0:
+            break
+        step, residual = step + size / curvature * direction, residual - size / curvature * product
+        improved = precondition(residual)
+        direction, size = improved + np.vdot(residual, improved) / size * direction, np.vdot(residual, improved)
+    return step
+
+
+def _preconditioner(own_blocks: np.ndarray, between: np.ndarray, coupled: np.ndarray, free: np.ndarray) -> Callable:
+    count, width = len(coupled), free.shape[1]
+    joint = between.reshape(count, width, count, width).copy()
+    joint[np.arange(count), :, np.arange(count)] = own_blocks[coupled]
+    solve_each = _solver(own_blocks, free)
+    solve_jointly = _solver(joint.reshape(1, count * width, -1), free[coupled].reshape(1, -1))
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        solved = solve_each(residual)
+        solved[coupled] = solve_jointly(residual[coupled].reshape(1, -1)).reshape(count, width)
+        return solved
+
+    return precondition
+
+
+def _solver(matrices: np.ndarray, free: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves a stack of systems for their ``free`` unknowns, with the diagonals scaled to 1."""
+    scale = free / np.sqrt(np.maximum(matrices.diagonal(axis1=1, axis2=2), 1e-12))
+    balanced = matrices * scale[:, None] * scale[..., None] + 1e-13 * np.eye(free.shape[1])
+    return lambda sides: scale * np.linalg.solve(balanced, (scale * sides)[..., None])[..., 0]
+
+
+def _measure(features: Sequence[str], asked: Mapping[str, Measure], block_rows: int, batch: pa.RecordBatch) -> Totals:
+    inputs = np.column_stack([*(batch[name].to_numpy() for name in features), np.ones(batch.num_rows)])
+    blocks = [slice(start, start + block_rows) for start in range(0, batch.num_rows, block_rows)]
+    return [sum(ask(inputs[part], batch[name].to_numpy()[part]) for part in blocks) for name, ask in asked.items()]
 
 
-def _measure(features: Sequence[str], searches: Sequence[_Search], batch: pa.RecordBatch) -> Totals:
-    """For each search: the loss of every trial, its gradient and Hessian at the first, and the inputs' Gram matrix."""
-    inputs = np.column_stack([*(batch[name].to_numpy() for name in features), np.ones(batch.num_rows)])
-    rows, totals = np.arange(batch.num_rows), []
-    for search in searches:
-        classes, trials = batch[search.target].to_numpy(), search.trials()
-        losses = np.array([-_log_softmax(inputs @ trial.T)[rows, classes].sum() for trial in trials])
-        probabilities = np.exp(_log_softmax(inputs @ trials[0].T))
-        residuals = probabilities.copy()
-        residuals[rows, classes] -= 1
-        blocks = (slice(start, start + _ROWS_PER_BLOCK) for start in range(0, batch.num_rows, _ROWS_PER_BLOCK))
-        hessian = sum(_hessian(inputs[part], probabilities[part]) for part in blocks)
-        totals += [losses, residuals.T @ inputs, hessian, inputs.T @ inputs]
-    return totals
-
-
-def _hessian(inputs: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    width = inputs.shape[1]
-    weighted = (probabilities[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
-    hessian = -(weighted.T @ weighted)
-    for number, chance in enumerate(probabilities.T):
-        own = slice(number * width, (number + 1) * width)
-        hessian[own, own] = (inputs.T * (chance * (1 - chance))) @ inputs
-    return hessian
+def _derivatives(trials: np.ndarray, coupled: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """End to end: every trial's loss, the first one's gradient, the inputs' Gram matrix and the Hessian's blocks."""
+    rows = np.arange(len(inputs))
+    losses = [-_log_softmax(inputs @ trial.T)[rows, classes].sum() for trial in trials]
+    chances = np.exp(_log_softmax(inputs @ trials[0].T))
+    residuals = chances.copy()
+    residuals[rows, classes] -= 1
+    own_blocks = (chances * (1 - chances)).T @ (inputs[:, :, None] * inputs[:, None]).reshape(len(inputs), -1)
+    weighted = (chances[:, coupled, None] * inputs[:, None]).reshape(len(inputs), -1)
+    parts = losses, residuals.T @ inputs, inputs.T @ inputs, own_blocks, -(weighted.T @ weighted)
+    return np.concatenate(parts, axis=None)
+
+
+def _hessian_product(weights: np.ndarray, direction: np.ndarray, inputs: np.ndarray, _: np.ndarray) -> np.ndarray:
+    chances, shifts = np.exp(_log_softmax(inputs @ weights.T)), inputs @ direction.T
+    return (chances * (shifts - (chances * shifts).sum(axis=1, keepdims=True))).T @ inputs
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     shifted = scores - scores.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-
-
-def _fit_wide(rows: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
-    # MLlib averages the loss, so the same objective has a penalty of 1/n.
-    regression = LogisticRegression(
-        labelCol=target, regParam=1 / rows.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-9
-    )
-    model = regression.fit(rows.select(target, array_to_vector(F.array(*features)).alias("features")))
-    weights = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
-    return weights if len(weights) > 1 else np.vstack([np.zeros_like(weights), weights])
