@@ -21,8 +21,9 @@ _DIGEST = pa.schema([("key", pa.string()), ("hashes", pa.int64()), ("digest", pa
 def conversation_fingerprints(messages: DataFrame) -> DataFrame:
     """The SHA-256 of each conversation's ``content_hash`` values, concatenated in message order.
 
-    One SHA-256 cannot be computed in parallel, but everything before it can. The slices of a heavy conversation are
-    sorted and concatenated by many tasks, which leaves its last task a stream of ready pieces to feed to the hash.
+    Light conversations are hashed by one aggregation. One SHA-256 cannot be computed in parallel, but everything before
+    it can: the slices of a heavy conversation are sorted and concatenated by many tasks, which leaves its last task a
+    stream of ready pieces to feed to the hash.
     """
     hashes = messages.select(F.col("conversation_id").alias("key"), *MESSAGE_ORDER, F.col("content_hash").alias("text"))
     light, heavy = OrderedGroups(hashes, ["key"], MESSAGE_ORDER).light_and_heavy()
@@ -35,8 +36,10 @@ def conversation_fingerprints(messages: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(position, "text"))).alias("run"))
         .select("key", F.col("run")[0]["position"].alias("position"), F.array_join("run.text", "").alias("text"))
     )
-    pieces = light.rows.select("key", position, "text").union(packed)
-    digests = _digest_in_order(pieces.withColumn("repeats", F.lit(1)), ["position"])
+    in_order = F.sort_array(F.collect_list(F.struct(position, "text")))["text"]
+    digests = light.rows.groupBy("key").agg(F.count("*"), sha256(F.array_join(in_order, "")))
+    if heavy.has_heavy_groups:
+        digests = digests.union(_digest_in_order(packed.withColumn("repeats", F.lit(1)), ["position"]))
     return digests.toDF("conversation_id", "message_count", "fingerprint")
 
 

@@ -36,6 +36,10 @@ class OrderedGroups:
         self._is_heavy = self._group_hash.isin(sorted({cut["group_hash"] for cut in self._cuts}))
         self._cuts_type = f"array<{keys.schema.simpleString()}>"
 
+    @property
+    def has_heavy_groups(self) -> bool:
+        return bool(self._cuts)
+
     def with_rows(self, rows: DataFrame) -> OrderedGroups:
         """The same slices over other rows that are distributed alike."""
         other = copy(self)
