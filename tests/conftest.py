@@ -1,11 +1,11 @@
 """The Spark session and the input folders that tests share."""
 
 import inspect
-import os
 from functools import partial
 
 import pytest
 
+from tests.support import data_folder
 from tests.support.awkward import write_tables
 from tests.support.expected import Tables
 from threadmill.concurrency import together
@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def generated():
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Tables(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -1 +1,11 @@
 """Test inputs, and slow but obvious versions of the jobs to compare the Spark ones with."""
+
+import os
+
+import pytest
+
+
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

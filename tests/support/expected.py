@@ -213,8 +213,7 @@ class Tables:
 
     def rules(self, pack):
         rows = sorted(grouped(self.read("extraction_rules"), "pack")[pack], key=lambda row: row["rule_pos"])
-        rules = [Rule.from_row({name: row[name] for name in RULE_COLUMNS}) for row in rows]
-        return [rule for rule in rules if rule.status == "usable"]
+        return [Rule.from_row({name: row[name] for name in RULE_COLUMNS}) for row in rows if plain.is_usable(row)]
 
     @cached_property
     def stop_words(self):

@@ -6,7 +6,25 @@ import re
 from datetime import UTC, datetime, timedelta
 from pathlib import PurePosixPath
 
-from threadmill.schemas import EVENT_TYPES, ROLES, TABLES, VARIABLE_TYPES
+ROLES = "user", "assistant", "system", "tool"
+EVENT_TYPES = tuple("intent constraint decision blocker action_request outcome next_step metric tool_use".split())
+VARIABLE_TYPES = "string", "int", "float", "bool", "enum", "json"
+# The fields of each table, with their kind or their allowed values. Those with a question mark may be absent.
+_ORIGIN = {"conversation_id": "text", "message_id?": "text", "created_at?": "time", "confidence": "number"}
+TABLES = {
+    "messages": dict.fromkeys(["conversation_id", "message_id", "content", "content_hash", "source_file"], "text")
+    | {"created_at?": "time", "role": ROLES, "tokens_est": "integer", "order_index": "integer"},
+    "events": dict.fromkeys(["event_id?", "label", "event_text"], "text")
+    | {**_ORIGIN, "event_type": EVENT_TYPES, "entities?": "object", "span?": "offsets"}
+    | {"extractor": ("heuristic", "llm")},
+    "variables": dict.fromkeys(["var_id?", "var_name", "var_source_text", "rule_id"], "text")
+    | {**_ORIGIN, "var_type": VARIABLE_TYPES, "var_value?": "anything", "extractor": ("heuristic", "llm")},
+    "clusters": dict.fromkeys(["cluster_id", "cluster_label", "cluster_summary", "centroid_repr"], "text")
+    | {"conversation_id": "text", "method": ("tfidf_kmeans", "embeddings_hdbscan"), "confidence": "number"},
+    "predictions": dict.fromkeys(["prediction_id?", "conversation_id", "model"], "text")
+    | {"target": ("next_artifact", "next_blocker", "completion_likelihood"), "prediction?": "anything"}
+    | {"features_used": "texts", "confidence": "number"},
+}
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 NOT_JSON = object()
@@ -180,9 +198,20 @@ def bad_fields(table_name, payload):
         "texts": lambda value: isinstance(value, list) and all(isinstance(item, str) for item in value),
     }
 
-    def is_bad(field):
-        if (value := row.get(field.name)) is None:
-            return field.required
-        return not fits[field.kind](value) or (field.allowed and value not in field.allowed)
+    def is_bad(name, kind):
+        if (value := row.get(name.rstrip("?"))) is None:
+            return not name.endswith("?")
+        return not fits[kind](value) if kind in fits else value not in kind
 
-    return ",".join(sorted(field.name for field in TABLES[table_name].fields if is_bad(field)))
+    return ",".join(sorted(name.rstrip("?") for name, kind in TABLES[table_name].items() if is_bad(name, kind)))
+
+
+def is_usable(rule):
+    try:
+        if not rule["patterns"] or any(re.search(pattern, "") for pattern in rule["patterns"]):
+            return False
+    except (re.error, TypeError):
+        return False
+    if rule["kind"] == "variable":
+        return rule["var_name"] is not None and rule["var_type"] in VARIABLE_TYPES
+    return rule["kind"] == "event" and rule["event_type"] in EVENT_TYPES

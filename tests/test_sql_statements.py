@@ -1,12 +1,12 @@
 """Each query that has a statement in SQL returns the same rows as DuckDB does for that statement."""
 
-import os
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from tests.support import data_folder
 from tests.support.compare import assert_rows
 from threadmill.queries import ingest, model_calls, predictions, provenance, rules, signals, topics
 from threadmill.queries.statements import statement
@@ -50,7 +50,7 @@ def duckdb_rows(folder, sql):
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_agrees_with_its_statement(spark, query):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    folder = data_folder("sf0.001")
     frame, expected = query(spark, folder), duckdb_rows(folder, statement(query.__name__))
     assert list(expected[0]) == frame.columns
     assert_rows(frame, expected)

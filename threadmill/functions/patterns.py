@@ -5,10 +5,10 @@ Rule files are written in Python's dialect, whose word boundaries and offsets di
 finds the keywords that the patterns cannot match without, and only those patterns are then run.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from re import _parser as regex_syntax
 
 import ahocorasick
 import pyarrow as pa
@@ -51,7 +51,7 @@ class PatternSet:
 
     def __init__(self, pattern_lists: Sequence[Sequence[str]]):
         self._patterns = [
-            (list_no, pattern_pos, re.compile(pattern, re.IGNORECASE), regex_syntax.parse(pattern).getwidth()[1])
+            (list_no, pattern_pos, re.compile(pattern, re.IGNORECASE), _analyse(pattern)[1])
             for list_no, patterns in enumerate(pattern_lists)
             for pattern_pos, pattern in enumerate(patterns)
         ]
@@ -90,7 +90,16 @@ def fold_case(text: str) -> str:
 
 def keywords(pattern: str) -> set[str]:
     """Folded texts of which every match contains at least one. The empty text means that nothing is known."""
-    return _keywords(regex_syntax.parse(pattern))
+    return _analyse(pattern)[0]
+
+
+def _analyse(pattern: str) -> tuple[set[str], float]:
+    """A pattern's keywords and its longest match. Python's parser is private; should it change, all patterns run."""
+    try:
+        parsed = re._parser.parse(pattern)
+        return _keywords(parsed), parsed.getwidth()[1]
+    except (AttributeError, TypeError, ValueError):
+        return {""}, math.inf
 
 
 def _keywords(sequence) -> set[str]:
