@@ -1,5 +1,6 @@
 import json
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ CHATS = [
     {"id": "bug/1", "messages": [{"content": "The script hit an exception."}]},
 ]
 ROW_COUNTS = {"messages": 4, "events": 4, "variables": 3, "clusters": 3, "predictions": 9, "errors": 1}
+UPDATED_COUNTS = {"messages": 6, "events": 5, "variables": 5, "clusters": 4, "predictions": 12, "errors": 1}
 
 
 class Interrupted(Exception):
@@ -37,6 +39,14 @@ def options(tmp_path):
     return RunOptions(output=tmp_path / "out", input=inbox, export_format="none")
 
 
+@pytest.fixture
+def later(options, tmp_path):
+    (inbox := tmp_path / "later").mkdir()
+    (inbox / "trip.txt").write_text("Email me the basil.")
+    (inbox / "zoo.txt").write_text("Unclear.")
+    return replace(options, input=inbox)
+
+
 def row_counts(store):
     return dict(row[:2] for row in store.row_counts().collect())
 
@@ -94,15 +104,31 @@ def test_a_stop_between_a_write_and_its_marker_repeats_no_rows(spark, options):
     assert row_counts(commands.restart(spark, options.output).store) == ROW_COUNTS | {"clusters": 0, "predictions": 0}
 
 
-def test_stages_started_one_by_one_build_on_each_other(spark, options):
+def test_stages_started_one_by_one_cover_every_earlier_ingest(spark, options, later):
     from_store = RunOptions(output=options.output, export_format="none", reports="table")
     commands.start(spark, "ingest", options)
     with pytest.raises(MissingInputError, match="No events"):
         commands.start(spark, "predict", from_store)
+    commands.start(spark, "extract", from_store)
+    commands.start(spark, "ingest", later)
+    with pytest.raises(MissingInputError, match="do not cover"):
+        commands.start(spark, "predict", from_store)
     for command in ("extract", "cluster", "predict", "report"):
         run = commands.start(spark, command, from_store)
-    assert row_counts(run.store) == ROW_COUNTS
-    assert run.read(PREDICTIONS).where("model = 'logreg'").count() == 3
+    assert row_counts(run.store) == UPDATED_COUNTS
+    assert run.read(PREDICTIONS).where("model = 'logreg'").count() == 4
+
+
+def test_an_update_extracts_only_the_new_delivery_and_reports_on_everything(spark, options, later):
+    with pytest.raises(MissingInputError, match="No messages"):
+        commands.start(spark, "update", later)
+    first = commands.start(spark, "run", options)
+    second = commands.start(spark, "update", replace(later, export_format="parquet"))
+    assert row_counts(second.store) == UPDATED_COUNTS
+    assert second.store.table(EVENTS).batches() == [first.run_id, second.run_id]
+    assert second.store.read_export(MESSAGES, "parquet").count() == 6
+    assert "Messages: 3\n" in Path(options.output, "reports/convos/trip.md").read_text()
+    assert len(Path(options.output, "reports/INDEX.md").read_text().splitlines()) == 3 + 4
 
 
 def test_nothing_is_written_when_the_input_is_missing_or_misshapen(spark, tmp_path):
@@ -130,16 +156,18 @@ def test_json_lines_are_ingested_and_bad_lines_quarantined(spark, tmp_path):
     ]
 
 
-def test_a_second_backfill_changes_nothing(spark, options, tmp_path):
+def test_a_backfill_covers_every_run_and_a_second_one_changes_nothing(spark, options, later, tmp_path):
     (tmp_path / "new.yaml").write_text("rules: [{kind: variable, var_name: herb, var_type: bool, patterns: [basil]}]")
     commands.start(spark, "extract", options)
+    commands.start(spark, "extract", later)
     updating = RunOptions(output=options.output, rules=tmp_path / "new.yaml")
     store = commands.start(spark, "backfill", updating).store
     updated = snapshot(store.folder / "tables")
     commands.start(spark, "backfill", updating)
     assert snapshot(store.folder / "tables") == updated
     for rows in (store.read(VARIABLES), store.read_export(VARIABLES, "json")):
-        assert rows.select("conversation_id", "var_name", "backfilled").collect() == [("note", "herb", True)]
+        found = rows.select("conversation_id", "var_name", "backfilled").collect()
+        assert sorted(found) == [("note", "herb", True), ("trip", "herb", True)]
 
 
 def test_a_model_sees_each_chunk_once_and_rules_cover_its_failures(spark, options, tmp_path):

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import final_plan
+from threadmill.operators.fingerprints import conversation_fingerprints
 from threadmill.operators.normalize import normalize_conversations
-from threadmill.operators.skew import salted_join, splittable
+from threadmill.operators.skew import salted_join
 from threadmill.operators.tfidf import Corpus
 from threadmill.operators.topic_model import TopicModel
 from threadmill.queries import model_calls, rules, signals
@@ -34,11 +35,19 @@ def test_features_read_two_columns(spark, generated):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<conversation_id:string,content:string>"]
 
 
-def test_ingest_parses_each_file_once_without_shuffle_or_python(spark, generated):
+def test_ingest_parses_each_file_once_without_a_shuffle(spark, generated):
     examined = exports.examine_files(InputTables(spark, generated.folder).read("export_files"))
     plan = final_plan(normalize_conversations(exports.file_conversations(examined)))
-    assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count('$1"$3~$2"') == 1
+    assert "Exchange" not in plan and "EvalPython" not in plan and plan.count("MapInArrow") == 1
+
+
+def test_only_heavy_conversations_are_hashed_in_python(spark):
+    def plan_with(conversation):
+        columns = "'f' source_file", "0 conversation_pos", "id order_index", "sha2(string(id), 256) content_hash"
+        return final_plan(conversation_fingerprints(spark.range(5000).selectExpr(conversation, *columns)))
+
+    assert "MapInArrow" not in plan_with("string(id % 1000) AS conversation_id")
+    assert "MapInArrow" in plan_with("string(least(id, 1000)) AS conversation_id")
 
 
 def test_replies_are_parsed_once(spark, generated):
@@ -51,18 +60,6 @@ def test_top_terms_are_cut_before_the_shuffle(spark, generated):
     assert re.search("WindowGroupLimit.*Partial", final_plan(model.top_terms()))
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, set_conf):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    rows = spark.range(20_000, numPartitions=4).withColumn("key", F.greatest("id", F.lit(19_000)))
-    assert "skew=true" in final_plan(rows.join(splittable(rows.groupBy("key").count()), "key"))
-
-
 def test_a_salted_join_is_whole_and_spreads_a_hot_key(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(20_000, numPartitions=4).withColumn("key", F.greatest("id", F.lit(19_000)))

@@ -16,6 +16,18 @@ def test_quarantined_files(spark, tables):
     assert all(row["error"] for row in rows_of(failures))
 
 
+def test_ingest_diagnostics(spark, tables):
+    rows, contents = rows_of(runs.ingest_diagnostics(spark, tables.folder)), tables.read("export_files")
+    faults = {row["file"]: row for row in rows if row["problem"] != "no_messages"}
+    reasons = {row["file"]: row["reason"] for row in tables.failed_files}
+    assert {name: row["problem"] for name, row in faults.items()} == reasons
+    assert all(row["detail"] and (row["conversation_id"] is None) == (row["file"] in faults) for row in rows)
+    for file in (file for file in contents if file["path"] in faults):
+        if (offset := (fault := faults[file["path"]])["byte_offset"]) is not None:
+            assert fault["line_no"] == len(file["content"][:offset].decode().split("\n"))
+        assert (offset is None) == (fault["problem"] == "shape")
+
+
 def test_extract(spark, tables):
     assert_rows(runs.extract(spark, tables.folder), tables.exported.signals)
 
@@ -29,7 +41,8 @@ def test_predict(spark, generated):
 
 
 def test_report(spark, generated):
-    assert_rows(runs.report(spark, generated.folder), numbered_lines(generated.exported.reports))
+    written = {path: "\n".join(lines).split("\n") for path, lines in generated.exported.reports.items()}
+    assert_rows(runs.report(spark, generated.folder), numbered_lines(written))
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,12 +9,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, final_plan, rows_of
+from tests.support.expected import numbered_lines
 from threadmill.operators.normalize import with_content_measures
+from threadmill.operators.reports import LINK_TARGET
 from threadmill.operators.validation import SchemaError
 from threadmill.schemas import EVENTS, MESSAGES, TABLES
 from threadmill.scratch import materialize, scratch_folder, scratch_scope
 from threadmill.sinks.keyed import KeyedTable
-from threadmill.sinks.reports import LINE_SCHEMA, report_file, write_reports
+from threadmill.sinks.reports import LINE_SCHEMA, read_markdown, report_file, write_reports
 from threadmill.sinks.store import Store
 from threadmill.sources.tables import InputTables
 
@@ -88,7 +91,7 @@ def test_an_export_replaces_the_last_and_keeps_its_columns_when_empty(store, mes
 
 
 def test_a_keyed_table_replaces_deletes_and_folds(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "name string, value int", ["name"], max_batches=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), "name string, value int", ["name"], max_layers=2), {}
     batches = [{"a": [1, 2], "b": [3]}, {"a": [4], "c": [5, 5]}, {"b": [], "d": [6]}, {"a": []}, {"a": [7], "b": [8]}]
     for batch_no, changes in enumerate(batches):
         rows = spark.createDataFrame(
@@ -97,7 +100,19 @@ def test_a_keyed_table_replaces_deletes_and_folds(spark, tmp_path):
         table.upsert(batch_no, rows, clear=spark.createDataFrame([(name,) for name in changes], "name string"))
         expected |= changes
         assert sorted(table.read().collect()) == sorted((name, v) for name, values in expected.items() for v in values)
-        assert len(table.log.batches()) <= 2
+        assert max(map(len, table.layers())) <= 2
+
+
+def test_small_upserts_neither_read_nor_rewrite_the_rest_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.upsert(0, spark.range(50_000).withColumn("value", F.lit(0)))
+    first_layers, one_key = table.layers(), spark.range(7, 8)
+    for batch_no in range(1, 19):
+        table.upsert(batch_no, one_key.withColumn("value", F.lit(batch_no)))
+    assert all(first.items() <= layers.items() for first, layers in zip(first_layers, table.layers()))
+    assert sum(sum(layers.values()) for layers in table.layers()) <= 50_018
+    assert table.read(near=one_key).collect() == [(7, 18)] and table.read().count() == 50_000
+    assert len({Path(file).parent.name for file in table.read(near=one_key).inputFiles()}) == 1
 
 
 def test_an_interrupted_upsert_leaves_the_table_whole(spark, tmp_path):
@@ -112,23 +127,25 @@ def test_an_interrupted_upsert_leaves_the_table_whole(spark, tmp_path):
         table.upsert(0, table.read())
 
 
-def test_reports_become_files_and_long_ones_continue_in_pages(spark, tmp_path):
-    long_name = f"convos/{'x' * 300}.md"
-    lines = [("INDEX.md", no, f"é{no}") for no in (4, 0, 3, 1, 2)] + [("convos/%2F.md", 0, ""), (long_name, 0, "long")]
-    write_reports(spark.createDataFrame(lines, LINE_SCHEMA), str(tmp_path), lines_per_file=3)
-    written = {str(path.relative_to(tmp_path)): path.read_text("utf-8") for path in tmp_path.rglob("*.md*")}
-    assert written == {
-        "INDEX.md": "é0\né1\né2\n",
-        "INDEX.md.000001": "é3\né4\n",
-        "convos/%2F.md": "\n",
-        report_file(long_name): "long\n",
-    }
+def test_every_line_is_reached_from_the_index(spark, tmp_path):
+    long_path = f"convos/{'%E5%AD%97' * 40}.md"
+    reports = {"convos/%2F.md": ["a\nb", "", "c\r"], long_path: ["long"]}
+    reports["INDEX.md"] = [f"é{no}" for no in range(120_000)] + [f"- [(convos/x)]({path})" for path in reports]
+    lines = [(path, no, line) for path, own in reports.items() for no, line in enumerate(own)]
+    write_reports(spark.createDataFrame(lines[::-1], LINE_SCHEMA), str(tmp_path))
+
+    index = (tmp_path / "INDEX.md").read_text("utf-8").split("\n")
+    assert index[:-1] == reports["INDEX.md"][:-1]
+    linked = [re.search(LINK_TARGET.replace(r"\z", "$"), line)[1] for line in index[-2:]]
+    assert [(tmp_path / file).read_bytes() for file in linked] == [b"a\nb\n\nc\r", b"long"]
+    written = {"INDEX.md": index, linked[0]: ["a", "b", "", "c\r"], linked[1]: ["long"]}
+    assert_rows(read_markdown(spark, str(tmp_path)), numbered_lines(written))
 
 
 @pytest.mark.parametrize("path", ["../x.md", "/x.md", "convos/../../x.md"])
-def test_no_report_leaves_its_folder(path):
-    with pytest.raises(ValueError, match="leaves the reports folder"):
-        report_file(path)
+def test_no_report_leaves_its_folder(spark, path):
+    with pytest.raises(SparkRuntimeException, match="leaves the reports folder"):
+        spark.range(1).select(report_file(F.lit(path))).collect()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from threadmill.operators.extraction import to_signals
-from threadmill.plans import feeds
-from threadmill.schemas import EVENTS, MESSAGES, VARIABLES
+from threadmill.plans import commands, feeds
+from threadmill.plans.options import RunOptions
+from threadmill.schemas import CLUSTERS, EVENTS, MESSAGES, VARIABLES
 from threadmill.sinks.store import Store
 from threadmill.sources.tables import InputTables
 from threadmill.streaming import jobs, sources
@@ -54,8 +55,20 @@ def test_ingest_exports(stream, store, awkward):
 def test_ingest_files_as_they_are_dropped_into_a_folder(spark, store, tmp_path):
     (inbox := tmp_path / "in box" / "deep").mkdir(parents=True)
     (inbox / "idée 1+.txt").write_text("hello")
-    jobs.ingest_exports(sources.arriving_files(spark, str(inbox.parent)), store).awaitTermination()
-    assert store.read(MESSAGES).select("source_file", "content").collect() == [("deep/idée 1+.txt", "hello")]
+    (inbox / "empty.json").touch()
+    jobs.ingest_folder(str(inbox.parent), store).awaitTermination()
+    for last_commit in Path(store.folder.path).glob("checkpoints/*/commits/*0*"):
+        last_commit.unlink()
+    (inbox / "_draft.txt").write_text("draft")
+    (inbox / ".x").write_text("hidden")
+    jobs.ingest_folder(str(inbox.parent), store).awaitTermination()
+
+    at_once = commands.start(spark, "ingest", RunOptions(tmp_path / "out", inbox.parent, export_format="none")).store
+    assert store.read(MESSAGES).count() == 3 and store.errors.read().count() == 1
+    assert_rows(store.read(MESSAGES), rows_of(at_once.read(MESSAGES)))
+    assert_rows(store.errors.read(), rows_of(at_once.errors.read()))
+    clusters = commands.start(spark, "cluster", RunOptions(store.folder.path, export_format="none")).read(CLUSTERS)
+    assert clusters.count() == 3
 
 
 def test_extract_signals(stream_messages, store, awkward):

@@ -1,11 +1,13 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import BROKEN
 from tests.support.plain_ingest import NOT_JSON, load
 from threadmill.functions import strict_json as js
+from threadmill.sources import export_json
 
 SCALARS = [None, True, 0, -12, 1.5, 2e-7, 10**30, "", "~", "12~", 'a":', "\\", "{é}", "[1]"]
 
@@ -30,25 +32,33 @@ def random_texts(count):
 def test_parsing_agrees_with_a_strict_parser(spark):
     texts = spark.createDataFrame([(text,) for text in [*BROKEN, *random_texts(3000)]], "text string")
     value = js.parse(F.col("text"))
-    rows = texts.select("text", js.is_string(value), js.as_text(value), F.array_size(js.parse_items(F.col("text"))))
-    for text, is_string, restored, items in rows.collect():
+    for text, is_string, restored in texts.select("text", js.is_string(value), js.as_text(value)).collect():
         if (expected := load(text)) is NOT_JSON:
-            assert (restored, items) == (None, None), text
+            assert restored is None, text
         else:
             assert json.dumps(restored if is_string else json.loads(restored)) == json.dumps(expected), text
-            assert items == (len(expected) if isinstance(expected, list) else 1), text
+
+
+def test_reading_an_array_item_by_item_agrees_with_a_strict_parser():
+    for text in [*BROKEN, *random_texts(3000)]:
+        if (expected := load(text)) is NOT_JSON:
+            with pytest.raises(json.JSONDecodeError):
+                list(export_json.items(text))
+        else:
+            assert len(list(export_json.items(text))) == (len(expected) if isinstance(expected, list) else 1), text
 
 
 def test_accessors_tell_json_types_apart(spark):
-    values = spark.range(1).select(F.explode(js.parse_items(F.lit('[12, "12", 1.50, "", true, {"b": 1e2, "a": "x"}]'))))
-    accessors = (js.as_string, js.as_number, js.as_identifier, js.numeral, js.as_text)
+    array = js.parse(F.lit('[12, "12", 1.50, "", true, {"b": 1e2, "a": "x"}]'))
+    values = spark.range(1).select(F.explode(js.elements(array)))
+    accessors = (js.as_string, js.as_number, js.numeral, js.as_text)
     assert values.select(*(accessor(F.col("col")) for accessor in accessors)).collect() == [
-        (None, 12.0, "12", "12", "12"),
-        ("12", None, "12", "12", "12"),
-        (None, 1.5, None, "1.50", "1.50"),
-        ("", None, None, None, ""),
-        (None, None, None, None, "true"),
-        (None, None, None, None, '{"b":1e2,"a":"x"}'),
+        (None, 12.0, "12", "12"),
+        ("12", None, "12", "12"),
+        (None, 1.5, "1.50", "1.50"),
+        ("", None, None, ""),
+        (None, None, None, "true"),
+        (None, None, None, '{"b":1e2,"a":"x"}'),
     ]
 
 

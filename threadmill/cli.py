@@ -18,16 +18,18 @@ from threadmill.session import build_session
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
-    command, model, run_id = given.pop("command"), given.pop("model", None), given.pop("run_id", None)
+    command, model = given.pop("command"), given.pop("model", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options = RunOptions(**given)
     except ValueError as error:
         parser.error(str(error))
+    if isinstance(model, HttpModel):
+        model = HttpModel(model.url, options.call_timeout)
     try:
         if command == "restart":
-            run = commands.restart(build_session(), options.output, run_id, model)
+            run = commands.restart(build_session(), options.output, model)
         else:
             run = commands.start(build_session(), command, options, model)
     except (MissingInputError, SchemaError) as error:
@@ -53,11 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--model", type=_model, help="extract with a language model: its URL, or package.module:function")
     add("--model-name", help="name passed to the model")
     add("--chunk-chars", type=int, help="size of the chunks sent to the model (default: 6000)")
+    add("--concurrent-calls", type=int, help="model calls that each task has in flight (default: 1)")
+    add("--call-timeout", type=float, help="seconds to wait for the model (default: 60)")
     add("--clusters", type=int, help="number of topics (default: 3)")
     add("--export", dest="export_format", choices=CHOICES["export_format"], help="export format (default: both)")
     add("--reports", choices=CHOICES["reports"], help="Markdown files (default), only a table of lines, or none")
     add("--database", help="catalog database in which to register the tables")
-    add("--run-id", help="the run to restart (default: the latest)")
     return parser
 
 

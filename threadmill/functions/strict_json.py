@@ -1,6 +1,6 @@
 """Strict, type-aware JSON on top of ``from_json``.
 
-Exports and model replies are loosely typed, and neither of Spark's parsers reads them faithfully. ``from_json``
+Staged rows and model replies are loosely typed, and neither of Spark's parsers reads them faithfully. ``from_json``
 ignores trailing text and cannot tell ``12`` from ``"12"``; ``parse_json`` sorts keys and refuses repeated ones.
 
 :func:`parse` therefore marks every scalar before parsing: the string ``"12"`` becomes ``"~12"`` and the number ``12``
@@ -32,18 +32,6 @@ def parse(text: Column) -> Column:
     return bind(values, lambda pair: F.when(F.get(pair, 1) == "0", F.coalesce(pair[0], F.lit("null"))))
 
 
-def parse_items(text: Column) -> Column:
-    """Like :func:`parse`, but in the same pass take an array apart. Any other value becomes an array of one."""
-    is_list = text.rlike(r"\A\s*\[")
-    opening, closing = F.when(is_list, "[").otherwise("[["), F.when(is_list, ",[0]]").otherwise("],[0]]")
-    lists = F.from_json(F.concat(opening, _marked(text), closing), "array<array<string>>", _OPTIONS)
-
-    def items(pair: Column) -> Column:
-        return F.when((F.get(pair, 1) == F.lit(["0"])) & (is_list | (F.size(F.get(pair, 0)) == 1)), pair[0])
-
-    return bind(lists, items)
-
-
 def is_object(value: Column) -> Column:
     return value.startswith("{").eqNullSafe(True)
 
@@ -95,12 +83,6 @@ def numeral(value: Column) -> Column:
     return F.when(value.rlike(rf"\A(?:{_NUMBER}~|~[+-]?\d+(?:\.\d+)?)\z"), F.replace(value, F.lit("~")))
 
 
-def as_identifier(value: Column) -> Column:
-    """A non-empty string, or the digits of an integer."""
-    text = F.when(value.startswith("~"), F.when(value != "~", F.substr(value, F.lit(2))))
-    return text.when(value.rlike(r"\A-?\d+~"), F.substring_index(value, "~", 1))
-
-
 def as_text(value: Column) -> Column:
     """A string as it is, and anything else as compact JSON with its key order and number spellings."""
     nested = F.when(is_object(value) | is_array(value), F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3$4"))

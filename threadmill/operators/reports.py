@@ -15,6 +15,8 @@ from threadmill.scratch import materialize
 INDEX_PATH = "INDEX.md"
 CLUSTERS_PATH = "clusters.md"
 METRICS_PATH = "metrics.md"
+# The path at the end of a line of the index.
+LINK_TARGET = r"\((convos/[^()]*)\)\z"
 
 
 def conversation_path(conversation_id: Column) -> Column:
@@ -87,6 +89,20 @@ def metrics_report(events: DataFrame, variables: DataFrame) -> DataFrame:
     return numbered.select(F.lit(METRICS_PATH).alias("path"), F.col("line_no").cast("bigint"), "line")
 
 
+def reported_counts(lines: DataFrame) -> DataFrame:
+    """What stored report ``lines`` say about each conversation's ``path``: its three counts and its ``index_pos``."""
+    line = F.col("line")
+
+    def stated(name: str) -> Column:
+        number = F.regexp_extract(line, rf"\A{name.title()}s: (\d+)\z", 1).try_cast("bigint")
+        return F.min_by(number, F.when(number.isNotNull(), F.col("line_no"))).alias(f"{name}_count")
+
+    counts = lines.groupBy("path").agg(*map(stated, ("message", "event", "variable")))
+    links = lines.where((F.col("path") == INDEX_PATH) & line.rlike(LINK_TARGET))
+    links = links.select(F.regexp_extract(line, LINK_TARGET, 1).alias("path"), "line_no")
+    return counts.join(OrderedGroups(links, (), ["line_no"]).numbered("index_pos").drop("line_no"), "path")
+
+
 def _listing(path: str, heading: list[str], entries: OrderedGroups, entry: list[Column | str]) -> DataFrame:
     """A report made of a heading and the same few lines for each of ``entries``."""
     head = entries.rows.sparkSession.range(1, numPartitions=1).select(F.inline(_numbered(F.lit(0), heading)))

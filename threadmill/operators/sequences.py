@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import once
 from threadmill.operators.ordering import OrderedGroups
-from threadmill.operators.skew import splittable
+from threadmill.operators.skew import salted_join
 from threadmill.schemas import MESSAGE_ORDER, SIGNAL_ORDER
 from threadmill.scratch import materialize
 from threadmill.sources.rules import Rule
@@ -120,9 +120,9 @@ def unsettled_events(events: DataFrame) -> DataFrame:
     """
     succeeded, position = is_success(F.col("event_type"), F.col("label")), F.struct(*MESSAGE_ORDER)
     latest = events.where(succeeded).groupBy("conversation_id").agg(F.max(position).alias("latest_success"))
+    relevant = events.where(succeeded | (F.col("event_type") == "blocker"))
     return (
-        events.where(succeeded | (F.col("event_type") == "blocker"))
-        .join(splittable(latest), "conversation_id", "left")
+        salted_join(relevant, latest, "conversation_id", MESSAGE_ORDER, "left")
         .where(F.col("latest_success").isNull() | (position >= F.col("latest_success")))
         .drop("latest_success")
     )

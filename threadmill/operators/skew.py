@@ -67,12 +67,3 @@ def salted_join(
     salted = rows.withColumn("salt", F.pmod(F.hash(*salt_by), last_part + 1))
     repeated = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), last_part)))
     return salted.join(repeated, [key, "salt"], how).drop("salt")
-
-
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join back to the rows of its keys, where sampling them first would cost too much.
-
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. An aggregate is already
-    partitioned by its key, gets no shuffle of its own and so rules that out. Rebalancing forgets the partitioning.
-    """
-    return per_key.hint("rebalance")

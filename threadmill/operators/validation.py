@@ -48,11 +48,26 @@ def check_staged_rows(staged: DataFrame, tables: dict[str, Table] = TABLES) -> D
 
 
 def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
-    """The valid rows offered to ``table``, with its column types and their ``row_id``."""
+    """The valid rows offered to ``table``, with its column types and their ``row_id``. See :func:`clamped_rows`."""
     valid = checked.where((F.col("table_name") == table.name) & F.col("is_valid"))
     return valid.select("row_id", *(_typed(F.col("values")[f.name], f).alias(f.name) for f in table.fields))
 
 
+def clamped_rows(checked: DataFrame) -> DataFrame:
+    """The valid rows with an integer beyond 64 bits, which is stored as the nearest one that is not."""
+
+    def too_large(value: Column) -> Column:
+        return js.numeral(value).isNotNull() & js.numeral(value).try_cast("decimal(38,0)").try_cast("bigint").isNull()
+
+    is_clamped = F.lit(False)
+    for table in TABLES.values():
+        for field in (field for field in table.fields if field.kind in ("integer", "offsets")):
+            value = F.col("values")[field.name]
+            integers = F.array(value) if field.kind == "integer" else F.map_values(js.members(value))
+            is_clamped |= (F.col("table_name") == table.name) & F.exists(integers, too_large)
+    return checked.where(F.col("is_valid") & is_clamped)
+
+
 def valid_staged_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The :func:`accepted_rows` of one table, without parsing the rows of the others."""
     own = staged.where(F.col("table_name") == table.name)

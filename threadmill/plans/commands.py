@@ -14,7 +14,7 @@ from threadmill.operators.inference import Model
 from threadmill.plans.options import RunOptions
 from threadmill.plans.run import MissingInputError, Run
 from threadmill.plans.stages import STAGES
-from threadmill.schemas import Table
+from threadmill.schemas import MESSAGES, Table
 from threadmill.scratch import scratch_scope
 from threadmill.sinks.store import Store
 
@@ -26,6 +26,7 @@ COMMANDS = {
     "predict": (("ingest", "extract"), ("predict",)),
     "report": (("ingest", "extract", "cluster"), ("report",)),
     "run": (("ingest",), ("extract", "cluster", "predict", "report", "manifest")),
+    "update": ((), ("ingest", "extract", "cluster", "predict", "report", "manifest")),
     "backfill": ((), ("backfill",)),
 }
 
@@ -39,13 +40,18 @@ def start(
 ) -> Run:
     """Run one of ``COMMANDS``: from the beginning if ``options`` has an input, otherwise from what is stored.
 
+    Every stage covers the whole output folder. After an ingest, only messages that have not been extracted yet are;
+    without one, extraction starts afresh. Clusters, predictions, exports and reports replace the earlier ones.
+
     With a ``model``, extraction asks it and uses the rules only where it fails. Nothing is written unless every table
     that the stages need either exists with the right schema or is about to be made.
     """
     preparation, own = COMMANDS[command]
     run = Run.create(spark, options, (*preparation, *own) if options.input else own, model)
-    if command == "ingest" and not options.input:
+    if "ingest" in own and not options.input:
         raise MissingInputError("There is no input to ingest.")
+    if command == "update":
+        run.require(MESSAGES)
     for path in filter(None, (options.input, options.rules, options.stop_words)):
         if not Folder(spark, path).exists():
             raise MissingInputError(f"{path} does not exist.")
@@ -53,7 +59,7 @@ def start(
     for stage in map(STAGES.get, run.stages):
         for table in stage.reads:
             if table not in made:
-                run.read(table)
+                run.require(table)
         made.update(stage.writes)
     run.record()
     return _finish(run, on_step)
@@ -62,12 +68,11 @@ def start(
 def restart(
     spark: SparkSession,
     output: str,
-    run_id: str | None = None,
     model: Model | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> Run:
-    """Finish a run, by default the latest, with its recorded options. Finished steps are not repeated."""
-    run = Run.load(Store(spark, output), run_id)
+    """Finish the latest run with its recorded options. Finished steps are not repeated."""
+    run = Run.load(Store(spark, output))
     if run is None:
         raise MissingInputError(f"There is no run to restart in {output}.")
     if run.uses_model and model is None and not run.store.replies.has(run.run_id):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.normalize import normalize_conversations
+from threadmill.operators.skew import salted_join
 from threadmill.schemas import MESSAGES
 from threadmill.scratch import materialize, scratch_scope
 from threadmill.sinks.keyed import KeyedTable, batch_name
@@ -61,14 +62,13 @@ def mirror_snapshots(store: Store, batch_no: int, lines: DataFrame) -> None:
 def _upsert_newer(table: KeyedTable, batch_no: int, messages: DataFrame, version: Sequence[str]) -> None:
     """Store each key's rows of its highest ``version``, unless the table has that version or a higher one.
 
-    Winners are found from keys and versions alone, so the text of the stored table is never read.
+    Winners are found from keys and versions alone, and only in the buckets of the batch's conversations.
     """
     arrived, columns = materialize(messages), [*table.key, *version]
-    rivals = table.history().join(arrived.select(*table.key).distinct(), table.key, "left_semi")
-    stored = rivals.select(*columns, F.lit(True).alias("is_stored"))
+    stored = table.read(near=arrived).select(*columns, F.lit(True).alias("is_stored"))
     offers = stored.union(arrived.select(*columns, F.lit(False)))
     precedence = F.struct(F.struct(*version).alias("version"), "is_stored")
     best = offers.groupBy(*table.key).agg(F.max(precedence).alias("best"))
-    winners = best.where(~F.col("best.is_stored")).select(*table.key, "best.version")
-    versioned = arrived.withColumn("version", F.struct(*version))
-    table.upsert(batch_no, versioned.join(winners, [*table.key, "version"], "left_semi").drop("version"))
+    winners = best.where(~F.col("best.is_stored")).select(F.struct(*table.key, "best.version").alias("offer"))
+    offered = arrived.withColumn("offer", F.struct(*table.key, F.struct(*version).alias("version")))
+    table.upsert(batch_no, salted_join(offered, winners, "offer", ["order_index"], "left_semi").drop("offer"))

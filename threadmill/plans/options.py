@@ -6,7 +6,7 @@ import os
 from dataclasses import dataclass
 
 from threadmill.operators.chunking import DEFAULT_CHUNK_CHARS
-from threadmill.operators.inference import DEFAULT_MODEL_NAME
+from threadmill.operators.inference import CALL_TIMEOUT_SECONDS, DEFAULT_MODEL_NAME
 from threadmill.operators.topics import DEFAULT_CLUSTERS
 from threadmill.sinks.store import EXPORT_FORMATS
 from threadmill.sources.files import INPUT_FORMATS
@@ -36,6 +36,8 @@ class RunOptions:
         stop_words: A list of words to keep out of topics. The default is Spark's English list.
         model_name: The name passed to the language model, if one is used.
         chunk_chars: The size of the chunks sent to that model; 0 sends whole conversations.
+        concurrent_calls: How many calls to the model each task has in flight.
+        call_timeout: The seconds after which a call counts as failed.
         clusters: The number of topics.
         export_format: ``parquet``, ``json``, ``both`` or ``none``.
         reports: ``files`` (Markdown files and a table of their lines), ``table`` (only the table) or ``none``.
@@ -53,6 +55,8 @@ class RunOptions:
     stop_words: str | None = None
     model_name: str = DEFAULT_MODEL_NAME
     chunk_chars: int = DEFAULT_CHUNK_CHARS
+    concurrent_calls: int = 1
+    call_timeout: float = CALL_TIMEOUT_SECONDS
     clusters: int = DEFAULT_CLUSTERS
     export_format: str = "both"
     reports: str = "files"
@@ -68,5 +72,5 @@ class RunOptions:
             raise ValueError(f"Spark would read the output folder {self.output!r} back as a glob pattern.")
         if self.input and self.messages:
             raise ValueError("Give either an input to ingest or stored messages, not both.")
-        if self.clusters < 1:
-            raise ValueError("There must be at least one cluster.")
+        if min(self.clusters, self.concurrent_calls, self.call_timeout) <= 0:
+            raise ValueError("The numbers of clusters and concurrent calls and the call timeout must be positive.")

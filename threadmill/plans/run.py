@@ -17,7 +17,7 @@ from threadmill.operators.inference import Model
 from threadmill.operators.normalize import with_content_measures
 from threadmill.operators.validation import SchemaError, require_columns
 from threadmill.plans.options import PATH_OPTIONS, RunOptions
-from threadmill.schemas import MESSAGE_ORDER, MESSAGES, TABLES, Table
+from threadmill.schemas import EVENTS, MESSAGE_ORDER, MESSAGES, TABLES, VARIABLES, Table
 from threadmill.sinks.store import Store
 from threadmill.sources.labels import labels_beside
 from threadmill.sources.rules import Rule, format_rule_file, parse_rule_file, read_rules
@@ -25,6 +25,10 @@ from threadmill.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
+# What the names of the batches of events and variables that a streaming job wrote begin with.
+STREAMED_SIGNALS = "extract-"
+
+_RECORDED = ("stages", "earlier", "outside_messages", "labels_path", "uses_model", "covers", "replaces")
 _RUNS = "meta/runs"
 _RECORD = "record.json"
 _RULES = "rules.yaml"
@@ -36,38 +40,51 @@ class MissingInputError(RuntimeError):
 
 @dataclass
 class Run:
-    """One execution of some ``stages``. Everything that it appends goes into a batch named ``run_id``.
+    """One execution of some ``stages`` on a whole store. Everything that it appends goes into a batch named ``run_id``.
 
-    ``inherited`` maps the tables that it takes over from earlier runs to their paths. ``on_step`` is called with the
-    name of each step once that step is safely stored, possibly from several threads.
+    ``earlier`` lists each table's batches from before the run; the path of ``outside_messages`` counts as one more
+    batch of messages. ``covers`` are the message batches that this run's events and variables come from, and
+    ``replaces`` the batches of each table that its own one stands in for. ``on_step`` is called with the name of each
+    step once that step is safely stored, possibly from several threads.
     """
 
     store: Store
     run_id: str
     options: RunOptions
     stages: Sequence[str]
-    inherited: dict[str, str]
+    earlier: dict[str, list[str]]
+    outside_messages: str | None
     labels_path: str | None
     uses_model: bool
+    covers: list[str] = field(default_factory=list)
+    replaces: dict[str, list[str]] = field(default_factory=dict)
     model: Model | None = None
     on_step: Callable[[str], None] | None = field(default=None, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, options: RunOptions, stages: Sequence[str], model: Model | None) -> Run:
-        """A new run. Without an input of its own, it builds on the latest run in the output folder."""
+        """A new run. Unless it is given its own, it keeps the labels and the outside messages of the run before."""
         paths = {name: Folder(spark, path).qualified() for name in PATH_OPTIONS if (path := getattr(options, name))}
         options = replace(options, **paths)
         store = Store(spark, options.output)
-        inherited, labels_path = {}, options.labels
-        if options.input:
-            labels_path = labels_path or labels_beside(spark, options.input)
-        elif (parent := cls.load(store)) and options.messages in (None, parent.location(MESSAGES)):
-            inherited = {name: path for name, table in TABLES.items() if (path := parent.location(table))}
-            labels_path = labels_path or parent.labels_path
-        elif options.messages:
-            inherited = {MESSAGES.name: options.messages}
+        outside, labels_path = options.messages, options.labels
+        if options.input and not labels_path and Folder(spark, beside := labels_beside(spark, options.input)).exists():
+            labels_path = beside
+        if before := cls.load(store):
+            outside, labels_path = outside or before.outside_messages, labels_path or before.labels_path
+        earlier = {name: store.table(table).batches() for name, table in TABLES.items()}
+        earlier[MESSAGES.name] += [outside] if outside else []
+
         run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
-        return cls(store, run_id, options, list(stages), inherited, labels_path, model is not None, model)
+        run = cls(store, run_id, options, list(stages), earlier, outside, labels_path, model is not None, model=model)
+        run.covers = earlier[MESSAGES.name] + [run_id] * ("ingest" in stages)
+        run.replaces = {name: list(run.producers(table)) for name, table in TABLES.items() if table is not MESSAGES}
+        # A new delivery is all that has to be extracted, if it is known which messages have been.
+        done = run.covered(EVENTS)
+        if options.input and done is not None and done == run.covered(VARIABLES) and done <= set(run.covers):
+            run.covers = [batch for batch in run.covers if batch not in done]
+            run.replaces |= {EVENTS.name: [], VARIABLES.name: []}
+        return run
 
     @classmethod
     def load(cls, store: Store, run_id: str | None = None) -> Run | None:
@@ -83,7 +100,7 @@ class Run:
         if {"extract", "backfill"} & set(self.stages):
             rules = read_rules(self.spark, self.options.rules, self.options.rule_pack)
             self.notes.write_text(_RULES, format_rule_file(rules))
-        recorded = {name: getattr(self, name) for name in ("stages", "inherited", "labels_path", "uses_model")}
+        recorded = {name: getattr(self, name) for name in _RECORDED}
         self.notes.write_text(_RECORD, json.dumps({"options": asdict(self.options), **recorded}, indent=2))
 
     @property
@@ -100,7 +117,7 @@ class Run:
 
     @property
     def reports_folder(self) -> str:
-        return self.store.folder / f"reports/{self.run_id}"
+        return self.store.folder / "reports"
 
     @property
     def models_folder(self) -> str:
@@ -116,44 +133,65 @@ class Run:
         if self.on_step:
             self.on_step(name)
 
-    def append(self, table: Table, rows: Callable[[], DataFrame], replaces: tuple[str, ...] = ()) -> None:
+    def append(self, table: Table, rows: Callable[[], DataFrame]) -> None:
         """The step that computes this run's rows of a table and stores them."""
 
         def work() -> None:
             if not self.has_stored(table):
-                self.store.append(table, self.run_id, rows(), replaces)
+                self.store.append(table, self.run_id, rows(), self.replaces.get(table.name, ()))
 
         self.step(table.name, work)
 
     def export(self, table: Table) -> None:
-        """The step that exports this run's stored rows of a table, if it stored any."""
+        """The step that exports a whole table, if this run changed it."""
         if self.has_stored(table):
-            stored = self.store.table(table).read([self.run_id])
-            self.step(f"{table.name}_export", lambda: self.store.export(table, stored, self.options.export_format))
+            rows = self.read(table)
+            self.step(f"{table.name}_export", lambda: self.store.export(table, rows, self.options.export_format))
 
     def has_stored(self, table: Table) -> bool:
         return self.store.table(table).has(self.run_id)
 
-    def location(self, table: Table) -> str | None:
-        """Where the rows of ``table`` that belong to this run's messages are, if they exist yet."""
-        if self.has_stored(table):
-            return self.store.table(table).path_of(self.run_id)
-        return self.inherited.get(table.name)
-
-    def read(self, table: Table) -> DataFrame:
-        """This run's rows of ``table``. Raises if they are missing or have the wrong schema."""
-        if self.has_stored(table):
-            return self.store.table(table).read([self.run_id])
-        path = self.inherited.get(table.name)
-        if path is None or not Folder(self.spark, path).exists():
-            raise MissingInputError(f"No {table.name} are stored in {path or self.options.output}.")
-        rows = self.spark.read.parquet(path)
+    def producers(self, table: Table) -> dict[str, Run | None]:
+        """The earlier batches that were derived from the messages, each with its run, or None if a stream wrote it."""
+        runs = {batch: Run.load(self.store, batch) for batch in self.earlier[table.name]}
+        return {batch: run for batch, run in runs.items() if run or batch.startswith(STREAMED_SIGNALS)}
+
+    def covered(self, table: Table) -> set[str] | None:
+        """The message batches that the earlier rows of a table come from. That is unknown if a stream wrote any."""
+        runs = self.producers(table).values()
+        if not all(runs):
+            return None
+        return set().union(*(run.covers if table in (EVENTS, VARIABLES) else run.batches(MESSAGES) for run in runs))
+
+    def require(self, table: Table) -> None:
+        """Raise unless ``table`` is stored, has the right schema and is up to date with the messages."""
+        if not self.earlier[table.name]:
+            raise MissingInputError(f"No {table.name} are stored in {self.options.output}.")
         if table is MESSAGES:
-            if missing := {"content", *MESSAGE_ORDER} - set(rows.columns):
-                raise SchemaError(f"The messages in {path} lack {', '.join(sorted(missing))}.")
-            rows = with_content_measures(rows)
-        require_columns(rows, table)
-        return rows
-
-    def messages_for_parsing(self) -> DataFrame:
-        return spread(self.read(MESSAGES))
+            self.read(table)
+        elif self.covered(table) not in (None, set(self.earlier[MESSAGES.name])):
+            raise MissingInputError(f"The {table.name} in {self.options.output} do not cover its current messages.")
+
+    def batches(self, table: Table) -> list[str]:
+        """The batches that make up a table, as far as this run has come."""
+        if not self.has_stored(table):
+            return self.earlier[table.name]
+        replaced = self.replaces.get(table.name, ())
+        return [*(batch for batch in self.earlier[table.name] if batch not in replaced), self.run_id]
+
+    def read(self, table: Table, batches: Sequence[str] | None = None) -> DataFrame:
+        """A whole table, or some of its batches."""
+        batches, path = self.batches(table) if batches is None else batches, self.outside_messages
+        stored = self.store.table(table).read([batch for batch in batches if batch != path])
+        if path not in batches:
+            return stored
+        if not Folder(self.spark, path).exists():
+            raise MissingInputError(f"No messages are stored in {path}.")
+        rows = self.spark.read.parquet(path)
+        if missing := {"content", *MESSAGE_ORDER} - set(rows.columns):
+            raise SchemaError(f"The messages in {path} lack {', '.join(sorted(missing))}.")
+        require_columns(rows := with_content_measures(rows), table)
+        return stored.unionByName(rows.select(stored.columns))
+
+    def messages_for_parsing(self, batches: Sequence[str] | None = None) -> DataFrame:
+        return spread(self.read(MESSAGES, batches))

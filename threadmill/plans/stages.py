@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cache, partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
-from threadmill.concurrency import together
+from threadmill.concurrency import background, together
 from threadmill.filesystem import Folder
 from threadmill.operators import extraction, replies, reports, topics
 from threadmill.operators.chunking import chunk_conversations
@@ -25,32 +26,34 @@ from threadmill.sinks.manifest import write_manifest
 from threadmill.sinks.reports import write_reports
 from threadmill.sources import exports, feed, files
 from threadmill.sources.labels import read_labels
-from threadmill.sources.rules import of_kind
+from threadmill.sources.rules import Rule, of_kind
 from threadmill.sources.stop_words import read_stop_words
 
 
 def ingest(run: Run) -> None:
     """Parse the input once, then store its messages and set aside what cannot be read."""
-    options, store = run.options, run.store
-    if options.input_kind == "lines":
-        conversations_of, failures_of, failure_log = feed.line_conversations, feed.rejected_lines, store.rejected_lines
-    else:
-        conversations_of, failures_of, failure_log = exports.file_conversations, exports.failed_files, store.errors
+    options, store, batch = run.options, run.store, f"{run.run_id}-ingest"
+    is_feed = options.input_kind == "lines"
 
     @cache
     def examined() -> DataFrame:
-        if options.input_kind == "lines":
+        if is_feed:
             return materialize(feed.examine_lines(feed.read_json_lines(run.spark, options.input)))
         read = files.read_archive if options.input_kind == "archive" else files.read_tree
         return materialize(exports.examine_files(read(run.spark, options.input), options.input_format))
 
-    def store_messages() -> None:
-        if not run.has_stored(MESSAGES):
-            with exports.warning_of_empty(conversations_of(examined())) as conversations:
-                store.append(MESSAGES, run.run_id, normalize_conversations(conversations))
+    def log_faults() -> None:
+        if is_feed:
+            store.rejected_lines.append(batch, feed.rejected_lines(examined()))
+            return
+        with background(run.spark) as start:
+            start(partial(store.errors.append, batch, exports.failed_files(examined())))
+            start(partial(store.diagnostics.append, batch, exports.diagnostics(examined())))
+            exports.warn_of_empty(exports.diagnostics(examined()))
 
-    run.step(MESSAGES.name, store_messages)
-    run.step("ingest_errors", lambda: failure_log.append(f"{run.run_id}-ingest", failures_of(examined())))
+    conversations_of = feed.line_conversations if is_feed else exports.file_conversations
+    run.append(MESSAGES, lambda: normalize_conversations(conversations_of(examined())))
+    run.step("ingest_errors", log_faults)
 
 
 def extract(run: Run) -> None:
@@ -60,7 +63,7 @@ def extract(run: Run) -> None:
 
     @cache
     def signals() -> DataFrame:
-        messages = run.messages_for_parsing()
+        messages = run.messages_for_parsing(run.covers)
         if run.uses_model:
             return materialize(replies.signals_with_fallback(_answers(run), messages, run.rules))
         return materialize(extraction.rule_signals(messages, run.rules))
@@ -70,19 +73,22 @@ def extract(run: Run) -> None:
 
 
 def backfill(run: Run) -> None:
-    """Bring stored variables up to date with changed rules, running only the rules that changed."""
-    stale_batch = run.inherited[VARIABLES.name].rpartition("batch=")[2]
-    producer = Run.load(run.store, stale_batch)
-    if producer.uses_model:
-        raise MissingInputError("The stored variables came from a language model, so there are no rules to compare.")
-    if of_kind(producer.rules, "variable") == of_kind(run.rules, "variable"):
+    """Bring the variables of all messages up to date with changed rules, running only the rules that changed."""
+    producers = [producer for producer in run.producers(VARIABLES).values() if producer]
+    if any(producer.uses_model for producer in producers):
+        raise MissingInputError("Stored variables came from a language model, so there are no rules to compare.")
+    producers = [producer for producer in producers if set(producer.covers) <= set(run.covers)]
+    uncovered = sorted(set(run.covers).difference(*(producer.covers for producer in producers)))
+    wanted = of_kind(run.rules, "variable")
+    if not uncovered and all(of_kind(producer.rules, "variable") == wanted for producer in producers):
         return
 
-    def rows() -> DataFrame:
-        stale, messages = producer.read(VARIABLES), run.messages_for_parsing()
-        return extraction.backfill_variables(stale, messages, producer.rules, run.rules)
+    def updated(variable_batches: list[str], message_batches: list[str], old_rules: list[Rule]) -> DataFrame:
+        stale, messages = run.read(VARIABLES, variable_batches), run.messages_for_parsing(message_batches)
+        return extraction.backfill_variables(stale, messages, old_rules, run.rules)
 
-    run.append(VARIABLES, rows, replaces=(stale_batch,))
+    parts = [([producer.run_id], producer.covers, producer.rules) for producer in producers] + [([], uncovered, [])]
+    run.append(VARIABLES, lambda: reduce(DataFrame.unionByName, starmap(updated, parts)))
 
 
 def cluster(run: Run) -> None:
@@ -149,8 +155,9 @@ def _consult_model(run: Run) -> None:
     store, options = run.store, run.options
 
     def store_replies() -> None:
-        chunks = chunk_conversations(run.read(MESSAGES), options.chunk_chars)
-        store.replies.append(run.run_id, ask_model(chunks, run.model, options.model_name))
+        chunks = chunk_conversations(run.read(MESSAGES, run.covers), options.chunk_chars)
+        asked = ask_model(chunks, run.model, options.model_name, options.call_timeout, options.concurrent_calls)
+        store.replies.append(run.run_id, asked)
 
     run.step("replies", store_replies)
     answers = _answers(run)

@@ -17,10 +17,10 @@ from threadmill.sources.tables import InputTables
 def exported_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations in the JSON export files, with id, layout and size. Empty ones are left out with a warning."""
     files = InputTables(spark, folder).read_for_parsing("export_files").where(route(F.col("path")) == "export")
-    with exports.warning_of_empty(exports.file_conversations(exports.examine_files(files))) as conversations:
-        message_count = F.size("messages").cast("bigint")
-        sized = materialize(conversations.withColumn("message_count", message_count).drop("messages"))
-    return sized.where(F.col("message_count") > 0)
+    examined = materialize(exports.examine_files(files))
+    exports.warn_of_empty(exports.diagnostics(examined))
+    sized = exports.file_conversations(examined).withColumn("message_count", F.size("messages").cast("bigint"))
+    return sized.where(F.col("message_count") > 0).drop("messages")
 
 
 def node_map_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.operators.extraction import to_signals
 from threadmill.operators.normalize import MESSAGE_COLUMNS
-from threadmill.operators.reports import CLUSTERS_PATH
+from threadmill.operators.reports import CLUSTERS_PATH, conversation_path, reported_counts
 from threadmill.operators.summary import conversation_overview
 from threadmill.plans import commands
 from threadmill.plans.options import RunOptions
 from threadmill.plans.run import Run
 from threadmill.schemas import CLUSTERS, EVENTS, MESSAGES, PREDICTIONS, TABLES, VARIABLES
-from threadmill.scratch import scratch_folder
-from threadmill.sinks.reports import read_reports
+from threadmill.scratch import materialize, scratch_folder
+from threadmill.sinks.reports import read_markdown, report_file
 from threadmill.sources.tables import ACTIVE_PACK, InputTables
 
 
@@ -44,6 +45,12 @@ def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
     return run.store.errors.read().select("stage", "file", "reason", "error")
 
 
+def ingest_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the export files, and return where each broken one breaks and which conversations have no messages."""
+    run = commands.start(spark, "ingest", replace(options_for(spark, folder), export_format="none"))
+    return run.store.diagnostics.read()
+
+
 def extract(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, apply the rules and return the stored events and variables as one list."""
     run = commands.start(spark, "extract", options_for(spark, folder))
@@ -61,8 +68,8 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest, extract, cluster and write all reports. Returns the lines of those that do not depend on clustering."""
-    lines = read_reports(spark, commands.start(spark, "report", options_for(spark, folder)).reports_folder)
+    """Ingest, extract, cluster and write all reports. Returns the Markdown of all but the cluster themes."""
+    lines = read_markdown(spark, commands.start(spark, "report", options_for(spark, folder)).reports_folder)
     return lines.where(lines["path"] != CLUSTERS_PATH)
 
 
@@ -77,5 +84,27 @@ def everything_from_stored_messages(spark: SparkSession, folder: str) -> DataFra
     return _overview(commands.start(spark, "run", replace(options_for(spark, folder), input=None, messages=messages)))
 
 
+def run_and_update(spark: SparkSession, options: RunOptions, later_input: str) -> DataFrame:
+    """A full run, then an update with a later delivery. Returns what the store and its reports then say.
+
+    There is a row per conversation, with the ``delivery`` that its messages came in: ``first``, ``second`` or ``both``.
+    """
+    first = commands.start(spark, "run", options)
+    second = commands.start(spark, "update", replace(options, input=later_input))
+    came_in = first.read(MESSAGES).select("conversation_id", F.lit("first").alias("delivery"))
+    came_in = came_in.union(second.read(MESSAGES, [second.run_id]).select("conversation_id", F.lit("second")))
+    delivery = F.when(F.min("delivery") == F.max("delivery"), F.min("delivery")).otherwise("both").alias("delivery")
+    current = ["cluster_label", "next_artifact", "next_blocker", "likelihood"]
+    reported = reported_counts(materialize(read_markdown(spark, second.reports_folder)))
+    return (
+        came_in.groupBy("conversation_id")
+        .agg(delivery)
+        .join(_overview(second).select("conversation_id", *current), "conversation_id")
+        .withColumn("path", report_file(conversation_path(F.col("conversation_id"))))
+        .join(reported, "path", "left")
+        .select("conversation_id", "delivery", *reported.columns[1:], *current)
+    )
+
+
 def _overview(run: Run) -> DataFrame:
     return conversation_overview(**{name: run.read(table) for name, table in TABLES.items()})

@@ -1,29 +1,33 @@
 """Write reports: as a table of lines that Spark can query, and as Markdown files that people can open."""
 
-from __future__ import annotations
-
-import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import Folder, open_in_task
+from threadmill.operators.reports import INDEX_PATH, LINK_TARGET
+from threadmill.sources.files import list_tree
+from threadmill.sources.lines import read_lines
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
-LINES_PER_FILE = 100_000
 
-_MAX_NAME_LENGTH = 240
+_LINES_PER_PIECE = 4096
+# The longest name that common file systems allow.
+_MAX_NAME_BYTES = 255
+_RENAMES_CHEAPLY = ("local", "hdfs")
 
 
-def write_reports(lines: DataFrame, folder: str, files: bool = True, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write the table ``<folder>/lines`` and, with ``files``, each report to ``<folder>/<path>``.
+def write_reports(lines: DataFrame, folder: str, files: bool = True) -> None:
+    """Write the table ``<folder>/lines`` and, with ``files``, each report whole to :func:`report_file` of its path.
 
-    A report longer than ``lines_per_file`` continues in ``<path>.000001`` and so on, each written by its own task.
+    A file has one writer. So that this has little to do, other tasks join the lines of a long report into pieces, which
+    it only copies out one at a time.
     """
     spark = lines.sparkSession
     lines.sortWithinPartitions("path", "line_no").write.mode("overwrite").parquet(f"{folder}/lines")
@@ -33,22 +37,33 @@ def write_reports(lines: DataFrame, folder: str, files: bool = True, lines_per_f
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = open_in_task(root_uri)
-        rows = (row for batch in batches for row in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)))
+        pieces = (piece for batch in batches for piece in zip(batch["file"].to_pylist(), batch["text"]))
         known_folders = set()
-        for (path, page), page_rows in groupby(rows, key=lambda row: row[:2]):
-            target = posixpath.join(root, report_file(path, page))
+        for file, own_pieces in groupby(pieces, key=lambda piece: piece[0]):
+            target = posixpath.join(root, file)
             if (parent := posixpath.dirname(target)) not in known_folders:
                 storage.create_dir(parent)
                 known_folders.add(parent)
-            # Written aside and then renamed, so that two attempts at one task cannot leave a torn file.
-            draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
+            # Two attempts at one task must not leave a torn file. An object store shows a file only once it is whole.
+            draft = posixpath.join(parent, f".{uuid.uuid4().hex}") if storage.type_name in _RENAMES_CHEAPLY else target
             with storage.open_output_stream(draft, compression=None) as stream:
-                stream.write("".join(f"{line}\n" for *_, line in page_rows).encode())
-            storage.move(draft, target)
+                stream.writelines(text.as_buffer() for _, text in own_pieces)
+            if draft != target:
+                storage.move(draft, target)
         yield from ()
 
-    pages = read_reports(spark, folder).withColumn("page", F.floor(F.col("line_no") / lines_per_file))
-    in_order = pages.repartition("path", "page").sortWithinPartitions("path", "line_no").select("path", "page", "line")
+    path, line = F.col("path"), F.col("line")
+    target = F.regexp_extract(line, LINK_TARGET, 1)
+    relinked = F.regexp_replace(line, F.lit(LINK_TARGET), F.concat(F.lit("("), report_file(target), F.lit(")")))
+    numbered = F.struct("line_no", F.when(path == INDEX_PATH, relinked).otherwise(line).alias("line"))
+    text = F.array_join(F.sort_array(F.collect_list(numbered))["line"], "\n")
+    pieces = (
+        read_reports(spark, folder)
+        .groupBy("path", F.floor(F.col("line_no") / _LINES_PER_PIECE).alias("piece"))
+        .agg(F.concat(F.when(F.col("piece") > 0, "\n").otherwise(""), text).alias("text"))
+        .withColumn("file", report_file(path))
+    )
+    in_order = pieces.repartition("file").sortWithinPartitions("file", "piece").select("file", "text")
     in_order.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
 
@@ -57,11 +72,17 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lines")
 
 
-def report_file(path: str, page: int = 0) -> str:
-    """The file that holds one page of a report. A name too long for a file system ends in a hash of the path."""
-    if posixpath.isabs(path) or ".." in path.split("/"):
-        raise ValueError(f"The report path {path!r} leaves the reports folder.")
-    parent, name = posixpath.split(path)
-    if len(name.encode()) > _MAX_NAME_LENGTH:
-        name = f"{name[:40]}~{hashlib.sha256(path.encode()).hexdigest()}.md"
-    return posixpath.join(parent, f"{name}.{page:06d}" if page else name)
+def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the Markdown files themselves. Here a line feed inside a value starts a new row too."""
+    listing = list_tree(spark, folder)
+    markdown = replace(listing, files=listing.files.where(F.col("path").endswith(".md")))
+    return read_lines(markdown, numbered_within=["path"]).drop("modified_at")
+
+
+def report_file(path: Column) -> Column:
+    """The file of a report: its path, or one ending in a hash of that if the name is too long for a file system."""
+    name = F.substring_index(path, "/", -1)
+    shortened = F.format_string("%s~%s.md", F.left(path, F.length(path) - F.length(name) + 40), F.sha2(path, 256))
+    refusal = F.raise_error(F.format_string("The report path '%s' leaves the reports folder.", path))
+    file = F.when(path.rlike(r"\A/|(\A|/)\.\.(/|\z)"), refusal)
+    return file.when(F.octet_length(name) > _MAX_NAME_BYTES, shortened).otherwise(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -18,8 +20,11 @@ from threadmill.schemas import EVENTS, MESSAGES, TABLES, VARIABLES, Table
 from threadmill.scratch import materialize, scratch_folder
 from threadmill.sinks.batches import JSON_OPTIONS, BatchTable
 from threadmill.sinks.keyed import KeyedTable
+from threadmill.sources.exports import DIAGNOSTIC_SCHEMA
 from threadmill.sources.feed import REJECTED_LINE_SCHEMA
 
+logger = logging.getLogger(__name__)
+
 ERROR_SCHEMA = "stage string, file string, conversation_id string, call_id bigint, reason string, error string"
 EXPORT_FORMATS = {"parquet": ("parquet",), "json": ("json",), "both": ("parquet", "json"), "none": ()}
 
@@ -53,6 +58,11 @@ class Store:
         """The JSON Lines log of failed files and failed model calls."""
         return BatchTable(self.spark, self.folder / "meta/errors", ERROR_SCHEMA, "json")
 
+    @property
+    def diagnostics(self) -> BatchTable:
+        """The JSON Lines log of where files are broken and which conversations have no messages."""
+        return BatchTable(self.spark, self.folder / "meta/diagnostics", DIAGNOSTIC_SCHEMA, "json")
+
     @property
     def replies(self) -> BatchTable:
         return BatchTable(self.spark, self.folder / "tables/replies", REPLY_SCHEMA)
@@ -73,7 +83,7 @@ class Store:
     def rejected_rows(self) -> BatchTable:
         return BatchTable(self.spark, self.folder / "quarantine/rows", validation.REJECTED_ROW_SCHEMA)
 
-    def append(self, table: Table, batch: str, rows: DataFrame, replaces: tuple[str, ...] = ()) -> None:
+    def append(self, table: Table, batch: str, rows: DataFrame, replaces: Sequence[str] = ()) -> None:
         """Validate ``rows`` and add them to ``table``, laid out for :meth:`lookup`.
 
         Each task sorts its own rows. Bucketing by conversation would need a shuffle and put a hot one in one bucket.
@@ -88,6 +98,9 @@ class Store:
             start(partial(self.rejected_rows.append, batch, validation.rejected_rows(checked)))
             for table in TABLES.values():
                 start(partial(self.append, table, batch, validation.accepted_rows(checked, table)))
+            clamped, example = validation.clamped_rows(checked).agg(F.count("*"), F.min("row_id")).first()
+        if clamped:
+            logger.warning("Clamped integers beyond 64 bits in %d rows, such as row %d.", clamped, example)
         return checked.select("row_id", "table_name", "is_valid", "bad_fields")
 
     def read(self, table: Table) -> DataFrame:

@@ -1,89 +1,104 @@
 """Parse chat exports and plain-text notes into conversations.
 
 A conversation is a row of ``source_file``, ``conversation_pos``, ``conversation_id``, ``layout`` and ``messages``,
-an array of raw messages in document order. Parsing is a projection: it needs no shuffle and no Python worker.
+an array of raw messages in document order. Every file is parsed once, in Arrow batches and without a shuffle.
 """
 
-from __future__ import annotations
-
+import json
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from threadmill.functions import strict_json as js
 from threadmill.functions import text
-from threadmill.functions.expressions import bind, built_once, constant, once
-from threadmill.sources.files import route
+from threadmill.sources import export_json
+from threadmill.sources.files import MAX_FILE_BYTES, route
 
 logger = logging.getLogger(__name__)
 
-# The declared export schema. Messages are parsed one by one, so a misshapen one cannot spoil its neighbours.
-CONVERSATION_SCHEMA = (
-    "id string, conversation_id string, mapping map<string,string>, messages array<string>, conversation array<string>"
+DIAGNOSTIC_SCHEMA = (
+    "file string, problem string, conversation_pos bigint, conversation_id string,"
+    " byte_offset bigint, line_no bigint, detail string"
 )
-CONTENT_SCHEMA = "parts array<string>"
-NODE_SCHEMA = (
-    "id string, message struct<id string, author struct<role string>, create_time string,"
-    f" content struct<{CONTENT_SCHEMA}>>"
+NO_MESSAGES = "no_messages"
+
+_ROWS_PER_BATCH = 256
+_NAMED_IN_WARNING = 20
+_EXAMINED = pa.schema(
+    {
+        "path": pa.string(),
+        "position": pa.int64(),
+        **export_json.CONVERSATION_FIELDS,
+        "note": pa.string(),
+        "reason": pa.string(),
+        "byte_offset": pa.int64(),
+        "line_no": pa.int64(),
+        "detail": pa.string(),
+    }
 )
-ENTRY_SCHEMA = "id string, message_id string, role string, author string, create_time string, content string"
-
-FAILURES = {
-    "unreadable": "The file could not be opened.",
-    "encoding": "The file is not valid UTF-8.",
-    "syntax": "The file is not exactly one JSON value.",
-    "shape": "The file holds neither a conversation object nor an array of them.",
-}
 
 
 def examine_files(files: DataFrame, input_format: str = "auto") -> DataFrame:
-    """Decode each file into a ``note`` or a ``document`` per conversation, or give the ``reason`` why it fails.
+    """Turn each file into a ``note``, a row per conversation, or the ``reason`` why it fails and the place where.
 
-    Every file has a row at ``position`` 0. Once these rows are stored, many tasks can share one large export.
+    Once these rows are stored, many tasks can share the cleaning of one large export.
     """
-    routed = files.withColumn("route", route(F.col("path"), input_format)).where(F.col("route") != "labels")
-    is_export, decoded, documents = F.col("route") == "export", F.col("decoded"), F.col("documents")
-    reason = (
-        F.when(F.col("unreadable"), "unreadable")
-        .when(F.col("undecodable"), "encoding")
-        .when(is_export & documents.isNull(), "syntax")
-        .when(~F.forall(documents, js.is_object), "shape")
-    )
-    parsed = routed.withColumn("decoded", F.try_validate_utf8(F.col("content").cast("string"))).select(
-        "path",
-        "route",
-        F.col("content").isNull().alias("unreadable"),
-        decoded.isNull().alias("undecodable"),
-        F.when(~is_export, decoded).alias("note"),
-        once(F.when(is_export, js.parse_items(decoded))).alias("documents"),
-    )
-    accepted = F.posexplode_outer(F.when(F.col("reason").isNull(), documents)).alias("position", "document")
-    return parsed.withColumn("reason", reason).select("path", "reason", "note", accepted).fillna({"position": 0})
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = (file.as_py() for file in batch.to_struct_array())
+            rows = ({"path": file["path"], **row} for file in files for row in _rows_of(file["content"], file["route"]))
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, _EXAMINED)
+
+    routed = files.select("path", "content", route(F.col("path"), input_format).alias("route"))
+    examined = routed.where(F.col("route") != "labels").mapInArrow(examine, from_arrow_schema(_EXAMINED))
+    return examined.withColumn("conversation_id", F.coalesce("conversation_id", text.file_stem(F.col("path"))))
 
 
 def failed_files(examined: DataFrame) -> DataFrame:
-    """An error-log row for each file that cannot be ingested."""
-    return examined.where(F.col("reason").isNotNull()).select(
-        F.lit("ingest").alias("stage"),
+    """An error-log row for each file that cannot be ingested, with the place and the cause of its fault."""
+    place = F.concat(F.lit("Line "), "line_no", F.lit(", byte "), "byte_offset", F.lit(":"))
+    error = F.concat_ws(" ", place, "detail").alias("error")
+    failed = examined.where(F.col("reason").isNotNull())
+    return failed.select(F.lit("ingest").alias("stage"), F.col("path").alias("file"), "reason", error)
+
+
+def diagnostics(examined: DataFrame) -> DataFrame:
+    """What a user could repair: each file that fails, and each conversation that has no messages."""
+    is_empty = F.array_size("messages.input_pos") == 0
+    return examined.where(F.col("reason").isNotNull() | is_empty).select(
         F.col("path").alias("file"),
-        "reason",
-        constant(FAILURES, "map<string,string>")[F.col("reason")].alias("error"),
+        F.coalesce("reason", F.lit(NO_MESSAGES)).alias("problem"),
+        F.col("position").alias("conversation_pos"),
+        F.when(is_empty, F.col("conversation_id")).alias("conversation_id"),
+        "byte_offset",
+        "line_no",
+        F.coalesce("detail", F.lit("The conversation has no messages.")).alias("detail"),
     )
 
 
+def warn_of_empty(found: DataFrame) -> None:
+    """Log how many of the :func:`diagnostics` are conversations without messages, and name the first ones."""
+    empty = found.where(F.col("problem") == NO_MESSAGES)
+    if first := empty.orderBy("file", "conversation_pos").take(_NAMED_IN_WARNING):
+        count = len(first) if len(first) < _NAMED_IN_WARNING else empty.count()
+        names = ", ".join(f"{row.conversation_id!r} in {row.file}" for row in first)
+        logger.warning("Skipped %d conversations without messages, starting with %s.", count, names)
+
+
 def file_conversations(examined: DataFrame) -> DataFrame:
     """The conversations of all good files. A note is a conversation of one message, named after its file."""
-    is_note = F.col("note").isNotNull()
-    documents = examined.where(is_note | F.col("document").isNotNull()).withColumnRenamed("path", "source_file")
-    return parse_documents(documents).select(
-        "source_file",
-        F.col("position").cast("bigint").alias("conversation_pos"),
+    return examined.where(F.col("reason").isNull()).select(
+        F.col("path").alias("source_file"),
+        F.col("position").alias("conversation_pos"),
         "conversation_id",
-        F.when(is_note, "text").otherwise(F.col("layout")).alias("layout"),
-        F.when(is_note, _note_messages(F.col("note"))).otherwise(F.col("messages")).alias("messages"),
+        "layout",
+        F.coalesce("messages", _note_messages(F.col("note"))).alias("messages"),
     )
 
 
@@ -98,82 +113,33 @@ def note_conversations(notes: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``document``, a marked JSON value, by its ``conversation_id``, ``layout`` and ``messages``."""
-    parsed = documents.withColumn("document", once(js.fields(F.col("document"), CONVERSATION_SCHEMA)))
-    return parsed.withColumns(_conversation_columns()).drop("document")
-
-
-@contextmanager
-def warning_of_empty(conversations: DataFrame) -> Iterator[DataFrame]:
-    """Count conversations without messages while the block runs its one job on them, and warn if there are any."""
-    seen = Observation()
-    yield conversations.withColumn("messages", once(F.col("messages"))).observe(
-        seen, F.count_if(F.size("messages") == 0).alias("empty")
-    )
-    if seen.get.get("empty"):
-        logger.warning("Skipped %d conversations without messages.", seen.get["empty"])
-
-
-@built_once
-def _conversation_columns() -> dict[str, Column]:
-    document = F.col("document")
-    has_nodes = F.size(document["mapping"]) > 0
-    nodes = F.map_values(js.last_key_wins(document["mapping"]))
-    entries = F.when(F.size(document["messages"]) > 0, document["messages"]).otherwise(document["conversation"])
-    messages = F.when(has_nodes, F.transform(nodes, _node_message)).otherwise(F.transform(entries, _entry_message))
-    names = js.as_identifier(document["id"]), js.as_identifier(document["conversation_id"])
-    return {
-        "conversation_id": F.coalesce(*names, text.file_stem(F.col("source_file"))),
-        "layout": F.when(has_nodes, "mapping").otherwise("list"),
-        "messages": F.filter(F.coalesce(messages, F.array()), lambda message: message["content"] != ""),
-    }
-
-
-def _node_message(node: Column, position: Column) -> Column:
-    def message_of(parsed: Column) -> Column:
-        message = parsed["message"]
-        return _raw_message(
-            position,
-            message_id=F.coalesce(js.as_identifier(message["id"]), js.as_identifier(parsed["id"])),
-            roles=[message["author"]["role"]],
-            content=text.strip(_joined_parts(message["content"])),
-            time=message["create_time"],
-        )
-
-    return bind(js.fields(node, NODE_SCHEMA), message_of)
-
-
-def _entry_message(entry: Column, position: Column) -> Column:
-    def message_of(parsed: Column) -> Column:
-        content = parsed["content"]
-        return _raw_message(
-            position,
-            message_id=F.coalesce(js.as_identifier(parsed["id"]), js.as_identifier(parsed["message_id"])),
-            roles=[parsed["role"], parsed["author"]],
-            content=F.coalesce(js.as_string(content), _joined_parts(js.fields(content, CONTENT_SCHEMA))),
-            time=parsed["create_time"],
-        )
-
-    return bind(js.fields(entry, ENTRY_SCHEMA), message_of)
+def _rows_of(content: bytes | None, parser: str) -> list[dict]:
+    if content is None:
+        return [{"reason": "unreadable", "detail": f"The file cannot be opened or has over {MAX_FILE_BYTES:,} bytes."}]
+    try:
+        decoded = content.decode()
+        if parser == "text":
+            return [{"position": 0, "layout": "text", "note": content}]
+        conversations, misfits = [], []
+        for position, value in export_json.items(decoded):
+            if type(value) is dict:
+                conversations.append({"position": position or 0, **export_json.conversation(value)})
+            elif not misfits:
+                detail = "The file holds" if position is None else f"Element {position} of the array is"
+                misfits.append({"reason": "shape", "position": position, "detail": f"{detail} no conversation object."})
+        return misfits or conversations
+    except UnicodeDecodeError as error:
+        return _fault("encoding", content[: error.start], f"Not UTF-8: {error.reason}.")
+    except json.JSONDecodeError as error:
+        return _fault("syntax", decoded[: error.pos].encode(), f"{error.msg.removesuffix(' at')} here.")
+    except RecursionError:
+        return _fault("syntax", b"", "The values are nested too deeply.")
+
+
+def _fault(reason: str, before: bytes, detail: str) -> list[dict]:
+    return [{"reason": reason, "byte_offset": len(before), "line_no": 1 + before.count(b"\n"), "detail": detail}]
 
 
 def _note_messages(note: Column) -> Column:
-    absent = F.lit(None).cast("string")
-    content = text.unify_line_breaks(note)
-    return F.array(_raw_message(F.lit(0), message_id=absent, roles=[], content=content, time=absent))
-
-
-def _joined_parts(content: Column) -> Column:
-    return F.array_join(F.transform(content["parts"], js.as_text), "\n")
-
-
-def _raw_message(position: Column, message_id: Column, roles: list[Column], content: Column, time: Column) -> Column:
-    return F.struct(
-        position.cast("bigint").alias("input_pos"),
-        message_id.alias("message_id"),
-        text.first_non_empty(*map(js.as_string, roles), F.lit("user")).alias("role"),
-        content.alias("content"),
-        js.as_number(time).alias("time_number"),
-        js.as_string(time).alias("time_text"),
-    )
+    message = F.struct(F.lit(0), F.lit(None), F.lit("user"), text.unify_line_breaks(note), F.lit(None), F.lit(None))
+    return F.array(message.cast(from_arrow_type(export_json.MESSAGE)))

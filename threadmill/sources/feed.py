@@ -3,37 +3,33 @@
 A feed is a DataFrame of ``line_id``, ``source_file``, ``exported_at`` and ``payload``.
 """
 
-from __future__ import annotations
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from threadmill.functions import strict_json as js
 from threadmill.functions.expressions import once
-from threadmill.operators.ordering import OrderedGroups
-from threadmill.scratch import materialize
-from threadmill.sources.exports import parse_documents
-from threadmill.sources.files import path_below
+from threadmill.functions.text import file_stem
+from threadmill.sources import export_json
+from threadmill.sources.files import list_tree
+from threadmill.sources.lines import read_lines
 
 REJECTED_LINE_SCHEMA = "line_id bigint, source_file string, reason string, payload string"
 
+_PARSED = pa.struct({**export_json.CONVERSATION_FIELDS, "reason": pa.string()})
+
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON Lines file of any size, or a folder of them, as a feed. Lines are numbered by file and position."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        path_below(spark, path).alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("value").alias("payload"),
+    """A JSON Lines file of any size, or a folder of them, as a feed. Lines are numbered by file and position.
+
+    A byte order mark before a line and a carriage return after it are no part of its payload.
+    """
+    return read_lines(list_tree(spark, path)).select(
+        F.col("line_no").alias("line_id"),
+        F.col("path").alias("source_file"),
+        F.col("modified_at").alias("exported_at"),
+        F.rtrim(F.ltrim("line", F.lit("\ufeff")), F.lit("\r")).alias("payload"),
     )
-    # The reading order is fixed in a table first. Then only one row per split has to be sorted, and no text.
-    lines, split = materialize(lines), ["source_file", "split_start"]
-    splits = materialize(lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("read_order").alias("first")))
-    offsets = OrderedGroups(splits, (), split).scan(sum_before={"lines_before": F.col("lines")})
-    line_id = F.col("lines_before") + F.col("read_order") - F.col("first")
-    numbered = lines.join(materialize(offsets), split)
-    return numbered.select(line_id.alias("line_id"), "source_file", "exported_at", "payload")
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
@@ -42,19 +38,30 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 def examine_lines(feed: DataFrame) -> DataFrame:
-    """Parse each ``payload`` into a ``document``. The payload itself is kept only where that is no object."""
-    parsed = feed.withColumn("document", once(js.parse(F.col("payload"))))
-    return parsed.withColumn("payload", F.when(~js.is_object(F.col("document")), F.col("payload")))
+    """Parse each ``payload`` into a conversation. Only payloads that fail, for some ``reason``, are kept."""
+    parsed = once(F.arrow_udf(_parse_lines, from_arrow_type(_PARSED))(F.col("payload").cast("binary")))
+    examined = feed.withColumn("parsed", parsed).select(*feed.columns, "parsed.*")
+    return examined.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def line_conversations(examined: DataFrame) -> DataFrame:
     """The conversation of each line that is a JSON object. Its position is its ``line_id``."""
-    objects = examined.where(js.is_object(F.col("document"))).drop("payload")
-    return parse_documents(objects.withColumn("conversation_pos", F.col("line_id")))
+    name = F.coalesce("conversation_id", file_stem(F.col("source_file")))
+    objects = examined.where(F.col("reason").isNull()).drop("payload", "reason")
+    return objects.withColumns({"conversation_id": name, "conversation_pos": F.col("line_id")})
 
 
 def rejected_lines(examined: DataFrame) -> DataFrame:
     """The lines that are not JSON objects, kept whole so that they can be repaired and sent again."""
-    reason = F.when(F.col("document").isNull(), "syntax").otherwise("shape")
-    rejected = examined.where(~js.is_object(F.col("document")))
-    return rejected.select("line_id", "source_file", reason.alias("reason"), "payload")
+    return examined.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "payload")
+
+
+def _parse_lines(payloads: pa.Array) -> pa.Array:
+    def parsed(payload: bytes | None) -> dict:
+        try:
+            value = export_json.parse((payload or b"").decode())
+            return export_json.conversation(value) if type(value) is dict else {"reason": "shape"}
+        except (ValueError, RecursionError):
+            return {"reason": "syntax"}
+
+    return pa.array((parsed(payload.as_py()) for payload in payloads), _PARSED)

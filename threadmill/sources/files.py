@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -21,51 +21,65 @@ from threadmill.sources.tables import INPUT_SCHEMAS, spread
 FILE_SCHEMA = INPUT_SCHEMAS["export_files"]
 INPUT_FORMATS = ("auto", "export", "text")
 
-_ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64())])
+# A file is one row, and a row cannot reach 2 GB. Larger exports have to come as JSON Lines.
+MAX_FILE_BYTES = 1 << 30
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 16 << 20
+
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
 _FILE = pa.schema([("path", pa.string()), ("content", pa.binary())])
-_BYTES_PER_TASK = 128 << 20
-_BYTES_PER_BATCH = 16 << 20
 _OPEN_COST_BYTES = 64 << 10
 
 
+@dataclass(frozen=True)
+class Listing:
+    """``files`` has the ``path`` below ``root_uri``, ``size`` and ``modified_at``. It is work for ``tasks`` tasks."""
+
+    files: DataFrame
+    root_uri: str
+    tasks: int
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Files that were packed into a Parquet table, which is the cheap way to keep millions of small ones."""
     return spread(spark.read.schema(FILE_SCHEMA).parquet(path))
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` with its relative path, or ``root`` itself if it is a file.
+    """Every file below ``root`` with its relative path, or ``root`` itself if it is a file."""
+    return read_listed(list_tree(spark, root))
+
+
+def list_tree(spark: SparkSession, root: str) -> Listing:
+    """The files below ``root``, or ``root`` itself if it is a file.
 
-    Spark's ``binaryFile`` source drops empty and hidden files and keeps the whole listing in one process. Here tasks
-    list the tree one level at a time, and the files are then dealt out evenly. An unreadable file has null content.
+    Spark's file sources drop empty and hidden files and keep the whole listing in one process. Here tasks list the tree
+    one level at a time.
     """
-    folder = Folder(spark, root)
+    folder, cores = Folder(spark, root), spark.sparkContext.defaultParallelism
     if not folder.exists():
         raise FileNotFoundError(f"The input {root} does not exist.")
+    root_uri, top = folder.uri(), ""
     if folder.is_file():
-        single = constant_rows(spark, [{"path": posixpath.basename(folder.path)}], "path string")
-        return _read_contents(single, posixpath.dirname(folder.uri()))
+        root_uri, top = posixpath.dirname(root_uri), posixpath.basename(folder.path)
 
-    cores = spark.sparkContext.defaultParallelism
-    folders, paths, work = constant_rows(spark, [{"path": ""}], "path string"), None, 0
+    folders, files, work = constant_rows(spark, [{"path": top}], "path string"), None, 0
     while True:
         seen = Observation()
         totals = F.count_if("is_folder").alias("folders"), F.sum(F.col("size") + _OPEN_COST_BYTES).alias("work")
-        level = materialize(_list_folders(folders, folder.uri()).observe(seen, *totals))
-        files = level.where(~F.col("is_folder")).select("path")
-        paths, work = files if paths is None else paths.union(files), work + (seen.get["work"] or 0)
+        level = materialize(_list_folders(folders, root_uri).observe(seen, *totals))
+        found = level.where(~F.col("is_folder")).drop("is_folder")
+        files, work = found if files is None else files.union(found), work + (seen.get["work"] or 0)
         if not seen.get["folders"]:
-            return _read_contents(paths.repartition(max(cores, work // _BYTES_PER_TASK), "path"), folder.uri())
+            return Listing(files, root_uri, max(cores, work // BYTES_PER_TASK))
         folders = level.where("is_folder").select("path").repartition(min(cores, seen.get["folders"]), "path")
 
 
-def path_below(spark: SparkSession, root: str) -> Column:
-    """In a scan of ``root`` by one of Spark's file sources, the path of each row's file relative to ``root``."""
-    folder = Folder(spark, root)
-    root_path = unquote(urlsplit(folder.uri()).path)
-    prefix = posixpath.join(posixpath.dirname(root_path) if folder.is_file() else root_path or "/", "")
-    file_path = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
-    return F.substr(F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))), F.lit(len(prefix) + 1))
+def read_listed(listing: Listing) -> DataFrame:
+    """The listed files, dealt out evenly. One that is unreadable or larger than ``MAX_FILE_BYTES`` has null content."""
+    return _read_contents(listing.files.select("path").repartition(listing.tasks, "path"), listing.root_uri)
 
 
 def route(path: Column, input_format: str = "auto") -> Column:
@@ -95,14 +109,20 @@ def _list_folders(folders: DataFrame, root_uri: str) -> DataFrame:
         storage, root = open_in_task(root_uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
+                own = storage.get_file_info(posixpath.join(root, folder).removesuffix("/"))
                 entries = [
-                    {"path": posixpath.join(folder, info.base_name), "is_folder": not info.is_file, "size": info.size}
-                    for info in storage.get_file_info(FileSelector(posixpath.join(root, folder)))
+                    {
+                        "path": posixpath.relpath(info.path, root),
+                        "is_folder": not info.is_file,
+                        "size": info.size,
+                        "modified_at": info.mtime,
+                    }
+                    for info in ([own] if own.is_file else storage.get_file_info(FileSelector(own.path)))
                     if info.type in (FileType.File, FileType.Directory)
                 ]
                 yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
-    return folders.mapInArrow(list_entries, "path string, is_folder boolean, size bigint")
+    return folders.mapInArrow(list_entries, "path string, is_folder boolean, size bigint, modified_at timestamp")
 
 
 def _read_contents(paths: DataFrame, root_uri: str) -> DataFrame:
@@ -112,12 +132,12 @@ def _read_contents(paths: DataFrame, root_uri: str) -> DataFrame:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             try:
                 with storage.open_input_file(posixpath.join(root, path)) as stream:
-                    content = stream.read()
+                    content = stream.read() if stream.size() <= MAX_FILE_BYTES else None
             except (FileNotFoundError, PermissionError):
                 content = None
             files.append({"path": path, "content": content})
             size += len(content or b"") + len(path)
-            if size >= _BYTES_PER_BATCH:
+            if size >= BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(files, _FILE)
                 files, size = [], 0
         yield pa.RecordBatch.from_pylist(files, _FILE)

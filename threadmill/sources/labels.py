@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from threadmill.filesystem import Folder
 from threadmill.functions.expressions import constant_rows
 
+logger = logging.getLogger(__name__)
+
 LABELS_FILE = "labels.json"
 LABEL_COLUMNS = ("next_artifact", "next_blocker", "completion")
 LABEL_SCHEMA = "conversation_id string, next_artifact string, next_blocker string, completion bigint"
@@ -26,7 +29,11 @@ def read_labels(spark: SparkSession, path: str | None) -> DataFrame:
     records = spark.read.schema(_JSON_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
     written = F.col("completion")
     completion = F.coalesce(written.try_cast("double"), written.try_cast("boolean").cast("double"))
-    return records.withColumn("completion", completion.try_cast("bigint"))
+    completion = F.when(completion.isin(0, 1), completion.cast("bigint"))
+    count, example = records.where(written.isNotNull() & completion.isNull()).agg(F.count("*"), F.min(written)).first()
+    if count:
+        logger.warning("Ignored %d completion labels in %s that are neither 0 nor 1, such as %r.", count, path, example)
+    return records.withColumn("completion", completion)
 
 
 def labels_beside(spark: SparkSession, input_path: str) -> str:

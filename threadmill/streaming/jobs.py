@@ -12,12 +12,14 @@ With ``interval`` (such as ``"1 minute"``) a job runs until it is stopped; witho
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from threadmill.concurrency import background
 from threadmill.functions.expressions import once, row_id
@@ -25,18 +27,19 @@ from threadmill.functions.times import utc_day
 from threadmill.operators import extraction, sequences
 from threadmill.operators.features import FEATURE_SCHEMA, features_from_rules
 from threadmill.operators.normalize import normalize_conversations
-from threadmill.operators.skew import splittable
 from threadmill.plans.feeds import mirror_snapshots
-from threadmill.schemas import EVENTS, MESSAGES, VARIABLES
+from threadmill.plans.run import STREAMED_SIGNALS
+from threadmill.schemas import EVENTS, MESSAGES, SIGNAL_ORDER, VARIABLES
 from threadmill.scratch import materialize, scratch_scope
 from threadmill.sinks.keyed import KeyedTable, batch_name
 from threadmill.sinks.store import Store
 from threadmill.sources import exports
+from threadmill.sources.files import list_tree, read_listed
 from threadmill.sources.rules import Rule, of_kind
 
 _UNSETTLED_SCHEMA = (
     "conversation_id string, event_type string, label string, created_at timestamp,"
-    " source_file string, conversation_pos bigint, order_index bigint, rule_pos bigint"
+    " source_file string, conversation_pos bigint, order_index bigint, rule_pos bigint, arrived_in bigint"
 )
 
 
@@ -44,29 +47,36 @@ def ingest_exports(
     files: DataFrame, store: Store, input_format: str = "auto", interval: str | None = None
 ) -> StreamingQuery:
     """Append the messages of arriving files and log the files that fail. A path that was seen before is ignored."""
-    seen_files = store.keyed("seen_files", "path string", "path")
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        name = f"ingest-{batch_name(batch_no)}"
-        if seen_files.has(batch_no):
-            return
-        fresh = batch.dropDuplicates(["path"]).join(seen_files.read(), "path", "left_anti")
-        examined = materialize(exports.examine_files(fresh, input_format))
-        with background(store.spark) as start:
-            start(lambda: store.append(MESSAGES, name, normalize_conversations(exports.file_conversations(examined))))
-            start(lambda: store.errors.append(name, exports.failed_files(examined)))
-        seen_files.upsert(batch_no, examined.where(F.col("position") == 0).select("path"))
+        fresh = batch.dropDuplicates(["path"]).join(_claim_paths(store, batch, batch_no), "path", "left_semi")
+        _ingest(store, f"ingest-{batch_name(batch_no)}", fresh, input_format)
 
     return _start(files, store, "ingest_exports", load, interval)
 
 
+def ingest_folder(folder: str, store: Store, input_format: str = "auto", interval: str | None = None) -> StreamingQuery:
+    """:func:`ingest_exports` for the files that are dropped into a folder tree. A store is fed by one of the two.
+
+    Spark's file source passes over empty and hidden files, so every batch lists the tree as a batch run does.
+    """
+
+    def load(_: DataFrame, batch_no: int) -> None:
+        listing = list_tree(store.spark, folder)
+        if not (fresh := _claim_paths(store, listing.files, batch_no)).isEmpty():
+            _ingest(store, f"ingest-{batch_name(batch_no)}", read_listed(replace(listing, files=fresh)), input_format)
+
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(ticks, store, "ingest_exports", load, interval)
+
+
 def extract_signals(
     messages: DataFrame, rules: list[Rule], store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append the events and variables of arriving messages."""
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        name, signals = f"extract-{batch_name(batch_no)}", materialize(batch)
+        name, signals = STREAMED_SIGNALS + batch_name(batch_no), materialize(batch)
         with background(store.spark) as start:
             start(lambda: store.append(EVENTS, name, extraction.to_stored_events(signals)))
             start(lambda: store.append(VARIABLES, name, extraction.to_variables(signals)))
@@ -130,23 +140,45 @@ def track_open_blockers(
     """Keep :func:`open_blockers_table`, the conversations with a blocker that no success has followed, current.
 
     One conversation can have any number of open blockers, so they are kept as table rows and not as one state value.
+    A batch reads those of the conversations that it touches, and writes only the ones that it adds or settles.
     """
-    unsettled = store.keyed("unsettled_events", _UNSETTLED_SCHEMA, "conversation_id")
+    unsettled = store.keyed("unsettled_events", _UNSETTLED_SCHEMA, "conversation_id", *SIGNAL_ORDER, "arrived_in")
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        stored = unsettled.read()
-        arrived = materialize(batch.select(*stored.columns))
-        touched = arrived.select("conversation_id").distinct()
-        current = stored.join(splittable(touched), "conversation_id", "left_semi")
+        arrived = batch.withColumn("arrived_in", F.lit(batch_no)).to(StructType.fromDDL(_UNSETTLED_SCHEMA))
+        arrived = materialize(arrived)
+        current = stored = materialize(unsettled.read(near=arrived))
         if not unsettled.has(batch_no):
-            current = materialize(sequences.unsettled_events(current.unionByName(arrived)))
-            unsettled.upsert(batch_no, current)
+            current = materialize(sequences.unsettled_events(stored.unionByName(arrived)))
+            settled = stored.join(current, unsettled.key, "left_anti")
+            unsettled.upsert(batch_no, current.where(F.col("arrived_in") == batch_no), clear=settled)
+        touched = arrived.select("conversation_id").distinct()
         open_blockers_table(store).upsert(batch_no, sequences.open_blockers(current), clear=touched)
 
     events = extraction.extract_events(messages, sequences.blocker_and_outcome_rules(rules))
     return _start(events, store, "track_open_blockers", load, interval)
 
 
+def _claim_paths(store: Store, files: DataFrame, batch_no: int) -> DataFrame:
+    """The paths that this batch is the first to bring. They are recorded at once, so a replay gets the same ones."""
+    seen = store.keyed("seen_files", "path string, first_seen_in bigint", "path")
+    paths = materialize(files.select("path").distinct())
+    if seen.has(batch_no):
+        return seen.read(near=paths).where(F.col("first_seen_in") == batch_no)
+    fresh = materialize(paths.join(seen.read(near=paths), "path", "left_anti"))
+    if not fresh.isEmpty():
+        seen.upsert(batch_no, fresh.withColumn("first_seen_in", F.lit(batch_no)))
+    return fresh
+
+
+def _ingest(store: Store, name: str, files: DataFrame, input_format: str) -> None:
+    examined = materialize(exports.examine_files(files, input_format))
+    with background(store.spark) as start:
+        start(lambda: store.append(MESSAGES, name, normalize_conversations(exports.file_conversations(examined))))
+        start(lambda: store.errors.append(name, exports.failed_files(examined)))
+        start(lambda: store.diagnostics.append(name, exports.diagnostics(examined)))
+
+
 def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     """A streaming ``dropDuplicates`` shuffles every copy to one task. This thins out the copies before it does."""
 

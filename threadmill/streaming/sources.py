@@ -5,17 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from threadmill.sources.files import path_below
 from threadmill.sources.tables import INPUT_SCHEMAS
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Export files dropped into a folder tree, as rows of ``(path, content)``. Spark skips empty and hidden ones."""
-    files = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(folder)
-    return files.select(path_below(spark, folder).alias("path"), "content")
-
 
 def arriving_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Export files that arrive packed in Parquet files, as rows of ``(path, content)``."""
