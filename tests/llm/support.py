@@ -1,6 +1,5 @@
 """Made-up texts and awkward rows that the tests of several operators share."""
 
-import os
 import random
 
 from tests.support.compare import rows_of
@@ -41,7 +40,3 @@ def with_clashing_columns(frame):
 
 def by_id(frame, name="doc_id"):
     return {row[name]: row for row in rows_of(frame)}
-
-
-def folder(name):
-    return f"{os.environ['TEST_DATA_DIR']}/{name}"

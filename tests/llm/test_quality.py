@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from tests.llm.support import by_id, documents, folder, prose, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, with_clashing_columns
+from tests.support import data_folder
 from tests.support.compare import assert_rows, final_plan, rows_of
 from threadmill.llm import queries
 from threadmill.llm.quality import QualityRules, assess_quality, keep_quality_documents
@@ -74,7 +75,7 @@ def test_null_and_empty_texts_stay_as_they_are(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark):
-    tables = folder("sf0.01")
+    tables = data_folder("sf0.01")
     labelled = queries.quality_verdicts(spark, tables).join(queries.read_table(spark, tables, "labels"), "doc_id")
     long_enough = rows_of(labelled.where("n_words >= 50"))
     assert sum(row["kept"] == row["quality"] for row in long_enough) >= 0.99 * len(long_enough) > 0

@@ -7,7 +7,8 @@ from itertools import cycle
 
 import pytest
 
-from tests.llm.support import by_id, folder
+from tests.llm.support import by_id
+from tests.support import data_folder
 from tests.support.compare import assert_rows, rows_of
 from tests.test_sql_statements import duckdb_rows
 from threadmill.llm import queries
@@ -17,8 +18,8 @@ from threadmill.llm import queries
     "query, name", [(queries.contamination, "contamination"), (queries.quality_verdicts, "quality_counts")]
 )
 def test_query_agrees_with_its_statement(spark, query, name):
-    expected = duckdb_rows(folder("sf0.01"), resources.files("threadmill.llm").joinpath(f"{name}.sql").read_text())
-    assert_rows(query(spark, folder("sf0.01")).select(*expected[0]), expected)
+    expected = duckdb_rows(data_folder("sf0.01"), resources.files("threadmill.llm").joinpath(f"{name}.sql").read_text())
+    assert_rows(query(spark, data_folder("sf0.01")).select(*expected[0]), expected)
 
 
 def test_page_texts_are_the_blocks_of_the_article(spark):
@@ -27,13 +28,13 @@ def test_page_texts_are_the_blocks_of_the_article(spark):
         text = "\n\n".join(filter(None, (" ".join(unescape(re.sub("<br?>", "", part)).split()) for part in blocks)))
         return page | {"text": text, "n_chars": len(text)}
 
-    pages = rows_of(queries.read_table(spark, folder("sf0.01"), "pages"))
-    assert_rows(queries.page_texts(spark, folder("sf0.01")), map(expected, pages))
+    pages = rows_of(queries.read_table(spark, data_folder("sf0.01"), "pages"))
+    assert_rows(queries.page_texts(spark, data_folder("sf0.01")), map(expected, pages))
 
 
 def test_urls_follow_their_longest_rule(spark):
-    rows = rows_of(queries.url_verdicts(spark, folder("sf0.01")))
-    assert len(rows) == queries.read_table(spark, folder("sf0.01"), "pages").count()
+    rows = rows_of(queries.url_verdicts(spark, data_folder("sf0.01")))
+    assert len(rows) == queries.read_table(spark, data_folder("sf0.01"), "pages").count()
     for row in rows:
         fitting = {
             rule["host"] + rule["path"]: rule["verdict"]
@@ -45,7 +46,7 @@ def test_urls_follow_their_longest_rule(spark):
 
 
 def test_the_source_mix_follows_its_weights(spark):
-    rows = rows_of(queries.source_mix(spark, folder("sf0.01")))
+    rows = rows_of(queries.source_mix(spark, data_folder("sf0.01")))
     sources = {row["source"]: row for row in sorted(rows, key=lambda row: row["source"])}
     assert sum(row["target"] for row in sources.values()) == pytest.approx(sum(row["size"] for row in rows))
     weighed = list(zip(sources.values(), cycle([5, 2, 1])))
@@ -57,8 +58,8 @@ def test_the_source_mix_follows_its_weights(spark):
 
 
 def test_later_copies_lose_their_whole_text(spark):
-    found, seen = by_id(queries.repeated_passages(spark, folder("sf0.01"))), set()
-    for doc_id, row in sorted(by_id(queries.read_table(spark, folder("sf0.01"), "documents")).items()):
+    found, seen = by_id(queries.repeated_passages(spark, data_folder("sf0.01"))), set()
+    for doc_id, row in sorted(by_id(queries.read_table(spark, data_folder("sf0.01"), "documents")).items()):
         assert len(found[doc_id]["text"]) + found[doc_id]["removed_chars"] == len(row["text"])
         assert not (row["text"] in seen and len(row["text"]) >= 128 and found[doc_id]["text"])
         seen.add(row["text"])

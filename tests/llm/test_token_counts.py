@@ -11,7 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.llm.support import documents, folder, with_clashing_columns
+from tests.llm.support import documents, with_clashing_columns
+from tests.support import data_folder
 from tests.support.compare import assert_rows, final_plan, rows_of
 from threadmill.llm import queries
 from threadmill.llm.token_counts import WordPieces, count_tokens
@@ -40,7 +41,7 @@ def test_counts_equal_longest_match_first(starting, continuing, words):
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
     model = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    pieces = [piece for piece in model.id_to_piece(list(range(259, 32_000))) if piece.isprintable() and "ß" not in piece]
+    pieces = [piece for piece in map(model.id_to_piece, range(259, 32_000)) if piece.isprintable() and "ß" not in piece]
     vocabulary = ["[UNK]", *(piece[1:] if piece[0] == "▁" else f"##{piece}" for piece in pieces if "##" not in piece)]
     (path := tmp_path / "vocab.txt").write_text("\n".join(vocabulary), encoding="utf-8")
     tokenizer = Tokenizer(models.WordPiece.from_file(str(path), unk_token="[UNK]", max_input_chars_per_word=10_000))
@@ -51,7 +52,7 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
         counts = len(set(encoded.word_ids)), len(encoded), encoded.tokens.count("[UNK]")
         return row | dict(zip(["n_words", "n_tokens", "n_unknown"], counts))
 
-    docs = queries.read_table(spark, folder("sf0.001"), "documents")
+    docs = queries.read_table(spark, data_folder("sf0.001"), "documents")
     rows = list(map(expected, rows_of(docs)))
     assert any(row["n_unknown"] for row in rows)
     assert_rows(count_tokens(docs, WordPieces.read(path)), rows)
@@ -67,8 +68,8 @@ def test_the_default_vocabulary_knows_every_word(spark):
         counts = [longest_match_first(found, starting, tokens) for found in word.findall(row["text"].encode())]
         return row | {"n_words": len(counts), "n_tokens": sum(counts), "n_unknown": 0}
 
-    docs = rows_of(queries.read_table(spark, folder("sf0.001"), "documents"))
-    assert_rows(queries.token_counts(spark, folder("sf0.001")), map(expected, docs))
+    docs = rows_of(queries.read_table(spark, data_folder("sf0.001"), "documents"))
+    assert_rows(queries.token_counts(spark, data_folder("sf0.001")), map(expected, docs))
 
 
 def test_awkward_rows(spark):

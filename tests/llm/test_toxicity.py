@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, documents, folder, prose, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, with_clashing_columns
+from tests.support import data_folder
 from tests.support.compare import assert_rows, rows_of
 from threadmill.llm import deobfuscation, queries
 from threadmill.llm.toxicity import Training, fit_toxicity, score_toxicity
@@ -85,7 +86,7 @@ def test_without_labels_or_documents_every_score_is_a_quarter(spark):
 
 
 def test_held_out_accuracy(spark):
-    tables = folder("sf0.1")
+    tables = data_folder("sf0.1")
     scores = queries.toxicity_scores(spark, tables).where("held_out")
     rows = rows_of(scores.join(queries.read_table(spark, tables, "labels"), "doc_id"))
     caught = sum(row["toxic"] and row["predicted"] for row in rows)
@@ -93,7 +94,7 @@ def test_held_out_accuracy(spark):
 
 
 def test_held_out_labels_have_no_influence(spark, tmp_path):
-    tables = folder("sf0.001")
+    tables = data_folder("sf0.001")
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     queries.read_table(spark, tables, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_table(spark, tables, "documents").write.parquet(f"{tmp_path}/documents.parquet")
