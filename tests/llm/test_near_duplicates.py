@@ -9,7 +9,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.support import by_id, documents, edited, folder, prose, with_clashing_columns
+from tests.llm.support import by_id, documents, edited, prose, with_clashing_columns
+from tests.support import data_folder
 from tests.support.compare import assert_rows, rows_of
 from threadmill.llm import near_duplicates, queries, shingles
 from threadmill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -51,7 +52,7 @@ def test_samples_agree_as_often_as_the_sets_are_similar(size):
 
 def test_classes_equal_those_of_all_pairs_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(near_duplicates, "_TILE_TEXTS", 3)
+    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 400)
     draw, texts = random.Random(5), []
     for seed in range(12):
         family = [prose(seed, 160)]
@@ -65,8 +66,9 @@ def test_classes_equal_those_of_all_pairs_around_the_threshold(spark, monkeypatc
 
 
 def test_generated_documents_get_the_classes_of_all_pairs(spark):
-    texts = {row["doc_id"]: row["text"] for row in rows_of(queries.read_table(spark, folder("sf0.001"), "documents"))}
-    assert found_classes(queries.near_duplicates(spark, folder("sf0.001"))) == all_pairs_classes(texts)
+    tables = data_folder("sf0.001")
+    texts = {row["doc_id"]: row["text"] for row in rows_of(queries.read_table(spark, tables, "documents"))}
+    assert found_classes(queries.near_duplicates(spark, tables)) == all_pairs_classes(texts)
 
 
 def test_common_text_counts_for_less_but_large_groups_stay_together(spark):

@@ -5,8 +5,8 @@
    do are sampled by consistent weighted sampling and fall into one bucket per band.
 3. Each member of a bucket is compared with the bucket's most typical text by exact weighted Jaccard similarity, and
    the links are joined into classes. That settles most buckets with one comparison per member.
-4. Where a bucket still spans several classes, the texts outside its largest class are compared with the members of
-   the other classes. The result is the same as that of comparing all pairs of every bucket.
+4. Buckets that still span several classes are pooled by their largest class, and the texts outside that class are
+   compared with their whole pool. So no link within a bucket is lost, and no pair within a large class is looked at.
 """
 
 import hashlib
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,14 +27,17 @@ from threadmill.operators.components import connected_components
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import discarding_shuffles, materialize, materialize_result
 
+Amounts = Column | np.ndarray
+
 _TEXT_ID_BYTES = 16
-_TILE_TEXTS = 1000
+_TILE_SHINGLES = 250_000
 _ROUNDING = 1e-9
 _VECTORS = pa.schema(
     {
         "text_id": pa.binary(),
         "weight": pa.float64(),
-        "shared": pa.float64(),
+        "shared_share": pa.float64(),
+        "size": pa.int64(),
         "buckets": pa.list_(pa.int64()),
         "shingles": pa.list_(pa.int64()),
         "weights": pa.list_(pa.float64()),
@@ -62,7 +65,7 @@ class Similarity:
         unique = 1 + np.log((1 + texts) / 2)
         return np.maximum(1 + np.log((1 + texts) / (1.0 + text_counts)), self.rarity_floor * unique)
 
-    def reached(self, overlap: Column, weight: Column, other_weight: Column) -> Column:
+    def reached(self, overlap: Amounts, weight: Amounts, other_weight: Amounts) -> Amounts:
         return overlap >= (self.threshold - _ROUNDING) * (weight + other_weight - overlap)
 
 
@@ -131,21 +134,21 @@ def _vectors(
             elements, masses = np.append(elements, np.frombuffer(text_id, "<u8", 1)), np.append(masses, own_weight)
         buckets.append(sampler.band_keys(elements, masses).view(np.int64))
 
-    vectors = [tb.lists(bounds, hashes.view(np.int64)), tb.lists(bounds, weights)]
-    return pa.table([text_ids, (shared + unique)[owners], shared[owners], buckets, *vectors], _VECTORS)
+    totals, vectors = (shared + unique)[owners], [tb.lists(bounds, hashes.view(np.int64)), tb.lists(bounds, weights)]
+    return pa.table([text_ids, totals, shared[owners] / totals, sizes, buckets, *vectors], _VECTORS)
 
 
 def _text_classes(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the links within buckets."""
-    entries = vectors.select(F.explode("buckets").alias("bucket"), "text_id", "weight", "shared")
-    most_typical = F.max(F.struct(F.col("shared") / F.col("weight"), "text_id"))["text_id"]
-    pivots = entries.groupBy("bucket").agg(most_typical.alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = salted_join(entries, pivots.drop("size"), "bucket", ["text_id"])
+    entries = vectors.select(F.explode("buckets").alias("bucket"), "text_id", "shared_share", "size")
+    most_typical = F.max(F.struct("shared_share", "text_id"))["text_id"]
+    pivots = entries.groupBy("bucket").agg(F.when(F.count("*") > 1, most_typical).alias("pivot")).dropna()
+    members = salted_join(entries, pivots, "bucket", ["text_id"]).drop("shared_share")
     members = materialize(members.where(F.col("text_id") != F.col("pivot")))
 
     classes = connected_components(_links(members.select("pivot", "text_id"), vectors, similarity))
-    open_pairs = _pairs_across_classes(_with_class(members.drop("pivot"), classes, salt_by="bucket"), similarity)
-    late_links = materialize(_links(open_pairs, vectors, similarity))
+    unsettled = _unsettled(materialize(_with_class(members.drop("pivot"), classes, salt_by="bucket")))
+    late_links = materialize(_links_between_classes(materialize(unsettled), vectors, similarity))
     return classes if late_links.isEmpty() else connected_components(classes.union(late_links))
 
 
@@ -154,38 +157,51 @@ def _with_class(rows: DataFrame, classes: DataFrame, salt_by: str) -> DataFrame:
     return joined.withColumn("class", F.coalesce("class", "text_id"))
 
 
-def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that could still join two classes. Large buckets are worked off in square tiles."""
-    members = materialize(members)
-    largest = F.max(F.struct("count", "class"))
-    mixed = (
-        members.groupBy("bucket", "class")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            largest["class"].alias("main"),
-            F.ceil((F.sum("count") - largest["count"]) / _TILE_TEXTS).alias("tile_rows"),
-            F.ceil(F.sum("count") / _TILE_TEXTS).alias("tile_columns"),
-        )
-        .where("tile_rows > 0")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several classes, pooled by each bucket's largest class, its ``main`` one."""
+    main = F.when(F.count("*") > 1, F.max(F.struct("count", "class"))["class"]).alias("main")
+    mixed = members.groupBy("bucket", "class").count().groupBy("bucket").agg(main).dropna()
+    return salted_join(members, mixed, "bucket", ["text_id"]).select("main", "class", "text_id", "size").distinct()
+
+
+def _links_between_classes(pools: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each pool's outsiders with all its members, in square tiles of bounded size."""
+    is_outsider = F.col("class") != F.col("main")
+    grids = pools.groupBy("main").agg(
+        F.ceil(F.sum(F.when(is_outsider, F.col("size"))) / _TILE_SHINGLES).alias("row"),
+        F.ceil(F.sum("size") / _TILE_SHINGLES).alias("column"),
     )
-    member = F.struct("text_id", "class", "weight", "shared", (F.col("class") == F.col("main")).alias("in_main"))
-    unsettled = materialize(salted_join(members, mixed, "bucket", ["text_id"]))
+    texts = salted_join(pools, grids, "main", ["text_id"]).join(vectors.drop("size"), "text_id")
 
-    def tiled(rows: DataFrame, name: str, own: str, every: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, crossing: str) -> GroupedData:
         own_line = F.pmod(F.xxhash64("text_id"), F.col(own)).alias(own)
-        crossing_lines = F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
-        return rows.select("bucket", member.alias(name), own_line, crossing_lines)
-
-    outsiders = tiled(unsettled.where(~member.in_main), "one", "tile_rows", "tile_columns")
-    everyone = tiled(unsettled, "other", "tile_columns", "tile_rows")
-    one, other = F.col("one"), F.col("other")
-    return (
-        outsiders.join(everyone, ["bucket", "tile_rows", "tile_columns"])
-        .where(other.in_main | (one["class"] < other["class"]))
-        .where(similarity.reached(F.least(one.shared, other.shared), one.weight, other.weight))
-        .select(one.text_id, other.text_id)
-    )
+        crossing_lines = F.explode(F.sequence(F.lit(0), F.col(crossing) - 1)).alias(crossing)
+        placed = rows.select("main", own_line, crossing_lines, "class", "weight", "shingles", "weights")
+        return placed.toDF(*placed.columns).groupBy("main", "row", "column")
+
+    tiles = tiled(texts.where(is_outsider), "row", "column").cogroup(tiled(texts, "column", "row"))
+    return tiles.applyInArrow(lambda left, right: _spanning_links(left, right, similarity), "one binary, other binary")
+
+
+def _spanning_links(outsiders: pa.Table, members: pa.Table, similarity: Similarity) -> pa.Table:
+    """As few pairs of classes as connect all that the similar texts of one tile connect."""
+    texts = pa.concat_tables([members, outsiders], promote_options="default")
+    shingles, weights = texts["shingles"].combine_chunks(), texts["weights"].combine_chunks().flatten().to_numpy()
+    bounds, numbers = tb.offsets(shingles.value_lengths()), tb.group_equal(shingles.flatten().to_numpy())[0]
+    classes, totals = texts["class"].combine_chunks().dictionary_encode(), texts["weight"].to_numpy()
+    joined, links = classes.indices.to_numpy().copy(), []
+
+    count, own_weights = len(members), np.zeros(len(numbers))
+    for outsider in range(count, len(texts)):
+        own = slice(bounds[outsider], bounds[outsider + 1])
+        own_weights[numbers[own]] = weights[own]
+        smaller = np.minimum(own_weights[numbers[: bounds[count]]], weights[: bounds[count]])
+        own_weights[numbers[own]] = 0
+        similar = similarity.reached(np.add.reduceat(smaller, bounds[:count]), totals[outsider], totals[:count])
+        for other in np.setdiff1d(joined[:count][similar], joined[outsider]):
+            links.append((joined[outsider], other))
+            joined[joined == other] = joined[outsider]
+    return pa.table([classes.dictionary.take(end) for end in np.array(links, int).reshape(-1, 2).T], ["one", "other"])
 
 
 def _links(pairs: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
