@@ -15,7 +15,7 @@ FRAMED = """<!DOCTYPE html><html><head><title>Site</title><style>p>a{}</style><s
 <main><article class="post post-17 tag-social"><header><h1>A  title</h1></header><div class="share">Share</div>
 <p>First &amp; <b>fore</b>most,<br>caf&eacute;&#33;<span class=ad>Buy</span><p>Second\n <a href="a>b">link</a>.
 <form><input name=q><button>Go</button></form><ul><li>one<li>two</ul><p hidden>Secret</p><!-- <p>note</p> -->
-<section class="comments"><article><p>A reader writes far more than the author ever did on this page.</article></section>
+<section class="comments"><article><p>A reader writes far more than the author ever did here.</article></section>
 </article><aside>More stories</aside></main><footer>Imprint</footer>"""
 
 
@@ -46,8 +46,12 @@ def unmarked_page(number, article, beside, layout="c1"):
         (f"bare text &#{'9' * 5000};", "bare text �"),
         ("<nav><div>Only a menu</div></nav><footer>and a footer</footer>", ""),
         ("<div>" * 50_000 + "deep", "deep"),
+        ("<td>one<br>line<br> <br>next", "one line\n\nnext"),
+        (f"<div><p>Short.<div><h3>2 Comments:</h3><div><p>{prose(1, 99)}</div></div></div>", "Short."),
+        ("<div><div>Advertisement</div><h2 id=related-work>Work</h2><p>Text</div>", "Work\n\nText"),
+        ("<div><h1>Site</h1><div>A motto</div><article><p>The story.</article></div>", "The story."),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_a_single_page(html, text):
     assert own_text(html) == text
@@ -72,6 +76,14 @@ def test_the_host_overrules_pages_with_a_short_article(spark):
     assert [found[number]["text"] for number in range(21)] == [*articles, own_text(htmls[0])]
 
 
+def test_the_path_of_one_layout_does_not_spoil_another(spark):
+    layouts = ['<div class="a"><p>{}</div>'] * 5 + ['<div class="a"></div><div class="b"><p>{}</div>'] * 2
+    layouts += ["<div><p>{}</div>"] * 3 + ["<div>Motto</div><section><p>{}</section>"]
+    rows = [(number, "http://a.example/", layout.format(prose(number, 50))) for number, layout in enumerate(layouts)]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert all(found[number]["text"] == prose(number, 50) for number in range(len(rows)))
+
+
 def test_awkward_rows(spark):
     long, url = [prose(seed, 20) for seed in range(10_000)], "http://a.example/"
     rows = [

@@ -18,6 +18,8 @@ from threadmill.llm.urls import host_of
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
+# A path that ends in one of these says little, so it overrules a page only if it has this share of the best score.
+_BARE_STEPS, _MIN_BARE_SHARE = ("center", "div", "section", "td"), 0.1
 _BALLOT = pa.list_(pa.struct({"path_key": pa.int64(), "vote": pa.string()}))
 
 
@@ -81,9 +83,16 @@ def _ballots(htmls: pa.Array) -> pa.Array:
 
 
 def _main_text(outline: Outline, path_keys: list[int]) -> str:
-    for path_key in path_keys:
-        if found := [container for container in outline.candidates if container.path_key == path_key]:
+    """The text on the first winning path that has any, or else that of the page's own best container."""
+    best, article_is_empty = outline.best(), False
+    for path_key in path_keys if best else ():
+        found = [container for container in outline.candidates if container.path_key == path_key]
+        if found and found[0].step in _BARE_STEPS:
             # Containers of one class are parts of one article, but bare ones on the same path may be anything.
-            return outline.text_of(found if "." in found[0].step else [max(found, key=attrgetter("score"))])
-    best = outline.best()
-    return outline.text_of([best] if best else [])
+            found = [max(found, key=attrgetter("score"))]
+            if found[0].score < _MIN_BARE_SHARE * best.score:
+                continue
+        if text := outline.text_of(found):
+            return text
+        article_is_empty |= bool(found)
+    return outline.text_of([best]) if best and (best.is_article or not article_is_empty) else ""

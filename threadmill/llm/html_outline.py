@@ -11,10 +11,11 @@ RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 GROUPING = {"article", "body", "center", "div", "main", "section", "td"}
 FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+NEVER_FURNITURE = {"h1", "h2", "h3", "h4", "h5", "h6", "main"}
 WIDGETS = {"audio", "button", "canvas", "label", "object", "select", "svg", "template", "video"}
-BLOCKS = GROUPING | FURNITURE | {
-    "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
-    "h3", "h4", "h5", "h6", "hgroup", "li", "ol", "p", "pre", "summary", "table", "th", "tr", "ul",
+BLOCKS = GROUPING | FURNITURE | NEVER_FURNITURE | {
+    "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "hgroup",
+    "li", "ol", "p", "pre", "summary", "table", "th", "tr", "ul",
 }
 # Besides a paragraph, the open elements that a start tag ends.
 ENDED_BY = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -31,7 +32,7 @@ FURNITURE_WORDS = ASIDE_WORDS | {
 
 # A container gets this share of the score of the containers in it, so the tightest one around the prose wins.
 _INHERITED_SHARE = 0.6
-_ARTICLE_BONUS = 1.5
+_ARTICLE_BONUS = 3
 _WRAPPED_PENALTY = 0.25
 # A container with this many links and no more than a separator's worth of text beside each is a menu.
 _MENU_LINKS, _MENU_SEPARATOR_CHARS = 3, 3
@@ -48,6 +49,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that tell a page's topic, state or number, and so differ between pages of one layout.
 _PER_PAGE_CLASS = re.compile(r"(category|tag|has|is|no|with)[-_]|(active|even|first|last|odd)$")
 _SERIAL_NUMBER = re.compile(rf"({'|'.join(sorted(ARTICLE_WORDS))}|id|item|node|page)[-_]?\d+|\d{{3,}}")
+# Captions that give a container away when its classes say nothing.
+_FURNITURE_CAPTION = re.compile(
+    r"[\d ]*+(advertisement|sponsored|(reader )?comments?|leave a (comment|reply)|related (articles|posts))[\W\d]*+",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"(?<![a-z\d])[a-z]++(?=\d*+(?![a-z]))")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -62,9 +68,9 @@ class Container:
         self.step, words, hidden = _describe(tag, attributes)
         self.path_key = zlib.crc32(f">{self.step}".encode(), parent.path_key if parent else 0)
 
-        self.is_article = tag == "article"
-        self.in_article = self.is_article or bool(words & ARTICLE_WORDS or parent and parent.in_article)
-        marks = (words & FURNITURE_WORDS if tag != "main" else set()) | {tag} & FURNITURE
+        self.holds_article, self.has_title = tag == "article", False
+        self.in_article = self.holds_article or bool(words & ARTICLE_WORDS or parent and parent.in_article)
+        marks = (set() if tag in NEVER_FURNITURE else words & FURNITURE_WORDS) | {tag} & FURNITURE
         if self.in_article:
             marks.discard("header")
         self.is_furniture = hidden or bool(marks)
@@ -72,6 +78,10 @@ class Container:
         # A form or an unlucky class may wrap a whole page, but these never hold its article.
         self.barred = hidden or bool(marks & ASIDE_WORDS or tag in marks - {"form"} or parent and parent.barred)
 
+    @property
+    def is_article(self) -> bool:
+        return self.tag == "article" or self.has_title and not self.holds_article and self.tag != "body"
+
     @property
     def is_candidate(self) -> bool:
         may_be_wrapped = self.is_article or self.tag == "main"
@@ -99,7 +109,7 @@ class Outline:
         self._current = body = Container("body", "", None, 0)
         self._containers, self._open_tags = [body], Counter()
         self._blocks, self._block_depths, self._pieces = [], [], []
-        self._in_link, self._muted = False, []
+        self._in_link, self._muted, self._last_break = False, [], 0
 
         parts = _MARKUP.split(html.removeprefix("﻿"))
         self._add_text(parts[0])
@@ -138,9 +148,10 @@ class Outline:
             self._current = Container(tag, attributes, self._current, len(self._blocks))
             self._containers.append(self._current)
             self._open_tags[tag] += 1
-        elif tag == "br":
+        elif tag == "br" and "".join(self._pieces[self._last_break :]).strip():
             self._pieces.append(" ")
-        elif tag == "hr":
+            self._last_break = len(self._pieces)
+        elif tag in ("br", "hr"):
             self._end_block()
         elif tag not in VOID and tag not in ("html", "head", "body"):
             _, words, hidden = _describe(tag, attributes)
@@ -172,7 +183,7 @@ class Outline:
             self._block_depths.append(self._current.depth)
             self._current.prose += len(text)
             self._current.own_score += len(text)
-        self._pieces = []
+        self._pieces, self._last_break = [], 0
 
     def _close(self) -> str:
         self._end_block()
@@ -180,19 +191,28 @@ class Outline:
         self._current, self._in_link, self._muted = parent, False, []
         self._open_tags[closed.tag] -= 1
         closed.end_block = len(self._blocks)
-        if closed.links >= _MENU_LINKS and closed.prose - closed.linked <= _MENU_SEPARATOR_CHARS * closed.links:
+        if closed.prose and not closed.is_furniture and self._reads_like_furniture(closed):
             closed.is_furniture = True
             for block in range(closed.first_block, closed.end_block):
                 self._block_depths[block] += 1
+            while self._containers.pop() is not closed:
+                pass
         if parent and not closed.is_furniture:
             parent.prose += closed.prose
             parent.linked += closed.linked
             parent.links += closed.links
             parent.own_score += closed.own_score * (_INHERITED_SHARE if closed.tag in GROUPING else 1)
-            holds_title = closed.tag == "h1" or closed.tag == "header" and closed.is_article
-            parent.is_article |= holds_title and parent.tag != "body"
+            parent.has_title |= closed.tag == "h1" or closed.has_title and closed.tag not in GROUPING
+            parent.holds_article |= closed.holds_article
         return closed.tag
 
+    def _reads_like_furniture(self, container: Container) -> bool:
+        if container.links >= max(_MENU_LINKS, (container.prose - container.linked) / _MENU_SEPARATOR_CHARS):
+            return True
+        is_box = container.tag in ("div", "section") and not (container.has_title or container.holds_article)
+        own_caption = is_box and self._block_depths[container.first_block] == container.depth
+        return own_caption and bool(_FURNITURE_CAPTION.fullmatch(self._blocks[container.first_block]))
+
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's step in a path, the words in its classes, id and role, and whether it is hidden."""
