@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.expressions import lot
 from threadmill.llm import text_blocks as tb
 from threadmill.llm.deobfuscation import CharacterModel
 from threadmill.scratch import materialize, scratch_scope
@@ -98,7 +99,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     characters = CharacterModel.fit(docs)
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = verdicts.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_labelled)
+    drawn = lot("doc_id", training.seed)
+    # The filter leaves more than the limit takes. It spares the one task that applies the limit all other labels.
+    likely = verdicts.where(drawn * verdicts.count() <= 2 * training.max_labelled + 100)
+    sample = likely.orderBy(drawn).limit(training.max_labelled)
     restored = tb.block_udf(characters.restore, pa.string())("text").alias("text")
 
     with scratch_scope():
