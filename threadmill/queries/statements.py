@@ -10,16 +10,16 @@ import re
 from importlib import resources
 
 
-def statement(name: str) -> str:
+def statement(name: str, package: str = __package__) -> str:
     """The complete statement of ``<name>.sql``, with those that it uses as common table expressions."""
-    *used, (_, body) = _with_prerequisites(name).items()
+    *used, (_, body) = _with_prerequisites(name, package).items()
     definitions = ",\n".join(f"{used_name} AS MATERIALIZED (\n{text})" for used_name, text in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{body})" if used else body
 
 
-def _with_prerequisites(name: str) -> dict[str, str]:
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _with_prerequisites(name: str, package: str) -> dict[str, str]:
+    text = resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     earlier = {}
     for used_name in " ".join(re.findall(r"^-- uses: (.*)", text, re.MULTILINE)).split():
-        earlier |= _with_prerequisites(used_name)
+        earlier |= _with_prerequisites(used_name, package)
     return {**earlier, name: text}
