@@ -2,7 +2,6 @@
 
 import re
 from html import unescape
-from importlib import resources
 from itertools import cycle
 
 import pytest
@@ -12,13 +11,14 @@ from tests.support import data_folder
 from tests.support.compare import assert_rows, rows_of
 from tests.test_sql_statements import duckdb_rows
 from threadmill.llm import queries
+from threadmill.queries.statements import statement
 
 
 @pytest.mark.parametrize(
     "query, name", [(queries.contamination, "contamination"), (queries.quality_verdicts, "quality_counts")]
 )
 def test_query_agrees_with_its_statement(spark, query, name):
-    expected = duckdb_rows(data_folder("sf0.01"), resources.files("threadmill.llm").joinpath(f"{name}.sql").read_text())
+    expected = duckdb_rows(data_folder("sf0.01"), statement(name, queries.__package__))
     assert_rows(query(spark, data_folder("sf0.01")).select(*expected[0]), expected)
 
 
