@@ -50,8 +50,9 @@ def unmarked_page(number, article, beside, layout="c1"):
         (f"<div><p>Short.<div><h3>2 Comments:</h3><div><p>{prose(1, 99)}</div></div></div>", "Short."),
         ("<div><div>Advertisement</div><h2 id=related-work>Work</h2><p>Text</div>", "Work\n\nText"),
         ("<div><h1>Site</h1><div>A motto</div><article><p>The story.</article></div>", "The story."),
+        ("<article class=ad-free><p>Kept.</article><a>1</a><a>2</a><a>3</a>", "Kept."),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_a_single_page(html, text):
     assert own_text(html) == text

@@ -59,7 +59,11 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 
 class Container:
-    """A block-level element. Its text is that of its blocks, without those under furniture within it."""
+    """A block-level element. Its text is that of its blocks, without those under *furniture* within it.
+
+    ``depth`` counts the pieces of furniture that it is or lies in. ``prose`` is the length of its text and ``linked``
+    the part of that in links.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Container | None", first_block: int):
         self.tag, self.parent = tag, parent
@@ -70,7 +74,7 @@ class Container:
 
         self.holds_article, self.has_title = tag == "article", False
         self.in_article = self.holds_article or bool(words & ARTICLE_WORDS or parent and parent.in_article)
-        marks = (set() if tag in NEVER_FURNITURE else words & FURNITURE_WORDS) | {tag} & FURNITURE
+        marks = (set() if tag in NEVER_FURNITURE else words & FURNITURE_WORDS) | ({tag} & FURNITURE)
         if self.in_article:
             marks.discard("header")
         self.is_furniture = hidden or bool(marks)
@@ -84,8 +88,9 @@ class Container:
 
     @property
     def is_candidate(self) -> bool:
-        may_be_wrapped = self.is_article or self.tag == "main"
-        return self.tag in GROUPING and not (self.is_furniture or self.barred) and (may_be_wrapped or not self.depth)
+        if self.tag not in GROUPING or self.barred:
+            return False
+        return self.tag == "article" if self.is_furniture else not self.depth or self.is_article or self.tag == "main"
 
     @property
     def score(self) -> float:
@@ -109,9 +114,10 @@ class Outline:
         self._current = body = Container("body", "", None, 0)
         self._containers, self._open_tags = [body], Counter()
         self._blocks, self._block_depths, self._pieces = [], [], []
+        # While an inline widget or advert is open, ``_muted`` holds its tag and those of the blocks within it.
         self._in_link, self._muted, self._last_break = False, [], 0
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if slash:
@@ -174,8 +180,11 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
-            self._current.linked += self._in_link and len(self._pieces[-1].strip())
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            if self._in_link:
+                self._current.linked += len(" ".join(text.split()))
+            self._pieces.append(text)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -207,11 +216,13 @@ class Outline:
         return closed.tag
 
     def _reads_like_furniture(self, container: Container) -> bool:
+        if container.has_title or container.holds_article:
+            return False
         if container.links >= max(_MENU_LINKS, (container.prose - container.linked) / _MENU_SEPARATOR_CHARS):
             return True
-        is_box = container.tag in ("div", "section") and not (container.has_title or container.holds_article)
-        own_caption = is_box and self._block_depths[container.first_block] == container.depth
-        return own_caption and bool(_FURNITURE_CAPTION.fullmatch(self._blocks[container.first_block]))
+        caption, depth = self._blocks[container.first_block], self._block_depths[container.first_block]
+        is_box = container.tag in ("div", "section")
+        return is_box and depth == container.depth and bool(_FURNITURE_CAPTION.fullmatch(caption))
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
