@@ -212,6 +212,7 @@ class Outline:
             parent.links += closed.links
             parent.own_score += closed.own_score * (_INHERITED_SHARE if closed.tag in GROUPING else 1)
             parent.has_title |= closed.tag == "h1" or closed.has_title and closed.tag not in GROUPING
+        if parent and not closed.barred:
             parent.holds_article |= closed.holds_article
         return closed.tag
 
