@@ -55,8 +55,9 @@ def format_conversations(
     conversation of more than ``max_turns`` becomes consecutive parts, numbered from 0, that are each formatted as a
     conversation of their own, so that none has to fit in one task. No turn is dropped or cut.
 
-    Rows are ordered by ``turn``, null last, and ties within a part by role and text. Repeated rows are all formatted.
-    A null role or text is an empty one, and rows with a null ``conv_id`` make one conversation.
+    Rows are ordered by ``turn``, null last, and ties within a part by role and text. Repeated rows are all formatted. A
+    null role or text is an empty one, and rows with a null ``conv_id`` make one conversation. Other columns are
+    ignored, and an empty table gives no rows.
     """
     role, content = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content")
     place = [F.isnull("turn").cast("int").alias("unnumbered"), F.coalesce("turn", F.lit(0)).alias("turn")]

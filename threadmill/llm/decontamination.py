@@ -49,8 +49,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowin
 
     ``benchmark`` has ``item_id, text``. Words are the runs of ASCII letters and digits and of all other scripts in the
     whole text, with A to Z lower-cased. ``hit_spans`` are the half-open ranges of words that lie in a shared window,
-    and ``item_ids`` the sorted, distinct items that those come from. Null and empty texts have no words on either
-    side. Repeated rows and null document ids each get their row; an item with a null id hits but is not listed.
+    and ``item_ids`` the sorted, distinct items that those come from. Null and empty texts have no words on either side.
+    Repeated rows and null document ids each get their row; an item with a null id hits but is not listed. Other columns
+    are ignored. No documents give no rows, and an empty benchmark hits nothing.
     """
     return _overlap(docs, benchmark, winnowing).select("key.doc_id", "*").drop("key")
 

@@ -39,9 +39,10 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     """``page_id, url, text`` for each row of ``page_id, url, html``.
 
     The text is that of the winning container, without menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts and reader comments. Its blocks have single spaces and are joined by blank lines. Null or empty markup, or
-    a page without an article, gives the empty text. Pages are read whole. A page without a host is extracted by its
-    own scores. Repeated rows and null ids each vote and each get their row.
+    scripts and reader comments. Its blocks have single spaces and are joined by blank lines. Null or empty markup, or a
+    page without an article, gives the empty text. Pages are read whole. A page without a host is extracted by its own
+    scores. Repeated rows and null ids each vote and each get their row. Other columns are ignored, and an empty table
+    gives no rows.
     """
     by_support = F.sort_array(F.collect_list(F.struct("support", "votes", "path_key")), asc=False)
     winners = winning_paths(pages, consensus).groupBy("host").agg(by_support["path_key"].alias("path_keys"))

@@ -50,10 +50,11 @@ class Mixture:
 def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for each row of ``doc_id, source``.
 
-    ``size`` is a document's length in tokens, by default the words of its whole ``text``; null or less than 0 counts
-    as 0. The sum of ``size * copies`` over a source is the nearest to its ``target`` that was found. Null is a source
-    of its own. Empty documents are repeated with their source and never drawn. Repeated rows and null ids count as
-    separate documents, and the same rows give the same result in any order and partitioning.
+    ``size`` is a document's length in tokens, by default the words of its whole ``text``; null or less than 0 counts as
+    0. The sum of ``size * copies`` over a source is the nearest to its ``target`` that was found. Null is a source of
+    its own. Empty documents are repeated with their source and never drawn. Repeated rows and null ids count as
+    separate documents, and the same rows give the same result in any order and partitioning. Other columns are ignored,
+    and an empty table gives no rows.
     """
     sized = materialize(docs.select("doc_id", *_measures(mixture, size)))
     rows = sized.select(F.struct("doc_id").alias("row"), "source", "size", "lot")

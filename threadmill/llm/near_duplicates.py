@@ -72,9 +72,10 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, class_id, class_size`` for each row of ``doc_id, text``.
 
-    A class holds the rows that chains of links connect, and is named by its smallest ``doc_id``; by null if it has
-    only null ids. Repeated rows are copies and all count. Words are runs of letters and digits, in any case, of the
-    whole text. A text without words matches only its exact copies, and a null text is an empty one.
+    A class holds the rows that chains of links connect, and is named by its smallest ``doc_id``; by null if it has only
+    null ids. Repeated rows are copies and all count. Words are runs of letters and digits, in any case, of the whole
+    text. A text without words matches only its exact copies, and a null text is an empty one. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _memberships(docs, similarity).select("key.doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size")
 

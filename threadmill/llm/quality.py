@@ -82,8 +82,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     The counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` describe the text as
     given. ``base_failed`` tells whether it is too short or too repetitive and ``kept`` is the verdict. ``failed_lines``
-    counts the lines that each rule caught, ``lost_chars`` their word characters, and ``clean_text`` is the rest.
-    A null or empty text has no words and stays as it is. Texts of any length are read whole.
+    counts the lines that each rule caught, ``lost_chars`` their word characters, and ``clean_text`` is the rest. A null
+    or empty text has no words and stays as it is. Texts of any length are read whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     return docs.select("doc_id", _report(rules)).select("doc_id", "report.*")
 

@@ -87,9 +87,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Every document's length in word pieces, by default of ``VOCABULARY_FILE`` in the folder ``$TOKENIZER_DIR``."""
-    pieces = WordPieces.read(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length in word pieces, by the ``VOCABULARY_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    pieces = WordPieces.read(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     return count_tokens(_documents(spark, folder), pieces)
 
 

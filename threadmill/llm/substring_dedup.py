@@ -46,10 +46,11 @@ class Chunking:
 def find_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``doc_id, text, removed_chars, removed_spans`` for each row of ``doc_id, text``, with the repeats cut out.
 
-    The first occurrence stays: the one with the smallest ``doc_id``, null last, and within that the earliest. Rows
-    with the same id, repeated rows among them, take nothing from each other. Spans are half-open ranges of code points
-    of the given text and split no word. Up to a chunk or two at either end of a passage stay behind, since those
-    chunks also hold the text around it. Null and empty texts stay as they are, and long ones are read whole.
+    The first occurrence stays: the one with the smallest ``doc_id``, null last, and within that the earliest. Rows with
+    the same id, repeated rows among them, take nothing from each other. Spans are half-open ranges of code points of
+    the given text and split no word. Up to a chunk or two at either end of a passage stay behind, since those chunks
+    also hold the text around it. Null and empty texts stay as they are, and long ones are read whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     spans = F.col("removal.spans")
     removed_chars = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)

@@ -93,6 +93,7 @@ def count_tokens(docs: DataFrame, pieces: WordPieces) -> DataFrame:
 
     Words lie between ASCII white space, and every ASCII punctuation mark is a word of its own. Case is kept. A word
     that cannot be cut into pieces is one unknown token. Null and empty texts count 0, and no text or word is too long.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", token_counts("text", pieces).alias("counts")).select("doc_id", "counts.*")
 

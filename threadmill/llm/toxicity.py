@@ -85,6 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, restored_text`` for each row of ``doc_id, text``, repeated rows and null ids included.
 
     The score, from 0 to 1, depends on the whole text and on nothing else. Null and empty texts get the background rate.
+    Other columns are ignored, and an empty table gives no rows.
     """
     scored = tb.block_udf(model.score, _SCORED)("text").alias("scored")
     return docs.select("doc_id", scored).select("doc_id", "scored.*")
