@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept and returns rows with the same columns. Cheap rules come first, so that the
 stages that compare documents see less text, and mixing comes last, so that its budgets count only what is left.
+
+In every stage, texts of any length are read whole, further columns pass through whatever their names, and an empty
+table stays empty. A null ``doc_id`` counts as the largest, and ``n_chars`` follows wherever a stage changes a text.
+Repeated rows are separate documents until the second stage makes them one.
 """
 
 from __future__ import annotations
@@ -55,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's ``documents``, each stored as Parquet for the next. An empty table stays empty."""
+    """All stages over the folder's ``documents``, each stored as Parquet for the next."""
     docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
