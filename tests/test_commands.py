@@ -41,6 +41,7 @@ def options(tmp_path):
 
 @pytest.fixture
 def later(options, tmp_path):
+    # A second delivery, made up like the first.
     (inbox := tmp_path / "later").mkdir()
     (inbox / "trip.txt").write_text("Email me the basil.")
     (inbox / "zoo.txt").write_text("Unclear.")

@@ -58,3 +58,8 @@ def test_keywords(pattern, expected):
 )
 def test_the_first_pattern_wins_and_spans_count_code_points(text, expected):
     assert PatternSet([[r"\bdraft\b", r"\bsketch\b"]]).search(text) == expected
+
+
+def test_every_pattern_runs_if_the_regex_parser_is_out_of_reach(monkeypatch):
+    monkeypatch.delattr(re, "_parser")
+    assert PatternSet([["absent", "pl[a]n"]]).search("A Plan") == [(0, 1, True, "Plan", 2, 6)]

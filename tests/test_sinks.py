@@ -80,6 +80,14 @@ def test_admitted_rows_are_typed_and_survive_both_exports(spark, store, awkward)
             assert sorted(map(repr, rows_of(store.read_export(table, file_format)))) == sorted(map(repr, stored))
 
 
+def test_an_integer_beyond_64_bits_is_clamped_with_a_warning(spark, store, caplog):
+    row = dict.fromkeys(["conversation_id", "message_id", "content", "content_hash", "source_file", "role"], "user")
+    staged = [(no, "messages", json.dumps(row | {"tokens_est": 1, "order_index": 10**no})) for no in (3, 30)]
+    store.admit("staged", spark.createDataFrame(staged, "row_id bigint, table_name string, payload string"))
+    assert {row.order_index for row in store.read(MESSAGES).collect()} == {1000, 2**63 - 1}
+    assert "in 1 rows, such as row 30" in caplog.text
+
+
 def test_an_export_replaces_the_last_and_keeps_its_columns_when_empty(store, messages):
     store.export(MESSAGES, messages, "both")
     parts = Path(store.export_path(MESSAGES, "json")).glob("part-*")
@@ -103,6 +111,13 @@ def test_a_keyed_table_replaces_deletes_and_folds(spark, tmp_path):
         assert max(map(len, table.layers())) <= 2
 
 
+def test_deletions_take_no_room_once_folded(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], max_layers=1), spark.range(50)
+    table.upsert(0, rows)
+    table.upsert(1, rows.where("id = 3"), clear=rows)
+    assert [count for layers in table.layers() for count in layers.values()] == [1] and table.read().count() == 1
+
+
 def test_small_upserts_neither_read_nor_rewrite_the_rest_of_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
     table.upsert(0, spark.range(50_000).withColumn("value", F.lit(0)))

@@ -55,16 +55,21 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = materialize(changes.withColumn("batch_no", F.lit(batch_no)).to(self._nothing.schema))
         bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(len(buckets)))
-        for number, size in changes.groupBy(bucket).count().collect():
+        sizes = dict(changes.groupBy(bucket).count().collect())
+        for number, size in sizes.items():
             layers = buckets[number]
             is_full = len(layers) >= self.max_layers
             while is_full and layers and (len(layers) >= self.max_layers or [*layers.values()][-1] <= 2 * size):
                 path, count = layers.popitem()
                 folded, size = [*folded, path], size + count
-            layers[f"{batch}/bucket={number}"] = size
-        written = self._newest(self._scan(folded).unionByName(changes)) if folded else changes
+        if folded:
+            hides_nothing = F.col("is_deleted") & bucket.isin([number for number in sizes if not buckets[number]])
+            changes = materialize(self._newest(self._scan(folded).unionByName(changes)).where(~hides_nothing))
+            sizes = dict(changes.groupBy(bucket).count().collect())
+        for number, size in sizes.items():
+            buckets[number][f"{batch}/bucket={number}"] = size
         # All that can be overwritten here is what an interrupted attempt at this same batch left behind.
-        written = written.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        written = changes.withColumn("bucket", bucket).hint("rebalance", "bucket")
         written.write.mode("overwrite").partitionBy("bucket").parquet(self.folder / batch)
         self.folder.write_text(f"{batch}/_layers.json", json.dumps(buckets))
         self.folder.write_text(f"{batch}/_COMMITTED", "")
