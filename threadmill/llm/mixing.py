@@ -23,7 +23,7 @@ from threadmill.scratch import materialize
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
-# The weights of a mixture are configuration, so its sources are listed on the driver.
+# The weights of a mixture are configuration, so its sources are listed in one process.
 MAX_SOURCES = 100_000
 
 # Documents of one source and length are ranked in up to 2 ** _SLICE_BITS slices, however many of them there are.
