@@ -113,7 +113,10 @@ def test_many_small_groups_are_all_found(spark):
     assert (groups == groups[:, :1]).all() and set(groups[:, 0]) == set(range(400)) and (found[40_000:] == -1).all()
 
 
-def test_components_of_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("at_once", [3, 10_000])
+def test_components_of_long_chains_and_large_stars(spark, set_conf, monkeypatch, at_once):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": at_once})
+    monkeypatch.setattr("threadmill.operators.components._EDGES_AT_ONCE", at_once)
     order = np.random.default_rng(1).permutation(300).tolist()
     edges = [*zip(order, order[1:]), *((1500, leaf) for leaf in range(1000, 2000)), (7, 7), (5000, None)]
     components = connected_components(spark.createDataFrame(edges, "one long, other long"))

@@ -1,17 +1,24 @@
 """Connected components of a graph that stays on the executors.
 
 This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of edges never grows, and the number of rounds grows with the logarithm of the largest component.
+number of edges never grows, and the number of rounds grows with the logarithm of the largest component. Before each
+round, tasks collapse a bounded share of the edges each, which saves most of the rounds.
 """
 
-from __future__ import annotations
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
+_EDGES_AT_ONCE = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the undirected ``edges``, which are two columns of one orderable type.
@@ -20,12 +27,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(ordered.where(F.col("high") > F.col("low")).distinct())
+    edges = _collapsed(ordered.where(F.col("high") > F.col("low")))
     while not _is_forest_of_stars(edges):
-        edges = materialize(_pull_together(edges))
+        edges = _collapsed(_pull_together(edges))
     return edges.toDF("node", "component")
 
 
+def _collapsed(edges: DataFrame) -> DataFrame:
+    """A stored graph with the same components, in which each share of the edges has become a forest of stars."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _EDGES_AT_ONCE:
+                yield _stars(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    edges = materialize(edges)
+    shares = edges.coalesce(math.ceil(edges.count() / _EDGES_AT_ONCE) or 1)
+    return materialize(shares.mapInArrow(collapse, edges.schema))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    ends, roots = np.array([pc.index_in(end, nodes) for end in edges.columns]), np.arange(len(nodes))
+    while np.ptp(ends := roots[ends], axis=0).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    leaves = np.flatnonzero(roots < np.arange(len(nodes)))
+    return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(roots[leaves])})
+
+
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
