@@ -51,8 +51,9 @@ def unmarked_page(number, article, beside, layout="c1"):
         ("<div><div>Advertisement</div><h2 id=related-work>Work</h2><p>Text</div>", "Work\n\nText"),
         ("<div><h1>Site</h1><div>A motto</div><article><p>The story.</article></div>", "The story."),
         ("<article class=ad-free><p>Kept.</article><a>1</a><a>2</a><a>3</a>", "Kept."),
+        ("<p>Text" + "<div>Comments" * 50_000, "Text"),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_a_single_page(html, text):
     assert own_text(html) == text

@@ -202,8 +202,7 @@ class Outline:
         closed.end_block = len(self._blocks)
         if closed.prose and not closed.is_furniture and self._reads_like_furniture(closed):
             closed.is_furniture = True
-            for block in range(closed.first_block, closed.end_block):
-                self._block_depths[block] += 1
+            del self._blocks[closed.first_block :], self._block_depths[closed.first_block :]
             while self._containers.pop() is not closed:
                 pass
         if parent and not closed.is_furniture:
