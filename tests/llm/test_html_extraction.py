@@ -17,6 +17,7 @@ FRAMED = """<!DOCTYPE html><html><head><title>Site</title><style>p>a{}</style><s
 <form><input name=q><button>Go</button></form><ul><li>one<li>two</ul><p hidden>Secret</p><!-- <p>note</p> -->
 <section class="comments"><article><p>A reader writes far more than the author ever did here.</article></section>
 </article><aside>More stories</aside></main><footer>Imprint</footer>"""
+HEADED = "News\n\nAll that happened."
 
 
 def own_text(html):
@@ -52,8 +53,10 @@ def unmarked_page(number, article, beside, layout="c1"):
         ("<div><h1>Site</h1><div>A motto</div><article><p>The story.</article></div>", "The story."),
         ("<article class=ad-free><p>Kept.</article><a>1</a><a>2</a><a>3</a>", "Kept."),
         ("<p>Text" + "<div>Comments" * 50_000, "Text"),
+        ("<title>News | Site</title><div><div><h2>News</h2></div><div>All that happened.</div></div>Else", HEADED),
+        ("<article><h1>News</h1><div class=adSlot>Buy</div>All that happened.<i aria-hidden=true>x</i>", HEADED),
     ],
-    ids=range(16),
+    ids=range(18),
 )
 def test_a_single_page(html, text):
     assert own_text(html) == text

@@ -11,9 +11,9 @@ RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 GROUPING = {"article", "body", "center", "div", "main", "section", "td"}
 FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-NEVER_FURNITURE = {"h1", "h2", "h3", "h4", "h5", "h6", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WIDGETS = {"audio", "button", "canvas", "label", "object", "select", "svg", "template", "video"}
-BLOCKS = GROUPING | FURNITURE | NEVER_FURNITURE | {
+BLOCKS = GROUPING | FURNITURE | HEADINGS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "hgroup",
     "li", "ol", "p", "pre", "summary", "table", "th", "tr", "ul",
 }
@@ -24,10 +24,10 @@ ENDED_BY = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td t
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 ASIDE_WORDS = {"comment", "comments", "discussion", "recommended", "related", "replies", "reply", "teaser"}
 FURNITURE_WORDS = ASIDE_WORDS | {
-    "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "complementary",
-    "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog", "foot", "footer", "header", "masthead",
-    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "search",
-    "share", "side", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar",
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog", "foot", "footer", "gdpr",
+    "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
+    "promo", "search", "share", "side", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar",
 }
 
 # A container gets this share of the score of the containers in it, so the tightest one around the prose wins.
@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that tell a page's topic, state or number, and so differ between pages of one layout.
 _PER_PAGE_CLASS = re.compile(r"(category|tag|has|is|no|with)[-_]|(active|even|first|last|odd)$")
@@ -72,9 +74,9 @@ class Container:
         self.step, words, hidden = _describe(tag, attributes)
         self.path_key = zlib.crc32(f">{self.step}".encode(), parent.path_key if parent else 0)
 
-        self.holds_article, self.has_title = tag == "article", False
+        self.holds_article, self.has_title = tag == "article", tag == "h1"
         self.in_article = self.holds_article or bool(words & ARTICLE_WORDS or parent and parent.in_article)
-        marks = (set() if tag in NEVER_FURNITURE else words & FURNITURE_WORDS) | ({tag} & FURNITURE)
+        marks = (set() if tag in HEADINGS or tag == "main" else words & FURNITURE_WORDS) | ({tag} & FURNITURE)
         if self.in_article:
             marks.discard("header")
         self.is_furniture = hidden or bool(marks)
@@ -117,6 +119,7 @@ class Outline:
         # While an inline widget or advert is open, ``_muted`` holds its tag and those of the blocks within it.
         self._in_link, self._muted, self._last_break = False, [], 0
 
+        self._title = " ".join(_decoded(title[1]).split()) if (title := _TITLE.search(html)) else ""
         parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -180,8 +183,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            text = _decoded(text)
             if self._in_link:
                 self._current.linked += len(" ".join(text.split()))
             self._pieces.append(text)
@@ -210,11 +212,17 @@ class Outline:
             parent.linked += closed.linked
             parent.links += closed.links
             parent.own_score += closed.own_score * (_INHERITED_SHARE if closed.tag in GROUPING else 1)
-            parent.has_title |= closed.tag == "h1" or closed.has_title and closed.tag not in GROUPING
+            parent.has_title |= closed.has_title and closed.tag not in GROUPING or self._is_headline(closed)
         if parent and not closed.barred:
             parent.holds_article |= closed.holds_article
         return closed.tag
 
+    def _is_headline(self, container: Container) -> bool:
+        """Whether a heading, or a box with nothing but one, says what the page's title begins with."""
+        is_heading = container.tag in HEADINGS or container.has_title and container.tag == "div"
+        is_alone = container.end_block == container.first_block + 1
+        return is_heading and is_alone and self._title.startswith(self._blocks[-1])
+
     def _reads_like_furniture(self, container: Container) -> bool:
         if container.has_title or container.holds_article:
             return False
@@ -225,10 +233,17 @@ class Outline:
         return is_box and depth == container.depth and bool(_FURNITURE_CAPTION.fullmatch(caption))
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's step in a path, the words in its classes, id and role, and whether it is hidden."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
-    hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
+    if not attributes:
+        return tag, set(), False
+    values = dict(_ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower()))
+    hidden = "hidden" in values or "true" in values.get("aria-hidden", "")
+    hidden |= bool(_INVISIBLE.search(values.get("style", "")))
     if values.keys().isdisjoint(("class", "id", "role")):
         return tag, set(), hidden
     names = values.get("class", "").strip("\"'").split()
