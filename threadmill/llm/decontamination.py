@@ -150,7 +150,8 @@ def _sieve(items: DataFrame, fingerprints: int) -> np.ndarray:
 
 
 def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return sieve[hashes >> 6 & len(sieve) - 1] >> (hashes & 63) & 1 == 1
+    cells = sieve[(hashes >> 6) & (len(sieve) - 1)]
+    return ((cells >> (hashes & 63)) & 1).astype(np.bool_)
 
 
 def _extended_matches(candidates: DataFrame, items: DataFrame) -> DataFrame:

@@ -90,8 +90,9 @@ class CharacterModel:
                     cost += channel_cost
                     for symbol in symbols:
                         gram = history << _SYMBOL_BITS | symbol
-                        cost += gram and cost_of(gram)
-                        history = symbol and gram % _HISTORIES
+                        # Several boundaries in a row are one, and a boundary starts the history afresh.
+                        cost += cost_of(gram) if gram else 0
+                        history = gram % _HISTORIES if symbol else 0
                     if history not in extended or cost < extended[history][0]:
                         extended[history] = cost, (reading, trail)
             paths = extended
@@ -149,7 +150,7 @@ def _grams(block: tb.TextBlock) -> np.ndarray:
     """For each byte, the number of the 4-gram that ends in it."""
     grams = np.frombuffer(block.raw.translate(_SYMBOLS), np.uint8).astype(np.int32)
     for length in 1, 2:
-        grams[length:] |= grams[:-length] << length * _SYMBOL_BITS
+        grams[length:] |= grams[:-length] << (length * _SYMBOL_BITS)
     return grams
 
 

@@ -96,7 +96,7 @@ def _drop_copies_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _questions(block: int, shingles: Shingles, range_count: int) -> pa.Table:
     hashes, counts = np.unique(shingles.hashes, return_counts=True)
-    ranges, sizes = np.unique((hashes >> _TAIL_BITS) * range_count >> 64 - _TAIL_BITS, return_counts=True)
+    ranges, sizes = np.unique((hashes >> _TAIL_BITS) * range_count >> (64 - _TAIL_BITS), return_counts=True)
     tails = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES]
     return pa.table(
         {

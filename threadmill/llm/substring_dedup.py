@@ -71,7 +71,7 @@ def chunk_spans(block: tb.TextBlock, chunking: Chunking) -> tb.Spans:
     rolling = GEAR.take(np.frombuffer(block.raw, np.uint8))
     for summed in 1, 2, 4, 8:
         rolling[summed:] += rolling[:-summed] << summed
-    marks = np.flatnonzero(rolling < 1 << WINDOW_BYTES - chunking.mask_bits) + 1
+    marks = np.flatnonzero(rolling < 2 ** (WINDOW_BYTES - chunking.mask_bits)) + 1
 
     text_starts, text_ends = block.bounds[:-1], block.bounds[1:] - 1
     owners = np.repeat(np.arange(block.count), np.diff(marks.searchsorted(block.bounds, "right")))

@@ -23,7 +23,9 @@ _STEM_BYTES = range(3, 9)
 # Further occurrences of one cue add nothing, so a text that only repeats a word is no stronger evidence.
 _MAX_OCCURRENCES = 4
 _COUNTING_BLOCK_BYTES = 4 << 20
-_SIEVE_BITS = 20
+_SIEVE_MASK = (1 << 20) - 1
+# The background hazard starts from one imagined document with this score.
+_UNTRAINED_SCORE = 0.25
 _FITTING_ROUNDS = 300
 _SCORED = pa.struct({"score": pa.float64(), "restored_text": pa.string()})
 _FOUND = pa.list_(pa.struct({"cue": pa.int32(), "occurrences": pa.int32()}))
@@ -51,13 +53,13 @@ class Cues:
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = hashes
-        self._sieve = np.zeros(1 << _SIEVE_BITS, np.bool_)
-        self._sieve[hashes >> 64 - _SIEVE_BITS] = True
+        self._sieve = np.zeros(_SIEVE_MASK + 1, np.bool_)
+        self._sieve[hashes & _SIEVE_MASK] = True
 
     def find(self, restored: pa.Array) -> pa.ListArray:
         """For each text, the numbers of the cues in it and how often each occurs."""
         owners, hashes = _features(restored)
-        likely = np.flatnonzero(self._sieve[hashes >> 64 - _SIEVE_BITS])
+        likely = np.flatnonzero(self._sieve[hashes & _SIEVE_MASK])
         cues = self.hashes.searchsorted(hashes[likely]) % max(len(self.hashes), 1)
         pairs = (owners[likely] << 32 | cues)[self.hashes[cues] == hashes[likely]]
         pairs, occurrences = np.unique(pairs, return_counts=True)
@@ -171,7 +173,7 @@ def _fit_strengths(found: pa.ListArray, exposure: np.ndarray, documents: int) ->
     for _ in range(_FITTING_ROUNDS):
         blame = -1 / np.expm1(-background - np.bincount(owners, strengths[cues] * occurrences, len(found)))
         strengths *= np.bincount(cues, occurrences * blame[owners], len(exposure)) / exposure
-        background = (background * blame.sum() + np.log(4 / 3)) / (documents + 1)
+        background = (background * blame.sum() - np.log1p(-_UNTRAINED_SCORE)) / (documents + 1)
     return strengths, background
 
 
