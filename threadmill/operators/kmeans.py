@@ -31,6 +31,8 @@ MAX_CENTRE_CELLS = 1 << 22
 
 # A start that trails the best one is not waited for once a round lowers its cost by less than this share.
 _STALLED = 1e-4
+# The largest squared distance between vectors of length 1.
+_FARTHEST = 4
 
 # From a batch and its distances to known centres: rows of new centre numbers, and totals to report.
 Labelling = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, Totals]]
@@ -209,7 +211,7 @@ def _add_seeds(space: Space, seeds: Centres, starts: int, k: int, seed: int) ->
     """
 
     def race(batch: pa.RecordBatch, distances: np.ndarray) -> dict:
-        gaps = distances.reshape(-1, starts, len(batch)).min(axis=0, initial=4)
+        gaps = distances.reshape(-1, starts, len(batch)).min(axis=0, initial=_FARTHEST)
         waits = batch["waits"].flatten().to_numpy().reshape(-1, starts).T
         times = np.divide(waits, gaps, out=np.full(gaps.shape, np.inf), where=gaps > TIE)
         row = batch.select(["conversation_id", "length", "dims", "weights"]).take(times.argmin(axis=1))
