@@ -1,5 +1,7 @@
 """Content-defined chunks, and the passages that they remove."""
 
+import random
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,15 +61,49 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
         row, text = found[number], texts[number]
         [(start, end)] = [span.values() for span in row["removed_spans"]]
         assert row["text"] == text[:start] + text[end:] and row["removed_chars"] == end - start
-        assert f" {text[start:end]}" in f" {passages[number % 60]} "
-    assert sum(row["removed_chars"] for row in found.values()) > 0.7 * sum(map(len, passages))
+        assert text[start:end] == f"é {passages[number % 60]} "
+
+
+def words_outside_repeated_windows(texts, size):
+    seen = set()
+    for text in texts:
+        words, repeated = text.split(), set()
+        for first in range(len(words) - size + 1):
+            if (window := tuple(words[first : first + size])) in seen:
+                repeated.update(range(first, first + size))
+            seen.add(window)
+        yield [word for place, word in enumerate(words) if place not in repeated]
+
+
+def test_the_words_that_stay_are_those_of_a_search_for_every_window(spark):
+    draw, chunking = random.Random(0), Chunking(min_passage_bytes=10_000)
+    passages = [prose(seed, 30 + seed) for seed in range(40)]
+    texts = [
+        f"{prose(1000 + number, draw.randrange(4))} {draw.choice(passages)}\n{prose(2000 + number, 3)} "
+        f"{draw.choice(passages)} {prose(3000 + number, draw.randrange(4))}".strip()
+        for number in range(200)
+    ]
+    found = by_id(find_repeated_passages(documents(spark, texts).repartition(3), chunking))
+    expected = list(words_outside_repeated_windows(texts, chunking.min_passage_words))
+    assert [found[number]["text"].split() for number in range(200)] == expected
+
+
+def test_a_passage_goes_whole_when_its_outermost_chunks_first_occur_elsewhere(spark):
+    passage = prose(7, 80)
+    original, copy = f"{prose(8, 20)} one {passage} two", f"{prose(9, 20)} three {passage} four"
+    original_chunks, copied_chunks = chunks_of([original, copy])
+    last = [chunk for chunk in copied_chunks if chunk in original_chunks][-1].decode()
+    end = passage.rindex(last) + len(last)
+    bystander = f"{passage[end - len(last) - 40 : end]}# {prose(10, 20)}"
+    assert last.encode() in chunks_of([bystander])[0]
+    found = by_id(find_repeated_passages(documents(spark, [bystander, original, copy])))
+    assert [found[number]["text"] for number in range(3)] == [bystander, original, f"{prose(9, 20)} three four"]
 
 
 def test_repeats_within_a_document_and_without_spaces(spark):
     passage, unspaced = prose(1, 100), "".join(chr(0x4E00 + 37 * place % 5000) for place in range(400))
     found = by_id(find_repeated_passages(documents(spark, [f"{passage} and {passage}", unspaced, f"前{unspaced}後"])))
-    assert found[0]["text"].startswith(passage) and found[0]["removed_chars"] > 0.7 * len(passage)
-    assert found[1]["text"] == unspaced and found[2]["removed_chars"] > 300
+    assert [found[number]["text"] for number in range(3)] == [f"{passage} and ", unspaced, "前後"]
 
 
 def test_awkward_rows(spark):

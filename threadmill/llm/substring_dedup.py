@@ -2,15 +2,20 @@
 
 A gear hash rolls over each text, and a chunk ends wherever the hash of the last few bytes has its top bits clear. Cuts
 depend only on nearby content, so a passage is cut the same way wherever it stands and whatever was inserted before it.
-Every chunk whose digest occurs earlier in the corpus is a repeat, and long enough runs of repeats are cut out.
+Every chunk whose digest occurs earlier in the corpus is a repeat.
+
+The chunks at the ends of a passage also hold the text around it, so they match nothing. Each run of repeats is therefore
+followed outward, byte by byte, beside its first occurrence. Those that prove long enough are cut out.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -24,33 +29,37 @@ WINDOW_BYTES = 16
 GEAR = tb.mix(np.arange(1, 257, dtype=np.uint64) * tb.GOLDEN).astype(np.uint16)
 
 _LONGEST_WORD_BYTES = 32
+_ANCHOR_CHOICES = 3
 _CHUNKS = pa.list_(pa.struct({"digest": pa.int64(), "start": pa.int32(), "length": pa.int32(), "echo": pa.bool_()}))
 _REMOVAL = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Sizes in UTF-8 bytes. The defaults give chunks of about 30 bytes and find repeats from about 30 words on.
+    """Sizes in UTF-8 bytes. The defaults give chunks of about 30 bytes.
 
     A place where the top ``mask_bits`` of the hash are clear ends a chunk, unless another such place lies less than
-    ``min_bytes`` before it. Longer stretches than ``max_bytes`` are divided. Only runs of repeated chunks of at least
-    ``min_run_bytes`` are removed, since short phrases recur in any prose.
+    ``min_bytes`` before it. Longer stretches than ``max_bytes`` are divided. A run of repeated chunks of at least
+    ``min_run_bytes`` is followed for up to ``reach_bytes`` on either side. Short phrases recur in any prose, so the
+    passage goes only if it has ``min_passage_words`` or, as in a script without spaces, ``min_passage_bytes``.
     """
 
     mask_bits: int = 4
     min_bytes: int = 11
     max_bytes: int = 96
-    min_run_bytes: int = 128
+    min_run_bytes: int = 64
+    reach_bytes: int = 256
+    min_passage_words: int = 45
+    min_passage_bytes: int = 400
 
 
 def find_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``doc_id, text, removed_chars, removed_spans`` for each row of ``doc_id, text``, with the repeats cut out.
 
     The first occurrence stays: the one with the smallest ``doc_id``, null last, and within that the earliest. Rows with
-    the same id, repeated rows among them, take nothing from each other. Spans are half-open ranges of code points of
-    the given text and split no word. Up to a chunk or two at either end of a passage stay behind, since those chunks
-    also hold the text around it. Null and empty texts stay as they are, and long ones are read whole. Other columns are
-    ignored, and an empty table gives no rows.
+    the same id, repeated rows among them, are not repeats of each other. Spans are half-open ranges of code points of
+    the given text and split no word. Null and empty texts stay as they are, and long ones are read whole. Other columns
+    are ignored, and an empty table gives no rows.
     """
     spans = F.col("removal.spans")
     removed_chars = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
@@ -86,39 +95,40 @@ def chunk_spans(block: tb.TextBlock, chunking: Chunking) -> tb.Spans:
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The packed rows with their ``removal`` and the ``text`` that it leaves."""
+    spark = docs.sparkSession
+
+    def edges_by_document() -> DataFrame:
+        chunks = materialize_result(spark, partial(_recurring_chunks, docs, chunking))
+        edges = materialize(_run_edges(chunks.where("is_repeat"), chunking))
+        contexts = materialize(_contexts(edges, chunks.where("NOT is_repeat"), docs, chunking))
+        edge = F.struct("start", "end", "place", "anchor.forward", "context")
+        return salted_join(edges, contexts, "anchor", ["key"]).groupBy("key").agg(F.collect_list(edge).alias("edges"))
 
-    def cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    def cut_out(texts: pa.Array, edges: pa.Array) -> pa.Array:
         removals = [{"spans": []}] * len(texts)
-        for row in np.flatnonzero(repeats.is_valid()):
-            starts, lengths = (column.to_numpy() for column in repeats[row].values.flatten())
-            removals[row] = _cut_out(texts[row].as_buffer().to_pybytes(), starts, starts + lengths, chunking)
+        for row in np.flatnonzero(edges.is_valid()):
+            removals[row] = _cut_out(texts[row].as_buffer().to_pybytes(), edges[row].as_py(), chunking)
         return pa.array(removals, _REMOVAL)
 
-    with discarding_shuffles(docs.sparkSession):
-        repeats = materialize_result(docs.sparkSession, lambda: _repeated_chunks(docs, chunking))
-    affected_text = F.when(F.col("repeats").isNotNull(), F.col("row.text"))
-    removal = F.arrow_udf(cut_out, from_arrow_type(_REMOVAL)).asNondeterministic()(affected_text, "repeats")
-    rows = packed(docs, document_key()).join(repeats, "key", "left").select("row", removal.alias("removal"))
+    with discarding_shuffles(spark):
+        affected = materialize_result(spark, edges_by_document)
+    affected_text = F.when(F.col("edges").isNotNull(), F.col("row.text"))
+    removal = F.arrow_udf(cut_out, from_arrow_type(_REMOVAL)).asNondeterministic()(affected_text, "edges")
+    rows = packed(docs, document_key()).join(affected, "key", "left").select("row", removal.alias("removal"))
     return rows.withColumn("text", F.coalesce("removal.text", "row.text"))
 
 
-def _repeated_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """``key, repeats``: the sorted repeated chunks of each document that has enough of them to matter."""
+def _recurring_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The chunks whose digest occurs more than once, each with the ``first_id`` that has it and with ``is_repeat``."""
     chunked = docs.select(document_key(), tb.block_udf(partial(_chunks, chunking), _CHUNKS)("text").alias("chunks"))
     chunks = materialize(chunked).select("key.*", F.inline("chunks"))
+    digests = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
 
-    doc_id = F.col("doc_id")
-    in_several = (F.min(doc_id) < F.max(doc_id)) | F.bool_or(doc_id.isNull())
-    shared = chunks.groupBy("digest").agg(F.when(in_several, F.min(doc_id)).alias("first_id")).dropna()
-    seen_before = F.col("echo") | (F.col("first_id").isNotNull() & ~doc_id.eqNullSafe(F.col("first_id")))
-    return (
-        salted_join(chunks, shared, "digest", ["doc_id", "start"], "left")
-        .where(seen_before)
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("repeats"), F.sum("length").alias("bytes"))
-        .where(F.col("bytes") >= chunking.min_run_bytes)
-        .drop("bytes")
-    )
+    first_id = F.col("first_id")
+    is_repeat = F.col("echo") | (first_id.isNotNull() & ~first_id.eqNullSafe(F.col("doc_id")))
+    key = F.struct("doc_id", "text_hash").alias("key")
+    recurring = salted_join(chunks, digests.where(F.col("count") > 1), "digest", ["doc_id", "start"])
+    return recurring.select(key, "start", "length", "digest", "first_id", is_repeat.alias("is_repeat"))
 
 
 def _chunks(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
@@ -135,23 +145,96 @@ def _chunks(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
     return tb.lists(spans.bounds, chunks)
 
 
-def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray, chunking: Chunking) -> dict:
-    """The text without the long runs among its repeated chunks, and where those were."""
-    breaks = starts[1:] != ends[:-1]
-    run_starts, run_ends = starts[np.append(True, breaks)], ends[np.append(breaks, True)]
-    is_long = run_ends - run_starts >= chunking.min_run_bytes
+def _run_edges(repeats: DataFrame, chunking: Chunking) -> DataFrame:
+    """Two rows for each long enough run ``start, end`` of repeated chunks, one for each way to follow it."""
+    chunk, chunks, run = F.struct("start", "length", "digest", "first_id"), F.col("chunks"), F.col("run")
+    per_document = repeats.groupBy("key").agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
+
+    def gap_before(number: Column) -> Column:
+        return ~_end(F.get(chunks, number - 1)).eqNullSafe(F.get(chunks, number)["start"])
+
+    numbers = F.sequence(F.lit(0), F.size(chunks) - 1)
+    firsts, lasts = F.filter(numbers, gap_before), F.filter(numbers, lambda number: gap_before(number + 1))
+    runs = F.zip_with(firsts, lasts, lambda first, last: F.slice(chunks, first + 1, last - first + 1))
+    start, end = run[0]["start"], _end(F.element_at(run, -1))
+    anchors = F.array(_anchor(run, forward=False), _anchor(F.reverse(run), forward=True))
+    return (
+        per_document.select("key", F.explode(runs).alias("run"))
+        .where(end - start >= chunking.min_run_bytes)
+        .select("key", start.alias("start"), end.alias("end"), F.inline(anchors))
+    )
+
+
+def _anchor(outermost_first: Column, forward: bool) -> Column:
+    """The chunk from which to follow a run one way, and the ``place`` in the text where that begins.
+
+    A short chunk may first occur, by chance, in an earlier text than its passage does. So of the outermost few, the one
+    that is newest to the corpus is taken.
+    """
+
+    def ranked(chunk: Column, depth: Column) -> Column:
+        return F.struct(chunk["first_id"].isNull(), chunk["first_id"], -depth, chunk.alias("chunk"))
 
+    chosen = F.array_max(F.transform(F.slice(outermost_first, 1, _ANCHOR_CHOICES), ranked))["chunk"]
+    anchor = F.struct(chosen["digest"].alias("digest"), F.lit(forward).alias("forward"))
+    return F.struct(anchor.alias("anchor"), (_end(chosen) if forward else chosen["start"]).alias("place"))
+
+
+def _end(chunk: Column) -> Column:
+    return chunk["start"] + chunk["length"]
+
+
+def _contexts(edges: DataFrame, originals: DataFrame, docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``anchor, context``: the bytes beside each anchor's first occurrence, read once however many runs need them."""
+    origins = originals.groupBy("digest").agg(F.min(F.struct("key", "start", "length")).alias("origin"))
+    wanted = edges.select("anchor").distinct().join(origins, F.col("anchor.digest") == F.col("digest"))
+    origin = F.col("origin")
+    start = F.when(F.col("anchor.forward"), _end(origin)).otherwise(origin["start"] - chunking.reach_bytes)
+    asked = wanted.groupBy("origin.key").agg(F.collect_list(F.struct("anchor", start.alias("start"))).alias("asked"))
+
+    def read(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.binary()).to_pylist(), starts.to_pylist())
+        contexts = [[text[max(at, 0) : at + chunking.reach_bytes] for at in places] for text, places in rows]
+        return pa.array(contexts, pa.list_(pa.binary()))
+
+    context = F.arrow_udf(read, "array<binary>")("text", "asked.start").alias("context")
+    answered = docs.select(document_key(), "text").join(materialize(asked), "key").select("asked.anchor", context)
+    return answered.select(F.inline(F.arrays_zip("anchor", "context"))).distinct()
+
+
+def _cut_out(text: bytes, edges: list[dict], chunking: Chunking) -> dict:
+    """The text without its long repeated passages, and where those were."""
     kept, spans, done_bytes, done_chars = [], [], 0, 0
-    for start, end in zip(run_starts[is_long].tolist(), run_ends[is_long].tolist()):
-        start, end = _inward(text, start, 1), _inward(text, end, -1)
-        if start < end:
+    for start, end in _merged(sorted(_followed(text, **edge) for edge in edges)):
+        start, end = _inward(text, start, 1), end if text[end : end + 1].isspace() else _inward(text, end, -1)
+        passage = text[start:end]
+        if len(passage) >= chunking.min_passage_bytes or len(passage.split()) >= chunking.min_passage_words:
             kept.append(text[done_bytes:start].decode())
             first = done_chars + len(kept[-1])
-            done_bytes, done_chars = end, first + len(text[start:end].decode())
+            done_bytes, done_chars = end, first + len(passage.decode())
             spans.append({"start": first, "end": done_chars})
     return {"text": "".join(kept) + text[done_bytes:].decode() if spans else None, "spans": spans}
 
 
+def _followed(text: bytes, start: int, end: int, place: int, forward: bool, context: bytes) -> tuple[int, int]:
+    """A run, widened on one side for as long as the text from ``place`` on agrees with ``context``."""
+    if forward:
+        return start, max(end, place + len(commonprefix([text[place : place + len(context)], context])))
+    before = text[max(place - len(context), 0) : place]
+    return min(start, place - len(commonprefix([before[::-1], context[::-1]]))), end
+
+
+def _merged(ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Sorted ranges, with those that touch or overlap made one."""
+    start, end = ranges[0]
+    for next_start, next_end in ranges[1:]:
+        if next_start > end:
+            yield start, end
+            start = next_start
+        end = max(end, next_end)
+    yield start, end
+
+
 def _inward(text: bytes, edge: int, step: int) -> int:
     """The nearest start of a word from ``edge`` on; in a script without spaces, that of a character."""
     nearby = range(edge, edge + step * _LONGEST_WORD_BYTES, step)
