@@ -26,14 +26,19 @@ def chunks_of(texts, chunking=Chunking()):
 
 
 def byte_by_byte(data, chunking):
-    rolling, last_mark, cuts = 0, 0, [0]
+    hashes, last_mark, cuts, chunks = [0], 0, [0], []
     for end, byte in enumerate(data[:-1], 1):
-        rolling = (2 * rolling + int(GEAR[byte])) % 2**16
-        if end >= WINDOW_BYTES and rolling >> 16 - chunking.mask_bits == 0:
+        hashes.append((2 * hashes[-1] + int(GEAR[byte])) % 2**16)
+        if end >= WINDOW_BYTES and hashes[end] >> 16 - chunking.mask_bits == 0:
             cuts += [end] * (end - last_mark >= chunking.min_bytes)
             last_mark = end
-    stretches = (data[start:end] for start, end in zip(cuts, [*cuts[1:], len(data)]))
-    return [part[at : at + chunking.max_bytes] for part in stretches for at in range(0, len(part), chunking.max_bytes)]
+    for start, end in zip(cuts, [*cuts[1:], len(data)]):
+        while start < end:
+            allowed = range(start + max(chunking.max_bytes // 2, WINDOW_BYTES), start + chunking.max_bytes + 1)
+            cut = min(allowed, key=hashes.__getitem__) if end - start > chunking.max_bytes else end
+            chunks.append(data[start:cut])
+            start = cut
+    return chunks
 
 
 @settings(deadline=None)
@@ -49,6 +54,13 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(before) > 300 and len(set(before) - set(after)) <= 3
 
 
+def test_a_word_said_over_and_over_is_cut_alike_at_every_shift():
+    for word in prose(4, 30).split():
+        chant = f"{word} " * 200
+        shifted = chunks_of([chant[shift:] for shift in range(8)])
+        assert len({chunk for chunks in shifted for chunk in chunks[2:-1]}) == 1
+
+
 def test_repeated_passages_go_and_everything_else_stays(spark):
     passages, notice = [prose(seed, 51) for seed in range(60)], prose(99, 14)
     texts = [

@@ -4,8 +4,8 @@ A gear hash rolls over each text, and a chunk ends wherever the hash of the last
 depend only on nearby content, so a passage is cut the same way wherever it stands and whatever was inserted before it.
 Every chunk whose digest occurs earlier in the corpus is a repeat.
 
-The chunks at the ends of a passage also hold the text around it, so they match nothing. Each run of repeats is therefore
-followed outward, byte by byte, beside its first occurrence. Those that prove long enough are cut out.
+The chunks at the ends of a passage also hold the text around it and match nothing. So each run of repeats is followed
+outward, byte by byte, beside its first occurrence. Those that prove long enough are cut out.
 """
 
 from collections.abc import Iterator
@@ -39,9 +39,10 @@ class Chunking:
     """Sizes in UTF-8 bytes. The defaults give chunks of about 30 bytes.
 
     A place where the top ``mask_bits`` of the hash are clear ends a chunk, unless another such place lies less than
-    ``min_bytes`` before it. Longer stretches than ``max_bytes`` are divided. A run of repeated chunks of at least
-    ``min_run_bytes`` is followed for up to ``reach_bytes`` on either side. Short phrases recur in any prose, so the
-    passage goes only if it has ``min_passage_words`` or, as in a script without spaces, ``min_passage_bytes``.
+    ``min_bytes`` before it. Longer stretches than ``max_bytes``, which is at least ``WINDOW_BYTES``, are divided.
+    A run of repeated chunks of at least ``min_run_bytes`` is followed for up to ``reach_bytes`` on either side. Short
+    phrases recur in any prose, so the passage goes only if it is its whole text, has ``min_passage_words`` or, as in a
+    script without spaces, has ``min_passage_bytes``.
     """
 
     mask_bits: int = 4
@@ -88,9 +89,19 @@ def chunk_spans(block: tb.TextBlock, chunking: Chunking) -> tb.Spans:
     cuts = marks[inside][np.diff(marks[inside], prepend=0) >= chunking.min_bytes]
 
     starts, ends = np.sort(np.append(cuts, text_starts)), np.sort(np.append(cuts, text_ends))
-    pieces = -((starts - ends) // chunking.max_bytes)
-    starts = np.repeat(starts, pieces) + chunking.max_bytes * tb.positions_within(pieces)
-    return tb.Spans(block, starts, np.minimum(starts + chunking.max_bytes, np.repeat(ends, pieces)))
+    backups = _backup_cuts(rolling, starts, ends, chunking.max_bytes)
+    starts, ends = (np.sort(np.append(edges[starts < ends], backups)) for edges in (starts, ends))
+    return tb.Spans(block, starts, ends)
+
+
+def _backup_cuts(rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bytes: int) -> np.ndarray:
+    """Divide overlong stretches where the hash is smallest, so that even a word said over and over is cut in step."""
+    sizes, cuts = np.arange(max(max_bytes // 2, WINDOW_BYTES), max_bytes + 1), [starts[:0]]
+    while (too_long := ends - starts > max_bytes).any():
+        starts, ends = starts[too_long], ends[too_long]
+        starts = starts + sizes[rolling[starts[:, None] + sizes - 1].argmin(axis=1)]
+        cuts.append(starts)
+    return np.concatenate(cuts)
 
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
@@ -204,11 +215,13 @@ def _contexts(edges: DataFrame, originals: DataFrame, docs: DataFrame, chunking:
 
 def _cut_out(text: bytes, edges: list[dict], chunking: Chunking) -> dict:
     """The text without its long repeated passages, and where those were."""
+    enough_bytes = min(chunking.min_passage_bytes, len(text))
     kept, spans, done_bytes, done_chars = [], [], 0, 0
     for start, end in _merged(sorted(_followed(text, **edge) for edge in edges)):
-        start, end = _inward(text, start, 1), end if text[end : end + 1].isspace() else _inward(text, end, -1)
+        start = _inward(text, start, 1)
+        end = end if text[end : end + 1].isspace() else _inward(text, end, -1)
         passage = text[start:end]
-        if len(passage) >= chunking.min_passage_bytes or len(passage.split()) >= chunking.min_passage_words:
+        if len(passage) >= enough_bytes or len(passage.split()) >= chunking.min_passage_words:
             kept.append(text[done_bytes:start].decode())
             first = done_chars + len(kept[-1])
             done_bytes, done_chars = end, first + len(passage.decode())
