@@ -69,3 +69,12 @@ def test_each_target_is_trained_or_skipped_on_its_own_and_survives_saving(spark,
 
 def test_there_is_no_accuracy_without_held_out_rows(partly_labelled):
     assert [row[1:] for row in evaluate_predictors(partly_labelled[1]).collect()] == [(2, 0, None, None)] * 3
+
+
+def test_very_many_equal_labels_of_one_conversation_are_shared_among_tasks(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    features = spark.createDataFrame([("busy", 1), ("unlabelled", 2)], "conversation_id string, message_count long")
+    label = ["'busy' conversation_id", "'code' next_artifact", "'none' next_blocker", "1L completion"]
+    rows = training_set(features, spark.range(0, 6400, numPartitions=32).selectExpr(*label))
+    per_task = [row["count"] for row in rows.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert sum(per_task) == 6401 and max(per_task) < 3200

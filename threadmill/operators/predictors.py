@@ -14,6 +14,7 @@ from threadmill.functions.expressions import constant, constant_rows, row_id
 from threadmill.functions.text import sha256
 from threadmill.operators.features import FEATURES
 from threadmill.operators.logistic import fit_logistic
+from threadmill.operators.skew import salted_join
 from threadmill.schemas import TARGETS
 from threadmill.scratch import materialize, scratch_scope
 from threadmill.sources.labels import LABEL_COLUMNS
@@ -49,8 +50,10 @@ def label_coverage(messages: DataFrame, labels: DataFrame) -> DataFrame:
 
 def training_set(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Stored ``features`` with each of their label rows. Unlabelled conversations stay in, with stand-in labels."""
-    # Two joins instead of a left join, whose right side Spark cannot split when one id has very many labels.
-    labelled = features.join(labels.select("conversation_id", *LABEL_COLUMNS), "conversation_id")
+    # Two joins instead of a left join, whose right side cannot be split when one id has very many labels. Those may
+    # all be alike, so the partition that they come from tells them apart as well.
+    labels, salt_by = labels.select("conversation_id", *LABEL_COLUMNS), [*LABEL_COLUMNS, F.spark_partition_id()]
+    labelled = salted_join(labels, features, "conversation_id", salt_by).select(*features.columns, *LABEL_COLUMNS)
     unlabelled = features.join(labels.select("conversation_id").distinct(), "conversation_id", "left_anti")
     return labelled.unionByName(unlabelled, allowMissingColumns=True).fillna(MISSING_LABELS)
 

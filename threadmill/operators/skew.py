@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant
@@ -49,7 +49,7 @@ def salted_join(
     rows: DataFrame,
     per_key: DataFrame,
     key: str,
-    salt_by: Sequence[str],
+    salt_by: Sequence[str | Column],
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
