@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = [
         *clean,
         f"{prose(10, 60)} {passage} {prose(11, 60)}",
-        f"Sign in\n{prose(12, 60)} {passage} {prose(13, 60)}",
+        # 180 words stay, and the sum that is nearest to the source's target of 1,700 needs them.
+        f"Sign in\n{prose(12, 90)} {passage} {prose(13, 90)}",
         *[None, "", "too short", prose(14, 200).upper(), clean[0], edited(clean[1], [50]), f"{prose(15, 99)} {ITEM}"],
     ]
     rows = [(number, text, None, None if number < 2 else "web", len(text or "")) for number, text in enumerate(texts)]
@@ -35,6 +36,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all((row["text"] == texts[row["doc_id"]]) != (row["doc_id"] == 11) for row in found)
     assert all(row["n_chars"] == len(row["text"]) and "Sign in" not in row["text"] for row in found)
     assert {row["doc_id"] for row in found if passage in row["text"]} <= {10} and 11 in copies
+    assert {row["text"] for row in found if row["doc_id"] == 11} == {f"{prose(12, 90)} {prose(13, 90)}"}
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
