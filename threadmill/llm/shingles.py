@@ -60,10 +60,9 @@ def map_counted_shingles(
         return _questions(block["block"][0].as_py(), shingles_of(block["text"].combine_chunks(), words), count)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block_texts = block["text"].combine_chunks()
-        shingles = shingles_of(block_texts, words)
-        totals = _unpack(answers.sort_by("range")["counts"], _COUNT)
-        return use(block_texts, shingles, totals[tb.group_equal(shingles.hashes)[0]])
+        result = use(*_counted(block["text"].combine_chunks(), words, answers))
+        _give_back_memory()
+        return result
 
     questions = blocks.applyInArrow(ask, "asker long, range long, tails binary, counts binary")
     answers = questions.groupBy("range").applyInArrow(_answers, "asker long, range long, counts binary")
@@ -116,6 +115,18 @@ def _answers(questions: pa.Table) -> pa.Table:
     return questions.select(["asker", "range"]).append_column("counts", counts)
 
 
+def _counted(texts: pa.Array, words: int, answers: pa.Table) -> tuple[pa.Array, Shingles, np.ndarray]:
+    shingles = shingles_of(texts, words)
+    totals = _unpack(answers.sort_by("range")["counts"], _COUNT)
+    return texts, shingles, totals[tb.group_equal(shingles.hashes)[0]]
+
+
+def _give_back_memory() -> None:
+    """Spark keeps a Python worker for later stages, and its allocators would hold on to all that a block needed."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def _pack(values: np.ndarray, row_bytes: np.ndarray) -> pa.BinaryArray:
     buffers = [None, pa.py_buffer(tb.offsets(row_bytes).astype(np.int32)), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(row_bytes), buffers)
