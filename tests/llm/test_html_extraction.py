@@ -81,6 +81,22 @@ def test_the_host_overrules_pages_with_a_short_article(spark):
     assert [found[number]["text"] for number in range(21)] == [*articles, own_text(htmls[0])]
 
 
+def test_every_layout_of_a_host_with_many_overrules_its_short_article(spark):
+    articles = [prose(number, 8 if number < 50 else 200) for number in range(200)]
+    htmls = [unmarked_page(number, articles[number], prose(999, 60), f"skin{number % 50}") for number in range(200)]
+    site = pages(spark, [(number, f"https://blogs.example/{number}", html) for number, html in enumerate(htmls)])
+    found = by_id(extract_main_text(site), "page_id")
+    assert [found[number]["text"] for number in range(200)] == articles
+    assert winning_paths(site).count() == 50
+
+
+def test_all_containers_on_a_winning_path_are_taken(spark):
+    first, second = prose(1, 200), prose(2, 10)
+    html = f'<div class="text"><p>{first}</div><div class="text"><p>{second}</div>'
+    found = rows_of(extract_main_text(pages(spark, [(number, "http://a.example/", html) for number in range(2)])))
+    assert own_text(html) == first and [row["text"] for row in found] == [f"{first}\n\n{second}"] * 2
+
+
 def test_the_path_of_one_layout_does_not_spoil_another(spark):
     layouts = ['<div class="a"><p>{}</div>'] * 5 + ['<div class="a"></div><div class="b"><p>{}</div>'] * 2
     layouts += ["<div><p>{}</div>"] * 3 + ["<div>Motto</div><section><p>{}</section>"]

@@ -5,11 +5,12 @@ few layouts, so each page votes for the generalised path of its best container,
 every page is then extracted again along the paths that won.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.html_outline import Outline
@@ -20,19 +21,15 @@ from threadmill.scratch import materialize
 
 # A path that ends in one of these says little, so it overrules a page only if it has this share of the best score.
 _BARE_STEPS, _MIN_BARE_SHARE = ("center", "div", "section", "td"), 0.1
-_BALLOT = pa.list_(pa.struct({"path_key": pa.int64(), "vote": pa.string()}))
+_BALLOT = pa.list_(pa.struct({"path_key": pa.int64(), "has_prose": pa.bool_(), "vote": pa.string(), "alone": pa.bool_()}))
 
 
 @dataclass(frozen=True)
 class Consensus:
-    """A path wins with ``min_votes`` or more, if those are over ``min_support`` of the host's pages that have it.
-
-    A host keeps its ``max_paths`` commonest winners. Pages of rarer layouts are extracted by their own scores.
-    """
+    """A path wins with ``min_votes`` or more, if those are over ``min_support`` of the host's pages that have it."""
 
     min_votes: int = 2
     min_support: float = 0.5
-    max_paths: int = 32
 
 
 def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
@@ -44,42 +41,61 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     scores. Repeated rows and null ids each vote and each get their row. Other columns are ignored, and an empty table
     gives no rows.
     """
-    by_support = F.sort_array(F.collect_list(F.struct("support", "votes", "path_key")), asc=False)
-    winners = winning_paths(pages, consensus).groupBy("host").agg(by_support["path_key"].alias("path_keys"))
-    pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    paths = materialize(_page_paths(pages))
+    place = F.struct("host", "path_key").alias("place")
+    winners = materialize(_winners(paths, consensus).select(place, "support", "votes"))
+    won = salted_join(paths.withColumn("place", place), winners, "place", ["page"])
+    own_choice = (F.col("vote").isNotNull() & F.col("alone")).alias("own_choice")
+    by_support = F.sort_array(F.collect_set(F.struct("support", "votes", "path_key", own_choice)), asc=False)
+    ranked = won.groupBy("page").agg(by_support.alias("won"))
+    # Most pages would only be told what they choose anyway. Without them the guides can often be broadcast.
+    guides = ranked.where(~F.col("won")[0]["own_choice"]).select("page", F.col("won.path_key").alias("path_keys"))
+    pages = pages.select("page_id", "url", "html", _page_key())
 
     def extract(htmls: pa.Array, path_keys: pa.Array) -> pa.Array:
         texts = (_main_text(Outline(html.as_py() or ""), keys.as_py() or []) for html, keys in zip(htmls, path_keys))
         return pa.array(texts, pa.string())
 
-    guided = salted_join(pages, materialize(winners), "host", ["page_id", "url"], "left")
+    guided = salted_join(pages, materialize(guides), "page", ["page_id", "url"], "left")
     return guided.select("page_id", "url", F.arrow_udf(extract, "string")("html", "path_keys").alias("text"))
 
 
 def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
     """``host, path_key, path, votes, support``: where each host of ``url, html`` keeps its articles."""
-    ballots = pages.select(host_of(F.col("url")).alias("host"), "html").where(F.col("host") != "")
+    return _winners(_page_paths(pages), consensus)
+
+
+def _page_key() -> Column:
+    """A join key that pages share if they have the same host and markup, and so the same text."""
+    return F.struct(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("html_hash")).alias("page")
+
+
+def _page_paths(pages: DataFrame) -> DataFrame:
+    """``page, host`` with each entry of the page's ballot."""
+    hosted = pages.select(_page_key(), "html").where(F.col("page.host") != "")
+    ballots = hosted.select("page", block_udf(_ballots, _BALLOT)("html").alias("ballot"))
+    return ballots.select("page", "page.host", F.inline("ballot"))
+
+
+def _winners(paths: DataFrame, consensus: Consensus) -> DataFrame:
     votes = F.count("vote")
-    tally = (
-        ballots.select("host", block_udf(_ballots, _BALLOT)("html").alias("ballot"))
-        .select("host", F.inline("ballot"))
+    return (
+        paths.where("has_prose")
         .groupBy("host", "path_key")
         .agg(F.min("vote").alias("path"), votes.alias("votes"), (votes / F.count("*")).alias("support"))
         .where((F.col("votes") >= consensus.min_votes) & (F.col("support") > consensus.min_support))
     )
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path_key"))
-    return tally.withColumn("rank", rank).where(F.col("rank") <= consensus.max_paths).drop("rank")
 
 
 def _ballots(htmls: pa.Array) -> pa.Array:
-    """Each page's paths that hold prose. The best one is spelled out, which is its vote."""
+    """Each page's paths. The best one is spelled out, which is its vote. One with a single container is ``alone``."""
     ballots = []
     for html in htmls.to_pylist():
         outline = Outline(html or "")
-        votes = dict.fromkeys(container.path_key for container in outline.candidates if container.prose)
-        if best := outline.best():
-            votes[best.path_key] = best.path
-        ballots.append(list(votes.items()))
+        counts = Counter(container.path_key for container in outline.candidates)
+        with_prose = {container.path_key for container in outline.candidates if container.prose}
+        votes = {best.path_key: best.path} if (best := outline.best()) else {}
+        ballots.append([(key, key in with_prose, votes.get(key), count == 1) for key, count in counts.items()])
     return pa.array(ballots, _BALLOT)
 
 
