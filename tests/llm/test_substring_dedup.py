@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -112,6 +113,22 @@ def test_a_passage_goes_whole_when_its_outermost_chunks_first_occur_elsewhere(sp
     assert [found[number]["text"] for number in range(3)] == [bystander, original, f"{prose(9, 20)} three four"]
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_later_copies_find_each_other_when_the_first_text_has_only_part_of_the_passage(spark, set_conf, batch_rows):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    passages = [prose(seed, 51 + 20 * (seed % 2)).split() for seed in range(24)]
+    held = [words[:-7] for words in passages[:12]] + [words[7:] for words in passages[12:]]
+    held += [words[1:-1] for words in passages[::3]] + passages * 5
+    texts = [" ".join([f"{number}a", *words, f"{number}z"]) for number, words in enumerate(held)]
+    chunking = Chunking(min_passage_bytes=10_000)
+    found = by_id(find_repeated_passages(documents(spark, texts).repartition(3), chunking))
+    expected = list(words_outside_repeated_windows(texts, chunking.min_passage_words))
+    # In these a repeat of 44 words overlaps one of 49 from another text, and overlapping repeats are one passage.
+    for number, new_word in (32, -1), (38, -1), (44, 0), (50, 0):
+        expected[number] = [f"{number}a", held[number][new_word], f"{number}z"]
+    assert [found[number]["text"].split() for number in range(len(texts))] == expected
+
+
 def test_repeats_within_a_document_and_without_spaces(spark):
     passage, unspaced = prose(1, 100), "".join(chr(0x4E00 + 37 * place % 5000) for place in range(400))
     found = by_id(find_repeated_passages(documents(spark, [f"{passage} and {passage}", unspaced, f"前{unspaced}後"])))

@@ -5,16 +5,17 @@ depend only on nearby content, so a passage is cut the same way wherever it stan
 Every chunk whose digest occurs earlier in the corpus is a repeat.
 
 The chunks at the ends of a passage also hold the text around it and match nothing. So each run of repeats is followed
-outward, byte by byte, beside its first occurrence. Those that prove long enough are cut out.
+outward, byte by byte, as far as any earlier occurrence agrees. Those that prove long enough are cut out.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from os.path import commonprefix
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -111,9 +112,11 @@ def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     def edges_by_document() -> DataFrame:
         chunks = materialize_result(spark, partial(_recurring_chunks, docs, chunking))
         edges = materialize(_run_edges(chunks.where("is_repeat"), chunking))
-        contexts = materialize(_contexts(edges, chunks.where("NOT is_repeat"), docs, chunking))
-        edge = F.struct("start", "end", "place", "anchor.forward", "context")
-        return salted_join(edges, contexts, "anchor", ["key"]).groupBy("key").agg(F.collect_list(edge).alias("edges"))
+        agreements = materialize_result(spark, lambda: _agreements(_contexts(edges, chunks, docs, chunking)))
+        place, agreed = F.col("place"), F.col("agreed")
+        reached = F.when(F.col("anchor.forward"), place + agreed).otherwise(place - agreed)
+        edge = F.array(F.least("start", reached), F.greatest("end", reached))
+        return edges.join(agreements, ["key", "anchor", "place"]).groupBy("key").agg(F.collect_set(edge).alias("edges"))
 
     def cut_out(texts: pa.Array, edges: pa.Array) -> pa.Array:
         removals = [{"spans": []}] * len(texts)
@@ -139,7 +142,7 @@ def _recurring_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     is_repeat = F.col("echo") | (first_id.isNotNull() & ~first_id.eqNullSafe(F.col("doc_id")))
     key = F.struct("doc_id", "text_hash").alias("key")
     recurring = salted_join(chunks, digests.where(F.col("count") > 1), "digest", ["doc_id", "start"])
-    return recurring.select(key, "start", "length", "digest", "first_id", is_repeat.alias("is_repeat"))
+    return recurring.select(key, "start", "length", "digest", "echo", "first_id", is_repeat.alias("is_repeat"))
 
 
 def _chunks(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
@@ -179,8 +182,8 @@ def _run_edges(repeats: DataFrame, chunking: Chunking) -> DataFrame:
 def _anchor(outermost_first: Column, forward: bool) -> Column:
     """The chunk from which to follow a run one way, and the ``place`` in the text where that begins.
 
-    A short chunk may first occur, by chance, in an earlier text than its passage does. So of the outermost few, the one
-    that is newest to the corpus is taken.
+    Every copy of a passage has all its chunks, but a short chunk also occurs elsewhere by chance. So of the outermost
+    few, the one that is newest to the corpus is taken, which leaves the fewest unrelated texts to compare.
     """
 
     def ranked(chunk: Column, depth: Column) -> Column:
@@ -195,29 +198,80 @@ def _end(chunk: Column) -> Column:
     return chunk["start"] + chunk["length"]
 
 
-def _contexts(edges: DataFrame, originals: DataFrame, docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """``anchor, context``: the bytes beside each anchor's first occurrence, read once however many runs need them."""
-    origins = originals.groupBy("digest").agg(F.min(F.struct("key", "start", "length")).alias("origin"))
-    wanted = edges.select("anchor").distinct().join(origins, F.col("anchor.digest") == F.col("digest"))
-    origin = F.col("origin")
-    start = F.when(F.col("anchor.forward"), _end(origin)).otherwise(origin["start"] - chunking.reach_bytes)
-    asked = wanted.groupBy("origin.key").agg(F.collect_list(F.struct("anchor", start.alias("start"))).alias("asked"))
+def _contexts(edges: DataFrame, chunks: DataFrame, docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``key, anchor, place, echo, context``: the bytes beside every occurrence of an anchor, the nearest first."""
+    anchors = materialize(edges.groupBy("anchor.digest").agg(F.collect_set("anchor").alias("anchors")))
+    occurrences = salted_join(chunks, anchors, "digest", ["key", "start"]).withColumn("anchor", F.explode("anchors"))
+    place = F.col("start") + F.when(F.col("anchor.forward"), F.col("length")).otherwise(0)
+    occurrence = F.struct("anchor", place.alias("place"), "echo")
+    asked = materialize(occurrences.groupBy("key").agg(F.collect_set(occurrence).alias("asked")))
 
-    def read(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.binary()).to_pylist(), starts.to_pylist())
-        contexts = [[text[max(at, 0) : at + chunking.reach_bytes] for at in places] for text, places in rows]
-        return pa.array(contexts, pa.list_(pa.binary()))
+    def beside(text: bytes, at: int, forward: bool) -> bytes:
+        return text[at : at + chunking.reach_bytes] if forward else text[max(at - chunking.reach_bytes, 0) : at][::-1]
 
-    context = F.arrow_udf(read, "array<binary>")("text", "asked.start").alias("context")
-    answered = docs.select(document_key(), "text").join(materialize(asked), "key").select("asked.anchor", context)
-    return answered.select(F.inline(F.arrays_zip("anchor", "context"))).distinct()
+    def read(texts: pa.Array, places: pa.Array, ways: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.binary()).to_pylist(), places.to_pylist(), ways.to_pylist())
+        return pa.array([list(map(partial(beside, text), *sides)) for text, *sides in rows], pa.list_(pa.binary()))
 
+    context = F.arrow_udf(read, "array<binary>")("text", "asked.place", "asked.anchor.forward").alias("context")
+    answered = docs.select(document_key(), "text").join(asked, "key").select("key", "asked", context)
+    return answered.select("key", F.inline(F.arrays_zip("asked", "context"))).select("key", "asked.*", "context")
 
-def _cut_out(text: bytes, edges: list[dict], chunking: Chunking) -> dict:
+
+def _agreements(contexts: DataFrame) -> DataFrame:
+    """``key, anchor, place, agreed``: the most bytes that a context shares with an earlier one of its anchor.
+
+    Sorted contexts that begin alike lie together. They are compared a batch at a time, so a common anchor spreads over
+    many tasks. Only the earliest of those that reach a batch's border have to meet again, which gives the same result
+    wherever the borders fall.
+    """
+    rows = materialize(contexts).withColumns({"agreed": F.lit(0), "at_border": F.lit(False)})
+    order = "anchor.digest", "anchor.forward", "context", "key.doc_id"
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    within = in_order.mapInArrow(lambda batches: map(_compared, filter(len, batches)), rows.schema)
+    within = materialize(within.withColumn("context", F.when(F.col("at_border"), F.col("context"))))
+    borders = within.where("at_border").groupBy("anchor")
+    across = borders.applyInArrow(lambda own: _compared(own.sort_by("context")), rows.schema)
+    return within.where("NOT at_border").union(across).select("key", "anchor", "place", "agreed")
+
+
+def _compared(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+    """Rows in order of anchor and context, with ``agreed`` raised to what they show and with ``at_border``."""
+    flat = pa.table(rows).flatten()
+    owners = pc.rank(flat["key.doc_id"], tiebreaker="dense").to_numpy().astype(np.int64)
+    ranks = _ranks(owners, flat["key.text_hash"].to_numpy(), flat["place"].to_numpy())
+    echoes, agreed, at_border = flat["echo"].to_numpy(), flat["agreed"].to_numpy().copy(), np.zeros(len(rows), bool)
+
+    anchors = _ranks(flat["anchor.digest"].to_numpy(), flat["anchor.forward"].to_numpy())
+    shared = np.array([-1, *starmap(_shared_bytes, pairwise(flat["context"].to_pylist()))])
+    shared[1:][np.diff(anchors) != 0] = -1
+    for length in np.union1d(shared[shared >= 0], [0, shared.max() + 1]):
+        # The rows of a group have one anchor and share ``length`` bytes.
+        starts, groups = np.flatnonzero(shared < length), np.cumsum(shared < length) - 1
+        is_later = owners > np.minimum.reduceat(owners, starts)[groups]
+        is_later |= echoes & (ranks > np.minimum.reduceat(ranks, starts)[groups])
+        agreed[is_later & (agreed < length)] = length
+        at_border |= ~is_later & ((groups == 0) | (groups == groups[-1]))
+    rest = rows.drop_columns(["agreed", "at_border"])
+    return rest.append_column("agreed", pa.array(agreed)).append_column("at_border", pa.array(at_border))
+
+
+def _ranks(*columns: np.ndarray) -> np.ndarray:
+    """Each row's place among the distinct rows of some integer columns."""
+    return np.unique(np.column_stack(columns), axis=0, return_inverse=True)[1].ravel()
+
+
+def _shared_bytes(one: bytes, other: bytes) -> int:
+    """The length of the common beginning, which ends at the highest bit that differs."""
+    length = min(len(one), len(other))
+    return length - ((int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])).bit_length() + 7) // 8
+
+
+def _cut_out(text: bytes, edges: list[list[int]], chunking: Chunking) -> dict:
     """The text without its long repeated passages, and where those were."""
     enough_bytes = min(chunking.min_passage_bytes, len(text))
     kept, spans, done_bytes, done_chars = [], [], 0, 0
-    for start, end in _merged(sorted(_followed(text, **edge) for edge in edges)):
+    for start, end in _merged(sorted(edges)):
         start = _inward(text, start, 1)
         end = end if text[end : end + 1].isspace() else _inward(text, end, -1)
         passage = text[start:end]
@@ -229,15 +283,7 @@ def _cut_out(text: bytes, edges: list[dict], chunking: Chunking) -> dict:
     return {"text": "".join(kept) + text[done_bytes:].decode() if spans else None, "spans": spans}
 
 
-def _followed(text: bytes, start: int, end: int, place: int, forward: bool, context: bytes) -> tuple[int, int]:
-    """A run, widened on one side for as long as the text from ``place`` on agrees with ``context``."""
-    if forward:
-        return start, max(end, place + len(commonprefix([text[place : place + len(context)], context])))
-    before = text[max(place - len(context), 0) : place]
-    return min(start, place - len(commonprefix([before[::-1], context[::-1]]))), end
-
-
-def _merged(ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+def _merged(ranges: list[list[int]]) -> Iterator[tuple[int, int]]:
     """Sorted ranges, with those that touch or overlap made one."""
     start, end = ranges[0]
     for next_start, next_end in ranges[1:]:
