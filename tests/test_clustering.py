@@ -107,6 +107,27 @@ def test_groups_larger_than_a_bucket_stay_whole_and_outliers_are_noise(spark, mo
     assert found.tolist() == np.repeat([0, 1, 2, -1], [1500, 900, 450, 150]).tolist()
 
 
+def density_rows(spark, vectors):
+    rows = [(number, f"{number:06}", vector) for number, vector in enumerate(vectors.tolist())]
+    embeddings = spark.createDataFrame(rows, "embedding_id long, conversation_id string, embedding array<double>")
+    return sorted(density.density_clusters(embeddings).collect())
+
+
+def test_small_groups_in_a_crowded_bucket_are_found(spark, monkeypatch):
+    monkeypatch.setattr(density, "_MAX_PIECE_POINTS", 10)
+    vectors = np.repeat(np.eye(20), 4, axis=0) + np.random.default_rng(0).normal(scale=0.01, size=(80, 20))
+    found = density_rows(spark, vectors)
+    assert [(row.cluster_no, row.is_core) for row in found] == [(number // 4, True) for number in range(80)]
+
+
+def test_one_close_pair_of_cores_joins_two_dense_groups(spark):
+    # The radius is an angle of 0.555, so only the points at 0.5 and 1.0 reach across. The last two are not core.
+    angles = np.array([*np.linspace(0, 0.1, 80), 0.5, 1.0, *np.linspace(1.4, 1.5, 80), 2.0, 2.5, 4.0])
+    found = density_rows(spark, np.kron(np.eye(3), np.column_stack([np.cos(angles), np.sin(angles)])))
+    expected = [row for plane in range(3) for row in [(plane, True)] * 163 + [(plane, False), (-1, False)]]
+    assert [(row.cluster_no, row.is_core) for row in found] == expected
+
+
 def test_many_small_groups_are_all_found(spark):
     found = dense_groups(spark, [(100, 0.15)] * 400, outliers=1000)
     groups = found[:40_000].reshape(400, 100)

@@ -41,17 +41,18 @@ def _collapsed(edges: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= _EDGES_AT_ONCE:
-                yield _stars(pa.concat_batches(held))
+                yield spanning_stars(pa.concat_batches(held))
                 held = []
         if held:
-            yield _stars(pa.concat_batches(held))
+            yield spanning_stars(pa.concat_batches(held))
 
     edges = materialize(edges)
     shares = edges.coalesce(math.ceil(edges.count() / _EDGES_AT_ONCE) or 1)
     return materialize(shares.mapInArrow(collapse, edges.schema))
 
 
-def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+def spanning_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """``high, low``: edges with the same components, one from each node to the smallest that it can reach."""
     nodes = pa.concat_arrays(edges.columns).unique().sort()
     ends, roots = np.array([pc.index_in(end, nodes) for end in edges.columns]), np.arange(len(nodes))
     while np.ptp(ends := roots[ends], axis=0).any():

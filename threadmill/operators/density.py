@@ -2,17 +2,18 @@
 
 Equal vectors become one weighted point. Neighbours are sought within the buckets of several tables of random
 projections, and the core points are joined by connected components. Buckets keep their size and get more numerous as
-the table grows, so small groups are found in a table of any size. No vector leaves the executors.
+the table grows, so small groups are found in a table of any size. A crowded bucket is compared in tiles of bounded
+size, which together cover all its pairs. No vector leaves the executors.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from threadmill.operators.components import connected_components
+from threadmill.operators.components import connected_components, spanning_stars
 from threadmill.operators.ordering import OrderedGroups
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
@@ -43,12 +44,13 @@ def density_clusters(
     rows = materialize(rows.withColumn("point", F.xxhash64("embedding")))
     points = materialize(rows.dropna().groupBy("point", "embedding").agg(F.count("*").alias("copies")))
 
-    neighbours = materialize(_neighbours(points, radius, min_points, recall, seed))
+    coded = materialize(_with_codes(points, radius, recall, seed))
+    neighbours = materialize(_neighbours(coded, radius, min_points))
     densities = neighbours.groupBy("point").agg(F.sum("copies").alias("near"))
     cores = materialize(densities.where(F.col("near") >= min_points))
     to_cores = salted_join(neighbours, cores.select(F.col("point").alias("other")), "other", ["point"], "left_semi")
     to_cores = materialize(to_cores.join(cores, "point", "left").withColumn("is_core", F.col("near").isNotNull()))
-    components = connected_components(to_cores.where("is_core").select("point", "other"))
+    components = connected_components(_links(materialize(coded.join(cores, "point", "left_semi")), radius))
 
     nearest = F.min(F.struct("distance", "other"))["other"].alias("node")
     anchors = to_cores.groupBy("point", "is_core").agg(nearest).join(components, "node", "left")
@@ -66,8 +68,8 @@ def density_clusters(
     )
 
 
-def _neighbours(points: DataFrame, radius: float, wanted: int, recall: float, seed: int) -> DataFrame:
-    """``point, other, copies, distance``: each point itself and, from each bucket, a few points within the radius."""
+def _with_codes(points: DataFrame, radius: float, recall: float, seed: int) -> DataFrame:
+    """The points with their ``codes``, which name a bucket in each table."""
     bits = math.ceil(math.log2(max(points.count() / _BUCKET_POINTS, 1)))
     same_bucket = (1 - math.acos(1 - radius) / math.pi) ** bits
     tables = math.ceil(math.log(1 - recall) / math.log(1 - same_bucket)) if same_bucket < 1 else 1
@@ -77,28 +79,64 @@ def _neighbours(points: DataFrame, radius: float, wanted: int, recall: float, se
         planes = np.random.default_rng(seed).normal(size=(tables, vectors.shape[1], bits))
         return pa.array(np.array([(vectors @ table > 0) @ (1 << np.arange(bits)) for table in planes]).T.tolist())
 
-    coded = materialize(points.withColumn("codes", F.arrow_udf(sides, "array<bigint>")("embedding")))
-    placed = coded.select("*", F.posexplode("codes")).select(*points.columns, F.xxhash64("pos", "col").alias("bucket"))
-    # A crowded bucket is dealt into pieces, differently in every table, so a large group still hangs together.
-    pieces = placed.groupBy("bucket").agg(F.ceil(F.count("*") / _MAX_PIECE_POINTS).alias("pieces"))
-    piece = F.pmod(F.xxhash64("point", "bucket"), F.col("pieces"))
-    dealt = salted_join(placed, materialize(pieces), "bucket", ["point"]).withColumn("piece", piece)
-    found = dealt.groupBy("bucket", "piece").applyInArrow(
-        lambda own: _close_pairs(own, radius, wanted), "point bigint, other bigint, copies bigint, distance double"
+    return points.withColumn("codes", F.arrow_udf(sides, "array<bigint>")("embedding"))
+
+
+def _neighbours(coded: DataFrame, radius: float, wanted: int) -> DataFrame:
+    """``point, other, copies, distance``: all that a point has within the radius, or enough to show that it is core."""
+    found = _tiles(coded).applyInArrow(
+        lambda tile: _close_pairs(tile, radius, wanted), "point bigint, other bigint, copies bigint, distance double"
     )
     return found.groupBy("point", "other", "copies").agg(F.min("distance").alias("distance"))
 
 
-def _close_pairs(points: pa.Table, radius: float, wanted: int) -> pa.Table:
-    """Of many neighbours a point names those with the smallest hash, so that a dense group names the same few."""
-    points = points.sort_by("point")
-    vectors = _unit_vectors(points["embedding"].combine_chunks())
-    distances = np.round(1 - vectors @ vectors.T, 12)
-    close = distances <= radius
-    close &= close.cumsum(axis=1, dtype=np.int32) <= 2 * wanted
-    ones, others = np.nonzero(close | np.eye(len(points), dtype=bool))
-    named = points.select(["point", "copies"]).take(others).rename_columns(["other", "copies"])
-    return named.add_column(0, "point", points["point"].take(ones)).append_column("distance", [distances[ones, others]])
+def _links(cores: DataFrame, radius: float) -> DataFrame:
+    """Edges that connect whatever the close pairs in the buckets do, and in each tile are fewer than its points."""
+
+    def spanning(tile: pa.Table) -> pa.Table:
+        first, second, distances = _compared(tile)
+        ones, others = np.nonzero(distances <= radius)
+        pairs = pa.record_batch({"one": first["point"].to_numpy()[ones], "other": second["point"].to_numpy()[others]})
+        return pa.table(spanning_stars(pairs))
+
+    return _tiles(cores).applyInArrow(spanning, "high bigint, low bigint").distinct()
+
+
+def _tiles(coded: DataFrame) -> GroupedData:
+    """Each bucket is dealt into pieces, and a tile holds one piece or two, so that any two points meet in one tile."""
+    placed = coded.select("*", F.posexplode("codes"))
+    placed = placed.select("point", "embedding", "copies", F.xxhash64("pos", "col").alias("bucket"))
+    pieces = placed.groupBy("bucket").agg(F.ceil(F.count("*") / _MAX_PIECE_POINTS).alias("pieces"))
+    piece = F.pmod(F.xxhash64("point", "bucket"), F.col("pieces")).alias("piece")
+    partner = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("partner")
+    dealt = salted_join(placed, materialize(pieces), "bucket", ["point"]).select("*", piece, partner)
+    tile = {"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")}
+    return dealt.withColumns(tile).drop("pieces", "partner").groupBy("bucket", *tile)
+
+
+def _compared(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The two pieces of a tile, or its only one twice, and the distances from the first to the second."""
+    first, second = (tile.filter(tile["piece"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+    if not len(first) or not len(second):
+        return first, second, np.empty((len(first), len(second)))
+    ones, others = (_unit_vectors(piece["embedding"].combine_chunks()) for piece in (first, second))
+    return first, second, np.round(1 - ones @ others.T, 12)
+
+
+def _close_pairs(tile: pa.Table, radius: float, wanted: int) -> pa.Table:
+    """A point stops at ``wanted`` neighbours, which make it core. So a point that is not core names all of its own."""
+
+    def named(points: pa.Table, around: pa.Table, distances: np.ndarray) -> pa.Table:
+        close = distances <= radius
+        ones, others = np.nonzero(close & (close.cumsum(axis=1, dtype=np.int32) <= wanted))
+        columns = points["point"].take(ones), around["point"].take(others), around["copies"].take(others)
+        return pa.table([*columns, distances[ones, others]], ["point", "other", "copies", "distance"])
+
+    # In order of their hashes, so that a dense group names the same few in every table.
+    first, second, distances = _compared(tile.sort_by("point"))
+    if tile["low"][0] == tile["high"][0]:
+        return named(first, second, distances)
+    return pa.concat_tables([named(first, second, distances), named(second, first, distances.T)])
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
