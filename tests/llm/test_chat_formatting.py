@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -91,6 +92,41 @@ def test_a_huge_conversation_is_formatted_in_parts_and_loses_nothing(spark):
     assert_rows(audit_formatting(formatted), expected, ignore=["formatted_chars"])
 
 
+def formatted_parts(spark, turns, template, **settings):
+    rows = [(1, number, turn["role"], turn["content"]) for number, turn in enumerate(turns)]
+    return rows_of(format_conversations(table(spark, rows), template, **settings).orderBy("part"))
+
+
+def numbering(turns):
+    return "Chat\n" + "".join(f"{number}. {turn['content']}\n" for number, turn in enumerate(turns))
+
+
+@pytest.mark.parametrize("template", [chat_template.render, numbering])
+def test_a_long_conversation_has_one_rendering_whole_or_in_parts(spark, template):
+    turns = [{"role": "system", "content": "Be brief."}, *alternating(*(f"é {number}" for number in range(300)))]
+    whole = locate_turns(turns, template, ["assistant"])
+    assert formatted_parts(spark, turns, template) == [{"conv_id": 1, "part": 0, **whole}]
+    parts = formatted_parts(spark, turns, template, max_turns=16)
+    assert len(parts) == 19 and "".join(part["text"] for part in parts) == template(turns)
+    assert [answer for part in parts for answer in masked(part)] == masked(whole)
+
+
+def test_the_parts_of_a_bulky_conversation_make_one_rendering(spark):
+    turns = alternating(*(str(number) * 2**20 for number in range(6)))
+    parts = formatted_parts(spark, turns, chat_template.render)
+    assert len(parts) == 2 and "".join(part["text"] for part in parts) == chat_template.render(turns)
+
+
+def test_a_late_rewrite_is_detected(spark):
+    def template(turns):
+        return "|".join(turn["content"] for turn in turns[-150:])
+
+    turns = alternating(*map(str, range(200)))
+    for settings in {}, {"max_turns": 16}:
+        [whole] = formatted_parts(spark, turns, template, **settings)
+        assert whole["rewrites_history"] and masked(whole) == list(map(str, range(51, 200, 2)))
+
+
 def test_awkward_rows(spark):
     long = "long </s> " * 200_000
     rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "assistant", long), (1, 1, "user", "a")]

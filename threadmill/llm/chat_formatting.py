@@ -23,13 +23,17 @@ from threadmill.operators.ordering import OrderedGroups
 Turn = Mapping[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
-MAX_TURNS = 128
+PART_BYTES = 4 << 20
 
+# What a turn counts beside its role and text. Each is rendered again for every later one, however short it is.
+_TURN_BYTES = 1024
 # Stand-in contents that differ in their first and in their last character.
 _PROBES = "a1", "b2"
 _SPANS = ("start", "end", "content_start", "content_end")
 _TURN = pa.struct({"role": pa.string(), **dict.fromkeys(_SPANS, pa.int64()), "in_loss": pa.bool_()})
-_FORMATTED = pa.struct({"text": pa.string(), "turns": pa.list_(_TURN), "rewrites_history": pa.bool_()})
+_PARTS = pa.list_(
+    pa.struct({"part": pa.int64(), "text": pa.string(), "turns": pa.list_(_TURN), "rewrites_history": pa.bool_()})
+)
 _AUDIT = pa.schema(
     {
         "n_turns": pa.int64(),
@@ -47,13 +51,17 @@ def format_conversations(
     turns: DataFrame,
     template: Template = chat_template.render,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = MAX_TURNS,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """``conv_id, part, text, turns, rewrites_history`` from rows of ``conv_id, turn, role, text``.
 
     ``turns`` is what :func:`locate_turns` finds, and the loss mask is the content of those that are ``in_loss``. A
-    conversation of more than ``max_turns`` becomes consecutive parts, numbered from 0, that are each formatted as a
-    conversation of their own, so that none has to fit in one task. No turn is dropped or cut.
+    conversation is one row, unless it has more than ``PART_BYTES`` or, if that is given instead, ``max_turns``. Then it
+    comes in parts with ascending numbers from 0. Their texts concatenate to the one rendering of the conversation, and
+    ranges count from the start of their part. One whose history is rewritten cannot be divided and stays one row.
+
+    Any template but the built-in one may look at all earlier turns, so one task renders the whole conversation with it.
+    The built-in one renders each turn by itself, so its parts are shared among tasks.
 
     Rows are ordered by ``turn``, null last, and ties within a part by role and text. Repeated rows are all formatted. A
     null role or text is an empty one, and rows with a null ``conv_id`` make one conversation. Other columns are
@@ -62,18 +70,22 @@ def format_conversations(
     role, content = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content")
     place = [F.isnull("turn").cast("int").alias("unnumbered"), F.coalesce("turn", F.lit(0)).alias("turn")]
     rows = turns.select("conv_id", *place, role, content, F.xxhash64(role, content).alias("tie"))
+    size = F.lit(1) if max_turns else F.octet_length("role") + F.octet_length("content") + _TURN_BYTES
+    together = ["conv_id", "part"] if template is chat_template.render else ["conv_id"]
 
-    def parts(groups: OrderedGroups) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", F.struct("role", "content").alias("it"))))
-        part = F.floor(F.col("position") / max_turns).alias("part")
-        return groups.numbered("position").groupBy("conv_id", part).agg(in_order["it"].alias("turns"))
+    def gathered(groups: OrderedGroups) -> DataFrame:
+        turn = F.struct("part", "unnumbered", "turn", F.struct("role", "content").alias("it"))
+        part = F.floor(F.col("before") / (max_turns or PART_BYTES))
+        numbered = groups.scan(sum_before={"before": size}).withColumn("part", part)
+        return numbered.groupBy(*together).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def locate(conversations: pa.Array) -> pa.Array:
-        return pa.array((locate_turns(turns.as_py(), template, loss_roles) for turns in conversations), _FORMATTED)
+    def locate(conversations: pa.Array, numbers: pa.Array) -> pa.Array:
+        located = (locate_turns(turns.as_py(), template, loss_roles) for turns in conversations)
+        return pa.array(map(_parts, located, numbers.to_pylist()), _PARTS)
 
     light, heavy = OrderedGroups(rows, ["conv_id"], ["unnumbered", "turn", "tie"]).light_and_heavy()
-    formatted = F.arrow_udf(locate, from_arrow_type(_FORMATTED))("turns").alias("formatted")
-    return parts(light).union(parts(heavy)).select("*", formatted).select("conv_id", "part", "formatted.*")
+    parts = F.arrow_udf(locate, from_arrow_type(_PARTS)).asNondeterministic()("turns.it", "turns.part").alias("parts")
+    return gathered(light).union(gathered(heavy)).select("conv_id", parts).select("conv_id", F.inline("parts"))
 
 
 def locate_turns(turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> dict:
@@ -84,17 +96,16 @@ def locate_turns(turns: Sequence[Turn], template: Template, loss_roles: Collecti
     whole conversation instead. A content range is null where the template leaves the content out or lets it change
     the text around it, and such a turn is not ``in_loss``.
     """
-    beginnings = [turns[:count] for count in range(1, len(turns) + 1)]
     text, ends, rewrites = "", [0], False
-    for beginning in beginnings:
-        before, text = text, template(beginning)
+    for count in range(1, len(turns) + 1):
+        before, text = text, template(turns[:count])
         rewrites |= not text.startswith(before)
         ends.append(len(text))
 
     located = []
-    for position, beginning in enumerate(beginnings):
+    for position in range(len(turns)):
         start, end = (None, None) if rewrites else ends[position : position + 2]
-        content = _content_range(turns if rewrites else beginning, position, text[:end], template)
+        content = _content_range(turns if rewrites else turns[: position + 1], position, text[:end], template)
         role = turns[position]["role"]
         spans = dict(zip(_SPANS, (start, end, *(content or (None, None)))))
         located.append({"role": role, **spans, "in_loss": content is not None and role in loss_roles})
@@ -124,6 +135,22 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     return in_order.mapInArrow(audit, from_arrow_schema(schema))
 
 
+def _parts(located: dict, numbers: list[int]) -> list[dict]:
+    """One rendering, divided by the part ``numbers`` of its turns."""
+    if located["rewrites_history"] or numbers[-1] == 0:
+        return [{**located, "part": 0}]
+    # Only the built-in template is ever given a later part alone, and then repeats its opening.
+    parts, start = [], len(chat_template.START) if numbers[0] else 0
+    for number, own in groupby(zip(numbers, located["turns"]), itemgetter(0)):
+        turns = [
+            turn | {span: max(turn[span] - start, 0) for span in _SPANS if turn[span] is not None} for _, turn in own
+        ]
+        end = start + turns[-1]["end"]
+        parts.append({**located, "part": number, "text": located["text"][start:end], "turns": turns})
+        start = end
+    return parts
+
+
 def _content_range(turns: Sequence[Turn], position: int, text: str, template: Template) -> tuple[int, int] | None:
     """What two renderings with other contents for one turn have in common is the text around its content."""
     first, second = (
