@@ -69,6 +69,16 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert scores[:10] == scores[10:20] and min(scores[:10]) > 0.3 > scores[20]
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
+    words = ["".join(letters) for letters in product("bdfgkmnprt", "aeiou", "bdfgkmnprt", "aeiou")]
+    texts = [*words * 5, *["harmless"] * 25_000]
+    known = [(number, int(text != "harmless")) for number, text in enumerate(texts)]
+    wide = fit_toxicity(documents(spark, texts), labels(spark, known))
+    assert len(wide.cues.hashes) == len(words) + len({word[:3] for word in words})
+    *toxic, harmless = wide.score(pa.array([*words, "harmless"])).field("score").to_pylist()
+    assert min(toxic) > 0.3 > harmless
+
+
 def test_awkward_rows(spark, model):
     long = "harmless " * 300_000 + "1d10t"
     docs = with_clashing_columns(documents(spark, [None, "", long, (None, "loser"), (4, "fine"), (4, "fine")]))

@@ -35,13 +35,12 @@ _FOUND = pa.list_(pa.struct({"cue": pa.int32(), "occurrences": pa.int32()}))
 class Training:
     """Bounds and strictness of the classifier.
 
-    It learns from at most ``max_labelled`` documents, drawn by a hash of their id. The ``max_cues`` best cues are kept
-    among those of which at least ``min_precision`` of the documents are toxic, with a log-likelihood ratio of at least
-    ``min_evidence`` against chance. ``shrinkage`` is the number of harmless occurrences that every cue is charged with.
+    It learns from at most ``max_labelled`` documents, drawn by a hash of their id. Every cue is kept of which at least
+    ``min_precision`` of the documents are toxic, with a log-likelihood ratio of at least ``min_evidence`` against
+    chance. ``shrinkage`` is the number of harmless occurrences that every cue is charged with.
     """
 
     max_labelled: int = 50_000
-    max_cues: int = 2_000
     min_precision: float = 0.3
     min_evidence: float = 4.0
     shrinkage: float = 2.0
@@ -132,7 +131,7 @@ def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _choose_cues(examples: DataFrame, toxic_rate: float, training: Training) -> DataFrame:
-    """``hash, occurrences`` of the features that go most clearly with toxic documents."""
+    """``hash, occurrences`` of the features that go clearly with toxic documents."""
     counts = examples.mapInArrow(_count_features, "hash long, toxic long, documents long, occurrences long")
     totals = counts.groupBy("hash").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     documents, precision = F.col("documents"), F.col("toxic") / F.col("documents")
@@ -142,7 +141,7 @@ def _choose_cues(examples: DataFrame, toxic_rate: float, training: Training) ->
 
     evidence = documents * (divergence(precision, toxic_rate) + divergence(1 - precision, 1 - toxic_rate))
     telling = (precision >= max(training.min_precision, toxic_rate)) & (evidence >= training.min_evidence)
-    return totals.where(telling).orderBy(evidence.desc(), "hash").limit(training.max_cues).select("hash", "occurrences")
+    return totals.where(telling).select("hash", "occurrences")
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
