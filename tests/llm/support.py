@@ -8,7 +8,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row", "key", "size", "count", "report", "class", "removal", "repeats", "lot", "length", "host", "path", "score",
-    "target", "copies", "hash", "position", "part", "turns", "rules", "toxic", "n_words",
+    "target", "copies", "hash", "position", "part", "turns", "rules", "toxic", "n_words", "spans", "content", "start",
+    "text_hash", "chunk", "phrase", "vector", "cluster",
 )
 
 

@@ -13,10 +13,16 @@ from tests.test_sql_statements import duckdb_rows
 from threadmill.llm import queries
 from threadmill.queries.statements import statement
 
+STATED = {
+    "contamination": queries.contamination,
+    "quality_counts": queries.quality_verdicts,
+    "repeated_bytes": queries.repeated_bytes,
+    "collocations": queries.collocations,
+    "vector_clusters": queries.vector_clusters,
+}
 
-@pytest.mark.parametrize(
-    "query, name", [(queries.contamination, "contamination"), (queries.quality_verdicts, "quality_counts")]
-)
+
+@pytest.mark.parametrize("name, query", STATED.items())
 def test_query_agrees_with_its_statement(spark, query, name):
     expected = duckdb_rows(data_folder("sf0.01"), statement(name, queries.__package__))
     assert_rows(query(spark, data_folder("sf0.01")).select(*expected[0]), expected)

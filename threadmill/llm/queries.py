@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``benchmark``, ``labels`` and ``pages``."""
+"""Ready-made jobs over a folder of tables: documents, benchmark, labels, pages, conversations and embeddings."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant_rows
+from threadmill.llm.centroid_clustering import cluster_vectors
+from threadmill.llm.collocations import mine_collocations
 from threadmill.llm.decontamination import benchmark_overlap
 from threadmill.llm.html_extraction import extract_main_text
 from threadmill.llm.mixing import Mixture, plan_mixture
 from threadmill.llm.near_duplicates import near_duplicate_classes
 from threadmill.llm.quality import assess_quality
 from threadmill.llm.substring_dedup import find_repeated_passages
+from threadmill.llm.suffix_dedup import find_repeated_bytes
 from threadmill.llm.token_counts import WordPieces, count_tokens
 from threadmill.llm.toxicity import fit_toxicity, score_toxicity
 from threadmill.llm.url_filters import RULE_SCHEMA, judge_urls
@@ -110,5 +113,37 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return assess_quality(_documents(spark, folder)).drop("failed_lines", "clean_text")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in a 200-byte string that occurs twice, with a digest of the others."""
+    return find_repeated_bytes(_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's best phrases, with their count ``a``, those of their parts ``l`` and ``r``, and its ``n`` words."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return mine_collocations(_documents(spark, folder)).withColumnsRenamed(short_names)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with its cluster, the inertia of that and of all, and a digest of its centroid."""
+    found = cluster_vectors(spread(read_table(spark, folder, "embeddings")))
+    [inertia] = found.members.agg(F.try_sum("distance")).first()
+    per_cluster = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # There are 16 centroids.
+    members = found.members.join(F.broadcast(per_cluster), "cluster")
+    return members.select("vec_id", "cluster", "distance", *per_cluster.columns[1:])
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))

@@ -53,7 +53,7 @@ class TextBlock:
         """How many bytes of a class lie between each two consecutive bounds."""
         return np.diff(np.flatnonzero(self.mask(wanted)).searchsorted(bounds))
 
-    def numbers_at(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    def numbers_at(self, starts: np.ndarray | slice, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each start, as a number."""
         eight_bytes_at = np.ndarray(len(self.raw), "<u8", self.raw + bytes(7), strides=(1,))
         return eight_bytes_at[starts] & _LOW_BYTES[lengths]
@@ -116,6 +116,12 @@ def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Ar
     return (texts[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def row_blocks(batch: pa.RecordBatch, name: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of each block of the column ``name``. An empty batch has none."""
+    sizes = [len(block) for block in blocks_of(batch[name], block_bytes)]
+    return (batch.slice(first, size) for first, size in zip(offsets(sizes), sizes) if size)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
     return block_udf(lambda texts: pa.array(TextBlock(texts).words(NOT_SPACE).per_text), pa.int64())(text)
@@ -183,6 +189,11 @@ def concatenated(values: pa.Array) -> bytes:
     return pc.binary_join(lists(np.array([0, len(values)]), values.cast(pa.binary())), b"")[0].as_py()
 
 
+def slices(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ranges that may overlap."""
+    return pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+
 def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
