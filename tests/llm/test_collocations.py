@@ -33,7 +33,8 @@ def every_phrase(rows, phrases):
         for phrase in candidates - subsumed:
             cuts = [(seen[phrase[:cut]], seen[phrase[cut:]]) for cut in range(1, len(phrase))]
             left, right = min(cuts, key=lambda cut: 2_000_000 * seen[phrase] // sum(cut))
-            listed.append((-(2_000_000 * seen[phrase] // (left + right)), -seen[phrase], b" ".join(phrase), left, right))
+            score = 2_000_000 * seen[phrase] // (left + right)
+            listed.append((-score, -seen[phrase], b" ".join(phrase), left, right))
         for rank, (score, count, phrase, left, right) in enumerate(sorted(listed)[: phrases.top], 1):
             figures = {"count": -count, "left_count": left, "right_count": right, "total_words": total, "score": -score}
             yield {"lang": lang, "rank": rank, "phrase": phrase.decode(), **figures}
@@ -54,7 +55,9 @@ def mixed_rows():
     return [*rows, *rows[:10], ("fr", None), (None, ""), ("fr", " ., "), ("la", "la " * 400), ("it", "uno due")]
 
 
-@pytest.mark.parametrize("changes", [{"chunk_words": 1}, {"chunk_words": 5, "top": 40}, {"max_words": 2}, {"max_words": 6}])
+@pytest.mark.parametrize(
+    "changes", [{"chunk_words": 1}, {"chunk_words": 5, "top": 40}, {"max_words": 2}, {"max_words": 6}]
+)
 def test_every_phrase_is_counted_once_wherever_the_cuts_fall(spark, changes):
     assert len(assert_exact(spark, mixed_rows(), replace(Phrases(min_count=3), **changes))) > 100
 
@@ -82,7 +85,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 - 1, 2**62 + 12345, 2**63 - 1
     rows = [("en", 1, "x", left), ("en", 1, "y", right), ("en", 2, "x y", a)]
     counts = spark.createDataFrame(rows, "lang string, words int, phrase string, count long")
-    assert [row["score"] for row in rows_of(collocations._scored(counts, Phrases()))] == [2_000_000 * a // (left + right)]
+    [scored] = rows_of(collocations._scored(counts, Phrases()))
+    assert scored["score"] == 2_000_000 * a // (left + right)
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", "")]])

@@ -1,9 +1,9 @@
 """k-means on embeddings in whole numbers, so that every run on every cluster gives the very same result.
 
 Vectors are stored with their coordinates along the leading principal axes and the length of the *residual* that those
-leave. The squared distance along the axes plus the squared difference of two residual lengths is never more than the true
-squared distance. So the centroid with the lowest such bound is measured first, in integers, and after it only those whose
-bound does not exceed that distance. The axes decide how much is measured, never which centroid is nearest.
+leave. The squared distance along the axes plus the squared difference of two residual lengths is never more than the
+true squared distance. So the centroid with the lowest such bound is measured first, in integers, and after it only
+those whose bound does not exceed that distance. The axes decide how much is measured, never which centroid is nearest.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ _CELLS_AT_ONCE = 1 << 22
 class Clustering:
     """``clusters`` centroids are moved ``rounds`` times, starting from the vectors that ``seed`` draws.
 
-    A usable vector has ``dimensions`` finite components, and each is rounded down to a whole number of ``steps`` per unit.
-    ``axes`` principal axes serve the bounds.
+    A usable vector has ``dimensions`` finite components, and each is rounded down to a whole number of ``steps`` per
+    unit. ``axes`` principal axes serve the bounds.
     """
 
     clusters: int = 16
@@ -94,7 +94,7 @@ class Rotated:
 
 @dataclass(frozen=True)
 class Clusters:
-    """``members`` has ``vec_id, cluster, distance, measured``, and ``centroids`` has ``cluster, centroid, size, inertia``.
+    """``members`` has ``vec_id, cluster, distance, measured``; ``centroids``, ``cluster, centroid, size, inertia``.
 
     Distances are squared and in steps. ``measured`` counts the centroids that the bounds could not rule out. An inertia
     is the sum of a cluster's distances, or null if that passes 64 bits.
@@ -107,11 +107,11 @@ class Clusters:
 def cluster_vectors(embeddings: DataFrame, clustering: Clustering = Clustering()) -> Clusters:
     """Cluster the rows of ``vec_id, embedding`` that have a usable vector.
 
-    The first centroids are the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``; null ids come last, and equal ids
-    go by their components. With too few vectors there are fewer centroids, and with none both tables are empty. A vector
-    as near to several centroids joins the first, a centroid moves to its members' mean rounded down, and one without
-    members stays. Repeated rows each count, and further columns are ignored. A vector longer than ``MAX_LENGTH`` steps has
-    no 64-bit distances, and raises a ``ValueError`` that asks for coarser steps.
+    The first centroids are the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``; null ids come last, and equal
+    ids go by their components. With too few vectors there are fewer centroids, and with none both tables are empty. A
+    vector as near to several centroids joins the first, a centroid moves to its members' mean rounded down, and one
+    without members stays. Repeated rows each count, and further columns are ignored. A vector longer than
+    ``MAX_LENGTH`` steps has no 64-bit distances, and raises a ``ValueError`` that asks for coarser steps.
     """
     spark, width = embeddings.sparkSession, clustering.dimensions
     vectors = quantize(embeddings, clustering)
@@ -161,7 +161,7 @@ def _principal_axes(vectors: DataFrame, clustering: Clustering) -> tuple[np.ndar
 
     products = _total(vectors, moments, (width + 2, width + 2), "double", width).astype(np.float64)
     if too_long := int(products[-1, -1]):
-        raise ValueError(f"{too_long} vectors are longer than {MAX_LENGTH:g} steps; scale them down or use fewer steps.")
+        raise ValueError(f"{too_long} vectors are longer than {MAX_LENGTH:g} steps; use fewer steps per unit.")
     count = max(products[width, width], 1)
     mean = products[width, :width] / count
     _, directions = np.linalg.eigh(products[:width, :width] / count - np.outer(mean, mean))
@@ -200,7 +200,8 @@ def _map(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str
     """Each ``vec_id`` with the columns that ``compute`` makes."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"vec_id": part["vec_id"], **compute(part)}) for part in _bounded(batches, cells_per_row))
+        for part in _bounded(batches, cells_per_row):
+            yield pa.record_batch({"vec_id": part["vec_id"], **compute(part)})
 
     return rows.mapInArrow(apply, StructType([rows.schema["vec_id"], *StructType.fromDDL(schema)]))
 

@@ -1,10 +1,10 @@
 """Find the phrases whose words occur together far more often than apart, by prefix-free parsing (Boucher et al., 2019).
 
-A run of words whose hash is divisible by ``chunk_words`` is a *trigger*, and a chunk reaches from the start of one trigger
-to the end of the next. Cuts depend on content alone, so every copy of a passage gives the same chunks wherever it stands.
-The distinct chunks and how often the parse uses each are the *dictionary*, and phrases are counted in that, weighted,
-instead of in the corpus. A trigger is one word shorter than the longest phrase, so every phrase lies whole in the chunk
-where it starts; one that starts in a chunk's closing trigger is left to the next chunk.
+A run of words whose hash is divisible by ``chunk_words`` is a *trigger*, and a chunk reaches from the start of one
+trigger to the end of the next. Cuts depend on content alone, so every copy of a passage gives the same chunks wherever
+it stands. The distinct chunks and how often the parse uses each are the *dictionary*, and phrases are counted in that,
+weighted, instead of in the corpus. A trigger is one word shorter than the longest phrase, so every phrase lies whole in
+the chunk where it starts; one that starts in a chunk's closing trigger is left to the next chunk.
 
 Phrases are counted by rising length. Most occur once, and never leave their task, because a phrase can be frequent only
 if the two that are a word shorter are.
@@ -65,11 +65,11 @@ class Phrases:
 def mine_collocations(docs: DataFrame, phrases: Phrases = Phrases()) -> DataFrame:
     """``lang, rank, phrase, count, left_count, right_count, total_words, score`` for rows of ``lang, text``.
 
-    Texts are read whole, with A to Z lower-cased. Words lie between spaces and tabs, and phrases between line breaks and
-    ``.,;:!?``. A phrase's score is the Dice coefficient of its two parts in millionths, rounded down, at the cut where
-    that is lowest; of equal cuts the first counts. Ranks start at 1 and go by score, then count, then the phrase's
-    bytes. A null language is ``und``, null and empty texts have no words, repeated rows count again, further columns are
-    ignored, and no documents give no rows.
+    Texts are read whole, with A to Z lower-cased. Words lie between spaces and tabs, and phrases between line breaks
+    and ``.,;:!?``. A phrase's score is the Dice coefficient of its two parts in millionths, rounded down, at the cut
+    where that is lowest; of equal cuts the first counts. Ranks start at 1 and go by score, then count, then the
+    phrase's bytes. A null language is ``und``, null and empty texts have no words, repeated rows count again, further
+    columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
     with discarding_shuffles(spark):
@@ -171,7 +171,7 @@ def _chunks(phrases: Phrases, texts: pa.Array) -> pa.ListArray:
 
 
 def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, chunks: pa.Array) -> pa.ListArray:
-    """The phrases of ``length`` words that start before a chunk's closing trigger, if the ``sieve`` has both their parts."""
+    """The phrases of ``length`` words that start before the closing trigger, if ``sieve`` has both their parts."""
     block = tb.TextBlock(chunks)
     letters, words = np.frombuffer(block.raw, np.uint8), block.words(tb.NOT_SPACE)
     limits = words.bounds[1:] - overlap * (letters[block.bounds[1:] - 2] != _BREAK)
@@ -188,7 +188,7 @@ def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, chunks: pa
 
 
 def _sieve(frequent: DataFrame, length: int, size: int) -> np.ndarray:
-    """A Bloom filter, in ``size`` cells of 64 bits, of the phrases of ``length`` words that are frequent in any language."""
+    """A Bloom filter, in ``size`` cells of 64 bits, of the frequent phrases of ``length`` words in all languages."""
 
     def marks(spelled: pa.Array) -> pa.StructArray:
         words = tb.TextBlock(spelled).words(tb.NOT_SPACE)
@@ -196,7 +196,8 @@ def _sieve(frequent: DataFrame, length: int, size: int) -> np.ndarray:
         return tb.structs(cell=cells, bits=bits)
 
     marked = frequent.select(tb.block_udf(marks, _MARK)("phrase").alias("mark"))
-    filled, sieve = marked.groupBy("mark.cell").agg(F.bit_or("mark.bits").alias("bits")).toArrow(), np.zeros(size, np.int64)
+    filled = marked.groupBy("mark.cell").agg(F.bit_or("mark.bits").alias("bits")).toArrow()
+    sieve = np.zeros(size, np.int64)
     sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return sieve
 

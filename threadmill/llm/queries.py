@@ -125,7 +125,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each language's best phrases, with their count ``a``, those of their parts ``l`` and ``r``, and its ``n`` words."""
+    """Each language's best phrases, with their count ``a``, their parts' ``l`` and ``r``, and its ``n`` words."""
     short_names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
     return mine_collocations(_documents(spark, folder)).withColumnsRenamed(short_names)
 

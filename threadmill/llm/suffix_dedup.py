@@ -4,14 +4,15 @@ One suffix array of a whole corpus fits no machine, so the corpus is dealt into
 *windows* (strings of ``min_bytes``) always meet:
 
 1. A window's *anchor* is its smallest hash of a shorter string, and neighbouring windows with one anchor are a
-   *stretch*. Anchors alone are counted first. A stretch whose anchor occurs nowhere else cannot repeat and stays behind.
+   *stretch*. Anchors alone are counted first. A stretch whose anchor occurs nowhere else cannot repeat and stays
+   behind.
 2. Equal stretches become one, which remembers its ``copies``. An anchor that still has too many, as at the edge of a
    very common passage, is split by longer anchors, in the end by whole windows.
 3. The stretches of a few anchors form a block. In its suffix array, neighbours with a common prefix of ``min_bytes``
    are one window, which repeats unless their copies add up to 1.
 
-Hashes only decide where a window goes; bytes decide whether it repeats. Only windows that occur *once* are reported back
-to their document, so nothing is ever joined to all the places of a common passage.
+Hashes only decide where a window goes; bytes decide whether it repeats. Only windows that occur *once* are reported
+back to their document, so nothing is ever joined to all the places of a common passage.
 """
 
 from __future__ import annotations
@@ -43,11 +44,12 @@ _ANCHOR_SPLIT = 6
 
 _DOCUMENT = ("id_hash", "text_hash")
 _STRETCH = "id_hash long, text_hash long, start long, copies long, anchor long, windows long"
+_RUN = "id_hash long, text_hash long, start long, windows long"
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """Strings of ``min_bytes`` are compared. An anchor with over ``max_group`` stretches is split, to the same result."""
+    """Strings of ``min_bytes`` are compared. Anchors of over ``max_group`` stretches are split, to the same result."""
 
     min_bytes: int = 200
     max_group: int = 512
@@ -68,14 +70,15 @@ def find_repeated_bytes(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     """``doc_id, n_bytes, spans, kept`` for each row of ``doc_id, text``.
 
     ``spans`` are the longest half-open ranges of UTF-8 bytes that are covered by windows which also start elsewhere, in
-    any document or the same one, and ``kept`` is all the other bytes. No occurrence is spared, so there are no ties, and
-    repeated rows repeat each other. Texts of any length are read whole; null counts as empty, and a text shorter than a
-    window stays. A null id is an id like any other, further columns are ignored, and no documents give no rows.
+    any document or the same one, and ``kept`` is all the other bytes. No occurrence is spared, so there are no ties,
+    and repeated rows repeat each other. Texts of any length are read whole; null counts as empty, and a text shorter
+    than a window stays. A null id is an id like any other, further columns are ignored, and no documents give no rows.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("content")
     rows = _with_spans(docs.select("doc_id", content, *_document()), docs, repeats)
     n_bytes = F.length("content").cast("long").alias("n_bytes")
-    return rows.select("doc_id", n_bytes, "spans", _outside(F.col("content"), F.col("spans")).cast("binary").alias("kept"))
+    kept = _outside(F.col("content"), F.col("spans")).cast("binary").alias("kept")
+    return rows.select("doc_id", n_bytes, "spans", kept)
 
 
 def remove_repeated_bytes(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -115,9 +118,10 @@ def _spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
         start, end = F.col("start"), F.col("start") + F.col("windows")
         return runs.select(*_DOCUMENT, F.stack(F.lit(2), start, F.lit(sign), end, F.lit(-sign)).alias("place", "step"))
 
-    changes = steps(candidates, 1).union(steps(single, -1)).groupBy(*_DOCUMENT, "place").agg(F.sum("step").alias("step"))
-    bounded = changes.where("step != 0").groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("place")).alias("edges"))
-    # Runs of repeated windows start at the even edges and end at the odd ones. Their bytes reach further, and may touch.
+    changes = steps(candidates, 1).union(steps(single, -1)).groupBy(*_DOCUMENT, "place")
+    changes = changes.agg(F.sum("step").alias("step")).where("step != 0")
+    bounded = changes.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("place")).alias("edges"))
+    # Runs of repeated windows start at even edges and end at odd ones. Their bytes reach further, and may touch.
     edges, reach = F.col("edges"), repeats.min_bytes - 1
     starts = F.filter(edges, lambda at, no: (no % 2 == 0) & ~(at <= F.get(edges, no - 1) + reach).eqNullSafe(True))
     ends = F.filter(edges, lambda at, no: (no % 2 == 1) & ~(F.get(edges, no + 1) <= at + reach).eqNullSafe(True))
@@ -137,7 +141,8 @@ def _candidates(docs: DataFrame, repeats: Repeats) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), F.length(content) - length, F.lit(_SEGMENT_WINDOWS)), segment)
 
     parts = F.when(F.octet_length("text") >= length, bind(F.col("text").cast("binary"), cut))
-    segments = docs.select(*_document(), "text").select(*_DOCUMENT, F.lit(1).cast("long").alias("copies"), F.inline(parts))
+    named = docs.select(*_document(), F.lit(1).cast("long").alias("copies"), "text")
+    segments = named.select(*_DOCUMENT, "copies", F.inline(parts))
     anchors = _merge_equal(_stretches(segments, length, anchor_bytes, with_content=False), "anchor")
     lone = anchors.where("copies = 1").withColumnRenamed("start", "at")
     lone = lone.groupBy(*_DOCUMENT, (F.col("at") - F.col("at") % _SEGMENT_WINDOWS).alias("start")).agg(
@@ -161,9 +166,8 @@ def _single_windows(stretches: DataFrame, repeats: Repeats) -> DataFrame:
         stretches = materialize(_merge_equal(shorter, "anchor", "content"))
     stretches = reduce(DataFrame.unionByName, uncrowded, stretches)
     blocks = 1 + stretches.count() * 2 * repeats.min_bytes // _SORTED_AT_ONCE
-    return stretches.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks))).applyInArrow(
-        lambda block: _single_in_block(block, repeats.min_bytes), "id_hash long, text_hash long, start long, windows long"
-    )
+    dealt = stretches.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
+    return dealt.applyInArrow(lambda block: _single_in_block(block, repeats.min_bytes), _RUN)
 
 
 def _merge_equal(stretches: DataFrame, *key: str) -> DataFrame:
@@ -258,5 +262,8 @@ def _outside(content: Column, spans: Column) -> Column:
 
 def _character_edge(content: Column, offset: Column, direction: int) -> Column:
     """The nearest offset in a direction that is not inside a character."""
-    nearby = [offset + direction * step for step in range(4)]
-    return F.coalesce(*(F.when(~F.substring(content, at + 1, F.lit(1)).between(b"\x80", b"\xbf"), at) for at in nearby), offset)
+
+    def if_edge(at: Column) -> Column:
+        return F.when(~F.substring(content, at + 1, F.lit(1)).between(b"\x80", b"\xbf"), at)
+
+    return F.coalesce(*(if_edge(offset + direction * step) for step in range(4)), offset)
