@@ -34,3 +34,16 @@ def final_plan(frame):
     """The physical plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_columns(frame):
+    """The names of all columns that pass through an exchange in the final plan. A cached table counts as a source."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        columns = node.schema().fieldNames() if node.nodeName().endswith("Exchange") else []
+        return set(columns).union(*(below(node.children().apply(no)) for no in range(node.children().size())))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -2,8 +2,11 @@
 
 MLlib fits one start at a time, cannot continue from a given grouping, needs centres that fit in memory, and seeds
 differently whenever the partitioning changes. Here the centres' weights for the common terms, as many as
-:func:`max_dimensions` allows, travel with the tasks, which add up cluster sums with numpy. Their weights for any
-further terms stay in a table and reach the rows by a join. Where that line is drawn has no effect on the result.
+:func:`max_dimensions` allows, travel with the tasks, which add up cluster sums with numpy.
+
+Any further terms are dealt into *slabs*, each with all the weights of its terms. Told which clusters the rows are in, a
+slab works out its part of every mean and of every row's dot product with it. Rows and slabs both stay where they are,
+and a round shuffles only labels one way and dot products the other. Which terms are common has no effect on the result.
 """
 
 from __future__ import annotations
@@ -20,8 +23,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant_rows, lot
 from threadmill.operators.passes import Passes, Totals
-from threadmill.operators.skew import salted_join
-from threadmill.scratch import materialize, materialize_result
+from threadmill.scratch import materialize
 
 MAX_ITERATIONS = 300
 # Distances this close to the smallest are a tie, which the lowest cluster number wins.
@@ -33,6 +35,8 @@ MAX_CENTRE_CELLS = 1 << 22
 _STALLED = 1e-4
 # The largest squared distance between vectors of length 1.
 _FARTHEST = 4
+_MEMBERSHIP = "conversation_id string, length double, slabs array<int>, labels array<int>"
+_DOTS = "conversation_id string, dots array<double>"
 
 # From a batch and its distances to known centres: rows of new centre numbers, and totals to report.
 Labelling = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, Totals]]
@@ -44,7 +48,7 @@ def max_dimensions(centres: int) -> int:
 
 @dataclass(frozen=True)
 class Centres:
-    """``means`` over the common terms, and a table of ``centre, term, mean`` for the ``rare`` ones if there are any.
+    """``means`` over the common terms. If there are other terms, ``rare`` has each row's ``dots`` with the means there.
 
     ``squares`` are the squared lengths over all terms. That of a centre without members is infinite.
     """
@@ -57,17 +61,16 @@ class Centres:
         return len(self.squares)
 
     def take(self, numbers: Sequence[int]) -> Centres:
-        rare = self.rare
+        rare, numbers = self.rare, [int(number) for number in numbers]
         if rare is not None:
-            places = [{"centre": int(number), "place": place} for place, number in enumerate(numbers)]
-            places = F.broadcast(constant_rows(rare.sparkSession, places, "centre bigint, place bigint"))
-            rare = rare.join(places, "centre").select(F.col("place").alias("centre"), "term", "mean")
-        return Centres(self.means[list(numbers)], self.squares[list(numbers)], rare)
+            rare = rare.withColumn("dots", F.transform(F.lit(numbers), lambda number: F.col("dots")[number]))
+        return Centres(self.means[numbers], self.squares[numbers], rare)
 
     def followed_by(self, other: Centres) -> Centres:
         rare = other.rare
         if self.rare is not None:
-            rare = self.rare.unionByName(rare.withColumn("centre", F.col("centre") + len(self)))
+            both = self.rare.join(rare.withColumnRenamed("dots", "more"), "conversation_id")
+            rare = both.select("conversation_id", F.concat("dots", "more").alias("dots"))
         return Centres(np.vstack([self.means, other.means]), np.append(self.squares, other.squares), rare)
 
 
@@ -86,7 +89,8 @@ class Space:
     """Stored vectors, which count as scaled to length 1 unless their ``length`` is 0.
 
     ``common`` has ``conversation_id, length, dims, weights``, with at least one of ``dimensions`` positions per row.
-    ``rare`` has ``conversation_id, term, weight`` for all other terms, if there are any.
+    If there are other terms, ``rare`` has ``slab, conversation_id, dims, weights`` for them, with positions that count
+    within the slab, and ``common`` lists each row's ``slabs``. The two are then kept partitioned by their first column.
     """
 
     common: Passes
@@ -105,44 +109,40 @@ class Space:
 
         return self._with_rare_dots(known).withColumns(columns).mapInArrow(apply, schema)
 
-    def regroup(self, known: Centres, label: Labelling, count: int) -> tuple[Centres, Totals]:
-        """The means of ``count`` new groups, then their sizes and what ``label`` reported."""
+    def regroup(self, known: Centres, label: Labelling, count: int) -> tuple[Callable[[], Centres], Totals]:
+        """A function for the means of ``count`` new groups, then their sizes and what ``label`` reported."""
         distances, shape = partial(_distances, known.means, known.squares), (count, self.dimensions)
-        totals = []
 
         def measure(batch: pa.RecordBatch) -> Totals:
             labels, reported = label(batch, distances(batch))
             return [_sums(batch, labels, shape), np.bincount(labels.ravel(), minlength=count), *reported]
 
-        def labels_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                labels = label(batch, distances(batch))[0].T.tolist()
-                yield batch.select(["conversation_id", "length"]).append_column("labels", pa.array(labels))
-
-        def rare_means() -> DataFrame:
-            rows = materialize(self._with_rare_dots(known))
-            totals.extend(Passes(rows).total(measure))
-            labelled = rows.mapInArrow(labels_of, "conversation_id string, length double, labels array<bigint>")
-            entries = salted_join(self.rare, labelled, "conversation_id", ["term"])
-            mean = F.sum(F.col("weight") / F.col("length")) / F.lit(totals[1].tolist())[F.col("centre")]
-            return entries.withColumn("centre", F.explode("labels")).groupBy("centre", "term").agg(mean.alias("mean"))
-
-        rare = None if self.rare is None else materialize_result(self.rare.sparkSession, rare_means)
-        sums, sizes, *reported = totals or self.common.total(measure)
-        means = sums / np.maximum(sizes, 1)[:, None]
-        squares = np.where(sizes > 0, np.square(means).sum(axis=1), np.inf)
-        if rare is not None:
-            for centre, square in rare.groupBy("centre").agg(F.sum(F.col("mean") ** 2)).collect():
-                squares[centre] += square
-        return Centres(means, squares, rare), [sizes, *reported]
+        def memberships(batch: pa.RecordBatch, to_known: np.ndarray) -> dict:
+            own = {name: batch[name] for name in ("conversation_id", "length", "slabs")}
+            return own | {"labels": _rows(label(batch, to_known)[0].T.astype(np.int32))}
+
+        def centres() -> Centres:
+            means, rare, squares = sums / np.maximum(sizes, 1)[:, None], None, 0
+            if self.rare is not None:
+                rare, squares = self.rare_part(self.map(known, memberships, _MEMBERSHIP), sizes)
+            return Centres(means, np.where(sizes > 0, np.square(means).sum(axis=1) + squares, np.inf), rare)
+
+        sums, sizes, *reported = self.common.total(measure, self._with_rare_dots(known))
+        return centres, [sizes, *reported]
+
+    def rare_part(self, members: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        """Over the rare terms, each row's stored ``dots`` with the means of some groups, and their squared lengths."""
+        asked = members.select(F.explode("slabs").alias("slab"), "conversation_id", "length", "labels")
+        parts = self.rare.groupBy("slab").cogroup(asked.groupBy("slab"))
+        parts = parts.applyInArrow(lambda slab, own: _slab_dots(slab, own, sizes), _DOTS)
+        total = F.expr(f"array({', '.join(f'sum(dots[{centre}])' for centre in range(len(sizes)))})")
+        dots = materialize(parts.groupBy("conversation_id").agg(total.alias("dots")))
+        is_row = F.col("conversation_id").isNotNull()
+        return dots.where(is_row), np.array(dots.where(~is_row).collect()[0]["dots"])
 
     def _with_rare_dots(self, known: Centres) -> DataFrame:
-        if known.rare is None:
-            return self.common.rows
-        products = self.rare.join(known.rare, "term").groupBy("conversation_id", "centre")
-        dots = products.agg(F.sum(F.col("weight") * F.col("mean")).alias("dot")).groupBy("conversation_id")
-        dots = dots.agg(F.collect_list(F.struct("centre", "dot")).alias("rare_dots"))
-        return self.common.rows.join(dots, "conversation_id", "left")
+        rows = self.common.rows
+        return rows if known.rare is None else rows.join(known.rare.hint("merge"), "conversation_id", "left")
 
 
 def best_groupings(space: Space, ks: Sequence[int], starts: int, seed: int, tolerance: float) -> list[Grouping]:
@@ -162,7 +162,7 @@ def best_groupings(space: Space, ks: Sequence[int], starts: int, seed: int, tole
 
 def given_centres(space: Space, count: int) -> Centres:
     """The means of the groups in the ``label`` column of the vectors, which numbers them from 0."""
-    return space.regroup(space.no_centres(), lambda batch, _: (batch["label"].to_numpy()[None], []), count)[0]
+    return space.regroup(space.no_centres(), lambda batch, _: (batch["label"].to_numpy()[None], []), count)[0]()
 
 
 def iterate(space: Space, centres: Centres, ks: Sequence[int], starts: int, tolerance: float) -> list[Grouping]:
@@ -179,7 +179,7 @@ def iterate(space: Space, centres: Centres, ks: Sequence[int], starts: int, tole
         stable = moved <= tolerance * rows
         if iteration == MAX_ITERATIONS or iteration and all(stable[best]) and all(stable | (gains < _STALLED * costs)):
             break
-        earlier, centres, sizes = centres, following, next_sizes
+        earlier, centres, sizes = centres, following(), next_sizes
         explained = np.add.reduceat(sizes * np.where(sizes > 0, centres.squares, 0), bounds[:-1])
         # Rounded, so that the order in which tasks were added up cannot decide between equal starts.
         next_costs = np.round(np.maximum(rows_with_terms - explained, 0) / rows, 11) * rows
@@ -232,10 +232,10 @@ def _as_centres(space: Space, drawn: pa.RecordBatch) -> Centres:
     """The winners of a race as centres. One that never finished means that every row is a centre already."""
     means, rare = _sums(drawn, drawn["centre"].to_numpy()[None], (len(drawn), space.dimensions)), space.rare
     if rare is not None:
-        names = drawn.select(["conversation_id", "centre", "length"]).to_pylist()
-        names = constant_rows(rare.sparkSession, names, "conversation_id string, centre bigint, length double")
-        mean = (F.col("weight") / F.col("length")).alias("mean")
-        rare = materialize(rare.join(F.broadcast(names), "conversation_id").select("centre", "term", mean))
+        names = drawn.select(["conversation_id", "centre"]).to_pylist()
+        names = F.broadcast(constant_rows(rare.sparkSession, names, "conversation_id string, centre int"))
+        alone = space.common.rows.join(names, "conversation_id").withColumn("labels", F.array("centre"))
+        rare, _ = space.rare_part(alone, np.ones(len(drawn)))
     return Centres(means, np.where(np.isfinite(drawn["time"]), drawn["length"].to_numpy() > 0, np.inf), rare)
 
 
@@ -257,16 +257,39 @@ def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 def _distances(means: np.ndarray, squares: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Squared distances, with a row per centre."""
     counts, scales, dims, weights = _entries(batch)
-    dots = np.zeros((len(means), len(batch)))
-    for centre, mean in enumerate(means):
-        dots[centre] = np.add.reduceat(mean[dims] * weights, counts.cumsum() - counts)
-    if "rare_dots" in batch.schema.names:
-        rows = pc.list_parent_indices(batch["rare_dots"]).to_numpy()
-        centres, rare_dots = (field.to_numpy() for field in batch["rare_dots"].flatten().flatten())
-        dots[centres, rows] += rare_dots * scales[rows]
+    dots = _dots(means, counts, dims, weights)
+    if "dots" in batch.schema.names:
+        rows = batch["dots"].is_valid().to_numpy(zero_copy_only=False)
+        dots[:, rows] += batch["dots"].flatten().to_numpy().reshape(-1, len(means)).T * scales[rows]
     return np.maximum(squares[:, None] - 2 * dots + (scales > 0), 0)
 
 
+def _dots(means: np.ndarray, counts: np.ndarray, dims: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    dots, starts = np.zeros((len(means), len(counts))), counts.cumsum() - counts
+    for centre, mean in enumerate(means):
+        dots[centre] = np.add.reduceat(mean[dims] * weights, starts)
+    return dots
+
+
+def _slab_dots(slab: pa.Table, members: pa.Table, sizes: np.ndarray) -> pa.Table:
+    """One slab's share of its rows' dot products, before their scaling. A row without an id has that of the squares."""
+    [slab] = slab.combine_chunks().to_batches()
+    counts, _, dims, weights = _entries(slab.append_column("length", pa.array(np.ones(len(slab)))))
+    means = np.zeros((len(sizes), dims.max() + 1))
+    for own in filter(len, members.combine_chunks().to_batches()):
+        vectors = slab.take(pc.index_in(own["conversation_id"], slab["conversation_id"]))
+        labels = own["labels"].flatten().to_numpy().reshape(len(own), -1).T.astype(np.intp)
+        means += _sums(vectors.append_column("length", own["length"]), labels, means.shape)
+    means /= np.maximum(sizes, 1)[:, None]
+    dots = np.vstack([_dots(means, counts, dims, weights).T, np.square(means).sum(axis=1)])
+    names = pa.concat_arrays([slab["conversation_id"], pa.nulls(1, slab["conversation_id"].type)])
+    return pa.table({"conversation_id": names, "dots": _rows(dots)})
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.reshape(-1))
+
+
 def _sums(batch: pa.RecordBatch, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """The summed vectors of each group, where every row of ``labels`` puts each vector in one group."""
     counts, _, dims, weights = _entries(batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 import numpy as np
@@ -32,8 +33,8 @@ class Passes:
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
-    def total(self, measure: Callable[[pa.RecordBatch], Totals]) -> Totals:
-        """The element-wise sum of ``measure(batch)`` over all rows.
+    def total(self, measure: Callable[[pa.RecordBatch], Totals], extended: DataFrame | None = None) -> Totals:
+        """The element-wise sum of ``measure(batch)`` over all rows, or over those rows ``extended`` by more columns.
 
         Each task emits one sum. Those are added up in a tree, so no process receives more than a few of them.
         Whatever ``measure`` refers to is broadcast with it, so the caller bounds its size.
@@ -46,13 +47,26 @@ class Passes:
             return _emit(_add(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["totals"]))
 
         tasks = self._tasks
-        sums = self.rows.coalesce(tasks).mapInArrow(measure_batches, "totals binary")
+        sums = (extended or self.rows).coalesce(tasks).mapInArrow(measure_batches, "totals binary")
         while tasks > _MAX_COLLECTED:
             tasks = math.ceil(tasks / _FAN_IN)
             sums = sums.repartition(tasks).mapInArrow(add_batches, "totals binary")
         return _add(pickle.loads(cell.as_buffer()) for cell in sums.toArrow()["totals"])
 
 
+@contextmanager
+def kept_by(stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A stored table, cached in sorted hash partitions of ``key``, so that no join or grouping on that moves it."""
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        # Spark relies on the layout of a cache only once that is filled.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _add(parts: Iterable[Totals]) -> Totals:
     totals = []
     for part in parts:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant, constant_rows
 from threadmill.operators import kmeans
 from threadmill.operators.ordering import top
-from threadmill.operators.passes import Passes
+from threadmill.operators.passes import Passes, kept_by
 from threadmill.operators.tfidf import COMMONEST_FIRST, Corpus
 from threadmill.operators.topic_model import TopicModel, cluster_sizes
 from threadmill.scratch import materialize
@@ -21,6 +22,8 @@ CLUSTER_CONFIDENCE = 0.5
 # A search ends when no more than this share of the conversations would still change cluster.
 TOLERANCE = 0.002
 
+# A slab's weights times the number of centres, which bounds each of a task's arrays to about 32 MB.
+_SLAB_CELLS = 1 << 22
 _ASSIGNMENT_SCHEMA = "conversation_id string, cluster_no bigint, squared_distance double"
 
 
@@ -101,16 +104,39 @@ def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Ite
     dim, weight = (F.col("rank") - 1).cast("int").alias("dim"), (F.col("term_count") * F.col("idf")).alias("weight")
     # A zero entry gives conversations without common terms a row.
     entries = corpus.counts.join(ranked, "term").select("conversation_id", dim, weight)
-    entries, rare = entries.union(corpus.conversations.select("conversation_id", F.lit(0), F.lit(0.0))), None
-    if dimensions < terms:
-        rare = corpus.counts.join(ranked, "term", "left_anti").join(corpus.vocabulary, "term")
-        rare = materialize(rare.select("conversation_id", "term", weight))
-        entries = entries.unionByName(rare.drop("term"), allowMissingColumns=True)
-
+    entries = entries.union(corpus.conversations.select("conversation_id", F.lit(0), F.lit(0.0)))
     common = F.sort_array(F.collect_list(F.when(F.col("dim").isNotNull(), F.struct("dim", "weight"))))
-    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
-    vectors = entries.groupBy("conversation_id").agg(
-        length, common["dim"].alias("dims"), common["weight"].alias("weights")
-    )
-    with Passes(materialize(vectors if labels is None else vectors.join(labels, "conversation_id"))) as passes:
-        yield kmeans.Space(passes, dimensions, rare)
+    sparse = [common["dim"].alias("dims"), common["weight"].alias("weights")]
+
+    def stored_vectors(entries: DataFrame, *more: Column) -> DataFrame:
+        length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+        vectors = entries.groupBy("conversation_id").agg(length, *sparse, *more)
+        return materialize(vectors if labels is None else vectors.join(labels, "conversation_id"))
+
+    if dimensions == terms:
+        with Passes(stored_vectors(entries)) as passes:
+            yield kmeans.Space(passes, dimensions, None)
+        return
+    rare = corpus.counts.join(ranked, "term", "left_anti").join(corpus.vocabulary, "term").select("*", weight)
+    rare = _in_slabs(rare, corpus.size, centres)
+    entries = entries.unionByName(rare.drop("term"), allowMissingColumns=True)
+    vectors = stored_vectors(entries, F.collect_set("slab").alias("slabs"))
+    slabs = rare.withColumn("dim", F.dense_rank().over(Window.partitionBy("slab").orderBy("term")) - 1)
+    slabs = materialize(slabs.groupBy("slab", "conversation_id").agg(*sparse))
+    with kept_by(vectors, "conversation_id") as vectors, kept_by(slabs, "slab") as slabs:
+        yield kmeans.Space(Passes(vectors), dimensions, slabs)
+
+
+def _in_slabs(rare: DataFrame, conversations: int, centres: int) -> DataFrame:
+    """``conversation_id, term, weight, slab`` for the weights of rare terms, none of which can crowd a slab.
+
+    About half of a vocabulary occurs in one conversation only. Its own terms become one, of the same length as all of
+    them together, which changes no distance.
+    """
+    is_own = F.col("idf") > math.log((1 + conversations) / 2.5) + 1
+    own_term, length = F.concat(F.lit(" "), "conversation_id"), F.sqrt(F.sum(F.col("weight") ** 2))
+    rare = materialize(rare.select("conversation_id", "term", "weight", is_own.alias("is_own")))
+    own = rare.where("is_own").groupBy("conversation_id").agg(own_term, length)
+    rare = rare.where("NOT is_own").drop("is_own").union(own)
+    slabs = rare.count() * centres // _SLAB_CELLS + 1
+    return rare.withColumn("slab", F.pmod(F.xxhash64("term"), F.lit(slabs)).cast("int"))
