@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, rows_of, shuffled_columns
 from tests.support.plain_models import lloyd
 from tests.support.quality import assert_good_clusters
 from threadmill.operators import density, kmeans, tfidf, topics
@@ -27,12 +27,23 @@ def corpus_of(spark, texts):
 def test_the_broadcast_budget_does_not_change_the_grouping(corpus, awkward, monkeypatch):
     within_budget = rows_of(topics.cluster_conversations(corpus))
     monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 30 * 6)
+    monkeypatch.setattr(topics, "_SLAB_CELLS", 30 * 100)
     assert_rows(assignments := topics.cluster_conversations(corpus), within_budget)
     rows = sorted(assignments.collect())
     distances = assert_good_clusters(awkward.chat, {row.conversation_id: row.cluster_no for row in rows})
     assert [row.squared_distance for row in rows] == pytest.approx(distances, abs=1e-9)
 
 
+def test_a_round_over_rare_terms_shuffles_labels_and_dot_products_but_no_vectors(corpus, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 6)
+    stored, store = [], kmeans.materialize
+    monkeypatch.setattr(kmeans, "materialize", lambda rows: stored.append(rows) or store(rows))
+    with topics._space(corpus, 2) as space:
+        kmeans.best_groupings(space, [2], starts=1, seed=0, tolerance=1)
+        shuffled = shuffled_columns(stored[-1])
+    assert {"labels", "dots"} <= shuffled and not {"dims", "weights"} & shuffled
+
+
 def test_the_broadcast_budget_does_not_change_the_weights(corpus, monkeypatch):
     within_budget = rows_of(corpus.weights())
     monkeypatch.setattr(tfidf, "MAX_BROADCAST_TERMS", 20)
@@ -104,7 +115,23 @@ def dense_groups(spark, groups, outliers, **settings):
 def test_groups_larger_than_a_bucket_stay_whole_and_outliers_are_noise(spark, monkeypatch):
     monkeypatch.setattr(density, "_MAX_PIECE_POINTS", 300)
     found = dense_groups(spark, [(1500, 0.2), (900, 0), (450, 0.1)], outliers=150)
-    assert found.tolist() == np.repeat([0, 1, 2, -1], [1500, 900, 450, 150]).tolist()
+    assert found.tolist() == np.repeat([0, 1, 2, None], [1500, 900, 450, 150]).tolist()
+
+
+def test_doubling_a_dense_group_at_most_triples_the_comparisons(spark, monkeypatch):
+    compared, distances = spark.sparkContext.accumulator(0), density._distances
+
+    def counted_distances(ones, others):
+        compared.add(len(ones) * len(others))
+        return distances(ones, others)
+
+    monkeypatch.setattr(density, "_MAX_PIECE_POINTS", 100)
+    monkeypatch.setattr(density, "_distances", counted_distances)
+    work = []
+    for size in (3000, 6000):
+        assert dense_groups(spark, [(size, 0.2)], outliers=100).tolist() == [0] * size + [None] * 100
+        work.append(compared.value - sum(work))
+    assert work[1] < 3 * work[0] and work[1] < 6000**2 / 4
 
 
 def density_rows(spark, vectors):
@@ -124,14 +151,14 @@ def test_one_close_pair_of_cores_joins_two_dense_groups(spark):
     # The radius is an angle of 0.555, so only the points at 0.5 and 1.0 reach across. The last two are not core.
     angles = np.array([*np.linspace(0, 0.1, 80), 0.5, 1.0, *np.linspace(1.4, 1.5, 80), 2.0, 2.5, 4.0])
     found = density_rows(spark, np.kron(np.eye(3), np.column_stack([np.cos(angles), np.sin(angles)])))
-    expected = [row for plane in range(3) for row in [(plane, True)] * 163 + [(plane, False), (-1, False)]]
+    expected = [row for plane in range(3) for row in [(plane, True)] * 163 + [(plane, False), (None, False)]]
     assert [(row.cluster_no, row.is_core) for row in found] == expected
 
 
 def test_many_small_groups_are_all_found(spark):
     found = dense_groups(spark, [(100, 0.15)] * 400, outliers=1000)
     groups = found[:40_000].reshape(400, 100)
-    assert (groups == groups[:, :1]).all() and set(groups[:, 0]) == set(range(400)) and (found[40_000:] == -1).all()
+    assert (groups == groups[:, :1]).all() and set(groups[:, 0]) == set(range(400)) and set(found[40_000:]) == {None}
 
 
 @pytest.mark.parametrize("at_once", [3, 10_000])

@@ -5,12 +5,15 @@ from statistics import mode
 import numpy as np
 import pytest
 
+from tests.support import data_folder
 from tests.support.compare import assert_rows, rows_of
-from tests.support.expected import grouped
+from tests.support.expected import Tables, grouped
 from tests.support.plain_models import best_cost, dbscan, group_means, squared_distances
 from tests.support.quality import assert_good_cluster_rows, assert_good_clusters
+from threadmill.operators.density import density_clusters
 from threadmill.queries import topics
 from threadmill.schemas import EVENT_TYPES
+from threadmill.sources.tables import InputTables
 
 
 def assigned(spark, tables):
@@ -79,18 +82,37 @@ def test_cluster_signal_profile(spark, tables):
     assert_rows(topics.cluster_signal_profile(spark, tables.folder), expected)
 
 
-def test_embedding_clusters_equal_those_of_all_pairs(spark, tables):
+def newest_vectors(tables):
+    """The id and the unit vector of each conversation's newest usable embedding."""
     given = sorted(tables.read("conversation_embeddings"), key=lambda row: row["embedding_id"])
-    vectors = [(row["conversation_id"], np.array(row["embedding"] or [], float)) for row in given]
-    size = mode([len(vector) for _, vector in vectors] or [1])
-    newest = {name: v / np.linalg.norm(v) for name, v in vectors if len(v) == size and 0 < np.linalg.norm(v) < np.inf}
-    labels, is_core = dbscan(np.reshape(list(newest.values()), (-1, size)), radius=0.15, min_points=4)
-
-    rows = rows_of(topics.embedding_clusters(spark, tables.folder))
-    assert sorted(row["conversation_id"] for row in rows) == sorted(dict(vectors))
-    assert {row["conversation_id"] for row in rows if row["is_core"]} == set(compress(newest, is_core))
-    assert all(row["is_noise"] == (row["cluster_no"] == -1) for row in rows)
-    clusters = sorted(grouped(rows, "cluster_no").items())
-    found = [sorted(row["conversation_id"] for row in own) for number, own in clusters if number >= 0]
-    expected = [sorted(compress(newest, labels == label)) for label in set(labels) - {-1}]
-    assert found == sorted(expected, key=lambda names: (-len(names), names))
+    size = mode([len(row["embedding"] or []) for row in given] or [1])
+    newest = {
+        row["conversation_id"]: (row["embedding_id"], vector / np.linalg.norm(vector))
+        for row in given
+        if len(vector := np.array(row["embedding"] or [], float)) == size and 0 < np.linalg.norm(vector) < np.inf
+    }
+    ids = dict.fromkeys(row["conversation_id"] for row in given) | {name: own for name, (own, _) in newest.items()}
+    return ids, list(newest), np.reshape([vector for _, vector in newest.values()], (-1, size))
+
+
+def test_density_clusters_equal_those_of_all_pairs(spark, tables):
+    ids, names, units = newest_vectors(tables)
+    labels, is_core = dbscan(units, radius=0.15, min_points=4)
+    groups = sorted(sorted(compress(names, labels == label)) for label in set(labels) - {-1})
+    numbers, cores = {name: no for no, group in enumerate(groups) for name in group}, set(compress(names, is_core))
+    expected = [
+        {"conversation_id": name, "embedding_id": own, "cluster_no": numbers.get(name), "is_core": name in cores}
+        for name, own in ids.items()
+    ]
+    assert_rows(density_clusters(InputTables(spark, tables.folder).read("conversation_embeddings")), expected)
+
+
+def test_embedding_clusters_lose_almost_nothing_to_their_projections(spark):
+    ids, names, units = newest_vectors(Tables(folder := data_folder("sf0.1")))
+    labels, _ = dbscan(units, radius=0.15, min_points=4)
+    found = {row["conversation_id"]: row for row in rows_of(topics.embedding_clusters(spark, folder))}
+    assert {name: row["embedding_id"] for name, row in found.items()} == ids
+    pairs = Counter((label, no) for name, label in zip(names, labels) if (no := found[name]["cluster_no"]) is not None)
+    assert len(pairs) == len({no for _, no in pairs}) and all(label != -1 for label, _ in pairs)
+    largest_shares = {label: count for (label, _), count in reversed(pairs.most_common())}
+    assert sum(largest_shares.values()) >= 0.99 * np.count_nonzero(labels != -1)

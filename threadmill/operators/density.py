@@ -2,15 +2,18 @@
 
 Equal vectors become one weighted point. Neighbours are sought within the buckets of several tables of random
 projections, and the core points are joined by connected components. Buckets keep their size and get more numerous as
-the table grows, so small groups are found in a table of any size. A crowded bucket is compared in tiles of bounded
-size, which together cover all its pairs. No vector leaves the executors.
+the table grows, so small groups are found in a table of any size. No vector leaves the executors.
+
+A popular group crowds its buckets. Those are first dealt into pieces that are each searched alone, which takes linear
+time and already proves most of the group to be core and connected. Pairs within a bucket's largest such component can
+change nothing and are skipped; all other pairs are compared, in tiles of bounded size.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threadmill.operators.components import connected_components, spanning_stars
@@ -18,33 +21,37 @@ from threadmill.operators.ordering import OrderedGroups
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
-NOISE = -1
-
 _BUCKET_POINTS = 512
 _MAX_PIECE_POINTS = 2048
 
 
 def density_clusters(
-    embeddings: DataFrame, radius: float = 0.15, min_points: int = 4, recall: float = 0.95, seed: int = 0
+    embeddings: DataFrame,
+    radius: float = 0.15,
+    min_points: int = 4,
+    recall: float = 0.95,
+    seed: int = 0,
+    size: int | None = None,
 ) -> DataFrame:
-    """``conversation_id, cluster_no, is_noise, is_core`` from rows of ``embedding_id, conversation_id, embedding``.
+    """``conversation_id, embedding_id, cluster_no, is_core`` from rows of ``embedding_id, conversation_id, embedding``.
 
     A conversation counts with its usable vector of the highest ``embedding_id``. Vectors that are missing, zero, not
-    finite or not of the commonest size are unusable, and a conversation that has no other is noise. One is *core* if at
-    least ``min_points`` conversations, itself included, lie within the cosine distance ``radius``. Neighbouring cores
-    form a cluster, and any other conversation joins its nearest core within the radius or is noise. Clusters are
-    numbered from the largest. Two vectors at the very radius share a bucket with probability ``recall``.
+    finite or not of ``size``, by default the commonest, are unusable; a conversation with no other is noise. One is
+    *core* if at least ``min_points`` conversations, itself included, lie within the cosine distance ``radius``.
+    Neighbouring cores form a cluster, and any other conversation joins its nearest core within the radius or is noise.
+    Noise has a null ``cluster_no``, as has a core that is left alone, and clusters are numbered from 0 by their
+    smallest id. Two vectors at the very radius share a bucket with probability ``recall``.
     """
     sizes = embeddings.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("size")).count()
-    size, _ = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
+    size = size or (sizes.orderBy(F.desc("count"), "size").first() or [1])[0]
     square = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     is_usable = (F.size("embedding") == size) & (square > 0) & (square < math.inf)
-    newest = F.max(F.when(is_usable, F.struct("embedding_id", "embedding")))["embedding"]
-    rows = embeddings.groupBy("conversation_id").agg(newest.alias("embedding"))
+    newest = F.max(F.when(is_usable, F.struct("embedding_id", "embedding"))).alias("newest")
+    rows = embeddings.groupBy("conversation_id").agg(newest).select("conversation_id", "newest.*")
     rows = materialize(rows.withColumn("point", F.xxhash64("embedding")))
     points = materialize(rows.dropna().groupBy("point", "embedding").agg(F.count("*").alias("copies")))
 
-    coded = materialize(_with_codes(points, radius, recall, seed))
+    coded = _with_proven_components(materialize(_with_codes(points, radius, recall, seed)), radius, min_points)
     neighbours = materialize(_neighbours(coded, radius, min_points))
     densities = neighbours.groupBy("point").agg(F.sum("copies").alias("near"))
     cores = materialize(densities.where(F.col("near") >= min_points))
@@ -57,15 +64,10 @@ def density_clusters(
     anchors = anchors.select("point", "is_core", F.coalesce("component", "node").alias("component"))
     placed = materialize(salted_join(rows.drop("embedding"), anchors, "point", ["conversation_id"], "left"))
 
-    order = (-F.count("*")).alias("rank"), F.min("conversation_id").alias("first")
-    clusters = materialize(placed.dropna().groupBy("component").agg(*order))
-    numbers = OrderedGroups(clusters, (), ["rank", "first"]).numbered("cluster_no")
-    return salted_join(placed, numbers, "component", ["conversation_id"], "left").select(
-        "conversation_id",
-        F.coalesce("cluster_no", F.lit(NOISE)).alias("cluster_no"),
-        F.isnull("cluster_no").alias("is_noise"),
-        F.coalesce("is_core", F.lit(False)).alias("is_core"),
-    )
+    members = placed.dropna().groupBy("component").agg(F.min("conversation_id").alias("first"), F.count("*").alias("n"))
+    numbers = OrderedGroups(materialize(members.where("n > 1")), (), ["first"]).numbered("cluster_no")
+    numbered = salted_join(placed, numbers, "component", ["conversation_id"], "left").fillna({"is_core": False})
+    return numbered.select("conversation_id", "embedding_id", "cluster_no", "is_core")
 
 
 def _with_codes(points: DataFrame, radius: float, recall: float, seed: int) -> DataFrame:
@@ -82,11 +84,33 @@ def _with_codes(points: DataFrame, radius: float, recall: float, seed: int) -> D
     return points.withColumn("codes", F.arrow_udf(sides, "array<bigint>")("embedding"))
 
 
+def _with_proven_components(coded: DataFrame, radius: float, min_points: int) -> DataFrame:
+    """The stored points, with the component of each that is ``proven`` core by one piece of a crowded bucket."""
+
+    def core_links(piece: pa.Table) -> pa.Table:
+        vectors = _unit_vectors(piece["embedding"].combine_chunks())
+        close = _distances(vectors, vectors) <= radius
+        is_core = close @ piece["copies"].to_numpy() >= min_points
+        cores = piece["point"].to_numpy()[is_core]
+        return _spanning(cores, cores, close[is_core][:, is_core])
+
+    placed = _in_buckets(coded)
+    crowded = materialize(placed.groupBy("bucket").agg(_pieces(F.count("*")).alias("pieces")).where("pieces > 1"))
+    if crowded.isEmpty():
+        return coded.withColumn("proven", F.lit(None).cast("bigint"))
+    pieces = salted_join(placed, crowded, "bucket", ["point"]).groupBy("bucket", _piece(F.col("pieces")))
+    linked = connected_components(pieces.applyInArrow(core_links, "high bigint, low bigint").distinct())
+    proven = linked.union(linked.select("component", "component").distinct()).toDF("point", "proven")
+    return materialize(coded.join(proven, "point", "left"))
+
+
 def _neighbours(coded: DataFrame, radius: float, wanted: int) -> DataFrame:
     """``point, other, copies, distance``: all that a point has within the radius, or enough to show that it is core."""
     found = _tiles(coded).applyInArrow(
         lambda tile: _close_pairs(tile, radius, wanted), "point bigint, other bigint, copies bigint, distance double"
     )
+    # A proven core may meet none of its neighbours, so it vouches for itself.
+    found = found.union(coded.where(F.col("proven").isNotNull()).select("point", "point", F.lit(wanted), F.lit(0.0)))
     return found.groupBy("point", "other", "copies").agg(F.min("distance").alias("distance"))
 
 
@@ -95,23 +119,42 @@ def _links(cores: DataFrame, radius: float) -> DataFrame:
 
     def spanning(tile: pa.Table) -> pa.Table:
         first, second, distances = _compared(tile)
-        ones, others = np.nonzero(distances <= radius)
-        pairs = pa.record_batch({"one": first["point"].to_numpy()[ones], "other": second["point"].to_numpy()[others]})
-        return pa.table(spanning_stars(pairs))
+        return _spanning(first["point"].to_numpy(), second["point"].to_numpy(), distances <= radius)
 
-    return _tiles(cores).applyInArrow(spanning, "high bigint, low bigint").distinct()
+    found = _tiles(cores).applyInArrow(spanning, "high bigint, low bigint")
+    return found.union(cores.select("point", "proven").dropna()).distinct()
 
 
 def _tiles(coded: DataFrame) -> GroupedData:
-    """Each bucket is dealt into pieces, and a tile holds one piece or two, so that any two points meet in one tile."""
-    placed = coded.select("*", F.posexplode("codes"))
-    placed = placed.select("point", "embedding", "copies", F.xxhash64("pos", "col").alias("bucket"))
-    pieces = placed.groupBy("bucket").agg(F.ceil(F.count("*") / _MAX_PIECE_POINTS).alias("pieces"))
-    piece = F.pmod(F.xxhash64("point", "bucket"), F.col("pieces")).alias("piece")
-    partner = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("partner")
-    dealt = salted_join(placed, materialize(pieces), "bucket", ["point"]).select("*", piece, partner)
+    """Each bucket is dealt into pieces, and a tile holds one piece or two.
+
+    The bucket's ``main`` proven component has pieces of its own, which never meet. Any other two points meet once.
+    """
+    placed, proven, outer = _in_buckets(coded), F.col("proven"), F.col("outer")
+    largest = F.max(F.when(proven.isNotNull(), F.struct("count", "proven")))
+    inside = F.coalesce(largest["count"], F.lit(0))
+    sizes = _pieces(F.sum("count") - inside).alias("outer"), _pieces(inside).alias("inner")
+    plans = placed.groupBy("bucket", "proven").count().groupBy("bucket").agg(largest["proven"].alias("main"), *sizes)
+    is_inside = proven == F.col("main")
+    piece = F.when(is_inside, outer + _piece(F.col("inner"))).otherwise(_piece(outer)).alias("piece")
+    partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + F.col("inner")) - 1)
+    dealt = salted_join(placed, materialize(plans.where(outer > 0)), "bucket", ["point"])
+    dealt = dealt.select("point", "embedding", "copies", "bucket", piece, F.explode(partners).alias("partner"))
     tile = {"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")}
-    return dealt.withColumns(tile).drop("pieces", "partner").groupBy("bucket", *tile)
+    return dealt.withColumns(tile).drop("partner").groupBy("bucket", *tile)
+
+
+def _in_buckets(coded: DataFrame) -> DataFrame:
+    placed = coded.select("*", F.posexplode("codes"))
+    return placed.withColumn("bucket", F.xxhash64("pos", "col")).drop("codes", "pos", "col")
+
+
+def _pieces(points: Column) -> Column:
+    return F.ceil(points / _MAX_PIECE_POINTS)
+
+
+def _piece(pieces: Column) -> Column:
+    return F.pmod(F.xxhash64("point", "bucket"), pieces)
 
 
 def _compared(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
@@ -120,7 +163,22 @@ def _compared(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
     if not len(first) or not len(second):
         return first, second, np.empty((len(first), len(second)))
     ones, others = (_unit_vectors(piece["embedding"].combine_chunks()) for piece in (first, second))
-    return first, second, np.round(1 - ones @ others.T, 12)
+    return first, second, _distances(ones, others)
+
+
+def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.round(1 - ones @ others.T, 12)
+
+
+def _spanning(ones: np.ndarray, others: np.ndarray, close: np.ndarray) -> pa.Table:
+    """Stars with the components of the ``close`` pairs. Rows with the same first partner are taken together."""
+    rows = np.flatnonzero(close.any(axis=1))
+    firsts = close[rows].argmax(axis=1) if len(rows) else rows
+    hubs = np.unique(firsts)
+    reached = np.reshape([close[rows[firsts == hub]].any(axis=0) for hub in hubs], (len(hubs), len(others)))
+    from_hub, to = np.nonzero(reached)
+    ends = {"one": np.append(ones[rows], others[to]), "other": others[np.append(firsts, hubs[from_hub])]}
+    return pa.table(spanning_stars(pa.record_batch(ends)))
 
 
 def _close_pairs(tile: pa.Table, radius: float, wanted: int) -> pa.Table:

@@ -14,6 +14,8 @@ from threadmill.schemas import CLUSTERS
 from threadmill.scratch import scratch_folder
 from threadmill.sources.tables import InputTables
 
+EMBEDDING_SIZE = 64
+
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The count and the TF-IDF weight of every term of every conversation."""
@@ -59,7 +61,8 @@ def cluster_signal_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Dense groups of the conversations' embedding vectors, with outliers left as noise."""
-    return density.density_clusters(InputTables(spark, folder).read("conversation_embeddings"))
+    embeddings = InputTables(spark, folder).read("conversation_embeddings")
+    return density.density_clusters(embeddings, size=EMBEDDING_SIZE).drop("is_core")
 
 
 def _corpus(tables: InputTables) -> Corpus:
