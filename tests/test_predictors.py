@@ -42,16 +42,18 @@ def test_150_classes_and_a_huge_row_give_the_probabilities_of_exact_newton_steps
     inputs[0] *= 1e6
     inputs, classes[-144:] = np.c_[inputs[:, 1:], np.ones(len(inputs))], np.arange(6, 150)
 
-    def probabilities(coupled_classes):
+    def probabilities(coupled_classes, max_passes):
         monkeypatch.setattr(logistic, "MAX_COUPLED_WEIGHTS", 3 * coupled_classes)
         solver, total = logistic._minimize(150, 3), None
         try:
-            while True:
+            for _ in range(max_passes):
                 total = solver.send(total)(inputs, classes)
         except StopIteration as finished:
             return np.exp(logistic._log_softmax(inputs @ finished.value.T))
+        pytest.fail(f"A rank of {coupled_classes} needs more than {max_passes} passes.")
 
-    assert probabilities(136) == pytest.approx(probabilities(150), abs=0.001)
+    exact = pytest.approx(probabilities(150, max_passes=40), abs=0.001)
+    assert probabilities(136, max_passes=100) == exact and probabilities(20, max_passes=160) == exact
 
 
 @pytest.fixture

@@ -3,8 +3,9 @@
 The objective is the summed log loss plus half the squared weights. One very long conversation makes it so
 ill-conditioned that MLlib's L-BFGS has not converged after 500 passes over the data. Each Newton step here is solved by
 conjugate gradients with distributed Hessian-vector products. Their preconditioner is the Hessian itself, as far as it
-fits a fixed budget: each class's own block, and the blocks between the classes of most curvature. Where that is all of
-it, a step needs no product at all, and a fit takes about 15 passes. All targets share their passes.
+fits a fixed budget: each class's own block, and a low-rank part across classes, which is the exact Hessian for moving
+*groups* of classes with like weights together. Where every class is a group, a step needs no product at all, and a fit
+takes about 15 passes. All targets share their passes.
 """
 
 from __future__ import annotations
@@ -60,13 +61,14 @@ def _minimize(classes: int, width: int) -> Solver:
     penalty, free = np.append(np.ones(width - 1), 0), np.ones((classes, width), dtype=bool)
     # Softmax ignores a shift of all intercepts, so the first is held at zero.
     free[0, -1 if classes > 2 else slice(None)] = False
-    coupled = np.arange(min(classes, max(MAX_COUPLED_WEIGHTS // width, 1)))
+    rank = min(classes, max(MAX_COUPLED_WEIGHTS // width, 2))
+    groups = np.minimum(np.arange(classes), rank - 1)
 
     steps_taken = 0
     while steps_taken < MAX_ITERATIONS:
         # The losses of shorter steps come with that of the full one, and tell at once how far to back off.
         trials = weights + _STEP_LENGTHS[:, None, None] * step
-        totals = yield partial(_derivatives, trials, coupled)
+        totals = yield partial(_derivatives, trials, groups)
         sizes = [len(trials), weights.size, width * width, weights.size * width]
         losses, gradient, gram, own_blocks, between = np.split(totals, np.cumsum(sizes))
         objectives = losses + np.square(trials * penalty).sum(axis=(1, 2)) / 2
@@ -79,12 +81,12 @@ def _minimize(classes: int, width: int) -> Solver:
         weights, objective, steps_taken = trials[0], objectives[0], steps_taken + 1
         gradient = (gradient.reshape(weights.shape) + penalty * weights) * free
         own_blocks = own_blocks.reshape(classes, width, width) + np.diag(penalty)
-        precondition = _preconditioner(own_blocks, between, coupled, free)
-        if len(coupled) == classes:
+        precondition = _preconditioner(own_blocks, between, groups, penalty, free)
+        if rank == classes:
             step = precondition(-gradient)
         else:
             step = yield from _conjugate_gradients(weights, -gradient, penalty, free, precondition)
-            coupled = np.argsort(-own_blocks.trace(axis1=1, axis2=2))[: len(coupled)]
+            groups = _like_classes(weights + step, own_blocks, rank)
         gain = abs(np.vdot(gradient, step))
         if classes > 2:
             # At the minimum each feature's weights add up to zero over the classes; a common shift is only noise.
@@ -116,21 +118,36 @@ def _conjugate_gradients(
     return step
 
 
-def _preconditioner(own_blocks: np.ndarray, between: np.ndarray, coupled: np.ndarray, free: np.ndarray) -> Callable:
-    count, width = len(coupled), free.shape[1]
-    joint = between.reshape(count, width, count, width).copy()
-    joint[np.arange(count), :, np.arange(count)] = own_blocks[coupled]
-    solve_each = _solver(own_blocks, free)
-    solve_jointly = _solver(joint.reshape(1, count * width, -1), free[coupled].reshape(1, -1))
+def _preconditioner(
+    own_blocks: np.ndarray, between: np.ndarray, groups: np.ndarray, penalty: np.ndarray, free: np.ndarray
+) -> Callable:
+    """The exact step for whole groups, plus that of each class's own block where a group has several."""
+    sizes, width = np.bincount(groups), free.shape[1]
+    members = np.arange(len(sizes))[:, None] == groups
+    joint = between.reshape(1, len(sizes) * width, -1) + np.diag(np.outer(sizes, penalty).ravel())
+    solve_each = _solver(own_blocks, free & (sizes[groups, None] > 1))
+    solve_jointly = _solver(joint, (members @ free).reshape(1, -1))
 
     def precondition(residual: np.ndarray) -> np.ndarray:
-        solved = solve_each(residual)
-        solved[coupled] = solve_jointly(residual[coupled].reshape(1, -1)).reshape(count, width)
-        return solved
+        return solve_each(residual) + solve_jointly((members @ residual).reshape(1, -1)).reshape(-1, width)[groups]
 
     return precondition
 
 
+def _like_classes(weights: np.ndarray, own_blocks: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` groups. The first class, whose intercept is held, stays alone.
+
+    Each new group starts from the class that, by its own curvature, is farthest from the start of any other.
+    """
+    groups, gaps = np.zeros(len(weights), np.intp), np.full(len(weights), np.inf)
+    gaps[0] = 0
+    for number in range(1, count):
+        offsets = weights - weights[gaps.argmax()]
+        distances = np.maximum(np.einsum("ci,cij,cj->c", offsets, own_blocks, offsets), 0)
+        groups[distances < gaps], gaps = number, np.minimum(gaps, distances)
+    return np.unique(groups, return_inverse=True)[1]
+
+
 def _solver(matrices: np.ndarray, free: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """Solves a stack of systems for their ``free`` unknowns, with the diagonals scaled to 1."""
     scale = free / np.sqrt(np.maximum(matrices.diagonal(axis1=1, axis2=2), 1e-12))
@@ -144,16 +161,20 @@ def _measure(features: Sequence[str], asked: Mapping[str, Measure], block_rows:
     return [sum(ask(inputs[part], batch[name].to_numpy()[part]) for part in blocks) for name, ask in asked.items()]
 
 
-def _derivatives(trials: np.ndarray, coupled: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _derivatives(trials: np.ndarray, groups: np.ndarray, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """End to end: every trial's loss, the first one's gradient, the inputs' Gram matrix and the Hessian's blocks."""
     rows = np.arange(len(inputs))
     losses = [-_log_softmax(inputs @ trial.T)[rows, classes].sum() for trial in trials]
     chances = np.exp(_log_softmax(inputs @ trials[0].T))
     residuals = chances.copy()
     residuals[rows, classes] -= 1
-    own_blocks = (chances * (1 - chances)).T @ (inputs[:, :, None] * inputs[:, None]).reshape(len(inputs), -1)
-    weighted = (chances[:, coupled, None] * inputs[:, None]).reshape(len(inputs), -1)
-    parts = losses, residuals.T @ inputs, inputs.T @ inputs, own_blocks, -(weighted.T @ weighted)
+    squares, numbers = inputs[:, :, None] * inputs[:, None], np.arange(groups.max() + 1)
+    shares = chances @ (groups[:, None] == numbers)
+    weighted = (shares[:, :, None] * inputs[:, None]).reshape(len(inputs), -1)
+    between = -(weighted.T @ weighted).reshape(len(numbers), inputs.shape[1], len(numbers), -1)
+    between[numbers, :, numbers] = np.tensordot((shares * (1 - shares)).T, squares, 1)
+    own_blocks = np.tensordot((chances * (1 - chances)).T, squares, 1)
+    parts = losses, residuals.T @ inputs, inputs.T @ inputs, own_blocks, between
     return np.concatenate(parts, axis=None)
 
 
