@@ -4,8 +4,9 @@ import sys
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from threadmill.functions.patterns import PatternSet, fold_case, keywords
+from threadmill.functions.patterns import find_patterns, fold_case, keyword, searcher
 
 LETTERS = "abisSİıſßéσςΣ 1😀\n"
 ATOMS = st.sampled_from([*LETTERS, r"\d", r"\w", ".", "[ab]", "[^a]", "[a-s]", r"(?:\b)", "(?:^)", "(?!a)", "(?<=b)"])
@@ -23,9 +24,7 @@ def combined(parts):
 @given(st.lists(st.recursive(ATOMS, combined, max_leaves=6), max_size=4), st.text(LETTERS, max_size=30))
 def test_the_keyword_scan_never_changes_a_result(patterns, text):
     found = [(place, hit) for place, pattern in enumerate(patterns) if (hit := re.search(pattern, text, re.IGNORECASE))]
-    expected = [(0, place, rank == 0, hit[0], *hit.span()) for rank, (place, hit) in enumerate(found)]
-    assert PatternSet([patterns]).search(text, losers=True) == expected
-    assert PatternSet([patterns]).search(text) == expected[:1]
+    assert searcher(patterns)(text) == [(place, hit[0], *hit.span()) for place, hit in found]
 
 
 def test_folding_agrees_with_case_insensitive_matching_in_every_script():
@@ -37,15 +36,16 @@ def test_folding_agrees_with_case_insensitive_matching_in_every_script():
 @pytest.mark.parametrize(
     ("pattern", "expected"),
     [
-        (r"\bTo-?do\b", {"todo", "to-do"}),
-        (r"exit code [1-9]\d*", {"exit code "}),
-        (r"\d+(ms|\w+ seconds)", {"ms", " seconds"}),
-        (r"(?:abc)*d", {"d"}),
-        (r"\d\d", {""}),
+        (r"\bTo-?do\b", "to"),
+        (r"exit code [1-9]\d*", "exit code "),
+        ("Straße+", "strasse"),
+        ("ab|c", ""),
+        ("ab(?#note)?", ""),
+        (r"\d\d", ""),
     ],
 )
-def test_keywords(pattern, expected):
-    assert keywords(pattern) == expected
+def test_keyword(pattern, expected):
+    assert keyword(pattern) == expected
 
 
 @pytest.mark.parametrize(
@@ -56,10 +56,11 @@ def test_keywords(pattern, expected):
         ("édraft", []),
     ],
 )
-def test_the_first_pattern_wins_and_spans_count_code_points(text, expected):
-    assert PatternSet([[r"\bdraft\b", r"\bsketch\b"]]).search(text) == expected
+def test_the_first_pattern_wins_and_spans_count_code_points(spark, text, expected):
+    assert spark.range(1).select(find_patterns(F.lit(text), [[r"\bdraft\b", r"\bsketch\b"]])).first()[0] == expected
 
 
-def test_every_pattern_runs_if_the_regex_parser_is_out_of_reach(monkeypatch):
-    monkeypatch.delattr(re, "_parser")
-    assert PatternSet([["absent", "pl[a]n"]]).search("A Plan") == [(0, 1, True, "Plan", 2, 6)]
+def test_losers_follow_the_winner_of_their_own_list(spark):
+    found = find_patterns(F.lit("A Plan"), [["absent", "[p]lan", "a"], [], ["n"]], losers=True)
+    expected = [(0, 1, True, "Plan", 2, 6), (0, 2, False, "A", 0, 1), (2, 0, True, "n", 5, 6)]
+    assert spark.range(1).select(found).first()[0] == expected

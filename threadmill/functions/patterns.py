@@ -1,14 +1,13 @@
 """Search a text for many regular expressions in one pass.
 
 Rule files are written in Python's dialect, whose word boundaries and offsets differ from the JVM's, and one
-``rlike`` per pattern would read every message a hundred times. So this is an Arrow UDF: a single Aho-Corasick scan
-finds the keywords that the patterns cannot match without, and only those patterns are then run.
+``rlike`` per pattern would read every message a hundred times. So the search itself is an Arrow UDF, in which one
+Aho-Corasick scan for the patterns' literal beginnings decides which few are worth running.
 """
 
-import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -16,19 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_MAX_SPELLINGS = 32
-_MATCHES = pa.list_(
-    pa.struct(
-        [
-            ("list_no", pa.int32()),
-            ("pattern_pos", pa.int64()),
-            ("wins", pa.bool_()),
-            ("matched_text", pa.string()),
-            ("span_start", pa.int64()),
-            ("span_end", pa.int64()),
-        ]
-    )
-)
+from threadmill.functions.expressions import bind, constant
+
+_LITERAL_BEGINNING = re.compile(r"(?:\\b)?([^\\.^$*+?{}\[\]|()]+)(?![?*{])")
+_HITS = pa.list_(pa.struct({"number": pa.int32(), "text": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 def find_patterns(text: Column, pattern_lists: Sequence[Sequence[str]], losers: bool = False) -> Column:
@@ -36,51 +26,52 @@ def find_patterns(text: Column, pattern_lists: Sequence[Sequence[str]], losers:
 
     With ``losers``, the later patterns of a list are reported too, with ``wins`` false.
     """
+    patterns = [pattern for own in pattern_lists for pattern in own]
+    list_nos = constant([list_no for list_no, own in enumerate(pattern_lists) for _ in own], "array<int>")
+    positions = constant([position for own in pattern_lists for position in range(len(own))], "array<bigint>")
 
     def search_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        patterns = PatternSet(pattern_lists)
+        search = searcher(patterns)
         for batch in batches:
-            texts = batch.to_numpy(zero_copy_only=False)
-            yield pa.array([patterns.search(item or "", losers) for item in texts], _MATCHES)
-
-    return F.arrow_udf(search_batches, from_arrow_type(_MATCHES))(text)
-
-
-class PatternSet:
-    """Prioritized lists of patterns behind one keyword automaton."""
-
-    def __init__(self, pattern_lists: Sequence[Sequence[str]]):
-        self._patterns = [
-            (list_no, pattern_pos, re.compile(pattern, re.IGNORECASE), _analyse(pattern)[1])
-            for list_no, patterns in enumerate(pattern_lists)
-            for pattern_pos, pattern in enumerate(patterns)
-        ]
-        needing = defaultdict(list)
-        for number, (_, _, regex, _) in enumerate(self._patterns):
-            for keyword in keywords(regex.pattern):
-                needing[keyword].append(number)
-        self._always_run = needing.pop("", [])
-        automaton = ahocorasick.Automaton()
-        for keyword, numbers in needing.items():
-            automaton.add_word(keyword, numbers)
-        automaton.make_automaton()
-        self._scan = automaton.iter if needing else lambda _: ()
-
-    def search(self, text: str, losers: bool = False) -> list[tuple]:
-        folded, first_keyword_ends = fold_case(text), dict.fromkeys(self._always_run, 0)
-        for end, numbers in self._scan(folded):
+            yield pa.array([search(item or "") for item in batch.to_numpy(zero_copy_only=False)], _HITS)
+
+    def matches(hits: Column) -> Column:
+        def match(hit: Column, place: Column) -> Column:
+            list_no, list_before = list_nos[hit["number"]], list_nos[F.get(hits, place - 1)["number"]]
+            return F.struct(
+                list_no.alias("list_no"),
+                positions[hit["number"]].alias("pattern_pos"),
+                (~list_no.eqNullSafe(list_before)).alias("wins"),
+                hit["text"].alias("matched_text"),
+                hit["start"].alias("span_start"),
+                hit["end"].alias("span_end"),
+            )
+
+        return F.transform(hits, match)
+
+    found = bind(F.arrow_udf(search_batches, from_arrow_type(_HITS))(text), matches)
+    return found if losers else F.filter(found, lambda match: match["wins"])
+
+
+def searcher(patterns: Sequence[str]) -> Callable[[str], list[tuple]]:
+    """A function from a text to the number, leftmost match and span of each pattern that occurs in it, in order."""
+    regexes, beginning_with = [re.compile(pattern, re.IGNORECASE) for pattern in patterns], defaultdict(list)
+    for number, pattern in enumerate(patterns):
+        beginning_with[keyword(pattern)].append(number)
+    always_run, automaton = dict.fromkeys(beginning_with.pop("", []), 0), ahocorasick.Automaton()
+    for word, numbers in beginning_with.items():
+        automaton.add_word(word, (len(word) - 1, numbers))
+    automaton.make_automaton()
+
+    def search(text: str) -> list[tuple]:
+        folded, starts = fold_case(text), always_run.copy()
+        for last, (reach, numbers) in automaton.iter(folded) if beginning_with else ():
             for number in numbers:
-                first_keyword_ends.setdefault(number, end)
-        matches, decided_list = [], None
-        for number in sorted(first_keyword_ends):
-            list_no, pattern_pos, regex, longest_match = self._patterns[number]
-            wins = list_no != decided_list
-            # No match ends before the first keyword does. Positions carry over unless folding lengthened the text.
-            start = max(first_keyword_ends[number] - longest_match, 0) if len(folded) == len(text) else 0
-            if (wins or losers) and (found := regex.search(text, start)):
-                matches.append((list_no, pattern_pos, wins, found[0], *found.span()))
-                decided_list = list_no
-        return matches
+                # Positions carry over unless folding lengthened the text.
+                starts.setdefault(number, last - reach if len(folded) == len(text) else 0)
+        return [(no, hit[0], *hit.span()) for no in sorted(starts) if (hit := regexes[no].search(text, starts[no]))]
+
+    return search
 
 
 def fold_case(text: str) -> str:
@@ -88,67 +79,7 @@ def fold_case(text: str) -> str:
     return text.replace("İ", "i").replace("ı", "i").casefold()
 
 
-def keywords(pattern: str) -> set[str]:
-    """Folded texts of which every match contains at least one. The empty text means that nothing is known."""
-    return _analyse(pattern)[0]
-
-
-def _analyse(pattern: str) -> tuple[set[str], float]:
-    """A pattern's keywords and its longest match. Python's parser is private; should it change, all patterns run."""
-    try:
-        parsed = re._parser.parse(pattern)
-        return _keywords(parsed), parsed.getwidth()[1]
-    except (AttributeError, TypeError, ValueError):
-        return {""}, math.inf
-
-
-def _keywords(sequence) -> set[str]:
-    choices = [{""}]
-    for operation, argument in sequence:
-        spellings = _spellings([(operation, argument)])
-        if spellings is None:
-            choices += [_inner_keywords(operation, argument), {""}]
-        elif longer := _concatenate(choices[-1], spellings):
-            choices[-1] = longer
-        else:
-            choices.append(spellings)
-    return max(choices, key=lambda choice: min(map(len, choice)))
-
-
-def _inner_keywords(operation, argument) -> set[str]:
-    match str(operation), argument:
-        case "SUBPATTERN", (*_, group):
-            return _keywords(group)
-        case "BRANCH", (_, alternatives):
-            return set().union(*map(_keywords, alternatives))
-        case (("MAX_REPEAT" | "MIN_REPEAT"), (at_least, _, repeated)) if at_least > 0:
-            return _keywords(repeated)
-    return {""}
-
-
-def _spellings(sequence) -> set[str] | None:
-    """Every folded text that a piece of a pattern can match, or None if there are too many."""
-    texts = {""}
-    for operation, argument in sequence:
-        match str(operation), argument:
-            case "AT", _:
-                continue
-            case "LITERAL", code_point:
-                options = [{fold_case(chr(code_point))}]
-            case "IN", items:
-                options = [_spellings([item]) for item in items]
-            case "SUBPATTERN", (*_, group):
-                options = [_spellings(group)]
-            case "BRANCH", (_, alternatives):
-                options = [_spellings(alternative) for alternative in alternatives]
-            case "MAX_REPEAT", (0, 1, optional):
-                options = [{""}, _spellings(optional)]
-            case _:
-                return None
-        if None in options or not (texts := _concatenate(texts, set().union(*options))):
-            return None
-    return texts
-
-
-def _concatenate(heads: set[str], tails: set[str]) -> set[str] | None:
-    return {head + tail for head in heads for tail in tails} if len(heads) * len(tails) <= _MAX_SPELLINGS else None
+def keyword(pattern: str) -> str:
+    """The folded text that every match begins with, if the pattern spells that out with no alternative or comment."""
+    literal = not re.search(r"\||\(\?#", pattern) and _LITERAL_BEGINNING.match(pattern)
+    return fold_case(literal[1]) if literal else ""

@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant, constant_rows
 from threadmill.functions.patterns import find_patterns
-from threadmill.sources.rules import DEFAULT_RULE_ID, RULE_COLUMNS, Rule
+from threadmill.schemas import EVENT_TYPES, VARIABLE_TYPES
+from threadmill.sources.rules import DEFAULT_RULE_ID, Rule, is_searchable
 
 
 def rule_statuses(rule_table: DataFrame) -> DataFrame:
     """Each rule of a rule table with ``usable`` or the reason why it cannot run."""
 
-    def status(rules: pa.Array) -> pa.Array:
-        return pa.array([Rule.from_row(row).status for row in rules.to_pylist()], pa.string())
+    def all_searchable(lists: pa.Array) -> pa.Array:
+        return pa.array([all(map(is_searchable, patterns or ())) for patterns in lists.to_pylist()], pa.bool_())
 
-    return rule_table.select(
-        "rule_pos",
-        "pack",
-        F.coalesce("rule_id", F.lit(DEFAULT_RULE_ID)).alias("rule_id"),
-        F.arrow_udf(status, "string")(F.struct(*RULE_COLUMNS)).alias("status"),
+    def is_one_of(name: str, *values: str) -> Column:
+        return F.col(name).isin(*values).eqNullSafe(True)
+
+    is_event, is_variable = is_one_of("kind", "event"), is_one_of("kind", "variable")
+    status = (
+        F.when(~(is_event | is_variable) | (F.coalesce(F.array_size("patterns"), F.lit(0)) == 0), "skipped")
+        .when(~F.arrow_udf(all_searchable, "boolean")("patterns"), "bad_pattern")
+        .when(is_event & ~is_one_of("event_type", *EVENT_TYPES), "bad_event_type")
+        .when(is_variable & F.col("var_name").isNull(), "bad_var_name")
+        .when(is_variable & ~is_one_of("var_type", *VARIABLE_TYPES), "bad_var_type")
+        .otherwise("usable")
     )
+    rule_id = F.coalesce("rule_id", F.lit(DEFAULT_RULE_ID))
+    return rule_table.select("rule_pos", "pack", rule_id.alias("rule_id"), status.alias("status"))
 
 
 def rule_coverage(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

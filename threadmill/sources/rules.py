@@ -53,7 +53,7 @@ class Rule:
         """``usable``, or the first reason why the rule cannot run."""
         checks = {
             "skipped": self.kind not in ("event", "variable") or not self.patterns,
-            "bad_pattern": not all(map(_is_searchable, self.patterns)),
+            "bad_pattern": not all(map(is_searchable, self.patterns)),
             "bad_event_type": self.kind == "event" and self.event_type not in EVENT_TYPES,
             "bad_var_name": self.kind == "variable" and self.var_name is None,
             "bad_var_type": self.kind == "variable" and self.var_type not in VARIABLE_TYPES,
@@ -152,7 +152,7 @@ def _as_text(value: object) -> str | None:
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=str)
 
 
-def _is_searchable(pattern: str | None) -> bool:
+def is_searchable(pattern: str | None) -> bool:
     """A pattern that matches the empty text would fire on every message."""
     try:
         return pattern is not None and re.search(pattern, "", re.IGNORECASE) is None
