@@ -3,7 +3,6 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from dataclasses import replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -74,9 +73,7 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the Markdown files themselves. Here a line feed inside a value starts a new row too."""
-    listing = list_tree(spark, folder)
-    markdown = replace(listing, files=listing.files.where(F.col("path").endswith(".md")))
-    return read_lines(markdown, numbered_within=["path"]).drop("modified_at")
+    return read_lines(list_tree(spark, folder), ".md", numbered_within=["path"]).drop("modified_at")
 
 
 def report_file(path: Column) -> Column:

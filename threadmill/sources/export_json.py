@@ -1,7 +1,8 @@
-"""One export document as conversations. These helpers run inside tasks, on one file or one line at a time.
+"""The strict parse of one export document. It runs inside tasks and only picks out raw fields, by their JSON types.
 
 Spark's own JSON parsers are either not strict or lose the order of keys, and making up for that took several passes
-over every byte. Python's parser does both in one, and lets the last of repeated keys count whatever its type.
+over every byte. Python's parser does both in one, and lets the last of repeated keys count whatever its type. What the
+fields mean is decided in :mod:`threadmill.sources.layouts`.
 """
 
 import json
@@ -11,25 +12,21 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-# The declared export schema: what is read from a conversation of either layout.
-MESSAGE = pa.struct(
-    {
-        "input_pos": pa.int64(),
-        "message_id": pa.string(),
-        "role": pa.string(),
-        "content": pa.string(),
-        "time_number": pa.float64(),
-        "time_text": pa.string(),
-    }
+# The declared export schema. A field of an unexpected type counts as absent.
+_SHARED = {"id": pa.string(), "parts": pa.list_(pa.string()), "time_number": pa.float64(), "time_text": pa.string()}
+_NODES = pa.list_(pa.struct(_SHARED | dict.fromkeys(["node_id", "role"], pa.string())))
+_ENTRIES = pa.list_(pa.struct(_SHARED | dict.fromkeys(["message_id", "role", "author", "text"], pa.string())))
+RAW_CONVERSATION = pa.struct(
+    {"id": pa.string(), "conversation_id": pa.string(), "mapping": _NODES}
+    | {"messages": _ENTRIES, "conversation": _ENTRIES}
 )
-CONVERSATION_FIELDS = {"conversation_id": pa.string(), "layout": pa.string(), "messages": pa.list_(MESSAGE)}
 
 _SPACE = re.compile(r"[ \t\n\r]*")
 _UP_TO_CONSTANT = re.compile(r'(?:[^"NI]++|"(?:[^"\\]++|\\.)*+")*+')
 
 
-class Number(NamedTuple):
-    """A JSON number as it was written."""
+class Verbatim(NamedTuple):
+    """JSON text that stays as it was written, as every number does."""
 
     spelling: str
 
@@ -41,12 +38,12 @@ def parse(text: str) -> object:
     return value
 
 
-def items(text: str) -> Iterator[tuple[int | None, object]]:
+def items(text: str, may_be_empty: bool = True) -> Iterator[tuple[int | None, object]]:
     """The elements of an array with their positions, parsed one at a time; any other value with the position None."""
     at = _SPACE.match(text).end()
     if not text.startswith("[", at):
         yield None, parse(text)
-    elif text.startswith("]", end := _SPACE.match(text, at + 1).end()):
+    elif may_be_empty and text.startswith("]", end := _SPACE.match(text, at + 1).end()):
         _expect_end(text, end + 1)
     else:
         position = 0
@@ -59,69 +56,59 @@ def items(text: str) -> Iterator[tuple[int | None, object]]:
         _expect_end(text, at + 1)
 
 
-def conversation(document: dict) -> dict:
-    """The ``CONVERSATION_FIELDS`` of an object. A field of an unexpected type counts as absent."""
-    if nodes := _field(document, "mapping", dict):
-        layout, messages = "mapping", map(_node_message, nodes.values())
-    else:
-        entries = _field(document, "messages", list) or _field(document, "conversation", list)
-        layout, messages = "list", map(_entry_message, entries)
-    return {
-        "conversation_id": _identifier(document, "id") or _identifier(document, "conversation_id"),
-        "layout": layout,
-        "messages": [(position, *message) for position, message in enumerate(messages) if message],
-    }
+def raw_conversation(document: dict) -> tuple:
+    """The fields of ``RAW_CONVERSATION``."""
+    return (
+        _identifier(document.get("id")),
+        _identifier(document.get("conversation_id")),
+        [_node(_of(dict, node)) for node in _of(dict, document.get("mapping")).values()],
+        [_entry(_of(dict, entry)) for entry in _of(list, document.get("messages"))],
+        [_entry(_of(dict, entry)) for entry in _of(list, document.get("conversation"))],
+    )
 
 
-def _node_message(node: object) -> tuple | None:
-    message = _field(node, "message", dict)
-    if content := _joined_parts(message).strip():
-        name = _identifier(message, "id") or _identifier(node, "id")
-        return _message(name, _field(message.get("author"), "role", str), content, message.get("create_time"))
-    return None
+def _node(node: dict) -> tuple:
+    message = _of(dict, node.get("message"))
+    return *_shared(message), _identifier(node.get("id")), _text(_of(dict, message.get("author")).get("role"))
 
 
-def _entry_message(entry: object) -> tuple | None:
-    if content := _field(entry, "content", str) or _joined_parts(entry):
-        name = _identifier(entry, "id") or _identifier(entry, "message_id")
-        role = _field(entry, "role", str) or _field(entry, "author", str)
-        return _message(name, role, content, entry.get("create_time"))
-    return None
+def _entry(entry: dict) -> tuple:
+    texts = map(_text, map(entry.get, ("role", "author", "content")))
+    return *_shared(entry), _identifier(entry.get("message_id")), *texts
 
 
-def _message(name: bytes | None, role: str, content: str, time: object) -> tuple:
-    time_number = float(time.spelling) if type(time) is Number else None
-    return name, _utf8(role or "user"), _utf8(content), time_number, _utf8(time) if type(time) is str else None
+def _shared(message: dict) -> tuple:
+    parts, time = _of(list, _of(dict, message.get("content")).get("parts")), message.get("create_time")
+    texts = [_text(part if part is None or type(part) is str else _compact(part)) for part in parts]
+    return _identifier(message.get("id")), texts, float(time.spelling) if type(time) is Verbatim else None, _text(time)
 
 
-def _field(parent: object, name: str, kind: type):
-    """The field if ``parent`` is an object that has it with that type, and otherwise the type's empty value."""
-    return value if type(parent) is dict and type(value := parent.get(name)) is kind else kind()
+def _of(kind: type, value: object):
+    return value if type(value) is kind else kind()
 
 
-def _identifier(parent: dict, name: str) -> bytes | None:
-    value = parent.get(name)
-    if type(value) is Number and value.spelling.lstrip("-").isdigit():
-        value = value.spelling
-    return _utf8(value) if value and type(value) is str else None
+def _identifier(value: object) -> bytes | None:
+    return _text(value.spelling if type(value) is Verbatim and value.spelling.lstrip("-").isdigit() else value)
 
 
-def _joined_parts(message: object) -> str:
-    parts = _field(_field(message, "content", dict), "parts", list)
-    return "\n".join([part if type(part) is str else _compact(part) for part in parts if part is not None])
+def _text(value: object) -> bytes | None:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot. It becomes a question mark."""
+    return value.encode("utf-8", "replace") if type(value) is str else None
 
 
 def _compact(value: object) -> str:
-    if type(value) is dict:
-        return "{" + ",".join([f"{_compact(key)}:{_compact(member)}" for key, member in value.items()]) + "}"
-    if type(value) is list:
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return value.spelling if type(value) is Number else json.dumps(value, ensure_ascii=False)
-
-
-def _utf8(text: str) -> bytes:
-    """JSON can spell half a surrogate pair, which UTF-8 cannot. It becomes a question mark."""
-    return text.encode("utf-8", "replace")
+    """A value as JSON without optional spaces. It does not recurse, so it writes whatever the parser could read."""
+    written, waiting = [], [value]
+    while waiting:
+        if type(value := waiting.pop()) is dict:
+            inside = [part for key, member in value.items() for part in (Verbatim(","), key, Verbatim(":"), member)]
+            waiting += reversed([Verbatim("{"), *inside[1:], Verbatim("}")])
+        elif type(value) is list:
+            inside = [part for member in value for part in (Verbatim(","), member)]
+            waiting += reversed([Verbatim("["), *inside[1:], Verbatim("]")])
+        else:
+            written.append(value.spelling if type(value) is Verbatim else json.dumps(value, ensure_ascii=False))
+    return "".join(written)
 
 
 def _refuse_constant(name: str) -> None:
@@ -130,7 +117,7 @@ def _refuse_constant(name: str) -> None:
 
 def _value_at(text: str, at: int) -> tuple[object, int]:
     """The value that follows ``at``, and where the white space after it ends."""
-    decoder = json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=_refuse_constant)
+    decoder = json.JSONDecoder(parse_float=Verbatim, parse_int=Verbatim, parse_constant=_refuse_constant)
     try:
         value, end = decoder.raw_decode(text, _SPACE.match(text, at).end())
     except FloatingPointError as constant:

@@ -12,10 +12,10 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadmill.functions import text
-from threadmill.sources import export_json
+from threadmill.sources import export_json, layouts
 from threadmill.sources.files import MAX_FILE_BYTES, route
 
 logger = logging.getLogger(__name__)
@@ -25,21 +25,11 @@ DIAGNOSTIC_SCHEMA = (
     " byte_offset bigint, line_no bigint, detail string"
 )
 NO_MESSAGES = "no_messages"
+FAULT = {"reason": pa.string(), "byte_offset": pa.int64(), "line_no": pa.int64(), "detail": pa.string()}
+PARSED = {"position": pa.int64(), "raw": export_json.RAW_CONVERSATION, "note": pa.string(), **FAULT}
 
 _ROWS_PER_BATCH = 256
 _NAMED_IN_WARNING = 20
-_EXAMINED = pa.schema(
-    {
-        "path": pa.string(),
-        "position": pa.int64(),
-        **export_json.CONVERSATION_FIELDS,
-        "note": pa.string(),
-        "reason": pa.string(),
-        "byte_offset": pa.int64(),
-        "line_no": pa.int64(),
-        "detail": pa.string(),
-    }
-)
 
 
 def examine_files(files: DataFrame, input_format: str = "auto") -> DataFrame:
@@ -47,23 +37,24 @@ def examine_files(files: DataFrame, input_format: str = "auto") -> DataFrame:
 
     Once these rows are stored, many tasks can share the cleaning of one large export.
     """
+    schema = pa.schema({"path": pa.string(), **PARSED})
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = (file.as_py() for file in batch.to_struct_array())
-            rows = ({"path": file["path"], **row} for file in files for row in _rows_of(file["content"], file["route"]))
-            while some := list(islice(rows, _ROWS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, _EXAMINED)
+            files = (file.as_py().values() for file in batch.to_struct_array())
+            rows = ({"path": path, **row} for path, content, parser in files for row in parse_file(content, parser))
+            yield from in_batches(rows, schema)
 
     routed = files.select("path", "content", route(F.col("path"), input_format).alias("route"))
-    examined = routed.where(F.col("route") != "labels").mapInArrow(examine, from_arrow_schema(_EXAMINED))
-    return examined.withColumn("conversation_id", F.coalesce("conversation_id", text.file_stem(F.col("path"))))
+    parsed = routed.where(F.col("route") != "labels").mapInArrow(examine, from_arrow_schema(schema))
+    return layouts.flatten(parsed, "path")
 
 
 def failed_files(examined: DataFrame) -> DataFrame:
     """An error-log row for each file that cannot be ingested, with the place and the cause of its fault."""
     place = F.concat(F.lit("Line "), "line_no", F.lit(", byte "), "byte_offset", F.lit(":"))
-    error = F.concat_ws(" ", place, "detail").alias("error")
+    element = F.concat(F.lit("Element "), "position", F.lit(":"))
+    error = F.concat_ws(" ", place, element, "detail").alias("error")
     failed = examined.where(F.col("reason").isNotNull())
     return failed.select(F.lit("ingest").alias("stage"), F.col("path").alias("file"), "reason", error)
 
@@ -97,7 +88,7 @@ def file_conversations(examined: DataFrame) -> DataFrame:
         F.col("path").alias("source_file"),
         F.col("position").alias("conversation_pos"),
         "conversation_id",
-        "layout",
+        F.coalesce("layout", F.lit("text")).alias("layout"),
         F.coalesce("messages", _note_messages(F.col("note"))).alias("messages"),
     )
 
@@ -113,33 +104,40 @@ def note_conversations(notes: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(content: bytes | None, parser: str) -> list[dict]:
+def parse_file(content: bytes | None, parser: str = "export", may_be_empty: bool = True) -> list[dict]:
+    """The ``PARSED`` rows of one file, inside a task: its note, its conversations or else its one fault."""
     if content is None:
-        return [{"reason": "unreadable", "detail": f"The file cannot be opened or has over {MAX_FILE_BYTES:,} bytes."}]
+        detail = f"The file cannot be opened, or holds a note or a conversation of over {MAX_FILE_BYTES:,} bytes."
+        return [{"reason": "unreadable", "detail": detail}]
     try:
         decoded = content.decode()
         if parser == "text":
-            return [{"position": 0, "layout": "text", "note": content}]
+            return [{"position": 0, "note": content}]
         conversations, misfits = [], []
-        for position, value in export_json.items(decoded):
+        for position, value in export_json.items(decoded, may_be_empty):
             if type(value) is dict:
-                conversations.append({"position": position or 0, **export_json.conversation(value)})
+                conversations.append({"position": position or 0, "raw": export_json.raw_conversation(value)})
             elif not misfits:
-                detail = "The file holds" if position is None else f"Element {position} of the array is"
+                detail = "The file holds" if position is None else "An element of the array is"
                 misfits.append({"reason": "shape", "position": position, "detail": f"{detail} no conversation object."})
         return misfits or conversations
     except UnicodeDecodeError as error:
-        return _fault("encoding", content[: error.start], f"Not UTF-8: {error.reason}.")
+        return [fault("encoding", content[: error.start], f"Not UTF-8: {error.reason}.")]
     except json.JSONDecodeError as error:
-        return _fault("syntax", decoded[: error.pos].encode(), f"{error.msg.removesuffix(' at')} here.")
+        return [fault("syntax", decoded[: error.pos].encode(), f"{error.msg.removesuffix(' at')} here.")]
     except RecursionError:
-        return _fault("syntax", b"", "The values are nested too deeply.")
+        return [{"reason": "unreadable", "detail": "The values are nested more deeply than the parser can follow."}]
+
+
+def fault(reason: str, before: bytes, detail: str) -> dict:
+    return {"reason": reason, "byte_offset": len(before), "line_no": 1 + before.count(b"\n"), "detail": detail}
 
 
-def _fault(reason: str, before: bytes, detail: str) -> list[dict]:
-    return [{"reason": reason, "byte_offset": len(before), "line_no": 1 + before.count(b"\n"), "detail": detail}]
+def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 def _note_messages(note: Column) -> Column:
     message = F.struct(F.lit(0), F.lit(None), F.lit("user"), text.unify_line_breaks(note), F.lit(None), F.lit(None))
-    return F.array(message.cast(from_arrow_type(export_json.MESSAGE)))
+    return F.array(message.cast(layouts.MESSAGE_TYPE))

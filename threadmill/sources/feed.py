@@ -1,4 +1,4 @@
-"""JSON Lines feeds: one conversation snapshot per line, for exports too large to be one document.
+"""JSON Lines feeds: one conversation snapshot per line.
 
 A feed is a DataFrame of ``line_id``, ``source_file``, ``exported_at`` and ``payload``.
 """
@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from threadmill.functions.expressions import once
-from threadmill.functions.text import file_stem
-from threadmill.sources import export_json
+from threadmill.sources import export_json, layouts
 from threadmill.sources.files import list_tree
 from threadmill.sources.lines import read_lines
 
 REJECTED_LINE_SCHEMA = "line_id bigint, source_file string, reason string, payload string"
 
-_PARSED = pa.struct({**export_json.CONVERSATION_FIELDS, "reason": pa.string()})
+_PARSED = pa.struct({"raw": export_json.RAW_CONVERSATION, "reason": pa.string()})
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +37,7 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 def examine_lines(feed: DataFrame) -> DataFrame:
-    """Parse each ``payload`` into a conversation. Only payloads that fail, for some ``reason``, are kept."""
+    """Parse each ``payload`` into a ``raw`` conversation. Only payloads that fail, for some ``reason``, are kept."""
     parsed = once(F.arrow_udf(_parse_lines, from_arrow_type(_PARSED))(F.col("payload").cast("binary")))
     examined = feed.withColumn("parsed", parsed).select(*feed.columns, "parsed.*")
     return examined.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
@@ -46,9 +45,8 @@ def examine_lines(feed: DataFrame) -> DataFrame:
 
 def line_conversations(examined: DataFrame) -> DataFrame:
     """The conversation of each line that is a JSON object. Its position is its ``line_id``."""
-    name = F.coalesce("conversation_id", file_stem(F.col("source_file")))
     objects = examined.where(F.col("reason").isNull()).drop("payload", "reason")
-    return objects.withColumns({"conversation_id": name, "conversation_pos": F.col("line_id")})
+    return layouts.flatten(objects, "source_file").withColumn("conversation_pos", F.col("line_id"))
 
 
 def rejected_lines(examined: DataFrame) -> DataFrame:
@@ -60,8 +58,10 @@ def _parse_lines(payloads: pa.Array) -> pa.Array:
     def parsed(payload: bytes | None) -> dict:
         try:
             value = export_json.parse((payload or b"").decode())
-            return export_json.conversation(value) if type(value) is dict else {"reason": "shape"}
-        except (ValueError, RecursionError):
+            return {"raw": export_json.raw_conversation(value)} if type(value) is dict else {"reason": "shape"}
+        except ValueError:
             return {"reason": "syntax"}
+        except RecursionError:
+            return {"reason": "unreadable"}
 
     return pa.array((parsed(payload.as_py()) for payload in payloads), _PARSED)

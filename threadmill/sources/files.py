@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from threadmill.sources.tables import INPUT_SCHEMAS, spread
 FILE_SCHEMA = INPUT_SCHEMAS["export_files"]
 INPUT_FORMATS = ("auto", "export", "text")
 
-# A file is one row, and a row cannot reach 2 GB. Larger exports have to come as JSON Lines.
+# A note or a conversation is one row, and a row cannot reach 2 GB. An array of conversations can have any size.
 MAX_FILE_BYTES = 1 << 30
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
@@ -30,16 +31,23 @@ _ENTRY = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
 _FILE = pa.schema([("path", pa.string()), ("content", pa.binary())])
+_MEASURED = pa.schema({"path": pa.string(), "size": pa.int64(), "digest": pa.string()})
 _OPEN_COST_BYTES = 64 << 10
+_HASHED_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
 class Listing:
-    """``files`` has the ``path`` below ``root_uri``, ``size`` and ``modified_at``. It is work for ``tasks`` tasks."""
+    """``files`` has the ``path`` below ``root_uri``, ``size`` and ``modified_at``. It is work for ``tasks`` tasks.
+
+    ``top`` is the name of the one file that was listed, or empty for a tree. No file has more than ``largest`` bytes.
+    """
 
     files: DataFrame
     root_uri: str
+    top: str
     tasks: int
+    largest: int
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -65,15 +73,16 @@ def list_tree(spark: SparkSession, root: str) -> Listing:
     if folder.is_file():
         root_uri, top = posixpath.dirname(root_uri), posixpath.basename(folder.path)
 
-    folders, files, work = constant_rows(spark, [{"path": top}], "path string"), None, 0
+    folders, files, work, largest = constant_rows(spark, [{"path": top}], "path string"), None, 0, 0
     while True:
         seen = Observation()
         totals = F.count_if("is_folder").alias("folders"), F.sum(F.col("size") + _OPEN_COST_BYTES).alias("work")
-        level = materialize(_list_folders(folders, root_uri).observe(seen, *totals))
+        level = materialize(_list_folders(folders, root_uri).observe(seen, *totals, F.max("size").alias("largest")))
         found = level.where(~F.col("is_folder")).drop("is_folder")
         files, work = found if files is None else files.union(found), work + (seen.get["work"] or 0)
+        largest = max(largest, seen.get["largest"] or 0)
         if not seen.get["folders"]:
-            return Listing(files, root_uri, max(cores, work // BYTES_PER_TASK))
+            return Listing(files, root_uri, top, max(cores, work // BYTES_PER_TASK), largest)
         folders = level.where("is_folder").select("path").repartition(min(cores, seen.get["folders"]), "path")
 
 
@@ -93,15 +102,43 @@ def route(path: Column, input_format: str = "auto") -> Column:
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Each file's stem, parser, size and checksum."""
-    path, content = F.col("path"), F.col("content")
-    return files.select(
-        path,
-        text.file_stem(path).alias("stem"),
-        route(path).alias("route"),
-        F.octet_length(content).cast("bigint").alias("size_bytes"),
-        text.sha256(content).alias("file_hash"),
-    )
+    """The stem, parser, size and checksum of each file of an archive."""
+    return _described(files, F.octet_length("content").cast("bigint"), text.sha256(F.col("content")))
+
+
+def describe_tree(listing: Listing) -> DataFrame:
+    """:func:`describe_files` for listed files of any size, which are hashed as they stream past and never held.
+
+    A file that has gone or may not be read has a null size and hash.
+    """
+    root_uri = listing.root_uri
+
+    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(root_uri)
+
+        def measure(path: str) -> dict:
+            try:
+                with storage.open_input_stream(posixpath.join(root, path), compression=None) as stream:
+                    size, digest = 0, hashlib.sha256()
+                    while block := stream.read_buffer(_HASHED_AT_ONCE):
+                        digest.update(block)
+                        size += len(block)
+                return {"path": path, "size": size, "digest": digest.hexdigest()}
+            except (FileNotFoundError, PermissionError):
+                return {"path": path}
+
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([*map(measure, batch["path"].to_pylist())], _MEASURED)
+
+    paths = listing.files.select("path").repartition(listing.tasks, "path")
+    measured = paths.mapInArrow(hash_files, "path string, size bigint, digest string")
+    return _described(measured, F.col("size"), F.col("digest"))
+
+
+def _described(files: DataFrame, size: Column, digest: Column) -> DataFrame:
+    path = F.col("path")
+    names = text.file_stem(path).alias("stem"), route(path).alias("route")
+    return files.select(path, *names, size.alias("size_bytes"), digest.alias("file_hash"))
 
 
 def _list_folders(folders: DataFrame, root_uri: str) -> DataFrame:

@@ -1,72 +1,64 @@
-"""Numbered lines of text files of any name and size.
-
-Spark's text source passes over files whose names start with ``_`` or ``.`` and does not number lines. Here files are
-cut into byte ranges, and each range is read twice: first to count the lines that start in it, then to return them.
-"""
+"""Numbered lines of text files of any name and size."""
 
 import io
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import open_in_task
 from threadmill.operators.ordering import OrderedGroups
 from threadmill.scratch import materialize
-from threadmill.sources.files import BYTES_PER_BATCH, BYTES_PER_TASK, Listing
+from threadmill.sources.files import BYTES_PER_BATCH, Listing
 
-_COMPRESSED = r"\.(bz2|gz|lz4|zst)\z"
+# What Spark's text source passes over or cannot open: hidden names, colons, and two kinds of compression.
+_BEYOND_SPARK = r"(\A|/)[._]|:|\.(lz4|zst|_COPYING_)\z"
+_LINES_PER_PIECE = 1 << 16
 
 
-def read_lines(listing: Listing, numbered_within: Sequence[str] = ()) -> DataFrame:
-    """``path, modified_at, line_no, line``, numbered from 0 in order of path and position, or within each ``path``.
+def read_lines(listing: Listing, suffix: str = "", numbered_within: Sequence[str] = ()) -> DataFrame:
+    """``path, modified_at, line_no, line`` of the files that end in ``suffix``.
 
-    Only a line feed ends a line, and the last one needs none. A compressed file is read by one task.
+    Lines are numbered from 0 in order of path and position, or within each ``path``. Only a line feed ends a line, and
+    the last one needs none. A compressed or hidden file is read by one task.
     """
-    whole = F.col("path").rlike(_COMPRESSED)
-    starts = F.sequence(F.lit(0), F.when(whole, 0).otherwise(F.col("size") - 1), F.lit(BYTES_PER_TASK))
-    ranges = listing.files.where(F.col("size") > 0).withColumn("start", F.explode(starts))
-    ranges = ranges.withColumn("end", F.when(~whole, F.least("size", F.col("start") + BYTES_PER_TASK)))
-    root_uri = listing.root_uri
-
-    def over_ranges(rows: DataFrame, use: Callable, schema: str) -> DataFrame:
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, root = open_in_task(root_uri)
-            for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-                path, start, end = (row[name][0].as_py() for name in ("path", "start", "end"))
-                yield from use(row, _lines_starting_in(storage, posixpath.join(root, path), start, end))
+    spark, root = listing.files.sparkSession, unquote(listing.root_uri)
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    scan = reader.text(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", posixpath.join(root, listing.top)))
+    whole_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below_root = F.substr(F.regexp_replace(whole_path, r"\A\w+:/+", ""), F.lit(len(re.sub(r"\A\w+:/+", "", root)) + 2))
+    lines = scan.where(~below_root.rlike(_BEYOND_SPARK)).select(
+        below_root.alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    others = listing.files.where(F.col("path").rlike(_BEYOND_SPARK) & F.col("path").endswith(suffix))
+    lines = lines if others.isEmpty() else lines.union(_stream_lines(others, listing))
+    lines = materialize(lines.withColumn("piece", F.call_function("div", F.col("place"), F.lit(_LINES_PER_PIECE))))
 
-        return rows.repartition(listing.tasks, "path", "start").mapInArrow(read, schema)
+    piece = ["path", "start", "piece"]
+    pieces = materialize(lines.groupBy(piece).agg(F.min("place").alias("lowest"), F.count("*").alias("lines")))
+    pieces = materialize(OrderedGroups(pieces, numbered_within, piece).scan(sum_before={"first": F.col("lines")}))
+    line_no = (F.col("first") + F.col("place") - F.col("lowest")).alias("line_no")
+    return lines.join(pieces, piece).select("path", "modified_at", line_no, F.col("line").cast("string"))
 
-    def count(row: pa.RecordBatch, chunks: Iterator[list[bytes]]) -> Iterator[pa.RecordBatch]:
-        yield row.append_column("lines", [sum(map(len, chunks))])
 
-    def emit(row: pa.RecordBatch, chunks: Iterator[list[bytes]]) -> Iterator[pa.RecordBatch]:
-        first = row["first"][0].as_py()
-        for lines in chunks:
-            numbers, first = pa.array(range(first, first + len(lines))), first + len(lines)
-            repeated = row.select(["path", "modified_at"]).take([0] * len(lines))
-            yield repeated.append_column("line_no", numbers).append_column("line", pa.array(lines))
-
-    counted = materialize(over_ranges(ranges, count, f"{ranges.schema.toNullable().toDDL()}, lines bigint"))
-    numbered = OrderedGroups(counted, numbered_within, ["path", "start"]).scan(sum_before={"first": F.col("lines")})
-    lines = over_ranges(numbered, emit, "path string, modified_at timestamp, line_no bigint, line binary")
-    return lines.withColumn("line", F.col("line").cast("string"))
+def _stream_lines(files: DataFrame, listing: Listing) -> DataFrame:
+    root_uri = listing.root_uri
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(root_uri)
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            with io.BufferedReader(storage.open_input_stream(posixpath.join(root, row["path"][0].as_py()))) as file:
+                while lines := file.readlines(BYTES_PER_BATCH):
+                    yield row.take([0] * len(lines)).append_column("line", [line.removesuffix(b"\n") for line in lines])
 
-def _lines_starting_in(storage: FileSystem, path: str, start: int, end: int | None) -> Iterator[list[bytes]]:
-    with io.BufferedReader(storage.open_input_stream(path) if end is None else storage.open_input_file(path)) as file:
-        if start:
-            start = file.seek(start - 1) + len(file.readline())
-        lines, at = [], start
-        while (end is None or at < end) and (line := file.readline()):
-            lines.append(line.removesuffix(b"\n"))
-            at += len(line)
-            if at - start >= BYTES_PER_BATCH:
-                yield lines
-                lines, start = [], at
-        if lines:
-            yield lines
+    dealt = files.select("path", "modified_at").repartition(listing.tasks, "path")
+    lines = dealt.mapInArrow(read, "path string, modified_at timestamp, line binary")
+    return lines.select("path", "modified_at", F.lit(0), F.monotonically_increasing_id(), "line")
