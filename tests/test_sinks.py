@@ -12,13 +12,13 @@ from tests.support.compare import assert_rows, final_plan, rows_of
 from tests.support.expected import numbered_lines
 from threadmill.operators.normalize import with_content_measures
 from threadmill.operators.reports import LINK_TARGET
-from threadmill.operators.validation import SchemaError
+from threadmill.operators.validation import SchemaError, check_staged_rows
 from threadmill.schemas import EVENTS, MESSAGES, TABLES
 from threadmill.scratch import materialize, scratch_folder, scratch_scope
 from threadmill.sinks.keyed import KeyedTable
 from threadmill.sinks.reports import LINE_SCHEMA, read_markdown, report_file, write_reports
 from threadmill.sinks.store import Store
-from threadmill.sources.tables import InputTables
+from threadmill.sources.tables import INPUT_SCHEMAS, InputTables
 
 
 @pytest.fixture
@@ -80,12 +80,32 @@ def test_admitted_rows_are_typed_and_survive_both_exports(spark, store, awkward)
             assert sorted(map(repr, rows_of(store.read_export(table, file_format)))) == sorted(map(repr, stored))
 
 
-def test_an_integer_beyond_64_bits_is_clamped_with_a_warning(spark, store, caplog):
+def test_an_integer_beyond_64_bits_is_clamped_with_a_warning_and_kept_beside_its_table(spark, store, caplog):
     row = dict.fromkeys(["conversation_id", "message_id", "content", "content_hash", "source_file", "role"], "user")
     staged = [(no, "messages", json.dumps(row | {"tokens_est": 1, "order_index": 10**no})) for no in (3, 30)]
     store.admit("staged", spark.createDataFrame(staged, "row_id bigint, table_name string, payload string"))
     assert {row.order_index for row in store.read(MESSAGES).collect()} == {1000, 2**63 - 1}
     assert "in 1 rows, such as row 30" in caplog.text
+    assert store.wide_integers.read().collect() == [(30, "messages", "user", "order_index", str(10**30), staged[1][2])]
+
+
+def test_an_export_keeps_the_exact_value_of_every_wide_integer(spark, store, caplog):
+    row = dict.fromkeys(["conversation_id", "label", "event_text", "event_type"], "metric") | {"extractor": "llm"}
+    ends = [2**63 - 1, -(2**63), None, 2**63, str(-(2**63) - 1), 10**400]
+    staged = [(no, "events", json.dumps(row | {"confidence": 1, "span": {"end": end}})) for no, end in enumerate(ends)]
+    store.export_offered(check_staged_rows(spark.createDataFrame(staged, INPUT_SCHEMAS["staged_rows"])), "parquet")
+    wide = spark.read.parquet(store.folder / "exports/wide_integers.parquet").select("row_id", "field", "value")
+    assert sorted(wide.collect()) == [(no, "span.end", str(ends[no])) for no in (3, 4, 5)]
+    assert store.read_export(EVENTS, "parquet").count() == 6 and "in 3 rows" in caplog.text
+
+
+def test_a_failed_export_leaves_the_last_one_readable(store, messages, awkward):
+    store.export(MESSAGES, messages, "both")
+    with pytest.raises(SparkRuntimeException):
+        store.export(MESSAGES, messages.withColumn("content", F.raise_error("lost").cast("string")), "both")
+    for file_format in ("parquet", "json"):
+        assert_rows(store.read_export(MESSAGES, file_format), awkward.chat.messages)
+    assert store.folder.names() == ["exports"]
 
 
 def test_an_export_replaces_the_last_and_keeps_its_columns_when_empty(store, messages):
@@ -99,7 +119,7 @@ def test_an_export_replaces_the_last_and_keeps_its_columns_when_empty(store, mes
 
 
 def test_a_keyed_table_replaces_deletes_and_folds(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "name string, value int", ["name"], max_layers=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), "name string, value int", ["name"], fold_after=2), {}
     batches = [{"a": [1, 2], "b": [3]}, {"a": [4], "c": [5, 5]}, {"b": [], "d": [6]}, {"a": []}, {"a": [7], "b": [8]}]
     for batch_no, changes in enumerate(batches):
         rows = spark.createDataFrame(
@@ -108,26 +128,27 @@ def test_a_keyed_table_replaces_deletes_and_folds(spark, tmp_path):
         table.upsert(batch_no, rows, clear=spark.createDataFrame([(name,) for name in changes], "name string"))
         expected |= changes
         assert sorted(table.read().collect()) == sorted((name, v) for name, values in expected.items() for v in values)
-        assert max(map(len, table.layers())) <= 2
+        assert len(table.changes.batches()) <= 2
 
 
 def test_deletions_take_no_room_once_folded(spark, tmp_path):
-    table, rows = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], max_layers=1), spark.range(50)
+    table, rows = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], fold_after=1), spark.range(50)
     table.upsert(0, rows)
     table.upsert(1, rows.where("id = 3"), clear=rows)
-    assert [count for layers in table.layers() for count in layers.values()] == [1] and table.read().count() == 1
+    assert table.changes.read().count() == 1 and table.read().count() == 1
 
 
-def test_small_upserts_neither_read_nor_rewrite_the_rest_of_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+def test_a_large_table_is_rewritten_only_once_its_changes_outgrow_it(spark, tmp_path):
+    table, one_key = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], fold_after=4), spark.range(7, 8)
     table.upsert(0, spark.range(50_000).withColumn("value", F.lit(0)))
-    first_layers, one_key = table.layers(), spark.range(7, 8)
-    for batch_no in range(1, 19):
+    [base] = table.changes.batches()
+    for batch_no in range(1, 9):
         table.upsert(batch_no, one_key.withColumn("value", F.lit(batch_no)))
-    assert all(first.items() <= layers.items() for first, layers in zip(first_layers, table.layers()))
-    assert sum(sum(layers.values()) for layers in table.layers()) <= 50_018
-    assert table.read(near=one_key).collect() == [(7, 18)] and table.read().count() == 50_000
-    assert len({Path(file).parent.name for file in table.read(near=one_key).inputFiles()}) == 1
+    assert base in table.changes.batches() and table.changes.read().count() <= 50_003
+    assert table.read(near=one_key).collect() == [(7, 8)] and table.read().count() == 50_000
+    for batch_no in range(9, 14):
+        table.upsert(batch_no, spark.range(40_000).withColumn("value", F.lit(batch_no)))
+    assert len(table.changes.batches()) == 1 and table.changes.read().count() == 50_000
 
 
 def test_an_interrupted_upsert_leaves_the_table_whole(spark, tmp_path):

@@ -12,8 +12,12 @@ from threadmill.queries import ingest, model_calls, predictions, provenance, rul
 from threadmill.queries.statements import statement
 
 STATED = [
+    ingest.feed_messages,
     ingest.note_messages,
+    model_calls.call_outcomes,
     model_calls.chunks,
+    model_calls.pending_chunks,
+    model_calls.signals_with_fallback,
     predictions.label_coverage,
     predictions.training_set,
     provenance.conversation_fingerprints,

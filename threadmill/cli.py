@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from threadmill.operators.inference import HttpModel, Model
 from threadmill.operators.validation import SchemaError
 from threadmill.plans import commands
+from threadmill.plans.maintenance import maintain
 from threadmill.plans.options import CHOICES, RunOptions
 from threadmill.plans.run import MissingInputError
 from threadmill.session import build_session
@@ -25,9 +26,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = RunOptions(**given)
     except ValueError as error:
         parser.error(str(error))
+    if model and options.calls:
+        parser.error("Give either --model or --calls, not both.")
     if isinstance(model, HttpModel):
         model = HttpModel(model.url, options.call_timeout)
     try:
+        if command == "maintain":
+            retired = maintain(build_session(), options.output, database=options.database)
+            print(f"The tables are tidy. {len(retired)} folders were moved to {options.output}/retired.")
+            return
         if command == "restart":
             run = commands.restart(build_session(), options.output, model)
         else:
@@ -42,11 +49,12 @@ def _parser() -> argparse.ArgumentParser:
         prog="threadmill", description="Turn chat exports into tables of messages, signals, topics and predictions."
     )
     add = parser.add_argument
-    add("command", choices=[*commands.COMMANDS, "restart"])
+    add("command", choices=[*commands.COMMANDS, "restart", "maintain"])
     add("--out", dest="output", required=True, help="output folder")
     add("--in", dest="input", help="what to ingest; leave out to work from what the output folder holds")
     add("--in-kind", dest="input_kind", choices=CHOICES["input_kind"], help="files (default), Parquet or JSON Lines")
     add("--format", dest="input_format", choices=CHOICES["input_format"], help="parser for all files (default: auto)")
+    add("--split-bytes", type=int, help="bytes of a large export file that one task reads (default: 16 MiB)")
     add("--messages", help="Parquet table of ingested messages to work from")
     add("--rules", help="YAML rule file, or Parquet rule table (default: the built-in rules)")
     add("--rule-pack", help="which pack of a rule table to use")
@@ -57,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--chunk-chars", type=int, help="size of the chunks sent to the model (default: 6000)")
     add("--concurrent-calls", type=int, help="model calls that each task has in flight (default: 1)")
     add("--call-timeout", type=float, help="seconds to wait for the model (default: 60)")
+    add("--wave-calls", type=int, help="model calls after which the replies are stored (default: by cluster size)")
+    add("--calls", help="Parquet log of model calls to extract from, instead of calling a model")
     add("--clusters", type=int, help="number of topics (default: 3)")
     add("--export", dest="export_format", choices=CHOICES["export_format"], help="export format (default: both)")
     add("--reports", choices=CHOICES["reports"], help="Markdown files (default), only a table of lines, or none")

@@ -33,6 +33,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._new_path(self / name)))
 
+    def measure(self, name: str) -> tuple[int, int]:
+        """The bytes in a subfolder that Spark wrote, and the number of its data files."""
+        parts = self._fs.globStatus(self._new_path(self / f"{name}/part-*"))
+        return self._fs.getContentSummary(self._new_path(self / name)).getLength(), len(parts)
+
+    def move(self, name: str, target: str) -> None:
+        """Give an entry a new path on the same file system, where nothing may be yet."""
+        place = self._new_path(target)
+        self._fs.mkdirs(place.getParent())
+        if self._fs.exists(place) or not self._fs.rename(self._new_path(self / name), place):
+            raise OSError(f"{self / name} cannot be moved to {target}.")
+
     def read_text(self, name: str = "") -> str:
         stream = self._fs.open(self._new_path(self / name))
         try:

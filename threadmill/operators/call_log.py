@@ -39,8 +39,14 @@ def chunk_answers(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
 
 def logged_receipts(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
     """A receipt for every chunk that has a good call. Prompts are hashed first, so the join moves no text."""
-    hashed = chunks.select(*CHUNK_KEY, sha256(prompt_for(F.col("chunk_text"))).alias("prompt_hash"))
-    return replies.receipts(chunk_answers(hashed, call_log))
+    return replies.receipts(chunk_answers(_with_prompt_hashes(chunks), call_log))
+
+
+def logged_replies(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
+    """Every chunk's deciding call, in the form in which the library stores the calls that it makes itself."""
+    failure = F.when(~replies.is_good(), F.col("outcome")).alias("failure")
+    answers = chunk_answers(_with_prompt_hashes(chunks), call_log)
+    return answers.select(*CHUNK_KEY, "call_id", "model", "prompt_hash", "response", failure)
 
 
 def pending_chunks(chunks: DataFrame, call_log: DataFrame) -> DataFrame:
@@ -93,6 +99,10 @@ def rule_agreement(answers: DataFrame, rule_events: DataFrame) -> DataFrame:
     return tallies.select(F.inline("tallies"))
 
 
+def _with_prompt_hashes(chunks: DataFrame) -> DataFrame:
+    return chunks.select(*CHUNK_KEY, sha256(prompt_for(F.col("chunk_text"))).alias("prompt_hash"))
+
+
 def _check(call_log: DataFrame) -> DataFrame:
     status = F.col("http_status")
     failure = F.when(status.isNull(), "unreachable").when(status != 200, "refused")

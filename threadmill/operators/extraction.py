@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill.functions import strict_json as js
 from threadmill.functions.expressions import constant, row_id
@@ -23,6 +24,10 @@ FINDING = ("kind", "signal_name", "signal_value", "matched_text", "confidence")
 ORIGIN = (*SIGNAL_ORDER, "chunk_index", "item_pos")
 SIGNAL_COLUMNS = (*MESSAGE_IDENTITY, *FINDING, "extractor", *SIGNAL_ORDER)
 
+_MESSAGE_DETAILS = (
+    "message_id string, created_at timestamp, source_file string, conversation_pos bigint, order_index bigint,"
+    " rule_pos bigint, span_start bigint, span_end bigint"
+)
 _RULE_DETAILS = (
     "array<struct<rule_pos bigint, rule_id string, kind string, signal_name string, signal_value string,"
     " var_type string, entities string, confidence double>>"
@@ -41,6 +46,12 @@ def rule_signals(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def chunk_signals(items: DataFrame) -> DataFrame:
+    """The items of a model's replies with every column of a signal. They come from no one message or rule."""
+    unknown = StructType.fromDDL(_MESSAGE_DETAILS)
+    return items.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown})
+
+
 def matching_rules(content: Column, rules: Sequence[Rule]) -> Column:
     """The rules that match a text, as an array, for operators that keep one row per message."""
     details = _rule_details(rules)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from threadmill.functions.text import sha256
 from threadmill.operators.chunking import CHUNK_KEY
@@ -24,8 +26,9 @@ Model = Callable[[str, str], str]
 DEFAULT_MODEL_NAME = "qwen2.5:7b"
 CALL_TIMEOUT_SECONDS = 60.0
 # Tasks are sized by calls and not by bytes: a call takes seconds, and a lost task repeats all of its calls.
-CALLS_PER_TASK = 500
+CALLS_PER_THREAD = 100
 _MAX_TASKS = 1_000_000
+_ANSWER = pa.schema(dict.fromkeys(["response", "failure", "error"], pa.string()))
 REPLY_SCHEMA = (
     "conversation_id string, chunk_index bigint, model string, prompt_hash string,"
     " response string, failure string, error string"
@@ -59,43 +62,60 @@ def prompt_for(chunk_text: Column) -> Column:
     return F.concat(F.lit(INSTRUCTION), chunk_text)
 
 
-def ask_model(
-    chunks: DataFrame,
-    model: Model,
-    model_name: str = DEFAULT_MODEL_NAME,
-    timeout_seconds: float = CALL_TIMEOUT_SECONDS,
-    concurrent_calls: int = 1,
-) -> DataFrame:
-    """One call per chunk, without retries, giving a ``response`` or else a ``failure`` and its ``error``.
-
-    Every action on the result calls the model again, so store it before anything else reads it. Each task has
-    ``concurrent_calls`` in flight at once; above 1, ``model`` must be thread-safe.
-    """
-    answer_type = pa.schema([(name, pa.string()) for name in ("response", "failure", "error")])
+@dataclass(frozen=True)
+class Caller:
+    """How to call a model. Each task has ``concurrent_calls`` in flight; above 1, ``model`` must be thread-safe."""
 
-    def answer(prompt: str) -> dict[str, str]:
+    model: Model
+    model_name: str = DEFAULT_MODEL_NAME
+    timeout_seconds: float = CALL_TIMEOUT_SECONDS
+    concurrent_calls: int = 1
+
+    @property
+    def calls_per_task(self) -> int:
+        return CALLS_PER_THREAD * self.concurrent_calls
+
+    def ask(self, chunks: DataFrame, calls: int) -> DataFrame:
+        """One call for each of so many stored chunks, giving a ``response`` or else a ``failure`` and its ``error``.
+
+        There are no retries, and every column but ``chunk_text`` is kept. Every action on the result calls the model
+        again, so store it before anything else reads it.
+        """
+
+        def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(self.concurrent_calls) as pool:
+                for batch in batches:
+                    prompts, known = batch["prompt"].to_pylist(), batch.drop_columns("prompt")
+                    answers = pa.RecordBatch.from_pylist(list(pool.map(self._answer, prompts)), _ANSWER)
+                    yield pa.record_batch(known.columns + answers.columns, known.column_names + answers.column_names)
+
+        prompt, cores = prompt_for(F.col("chunk_text")), chunks.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(min(cores, calls), calls // self.calls_per_task, 1), _MAX_TASKS)
+        asked = {"model": F.lit(self.model_name), "prompt_hash": sha256(prompt), "prompt": prompt}
+        requests = chunks.repartition(tasks).withColumns(asked).drop("chunk_text")
+        schema = StructType([*requests.drop("prompt").schema.toNullable(), *from_arrow_schema(_ANSWER)])
+        return requests.mapInArrow(answer_batches, schema)
+
+    def _answer(self, prompt: str) -> dict[str, str]:
         try:
-            response = _call_within(timeout_seconds, model, model_name, prompt)
+            response = _call_within(self.timeout_seconds, self.model, self.model_name, prompt)
         except Exception as error:
             return {"failure": "unreachable", "error": ascii(error)}
         if not isinstance(response, str) or not response:
             return {"failure": "empty", "error": "The model replied with no text."}
         return {"response": response.encode(errors="replace")}
 
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(concurrent_calls) as pool:
-            for batch in batches:
-                answers = pa.RecordBatch.from_pylist(list(pool.map(answer, batch["prompt"].to_pylist())), answer_type)
-                known = batch.drop_columns("prompt")
-                yield pa.record_batch(known.columns + answers.columns, known.column_names + answers.column_names)
 
-    prompt = prompt_for(F.col("chunk_text"))
+def ask_model(
+    chunks: DataFrame,
+    model: Model,
+    model_name: str = DEFAULT_MODEL_NAME,
+    timeout_seconds: float = CALL_TIMEOUT_SECONDS,
+    concurrent_calls: int = 1,
+) -> DataFrame:
+    """:meth:`Caller.ask` for all chunks at once. A long job wants ``plans.model_calls.send_in_waves`` instead."""
     stored = materialize(chunks.select(*CHUNK_KEY, "chunk_text"))
-    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, stored.count() // CALLS_PER_TASK)
-    requests = stored.repartition(min(tasks, _MAX_TASKS), *CHUNK_KEY).select(
-        *CHUNK_KEY, F.lit(model_name).alias("model"), sha256(prompt).alias("prompt_hash"), prompt.alias("prompt")
-    )
-    return requests.mapInArrow(answer_batches, REPLY_SCHEMA)
+    return Caller(model, model_name, timeout_seconds, concurrent_calls).ask(stored, stored.count())
 
 
 def _call_within(seconds: float, function: Callable, *arguments):

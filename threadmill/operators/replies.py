@@ -118,16 +118,24 @@ def signals_with_fallback(answers: DataFrame, messages: DataFrame, rules: Sequen
 
     ``answers`` holds one checked call per chunk and is read twice.
     """
-    troubled = answers.where(~is_good()).select("conversation_id").distinct()
-    falling_back = salted_join(messages, troubled, "conversation_id", salt_by=MESSAGE_ORDER, how="left_semi")
-    return rule_signals(falling_back, rules).unionByName(reply_signals(answers), allowMissingColumns=True)
+    falling_back = rule_signals(_of_failed_conversations(messages, answers), rules)
+    return falling_back.unionByName(reply_signals(answers), allowMissingColumns=True)
+
+
+def without_needless_fallback(stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """Stored events or variables, less the rules' rows of the conversations that are now fully answered.
+
+    ``answers`` holds a new checked call for every chunk that had failed.
+    """
+    by_model = F.col("extractor") == "llm"
+    return stored.where(by_model).unionByName(_of_failed_conversations(stored.where(~by_model), answers))
 
 
-def receipts(answers: DataFrame) -> DataFrame:
+def receipts(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each good answer, which model gave it and the hashes of prompt and reply. The texts are not repeated."""
     call_id = F.col("call_id") if "call_id" in answers.columns else F.lit(None).cast("bigint").alias("call_id")
     response_hash = sha256(F.col("response")).alias("response_hash")
-    return answers.where(is_good()).select(*CHUNK_KEY, call_id, "model", "prompt_hash", response_hash)
+    return answers.where(is_good()).select(*CHUNK_KEY, call_id, "model", "prompt_hash", response_hash, *keep)
 
 
 def call_errors(checked: DataFrame) -> DataFrame:
@@ -142,6 +150,11 @@ def call_errors(checked: DataFrame) -> DataFrame:
     )
 
 
+def _of_failed_conversations(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    troubled = answers.where(~is_good()).select("conversation_id").distinct()
+    return salted_join(rows, troubled, "conversation_id", salt_by=MESSAGE_ORDER, how="left_semi")
+
+
 def _is_event(item: Column) -> Column:
     known_type = js.as_string(item["event_type"]).isin(*EVENT_TYPES)
     return known_type & js.is_string(item["label"]) & js.is_string(item["event_text"])

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.schemas import EVENTS, MESSAGES, VARIABLES, Table
+
+_TEXT_COLUMNS = {MESSAGES: "content", EVENTS: "event_text", VARIABLES: "var_source_text"}
+
 
 def conversation_summary(messages: DataFrame, events: DataFrame, variables: DataFrame) -> DataFrame:
     """The numbers of messages, events and variables of every conversation that has messages.
@@ -41,3 +46,25 @@ def conversation_overview(
         )
     )
     return conversation_summary(messages, events, variables).join(results, "conversation_id", "left")
+
+
+def table_extents(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table and conversation, the number of rows and, where rows have them, their text's length and time span."""
+
+    def measured(table: Table) -> DataFrame:
+        chars, time = F.lit(None).cast("int"), F.lit(None).cast("timestamp")
+        if table in _TEXT_COLUMNS:
+            chars, time = F.length(_TEXT_COLUMNS[table]), F.col("created_at")
+        name = F.lit(table.name).alias("table_name")
+        return tables[table].select(name, "conversation_id", chars.alias("chars"), time.alias("created_at"))
+
+    return (
+        reduce(DataFrame.union, map(measured, tables))
+        .groupBy("table_name", "conversation_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("chars").alias("text_chars"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from threadmill.functions.times import parse_time
 from threadmill.schemas import TABLES, Field, Table
 
 REJECTED_ROW_SCHEMA = "row_id bigint, table_name string, bad_fields string, payload string"
+WIDE_INTEGER_SCHEMA = (
+    "row_id bigint, table_name string, conversation_id string, field string, value string, payload string"
+)
 WHOLE_ROW = "*"
 
 
@@ -48,24 +52,31 @@ def check_staged_rows(staged: DataFrame, tables: dict[str, Table] = TABLES) -> D
 
 
 def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
-    """The valid rows offered to ``table``, with its column types and their ``row_id``. See :func:`clamped_rows`."""
+    """The valid rows offered to ``table``, with its column types and their ``row_id``. See :func:`wide_integers`."""
     valid = checked.where((F.col("table_name") == table.name) & F.col("is_valid"))
     return valid.select("row_id", *(_typed(F.col("values")[f.name], f).alias(f.name) for f in table.fields))
 
 
-def clamped_rows(checked: DataFrame) -> DataFrame:
-    """The valid rows with an integer beyond 64 bits, which is stored as the nearest one that is not."""
+def wide_integers(checked: DataFrame) -> DataFrame:
+    """A row for each integer beyond 64 bits in a valid row, with its ``value`` as it was written and the ``payload``.
 
-    def too_large(value: Column) -> Column:
-        return js.numeral(value).isNotNull() & js.numeral(value).try_cast("decimal(38,0)").try_cast("bigint").isNull()
+    The typed row holds the nearest integer that fits. ``field`` is a name such as ``order_index`` or ``span.start``.
+    """
 
-    is_clamped = F.lit(False)
-    for table in TABLES.values():
-        for field in (field for field in table.fields if field.kind in ("integer", "offsets")):
-            value = F.col("values")[field.name]
-            integers = F.array(value) if field.kind == "integer" else F.map_values(js.members(value))
-            is_clamped |= (F.col("table_name") == table.name) & F.exists(integers, too_large)
-    return checked.where(F.col("is_valid") & is_clamped)
+    def integers(table: Table, field: Field) -> Column:
+        value = F.col("values")[field.name]
+        named = F.create_map(F.lit(field.name), value)
+        if field.kind == "offsets":
+            named = F.transform_keys(js.members(value), lambda key, _: F.concat(F.lit(f"{field.name}."), key))
+        return F.when(F.col("table_name") == table.name, F.map_entries(named))
+
+    fields = [(table, f) for table in TABLES.values() for f in table.fields if f.kind in ("integer", "offsets")]
+    listed = F.flatten(F.array_compact(F.array(*starmap(integers, fields))))
+    found = checked.where("is_valid").select("*", F.inline(listed).alias("field", "value"))
+    numeral, owner = js.numeral(F.col("value")), js.as_string(F.col("values.conversation_id"))
+    return found.where(numeral.isNotNull() & _fitted(numeral).isNull()).select(
+        "row_id", "table_name", owner.alias("conversation_id"), "field", numeral.alias("value"), "payload"
+    )
 
 
 def valid_staged_rows(staged: DataFrame, table: Table) -> DataFrame:
@@ -147,11 +158,16 @@ def _typed(value: Column, field: Field) -> Column:
 
 
 def _is_whole(value: Column) -> Column:
-    return js.numeral(value).cast("double") % 1 == 0
+    number = js.numeral(value).cast("double")
+    return (number % 1 == 0) | (F.abs(number) == float("inf"))
 
 
 def _as_integer(value: Column) -> Column:
     """Validity has no range check, so an integer too large to store becomes the nearest one that is not."""
     numeral = js.numeral(value)
     nearest = F.when(numeral.startswith("-"), -(2**63)).when(numeral.isNotNull(), 2**63 - 1)
-    return F.coalesce(numeral.try_cast("decimal(38,0)").try_cast("bigint"), nearest)
+    return F.coalesce(_fitted(numeral), nearest)
+
+
+def _fitted(numeral: Column) -> Column:
+    return numeral.try_cast("decimal(38,0)").try_cast("bigint")

@@ -28,6 +28,7 @@ COMMANDS = {
     "run": (("ingest",), ("extract", "cluster", "predict", "report", "manifest")),
     "update": ((), ("ingest", "extract", "cluster", "predict", "report", "manifest")),
     "backfill": ((), ("backfill",)),
+    "resume": ((), ("resume",)),
 }
 
 
@@ -43,9 +44,14 @@ def start(
     Every stage covers the whole output folder. After an ingest, only messages that have not been extracted yet are;
     without one, extraction starts afresh. Clusters, predictions, exports and reports replace the earlier ones.
 
-    With a ``model``, extraction asks it and uses the rules only where it fails. Nothing is written unless every table
-    that the stages need either exists with the right schema or is about to be made.
+    With a ``model``, extraction asks it and uses the rules only where it fails; ``resume`` asks again about just those
+    chunks. Nothing is written unless every table that the stages need either exists with the right schema or is about
+    to be made.
     """
+    if command == "resume" and model is None:
+        raise MissingInputError("There is no model to send the unanswered chunks to.")
+    if options.calls and model is not None:
+        raise ValueError("Give either a model or a log of its calls, not both.")
     preparation, own = COMMANDS[command]
     run = Run.create(spark, options, (*preparation, *own) if options.input else own, model)
     if "ingest" in own and not options.input:
@@ -71,11 +77,12 @@ def restart(
     model: Model | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> Run:
-    """Finish the latest run with its recorded options. Finished steps are not repeated."""
+    """Finish the latest run with its recorded options. Finished steps and stored model calls are not repeated."""
     run = Run.load(Store(spark, output))
     if run is None:
         raise MissingInputError(f"There is no run to restart in {output}.")
-    if run.uses_model and model is None and not run.store.replies.has(run.run_id):
+    asks_model = run.uses_model and not run.options.calls and {"extract", "resume"} & set(run.stages)
+    if asks_model and model is None and not run.is_done("replies"):
         raise ValueError("This run still has to call its language model; pass the model again.")
     run.model = model
     return _finish(run, on_step)

@@ -15,7 +15,8 @@ from threadmill.operators.normalize import normalize_conversations
 from threadmill.operators.skew import salted_join
 from threadmill.schemas import MESSAGES
 from threadmill.scratch import materialize, scratch_scope
-from threadmill.sinks.keyed import KeyedTable, batch_name
+from threadmill.sinks.batches import batch_name
+from threadmill.sinks.keyed import KeyedTable
 from threadmill.sinks.store import Store
 from threadmill.sources import feed
 
@@ -62,7 +63,7 @@ def mirror_snapshots(store: Store, batch_no: int, lines: DataFrame) -> None:
 def _upsert_newer(table: KeyedTable, batch_no: int, messages: DataFrame, version: Sequence[str]) -> None:
     """Store each key's rows of its highest ``version``, unless the table has that version or a higher one.
 
-    Winners are found from keys and versions alone, and only in the buckets of the batch's conversations.
+    Winners are found from keys and versions alone, and only among the batch's conversations.
     """
     arrived, columns = materialize(messages), [*table.key, *version]
     stored = table.read(near=arrived).select(*columns, F.lit(True).alias("is_stored"))

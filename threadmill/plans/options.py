@@ -10,6 +10,7 @@ from threadmill.operators.inference import CALL_TIMEOUT_SECONDS, DEFAULT_MODEL_N
 from threadmill.operators.topics import DEFAULT_CLUSTERS
 from threadmill.sinks.store import EXPORT_FORMATS
 from threadmill.sources.files import INPUT_FORMATS
+from threadmill.sources.large_exports import SPLIT_BYTES
 
 CHOICES = {
     "input_kind": ("files", "archive", "lines"),
@@ -17,7 +18,7 @@ CHOICES = {
     "export_format": tuple(EXPORT_FORMATS),
     "reports": ("files", "table", "none"),
 }
-PATH_OPTIONS = ("output", "input", "messages", "rules", "labels", "stop_words")
+PATH_OPTIONS = ("output", "input", "messages", "rules", "labels", "stop_words", "calls")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class RunOptions:
         input_kind: ``files`` (a folder tree or one file), ``archive`` (a Parquet table of files) or ``lines``
             (JSON Lines).
         input_format: ``auto`` picks each file's parser by its suffix; ``export`` and ``text`` force one.
+        split_bytes: A larger export file is read by a task for every so many bytes, to the same result.
         messages: A Parquet table of ingested messages to work from, where it lies, instead of an input.
         rules: A YAML rule file, or with ``rule_pack`` a Parquet rule table. The default is the built-in rules.
         labels: A JSON or Parquet labels file. The default is ``labels.json`` in or beside the input, if there is one.
@@ -38,6 +40,8 @@ class RunOptions:
         chunk_chars: The size of the chunks sent to that model; 0 sends whole conversations.
         concurrent_calls: How many calls to the model each task has in flight.
         call_timeout: The seconds after which a call counts as failed.
+        wave_calls: After how many calls the replies are stored. The default gives every core two tasks.
+        calls: A Parquet log of model calls that were made elsewhere, to extract from instead of calling a model.
         clusters: The number of topics.
         export_format: ``parquet``, ``json``, ``both`` or ``none``.
         reports: ``files`` (Markdown files and a table of their lines), ``table`` (only the table) or ``none``.
@@ -57,6 +61,9 @@ class RunOptions:
     chunk_chars: int = DEFAULT_CHUNK_CHARS
     concurrent_calls: int = 1
     call_timeout: float = CALL_TIMEOUT_SECONDS
+    wave_calls: int | None = None
+    calls: str | None = None
+    split_bytes: int = SPLIT_BYTES
     clusters: int = DEFAULT_CLUSTERS
     export_format: str = "both"
     reports: str = "files"
@@ -72,5 +79,6 @@ class RunOptions:
             raise ValueError(f"Spark would read the output folder {self.output!r} back as a glob pattern.")
         if self.input and self.messages:
             raise ValueError("Give either an input to ingest or stored messages, not both.")
-        if min(self.clusters, self.concurrent_calls, self.call_timeout) <= 0:
-            raise ValueError("The numbers of clusters and concurrent calls and the call timeout must be positive.")
+        for name in ("clusters", "concurrent_calls", "call_timeout", "wave_calls", "split_bytes"):
+            if (value := getattr(self, name)) is not None and value <= 0:
+                raise ValueError(f"{name} must be positive.")

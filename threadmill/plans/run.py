@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 # What the names of the batches of events and variables that a streaming job wrote begin with.
 STREAMED_SIGNALS = "extract-"
 
-_RECORDED = ("stages", "earlier", "outside_messages", "labels_path", "uses_model", "covers", "replaces")
+_RECORDED = ("stages", "earlier", "outside_messages", "labels_path", "uses_model", "covers", "replaces", "continues")
 _RUNS = "meta/runs"
 _RECORD = "record.json"
 _RULES = "rules.yaml"
@@ -44,8 +44,9 @@ class Run:
 
     ``earlier`` lists each table's batches from before the run; the path of ``outside_messages`` counts as one more
     batch of messages. ``covers`` are the message batches that this run's events and variables come from, and
-    ``replaces`` the batches of each table that its own one stands in for. ``on_step`` is called with the name of each
-    step once that step is safely stored, possibly from several threads.
+    ``replaces`` the batches of each table that its own one stands in for. ``continues`` are the earlier runs whose
+    model answers it keeps. ``on_step`` is called with the name of each step once that step is safely stored, possibly
+    from several threads.
     """
 
     store: Store
@@ -58,6 +59,7 @@ class Run:
     uses_model: bool
     covers: list[str] = field(default_factory=list)
     replaces: dict[str, list[str]] = field(default_factory=dict)
+    continues: list[str] = field(default_factory=list)
     model: Model | None = None
     on_step: Callable[[str], None] | None = field(default=None, repr=False)
 
@@ -76,7 +78,11 @@ class Run:
         earlier[MESSAGES.name] += [outside] if outside else []
 
         run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
-        run = cls(store, run_id, options, list(stages), earlier, outside, labels_path, model is not None, model=model)
+        uses_model = model is not None or options.calls is not None
+        run = cls(store, run_id, options, list(stages), earlier, outside, labels_path, uses_model, model=model)
+        if "resume" in stages:
+            run._take_over_model_extractions(before)
+            return run
         run.covers = earlier[MESSAGES.name] + [run_id] * ("ingest" in stages)
         run.replaces = {name: list(run.producers(table)) for name, table in TABLES.items() if table is not MESSAGES}
         # A new delivery is all that has to be extracted, if it is known which messages have been.
@@ -123,9 +129,12 @@ class Run:
     def models_folder(self) -> str:
         return self.store.folder / f"models/{self.run_id}"
 
+    def is_done(self, step: str) -> bool:
+        return self.notes.exists(f"{step}.done")
+
     def step(self, name: str, work: Callable[[], None]) -> None:
         """Do ``work`` unless an earlier attempt at this run finished it."""
-        if self.notes.exists(f"{name}.done"):
+        if self.is_done(name):
             return
         logger.info("Run %s: %s", self.run_id, name)
         work()
@@ -195,3 +204,15 @@ class Run:
 
     def messages_for_parsing(self, batches: Sequence[str] | None = None) -> DataFrame:
         return spread(self.read(MESSAGES, batches))
+
+    def _take_over_model_extractions(self, latest: Run | None) -> None:
+        """Stand in for every run whose events and variables came from a language model and are still current."""
+        if latest and latest.uses_model and {"extract", "resume"} & set(latest.stages):
+            if not latest.is_done(VARIABLES.name):
+                raise MissingInputError(f"Run {latest.run_id} has stopped midway; restart it to keep its replies.")
+        extracted = {batch: run for batch, run in self.producers(EVENTS).items() if run and run.uses_model}
+        if not extracted or not set(extracted) <= set(self.earlier[VARIABLES.name]):
+            raise MissingInputError(f"There is no whole extraction by a language model in {self.options.output}.")
+        self.covers = [batch for run in extracted.values() for batch in run.covers]
+        self.replaces = {table.name: list(extracted) for table in (EVENTS, VARIABLES)}
+        self.continues = [run_id for run in extracted.values() for run_id in (*run.continues, run.run_id)]

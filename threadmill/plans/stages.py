@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cache, partial, reduce
 from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmill.concurrency import background, together
 from threadmill.filesystem import Folder
-from threadmill.operators import extraction, replies, reports, topics
-from threadmill.operators.chunking import chunk_conversations
+from threadmill.operators import call_log, extraction, replies, reports, topics
+from threadmill.operators.chunking import CHUNK_KEY, chunk_conversations
 from threadmill.operators.features import features_from_signals
-from threadmill.operators.inference import ask_model
+from threadmill.operators.inference import Caller
 from threadmill.operators.normalize import normalize_conversations
 from threadmill.operators.predictors import Predictors, training_set
 from threadmill.operators.tfidf import Corpus
 from threadmill.operators.topic_model import TopicModel
+from threadmill.plans.model_calls import send_in_waves, waves_of
 from threadmill.plans.run import MissingInputError, Run
 from threadmill.schemas import CLUSTERS, EVENTS, MESSAGES, PREDICTIONS, VARIABLES, Table
 from threadmill.scratch import materialize
 from threadmill.sinks.manifest import write_manifest
 from threadmill.sinks.reports import write_reports
-from threadmill.sources import exports, feed, files
+from threadmill.sources import exports, feed, files, large_exports
 from threadmill.sources.labels import read_labels
 from threadmill.sources.rules import Rule, of_kind
 from threadmill.sources.stop_words import read_stop_words
+from threadmill.sources.tables import INPUT_SCHEMAS, spread
+
+logger = logging.getLogger(__name__)
 
 
 def ingest(run: Run) -> None:
@@ -39,8 +45,11 @@ def ingest(run: Run) -> None:
     def examined() -> DataFrame:
         if is_feed:
             return materialize(feed.examine_lines(feed.read_json_lines(run.spark, options.input)))
-        read = files.read_archive if options.input_kind == "archive" else files.read_tree
-        return materialize(exports.examine_files(read(run.spark, options.input), options.input_format))
+        if options.input_kind == "archive":
+            archive = files.read_archive(run.spark, options.input)
+            return materialize(exports.examine_files(archive, options.input_format))
+        listing = files.list_tree(run.spark, options.input)
+        return large_exports.examine_tree(listing, options.input_format, options.split_bytes)
 
     def log_faults() -> None:
         if is_feed:
@@ -59,7 +68,7 @@ def ingest(run: Run) -> None:
 def extract(run: Run) -> None:
     """Find events and variables, with the run's model if it has one and otherwise with rules."""
     if run.uses_model:
-        _consult_model(run)
+        _consult_model(run, partial(_chunks, run))
 
     @cache
     def signals() -> DataFrame:
@@ -72,6 +81,32 @@ def extract(run: Run) -> None:
     run.append(VARIABLES, lambda: extraction.to_variables(signals()))
 
 
+def resume(run: Run) -> None:
+    """Send the chunks that earlier extractions left unanswered, and withdraw the rules where the model now suffices."""
+
+    def pending() -> DataFrame:
+        earlier = (Run.load(run.store, run_id) for run_id in run.continues)
+        chunks = reduce(DataFrame.union, [_chunks(other) for other in earlier if "extract" in other.stages])
+        return chunks.join(run.store.receipts.read(run.continues), [*CHUNK_KEY, "extraction"], "left_anti")
+
+    _consult_model(run, pending)
+
+    @cache
+    def answers() -> DataFrame:
+        return materialize(_answers(run).drop("response"))
+
+    def updated(table: Table, of_signals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        kept = replies.without_needless_fallback(run.read(table, run.replaces[table.name]), answers())
+        added = of_signals(extraction.chunk_signals(replies.reply_signals(answers())))
+        return kept.unionByName(added, allowMissingColumns=True)
+
+    if run.store.receipts.read([run.run_id]).isEmpty():
+        run.step(VARIABLES.name, lambda: logger.info("No chunk was newly answered, so the tables stay as they are."))
+        return
+    run.append(EVENTS, partial(updated, EVENTS, extraction.to_stored_events))
+    run.append(VARIABLES, partial(updated, VARIABLES, extraction.to_variables))
+
+
 def backfill(run: Run) -> None:
     """Bring the variables of all messages up to date with changed rules, running only the rules that changed."""
     producers = [producer for producer in run.producers(VARIABLES).values() if producer]
@@ -150,23 +185,34 @@ def manifest(run: Run) -> None:
     run.step("manifest", write)
 
 
-def _consult_model(run: Run) -> None:
+def _chunks(run: Run) -> DataFrame:
+    """The chunks that a run extracts from. Each delivery is cut by itself, so ``extraction`` is part of their key."""
+    chunks = chunk_conversations(run.read(MESSAGES, run.covers), run.options.chunk_chars)
+    return chunks.withColumn("extraction", F.lit(run.run_id))
+
+
+def _consult_model(run: Run, chunks: Callable[[], DataFrame]) -> None:
     """Replies are stored before anything reads them, so each chunk is sent once for all outputs and restarts."""
     store, options = run.store, run.options
 
-    def store_replies() -> None:
-        chunks = chunk_conversations(run.read(MESSAGES, run.covers), options.chunk_chars)
-        asked = ask_model(chunks, run.model, options.model_name, options.call_timeout, options.concurrent_calls)
-        store.replies.append(run.run_id, asked)
+    def call() -> None:
+        caller = Caller(run.model, options.model_name, options.call_timeout, options.concurrent_calls)
+        on_wave = run.on_step and (lambda number: run.on_step(f"replies-{number}"))
+        send_in_waves(store.replies, run.run_id, chunks(), caller, options.wave_calls, on_wave)
+
+    def look_up() -> None:
+        log = spread(run.spark.read.schema(INPUT_SCHEMAS["model_calls"]).parquet(options.calls))
+        logged = call_log.logged_replies(chunks(), log).withColumn("extraction", F.lit(run.run_id))
+        store.replies.append(f"{run.run_id}-log", logged)
 
-    run.step("replies", store_replies)
+    run.step("replies", look_up if options.calls else call)
     answers = _answers(run)
-    run.step("receipts", lambda: store.receipts.append(run.run_id, replies.receipts(answers)))
+    run.step("receipts", lambda: store.receipts.append(run.run_id, replies.receipts(answers, keep=["extraction"])))
     run.step("model_errors", lambda: store.errors.append(f"{run.run_id}-model", replies.call_errors(answers)))
 
 
 def _answers(run: Run) -> DataFrame:
-    return replies.check_replies(run.store.replies.read([run.run_id]))
+    return replies.check_replies(run.store.replies.read(waves_of(run.store.replies, run.run_id)))
 
 
 @dataclass(frozen=True)
@@ -180,6 +226,7 @@ class Stage:
 STAGES = {
     "ingest": Stage(ingest, writes=(MESSAGES,)),
     "extract": Stage(extract, reads=(MESSAGES,), writes=(EVENTS, VARIABLES)),
+    "resume": Stage(resume, reads=(MESSAGES,), writes=(EVENTS, VARIABLES)),
     "backfill": Stage(backfill, reads=(MESSAGES, VARIABLES), writes=(VARIABLES,)),
     "cluster": Stage(cluster, reads=(MESSAGES,), writes=(CLUSTERS,)),
     "predict": Stage(predict, reads=(MESSAGES, EVENTS, VARIABLES), writes=(PREDICTIONS,)),

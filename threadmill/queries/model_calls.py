@@ -42,7 +42,7 @@ def receipts(spark: SparkSession, folder: str) -> DataFrame:
     """A stored audit receipt for each answered chunk."""
     table = Store.temporary(spark).receipts
     table.append("log", call_log.logged_receipts(chunks(spark, folder), _log(spark, folder)))
-    return table.read()
+    return table.read().drop("extraction")
 
 
 def signals_with_fallback(spark: SparkSession, folder: str) -> DataFrame:

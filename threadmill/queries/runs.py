@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from threadmill.operators.extraction import to_signals
 from threadmill.operators.normalize import MESSAGE_COLUMNS
 from threadmill.operators.reports import CLUSTERS_PATH, conversation_path, reported_counts
-from threadmill.operators.summary import conversation_overview
+from threadmill.operators.summary import conversation_overview, table_extents
 from threadmill.plans import commands
+from threadmill.plans.maintenance import maintain
 from threadmill.plans.options import RunOptions
 from threadmill.plans.run import Run
 from threadmill.schemas import CLUSTERS, EVENTS, MESSAGES, PREDICTIONS, TABLES, VARIABLES
 from threadmill.scratch import materialize, scratch_folder
 from threadmill.sinks.reports import read_markdown, report_file
+from threadmill.sinks.store import Store
 from threadmill.sources.tables import ACTIVE_PACK, InputTables
 
 
@@ -106,5 +108,11 @@ def run_and_update(spark: SparkSession, options: RunOptions, later_input: str) -
     )
 
 
+def maintained_extents(spark: SparkSession, output: str) -> DataFrame:
+    """Maintain a store, and return each conversation's rows, text and time span from a plain read of its tables."""
+    maintain(spark, output)
+    return table_extents({table: Store(spark, output).read_files(table) for table in TABLES.values()})
+
+
 def _overview(run: Run) -> DataFrame:
     return conversation_overview(**{name: run.read(table) for name, table in TABLES.items()})

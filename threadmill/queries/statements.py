@@ -1,7 +1,7 @@
 """DuckDB statements of what some queries return, kept in the ``.sql`` files of this package.
 
 They are plain definitions over the input tables, for readers and for tests; Spark never runs them. A file builds on
-others by naming them in a ``-- uses:`` line.
+others by naming them in a ``-- uses:`` line, as ``table=file`` where one is to stand in for a table.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ def statement(name: str, package: str = __package__) -> str:
 
 
 def _with_prerequisites(name: str, package: str) -> dict[str, str]:
-    text = resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    earlier = {}
+    table, _, name = name.rpartition("=")
+    files = (resources.files(place).joinpath(f"{name}.sql") for place in (package, __package__))
+    text, earlier = next(file for file in files if file.is_file()).read_text(encoding="utf-8"), {}
     for used_name in " ".join(re.findall(r"^-- uses: (.*)", text, re.MULTILINE)).split():
         earlier |= _with_prerequisites(used_name, package)
-    return {**earlier, name: text}
+    return {**earlier, table or name: text}

@@ -6,6 +6,7 @@ SELECT
     kind,
     if(kind = 'event', event_type, var_name) AS signal_name,
     if(kind = 'event', coalesce(label, event_type), var_value) AS signal_value,
+    coalesce(confidence, 0.6) AS confidence,
     unnest(range(len(patterns))) AS pattern_pos,
     unnest(patterns) AS pattern
 FROM extraction_rules

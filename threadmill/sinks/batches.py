@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.filesystem import Folder
 
 # JSON that loses nothing: nulls are spelled out and times are ISO 8601 in UTC, to the microsecond.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+FILE_BYTES = 256 << 20
+# The column of every Parquet file that names the batch which a row came in.
+ORIGIN = "origin_batch"
+
+_MERGED = "merged-"
 
 _parse_schema = cache(StructType.fromDDL)
 
@@ -19,29 +27,39 @@ _parse_schema = cache(StructType.fromDDL)
 class BatchTable:
     """A folder with one partition ``batch=<name>`` per write. A batch counts once Spark has marked it ``_SUCCESS``.
 
-    A batch can replace earlier ones. Readers then skip those, and their folders are left for a retention job.
+    A batch can replace earlier ones, which readers then skip. :meth:`compact` gives many batches one partition as their
+    *home*. Each can still be read, replaced or found to be written by its own name.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.spark, self.schema, self.file_format = spark, _parse_schema(schema), file_format
         self.folder = Folder(spark, path)
         self._options = JSON_OPTIONS if file_format == "json" else {}
+        self._stored_schema = _parse_schema(f"{schema}, {ORIGIN} string")
 
-    def path_of(self, batch: str) -> str:
-        return self.folder / f"batch={batch}"
+    def path_of(self, home: str) -> str:
+        return self.folder / f"batch={home}"
 
     def has(self, batch: str) -> bool:
-        return self.folder.exists(f"batch={batch}/_SUCCESS")
+        return self._is_written(batch) or batch in self._settled()
 
     def batches(self) -> list[str]:
         """The batches that make up the table, in order of name."""
-        written = {name.removeprefix("batch=") for name in self.folder.names() if name.startswith("batch=")}
-        return sorted(filter(self.has, written - self.replaced()))
-
-    def replaced(self) -> set[str]:
-        """The batches that no reader needs any more."""
-        successors = filter(self.has, self.folder.names("_replaces"))
-        return {batch for successor in successors for batch in self.folder.read_text(f"_replaces/{successor}").split()}
+        return sorted(self.homes())
+
+    def homes(self) -> dict[str, str]:
+        """The partition of each batch that has not been replaced."""
+        settled = self._settled()
+        successors = filter(self._is_written, set(self.folder.names("_replaces")) - set(settled))
+        replaced = {batch for name in successors for batch in self.folder.read_text(f"_replaces/{name}").split()}
+        recent = {name for name in self._partitions() if not name.startswith(_MERGED)} - set(settled) - replaced
+        homes = settled | {batch: batch for batch in filter(self._is_written, recent)}
+        return {batch: home for batch, home in homes.items() if home and batch not in replaced}
+
+    def stale_homes(self) -> set[str]:
+        """The partitions that hold replaced rows beside current ones."""
+        homes = self.homes()
+        return {home for batch, home in self._settled().items() if batch not in homes} & set(homes.values())
 
     def append(
         self, batch: str, rows: DataFrame, replaces: Sequence[str] = (), options: Mapping[str, str] | None = None
@@ -51,13 +69,75 @@ class BatchTable:
             return
         if replaces:
             self.folder.write_text(f"_replaces/{batch}", "\n".join(replaces))
+        rows = rows.to(self.schema).withColumns({ORIGIN: F.lit(batch)} if self.file_format == "parquet" else {})
         # All that can be overwritten here is what an interrupted attempt at this same batch left behind.
-        writer = rows.to(self.schema).write.mode("overwrite").options(**self._options, **(options or {}))
+        writer = rows.write.mode("overwrite").options(**self._options, **(options or {}))
         writer.format(self.file_format).save(self.path_of(batch))
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the given batches. A table that was never written is empty."""
-        paths = [self.path_of(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return self.spark.range(0).select().limit(0).to(self.schema)
-        return self.spark.read.schema(self.schema).options(**self._options).format(self.file_format).load(paths)
+        return self._scan(self.batches() if batches is None else batches).drop(ORIGIN)
+
+    def compact(
+        self, order: Sequence[str], file_bytes: int = FILE_BYTES, options: Mapping[str, str] | None = None
+    ) -> None:
+        """Rewrite the Parquet partitions of small files or replaced rows as one, in ranges of ``order``.
+
+        Partitions of large files stay, so the cost follows what has changed. Nothing counts until all is written.
+        """
+        homes, stale = self.homes(), self.stale_homes()
+        sizes = {home: self.folder.measure(f"batch={home}") for home in set(homes.values())}
+        chosen = stale | {home for home, (size, files) in sizes.items() if 4 * size < files * file_bytes}
+        wanted = -(-sum(sizes[home][0] for home in chosen) // file_bytes)
+        if not stale and sum(sizes[home][1] for home in chosen) <= wanted:
+            return
+        merged = _MERGED + uuid.uuid4().hex
+        moving = {batch: merged for batch, home in homes.items() if home in chosen}
+        own_partition = F.regexp_extract(F.input_file_name(), r"/batch=([^/]*)/[^/]*\z", 1)
+        rows = self._scan(moving).withColumn(ORIGIN, F.coalesce(ORIGIN, own_partition))
+        # A hash of the whole row lets one conversation fill any number of files.
+        tie_break = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith("map")))
+        laid_out = rows.repartitionByRange(wanted, *order, tie_break).sortWithinPartitions(*order)
+        laid_out.write.options(**(options or {})).parquet(self.path_of(merged))
+        self._settle(homes | moving)
+
+    def unused_partitions(self) -> list[str]:
+        """The folders that hold no current row. The table remembers their batches, so they can be taken away."""
+        self._settle(homes := self.homes())
+        return [f"batch={name}" for name in sorted(set(self._partitions()) - set(homes.values()))]
+
+    def _scan(self, batches: Iterable[str]) -> DataFrame:
+        settled, batches = self._settled(), set(batches)
+        homes = {settled.get(batch, batch) for batch in batches}
+        if None in homes:
+            raise FileNotFoundError(f"Some of the batches {sorted(batches)} have left {self.folder.path}.")
+        if not homes:
+            return self.spark.range(0).select().limit(0).to(self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).options(**self._options).format(self.file_format)
+        rows = reader.load(sorted(map(self.path_of, homes)))
+        others = [batch for batch, home in settled.items() if home in homes and batch not in batches]
+        return rows.where(F.col(ORIGIN).isNull() | ~F.col(ORIGIN).isin(others)) if others else rows
+
+    def _partitions(self) -> list[str]:
+        return [name.removeprefix("batch=") for name in self.folder.names() if name.startswith("batch=")]
+
+    def _is_written(self, batch: str) -> bool:
+        return self.folder.exists(f"batch={batch}/_SUCCESS")
+
+    def _settled(self) -> dict[str, str | None]:
+        """The home of every batch up to the last compaction, or None for one that had been replaced."""
+        versions = self.folder.names("_homes")
+        return json.loads(self.folder.read_text(f"_homes/{versions[-1]}")) if versions else {}
+
+    def _settle(self, homes: Mapping[str, str]) -> None:
+        before = self._settled()
+        recent = {name for name in self._partitions() if not name.startswith(_MERGED)} - set(before)
+        if (after := dict.fromkeys([*before, *filter(self._is_written, recent)]) | dict(homes)) != before:
+            draft, version = f"_homes-{uuid.uuid4().hex}", len(self.folder.names("_homes"))
+            self.folder.write_text(draft, json.dumps(after, indent=0, sort_keys=True))
+            self.folder.move(draft, self.folder / f"_homes/{batch_name(version)}")
+
+
+def batch_name(batch_no: int) -> str:
+    """A name that sorts as the number does."""
+    return f"{batch_no:012d}"

@@ -1,43 +1,32 @@
-"""Upserts and deletes by key on plain Parquet."""
+"""Upserts and deletes by key, as appended batches of changes."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.filesystem import Folder
-from threadmill.functions.expressions import constant_rows
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
+from threadmill.sinks.batches import BatchTable, batch_name
 
 
 class KeyedTable:
     """A table in which each numbered batch replaces all rows of the keys that it mentions.
 
-    Rows are partitioned into buckets by the hash of the first key column; there are as many as the session had shuffle
-    partitions at the first write. A batch adds a layer to each bucket that it touches, and reading keeps each key's
-    rows from its latest layer. A bucket with ``max_layers`` folds its newest ones together, but never one that is much
-    larger than those after it. Nothing is rewritten in place, so an interrupted write changes nothing.
+    A batch is simply appended, and reading keeps each key's rows from its latest one. Every ``fold_after`` batches the
+    changes are written again as one batch, together with the base once they have outgrown it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_layers: int = 8):
-        self.spark, self.folder, self.key, self.max_layers = spark, Folder(spark, path), list(key), max_layers
-        self._nothing = constant_rows(spark, [], f"{schema}, batch_no bigint, is_deleted boolean").limit(0)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 16):
+        self.key, self.fold_after = list(key), fold_after
+        self.changes = BatchTable(spark, path, f"{schema}, batch_no bigint, is_deleted boolean")
         # Salting by text would keep readers from pruning it.
-        self._salt_by = [name for name, kind in self._nothing.dtypes if kind != "string" or name in key]
+        self._salt_by = [f.name for f in self.changes.schema if f.dataType.typeName() != "string" or f.name in key]
 
     def has(self, batch_no: int) -> bool:
-        return self.folder.exists(f"batch={batch_name(batch_no)}/_COMMITTED")
-
-    def layers(self) -> list[dict[str, int]]:
-        """For each bucket, its live folders with their row counts, oldest first. No reader needs any other folder."""
-        for batch in reversed(self.folder.names()):
-            if self.folder.exists(f"{batch}/_COMMITTED"):
-                return json.loads(self.folder.read_text(f"{batch}/_layers.json"))
-        return [{} for _ in range(int(self.spark.conf.get("spark.sql.shuffle.partitions")))]
+        return self.changes.has(batch_name(batch_no))
 
     def upsert(self, batch_no: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows``. Keys that are only in ``clear`` are deleted.
@@ -46,59 +35,33 @@ class KeyedTable:
         """
         if self.has(batch_no):
             return
-        batch, buckets, folded = f"batch={batch_name(batch_no)}", self.layers(), []
-        if (latest := max(self.folder.names(), default=batch)) > batch:
-            raise ValueError(f"Batch {batch_no} comes after {latest} in {self.folder.path}.")
-        changes = rows.withColumn("is_deleted", F.lit(False))
+        batch, earlier, folded = batch_name(batch_no), self.changes.batches(), []
+        if earlier and earlier[-1] > batch:
+            raise ValueError(f"Batch {batch_no} comes after {int(earlier[-1])} in {self.changes.folder.path}.")
+        rows = rows.withColumn("is_deleted", F.lit(False))
         if clear is not None:
-            deletions = clear.select(*self.key, F.lit(True).alias("is_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        changes = materialize(changes.withColumn("batch_no", F.lit(batch_no)).to(self._nothing.schema))
-        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(len(buckets)))
-        sizes = dict(changes.groupBy(bucket).count().collect())
-        for number, size in sizes.items():
-            layers = buckets[number]
-            is_full = len(layers) >= self.max_layers
-            while is_full and layers and (len(layers) >= self.max_layers or [*layers.values()][-1] <= 2 * size):
-                path, count = layers.popitem()
-                folded, size = [*folded, path], size + count
-        if folded:
-            hides_nothing = F.col("is_deleted") & bucket.isin([number for number in sizes if not buckets[number]])
-            changes = materialize(self._newest(self._scan(folded).unionByName(changes)).where(~hides_nothing))
-            sizes = dict(changes.groupBy(bucket).count().collect())
-        for number, size in sizes.items():
-            buckets[number][f"{batch}/bucket={number}"] = size
-        # All that can be overwritten here is what an interrupted attempt at this same batch left behind.
-        written = changes.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        written.write.mode("overwrite").partitionBy("bucket").parquet(self.folder / batch)
-        self.folder.write_text(f"{batch}/_layers.json", json.dumps(buckets))
-        self.folder.write_text(f"{batch}/_COMMITTED", "")
+            rows = rows.unionByName(clear.select(*self.key, F.lit(True).alias("is_deleted")), allowMissingColumns=True)
+        rows = rows.withColumn("batch_no", F.lit(batch_no)).to(self.changes.schema)
+        if len(earlier) >= self.fold_after:
+            base, *later = (self.changes.folder.measure(f"batch={name}")[0] for name in earlier)
+            folded = earlier if sum(later) >= base or not later else earlier[1:]
+            rows = self.changes.read(folded).unionByName(materialize(rows))
+            rows = self._newest(rows, rows).where(~F.col("is_deleted") | F.lit(folded != earlier))
+        self.changes.append(batch, rows, replaces=folded)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those whose first key column has a value in ``near``, from just their buckets."""
-        buckets, first = self.layers(), self.key[0]
-        if near is not None:
-            touched = near.select(F.pmod(F.xxhash64(first), F.lit(len(buckets)))).distinct().collect()
-            buckets = [buckets[number] for (number,) in touched]
-        rows = stored = self._scan([path for layers in buckets for path in layers])
-        if near is not None and any(buckets):
-            rows = salted_join(stored, near.select(first).distinct(), first, self._salt_by, "left_semi")
-        if later := [path for layers in buckets for path in [*layers][1:]]:
-            rows = self._newest(rows, self._scan(later))
-        return rows.where(~F.col("is_deleted")).select(stored.columns[:-2])
-
-    def _scan(self, layers: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._nothing.schema)
-        return reader.parquet(*(self.folder / path for path in layers)) if layers else self._nothing
-
-    def _newest(self, rows: DataFrame, later: DataFrame | None = None) -> DataFrame:
-        """The ``rows`` that no row of ``later``, by default of the same ones, replaces."""
+        """All rows, or only those whose first key column has a value in ``near``."""
+        batches, first = self.changes.batches(), self.key[0]
+        rows = self.changes.read(batches)
+        if near is not None and batches:
+            rows = salted_join(rows, near.select(first).distinct(), first, self._salt_by, "left_semi")
+        if batches[1:]:
+            rows = self._newest(rows, self.changes.read(batches[1:]))
+        return rows.where(~F.col("is_deleted")).select(self.changes.schema.names[:-2])
+
+    def _newest(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        """The ``rows`` that no row of ``later`` replaces."""
         key = F.struct(*self.key).alias("whole_key")
-        latest = (later or rows).groupBy(key).agg(F.max("batch_no").alias("latest"))
+        latest = later.groupBy(key).agg(F.max("batch_no").alias("latest"))
         joined = salted_join(rows.select("*", key), latest, "whole_key", self._salt_by, "left")
         return joined.where(F.col("batch_no") >= F.coalesce("latest", "batch_no")).select(rows.columns)
-
-
-def batch_name(batch_no: int) -> str:
-    """A name that sorts as the number does."""
-    return f"{batch_no:012d}"

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.concurrency import background
-from threadmill.filesystem import Folder
+from threadmill.concurrency import background, together
+from threadmill.filesystem import Folder, TemporaryFolder
 from threadmill.operators import validation
 from threadmill.operators.inference import REPLY_SCHEMA
 from threadmill.operators.replies import RECEIPT_SCHEMA
 from threadmill.operators.sketches import REACH_SUMMARY_SCHEMA
+from threadmill.operators.summary import table_extents
 from threadmill.schemas import EVENTS, MESSAGES, TABLES, VARIABLES, Table
 from threadmill.scratch import materialize, scratch_folder
-from threadmill.sinks.batches import JSON_OPTIONS, BatchTable
+from threadmill.sinks.batches import FILE_BYTES, JSON_OPTIONS, BatchTable
 from threadmill.sinks.keyed import KeyedTable
 from threadmill.sources.exports import DIAGNOSTIC_SCHEMA
 from threadmill.sources.feed import REJECTED_LINE_SCHEMA
@@ -65,11 +67,13 @@ class Store:
 
     @property
     def replies(self) -> BatchTable:
-        return BatchTable(self.spark, self.folder / "tables/replies", REPLY_SCHEMA)
+        """What a model made of each chunk. ``extraction`` is the run that cut the chunk, here and in the receipts."""
+        schema = f"{REPLY_SCHEMA}, call_id bigint, extraction string"
+        return BatchTable(self.spark, self.folder / "tables/replies", schema)
 
     @property
     def receipts(self) -> BatchTable:
-        return BatchTable(self.spark, self.folder / "tables/receipts", RECEIPT_SCHEMA)
+        return BatchTable(self.spark, self.folder / "tables/receipts", f"{RECEIPT_SCHEMA}, extraction string")
 
     @property
     def reach_summaries(self) -> BatchTable:
@@ -83,6 +87,11 @@ class Store:
     def rejected_rows(self) -> BatchTable:
         return BatchTable(self.spark, self.folder / "quarantine/rows", validation.REJECTED_ROW_SCHEMA)
 
+    @property
+    def wide_integers(self) -> BatchTable:
+        """The exact values of admitted integers that their table's 64 bits cannot hold."""
+        return BatchTable(self.spark, self.folder / "tables/wide_integers", validation.WIDE_INTEGER_SCHEMA)
+
     def append(self, table: Table, batch: str, rows: DataFrame, replaces: Sequence[str] = ()) -> None:
         """Validate ``rows`` and add them to ``table``, laid out for :meth:`lookup`.
 
@@ -91,6 +100,16 @@ class Store:
         laid_out = validation.conform(rows, table).sortWithinPartitions(*table.lookup)
         self.table(table).append(batch, laid_out, replaces, _LOOKUP_OPTIONS)
 
+    def compact(self, table: Table, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite a table's small files and replaced rows, each new file with a range of conversations."""
+        self.table(table).compact(table.lookup, file_bytes, _LOOKUP_OPTIONS)
+
+    def retire(self, name: str) -> str:
+        """Move a superseded entry of the store below ``retired``, where it is kept, and return its new path."""
+        target = self.folder / f"retired/{datetime.now(UTC):%Y-%m-%d}/{name}-{uuid.uuid4().hex[:8]}"
+        self.folder.move(name, target)
+        return target
+
     def admit(self, batch: str, staged: DataFrame) -> DataFrame:
         """Store the valid rows among those that outside tools offer, quarantine the rest and return the verdicts."""
         checked = materialize(validation.check_staged_rows(staged).sortWithinPartitions("table_name"))
@@ -98,14 +117,20 @@ class Store:
             start(partial(self.rejected_rows.append, batch, validation.rejected_rows(checked)))
             for table in TABLES.values():
                 start(partial(self.append, table, batch, validation.accepted_rows(checked, table)))
-            clamped, example = validation.clamped_rows(checked).agg(F.count("*"), F.min("row_id")).first()
-        if clamped:
-            logger.warning("Clamped integers beyond 64 bits in %d rows, such as row %d.", clamped, example)
+            self.wide_integers.append(batch, validation.wide_integers(checked))
+        _warn_of_wide(self.wide_integers.read([batch]), self.wide_integers.folder.path)
         return checked.select("row_id", "table_name", "is_valid", "bad_fields")
 
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()
 
+    def read_files(self, table: Table) -> DataFrame:
+        """All of a table's files, as any other tool reads them. After maintenance these are its current rows."""
+        folder = self.table(table).folder
+        if not folder.exists():
+            return self.read(table)
+        return self.spark.read.schema(table.ddl).parquet(folder.path).drop("batch")
+
     def lookup(
         self,
         table: Table,
@@ -131,19 +156,7 @@ class Store:
 
     def conversation_extents(self) -> DataFrame:
         """How many messages, events and variables are stored for each conversation, and the time that they span."""
-        timed = (
-            self.read(table).select(F.lit(table.name).alias("table_name"), "conversation_id", "created_at")
-            for table in (MESSAGES, EVENTS, VARIABLES)
-        )
-        return (
-            reduce(DataFrame.union, timed)
-            .groupBy("table_name", "conversation_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("created_at").alias("first_at"),
-                F.max("created_at").alias("last_at"),
-            )
-        )
+        return table_extents({table: self.read(table) for table in (MESSAGES, EVENTS, VARIABLES)}).drop("text_chars")
 
     def register(self, database: str) -> None:
         """Make the five tables, as they are now, queryable as ``<database>.<table>`` through the session's catalog."""
@@ -155,23 +168,53 @@ class Store:
                 " USING parquet PARTITIONED BY (batch) LOCATION {path}",
                 path=stored.folder.path,
             )
-            for batch in stored.replaced():
+            if stored.stale_homes():
+                self.compact(table)
+            known = {row[0].removeprefix("batch=") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            for batch in known - (homes := set(stored.homes().values())):
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (batch = {{batch}})", batch=batch)
-            for batch in stored.batches():
+            for batch in homes - known:
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (batch = {{batch}})", batch=batch)
 
     def export_path(self, table: Table, file_format: str) -> str:
         return self.folder / f"exports/{table.export_name}.{file_format}"
 
     def export(self, table: Table, rows: DataFrame, export_format: str) -> None:
-        """Replace the table's export with ``rows``, as Parquet, as JSON Lines or as both."""
+        """Replace the table's export with ``rows``, as Parquet, as JSON Lines or as both.
+
+        The last export stays in place until the new one is whole, so a failure leaves it readable. It is then retired.
+        """
+        self._publish(table.export_name, rows, export_format)
+
+    def export_offered(self, checked: DataFrame, export_format: str) -> None:
+        """Export the valid ones of stored, ``checked`` rows with their ``row_id``, and their ``wide_integers``."""
         with background(self.spark) as start:
-            for file_format in EXPORT_FORMATS[export_format]:
-                writer = rows.write.mode("overwrite").options(**JSON_OPTIONS).format(file_format)
-                start(partial(writer.save, self.export_path(table, file_format)))
+            for table in TABLES.values():
+                start(partial(self.export, table, validation.accepted_rows(checked, table), export_format))
+            self._publish("wide_integers", wide := materialize(validation.wide_integers(checked)), export_format)
+        _warn_of_wide(wide, self.folder / "exports/wide_integers.*")
 
     def read_export(self, table: Table, file_format: str) -> DataFrame:
         path = self.export_path(table, file_format)
         if file_format == "json":
             return self.spark.read.schema(table.ddl).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
         return self.spark.read.parquet(path)
+
+    def _publish(self, name: str, rows: DataFrame, export_format: str) -> None:
+        def publish(file_format: str) -> None:
+            place, draft = f"exports/{name}.{file_format}", TemporaryFolder(self.spark, self.folder.path, "_draft")
+            try:
+                rows.write.options(**JSON_OPTIONS).format(file_format).save(draft / name)
+                if self.folder.exists(place):
+                    self.retire(place)
+                draft.move(name, self.folder / place)
+            finally:
+                draft.release()
+
+        together(self.spark, [partial(publish, file_format) for file_format in EXPORT_FORMATS[export_format]])
+
+
+def _warn_of_wide(wide: DataFrame, place: str) -> None:
+    rows, example = wide.agg(F.count_distinct("row_id"), F.min("row_id")).first()
+    if rows:
+        logger.warning("Clamped integers beyond 64 bits in %d rows, such as row %d; see %s.", rows, example, place)

@@ -31,10 +31,12 @@ from threadmill.plans.feeds import mirror_snapshots
 from threadmill.plans.run import STREAMED_SIGNALS
 from threadmill.schemas import EVENTS, MESSAGES, SIGNAL_ORDER, VARIABLES
 from threadmill.scratch import materialize, scratch_scope
-from threadmill.sinks.keyed import KeyedTable, batch_name
+from threadmill.sinks.batches import batch_name
+from threadmill.sinks.keyed import KeyedTable
 from threadmill.sinks.store import Store
 from threadmill.sources import exports
-from threadmill.sources.files import list_tree, read_listed
+from threadmill.sources.files import list_tree
+from threadmill.sources.large_exports import examine_tree
 from threadmill.sources.rules import Rule, of_kind
 
 _UNSETTLED_SCHEMA = (
@@ -50,7 +52,7 @@ def ingest_exports(
 
     def load(batch: DataFrame, batch_no: int) -> None:
         fresh = batch.dropDuplicates(["path"]).join(_claim_paths(store, batch, batch_no), "path", "left_semi")
-        _ingest(store, f"ingest-{batch_name(batch_no)}", fresh, input_format)
+        _ingest(store, f"ingest-{batch_name(batch_no)}", materialize(exports.examine_files(fresh, input_format)))
 
     return _start(files, store, "ingest_exports", load, interval)
 
@@ -64,7 +66,7 @@ def ingest_folder(folder: str, store: Store, input_format: str = "auto", interva
     def load(_: DataFrame, batch_no: int) -> None:
         listing = list_tree(store.spark, folder)
         if not (fresh := _claim_paths(store, listing.files, batch_no)).isEmpty():
-            _ingest(store, f"ingest-{batch_name(batch_no)}", read_listed(replace(listing, files=fresh)), input_format)
+            _ingest(store, f"ingest-{batch_name(batch_no)}", examine_tree(replace(listing, files=fresh), input_format))
 
     ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return _start(ticks, store, "ingest_exports", load, interval)
@@ -171,8 +173,7 @@ def _claim_paths(store: Store, files: DataFrame, batch_no: int) -> DataFrame:
     return fresh
 
 
-def _ingest(store: Store, name: str, files: DataFrame, input_format: str) -> None:
-    examined = materialize(exports.examine_files(files, input_format))
+def _ingest(store: Store, name: str, examined: DataFrame) -> None:
     with background(store.spark) as start:
         start(lambda: store.append(MESSAGES, name, normalize_conversations(exports.file_conversations(examined))))
         start(lambda: store.errors.append(name, exports.failed_files(examined)))
