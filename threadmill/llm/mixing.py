@@ -28,8 +28,8 @@ MAX_SOURCES = 100_000
 
 # Documents of one source and length are ranked in up to 2 ** _SLICE_BITS slices, however many of them there are.
 _SLICE_BITS = 12
-# How many tokens are left to the knapsack. It gets more only if it cannot meet the budget exactly.
-_RESERVES = (1 << 12, 1 << 16, 1 << 20)
+# How many tokens are left to the knapsack at first, and by what factor that grows while it misses the budget.
+_FIRST_RESERVE, _RESERVE_GROWTH = 1 << 12, 4
 _QUOTAS = "source string, size long, source_size long, target double, epochs long, extra long"
 
 
@@ -51,7 +51,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
     """``doc_id, source, size, source_size, target, copies`` for each row of ``doc_id, source``.
 
     ``size`` is a document's length in tokens, by default the words of its whole ``text``; null or less than 0 counts as
-    0. The sum of ``size * copies`` over a source is the nearest to its ``target`` that was found. Null is a source of
+    0. The sum of ``size * copies`` over a source is as near to its rounded ``target`` as it can be. Null is a source of
     its own. Empty documents are repeated with their source and never drawn. Repeated rows and null ids count as
     separate documents, and the same rows give the same result in any order and partitioning. Other columns are ignored,
     and an empty table gives no rows.
@@ -85,19 +85,19 @@ def source_targets(sizes: Mapping[Source, int], mixture: Mixture) -> dict[Source
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """How many of the ``counts`` documents of each positive length to take, so that they add up nearest to ``budget``.
 
-    All but a reserve is spent on the same share of every length, which keeps the source's distribution of lengths and
-    bounds the knapsack whatever the budget. Up to the largest reserve, the result is the best possible.
+    All but a reserve is spent on the same share of every length, which keeps the source's distribution of lengths. The
+    reserve grows until the knapsack meets the budget exactly or has all of it, so the result is the best possible.
     """
     order = np.random.default_rng(seed).permutation(len(lengths))
     unit = max(math.gcd(*lengths.tolist()), 1)
     lengths, counts, budget = lengths[order] // unit, counts[order], round(Fraction(budget, unit))
-    attempts = []
-    for reserve in _RESERVES:
+    attempts, reserve = [], _FIRST_RESERVE
+    while True:
         taken = _same_share(lengths, counts, max(budget - reserve, 0))
         attempts.append(taken + _bounded_knapsack(lengths, counts - taken, budget - int(lengths @ taken)))
         if lengths @ attempts[-1] == budget or reserve >= budget:
-            break
-    return min(attempts, key=lambda taken: abs(lengths @ taken - budget))[order.argsort()]
+            return min(attempts, key=lambda taken: abs(lengths @ taken - budget))[order.argsort()]
+        reserve *= _RESERVE_GROWTH
 
 
 def _same_share(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -111,25 +111,40 @@ def _same_share(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 
 def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Dynamic programming over reachable sums. Documents of one length enter in bundles of 1, 2, 4 and so on."""
-    capacity = budget + min(budget, lengths.max(initial=0))
-    reachable = np.arange(capacity + 1) == 0
-    last_bundle, bundles = np.zeros(capacity + 1, np.int32), []
-    for place, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
-        left, bundle = min(count, capacity // length), 1
-        while left and not reachable[budget]:
-            step = bundle * length
-            new_sums = np.flatnonzero(reachable[:-step] > reachable[step:]) + step
-            reachable[new_sums], last_bundle[new_sums] = True, len(bundles)
-            bundles.append((place, bundle))
-            left, bundle = left - bundle, min(2 * bundle, left - bundle)
-
-    sums = np.flatnonzero(reachable)
-    total, taken = sums[np.abs(sums - budget).argmin()], np.zeros_like(counts)
-    while total:
-        place, bundle = bundles[last_bundle[total]]
-        taken[place] += bundle
-        total -= bundle * lengths[place]
+    """Dynamic programming over reachable sums, with the documents of a length in bundles of powers of two.
+
+    The largest bundles come first, and sums count in units of the current bundle size. Those that the smaller bundles
+    cannot bring near the budget are forgotten, so the table follows the sum of the distinct lengths and not the budget.
+    """
+    longest = int(lengths.max(initial=0))
+    capacity = budget + min(budget, longest)
+    left, bundles = np.minimum(counts, capacity // lengths), []
+    unspent = int(lengths @ left)
+    while left.any():
+        bundles.append(np.minimum(2 - left % 2, left))
+        left = (left - bundles[-1]) // 2
+
+    sums, tables = np.zeros(1, np.int64), []
+    for level in reversed(range(len(bundles))):
+        lowest, added = 2 * int(sums[0]), int(lengths @ bundles[level])
+        reachable = np.zeros(min(2 * int(sums[-1]) + added, capacity >> level) - lowest + 1, np.bool_)
+        reachable[2 * sums - lowest], last_place = True, np.full(len(reachable), -1, np.int32)
+        for place in np.repeat(np.arange(len(lengths)), bundles[level]):
+            new_sums = np.flatnonzero(reachable[: -lengths[place]] > reachable[lengths[place] :]) + lengths[place]
+            reachable[new_sums], last_place[new_sums] = True, place
+            if not level and reachable[budget - lowest :][:1].any() and budget >= lowest:
+                break
+        unspent -= added << level
+        sums = np.flatnonzero(reachable) + lowest
+        sums = sums[sums >= (budget - longest - unspent) >> level]
+        tables.append((lowest, last_place))
+
+    total, taken = int(sums[np.abs(sums - budget).argmin()]), np.zeros_like(counts)
+    for level, (lowest, last_place) in enumerate(reversed(tables)):
+        while (place := last_place[total - lowest]) >= 0:
+            taken[place] += 1 << level
+            total -= lengths[place]
+        total //= 2
     return taken
 
 
