@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 from threadmill.llm import chat_template
-from threadmill.llm.chat_formatting import audit_formatting, format_conversations, locate_turns
+from threadmill.llm.chat_formatting import audit_formatting, format_conversations, locate_turns, looks_back
 
 HOSTILE = st.lists(st.sampled_from([*chat_template.CONTROL_STRINGS, "<", "[", "\\", "s>", "INST]", "a1", "😀"]))
 TURNS = st.lists(
@@ -41,6 +41,7 @@ def audit_of(conv_id, turns):
         "turns_sha256": sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
         "loss_chars": len(loss),
         "loss_sha256": sha256(loss.encode()).hexdigest(),
+        "formatted_chars": len(chat_template.render([{"role": role, "content": text} for role, text in turns])),
         "rewrites_history": False,
     }
 
@@ -89,7 +90,7 @@ def test_a_huge_conversation_is_formatted_in_parts_and_loses_nothing(spark):
     formatted = format_conversations(table(spark, [*reversed(rows), (2, 0, "user", "hi")]), max_turns=16)
     assert sorted(len(row["turns"]) for row in rows_of(formatted)) == [1, 8] + [16] * 187
     expected = [audit_of(1, turns), audit_of(2, [("user", "hi")])]
-    assert_rows(audit_formatting(formatted), expected, ignore=["formatted_chars"])
+    assert_rows(audit_formatting(formatted), expected)
 
 
 def formatted_parts(spark, turns, template, **settings):
@@ -117,6 +118,37 @@ def test_the_parts_of_a_bulky_conversation_make_one_rendering(spark):
     assert len(parts) == 2 and "".join(part["text"] for part in parts) == chat_template.render(turns)
 
 
+def test_tied_turns_have_one_order_wherever_the_parts_are_cut(spark):
+    texts = [*"fbdcea", *("g" * 100 + ending for ending in "xyz"), "a"]
+    rows = table(spark, [(1, 7, "assistant", text) for text in texts])
+    [whole] = rows_of(format_conversations(rows))
+    assert masked(whole)[:7] == list("aabcdef")
+    for max_turns in (1, 4):
+        parts = rows_of(format_conversations(rows, max_turns=max_turns).orderBy("part"))
+        assert "".join(part["text"] for part in parts) == whole["text"]
+
+
+def strict(turns):
+    assert [turn["role"] for turn in turns] == [turn["role"] for turn in alternating(*turns)]
+    return "Chat: " + "\n".join(turn["content"] for turn in turns)
+
+
+@pytest.mark.parametrize("template", [chat_template.render, strict])
+def test_any_template_that_does_not_look_back_is_split_and_takes_linear_time(spark, template):
+    rendered, turns = [], alternating(*map(str, range(20_000)))
+
+    def wrapped(turns):
+        rendered.append(len(turns))
+        return template(turns)
+
+    located = locate_turns(turns, wrapped, ["assistant"])
+    assert located["text"] == template(turns) and masked(located) == list(map(str, range(1, 20_000, 2)))
+    assert sum(rendered) < 25 * len(turns) and not looks_back(wrapped) and looks_back(numbering)
+    parts = formatted_parts(spark, turns[:100], template, max_turns=11)
+    assert "".join(part["text"] for part in parts) == template(turns[:100])
+    assert [answer for part in parts for answer in masked(part)] == masked(located)[:50]
+
+
 def test_a_late_rewrite_is_detected(spark):
     def template(turns):
         return "|".join(turn["content"] for turn in turns[-150:])
@@ -133,5 +165,5 @@ def test_awkward_rows(spark):
     rows += [(1, 0, None, None), (None, 0, "assistant", "twice"), (None, 0, "assistant", "twice")]
     first = [("", ""), ("assistant", long), ("user", "a"), ("user", "b"), ("user", "last")]
     expected = [audit_of(1, first), audit_of(None, [("assistant", "twice")] * 2)]
-    assert_rows(audit_formatting(format_conversations(table(spark, rows))), expected, ignore=["formatted_chars"])
+    assert_rows(audit_formatting(format_conversations(table(spark, rows))), expected)
     assert audit_formatting(format_conversations(table(spark, []))).count() == 0

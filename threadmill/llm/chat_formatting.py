@@ -9,7 +9,7 @@ if some output does not begin with the one before, as when it drops the reasonin
 import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import accumulate, cycle, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,8 +25,10 @@ Template = Callable[[Sequence[Turn]], str]
 
 PART_BYTES = 4 << 20
 
-# What a turn counts beside its role and text. Each is rendered again for every later one, however short it is.
+# What a turn counts beside its role and text, which bounds the turns of a part.
 _TURN_BYTES = 1024
+_WINDOW_TURNS = 8
+_TIE_CHARS = 64
 # Stand-in contents that differ in their first and in their last character.
 _PROBES = "a1", "b2"
 _SPANS = ("start", "end", "content_start", "content_end")
@@ -58,58 +60,93 @@ def format_conversations(
     ``turns`` is what :func:`locate_turns` finds, and the loss mask is the content of those that are ``in_loss``. A
     conversation is one row, unless it has more than ``PART_BYTES`` or, if that is given instead, ``max_turns``. Then it
     comes in parts with ascending numbers from 0. Their texts concatenate to the one rendering of the conversation, and
-    ranges count from the start of their part. One whose history is rewritten cannot be divided and stays one row.
+    ranges count from the start of their part.
 
-    Any template but the built-in one may look at all earlier turns, so one task renders the whole conversation with it.
-    The built-in one renders each turn by itself, so its parts are shared among tasks.
+    If :func:`looks_back` finds that the template needs only the turn before, parts overlap by that turn and are shared
+    among tasks. A part in which it rewrites history all the same says so, and stands alone with the overlap in its
+    text. With any other template one task renders the whole conversation, which stays one row if it is rewritten.
 
-    Rows are ordered by ``turn``, null last, and ties within a part by role and text. Repeated rows are all formatted. A
-    null role or text is an empty one, and rows with a null ``conv_id`` make one conversation. Other columns are
-    ignored, and an empty table gives no rows.
+    Rows are ordered by ``turn``, null last. Ties go by the first 64 characters of role and text and then by a hash of
+    both, wherever parts are cut. Repeated rows are all formatted, and texts of any length are whole. A null role or
+    text is an empty one, and rows with a null ``conv_id`` make one conversation. Other columns are ignored, and an
+    empty table gives no rows.
     """
     role, content = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content")
-    place = [F.isnull("turn").cast("int").alias("unnumbered"), F.coalesce("turn", F.lit(0)).alias("turn")]
-    rows = turns.select("conv_id", *place, role, content, F.xxhash64(role, content).alias("tie"))
+    order = {
+        "unnumbered": F.isnull("turn").cast("int"),
+        "turn": F.coalesce("turn", F.lit(0)),
+        "role_start": F.left(role, F.lit(_TIE_CHARS)),
+        "content_start": F.left(content, F.lit(_TIE_CHARS)),
+        "tie": F.xxhash64(role, content),
+    }
+    rows = turns.select("conv_id", role, content, *(value.alias(name) for name, value in order.items()))
     size = F.lit(1) if max_turns else F.octet_length("role") + F.octet_length("content") + _TURN_BYTES
-    together = ["conv_id", "part"] if template is chat_template.render else ["conv_id"]
+    part, next_part = (F.floor((F.col("before") + ahead) / (max_turns or PART_BYTES)) for ahead in (0, size))
+    tasks = F.lit([0]) if looks_back(template) else F.array_distinct(F.array(part, next_part))
 
     def gathered(groups: OrderedGroups) -> DataFrame:
-        turn = F.struct("part", "unnumbered", "turn", F.struct("role", "content").alias("it"))
-        part = F.floor(F.col("before") / (max_turns or PART_BYTES))
-        numbered = groups.scan(sum_before={"before": size}).withColumn("part", part)
-        return numbered.groupBy(*together).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        turn = F.struct(part.alias("part"), *order, F.struct("role", "content").alias("it")).alias("turn")
+        dealt = groups.scan(sum_before={"before": size}).select("conv_id", turn, tasks.alias("tasks"))
+        dealt = dealt.withColumn("first_part", F.explode("tasks"))
+        return dealt.groupBy("conv_id", "first_part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+
+    def parts_of(turns: list[Turn], numbers: list[int], first_part: int) -> list[dict]:
+        previous = turns.pop(0) if first_part else None
+        return _parts(locate_turns(turns, template, loss_roles, previous), numbers[-len(turns) :]) if turns else []
+
+    def locate(conversations: pa.Array, numbers: pa.Array, first_parts: pa.Array) -> pa.Array:
+        listed = (turns.as_py() for turns in conversations)
+        return pa.array(map(parts_of, listed, numbers.to_pylist(), first_parts.to_pylist()), _PARTS)
+
+    light, heavy = OrderedGroups(rows, ["conv_id"], list(order)).light_and_heavy()
+    parts = F.arrow_udf(locate, from_arrow_type(_PARTS)).asNondeterministic()("turns.it", "turns.part", "first_part")
+    located = gathered(light).union(gathered(heavy)).select("conv_id", parts.alias("parts"))
+    return located.select("conv_id", F.inline("parts"))
+
+
+def looks_back(template: Template) -> bool:
+    """Whether a turn's rendering depends on more than the turn before it, in a stand-in conversation of two parts.
+
+    A template that refuses the stand-in counts as looking back.
+    """
+    half, roles = PART_BYTES // _TURN_BYTES, cycle(["user", "assistant"])
+    turns = [{"role": next(roles), "content": str(number).ljust(_TURN_BYTES, "x")} for number in range(2 * half)]
 
-    def locate(conversations: pa.Array, numbers: pa.Array) -> pa.Array:
-        located = (locate_turns(turns.as_py(), template, loss_roles) for turns in conversations)
-        return pa.array(map(_parts, located, numbers.to_pylist()), _PARTS)
+    def in_two(cut: int) -> str:
+        context = _context(turns[cut - 1])
+        return template(turns[:cut]) + template(context + turns[cut:]).removeprefix(template(context))
 
-    light, heavy = OrderedGroups(rows, ["conv_id"], ["unnumbered", "turn", "tie"]).light_and_heavy()
-    parts = F.arrow_udf(locate, from_arrow_type(_PARTS)).asNondeterministic()("turns.it", "turns.part").alias("parts")
-    return gathered(light).union(gathered(heavy)).select("conv_id", parts).select("conv_id", F.inline("parts"))
+    try:
+        return not template(turns) == in_two(half) == in_two(half + 1)
+    except Exception:
+        return True
 
 
-def locate_turns(turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> dict:
-    """The ``text`` of one conversation, its ``turns`` and whether the template ``rewrites_history`` for it.
+def locate_turns(
+    turns: Sequence[Turn], template: Template, loss_roles: Collection[str], previous: Turn | None = None
+) -> dict:
+    """The ``text`` of a conversation, or of what follows its ``previous`` turn, its ``turns`` and ``rewrites_history``.
 
     Each turn has the half-open range of code points from ``start`` to ``end`` that it added, and within that the range
     of its content. After a rewrite the former are null, since they no longer hold, and the contents are located in the
     whole conversation instead. A content range is null where the template leaves the content out or lets it change
     the text around it, and such a turn is not ``in_loss``.
-    """
-    text, ends, rewrites = "", [0], False
-    for count in range(1, len(turns) + 1):
-        before, text = text, template(turns[:count])
-        rewrites |= not text.startswith(before)
-        ends.append(len(text))
 
-    located = []
-    for position in range(len(turns)):
-        start, end = (None, None) if rewrites else ends[position : position + 2]
-        content = _content_range(turns if rewrites else turns[: position + 1], position, text[:end], template)
-        role = turns[position]["role"]
-        spans = dict(zip(_SPANS, (start, end, *(content or (None, None)))))
-        located.append({"role": role, **spans, "in_loss": content is not None and role in loss_roles})
-    return {"text": text, "turns": located, "rewrites_history": rewrites}
+    Prefixes are first grown within short windows, which takes linear time. That stands if the windows add up to the
+    rendering of the whole; otherwise every prefix is rendered from the first turn.
+    """
+    if len(turns) > _WINDOW_TURNS:
+        windows = [
+            _after(turns[first - 1] if first else previous, turns[first : first + _WINDOW_TURNS], template, loss_roles)
+            for first in range(0, len(turns), _WINDOW_TURNS)
+        ]
+        text, context = "".join(window["text"] for window in windows), _context(previous)
+        whole = template([*context, *turns]).removeprefix(template(context) if context else "")
+        if text == whole and not any(window["rewrites_history"] for window in windows):
+            starts = accumulate((len(window["text"]) for window in windows), initial=0)
+            located = [_shifted(turn, start) for window, start in zip(windows, starts) for turn in window["turns"]]
+            return {"text": text, "turns": located, "rewrites_history": False}
+    return _after(previous, turns, template, loss_roles)
 
 
 def audit_formatting(formatted: DataFrame) -> DataFrame:
@@ -117,7 +154,8 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
 
     One row per ``conv_id``. ``turns_sha256`` covers each turn's role and text, both followed by a line feed.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest cannot be split, so the
-    parts of one conversation stream through one task, one at a time.
+    parts of one conversation stream through one task, one at a time. A null id is one conversation, a conversation
+    without answers has the digest of the empty text, and no parts give no rows.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,16 +173,44 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     return in_order.mapInArrow(audit, from_arrow_schema(schema))
 
 
+def _context(previous: Turn | None) -> list[Turn]:
+    """The shortest conversation that ends in a turn. Many templates insist that the user speaks first."""
+    if previous is None:
+        return []
+    return [previous] if previous["role"] == "user" else [{"role": "user", "content": ""}, previous]
+
+
+def _after(previous: Turn | None, turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> dict:
+    """What :func:`locate_turns` returns, from every prefix of the turns that follow ``previous``."""
+    turns = [*(context := _context(previous)), *turns]
+    text = template(context) if context else ""
+    ends, rewrites = [len(text)], False
+    for count in range(len(context) + 1, len(turns) + 1):
+        before, text = text, template(turns[:count])
+        rewrites |= not text.startswith(before)
+        ends.append(len(text))
+
+    located, skipped = [], 0 if rewrites else ends[0]
+    for position, added in enumerate(pairwise(ends), len(context)):
+        start, end = (None, None) if rewrites else added
+        content = _content_range(turns if rewrites else turns[: position + 1], position, text[:end], template)
+        role = turns[position]["role"]
+        spans = dict(zip(_SPANS, (start, end, *(content or (None, None)))))
+        located.append(_shifted({"role": role, **spans, "in_loss": bool(content) and role in loss_roles}, -skipped))
+    return {"text": text[skipped:], "turns": located, "rewrites_history": rewrites}
+
+
+def _shifted(turn: dict, distance: int) -> dict:
+    return turn | {span: turn[span] + distance for span in _SPANS if turn[span] is not None} if distance else turn
+
+
 def _parts(located: dict, numbers: list[int]) -> list[dict]:
     """One rendering, divided by the part ``numbers`` of its turns."""
-    if located["rewrites_history"] or numbers[-1] == 0:
-        return [{**located, "part": 0}]
-    # Only the built-in template is ever given a later part alone, and then repeats its opening.
-    parts, start = [], len(chat_template.START) if numbers[0] else 0
+    if located["rewrites_history"] or numbers[0] == numbers[-1]:
+        return [{**located, "part": numbers[0]}]
+    parts, start = [], 0
     for number, own in groupby(zip(numbers, located["turns"]), itemgetter(0)):
-        turns = [
-            turn | {span: max(turn[span] - start, 0) for span in _SPANS if turn[span] is not None} for _, turn in own
-        ]
+        turns = [_shifted(turn, -start) for _, turn in own]
         end = start + turns[-1]["end"]
         parts.append({**located, "part": number, "text": located["text"][start:end], "turns": turns})
         start = end

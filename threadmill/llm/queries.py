@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant_rows
 from threadmill.llm.centroid_clustering import cluster_vectors
+from threadmill.llm.chat_formatting import audit_formatting, format_conversations
 from threadmill.llm.collocations import mine_collocations
 from threadmill.llm.decontamination import benchmark_overlap
 from threadmill.llm.html_extraction import extract_main_text
@@ -68,6 +69,12 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Every conversation, and any ``more_turns``, formatted by the built-in template and read back as digests."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    return audit_formatting(format_conversations(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL allowed or blocked, by ``URL_RULES`` or else by the reputation of its host.
 
@@ -90,9 +97,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's length in word pieces, by the ``VOCABULARY_FILE`` in the folder ``$TOKENIZER_DIR``."""
-    pieces = WordPieces.read(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's length in the pieces of a ``vocabulary`` file, by default one in ``$TOKENIZER_DIR``."""
+    if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Pass a vocabulary file, or set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}.")
+    pieces = WordPieces.read(Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
     return count_tokens(_documents(spark, folder), pieces)
 
 
