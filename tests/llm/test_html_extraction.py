@@ -1,5 +1,9 @@
 """Main text from single pages and by the vote of a host. All pages and sites are made up for the tests."""
 
+import random
+import zlib
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,6 +21,7 @@ FRAMED = """<!DOCTYPE html><html><head><title>Site</title><style>p>a{}</style><s
 <form><input name=q><button>Go</button></form><ul><li>one<li>two</ul><p hidden>Secret</p><!-- <p>note</p> -->
 <section class="comments"><article><p>A reader writes far more than the author ever did here.</article></section>
 </article><aside>More stories</aside></main><footer>Imprint</footer>"""
+TOPICS = ["binary-search", "side-effects"]
 HEADED = "News\n\nAll that happened."
 
 
@@ -62,6 +67,57 @@ def test_a_single_page(html, text):
     assert own_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        *((f'<section id="{name}"><p>Kept.</section>', "Kept.") for name in ("discussion", "related-work")),
+        *((f'<div {key}="{name}">Kept.</div>', "Kept.") for key in ("id", "class") for name in TOPICS),
+        ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<p>Use <code><i class="token comment">// this</i></code><b class=ad>Buy</b>.', "Use // this."),
+        ("<ul><li><a href=a>Flour</a><li><a href=b>Salt</a><li><a href=c>Water</a></ul>", "Flour\n\nSalt\n\nWater"),
+        *((f'<p>Kept.<div class="{name}">Gone.</div>', "Kept.") for name in ("related-posts", "disqus-comments")),
+        ('<p>Kept.<section id="comments">Gone.</section><div class="share-this"><a href=a>Tweet</a></div>', "Kept."),
+    ],
+)
+def test_only_strong_evidence_removes_part_of_an_article(inside, text):
+    for frame in ("<article>{}</article>", '<div class="text">{}</div>'):
+        assert own_text(frame.format(f"<p>{prose(1, 40)}</p>{inside}")) == f"{prose(1, 40)}\n\n{text}"
+
+
+def test_no_wrapper_hides_the_articles_of_a_host(spark):
+    wrappers = ['<form id="aspnetForm">', '<div class="content-sidebar-wrap">', '<div class="sidebar-right">']
+    page = '{}<div class="menu">Home</div><div class="content"><h2>News</h2><p>{}</div><div class="sidebar">More</div>'
+    rows = [(no, f"http://{no % 3}.example/", page.format(wrappers[no % 3], prose(no, 50))) for no in range(30)]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert all(found[no]["text"] == f"News\n\n{prose(no, 50)}" for no in range(30))
+
+
+def test_the_vote_equals_a_plain_count_on_many_hosts(spark):
+    draw, sites = random.Random(1), []
+    for number in range(150):
+        boxes = zip(draw.sample("abcd", draw.randint(1, 3)), draw.sample([300, 20, 30], 3))
+        sites.append((f"{draw.randrange(12)}.example", {name: prose(f"{number}{name}", size) for name, size in boxes}))
+    sites = [(host, boxes) for host, boxes in sites if max(map(len, boxes.values())) > 1000]
+    # Here a and b tie, with two votes of three each.
+    sites += [("tie.example", {name: prose(name, 300)}) for name in "aabb"]
+    sites.append(("tie.example", {"a": prose(1, 20), "b": prose(2, 30), "c": prose(3, 300)}))
+    votes = Counter((host, max(boxes, key=lambda name: len(boxes[name]))) for host, boxes in sites)
+    having = Counter((host, name) for host, boxes in sites for name in boxes)
+
+    def expected(host, boxes):
+        def standing(name):
+            support, checksum = votes[host, name] / having[host, name], zlib.crc32(f">body>div.{name}".encode())
+            won = votes[host, name] >= 2 and support > 0.5
+            return (support, votes[host, name], checksum) if won else (0, len(boxes[name]))
+
+        return boxes[max(boxes, key=standing)]
+
+    htmls = ["".join(f'<div class="{name}"><p>{text}</div>' for name, text in boxes.items()) for _, boxes in sites]
+    rows = [(no, f"http://{host}/", html) for no, ((host, _), html) in enumerate(zip(sites, htmls))]
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert [found[no]["text"] for no in range(len(sites))] == [expected(*site) for site in sites]
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> </a> <svg> </body> <!-- < & x =\" >".split())))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in own_text(" ".join(pieces)).split("\n\n"))

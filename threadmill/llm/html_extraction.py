@@ -21,7 +21,9 @@ from threadmill.scratch import materialize
 
 # A path that ends in one of these says little, so it overrules a page only if it has this share of the best score.
 _BARE_STEPS, _MIN_BARE_SHARE = ("center", "div", "section", "td"), 0.1
-_BALLOT = pa.list_(pa.struct({"path_key": pa.int64(), "has_prose": pa.bool_(), "vote": pa.string(), "alone": pa.bool_()}))
+_BALLOT = pa.list_(
+    pa.struct({"path_key": pa.int64(), "has_prose": pa.bool_(), "vote": pa.string(), "alone": pa.bool_()})
+)
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     The text is that of the winning container, without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments. Its blocks have single spaces and are joined by blank lines. Null or empty markup, or a
     page without an article, gives the empty text. Pages are read whole. A page without a host is extracted by its own
-    scores. Repeated rows and null ids each vote and each get their row. Other columns are ignored, and an empty table
-    gives no rows.
+    scores. Of several winners a page takes that with most support, then most votes, then the highest checksum. Repeated
+    rows and null ids each vote and each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     paths = materialize(_page_paths(pages))
     place = F.struct("host", "path_key").alias("place")

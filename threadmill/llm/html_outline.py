@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from enum import IntEnum
 from html import unescape
 from operator import attrgetter
 
@@ -20,20 +21,37 @@ BLOCKS = GROUPING | FURNITURE | HEADINGS | {
 # Besides a paragraph, the open elements that a start tag ends.
 ENDED_BY = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Words in classes, ids and roles that mark an article, other people's text beside it, and the rest of a site's frame.
+# Words in classes, ids and roles that mark an article, what never holds one, and the rest of a site's frame.
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
-ASIDE_WORDS = {"comment", "comments", "discussion", "recommended", "related", "replies", "reply", "teaser"}
+ASIDE_WORDS = {
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "comment", "comments", "consent", "cookie",
+    "cookies", "discussion", "gdpr", "recommended", "related", "replies", "reply", "teaser",
+}
 FURNITURE_WORDS = ASIDE_WORDS | {
-    "ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "dialog", "foot", "footer", "gdpr",
-    "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
-    "promo", "search", "share", "side", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar",
+    "alert", "banner", "breadcrumb", "breadcrumbs", "complementary", "contentinfo", "copyright", "dialog", "foot",
+    "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "pagination", "popup", "promo", "search", "share", "side", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+    "toolbar", "topbar",
+}
+# Those of them that also name topics, as in "side-effects".
+EVERYDAY_WORDS = {
+    "alert", "consent", "cookie", "cookies", "copyright", "dialog", "discussion", "foot", "modal", "notice",
+    "recommended", "related", "reply", "search", "share", "side", "social",
+}
+# Words that say only where or in what shape something stands, as in "share-buttons".
+LAYOUT_WORDS = ARTICLE_WORDS | {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "col", "column", "container", "form",
+    "icons", "inner", "item", "items", "js", "left", "link", "links", "list", "main", "page", "panel", "posts", "right",
+    "section", "site", "slot", "stories", "thread", "top", "widget", "wrap", "wrapper",
 }
 
+_NEVER_FURNITURE = HEADINGS | {"main", "pre"}
 # A container gets this share of the score of the containers in it, so the tightest one around the prose wins.
 _INHERITED_SHARE = 0.6
 _ARTICLE_BONUS = 3
-_WRAPPED_PENALTY = 0.25
+_WRAPPED_PENALTY, _HINTED_PENALTY = 0.25, 0.5
+# With this much prose, a container stands in the vote even if it is plainly named as part of the frame.
+_WRAPPER_CHARS = 200
 # A container with this many links and no more than a separator's worth of text beside each is a menu.
 _MENU_LINKS, _MENU_SEPARATOR_CHARS = 3, 3
 
@@ -60,6 +78,16 @@ _NAME_WORD = re.compile(r"(?<![a-z\d])[a-z]++(?=\d*+(?![a-z]))")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 
+class Evidence(IntEnum):
+    """How surely an element's names make it furniture."""
+
+    NONE = 0
+    HINT = 1  # An everyday word among others, as in "related-work".
+    COMPOUND = 2  # An unmistakable word among others, as in "content-sidebar-wrap". It may still wrap the article.
+    WHOLE = 3  # Nothing but furniture and layout, as in "sidebar-left".
+    ASIDE = 4  # The same for what never holds the article, as in "comment-list".
+
+
 class Container:
     """A block-level element. Its text is that of its blocks, without those under *furniture* within it.
 
@@ -71,18 +99,22 @@ class Container:
         self.tag, self.parent = tag, parent
         self.first_block = self.end_block = first_block
         self.prose = self.linked = self.links = self.own_score = 0
-        self.step, words, hidden = _describe(tag, attributes)
+        self.step, names, hidden = _describe(tag, attributes)
         self.path_key = zlib.crc32(f">{self.step}".encode(), parent.path_key if parent else 0)
 
         self.holds_article, self.has_title = tag == "article", tag == "h1"
-        self.in_article = self.holds_article or bool(words & ARTICLE_WORDS or parent and parent.in_article)
-        marks = (set() if tag in HEADINGS or tag == "main" else words & FURNITURE_WORDS) | ({tag} & FURNITURE)
-        if self.in_article:
-            marks.discard("header")
-        self.is_furniture = hidden or bool(marks)
+        is_inside = bool(parent and parent.in_article)
+        self.in_article = self.holds_article or is_inside or any(words & ARTICLE_WORDS for words in names.values())
+        # Ids within a text are mostly anchors that were made from its headings.
+        is_anchor = is_inside or tag not in ("div", "td", "ul")
+        self.evidence = _evidence({} if tag in _NEVER_FURNITURE else names, self.in_article, is_anchor)
+        is_frame = tag in FURNITURE and not (tag == "header" and self.in_article)
+        self.is_furniture = hidden or is_frame or self.evidence >= Evidence.COMPOUND
         self.depth = self.is_furniture + (parent.depth if parent else 0)
+        self.in_frame = self.evidence == Evidence.WHOLE or bool(parent and parent.in_frame)
         # A form or an unlucky class may wrap a whole page, but these never hold its article.
-        self.barred = hidden or bool(marks & ASIDE_WORDS or tag in marks - {"form"} or parent and parent.barred)
+        self.barred = hidden or self.evidence == Evidence.ASIDE or is_frame and tag != "form"
+        self.barred |= bool(parent and parent.barred)
 
     @property
     def is_article(self) -> bool:
@@ -90,13 +122,16 @@ class Container:
 
     @property
     def is_candidate(self) -> bool:
-        if self.tag not in GROUPING or self.barred:
+        if self.barred or self.tag not in GROUPING and self.tag != "form":
             return False
-        return self.tag == "article" if self.is_furniture else not self.depth or self.is_article or self.tag == "main"
+        if self.tag in ("article", "main") or self.prose >= _WRAPPER_CHARS or self.is_article and not self.is_furniture:
+            return True
+        return not self.in_frame and self.tag != "form"
 
     @property
     def score(self) -> float:
         amount = self.prose * _ARTICLE_BONUS if self.is_article else self.own_score
+        amount *= _HINTED_PENALTY if self.evidence == Evidence.HINT else 1
         return amount * (1 - self.linked / max(self.prose, 1)) * _WRAPPED_PENALTY**self.depth
 
     @property
@@ -117,7 +152,7 @@ class Outline:
         self._containers, self._open_tags = [body], Counter()
         self._blocks, self._block_depths, self._pieces = [], [], []
         # While an inline widget or advert is open, ``_muted`` holds its tag and those of the blocks within it.
-        self._in_link, self._muted, self._last_break = False, [], 0
+        self._in_link, self._in_code, self._muted, self._last_break = False, False, [], 0
 
         self._title = " ".join(_decoded(title[1]).split()) if (title := _TITLE.search(html)) else ""
         parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
@@ -154,6 +189,7 @@ class Outline:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, "").split():
                 self._close()
+            attributes = "" if self._open_tags["pre"] else attributes
             self._current = Container(tag, attributes, self._current, len(self._blocks))
             self._containers.append(self._current)
             self._open_tags[tag] += 1
@@ -162,9 +198,13 @@ class Outline:
             self._last_break = len(self._pieces)
         elif tag in ("br", "hr"):
             self._end_block()
+        elif tag == "code":
+            self._in_code = True
         elif tag not in VOID and tag not in ("html", "head", "body"):
-            _, words, hidden = _describe(tag, attributes)
-            if (hidden or tag in WIDGETS or words & FURNITURE_WORDS) and not attributes.endswith("/"):
+            _, names, hidden = _describe(tag, attributes)
+            # In a listing, classes name the parts of the code.
+            is_named = names and not self._in_code and not self._open_tags["pre"] and _evidence(names) > Evidence.HINT
+            if (hidden or tag in WIDGETS or is_named) and not attributes.endswith("/"):
                 self._muted = [tag]
             elif tag == "a":
                 self._in_link = True
@@ -180,6 +220,8 @@ class Outline:
                 pass
         elif tag == "a":
             self._in_link = False
+        elif tag == "code":
+            self._in_code = False
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
@@ -226,8 +268,13 @@ class Outline:
     def _reads_like_furniture(self, container: Container) -> bool:
         if container.has_title or container.holds_article:
             return False
-        if container.links >= max(_MENU_LINKS, (container.prose - container.linked) / _MENU_SEPARATOR_CHARS):
+        if container.evidence == Evidence.HINT and 2 * container.linked > container.prose:
             return True
+        around = container.parent
+        follows_prose = container.tag not in GROUPING and around.tag != "body" and around.prose > 2 * around.linked
+        if container.links >= max(_MENU_LINKS, (container.prose - container.linked) / _MENU_SEPARATOR_CHARS):
+            if not container.in_article and not follows_prose:
+                return True
         caption, depth = self._blocks[container.first_block], self._block_depths[container.first_block]
         is_box = container.tag in ("div", "section")
         return is_box and depth == container.depth and bool(_FURNITURE_CAPTION.fullmatch(caption))
@@ -237,16 +284,29 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's step in a path, the words in its classes, id and role, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, dict[str, set[str]], bool]:
+    """An element's step in a path, the words of its ``id``, its ``role`` and each class, and whether it is hidden."""
     if not attributes:
-        return tag, set(), False
+        return tag, {}, False
     values = dict(_ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower()))
     hidden = "hidden" in values or "true" in values.get("aria-hidden", "")
     hidden |= bool(_INVISIBLE.search(values.get("style", "")))
     if values.keys().isdisjoint(("class", "id", "role")):
-        return tag, set(), hidden
+        return tag, {}, hidden
     names = values.get("class", "").strip("\"'").split()
     classes = sorted({_SERIAL_NUMBER.sub(r"\1#", name) for name in names if not _PER_PAGE_CLASS.match(name)})
-    words = _NAME_WORD.findall(" ".join([*classes, values.get("id", ""), values.get("role", "")]))
-    return ".".join([tag, *classes]), set(words), hidden
+    named = {f".{name}": name for name in classes} | {key: values[key] for key in ("id", "role") if key in values}
+    return ".".join([tag, *classes]), {key: set(_NAME_WORD.findall(name)) for key, name in named.items()}, hidden
+
+
+def _evidence(names: dict[str, set[str]], in_article: bool = False, id_is_anchor: bool = True) -> Evidence:
+    strongest = Evidence.NONE
+    for key, words in names.items():
+        if not (marks := (words & FURNITURE_WORDS) - ({"header"} if in_article else set())):
+            continue
+        if words <= marks | LAYOUT_WORDS and not (key == "id" and id_is_anchor and words <= EVERYDAY_WORDS):
+            found = Evidence.ASIDE if marks & ASIDE_WORDS else Evidence.WHOLE
+        else:
+            found = Evidence.HINT if len(marks) == 1 and marks <= EVERYDAY_WORDS else Evidence.COMPOUND
+        strongest = max(strongest, found)
+    return strongest
