@@ -27,6 +27,13 @@ DISGUISED = {
     "lo-ser": "loser",
     "f00000l": "fool",
     "w0rth1e55": "worthless",
+    "s. t. u. p. i. d": "stupid",
+    "s - t - u - p - i - d": "stupid",
+    "stu--pid": "stupid",
+    "s/t/u/p/i/d": "stupid",
+    "st up id": "stupid",
+    "s  t  u  p  i  d": "stupid",
+    "lo" + "o" * 100_000 + "ser": "loser",
 }
 
 
@@ -66,7 +73,14 @@ def test_decoding_finds_the_cheapest_of_all_paths(model, written):
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(500, 40)} {word} {prose(501, 40)}" for word in [*DISGUISED, *DISGUISED.values(), "harmless"]]
     scores = [row["score"] for _, row in sorted(by_id(score_toxicity(documents(spark, texts), model)).items())]
-    assert scores[:10] == scores[10:20] and min(scores[:10]) > 0.3 > scores[20]
+    disguised, plain = scores[: len(DISGUISED)], scores[len(DISGUISED) : -1]
+    assert disguised == plain and min(disguised) > 0.3 > scores[-1]
+
+
+def test_every_further_insult_counts_and_a_very_long_word_is_decoded(model):
+    scores = model.score(pa.array(["fool " * times for times in (1, 4, 5, 9)])).field("score").to_pylist()
+    assert scores == sorted(set(scores))
+    assert model.characters.restore(pa.array(["b4" * 20_000])).to_pylist() == ["ba" * 20_000]
 
 
 def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):

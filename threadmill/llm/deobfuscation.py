@@ -5,6 +5,7 @@ of equal characters may stand for, at a cost, which makes a lattice; Viterbi's a
 that show no sign of the channel are left as they are, and those are nearly all.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from functools import cache
@@ -23,10 +24,14 @@ LEET = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "il", "$": "s", "+": "t", "@": "a", "|": "il",
 }
-SEPARATORS = " .-_*"
+SEPARATORS = " \t.,-_*/\\~^:;="
 
 # Channel costs, in nats.
 _LEET_COST, _STRETCH_COST, _SPACING_COST, _STRAY_SYMBOL_COST = 1.0, 3.0, 1.0, 6.0
+# Short words follow each other in any prose, so a space is dropped less readily, except between single letters.
+_FRAGMENT_BYTES, _FRAGMENT_COST = 2, 4.5
+# Three such fragments in a row are decoded only if the model finds one of them this surprising as a word.
+_WORD_SURPRISE = 9.0
 # A doubled letter is decoded only where the model finds it, or the letter after it, this surprising.
 _SURPRISE = 6.0
 
@@ -40,6 +45,7 @@ _SMOOTHING = 4.0
 _LETTERS = tb.byte_class(lambda byte: chr(byte) in string.ascii_lowercase)
 _LEET_SIGNS = tb.byte_class(lambda byte: chr(byte) in LEET)
 _SEPARATING = tb.byte_class(lambda byte: chr(byte) in SEPARATORS)
+_GAP = re.compile(f"([{re.escape(SEPARATORS)}]+)")
 
 
 class CharacterModel:
@@ -103,46 +109,62 @@ class CharacterModel:
         return "".join(reversed(chosen[1:]))
 
     def _suspicious(self, block: tb.TextBlock) -> tb.Spans:
-        """The words with a sign beside a letter, with a separator inside, or with an odd repeat."""
+        """The words with a sign beside a letter, with separators inside, in fragments, or with an odd repeat."""
         data = np.frombuffer(block.raw, np.uint8)
         letter, separator = block.mask(_LETTERS), block.mask(_SEPARATING)
         plain = block.mask(tb.ALPHANUMERIC)
         sign = block.mask(_LEET_SIGNS) & ((data != ord("!")) | _at(plain, 1))
         in_word = plain | sign
-
-        alone = in_word & ~_at(in_word, -1) & ~_at(in_word, 1)
-        between_singles = separator & _at(alone, -1) & _at(alone, 1)
-        spacing = between_singles & (_at(between_singles, -2) | _at(between_singles, 2))
-        spacing |= separator & (data != ord(" ")) & _at(in_word, -1) & _at(in_word, 1)
+        words, grams = block.runs(in_word), _grams(block)
+        starts, sizes = words.starts, words.ends - words.starts
 
         doubled = letter & (data == _at(data, -1))
-        places, grams = np.flatnonzero(doubled), _grams(block)
-        odd = (sign | spacing) & (_at(letter, -1) | _at(letter, 1)) | doubled & _at(doubled, -1)
+        places = np.flatnonzero(doubled)
+        odd = sign & (_at(letter, -1) | _at(letter, 1)) | doubled & _at(doubled, -1)
         odd[places[np.maximum(self._costs[grams[places]], self._costs[grams[places + 1]]) > _SURPRISE]] = True
 
-        words = block.runs(in_word | spacing)
-        chosen = np.unique(words.ends.searchsorted(np.flatnonzero(odd), "right"))
-        return tb.Spans(block, words.starts[chosen], words.ends[chosen])
+        # From here on each word also stands for the gap after it, which may be bridged if it has only separators.
+        is_open = np.logical_and.reduceat(in_word | separator, starts)
+        spaced = _between_three(is_open, sizes <= _FRAGMENT_BYTES)
+        tight = is_open & ~np.logical_or.reduceat(data <= ord(" "), starts)
+        fragments = np.flatnonzero(spaced | _at(spaced, -1))
+        within = np.minimum(np.arange(_FRAGMENT_BYTES + 1), sizes[fragments, None])
+        costs = self._costs[grams[starts[fragments, None] + within]] * (np.diff(within, prepend=-1) > 0)
+        is_odd = (tight | _between_three(is_open, sizes == 1)) & (letter[words.ends - 1] | _at(letter[starts], 1))
+        is_odd[fragments] |= (costs.sum(axis=1) > _WORD_SURPRISE) & letter[starts[fragments]]
+        is_odd[words.ends.searchsorted(np.flatnonzero(odd), "right")] = True
+
+        firsts, lasts = np.flatnonzero(~_at(tight | spaced, -1)), np.flatnonzero(~(tight | spaced))
+        chosen = np.logical_or.reduceat(is_odd, firsts)
+        return tb.Spans(block, starts[firsts[chosen]], words.ends[lasts[chosen]])
+
+
+def _between_three(is_open: np.ndarray, is_short: np.ndarray) -> np.ndarray:
+    """The open gaps within runs of at least three short words."""
+    between = is_open & is_short & _at(is_short, 1)
+    return between & (_at(between, -1) | _at(between, 1))
 
 
 def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
-    """The readings of each run of equal characters with their channel costs, and then the end of the word."""
-    for character, run in groupby(written):
-        length = len(list(run))
-        if character in SEPARATORS:
-            yield [(character * length, 0.0), ("", _SPACING_COST)]
+    """The readings of each gap and each run of equal characters with their channel costs, then the end of the word."""
+    pieces = _GAP.split(written)
+    for number, piece in enumerate(pieces):
+        if number % 2:
+            is_spelled_out = len(pieces[number - 1] + pieces[number + 1]) <= 2 or piece.split() == [piece]
+            yield [(piece, 0.0), ("", _SPACING_COST if is_spelled_out else _FRAGMENT_COST)]
             continue
-        is_sign = character in LEET
-        readings = [(character * length, _STRAY_SYMBOL_COST * is_sign)]
-        for letter in LEET.get(character, character * (length > 1 and character.isalpha())):
-            for meant in range(1, min(length, 2) + 1):
-                readings.append((letter * meant, _LEET_COST * is_sign + _STRETCH_COST * (meant < length)))
-        yield readings
+        for character, run in groupby(piece):
+            length, is_sign = len(list(run)), character in LEET
+            readings = [(character * length, _STRAY_SYMBOL_COST * is_sign)]
+            for letter in LEET.get(character, character * (length > 1 and character.isalpha())):
+                for meant in range(1, min(length, 2) + 1):
+                    readings.append((letter * meant, _LEET_COST * is_sign + _STRETCH_COST * (meant < length)))
+            yield readings
     yield [(" ", 0.0)]
 
 
 def _at(values: np.ndarray, distance: int) -> np.ndarray:
-    """For each byte, the value so many bytes further on; 0 beyond the block."""
+    """For each place, the value so many places further on; 0 beyond the ends."""
     return np.pad(values, abs(distance))[abs(distance) + distance :][: len(values)]
 
 

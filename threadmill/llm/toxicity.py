@@ -20,15 +20,13 @@ from threadmill.llm.deobfuscation import CharacterModel
 from threadmill.scratch import materialize, scratch_scope
 
 _STEM_BYTES = range(3, 9)
-# Further occurrences of one cue add nothing, so a text that only repeats a word is no stronger evidence.
-_MAX_OCCURRENCES = 4
 _COUNTING_BLOCK_BYTES = 4 << 20
 _SIEVE_MASK = (1 << 20) - 1
 # The background hazard starts from one imagined document with this score.
 _UNTRAINED_SCORE = 0.25
 _FITTING_ROUNDS = 300
 _SCORED = pa.struct({"score": pa.float64(), "restored_text": pa.string()})
-_FOUND = pa.list_(pa.struct({"cue": pa.int32(), "occurrences": pa.int32()}))
+_FOUND = pa.list_(pa.struct({"cue": pa.int32(), "occurrences": pa.float64()}))
 
 
 @dataclass(frozen=True)
@@ -56,13 +54,13 @@ class Cues:
         self._sieve[hashes & _SIEVE_MASK] = True
 
     def find(self, restored: pa.Array) -> pa.ListArray:
-        """For each text, the numbers of the cues in it and how often each occurs."""
+        """For each text, the numbers of the cues in it and their damped occurrences."""
         owners, hashes = _features(restored)
         likely = np.flatnonzero(self._sieve[hashes & _SIEVE_MASK])
         cues = self.hashes.searchsorted(hashes[likely]) % max(len(self.hashes), 1)
         pairs = (owners[likely] << 32 | cues)[self.hashes[cues] == hashes[likely]]
         pairs, occurrences = np.unique(pairs, return_counts=True)
-        found = tb.structs(cue=pairs & 0xFFFFFFFF, occurrences=np.minimum(occurrences, _MAX_OCCURRENCES))
+        found = tb.structs(cue=pairs & 0xFFFFFFFF, occurrences=_damped(occurrences))
         return tb.lists((pairs >> 32).searchsorted(np.arange(len(restored) + 1)), found)
 
 
@@ -95,7 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Count characters over all of ``doc_id, text``, and learn cues from those that ``doc_id, toxic`` labels.
 
-    Labels with a null or without a document are ignored. A document with several labels is toxic if any says so.
+    Labels with a null or without a document are ignored. A document with several labels is toxic if any says so,
+    and repeated documents are each an example.
     Without any, there are no cues and every score is a quarter.
     """
     characters = CharacterModel.fit(docs)
@@ -118,6 +117,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return ToxicityModel(characters, cues, *_fit_strengths(found, exposure, count))
 
 
+def _damped(occurrences: np.ndarray) -> np.ndarray:
+    """Each further occurrence of a cue adds less. Whole 1024ths add up exactly, in whatever order tasks finish."""
+    return np.round(1024 * np.log2(1 + occurrences)) / 1024
+
+
 def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, and of its beginnings, which differ from whole words spelled alike."""
     words = tb.TextBlock(restored).words(tb.ALPHANUMERIC)
@@ -132,7 +136,7 @@ def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _choose_cues(examples: DataFrame, toxic_rate: float, training: Training) -> DataFrame:
     """``hash, occurrences`` of the features that go clearly with toxic documents."""
-    counts = examples.mapInArrow(_count_features, "hash long, toxic long, documents long, occurrences long")
+    counts = examples.mapInArrow(_count_features, "hash long, toxic long, documents long, occurrences double")
     totals = counts.groupBy("hash").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     documents, precision = F.col("documents"), F.col("toxic") / F.col("documents")
 
@@ -157,7 +161,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     "hash": hashes[entries[firsts]],
                     "toxic": np.bincount(features, toxic[owners[entries]]).astype(np.int64),
                     "documents": documents,
-                    "occurrences": np.bincount(features, np.minimum(occurrences, _MAX_OCCURRENCES)).astype(np.int64),
+                    "occurrences": np.bincount(features, _damped(occurrences)),
                 }
             )
 
