@@ -123,12 +123,26 @@ def test_later_copies_find_each_other_when_the_first_text_has_only_part_of_the_p
     chunking = Chunking(min_passage_bytes=10_000)
     found = by_id(find_repeated_passages(documents(spark, texts).repartition(3), chunking))
     expected = list(words_outside_repeated_windows(texts, chunking.min_passage_words))
-    # In these a repeat of 44 words overlaps one of 49 from another text, and overlapping repeats are one passage.
-    for number, new_word in (32, -1), (38, -1), (44, 0), (50, 0):
-        expected[number] = [f"{number}a", held[number][new_word], f"{number}z"]
     assert [found[number]["text"].split() for number in range(len(texts))] == expected
 
 
+def test_a_text_whose_phrases_all_occur_in_different_earlier_ones_stays(spark):
+    words = prose(1, 120).split()
+    texts = [*(" ".join(words[first : first + 20]) for first in range(101)), " ".join(words)]
+    found = by_id(find_repeated_passages(documents(spark, texts)))
+    assert [found[number]["text"] for number in range(len(texts))] == texts
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(mask_bits=2, min_bytes=3), Chunking(mask_bits=8)])
+def test_short_words_and_chants_go_exactly_however_texts_are_cut(spark, chunking):
+    draw = random.Random(3)
+    passages = [" ".join(f"{draw.randrange(16 ** (1 + no % 3)):x}" for _ in range(51)) for no in range(200)]
+    passages += ["la " * 70 + "la", "tra la " * 21 + "tra"]
+    texts = [f"{prose(no, no % 7)} {no}a {passage} {no}z" for no, passage in enumerate(passages * 2)]
+    found = by_id(find_repeated_passages(documents(spark, texts), chunking))
+    assert [found[no]["text"].split() for no in range(len(texts))] == list(words_outside_repeated_windows(texts, 45))
+
+
 def test_repeats_within_a_document_and_without_spaces(spark):
     passage, unspaced = prose(1, 100), "".join(chr(0x4E00 + 37 * place % 5000) for place in range(400))
     found = by_id(find_repeated_passages(documents(spark, [f"{passage} and {passage}", unspaced, f"前{unspaced}後"])))

@@ -2,27 +2,27 @@
 
 A gear hash rolls over each text, and a chunk ends wherever the hash of the last few bytes has its top bits clear. Cuts
 depend only on nearby content, so a passage is cut the same way wherever it stands and whatever was inserted before it.
-Every chunk whose digest occurs earlier in the corpus is a repeat.
+Chunks are counted by digest, and one that occurs only once proves that no passage around it is a repeat.
 
-The chunks at the ends of a passage also hold the text around it and match nothing. So each run of repeats is followed
-outward, byte by byte, as far as any earlier occurrence agrees. Those that prove long enough are cut out.
+What lies between such chunks is made of repeated ones, but those may come from many texts, and a passage begins and
+ends in the middle of a chunk. So there every *window*, the shortest stretch that counts as a passage, gets a digest of
+its own. Exactly the windows that occur earlier are cut out. In both steps only what is unique or first is reported back
+to its text, so nothing is joined to all the places of a common passage.
 """
 
-from collections.abc import Iterator
+import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from threadmill.llm import text_blocks as tb
 from threadmill.llm.documents import document_key, packed, unpacked
-from threadmill.operators.skew import salted_join
 from threadmill.scratch import discarding_shuffles, materialize, materialize_result
 
 # Each step shifts the hash left by one bit, so a hash of 16 bits forgets all but the last 16 bytes.
@@ -30,8 +30,13 @@ WINDOW_BYTES = 16
 GEAR = tb.mix(np.arange(1, 257, dtype=np.uint64) * tb.GOLDEN).astype(np.uint16)
 
 _LONGEST_WORD_BYTES = 32
-_ANCHOR_CHOICES = 3
-_CHUNKS = pa.list_(pa.struct({"digest": pa.int64(), "start": pa.int32(), "length": pa.int32(), "echo": pa.bool_()}))
+_BYTE_HASHES = tb.mix(np.arange(257, 513, dtype=np.uint64) * tb.GOLDEN)
+_GOLDEN_INVERSE = np.uint64(pow(int(tb.GOLDEN), -1, 1 << 64))
+_BLOCK_BYTES = 1 << 18
+_SPACE = re.compile(rb"\s*")
+_CHUNKS = pa.list_(pa.struct({"digest": pa.int64(), "number": pa.int32()}))
+# A range is its first byte in the high half of a number and its end in the low half.
+_WINDOWS = pa.list_(pa.struct({"digest": pa.int64(), "range": pa.int64()}))
 _REMOVAL = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
 
@@ -41,27 +46,25 @@ class Chunking:
 
     A place where the top ``mask_bits`` of the hash are clear ends a chunk, unless another such place lies less than
     ``min_bytes`` before it. Longer stretches than ``max_bytes``, which is at least ``WINDOW_BYTES``, are divided.
-    A run of repeated chunks of at least ``min_run_bytes`` is followed for up to ``reach_bytes`` on either side. Short
-    phrases recur in any prose, so the passage goes only if it is its whole text, has ``min_passage_words`` or, as in a
-    script without spaces, has ``min_passage_bytes``.
+    Short phrases recur in any prose, so a passage has ``min_passage_words`` or, as in a script without spaces,
+    ``min_passage_bytes``. A shorter text goes only as a whole copy, and only if it has ``min_copy_bytes``.
     """
 
     mask_bits: int = 4
     min_bytes: int = 11
     max_bytes: int = 96
-    min_run_bytes: int = 64
-    reach_bytes: int = 256
     min_passage_words: int = 45
     min_passage_bytes: int = 400
+    min_copy_bytes: int = 64
 
 
 def find_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``doc_id, text, removed_chars, removed_spans`` for each row of ``doc_id, text``, with the repeats cut out.
 
-    The first occurrence stays: the one with the smallest ``doc_id``, null last, and within that the earliest. Rows with
-    the same id, repeated rows among them, are not repeats of each other. Spans are half-open ranges of code points of
-    the given text and split no word. Null and empty texts stay as they are, and long ones are read whole. Other columns
-    are ignored, and an empty table gives no rows.
+    The first occurrence stays: the one with the smallest ``doc_id``, null last, and within that the earliest. Different
+    texts under one id go by their hash, and repeated rows are not repeats of each other. Spans are half-open ranges of
+    code points of the given text and split no word. Null and empty texts stay as they are, and long ones are read
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     spans = F.col("removal.spans")
     removed_chars = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
@@ -78,6 +81,11 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
 
 def chunk_spans(block: tb.TextBlock, chunking: Chunking) -> tb.Spans:
     """The chunks of every text of a block."""
+    return _chunks_and_cuts(block, chunking)[0]
+
+
+def _chunks_and_cuts(block: tb.TextBlock, chunking: Chunking) -> tuple[tb.Spans, np.ndarray]:
+    """The chunks, and those of their ends that the hash chose by itself."""
     # ``hash = 2 * hash + GEAR[byte]`` for all bytes at once: each round doubles the number of bytes that are summed.
     rolling = GEAR.take(np.frombuffer(block.raw, np.uint8))
     for summed in 1, 2, 4, 8:
@@ -92,7 +100,7 @@ def chunk_spans(block: tb.TextBlock, chunking: Chunking) -> tb.Spans:
     starts, ends = np.sort(np.append(cuts, text_starts)), np.sort(np.append(cuts, text_ends))
     backups = _backup_cuts(rolling, starts, ends, chunking.max_bytes)
     starts, ends = (np.sort(np.append(edges[starts < ends], backups)) for edges in (starts, ends))
-    return tb.Spans(block, starts, ends)
+    return tb.Spans(block, starts, ends), cuts
 
 
 def _backup_cuts(rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_bytes: int) -> np.ndarray:
@@ -107,197 +115,130 @@ def _backup_cuts(rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_
 
 def _with_removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The packed rows with their ``removal`` and the ``text`` that it leaves."""
-    spark = docs.sparkSession
-
-    def edges_by_document() -> DataFrame:
-        chunks = materialize_result(spark, partial(_recurring_chunks, docs, chunking))
-        edges = materialize(_run_edges(chunks.where("is_repeat"), chunking))
-        agreements = materialize_result(spark, lambda: _agreements(_contexts(edges, chunks, docs, chunking)))
-        place, agreed = F.col("place"), F.col("agreed")
-        reached = F.when(F.col("anchor.forward"), place + agreed).otherwise(place - agreed)
-        edge = F.array(F.least("start", reached), F.greatest("end", reached))
-        return edges.join(agreements, ["key", "anchor", "place"]).groupBy("key").agg(F.collect_set(edge).alias("edges"))
-
-    def cut_out(texts: pa.Array, edges: pa.Array) -> pa.Array:
+
+    def cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         removals = [{"spans": []}] * len(texts)
-        for row in np.flatnonzero(edges.is_valid()):
-            removals[row] = _cut_out(texts[row].as_buffer().to_pybytes(), edges[row].as_py(), chunking)
+        for row in np.flatnonzero(ranges.is_valid()):
+            removals[row] = _cut_out(texts[row].as_buffer().to_pybytes(), ranges[row].values.to_numpy())
         return pa.array(removals, _REMOVAL)
 
-    with discarding_shuffles(spark):
-        affected = materialize_result(spark, edges_by_document)
-    affected_text = F.when(F.col("edges").isNotNull(), F.col("row.text"))
-    removal = F.arrow_udf(cut_out, from_arrow_type(_REMOVAL)).asNondeterministic()(affected_text, "edges")
+    with discarding_shuffles(docs.sparkSession):
+        affected = materialize_result(docs.sparkSession, partial(_repeated_windows, docs, chunking))
+    affected_text = F.when(F.col("ranges").isNotNull(), F.col("row.text"))
+    removal = F.arrow_udf(cut_out, from_arrow_type(_REMOVAL)).asNondeterministic()(affected_text, "ranges")
     rows = packed(docs, document_key()).join(affected, "key", "left").select("row", removal.alias("removal"))
     return rows.withColumn("text", F.coalesce("removal.text", "row.text"))
 
 
-def _recurring_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The chunks whose digest occurs more than once, each with the ``first_id`` that has it and with ``is_repeat``."""
-    chunked = docs.select(document_key(), tb.block_udf(partial(_chunks, chunking), _CHUNKS)("text").alias("chunks"))
-    chunks = materialize(chunked).select("key.*", F.inline("chunks"))
-    digests = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+def _repeated_windows(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``key, ranges``: the bytes of each text that windows with an earlier occurrence cover, if there are any."""
 
-    first_id = F.col("first_id")
-    is_repeat = F.col("echo") | (first_id.isNotNull() & ~first_id.eqNullSafe(F.col("doc_id")))
-    key = F.struct("doc_id", "text_hash").alias("key")
-    recurring = salted_join(chunks, digests.where(F.col("count") > 1), "digest", ["doc_id", "start"])
-    return recurring.select(key, "start", "length", "digest", "echo", "first_id", is_repeat.alias("is_repeat"))
+    def undecided(texts: pa.Array, unique: pa.Array) -> pa.Array:
+        blocks = tb.row_blocks(pa.record_batch({"text": texts, "unique": unique}), "text", _BLOCK_BYTES)
+        return pa.concat_arrays([_undecided_windows(chunking, *block.columns) for block in blocks])
 
+    def later(ranges: pa.Array, firsts: pa.Array) -> pa.Array:
+        own = (np.setdiff1d(all_.values, first.values, assume_unique=True) for all_, first in zip(ranges, firsts))
+        return pa.array(map(_merged, own), pa.list_(pa.int64()))
 
-def _chunks(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
-    """Each text's chunks. An *echo* repeats an earlier chunk of its own text."""
-    spans = chunk_spans(tb.TextBlock(texts), chunking)
-    digests, owners = spans.hashes(), spans.owners()
-    groups, earliest, _ = tb.group_equal(tb.combine(digests, owners))
-    chunks = tb.structs(
-        digest=digests.view(np.int64),
-        start=spans.starts - spans.block.bounds[owners],
-        length=spans.ends - spans.starts,
-        echo=earliest[groups] < np.arange(len(groups)),
-    )
-    return tb.lists(spans.bounds, chunks)
+    windows = F.arrow_udf(undecided, from_arrow_type(_WINDOWS)).asNondeterministic()("text", "unique").alias("windows")
+    texts = docs.select(document_key(), "text").join(materialize(_unique_chunks(docs, chunking)), "key", "left")
+    suspects = materialize(texts.select("key", windows).where(F.size("windows") > 0))
 
+    place = F.struct(F.isnull("key.doc_id"), "key", "range")
+    firsts = suspects.select("key", F.inline("windows")).groupBy("digest").agg(F.min(place).alias("first"))
+    firsts = firsts.groupBy("first.key").agg(F.collect_list("first.range").alias("firsts"))
+    judged = suspects.select("key", "windows.range").dropDuplicates(["key"]).join(firsts, "key", "left")
+    ranges = F.arrow_udf(later, "array<long>").asNondeterministic()("range", F.coalesce("firsts", F.array()))
+    return judged.select("key", ranges.alias("ranges")).where(F.size("ranges") > 0)
 
-def _run_edges(repeats: DataFrame, chunking: Chunking) -> DataFrame:
-    """Two rows for each long enough run ``start, end`` of repeated chunks, one for each way to follow it."""
-    chunk, chunks, run = F.struct("start", "length", "digest", "first_id"), F.col("chunks"), F.col("run")
-    per_document = repeats.groupBy("key").agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
 
-    def gap_before(number: Column) -> Column:
-        return ~_end(F.get(chunks, number - 1)).eqNullSafe(F.get(chunks, number)["start"])
-
-    numbers = F.sequence(F.lit(0), F.size(chunks) - 1)
-    firsts, lasts = F.filter(numbers, gap_before), F.filter(numbers, lambda number: gap_before(number + 1))
-    runs = F.zip_with(firsts, lasts, lambda first, last: F.slice(chunks, first + 1, last - first + 1))
-    start, end = run[0]["start"], _end(F.element_at(run, -1))
-    anchors = F.array(_anchor(run, forward=False), _anchor(F.reverse(run), forward=True))
-    return (
-        per_document.select("key", F.explode(runs).alias("run"))
-        .where(end - start >= chunking.min_run_bytes)
-        .select("key", start.alias("start"), end.alias("end"), F.inline(anchors))
-    )
-
-
-def _anchor(outermost_first: Column, forward: bool) -> Column:
-    """The chunk from which to follow a run one way, and the ``place`` in the text where that begins.
-
-    Every copy of a passage has all its chunks, but a short chunk also occurs elsewhere by chance. So of the outermost
-    few, the one that is newest to the corpus is taken, which leaves the fewest unrelated texts to compare.
-    """
+def _unique_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``key, unique``: the numbers of each text's chunks whose digest occurs nowhere else."""
+    chunks = docs.select(document_key(), tb.block_udf(partial(_chunks, chunking), _CHUNKS)("text").alias("chunks"))
+    places = (F.min(name).alias(name) for name in ("doc_id", "text_hash", "number"))
+    digests = chunks.select("key.*", F.inline("chunks")).groupBy("digest").agg(F.count("*").alias("count"), *places)
+    texts = digests.where("count = 1").groupBy(F.struct("doc_id", "text_hash").alias("key"))
+    return texts.agg(F.collect_list("number").alias("unique"))
 
-    def ranked(chunk: Column, depth: Column) -> Column:
-        return F.struct(chunk["first_id"].isNull(), chunk["first_id"], -depth, chunk.alias("chunk"))
 
-    chosen = F.array_max(F.transform(F.slice(outermost_first, 1, _ANCHOR_CHOICES), ranked))["chunk"]
-    anchor = F.struct(chosen["digest"].alias("digest"), F.lit(forward).alias("forward"))
-    return F.struct(anchor.alias("anchor"), (_end(chosen) if forward else chosen["start"]).alias("place"))
-
-
-def _end(chunk: Column) -> Column:
-    return chunk["start"] + chunk["length"]
-
-
-def _contexts(edges: DataFrame, chunks: DataFrame, docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """``key, anchor, place, echo, context``: the bytes beside every occurrence of an anchor, the nearest first."""
-    anchors = materialize(edges.groupBy("anchor.digest").agg(F.collect_set("anchor").alias("anchors")))
-    occurrences = salted_join(chunks, anchors, "digest", ["key", "start"]).withColumn("anchor", F.explode("anchors"))
-    place = F.col("start") + F.when(F.col("anchor.forward"), F.col("length")).otherwise(0)
-    occurrence = F.struct("anchor", place.alias("place"), "echo")
-    asked = materialize(occurrences.groupBy("key").agg(F.collect_set(occurrence).alias("asked")))
-
-    def beside(text: bytes, at: int, forward: bool) -> bytes:
-        return text[at : at + chunking.reach_bytes] if forward else text[max(at - chunking.reach_bytes, 0) : at][::-1]
-
-    def read(texts: pa.Array, places: pa.Array, ways: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.binary()).to_pylist(), places.to_pylist(), ways.to_pylist())
-        return pa.array([list(map(partial(beside, text), *sides)) for text, *sides in rows], pa.list_(pa.binary()))
+def _chunks(chunking: Chunking, texts: pa.Array) -> pa.ListArray:
+    spans = chunk_spans(tb.TextBlock(texts), chunking)
+    chunks = tb.structs(digest=spans.hashes().view(np.int64), number=tb.positions_within(spans.per_text))
+    return tb.lists(spans.bounds, chunks)
 
-    context = F.arrow_udf(read, "array<binary>")("text", "asked.place", "asked.anchor.forward").alias("context")
-    answered = docs.select(document_key(), "text").join(asked, "key").select("key", "asked", context)
-    return answered.select("key", F.inline(F.arrays_zip("asked", "context"))).select("key", "asked.*", "context")
 
+def _undecided_windows(chunking: Chunking, texts: pa.Array, unique: pa.ListArray) -> pa.ListArray:
+    """The windows that hold no unique chunk together with all the bytes that decide where that chunk is cut."""
+    block = tb.TextBlock(texts)
+    chunks, cuts = _chunks_and_cuts(block, chunking)
+    unique = chunks.bounds[pc.list_parent_indices(unique).to_numpy()] + unique.flatten().to_numpy()
+    # Around the first and the last chunks of a text these cuts lie in other texts, so those chunks prove nothing.
+    cuts = np.concatenate([[-1], cuts, [len(block.raw)]])
+    after = cuts.searchsorted(chunks.starts[np.sort(unique)], "right")
+    proof_starts, proof_ends = cuts[after - 1] - WINDOW_BYTES - chunking.min_bytes, np.append(cuts[after], cuts[-1])
+
+    starts, ends = _windows(block, chunking)
+    is_open = ends < proof_ends[proof_starts.searchsorted(starts)]
+    starts, ends = starts[is_open], ends[is_open]
+    bounds = starts.searchsorted(block.bounds)
+    origins = np.repeat(block.bounds[:-1], np.diff(bounds))
+    ranges = (starts - origins) << 32 | (ends - origins)
+    return tb.lists(bounds, tb.structs(digest=_digests(block.raw, starts, ends).view(np.int64), range=ranges))
+
+
+def _windows(block: tb.TextBlock, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
+    """In order, the shortest passage from and up to every word, or every character of an overlong word."""
+    words, size = block.words(tb.NOT_SPACE), chunking.min_passage_words
+    starts, ends, numbers = words.starts, words.ends, np.arange(len(words.starts))
+    if (is_long := ends - starts > _LONGEST_WORD_BYTES).any():
+        lengths = (ends - starts - 1)[is_long]
+        inner = np.repeat(starts[is_long] + 1, lengths) + tb.positions_within(lengths)
+        inner = inner[~block.mask(tb.CONTINUATION)[inner]]
+        starts, ends = np.sort(np.append(starts, inner)), np.sort(np.append(ends, inner))
+        numbers = words.ends.searchsorted(ends)
+    units = tb.Spans(block, starts, ends)
+    owners = np.append(units.owners(), -1)
+
+    lasts = np.minimum(numbers.searchsorted(numbers + size - 1), ends.searchsorted(starts + chunking.min_passage_bytes))
+    firsts = np.flatnonzero(owners[lasts] == owners[:-1])
+    lasts = lasts[firsts]
+    skipped = np.flatnonzero(np.bincount(lasts, minlength=len(ends)) == 0)
+    by_words = numbers.searchsorted(numbers[skipped] - size + 1, "right")
+    back = np.maximum(by_words, starts.searchsorted(ends[skipped] - chunking.min_passage_bytes, "right")) - 1
+    fits = owners[back] == owners[skipped]
+
+    is_short = np.bincount(owners[firsts], minlength=block.count) == 0
+    short = np.flatnonzero(is_short & (np.diff(block.bounds) > max(chunking.min_copy_bytes, 1)))
+    starts = np.concatenate([starts[firsts], starts[back[fits]], block.bounds[short]])
+    ends = np.concatenate([ends[lasts], ends[skipped[fits]], block.bounds[short + 1] - 1])
+    return np.divmod(np.sort(starts << 32 | ends, kind="stable"), 1 << 32)
+
+
+def _digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of overlapping ranges in order, as differences of one running sum over the bytes they cover."""
+    firsts, lasts = np.divmod(_merged(starts << 32 | ends), 1 << 32)
+    covered = np.frombuffer(b"".join(raw[first:last] for first, last in zip(firsts, lasts)), np.uint8)
+    shifts = (firsts - tb.offsets(lasts - firsts)[:-1])[firsts.searchsorted(starts, "right") - 1]
+    powers, inverses = (np.full(len(covered), base).cumprod() for base in (tb.GOLDEN, _GOLDEN_INVERSE))
+    sums = np.append(np.uint64(0), (_BYTE_HASHES[covered] * powers).cumsum())
+    return (sums[ends - shifts] - sums[starts - shifts]) * inverses[starts - shifts]
+
+
+def _merged(ranges: np.ndarray) -> np.ndarray:
+    """Sorted ranges, with those that touch or overlap made one."""
+    starts, reach = ranges >> 32, np.maximum.accumulate(ranges & 0xFFFFFFFF)
+    is_first = starts > np.append(-1, reach)[:-1]
+    return starts[is_first] << 32 | reach[np.roll(is_first, -1)]
 
-def _agreements(contexts: DataFrame) -> DataFrame:
-    """``key, anchor, place, agreed``: the most bytes that a context shares with an earlier one of its anchor.
 
-    Sorted contexts that begin alike lie together. They are compared a batch at a time, so a common anchor spreads over
-    many tasks. Only the earliest of those that reach a batch's border have to meet again, which gives the same result
-    wherever the borders fall.
-    """
-    rows = materialize(contexts).withColumns({"agreed": F.lit(0), "at_border": F.lit(False)})
-    order = "anchor.digest", "anchor.forward", "context", "key.doc_id"
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    within = in_order.mapInArrow(lambda batches: map(_compared, filter(len, batches)), rows.schema)
-    within = materialize(within.withColumn("context", F.when(F.col("at_border"), F.col("context"))))
-    borders = within.where("at_border").groupBy("anchor")
-    across = borders.applyInArrow(lambda own: _compared(own.sort_by("context")), rows.schema)
-    return within.where("NOT at_border").union(across).select("key", "anchor", "place", "agreed")
-
-
-def _compared(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
-    """Rows in order of anchor and context, with ``agreed`` raised to what they show and with ``at_border``."""
-    flat = pa.table(rows).flatten()
-    owners = pc.rank(flat["key.doc_id"], tiebreaker="dense").to_numpy().astype(np.int64)
-    ranks = _ranks(owners, flat["key.text_hash"].to_numpy(), flat["place"].to_numpy())
-    echoes, agreed, at_border = flat["echo"].to_numpy(), flat["agreed"].to_numpy().copy(), np.zeros(len(rows), bool)
-
-    anchors = _ranks(flat["anchor.digest"].to_numpy(), flat["anchor.forward"].to_numpy())
-    shared = np.array([-1, *starmap(_shared_bytes, pairwise(flat["context"].to_pylist()))])
-    shared[1:][np.diff(anchors) != 0] = -1
-    for length in np.union1d(shared[shared >= 0], [0, shared.max() + 1]):
-        # The rows of a group have one anchor and share ``length`` bytes.
-        starts, groups = np.flatnonzero(shared < length), np.cumsum(shared < length) - 1
-        is_later = owners > np.minimum.reduceat(owners, starts)[groups]
-        is_later |= echoes & (ranks > np.minimum.reduceat(ranks, starts)[groups])
-        agreed[is_later & (agreed < length)] = length
-        at_border |= ~is_later & ((groups == 0) | (groups == groups[-1]))
-    rest = rows.drop_columns(["agreed", "at_border"])
-    return rest.append_column("agreed", pa.array(agreed)).append_column("at_border", pa.array(at_border))
-
-
-def _ranks(*columns: np.ndarray) -> np.ndarray:
-    """Each row's place among the distinct rows of some integer columns."""
-    return np.unique(np.column_stack(columns), axis=0, return_inverse=True)[1].ravel()
-
-
-def _shared_bytes(one: bytes, other: bytes) -> int:
-    """The length of the common beginning, which ends at the highest bit that differs."""
-    length = min(len(one), len(other))
-    return length - ((int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])).bit_length() + 7) // 8
-
-
-def _cut_out(text: bytes, edges: list[list[int]], chunking: Chunking) -> dict:
-    """The text without its long repeated passages, and where those were."""
-    enough_bytes = min(chunking.min_passage_bytes, len(text))
+def _cut_out(text: bytes, ranges: np.ndarray) -> dict:
+    """The text without the ranges and the white space that they would leave behind, and where those were."""
     kept, spans, done_bytes, done_chars = [], [], 0, 0
-    for start, end in _merged(sorted(edges)):
-        start = _inward(text, start, 1)
-        end = end if text[end : end + 1].isspace() else _inward(text, end, -1)
-        passage = text[start:end]
-        if len(passage) >= enough_bytes or len(passage.split()) >= chunking.min_passage_words:
-            kept.append(text[done_bytes:start].decode())
-            first = done_chars + len(kept[-1])
-            done_bytes, done_chars = end, first + len(passage.decode())
-            spans.append({"start": first, "end": done_chars})
-    return {"text": "".join(kept) + text[done_bytes:].decode() if spans else None, "spans": spans}
-
-
-def _merged(ranges: list[list[int]]) -> Iterator[tuple[int, int]]:
-    """Sorted ranges, with those that touch or overlap made one."""
-    start, end = ranges[0]
-    for next_start, next_end in ranges[1:]:
-        if next_start > end:
-            yield start, end
-            start = next_start
-        end = max(end, next_end)
-    yield start, end
-
-
-def _inward(text: bytes, edge: int, step: int) -> int:
-    """The nearest start of a word from ``edge`` on; in a script without spaces, that of a character."""
-    nearby = range(edge, edge + step * _LONGEST_WORD_BYTES, step)
-    for place in nearby:
-        if place in (0, len(text)) or text[place - 1 : place].isspace():
-            return place
-    return next(place for place in nearby if not tb.CONTINUATION[text[place]])
+    for start, end in (divmod(own, 1 << 32) for own in ranges.tolist()):
+        start, end = done_bytes if text[done_bytes:start].isspace() else start, _SPACE.match(text, end).end()
+        kept.append(text[done_bytes:start].decode())
+        first = done_chars + len(kept[-1])
+        done_bytes, done_chars = end, first + len(text[start:end].decode())
+        spans.append({"start": spans.pop()["start"] if spans and not kept[-1] else first, "end": done_chars})
+    return {"text": "".join(kept) + text[done_bytes:].decode(), "spans": spans}
