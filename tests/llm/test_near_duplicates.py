@@ -79,6 +79,19 @@ def test_common_text_counts_for_less_but_large_groups_stay_together(spark):
     assert classes == {doc_id: min(doc_id, 100) for doc_id in range(500)}
 
 
+def test_a_family_just_under_the_threshold_is_never_compared_pair_by_pair(spark, monkeypatch):
+    compared, link = spark.sparkContext.accumulator(0), near_duplicates._spanning_links
+
+    def counted_link(outsiders, members, similarity):
+        compared.add(len(outsiders) * len(members))
+        return link(outsiders, members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", counted_link)
+    family = documents(spark, [f"{prose(1, 200)} {prose(100 + number, 16 + number % 9)}" for number in range(1000)])
+    assert found_classes(near_duplicate_classes(family)) == {number: number for number in range(1000)}
+    assert compared.value == 0
+
+
 def test_awkward_rows(spark):
     text, long = prose(3, 100), prose(4, 200_000)
     rows = [

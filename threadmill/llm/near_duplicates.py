@@ -6,7 +6,8 @@
 3. Each member of a bucket is compared with the bucket's most typical text by exact weighted Jaccard similarity, and
    the links are joined into classes. That settles most buckets with one comparison per member.
 4. Buckets that still span several classes are pooled by their largest class, and the texts outside that class are
-   compared with their whole pool. So no link within a bucket is lost, and no pair within a large class is looked at.
+   compared with all of their pool whose unique shingles leave room for a link. So no link within a bucket is lost, and
+   no pair within a large class is looked at.
 """
 
 import hashlib
@@ -30,7 +31,7 @@ from threadmill.scratch import discarding_shuffles, materialize, materialize_res
 Amounts = Column | np.ndarray
 
 _TEXT_ID_BYTES = 16
-_TILE_SHINGLES = 250_000
+_TILE_SHINGLES, _TILE_TEXTS = 250_000, 128
 _ROUNDING = 1e-9
 _VECTORS = pa.schema(
     {
@@ -167,12 +168,13 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _links_between_classes(pools: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each pool's outsiders with all its members, in square tiles of bounded size."""
-    is_outsider = F.col("class") != F.col("main")
+    is_outsider, pools = F.col("class") != F.col("main"), _within_reach(pools, vectors, similarity)
+    share_of_side = F.greatest(F.col("size"), F.lit(_TILE_SHINGLES // _TILE_TEXTS))
     grids = pools.groupBy("main").agg(
-        F.ceil(F.sum(F.when(is_outsider, F.col("size"))) / _TILE_SHINGLES).alias("row"),
-        F.ceil(F.sum("size") / _TILE_SHINGLES).alias("column"),
+        F.ceil(F.sum(F.when(is_outsider, share_of_side)) / _TILE_SHINGLES).alias("row"),
+        F.ceil(F.sum(share_of_side) / _TILE_SHINGLES).alias("column"),
     )
-    texts = salted_join(pools, grids, "main", ["text_id"]).join(vectors.drop("size"), "text_id")
+    texts = salted_join(pools, grids.dropna(), "main", ["text_id"]).join(vectors.drop("size"), "text_id")
 
     def tiled(rows: DataFrame, own: str, crossing: str) -> GroupedData:
         own_line = F.pmod(F.xxhash64("text_id"), F.col(own)).alias(own)
@@ -184,6 +186,18 @@ def _links_between_classes(pools: DataFrame, vectors: DataFrame, similarity: Sim
     return tiles.applyInArrow(lambda left, right: _spanning_links(left, right, similarity), "one binary, other binary")
 
 
+def _within_reach(pools: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could reach the threshold if all their shared weight were in their pool's least unique text.
+
+    This rules out, without a comparison, the pages of one template that each have a little too much of their own.
+    """
+    shared = F.col("weight") * F.col("shared_share")
+    weighed = materialize(pools.join(vectors.select("text_id", "weight", "shared_share"), "text_id"))
+    least = weighed.groupBy("main").agg(F.min(F.col("weight") - shared).alias("least_unique"))
+    could_link = similarity.reached(shared, F.col("weight"), shared + F.col("least_unique"))
+    return materialize(salted_join(weighed, least, "main", ["text_id"]).where(could_link).select(pools.columns))
+
+
 def _spanning_links(outsiders: pa.Table, members: pa.Table, similarity: Similarity) -> pa.Table:
     """As few pairs of classes as connect all that the similar texts of one tile connect."""
     texts = pa.concat_tables([members, outsiders], promote_options="default")
