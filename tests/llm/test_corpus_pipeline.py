@@ -39,6 +39,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {row["text"] for row in found if row["doc_id"] == 11} == {f"{prose(12, 90)} {prose(13, 90)}"}
 
 
+def test_a_null_id_and_a_very_long_text_pass_every_stage(spark, tmp_path):
+    long, own = prose(1, 200_000), prose(2, 100)
+    quoting = " ".join([own, *long.split()[:100]])
+    tables(spark, tmp_path, [(7, long, "en", "web", None), (None, quoting, "en", "web", 0)])
+    found = {row["doc_id"]: row["text"] for row in rows_of(corpus_pipeline.run(spark, str(tmp_path)))}
+    assert found == {7: long, None: f"{own} "}
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     docs = tables(spark, tmp_path, [])
     mixed = corpus_pipeline.run(spark, str(tmp_path))

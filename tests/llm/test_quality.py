@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 from tests.llm.support import by_id, documents, prose, with_clashing_columns
@@ -42,6 +43,39 @@ def test_counts_equal_a_plain_version(spark):
     assert_rows(report.select(COUNTS), [plain_counts(*row) for row in rows])
 
 
+def is_prose(line, rules=QualityRules()):
+    words, letters = line.split(), "".join(line.split())
+    marks = sum(letter in string.punctuation for letter in letters)
+    entries = re.split(r"\s[|>»›•·]\s", line)
+    return not (
+        not any(word.rstrip("\"'”’»)]").endswith(tuple(".!?:…")) or "。" in word for word in words)
+        or marks > 1.5 * len(words) and marks > 0.2 * len(letters)
+        or len(words) >= 4 and 2 * sum(letter in string.ascii_uppercase for letter in letters) > len(letters)
+        or len(entries) >= 3 and len(" ".join(entries).split()) <= 4 * len(entries)
+        or line.strip(string.punctuation + " ").lower() in rules.navigation_phrases
+        or len(words) <= 30 and any(phrase in line.lower() for phrase in rules.boilerplate_phrases)
+    )
+
+
+def test_cleaning_and_verdicts_equal_a_plain_version(spark):
+    draw, pieces = random.Random(2), [*BAD_LINES.values(), "Home.", "|", "end.)", "字。", "A.", "Terms of Use", "", "é"]
+
+    def line(size):
+        return " ".join(draw.choices(pieces + [prose(draw.randrange(300), draw.randint(1, 40))] * 8, k=size))
+
+    texts, expected = [], []
+    for size in draw.choices([1, 2, 4], k=300):
+        lines = [line(size) for _ in range(draw.randint(1, 12))]
+        clean = [own for at, own in enumerate(lines) if not own.strip() or is_prose(own) and own not in lines[:at]]
+        counts = plain_counts(len(texts), "\n".join(lines))
+        lost = counts["word_chars"] - len("".join("".join(clean).split()))
+        kept = not counts["base_failed"] and 2 * lost <= counts["word_chars"]
+        texts.append("\n".join(lines))
+        expected.append(counts | {"kept": kept, "lost_chars": lost, "clean_text": "\n".join(clean)})
+    assert len({(row["base_failed"], row["kept"]) for row in expected}) == 3
+    assert_rows(assess_quality(documents(spark, texts)), expected, ignore=["failed_lines"])
+
+
 def test_each_rule_removes_its_line_and_nothing_else(spark):
     first, second = prose(1, 20), prose(2, 80)
     lines = {**BAD_LINES, "duplicate": first}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.expected import grouped
 from threadmill.llm.url_filters import RULE_SCHEMA, beta_quantile, judge_urls
 from threadmill.llm.urls import registered_domain_of, suffix_of
 
@@ -67,6 +68,55 @@ def test_where_hosts_of_one_domain_differ_each_answers_for_itself(spark):
     assert found["new.spam.test"]["bad_rate"] > 0.8
 
 
+def plain_correlation(families):
+    """The spread of siblings' rates around their mean, set equal to its expectation."""
+    excess = scale = 0
+    for counts in filter(None, ([count for count in family if count[0]] for family in families)):
+        pages, bad = np.array(counts, float).T
+        weights = pages / (1 + 0.1 * (pages - 1))
+        mean = np.average(bad / pages, weights=weights)
+        leverage = mean * (1 - mean) * weights * (1 - weights / weights.sum())
+        excess += weights @ (bad / pages - mean) ** 2 - leverage @ (1 / pages)
+        scale += leverage @ (1 - 1 / pages)
+    return np.clip((excess + 0.1) / (scale + 1), 1e-4, 0.5)
+
+
+def plain_posteriors(counts):
+    """Beta parameters for sites that are named by their labels from the suffix down, from their pages and bad pages."""
+    if () in counts:
+        return {(): (1 + counts[()][1], 1 + counts[()][0] - counts[()][1])}
+    families = grouped([{"parent": site[:-1], "site": site} for site in counts], "parent")
+    correlation = plain_correlation([[counts[row["site"]] for row in own] for own in families.values()])
+    evidence = {site: np.array(own) / (1 + correlation * (own[0] - 1)) for site, own in counts.items()}
+    above = plain_posteriors({name: sum(evidence[row["site"]] for row in own) for name, own in families.items()})
+    posteriors = {}
+    for site, (pages, bad) in counts.items():
+        alpha, total = above[site[:-1]][0] - evidence[site][1], sum(above[site[:-1]]) - evidence[site][0]
+        mean = alpha / total
+        of_parent = mean * (1 - mean) / (total + 1)
+        variance = of_parent + correlation * (mean * (1 - mean) - of_parent)
+        strength = mean * (1 - mean) / variance - 1
+        posteriors[site] = strength * mean + bad, strength * (1 - mean) + pages - bad
+    return posteriors
+
+
+def test_all_three_levels_equal_a_plain_version(spark):
+    draw, counts = np.random.default_rng(1), {}
+    for suffix, usual in {"test": 0.1, "example": 0.3, "invalid": 0.8}.items():
+        for domain, rate in enumerate(draw.beta(4 * usual, 4 * (1 - usual), 6)):
+            for host, pages in enumerate(draw.choice([0, 1, 5, 60], draw.integers(1, 5)).tolist()):
+                counts[suffix, f"site{domain}", f"host{host}"] = pages, int(draw.binomial(pages, rate))
+    hosts = {site: ".".join(reversed(site)) for site in counts}
+    outcomes = [(f"http://{hosts[site]}/", page < bad) for site, (size, bad) in counts.items() for page in range(size)]
+    found = by_id(judged(spark, enumerate(f"http://{host}/" for host in hosts.values()), outcomes), "host")
+    for site, (alpha, beta) in plain_posteriors(counts).items():
+        row, rates = found[hosts[site]], draw.beta(alpha, beta, 100_000)
+        assert row["bad_rate"] == pytest.approx(alpha / (alpha + beta))
+        assert row["bad_rate_low"] == pytest.approx(np.quantile(rates, 0.05), abs=0.005)
+        assert row["verdict"] == ("block" if row["bad_rate_low"] > 0.5 else "allow")
+    assert {row["verdict"] for row in found.values()} == {"allow", "block"}
+
+
 def test_the_longest_rule_wins_among_awkward_rows(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")]
     rules += [("tie.org", "", "allow"), ("tie.org", "", "block"), ("com", "/", "allow"), ("org", None, "block")]

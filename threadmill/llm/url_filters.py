@@ -42,8 +42,9 @@ def judge_urls(
 
     ``rules`` has ``host, path, verdict``. A rule fits its host and all subdomains if the URL's path starts with its
     own. The longest one that fits decides, and among equally long ones ``block`` does; rules with a null are ignored.
-    Where none fits, :func:`host_reputations` does. A null URL, or one without ``://``, has the empty host and path.
-    Repeated rows and null ids each get their row. Other columns are ignored, and an empty table gives no rows.
+    Where none fits, :func:`host_reputations` does. A null URL, or one without ``://``, has the empty host and path, and
+    one of any length is read whole. Repeated rows and null ids each get their row. Other columns are ignored, and an
+    empty table gives no rows.
     """
     url = F.col("url")
     urls = materialize(pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path")))
