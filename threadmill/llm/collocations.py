@@ -7,22 +7,22 @@ weighted, instead of in the corpus. A trigger is one word shorter than the longe
 the chunk where it starts; one that starts in a chunk's closing trigger is left to the next chunk.
 
 Phrases are counted by rising length. Most occur once, and never leave their task, because a phrase can be frequent only
-if the two that are a word shorter are.
+if the two that are a word shorter are. The others are tallied in Arrow and shuffled packed, a row for each bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm import text_blocks as tb
-from threadmill.operators.ordering import OrderedGroups
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import discarding_shuffles, materialize, materialize_result
 
@@ -39,6 +39,10 @@ _SPACE, _BREAK = b" \n"
 # Bounds the Bloom filter that tasks receive to 32 MB. A corpus that fills it only has more phrases counted.
 _MAX_SIEVE_CELLS = 1 << 22
 _PHRASES_PER_CELL = 4
+# The most bytes of phrases that a bucket gets on average, and that a task tallies at once.
+_BUCKET_BYTES = 4 << 20
+_RANKING_FAN_IN = 32
+_TALLIES = "bucket long, lang string, phrases binary, counts array<long>"
 _PARTS = pa.list_(pa.binary())
 _MARK = pa.struct({"cell": pa.int32(), "bits": pa.int64()})
 
@@ -74,11 +78,8 @@ def mine_collocations(docs: DataFrame, phrases: Phrases = Phrases()) -> DataFram
     spark = docs.sparkSession
     with discarding_shuffles(spark):
         counts = materialize_result(spark, lambda: count_phrases(materialize(parse_dictionary(docs, phrases)), phrases))
-        scored = materialize(_scored(counts.where("words > 0"), phrases))
-    falling = scored.withColumns({"by_score": -F.col("score"), "by_count": -F.col("count")})
-    ranked = OrderedGroups(falling, ["lang"], ["by_score", "by_count", "phrase"]).numbered("place")
     totals = counts.where("words = 0").select("lang", F.col("count").alias("total_words"))
-    best = ranked.where(F.col("place") < phrases.top).join(totals, "lang").withColumn("rank", F.col("place") + 1)
+    best = _ranked(_scored(counts.where("words > 0"), phrases), phrases.top).join(totals, "lang")
     return best.select("lang", "rank", "phrase", "count", "left_count", "right_count", "total_words", "score")
 
 
@@ -98,25 +99,40 @@ def count_phrases(dictionary: DataFrame, phrases: Phrases = Phrases()) -> DataFr
 
     The phrase of 0 words has the number of all words in its language.
     """
-    levels, sieve = [], None
+    text_bytes = dictionary.agg(F.sum(F.length("chunk"))).first()[0] or 0
+    levels, sieve, cores = [], None, dictionary.sparkSession.sparkContext.defaultParallelism
     for words in range(1, phrases.max_words + 1):
-        found = F.explode(tb.block_udf(partial(_own_phrases, words, phrases.max_words - 1, sieve), _PARTS)("chunk"))
-        counts = (
-            dictionary.select("lang", "frequency", found.alias("found"))
-            .groupBy("lang", F.col("found").cast("string").alias("phrase"))
-            .agg(F.sum("frequency").alias("count"), F.lit(words).alias("words"))
+        buckets = max(2 * cores, words * text_bytes // _BUCKET_BYTES)
+        own = partial(_own_phrases, words, phrases.max_words - 1, sieve, buckets)
+        tallies = dictionary.mapInArrow(partial(_tallies, own), _TALLIES)
+        counts = tallies.groupBy("bucket").applyInArrow(
+            lambda bucket: _frequent(bucket, phrases.min_count), "lang string, phrase binary, count long"
         )
+        counts = materialize(counts.withColumns({"words": F.lit(words), "phrase": F.col("phrase").cast("string")}))
         if words == 1:
-            counts = materialize(counts)
-            total = F.lit("").alias("phrase"), F.sum("count").alias("count"), F.lit(0).alias("words")
-            levels.append(counts.groupBy("lang").agg(*total))
-        levels.append(frequent := materialize(counts.where(F.col("count") >= phrases.min_count)))
+            total = F.sum("count").alias("count"), F.lit(0).alias("words")
+            levels.append(counts.where("phrase = ''").groupBy("lang", "phrase").agg(*total))
+        levels.append(frequent := counts.where("phrase != ''"))
         if words == phrases.max_words or not (size := frequent.count()):
             break
         sieve = _sieve(frequent, words, min(-(-size // _PHRASES_PER_CELL), _MAX_SIEVE_CELLS))
     return reduce(DataFrame.unionByName, levels).select("lang", "words", "phrase", "count")
 
 
+def _ranked(scored: DataFrame, top: int) -> DataFrame:
+    """The best of each language, found within many shares of it whose bounded lists are then merged in two steps."""
+    order = (-F.col("score")).alias("by_score"), (-F.col("count")).alias("by_count")
+    entry = F.struct(*order, "phrase", "count", "left_count", "right_count", "score")
+    share = F.pmod(F.hash("phrase"), F.lit(_RANKING_FAN_IN**2))
+    entries = scored.select("lang", share.alias("share"), entry.alias("entry"))
+    placed = entries.withColumn("place", F.row_number().over(Window.partitionBy("lang", "share").orderBy("entry")))
+    merged = placed.where(F.col("place") <= top).groupBy("lang", F.col("share") % _RANKING_FAN_IN)
+    merged = merged.agg(F.slice(F.sort_array(F.collect_list("entry")), 1, top).alias("best")).groupBy("lang")
+    merged = merged.agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, top).alias("best"))
+    best = merged.select("lang", F.posexplode("best"))
+    return best.select("lang", (F.col("pos") + 1).cast("long").alias("rank"), "col.*")
+
+
 def _scored(counts: DataFrame, phrases: Phrases) -> DataFrame:
     """The candidates that no longer one subsumes, at their weakest cut. Every part of one is itself in ``counts``."""
     size, words = F.col("words"), F.split("phrase", " ")
@@ -170,21 +186,48 @@ def _chunks(phrases: Phrases, texts: pa.Array) -> pa.ListArray:
     return tb.lists(starts.searchsorted(words.bounds), tb.slices(letters[wanted].tobytes(), places[starts], ends))
 
 
-def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, chunks: pa.Array) -> pa.ListArray:
+def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, buckets: int, chunks: pa.RecordBatch) -> pa.Table:
     """The phrases of ``length`` words that start before the closing trigger, if ``sieve`` has both their parts."""
-    block = tb.TextBlock(chunks)
+    block = tb.TextBlock(chunks["chunk"])
     letters, words = np.frombuffer(block.raw, np.uint8), block.words(tb.NOT_SPACE)
     limits = words.bounds[1:] - overlap * (letters[block.bounds[1:] - 2] != _BREAK)
-    firsts = np.arange(len(words.starts))
+    word_hashes, owners, pieces = words.hashes(), words.owners(), tb.offsets(letters[words.ends] == _BREAK)
+    firsts, hashes = tb.gram_hashes(word_hashes, pieces, length)
+    wanted = firsts < limits[owners[firsts]]
     if sieve is not None:
-        pieces = tb.offsets(letters[words.ends] == _BREAK)
-        shorter, hashes = tb.gram_hashes(words.hashes(), pieces, length - 1)
-        cells, bits = _marks(hashes, len(sieve))
-        shorter = shorter[sieve[cells] & bits == bits]
-        firsts = shorter[:-1][(np.diff(shorter) == 1) & (np.diff(pieces[shorter]) == 0)]
-    firsts = firsts[firsts < np.repeat(limits, words.per_text)[firsts]]
+        shorter, shorter_hashes = tb.gram_hashes(word_hashes, pieces, length - 1)
+        cells, bits = _marks(shorter_hashes, len(sieve))
+        passes = np.zeros(len(owners), np.bool_)
+        passes[shorter] = sieve[cells] & bits == bits
+        wanted &= passes[firsts] & passes[firsts + 1]
+    firsts, of_chunk = firsts[wanted], chunks.drop_columns("chunk").take(owners[firsts[wanted]])
     spelled = pc.binary_join_element_wise(*(words.take(firsts + step) for step in range(length)), b" ")
-    return tb.lists(firsts.searchsorted(words.bounds), spelled)
+    found = {"bucket": (hashes[wanted] % buckets).view(np.int64), "lang": of_chunk["lang"], "phrase": spelled}
+    return pa.table({**found, "count": of_chunk["frequency"]})
+
+
+def _tallies(own: Callable[[pa.RecordBatch], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each share of the chunks, a row per bucket and language: its phrases, one to a line, and their counts."""
+    for chunks in (part for batch in batches for part in tb.row_blocks(batch, "chunk", _BUCKET_BYTES)):
+        summed = _summed(pa.concat_tables(map(own, tb.row_blocks(chunks, "chunk"))), "bucket", "lang", "phrase")
+        rows = summed.group_by(["bucket", "lang"], use_threads=False).aggregate([("phrase", "list"), ("count", "list")])
+        packed = {"phrases": pc.binary_join(rows["phrase_list"], b"\n"), "counts": rows["count_list"]}
+        yield from pa.table({"bucket": rows["bucket"], "lang": rows["lang"], **packed}).to_batches()
+
+
+def _frequent(tallies: pa.Table, min_count: int) -> pa.Table:
+    """One bucket's frequent phrases and, under the empty phrase, how many it has in all for each language."""
+    counts, phrases = tallies["counts"], pc.list_flatten(pc.split_pattern(tallies["phrases"], "\n"))
+    langs = tallies["lang"].take(pc.list_parent_indices(counts))
+    summed = _summed(pa.table({"lang": langs, "phrase": phrases, "count": pc.list_flatten(counts)}), "lang", "phrase")
+    totals = _summed(summed, "lang")
+    totals = totals.add_column(1, "phrase", pa.array([b""] * len(totals), phrases.type))
+    return pa.concat_tables([summed.filter(summed["count"].to_numpy() >= min_count), totals])
+
+
+def _summed(counts: pa.Table, *key: str) -> pa.Table:
+    summed = counts.group_by(list(key), use_threads=False).aggregate([("count", "sum")])
+    return summed.select(key).append_column("count", summed["count_sum"])
 
 
 def _sieve(frequent: DataFrame, length: int, size: int) -> np.ndarray:
