@@ -62,8 +62,9 @@ def test_every_phrase_is_counted_once_wherever_the_cuts_fall(spark, changes):
     assert len(assert_exact(spark, mixed_rows(), replace(Phrases(min_count=3), **changes))) > 100
 
 
-def test_a_full_sieve_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "_MAX_SIEVE_CELLS", 1)
+def test_a_full_sieve_and_buckets_that_are_split_again_change_nothing(spark, monkeypatch):
+    for name, value in {"_MAX_SIEVE_CELLS": 1, "_FAN_OUT": 3, "_BUCKET_BYTES": 7000, "_TALLY_BYTES": 5000}.items():
+        monkeypatch.setattr(collocations, name, value)
     assert_exact(spark, mixed_rows(), Phrases(min_count=5))
 
 

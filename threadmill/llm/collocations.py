@@ -7,7 +7,9 @@ weighted, instead of in the corpus. A trigger is one word shorter than the longe
 the chunk where it starts; one that starts in a chunk's closing trigger is left to the next chunk.
 
 Phrases are counted by rising length. Most occur once, and never leave their task, because a phrase can be frequent only
-if the two that are a word shorter are. The others are tallied in Arrow and shuffled packed, a row for each bucket.
+if the two that are a word shorter are. The others are tallied in Arrow and shuffled packed, a row for each bucket. A
+shuffle splits only a fixed number of ways, so rows stay full at any size, and a large corpus takes two or three to fill
+its buckets.
 """
 
 from __future__ import annotations
@@ -35,13 +37,14 @@ _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _ENDS_PIECE = tb.byte_class(lambda byte: byte in _PIECE_ENDS)
 _IN_WORD = tb.byte_class(lambda byte: byte not in _PIECE_ENDS + b" \t")
 _SPACE, _BREAK = b" \n"
+_IN_LINE = tb.byte_class(lambda byte: byte != _BREAK)
 
 # Bounds the Bloom filter that tasks receive to 32 MB. A corpus that fills it only has more phrases counted.
 _MAX_SIEVE_CELLS = 1 << 22
 _PHRASES_PER_CELL = 4
 # The most bytes of phrases that a bucket gets on average, and that a task tallies at once.
-_BUCKET_BYTES = 4 << 20
-_RANKING_FAN_IN = 32
+_BUCKET_BYTES, _TALLY_BYTES = 16 << 20, 4 << 20
+_FAN_OUT, _RANKING_FAN_IN = 128, 32
 _TALLIES = "bucket long, lang string, phrases binary, counts array<long>"
 _PARTS = pa.list_(pa.binary())
 _MARK = pa.struct({"cell": pa.int32(), "bits": pa.int64()})
@@ -100,12 +103,10 @@ def count_phrases(dictionary: DataFrame, phrases: Phrases = Phrases()) -> DataFr
     The phrase of 0 words has the number of all words in its language.
     """
     text_bytes = dictionary.agg(F.sum(F.length("chunk"))).first()[0] or 0
-    levels, sieve, cores = [], None, dictionary.sparkSession.sparkContext.defaultParallelism
+    levels, sieve = [], None
     for words in range(1, phrases.max_words + 1):
-        buckets = max(2 * cores, words * text_bytes // _BUCKET_BYTES)
-        own = partial(_own_phrases, words, phrases.max_words - 1, sieve, buckets)
-        tallies = dictionary.mapInArrow(partial(_tallies, own), _TALLIES)
-        counts = tallies.groupBy("bucket").applyInArrow(
+        tallies = _tallied(dictionary, "chunk", partial(_own_phrases, words, phrases.max_words - 1, sieve))
+        counts = _split_into(tallies, words * text_bytes // _BUCKET_BYTES).groupBy("bucket").applyInArrow(
             lambda bucket: _frequent(bucket, phrases.min_count), "lang string, phrase binary, count long"
         )
         counts = materialize(counts.withColumns({"words": F.lit(words), "phrase": F.col("phrase").cast("string")}))
@@ -186,7 +187,7 @@ def _chunks(phrases: Phrases, texts: pa.Array) -> pa.ListArray:
     return tb.lists(starts.searchsorted(words.bounds), tb.slices(letters[wanted].tobytes(), places[starts], ends))
 
 
-def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, buckets: int, chunks: pa.RecordBatch) -> pa.Table:
+def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, chunks: pa.RecordBatch) -> pa.Table:
     """The phrases of ``length`` words that start before the closing trigger, if ``sieve`` has both their parts."""
     block = tb.TextBlock(chunks["chunk"])
     letters, words = np.frombuffer(block.raw, np.uint8), block.words(tb.NOT_SPACE)
@@ -202,26 +203,54 @@ def _own_phrases(length: int, overlap: int, sieve: np.ndarray | None, buckets: i
         wanted &= passes[firsts] & passes[firsts + 1]
     firsts, of_chunk = firsts[wanted], chunks.drop_columns("chunk").take(owners[firsts[wanted]])
     spelled = pc.binary_join_element_wise(*(words.take(firsts + step) for step in range(length)), b" ")
-    found = {"bucket": (hashes[wanted] % buckets).view(np.int64), "lang": of_chunk["lang"], "phrase": spelled}
+    found = {"bucket": (hashes[wanted] % _FAN_OUT).view(np.int64), "lang": of_chunk["lang"], "phrase": spelled}
     return pa.table({**found, "count": of_chunk["frequency"]})
 
 
-def _tallies(own: Callable[[pa.RecordBatch], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each share of the chunks, a row per bucket and language: its phrases, one to a line, and their counts."""
-    for chunks in (part for batch in batches for part in tb.row_blocks(batch, "chunk", _BUCKET_BYTES)):
-        summed = _summed(pa.concat_tables(map(own, tb.row_blocks(chunks, "chunk"))), "bucket", "lang", "phrase")
-        rows = summed.group_by(["bucket", "lang"], use_threads=False).aggregate([("phrase", "list"), ("count", "list")])
-        packed = {"phrases": pc.binary_join(rows["phrase_list"], b"\n"), "counts": rows["count_list"]}
-        yield from pa.table({"bucket": rows["bucket"], "lang": rows["lang"], **packed}).to_batches()
+def _tallied(rows: DataFrame, text: str, find: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
+    """Add up the ``bucket, lang, phrase, count`` that ``find`` makes of each share of the column ``text``.
+
+    Each share gives a row per bucket and language, with its ``phrases``, one to a line, and their ``counts``.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (share for batch in batches for share in tb.row_blocks(batch, text, _TALLY_BYTES)):
+            summed = _summed(pa.concat_tables(map(find, tb.row_blocks(share, text))), "bucket", "lang", "phrase")
+            lists = summed.group_by(["bucket", "lang"], use_threads=False)
+            lists = lists.aggregate([("phrase", "list"), ("count", "list")])
+            packed = {"phrases": pc.binary_join(lists["phrase_list"], b"\n"), "counts": lists["count_list"]}
+            yield from pa.table({"bucket": lists["bucket"], "lang": lists["lang"], **packed}).to_batches()
+
+    return rows.mapInArrow(tally, _TALLIES)
+
+
+def _split_into(tallies: DataFrame, wanted: int) -> DataFrame:
+    """The tallies in at least so many buckets."""
+
+    def split(buckets: int, ways: int, rows: pa.RecordBatch) -> pa.Table:
+        own = _unpacked(pa.table(rows))
+        hashes = tb.mix(tb.TextBlock(rows["phrases"]).words(_IN_LINE).hashes() + np.uint64(buckets))
+        return own.set_column(0, "bucket", pa.array(own["bucket"].to_numpy() * ways + (hashes % ways).view(np.int64)))
+
+    buckets, tasks = _FAN_OUT, int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while buckets < wanted:
+        ways, salt = min(-(-wanted // buckets), _FAN_OUT), F.pmod(F.hash("phrases"), F.lit(4 * tasks // buckets + 1))
+        gathered = tallies.repartition("bucket", salt).sortWithinPartitions("bucket", "lang")
+        tallies, buckets = _tallied(gathered, "phrases", partial(split, buckets, ways)), buckets * ways
+    return tallies
+
+
+def _unpacked(tallies: pa.Table) -> pa.Table:
+    owners = tallies.select(["bucket", "lang"]).take(pc.list_parent_indices(tallies["counts"]))
+    phrases = pc.list_flatten(pc.split_pattern(tallies["phrases"], "\n"))
+    return owners.append_column("phrase", phrases).append_column("count", pc.list_flatten(tallies["counts"]))
 
 
 def _frequent(tallies: pa.Table, min_count: int) -> pa.Table:
     """One bucket's frequent phrases and, under the empty phrase, how many it has in all for each language."""
-    counts, phrases = tallies["counts"], pc.list_flatten(pc.split_pattern(tallies["phrases"], "\n"))
-    langs = tallies["lang"].take(pc.list_parent_indices(counts))
-    summed = _summed(pa.table({"lang": langs, "phrase": phrases, "count": pc.list_flatten(counts)}), "lang", "phrase")
+    summed = _summed(_unpacked(tallies), "lang", "phrase")
     totals = _summed(summed, "lang")
-    totals = totals.add_column(1, "phrase", pa.array([b""] * len(totals), phrases.type))
+    totals = totals.add_column(1, "phrase", pa.array([b""] * len(totals), summed["phrase"].type))
     return pa.concat_tables([summed.filter(summed["count"].to_numpy() >= min_count), totals])
 
 

@@ -7,10 +7,12 @@ WITH pieces AS (
     FROM documents)
 ), counts AS (
   SELECT lang, words[first : first + size - 1] AS phrase, count(*) AS f
-  FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS first FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+  FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS first
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
   GROUP BY ALL HAVING f >= 30
 ), weakest AS (
-  SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, tail.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+  SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, tail.f AS r,
+    (2000000::HUGEINT * a // (l + r))::BIGINT AS score
   FROM (SELECT *, unnest(range(1, len(phrase))) AS k FROM counts) AS whole
   JOIN counts AS head ON head.lang = whole.lang AND head.phrase = whole.phrase[1 : k]
   JOIN counts AS tail ON tail.lang = whole.lang AND tail.phrase = whole.phrase[k + 1 :]
@@ -25,6 +27,7 @@ WITH pieces AS (
   SELECT lang, array_to_string(phrase, ' ') AS phrase, a, l, r, score
   FROM weakest LEFT JOIN around USING (lang, phrase) WHERE 100 * coalesce(longer, 0) < 80 * a
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+  phrase, a, l, r, n, score
 FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000

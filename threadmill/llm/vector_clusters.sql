@@ -11,7 +11,8 @@ WITH RECURSIVE vectors AS (
   FROM centroids LEFT JOIN (
     SELECT cluster, list(vector) AS members
     FROM (
-      SELECT cluster, vector, list_sum([(vector[i] - centroid[i]) * (vector[i] - centroid[i]) FOR i IN range(1, 65)]) AS gap
+      SELECT cluster, vector,
+        list_sum([(vector[i] - centroid[i]) * (vector[i] - centroid[i]) FOR i IN range(1, 65)]) AS gap
       FROM vectors, centroids QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY gap, cluster) = 1)
     GROUP BY cluster) USING (cluster)
   WHERE moves < 3
