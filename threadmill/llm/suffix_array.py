@@ -5,8 +5,6 @@ one byte in front of a smaller one, so a scan over the buckets of first bytes pu
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from threadmill.llm.text_blocks import offsets
@@ -70,9 +68,9 @@ def smaller_than_successor(text: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(raw: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
-    cells = pa.py_buffer(np.ascontiguousarray(_prefixes(raw, depth)[starts]).reshape(-1))
-    keys = pa.Array.from_buffers(pa.binary(depth), len(starts), [None, cells])
-    return starts[pc.sort_indices(keys).to_numpy()]
+    """Eight bytes, read as a number, order most suffixes. A merge sort, quick on nearly sorted input, does the rest."""
+    starts = starts[_prefixes(raw, 8)[starts].view(">u8").ravel().astype(np.uint64).argsort()]
+    return starts[_prefixes(raw, depth)[starts].view(f"V{depth}").ravel().argsort(kind="stable")]
 
 
 def _prefixes(raw: bytes, depth: int) -> np.ndarray:
