@@ -66,7 +66,8 @@ def ingest_folder(folder: str, store: Store, input_format: str = "auto", interva
     def load(_: DataFrame, batch_no: int) -> None:
         listing = list_tree(store.spark, folder)
         if not (fresh := _claim_paths(store, listing.files, batch_no)).isEmpty():
-            _ingest(store, f"ingest-{batch_name(batch_no)}", examine_tree(replace(listing, files=fresh), input_format))
+            listing = replace(listing, files=listing.files.join(fresh, "path", "left_semi"))
+            _ingest(store, f"ingest-{batch_name(batch_no)}", examine_tree(listing, input_format))
 
     ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return _start(ticks, store, "ingest_exports", load, interval)
