@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_commands import Interrupted, snapshot
+from threadmill import cli
 from threadmill.operators.extraction import to_signals
 from threadmill.operators.inference import INSTRUCTION, Caller
 from threadmill.plans import commands
 from threadmill.plans.maintenance import maintain
-from threadmill.plans.model_calls import send_in_waves
+from threadmill.plans.model_calls import Limits, PausedError, send_in_waves
 from threadmill.plans.options import RunOptions
 from threadmill.plans.run import MissingInputError
 from threadmill.schemas import EVENTS, VARIABLES
@@ -80,6 +81,42 @@ def test_no_stored_chunk_is_sent_again_whatever_the_wave_size(spark, models, tmp
     assert send_in_waves(replies, "job", chunks, caller).count() == 25 and not models.new_calls()
 
 
+def test_an_outage_costs_one_wave(spark, models, tmp_path):
+    chunks = spark.range(14).selectExpr("'a' conversation_id", "id chunk_index", "hex(id) chunk_text")
+    replies = Store(spark, str(tmp_path)).replies
+
+    def send(failing):
+        return send_in_waves(replies, "job", chunks, Caller(models.failing_on(*failing)), 4, limits=Limits(None, 0.5))
+
+    with pytest.raises(PausedError, match="3 of 4 calls did not reach the model. 6 chunks"):
+        send(failing="01567")
+    assert models.new_calls() == list("01234567")
+    # After the last wave there is nothing left to spare, so its failures are stored like any others.
+    assert send(failing="CD").where("failure = 'unreachable'").count() == 7
+    assert models.new_calls() == list("89ABCD")
+
+
+def test_a_budget_pauses_a_run_and_each_restart_spends_it_anew(spark, models, tmp_path, monkeypatch, capsys):
+    # These notes are made up for the test.
+    options = delivery(tmp_path, "first", a="tulip roses daisy", b="poppy aster lilac peony")
+    monkeypatch.setattr(cli, "_model", lambda address: models.failing_on())
+    common, store = ["--out", options.output, "--model", "made.up:model"], Store(spark, options.output)
+    extract = ["extract", "--in", options.input, "--chunk-chars", "6", "--export", "none"]
+    for command, unsent in ([*extract, "--max-calls", "3", "--wave-calls", "2"], 4), (["restart"], 1):
+        with pytest.raises(SystemExit) as stop:
+            cli.main(command + common)
+        assert stop.value.code == cli.PAUSED_STATUS and f"{unsent} chunks are unsent" in capsys.readouterr().err
+        assert len(models.new_calls()) == 3 and stored(store) == []
+    cli.main(["restart", *common])
+    assert models.new_calls() == ["peony"] and len(stored(store)) == store.receipts.read().count() == 7
+
+
+@pytest.mark.parametrize("limit", [{"max_calls": 0}, {"max_unreachable": 1.5}])
+def test_limits_that_make_no_sense_are_refused(limit):
+    with pytest.raises(ValueError, match=next(iter(limit))):
+        RunOptions("out", **limit)
+
+
 def test_a_stopped_extraction_keeps_its_replies(spark, models, tmp_path):
     # These notes are made up for the test.
     options = replace(delivery(tmp_path, "first", a="tulip roses daisy", b="urgent"), wave_calls=3)

@@ -11,10 +11,14 @@ from threadmill.operators.inference import HttpModel, Model
 from threadmill.operators.validation import SchemaError
 from threadmill.plans import commands
 from threadmill.plans.maintenance import maintain
+from threadmill.plans.model_calls import PausedError
 from threadmill.plans.options import CHOICES, RunOptions
 from threadmill.plans.run import MissingInputError
 from threadmill.session import build_session
 
+# The usual exit status for a temporary failure, which tells a scheduler to try again later.
+PAUSED_STATUS = 75
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -41,6 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             run = commands.start(build_session(), command, options, model)
     except (MissingInputError, SchemaError) as error:
         parser.exit(1, f"{error}\n")
+    except PausedError as pause:
+        parser.exit(PAUSED_STATUS, f"{pause} Go on with the command restart.\n")
     print(f"Run {run.run_id} is complete in {options.output}.")
 
 
@@ -66,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--concurrent-calls", type=int, help="model calls that each task has in flight (default: 1)")
     add("--call-timeout", type=float, help="seconds to wait for the model (default: 60)")
     add("--wave-calls", type=int, help="model calls after which the replies are stored (default: by cluster size)")
+    add("--max-calls", type=int, help="pause after so many model calls; each restart allows as many again")
+    add("--max-unreachable", type=float, help="pause once more than this share of a wave fails to reach the model")
     add("--calls", help="Parquet log of model calls to extract from, instead of calling a model")
     add("--clusters", type=int, help="number of topics (default: 3)")
     add("--export", dest="export_format", choices=CHOICES["export_format"], help="export format (default: both)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,28 @@ from threadmill.scratch import materialize, scratch_folder, scratch_scope
 from threadmill.sinks.batches import BatchTable, batch_name
 
 
+class PausedError(RuntimeError):
+    """A job reached one of its :class:`Limits` with chunks still unsent. Every reply so far is stored."""
+
+
+@dataclass(frozen=True)
+class Limits:
+    """When a job pauses. By default it never does.
+
+    ``max_calls`` is what one start may spend. ``max_unreachable`` is the share of a wave that may fail to reach the
+    model, so that an outage costs one wave and does not turn all remaining chunks into failures.
+    """
+
+    max_calls: int | None = None
+    max_unreachable: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.max_calls is not None and self.max_calls <= 0:
+            raise ValueError("max_calls must be positive.")
+        if not 0 <= self.max_unreachable <= 1:
+            raise ValueError("max_unreachable must be from 0 to 1.")
+
+
 @scratch_scope()
 def send_in_waves(
     replies: BatchTable,
@@ -22,28 +45,38 @@ def send_in_waves(
     caller: Caller,
     wave_calls: int | None = None,
     on_wave: Callable[[int], None] | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Send the ``chunks`` for which ``job`` has stored neither a reply nor a failure, and return all its replies.
 
     Each wave of ``wave_calls`` chunks is a batch of ``replies``, so a stop loses one wave at most, and calling this
     again goes on from there, with any wave size. By default a wave gives every core two tasks. ``on_wave`` gets the
     number of each wave once it is stored. Chunks of different extractions are told apart by an ``extraction`` column.
+    A job that reaches its ``limits`` before its last chunk raises :class:`PausedError`, and so never returns a part.
     """
     spark, stored = chunks.sparkSession, waves_of(replies, job)
     key = [*CHUNK_KEY, *{"extraction"} & set(chunks.columns)]
     wave_calls = wave_calls or 2 * spark.sparkContext.defaultParallelism * caller.calls_per_task
     unsent = materialize(chunks.select(*key, "chunk_text").join(replies.read(stored).select(key), key, "left_anti"))
-    calls, queue = unsent.count(), scratch_folder(spark, "queue")
-    if calls > wave_calls:
+    waiting, queue = unsent.count(), scratch_folder(spark, "queue")
+    calls = min(waiting, limits.max_calls or waiting)
+    if is_divided := waiting > min(calls, wave_calls):
         # In this order whole conversations are finished first.
-        numbered = OrderedGroups(unsent, [], key).numbered("call_no")
+        numbered = OrderedGroups(unsent, [], key).numbered("call_no").where(F.col("call_no") < calls)
         waves = numbered.select(*unsent.columns, F.floor(F.col("call_no") / wave_calls).alias("wave"))
         waves.write.mode("append").partitionBy("wave").parquet(queue)
     for place, first in enumerate(range(0, calls, wave_calls)):
-        wave = spark.read.schema(unsent.schema).parquet(f"{queue}/wave={place}") if calls > wave_calls else unsent
-        replies.append(f"{job}-{batch_name(len(stored) + place)}", caller.ask(wave, min(wave_calls, calls - first)))
+        wave = spark.read.schema(unsent.schema).parquet(f"{queue}/wave={place}") if is_divided else unsent
+        batch, size = f"{job}-{batch_name(len(stored) + place)}", min(wave_calls, calls - first)
+        replies.append(batch, caller.ask(wave, size))
         if on_wave:
             on_wave(len(stored) + place)
+        if (waiting := waiting - size) and limits.max_unreachable < 1:
+            failed = replies.read([batch]).where(F.col("failure") == "unreachable").count()
+            if failed / size > limits.max_unreachable:
+                raise PausedError(f"{failed} of {size} calls did not reach the model. {waiting} chunks are unsent.")
+    if waiting:
+        raise PausedError(f"The limit of {calls} calls is reached. {waiting} chunks are unsent.")
     return replies.read(waves_of(replies, job))
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from threadmill.operators.chunking import DEFAULT_CHUNK_CHARS
 from threadmill.operators.inference import CALL_TIMEOUT_SECONDS, DEFAULT_MODEL_NAME
 from threadmill.operators.topics import DEFAULT_CLUSTERS
+from threadmill.plans.model_calls import Limits
 from threadmill.sinks.store import EXPORT_FORMATS
 from threadmill.sources.files import INPUT_FORMATS
 from threadmill.sources.large_exports import SPLIT_BYTES
@@ -41,6 +42,8 @@ class RunOptions:
         concurrent_calls: How many calls to the model each task has in flight.
         call_timeout: The seconds after which a call counts as failed.
         wave_calls: After how many calls the replies are stored. The default gives every core two tasks.
+        max_calls: After how many calls the run pauses until it is restarted, which allows as many again.
+        max_unreachable: The run also pauses once more than this share of a wave fails to reach the model.
         calls: A Parquet log of model calls that were made elsewhere, to extract from instead of calling a model.
         clusters: The number of topics.
         export_format: ``parquet``, ``json``, ``both`` or ``none``.
@@ -62,6 +65,8 @@ class RunOptions:
     concurrent_calls: int = 1
     call_timeout: float = CALL_TIMEOUT_SECONDS
     wave_calls: int | None = None
+    max_calls: int | None = None
+    max_unreachable: float = 1.0
     calls: str | None = None
     split_bytes: int = SPLIT_BYTES
     clusters: int = DEFAULT_CLUSTERS
@@ -82,3 +87,7 @@ class RunOptions:
         for name in ("clusters", "concurrent_calls", "call_timeout", "wave_calls", "split_bytes"):
             if (value := getattr(self, name)) is not None and value <= 0:
                 raise ValueError(f"{name} must be positive.")
+        self.call_limits()
+
+    def call_limits(self) -> Limits:
+        return Limits(self.max_calls, self.max_unreachable)

@@ -198,7 +198,7 @@ def _consult_model(run: Run, chunks: Callable[[], DataFrame]) -> None:
     def call() -> None:
         caller = Caller(run.model, options.model_name, options.call_timeout, options.concurrent_calls)
         on_wave = run.on_step and (lambda number: run.on_step(f"replies-{number}"))
-        send_in_waves(store.replies, run.run_id, chunks(), caller, options.wave_calls, on_wave)
+        send_in_waves(store.replies, run.run_id, chunks(), caller, options.wave_calls, on_wave, options.call_limits())
 
     def look_up() -> None:
         log = spread(run.spark.read.schema(INPUT_SCHEMAS["model_calls"]).parquet(options.calls))
