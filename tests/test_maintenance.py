@@ -1,5 +1,6 @@
 """Compaction and retirement, judged by what a tool that knows nothing of batches reads."""
 
+import json
 from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from tests.support.compare import assert_rows, rows_of
 from tests.test_commands import Interrupted, snapshot
 from threadmill import cli
-from threadmill.filesystem import Folder
+from threadmill.filesystem import Folder, TemporaryFolder
 from threadmill.operators.normalize import with_content_measures
 from threadmill.plans import commands
 from threadmill.plans.maintenance import maintain
@@ -123,6 +124,42 @@ def test_a_stop_at_any_move_loses_and_doubles_no_row(spark, store, messages, awk
     assert_rows(store.read_files(MESSAGES), awkward.chat.messages * 2)
 
 
+def test_json_logs_and_quarantines_are_merged_and_still_know_their_batches(spark, store, messages):
+    store.append(MESSAGES, "a", messages)
+    # These failures are made up for the test.
+    failures = spark.createDataFrame([("ingest", 'é\n"x"'), ("ingest", None)] * 2, "stage string, file string")
+    lines = spark.createDataFrame([(1, "{")], "line_id bigint, payload string")
+    for batch in "abc":
+        store.errors.append(batch, failures)
+        store.diagnostics.append(batch, failures.limit(0))
+        store.rejected_lines.append(batch, lines)
+    before = [rows_of(log.read()) for log in store.logs]
+    maintain(spark, store.folder.path)
+    store.errors.append("b", failures)
+    for log, rows in zip(store.logs, before):
+        assert_rows(log.read(), rows)
+        assert len(list(Path(log.folder.path).rglob("part-*"))) <= 1
+
+    [file] = Path(store.errors.folder.path).rglob("part-*")
+    records = list(map(json.loads, file.read_text().splitlines()))
+    assert sorted(record.pop(ORIGIN) for record in records) == sorted("abc" * 4)
+    assert_rows(store.errors.read(), records)
+    assert store.errors.read(["b"]).count() == 4
+    tidy = snapshot(store.folder.path)
+    assert maintain(spark, store.folder.path) == [] and snapshot(store.folder.path) == tidy
+
+
+def test_an_export_that_cannot_be_put_in_place_brings_back_the_last_one(store, messages, monkeypatch):
+    def refuse(*_):
+        raise OSError
+
+    store.export(MESSAGES, messages.limit(2), "parquet")
+    monkeypatch.setattr(TemporaryFolder, "move", refuse)
+    with pytest.raises(OSError):
+        store.export(MESSAGES, messages.limit(5), "parquet")
+    assert store.read_export(MESSAGES, "parquet").count() == 2
+
+
 def test_a_merged_batch_can_still_be_replaced(spark, store, messages):
     for batch, size in {"a": 2, "b": 3}.items():
         store.append(MESSAGES, batch, messages.limit(size))

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from threadmill.concurrency import together
-from threadmill.operators.chunking import CHUNK_KEY
 from threadmill.plans.run import MissingInputError, Run
 from threadmill.schemas import MESSAGES, TABLES
 from threadmill.sinks.batches import FILE_BYTES, BatchTable
@@ -24,9 +23,9 @@ def maintain(spark: SparkSession, output: str, file_bytes: int = FILE_BYTES, dat
     """Merge each table's small files into files of about ``file_bytes``, and take its replaced rows out of it.
 
     Afterwards all Parquet files below ``tables/<name>``, read together, are exactly the current rows of each of the
-    five tables. Later runs work on as before. The job can be stopped anywhere and started again, and a second one
-    writes nothing. Nothing else should write to the store meanwhile. The catalog ``database`` is by default the latest
-    run's.
+    five tables. The logs and quarantines are merged too, each in its own format. Later runs work on as before. The job
+    can be stopped anywhere and started again, and a second one writes nothing. Nothing else should write to the store
+    meanwhile. The catalog ``database`` is by default the latest run's.
 
     No data is deleted: what the tables no longer need is kept in the folders that this returns, below ``retired``.
     The messages of a store with streaming jobs stay as they are, because a job would take merged files for new ones.
@@ -39,12 +38,15 @@ def maintain(spark: SparkSession, output: str, file_bytes: int = FILE_BYTES, dat
         logger.warning("Left the messages as they are for the streaming jobs %s.", ", ".join(sorted(readers)))
         tables.remove(MESSAGES)
     rewrites = [partial(store.compact, table, file_bytes) for table in tables]
-    together(spark, rewrites + [partial(log.compact, CHUNK_KEY, file_bytes) for log in (store.replies, store.receipts)])
+    # A log is looked up by its leading columns.
+    together(spark, rewrites + [partial(log.compact, log.schema.names[:2], file_bytes) for log in store.logs])
 
     if database := database or (latest := Run.load(store)) and latest.options.database:
         store.register(database)
+    places = {f"tables/{name}" for name in store.folder.names("tables")}
+    places |= {log.folder.path.removeprefix(store.folder / "") for log in store.logs}
     return [
-        store.retire(f"tables/{name}/{partition}")
-        for name in store.folder.names("tables")
-        for partition in BatchTable(spark, store.folder / f"tables/{name}", "unread string").unused_partitions()
+        store.retire(f"{place}/{partition}")
+        for place in sorted(places)
+        for partition in BatchTable(spark, store.folder / place, "unread string").unused_partitions()
     ]

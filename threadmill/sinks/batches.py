@@ -16,7 +16,7 @@ from threadmill.filesystem import Folder
 # JSON that loses nothing: nulls are spelled out and times are ISO 8601 in UTC, to the microsecond.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FILE_BYTES = 256 << 20
-# The column of every Parquet file that names the batch which a row came in.
+# The column of every Parquet file, and of every merged file, that names the batch which a row came in.
 ORIGIN = "origin_batch"
 
 _MERGED = "merged-"
@@ -81,14 +81,14 @@ class BatchTable:
     def compact(
         self, order: Sequence[str], file_bytes: int = FILE_BYTES, options: Mapping[str, str] | None = None
     ) -> None:
-        """Rewrite the Parquet partitions of small files or replaced rows as one, in ranges of ``order``.
+        """Rewrite the partitions of small files or replaced rows as one, in ranges of ``order``.
 
         Partitions of large files stay, so the cost follows what has changed. Nothing counts until all is written.
         """
         homes, stale = self.homes(), self.stale_homes()
         sizes = {home: self.folder.measure(f"batch={home}") for home in set(homes.values())}
         chosen = stale | {home for home, (size, files) in sizes.items() if 4 * size < files * file_bytes}
-        wanted = -(-sum(sizes[home][0] for home in chosen) // file_bytes)
+        wanted = max(-(-sum(sizes[home][0] for home in chosen) // file_bytes), 1)
         if not stale and sum(sizes[home][1] for home in chosen) <= wanted:
             return
         merged = _MERGED + uuid.uuid4().hex
@@ -98,7 +98,7 @@ class BatchTable:
         # A hash of the whole row lets one conversation fill any number of files.
         tie_break = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith("map")))
         laid_out = rows.repartitionByRange(wanted, *order, tie_break).sortWithinPartitions(*order)
-        laid_out.write.options(**(options or {})).parquet(self.path_of(merged))
+        laid_out.write.options(**self._options, **(options or {})).format(self.file_format).save(self.path_of(merged))
         self._settle(homes | moving)
 
     def unused_partitions(self) -> list[str]:

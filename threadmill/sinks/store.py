@@ -92,6 +92,12 @@ class Store:
         """The exact values of admitted integers that their table's 64 bits cannot hold."""
         return BatchTable(self.spark, self.folder / "tables/wide_integers", validation.WIDE_INTEGER_SCHEMA)
 
+    @property
+    def logs(self) -> list[BatchTable]:
+        """All that runs and streaming jobs append beside the five tables."""
+        faults = [self.errors, self.diagnostics, self.rejected_lines, self.rejected_rows]
+        return [*faults, self.replies, self.receipts, self.reach_summaries, self.wide_integers]
+
     def append(self, table: Table, batch: str, rows: DataFrame, replaces: Sequence[str] = ()) -> None:
         """Validate ``rows`` and add them to ``table``, laid out for :meth:`lookup`.
 
@@ -205,9 +211,12 @@ class Store:
             place, draft = f"exports/{name}.{file_format}", TemporaryFolder(self.spark, self.folder.path, "_draft")
             try:
                 rows.write.options(**JSON_OPTIONS).format(file_format).save(draft / name)
-                if self.folder.exists(place):
-                    self.retire(place)
-                draft.move(name, self.folder / place)
+                last = self.retire(place) if self.folder.exists(place) else None
+                try:
+                    draft.move(name, self.folder / place)
+                finally:
+                    if last and not self.folder.exists(place):
+                        Folder(self.spark, last).move("", self.folder / place)
             finally:
                 draft.release()
 
