@@ -96,11 +96,16 @@ def test_a_failed_search_for_more_clusters_continues_from_the_one_before(spark):
     assert five.cost < three.cost and np.count_nonzero(five.sizes) == 5
 
 
-def test_sums_are_the_same_through_a_tree_of_tasks(spark, monkeypatch):
-    monkeypatch.setattr("threadmill.operators.passes._MAX_COLLECTED", 1)
-    monkeypatch.setattr("threadmill.operators.passes._FAN_IN", 2)
-    [total] = Passes(spark.range(1000, numPartitions=9)).total(lambda batch: [np.array(batch["id"].to_numpy().sum())])
-    assert total == sum(range(1000))
+def test_a_pass_adds_up_arrays_of_any_shape_and_type(spark):
+    def measure(batch):
+        ids = batch["id"].to_numpy()
+        mostly_zero = np.bincount(ids * 40, ids / 2, minlength=40_000).reshape(8, -1)
+        return [np.zeros(35), np.array(ids.sum()), np.zeros((0, 3)), mostly_zero, np.array([len(ids) << 40])]
+
+    rows = spark.range(1000, numPartitions=9)
+    for total, expected in zip(Passes(rows).total(measure), measure(rows.toArrow()), strict=True):
+        np.testing.assert_array_equal(total, expected, strict=True)
+    assert Passes(rows.where("id < 0")).total(measure) == []
 
 
 def dense_groups(spark, groups, outliers, **settings):

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Totals = list[np.ndarray]
 
-_MAX_COLLECTED = 8
-_FAN_IN = 32
+# Arrays travel end to end, as numbered rows of these cells. Row 0 also has their shapes and types.
+_CELLS = [f"cell_{place}" for place in range(16)]
+_ROWS = "row_no bigint, layout string, " + ", ".join(f"{cell} double" for cell in _CELLS)
 
 
 class Passes:
@@ -24,7 +26,7 @@ class Passes:
     def __init__(self, stored: DataFrame):
         self.rows = stored
         # Every task emits a full-sized sum, so a pass uses few, long tasks.
-        self._tasks = min(stored.rdd.getNumPartitions(), 3 * stored.sparkSession.sparkContext.defaultParallelism) or 1
+        self._tasks = 3 * stored.sparkSession.sparkContext.defaultParallelism
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -36,22 +38,21 @@ class Passes:
     def total(self, measure: Callable[[pa.RecordBatch], Totals], extended: DataFrame | None = None) -> Totals:
         """The element-wise sum of ``measure(batch)`` over all rows, or over those rows ``extended`` by more columns.
 
-        Each task emits one sum. Those are added up in a tree, so no process receives more than a few of them.
-        Whatever ``measure`` refers to is broadcast with it, so the caller bounds its size.
+        Each task emits the rows of its sum that are not all zero, and Spark adds those up by row number, so the driver
+        receives one sum however many tasks there are. Whole numbers are exact up to 2 ** 53. Whatever ``measure``
+        refers to is broadcast with it, so the caller bounds its size.
         """
 
         def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _emit(_add(measure(batch) for batch in batches if batch.num_rows))
+            totals = []
+            for part in map(measure, filter(len, batches)):
+                totals = [total + addend for total, addend in zip(totals, part)] if totals else part
+            if totals:
+                yield _as_rows(totals)
 
-        def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _emit(_add(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["totals"]))
-
-        tasks = self._tasks
-        sums = (extended or self.rows).coalesce(tasks).mapInArrow(measure_batches, "totals binary")
-        while tasks > _MAX_COLLECTED:
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = sums.repartition(tasks).mapInArrow(add_batches, "totals binary")
-        return _add(pickle.loads(cell.as_buffer()) for cell in sums.toArrow()["totals"])
+        rows = (extended or self.rows).coalesce(self._tasks).mapInArrow(measure_batches, _ROWS)
+        sums = F.expr(f"array({', '.join(f'sum({cell})' for cell in _CELLS)})").alias("cells")
+        return _from_rows(rows.groupBy("row_no", "layout").agg(sums).toArrow())
 
 
 @contextmanager
@@ -67,13 +68,20 @@ def kept_by(stored: DataFrame, key: str) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _add(parts: Iterable[Totals]) -> Totals:
-    totals = []
-    for part in parts:
-        totals = [total + addend for total, addend in zip(totals, part)] if totals else part
-    return totals
+def _as_rows(totals: Totals) -> pa.RecordBatch:
+    cells = np.concatenate([*totals, np.zeros(len(_CELLS))], axis=None)
+    rows = cells[: len(cells) - len(cells) % len(_CELLS)].reshape(-1, len(_CELLS))
+    numbers = np.union1d(0, np.flatnonzero(rows.any(axis=1)))
+    layout = json.dumps([(total.shape, total.dtype.name) for total in totals])
+    layouts = pa.concat_arrays([pa.array([layout]), pa.nulls(len(numbers) - 1, pa.string())])
+    return pa.record_batch({"row_no": numbers, "layout": layouts, **dict(zip(_CELLS, rows[numbers].T))})
 
 
-def _emit(totals: Totals) -> Iterator[pa.RecordBatch]:
-    if totals:
-        yield pa.record_batch({"totals": [pickle.dumps(totals)]})
+def _from_rows(rows: pa.Table) -> Totals:
+    if not len(rows):
+        return []
+    [layout] = map(json.loads, rows["layout"].drop_null().to_pylist())
+    ends = np.cumsum([math.prod(shape) for shape, _ in layout])
+    cells = np.zeros((ends[-1] // len(_CELLS) + 1, len(_CELLS)))
+    cells[rows["row_no"].to_numpy()] = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return [own.reshape(shape).astype(kind) for own, (shape, kind) in zip(np.split(cells.ravel(), ends), layout)]
