@@ -4,6 +4,10 @@ A corpus has about as many distinct shingles as words, so a row per shingle woul
 distinct texts are dealt into *blocks* of bounded size, and the hashes into as many *ranges*. A block counts its own
 shingles and sends each range one packed row. The range adds up all rows and answers each with the totals, in the order
 in which they were asked. A shingle that every text holds thus reaches its range once per block.
+
+With very many ranges those rows would shrink to single shingles. So a range's number is read as a few digits, and the
+questions take one *hop* per digit. A stop on the way adds up what it was asked and asks on in its own name. No task
+then sends or receives more than ``_MAX_WAYS`` rows, and the counts are the same.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +25,12 @@ from threadmill.llm import text_blocks as tb
 
 BLOCK_BYTES = 8 << 20
 
-# The high bytes of a hash choose its range, so only the low ones have to travel.
+_MAX_WAYS = 4096
+# The high bytes of a hash choose its range, so only the low ones have to make the last hop.
 _TAIL_BYTES = 5
 _TAIL_BITS = 8 * _TAIL_BYTES
 _COUNT = np.dtype("<u4")
+_ANSWERS = "asker long, range long, counts binary"
 
 
 class Shingles(NamedTuple):
@@ -35,6 +41,32 @@ class Shingles(NamedTuple):
     occurrences: np.ndarray
 
 
+class _Hop(NamedTuple):
+    """Takes a question to the stop whose digit of value ``stride``, in base ``ways``, is that of its range."""
+
+    ways: int
+    stride: int
+    ranges: int
+
+    @classmethod
+    def first(cls, blocks: int) -> "_Hop":
+        hops = 1
+        while _MAX_WAYS**hops < blocks:
+            hops += 1
+        ways = next(ways for ways in range(1, _MAX_WAYS + 1) if ways**hops >= blocks)
+        return cls(ways, ways ** (hops - 1), ways**hops)
+
+    @property
+    def tail_bytes(self) -> int:
+        return _TAIL_BYTES if self.stride == 1 else 8
+
+    def stops(self, asker: int, hashes: np.ndarray) -> np.ndarray:
+        ranges = ((hashes >> _TAIL_BITS) * self.ranges >> (64 - _TAIL_BITS)).astype(np.int64)
+        if self.stride == 1:
+            return ranges
+        return asker + (ranges // self.stride % self.ways - asker // self.stride % self.ways) * self.stride
+
+
 def map_counted_shingles(
     texts: DataFrame,
     distinct_bytes: int,
@@ -56,17 +88,15 @@ def map_counted_shingles(
         .groupBy("block")
     )
 
-    def ask(block: pa.Table) -> pa.Table:
-        return _questions(block["block"][0].as_py(), shingles_of(block["text"].combine_chunks(), words), count)
+    def tally(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(shingles_of(block["text"].combine_chunks(), words).hashes, return_counts=True)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         result = use(*_counted(block["text"].combine_chunks(), words, answers))
         _give_back_memory()
         return result
 
-    questions = blocks.applyInArrow(ask, "asker long, range long, tails binary, counts binary")
-    answers = questions.groupBy("range").applyInArrow(_answers, "asker long, range long, counts binary")
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+    return blocks.cogroup(_answered(blocks, tally, _Hop.first(count))).applyInArrow(finish, schema)
 
 
 def shingles_of(texts: pa.Array, words: int) -> Shingles:
@@ -93,26 +123,49 @@ def _drop_copies_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({"text": batch["text"].unique()})
 
 
-def _questions(block: int, shingles: Shingles, range_count: int) -> pa.Table:
-    hashes, counts = np.unique(shingles.hashes, return_counts=True)
-    ranges, sizes = np.unique((hashes >> _TAIL_BITS) * range_count >> (64 - _TAIL_BITS), return_counts=True)
-    tails = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES]
+def _answered(askers: GroupedData, tally: Callable[[pa.Table], tuple], hop: _Hop) -> GroupedData:
+    """By asker, the corpus's totals for the sorted hashes that ``tally`` returns with the asker's own counts."""
+
+    def ask(key: tuple, rows: pa.Table) -> pa.Table:
+        return _questions(key[0].as_py(), *tally(rows), hop)
+
+    def tally_questions(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        groups, distinct, _ = tb.group_equal(hashes := _tails(questions, hop))
+        return hashes[distinct], _added(questions, groups)
+
+    def answer(questions: pa.Table, answers: pa.Table | None) -> pa.Table:
+        groups = tb.group_equal(_tails(questions, hop))[0]
+        totals = _added(questions, groups) if answers is None else _unpack(answers.sort_by("range")["counts"], _COUNT)
+        counts = _pack(totals[groups], pc.binary_length(questions["counts"]).to_numpy())
+        return questions.select(["asker", "range"]).append_column("counts", counts)
+
+    stops = askers.applyInArrow(ask, "asker long, range long, tails binary, counts binary").groupBy("range")
+    if hop.stride == 1:
+        return stops.applyInArrow(lambda questions: answer(questions, None), _ANSWERS).groupBy("asker")
+    from_further = _answered(stops, tally_questions, hop._replace(stride=hop.stride // hop.ways))
+    return stops.cogroup(from_further).applyInArrow(answer, _ANSWERS).groupBy("asker")
+
+
+def _questions(asker: int, hashes: np.ndarray, counts: np.ndarray, hop: _Hop) -> pa.Table:
+    stops, sizes = np.unique(hop.stops(asker, hashes), return_counts=True)
+    tails = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, : hop.tail_bytes]
     return pa.table(
         {
-            "asker": np.full(len(ranges), block),
-            "range": ranges.astype(np.int64),
-            "tails": _pack(tails, sizes * _TAIL_BYTES),
+            "asker": np.full(len(stops), asker),
+            "range": stops,
+            "tails": _pack(tails, sizes * hop.tail_bytes),
             "counts": _pack(counts.astype(_COUNT), sizes * _COUNT.itemsize),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    tails = np.pad(_unpack(questions["tails"], np.uint8).reshape(-1, _TAIL_BYTES), [(0, 0), (0, 8 - _TAIL_BYTES)])
-    groups = tb.group_equal(tails.view("<u8").ravel())[0]
-    totals = np.bincount(groups, _unpack(questions["counts"], _COUNT)).clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
-    counts = _pack(totals[groups], pc.binary_length(questions["counts"]).to_numpy())
-    return questions.select(["asker", "range"]).append_column("counts", counts)
+def _tails(questions: pa.Table, hop: _Hop) -> np.ndarray:
+    tails = _unpack(questions["tails"], np.uint8).reshape(-1, hop.tail_bytes)
+    return np.pad(tails, [(0, 0), (0, 8 - hop.tail_bytes)]).view("<u8").ravel()
+
+
+def _added(questions: pa.Table, groups: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, _unpack(questions["counts"], _COUNT)).clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
 
 
 def _counted(texts: pa.Array, words: int, answers: pa.Table) -> tuple[pa.Array, Shingles, np.ndarray]:
