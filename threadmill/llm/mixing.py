@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import text_blocks as tb
 from threadmill.llm.documents import packed, tie_break, unpacked
+from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
 Source = str | None
@@ -63,10 +64,26 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
-    """Every row, with all its columns, as many times as :func:`plan_mixture` takes it."""
-    measures = _measures(mixture, size)
-    planned = _with_copies(packed(docs, *measures), materialize(docs.select(*measures)), mixture)
-    return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+    """Every row, with all its columns, as many times as :func:`plan_mixture` takes it.
+
+    The plan is made without the texts, and comes down to the last lot that is drawn of each source and length. While
+    Spark finds that table small enough to broadcast, the only rows to be shuffled are those that tie for a last lot.
+    """
+    measures, length = _measures(mixture, size), F.struct("source", "size").alias("length")
+    sized, rows = materialize(docs.select(*measures)), packed(docs, *measures).select("row", length, "lot")
+    cutoffs = materialize(_cutoffs(sized, mixture))
+    lot, last_lot, is_tied = F.col("lot"), F.col("last_lot"), F.col("drawn") < F.col("holders")
+    is_drawn = (lot < last_lot) | (lot == last_lot) & ~is_tied
+    copies = (F.col("epochs") + F.when(is_drawn, 1).otherwise(0)).cast("int")
+    planned = salted_join(rows, cutoffs, "length", ["lot"], "left", like=sized.select(length))
+    mixed = planned.select("row", F.explode(F.array_repeat(F.lit(0), copies)))
+    if (ties := cutoffs.where(is_tied).select("length", last_lot.alias("lot"), "drawn")).isEmpty():
+        return unpacked(mixed)
+
+    # A lot needs no text, so only the rows that have one of these are measured again.
+    tied = rows.join(ties.select("lot"), "lot", "left_semi").join(ties, ["length", "lot"])
+    rank = F.row_number().over(Window.partitionBy("length", "lot").orderBy(tie_break()))
+    return unpacked(mixed).union(unpacked(tied.withColumn("rank", rank).where(F.col("rank") <= F.col("drawn"))))
 
 
 def source_targets(sizes: Mapping[Source, int], mixture: Mixture) -> dict[Source, Fraction]:
@@ -169,6 +186,16 @@ def _with_copies(rows: DataFrame, sized: DataFrame, mixture: Mixture) -> DataFra
     return rows.withColumn("copies", F.col("epochs") + (rank <= F.col("extra")).cast("long"))
 
 
+def _cutoffs(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each ``length``: its ``epochs``, any ``last_lot``, and how many of that lot's ``holders`` are ``drawn``."""
+    planned = _with_copies(sized.withColumn("row", F.struct("lot")), sized, mixture)
+    lots = planned.groupBy("length", "slice_no", "epochs", F.col("lot").alias("last_lot")).agg(
+        F.count_if(F.col("copies") > F.col("epochs")).alias("drawn"), F.count("*").alias("holders")
+    )
+    last = F.max(F.when(F.col("drawn") > 0, F.struct("last_lot", "drawn", "holders")))
+    return lots.groupBy("length", "epochs").agg(last.alias("last")).select("length", "epochs", "last.*")
+
+
 def _quotas(histogram: DataFrame, mixture: Mixture) -> DataFrame:
     """For each source and length: how often to take every document, and how many of them once more."""
     totals = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
