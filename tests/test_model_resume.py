@@ -13,7 +13,7 @@ from threadmill.operators.extraction import to_signals
 from threadmill.operators.inference import INSTRUCTION, Caller
 from threadmill.plans import commands
 from threadmill.plans.maintenance import maintain
-from threadmill.plans.model_calls import Limits, PausedError, send_in_waves
+from threadmill.plans.model_calls import Limits, PausedError, send_in_waves, send_new_prompts
 from threadmill.plans.options import RunOptions
 from threadmill.plans.run import MissingInputError
 from threadmill.schemas import EVENTS, VARIABLES
@@ -169,3 +169,46 @@ def test_there_is_nothing_to_resume_without_a_model_extraction(spark, models, tm
     with pytest.raises(MissingInputError, match="no whole extraction"):
         commands.start(spark, "resume", RunOptions(tmp_path / "out"), models.failing_on())
     assert not (tmp_path / "out").exists()
+
+
+def test_equal_prompts_are_sent_once_and_give_the_rows_of_sending_all(spark, models, tmp_path):
+    # Most chunks have the text 5, and two have each of the others.
+    text = "string(least(id div 2, 5)) chunk_text"
+    chunks = spark.range(90).selectExpr("string(id % 7) conversation_id", "id chunk_index", text)
+    replies, caller = Store(spark, str(tmp_path)).replies, Caller(models.failing_on("1"))
+    with pytest.raises(PausedError, match="2 chunks are unsent"):
+        send_new_prompts(replies, "job", chunks, caller, limits=Limits(max_calls=4))
+    answered = send_new_prompts(replies, "job", chunks, caller)
+    assert models.new_calls() == list("012345")
+    assert send_new_prompts(replies, "job", chunks, caller).count() == 90 and not models.new_calls()
+    one_by_one = caller.ask(chunks, 90)
+    assert sorted(answered.select(one_by_one.columns).collect()) == sorted(one_by_one.collect())
+
+
+def test_only_valid_replies_of_the_same_model_are_reused(spark, models, tmp_path):
+    chunks = spark.range(5).selectExpr("'a' conversation_id", "id chunk_index", "string(id) chunk_text")
+    replies = Store(spark, str(tmp_path)).replies
+    # Made-up replies, of which only the first is valid.
+    canned = ["{}", "", '{"events": [', '{"events": [1]}']
+    replies.append("old", Caller(lambda name, prompt: canned[int(prompt[-1])]).ask(chunks, 5))
+    replies.append("foreign", Caller(lambda name, prompt: "{}", "another model").ask(chunks, 5))
+    answered = send_new_prompts(replies, "job", chunks, Caller(models.failing_on()))
+    assert models.new_calls() == list("1234")
+    was_reused = answered.select("chunk_index", F.col("response") == "{}")
+    assert sorted(was_reused.collect()) == [(number, number == 0) for number in range(5)]
+    assert send_new_prompts(replies, "none", chunks.limit(0), Caller(models.failing_on())).isEmpty()
+
+
+def test_a_later_delivery_pays_only_for_what_is_new(spark, models, tmp_path, monkeypatch):
+    # Made-up notes. The second delivery continues conversation a and has a copy of its beginning.
+    first = delivery(tmp_path, "first", a="tulip roses daisy")
+    store = commands.start(spark, "extract", first, models.failing_on()).store
+    models.new_calls()
+    second = delivery(tmp_path, "second", a="tulip roses daisy lilac", b="tulip lilac")
+    monkeypatch.setattr(cli, "_model", lambda address: models.failing_on())
+    model = ["--model", "made.up:model", "--model-name", "first", "--chunk-chars", "6", "--reuse-replies"]
+    cli.main(["extract", "--in", second.input, "--out", second.output, "--export", "none", *model])
+    assert models.new_calls() == ["daisy ", "lilac"]
+    texts = {"a": ["tulip ", "roses ", "daisy", "tulip ", "roses ", "daisy ", "lilac"], "b": ["tulip ", "lilac"]}
+    assert stored(store) == sorted((name, "first", text) for name in texts for text in texts[name])
+    assert store.receipts.read().count() == 9

@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--wave-calls", type=int, help="model calls after which the replies are stored (default: by cluster size)")
     add("--max-calls", type=int, help="pause after so many model calls; each restart allows as many again")
     add("--max-unreachable", type=float, help="pause once more than this share of a wave fails to reach the model")
+    add("--reuse-replies", action="store_true", help="send no prompt twice, or again after a valid stored reply")
     add("--calls", help="Parquet log of model calls to extract from, instead of calling a model")
     add("--clusters", type=int, help="number of topics (default: 3)")
     add("--export", dest="export_format", choices=CHOICES["export_format"], help="export format (default: both)")

@@ -8,12 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.text import sha256
 from threadmill.operators.chunking import CHUNK_KEY
-from threadmill.operators.inference import Caller
+from threadmill.operators.inference import Caller, prompt_for
 from threadmill.operators.ordering import OrderedGroups
+from threadmill.operators.replies import check_replies, is_good
+from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize, scratch_folder, scratch_scope
 from threadmill.sinks.batches import BatchTable, batch_name
 
+_PROMPT = "prompt_hash"
+
 
 class PausedError(RuntimeError):
     """A job reached one of its :class:`Limits` with chunks still unsent. Every reply so far is stored."""
@@ -54,8 +59,7 @@ def send_in_waves(
     number of each wave once it is stored. Chunks of different extractions are told apart by an ``extraction`` column.
     A job that reaches its ``limits`` before its last chunk raises :class:`PausedError`, and so never returns a part.
     """
-    spark, stored = chunks.sparkSession, waves_of(replies, job)
-    key = [*CHUNK_KEY, *{"extraction"} & set(chunks.columns)]
+    spark, stored, key = chunks.sparkSession, waves_of(replies, job), _key_of(chunks)
     wave_calls = wave_calls or 2 * spark.sparkContext.defaultParallelism * caller.calls_per_task
     unsent = materialize(chunks.select(*key, "chunk_text").join(replies.read(stored).select(key), key, "left_anti"))
     waiting, queue = unsent.count(), scratch_folder(spark, "queue")
@@ -80,5 +84,46 @@ def send_in_waves(
     return replies.read(waves_of(replies, job))
 
 
+@scratch_scope()
+def send_new_prompts(
+    replies: BatchTable,
+    job: str,
+    chunks: DataFrame,
+    caller: Caller,
+    wave_calls: int | None = None,
+    on_wave: Callable[[int], None] | None = None,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """:func:`send_in_waves`, paying only once for a prompt, however many chunks and jobs have it.
+
+    Each export of an account repeats its older conversations, so most prompts of a later delivery are known. A prompt
+    to which any job has stored a valid reply under the same model name takes that one, or of several the first in text
+    order. Every other prompt is sent for its first chunk, and its other chunks get the same reply or failure. The job
+    thus still stores one row per chunk, and only real calls count towards its waves and ``limits``.
+    """
+    key, reused, copied = _key_of(chunks), f"{job}-reused", f"{job}-copied"
+    if not replies.has(copied):
+        hashed = materialize(chunks.select(*key, "chunk_text", sha256(prompt_for(F.col("chunk_text"))).alias(_PROMPT)))
+        firsts = hashed.groupBy(_PROMPT).agg(F.min(F.struct(*key, "chunk_text")).alias("first"))
+        firsts = materialize(firsts.select(_PROMPT, "first.*"))
+        replies.append(reused, firsts.select(*key, _PROMPT).join(_valid_replies(replies, caller.model_name), _PROMPT))
+        answered = send_in_waves(replies, job, firsts, caller, wave_calls, on_wave, limits)
+        answered = answered.withColumn("first", F.struct(*key)).drop(*key)
+        shared = salted_join(hashed.select(*key, _PROMPT), answered, _PROMPT, salt_by=key)
+        replies.append(copied, shared.where(F.struct(*key) != F.col("first")))
+    return replies.read(waves_of(replies, job))
+
+
 def waves_of(replies: BatchTable, job: str) -> list[str]:
     return [batch for batch in replies.batches() if batch.rpartition("-")[0] == job]
+
+
+def _key_of(chunks: DataFrame) -> list[str]:
+    return [*CHUNK_KEY, *{"extraction"} & set(chunks.columns)]
+
+
+def _valid_replies(replies: BatchTable, model_name: str) -> DataFrame:
+    """One stored reply of the model for each prompt that it has answered validly."""
+    valid = check_replies(replies.read().where(F.col("model") == model_name)).where(is_good())
+    chosen = valid.groupBy(_PROMPT, "model").agg(F.min(F.struct("response", "call_id")).alias("chosen"))
+    return chosen.select(_PROMPT, "model", "chosen.*")

@@ -44,6 +44,7 @@ class RunOptions:
         wave_calls: After how many calls the replies are stored. The default gives every core two tasks.
         max_calls: After how many calls the run pauses until it is restarted, which allows as many again.
         max_unreachable: The run also pauses once more than this share of a wave fails to reach the model.
+        reuse_replies: Whether to send equal chunks once, and none that ``model_name`` has already answered validly.
         calls: A Parquet log of model calls that were made elsewhere, to extract from instead of calling a model.
         clusters: The number of topics.
         export_format: ``parquet``, ``json``, ``both`` or ``none``.
@@ -67,6 +68,7 @@ class RunOptions:
     wave_calls: int | None = None
     max_calls: int | None = None
     max_unreachable: float = 1.0
+    reuse_replies: bool = False
     calls: str | None = None
     split_bytes: int = SPLIT_BYTES
     clusters: int = DEFAULT_CLUSTERS

@@ -21,7 +21,7 @@ from threadmill.operators.normalize import normalize_conversations
 from threadmill.operators.predictors import Predictors, training_set
 from threadmill.operators.tfidf import Corpus
 from threadmill.operators.topic_model import TopicModel
-from threadmill.plans.model_calls import send_in_waves, waves_of
+from threadmill.plans.model_calls import send_in_waves, send_new_prompts, waves_of
 from threadmill.plans.run import MissingInputError, Run
 from threadmill.schemas import CLUSTERS, EVENTS, MESSAGES, PREDICTIONS, VARIABLES, Table
 from threadmill.scratch import materialize
@@ -198,7 +198,8 @@ def _consult_model(run: Run, chunks: Callable[[], DataFrame]) -> None:
     def call() -> None:
         caller = Caller(run.model, options.model_name, options.call_timeout, options.concurrent_calls)
         on_wave = run.on_step and (lambda number: run.on_step(f"replies-{number}"))
-        send_in_waves(store.replies, run.run_id, chunks(), caller, options.wave_calls, on_wave, options.call_limits())
+        send = send_new_prompts if options.reuse_replies else send_in_waves
+        send(store.replies, run.run_id, chunks(), caller, options.wave_calls, on_wave, options.call_limits())
 
     def look_up() -> None:
         log = spread(run.spark.read.schema(INPUT_SCHEMAS["model_calls"]).parquet(options.calls))
