@@ -180,3 +180,23 @@ def test_messages_that_a_stream_reads_keep_their_files(spark, store, messages):
     store.folder.write_text("checkpoints/track_features/metadata", "")
     files = data_files(store.folder.path)
     assert maintain(spark, store.folder.path) == [] and data_files(store.folder.path) == files
+
+
+@pytest.mark.parametrize("moves_before_the_kill, rows", [(0, 2), (1, 2), (2, 5)])
+def test_an_export_killed_at_any_move_leaves_a_whole_one(store, messages, monkeypatch, moves_before_the_kill, rows):
+    store.append(MESSAGES, "only", messages.limit(2))
+    store.export(MESSAGES, messages.limit(2), "parquet")
+    move, moves_left = Folder.move, iter(range(moves_before_the_kill))
+
+    def move_until_killed(folder, name, target):
+        if next(moves_left, None) is None:
+            raise SystemExit
+        move(folder, name, target)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "move", move_until_killed)
+        store.export(MESSAGES, messages.limit(5), "parquet")
+    assert store.read_export(MESSAGES, "parquet").count() == rows
+    maintain(store.spark, store.folder.path)
+    assert store.folder.names("exports") == [f"{MESSAGES.export_name}.parquet"]
+    assert store.read_export(MESSAGES, "parquet").count() == rows

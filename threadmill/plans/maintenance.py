@@ -25,7 +25,8 @@ def maintain(spark: SparkSession, output: str, file_bytes: int = FILE_BYTES, dat
     Afterwards all Parquet files below ``tables/<name>``, read together, are exactly the current rows of each of the
     five tables. The logs and quarantines are merged too, each in its own format. Later runs work on as before. The job
     can be stopped anywhere and started again, and a second one writes nothing. Nothing else should write to the store
-    meanwhile. The catalog ``database`` is by default the latest run's.
+    meanwhile. The catalog ``database`` is by default the latest run's. An export that a killed process had set aside
+    is put back.
 
     No data is deleted: what the tables no longer need is kept in the folders that this returns, below ``retired``.
     The messages of a store with streaming jobs stay as they are, because a job would take merged files for new ones.
@@ -33,6 +34,7 @@ def maintain(spark: SparkSession, output: str, file_bytes: int = FILE_BYTES, dat
     store = Store(spark, output)
     if not store.folder.exists("tables"):
         raise MissingInputError(f"There are no tables in {output}.")
+    store.recover_exports()
     tables = list(TABLES.values())
     if readers := set(store.folder.names("checkpoints")) - _OTHER_STREAMS:
         logger.warning("Left the messages as they are for the streaming jobs %s.", ", ".join(sorted(readers)))

@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 ERROR_SCHEMA = "stage string, file string, conversation_id string, call_id bigint, reason string, error string"
 EXPORT_FORMATS = {"parquet": ("parquet",), "json": ("json",), "both": ("parquet", "json"), "none": ()}
 
+# What the name of an export begins with while its successor is being put in its place.
+_SET_ASIDE = "_last-"
 # With these, a lookup skips nearly every row group that does not hold its conversation.
 _LOOKUP_OPTIONS = {
     "parquet.bloom.filter.enabled#conversation_id": "true",
@@ -110,9 +112,9 @@ class Store:
         """Rewrite a table's small files and replaced rows, each new file with a range of conversations."""
         self.table(table).compact(table.lookup, file_bytes, _LOOKUP_OPTIONS)
 
-    def retire(self, name: str) -> str:
+    def retire(self, name: str, known_as: str | None = None) -> str:
         """Move a superseded entry of the store below ``retired``, where it is kept, and return its new path."""
-        target = self.folder / f"retired/{datetime.now(UTC):%Y-%m-%d}/{name}-{uuid.uuid4().hex[:8]}"
+        target = self.folder / f"retired/{datetime.now(UTC):%Y-%m-%d}/{known_as or name}-{uuid.uuid4().hex[:8]}"
         self.folder.move(name, target)
         return target
 
@@ -183,7 +185,10 @@ class Store:
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (batch = {{batch}})", batch=batch)
 
     def export_path(self, table: Table, file_format: str) -> str:
-        return self.folder / f"exports/{table.export_name}.{file_format}"
+        """Where the table's latest whole export is, even if a process was killed while replacing it."""
+        name = f"{table.export_name}.{file_format}"
+        place, aside = f"exports/{name}", f"exports/{_SET_ASIDE}{name}"
+        return self.folder / (aside if self.folder.exists(aside) and not self.folder.exists(place) else place)
 
     def export(self, table: Table, rows: DataFrame, export_format: str) -> None:
         """Replace the table's export with ``rows``, as Parquet, as JSON Lines or as both.
@@ -206,18 +211,32 @@ class Store:
             return self.spark.read.schema(table.ddl).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
         return self.spark.read.parquet(path)
 
+    def recover_exports(self) -> None:
+        """Finish what killed exports left: put back each one that got no successor, and retire the others."""
+        for name in self.folder.names("exports"):
+            if name.startswith(_SET_ASIDE):
+                self._recover_export(name.removeprefix(_SET_ASIDE))
+
+    def _recover_export(self, name: str) -> None:
+        place, aside = f"exports/{name}", f"exports/{_SET_ASIDE}{name}"
+        if not self.folder.exists(aside):
+            return
+        if self.folder.exists(place):
+            self.retire(aside, known_as=place)
+        else:
+            self.folder.move(aside, self.folder / place)
+
     def _publish(self, name: str, rows: DataFrame, export_format: str) -> None:
         def publish(file_format: str) -> None:
-            place, draft = f"exports/{name}.{file_format}", TemporaryFolder(self.spark, self.folder.path, "_draft")
+            self._recover_export(export := f"{name}.{file_format}")
+            draft = TemporaryFolder(self.spark, self.folder.path, "_draft")
             try:
                 rows.write.options(**JSON_OPTIONS).format(file_format).save(draft / name)
-                last = self.retire(place) if self.folder.exists(place) else None
-                try:
-                    draft.move(name, self.folder / place)
-                finally:
-                    if last and not self.folder.exists(place):
-                        Folder(self.spark, last).move("", self.folder / place)
+                if self.folder.exists(place := f"exports/{export}"):
+                    self.folder.move(place, self.folder / f"exports/{_SET_ASIDE}{export}")
+                draft.move(name, self.folder / place)
             finally:
+                self._recover_export(export)
                 draft.release()
 
         together(self.spark, [partial(publish, file_format) for file_format in EXPORT_FORMATS[export_format]])
