@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -81,3 +82,42 @@ def test_bounds_hold_despite_rounding(spread, offset):
 def test_vectors_without_64_bit_distances_are_refused(spark):
     with pytest.raises(ValueError, match="1 vectors are longer"):
         cluster_vectors(embeddings(spark, [(1, [1e30, 0.0]), (2, [0.0, 0.0])]), Clustering(dimensions=2))
+
+
+def test_stored_centroids_continue_their_rounds_and_place_new_vectors(spark):
+    vectors, clustering = np.random.default_rng(4).normal(size=(260, 3)), Clustering(5, 3, dimensions=3, axes=2)
+    rows, later = list(enumerate(vectors[:200].tolist())), [*enumerate(vectors[200:].tolist()), (None, None)]
+    begun = cluster_vectors(embeddings(spark, rows), replace(clustering, rounds=1))
+    ended = cluster_vectors(embeddings(spark, rows), replace(clustering, rounds=2), start=begun.centroids)
+    members, centroids = every_distance(rows, clustering)
+    assert_rows(ended.members, members, ignore=["measured"])
+
+    placed = cluster_vectors(embeddings(spark, later), replace(clustering, rounds=0), start=ended.centroids)
+    exact = np.square(np.floor(vectors[200:, None] * clustering.steps).astype(int) - centroids).sum(axis=2).tolist()
+    nearest = [{"vec_id": no, "cluster": own.index(min(own)), "distance": min(own)} for no, own in enumerate(exact)]
+    assert_rows(placed.members, nearest, ignore=["measured"])
+
+
+def test_rounds_end_once_no_centroid_moves(spark):
+    rows = [(no, [no % 2 * 9.0, no / 10]) for no in range(8)]
+    found = cluster_vectors(embeddings(spark, rows), Clustering(2, 10**6, dimensions=2))
+    assert_rows(found.members, every_distance(rows, Clustering(2, 50, dimensions=2))[0], ignore=["measured"])
+
+
+@pytest.mark.parametrize(
+    "centroids",
+    [
+        [],
+        [(0, None)],
+        [(0, [1])],
+        [(0, [1, None])],
+        [(None, [1, 1])],
+        [(0, [1, 1]), (0, [1, 1])],
+        [(0, [2**62, 0])],
+        [(no, [no, 0]) for no in range(3)],
+    ],
+)
+def test_a_start_that_is_no_earlier_result_is_refused(spark, centroids):
+    start = spark.createDataFrame(centroids, "cluster int, centroid array<long>")
+    with pytest.raises(ValueError, match="start"):
+        cluster_vectors(embeddings(spark, [(1, [0.0, 0.0])]), Clustering(2, dimensions=2), start)

@@ -104,7 +104,9 @@ class Clusters:
     centroids: DataFrame
 
 
-def cluster_vectors(embeddings: DataFrame, clustering: Clustering = Clustering()) -> Clusters:
+def cluster_vectors(
+    embeddings: DataFrame, clustering: Clustering = Clustering(), start: DataFrame | None = None
+) -> Clusters:
     """Cluster the rows of ``vec_id, embedding`` that have a usable vector.
 
     The first centroids are the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``; null ids come last, and equal
@@ -112,8 +114,13 @@ def cluster_vectors(embeddings: DataFrame, clustering: Clustering = Clustering()
     vector as near to several centroids joins the first, a centroid moves to its members' mean rounded down, and one
     without members stays. Repeated rows each count, and further columns are ignored. A vector longer than
     ``MAX_LENGTH`` steps has no 64-bit distances, and raises a ``ValueError`` that asks for coarser steps.
+
+    ``start``, the ``centroids`` of an earlier result with the same steps, takes the place of the draw, and its clusters
+    keep their numbers. On the same rows that continues the earlier rounds exactly; with no rounds it places new rows in
+    the earlier clusters. A table that is no such result, or has over ``clusters`` rows, raises a ``ValueError``.
     """
     spark, width = embeddings.sparkSession, clustering.dimensions
+    given = None if start is None else _given_centroids(start, clustering)
     vectors = quantize(embeddings, clustering)
     mean, axes = _principal_axes(vectors, clustering)
 
@@ -122,11 +129,12 @@ def cluster_vectors(embeddings: DataFrame, clustering: Clustering = Clustering()
         return {"vector": batch["vector"], "leading": _rows(rotated.leading), "residual": rotated.residual}
 
     stored = materialize(_map(vectors, rotate, "vector array<long>, leading array<double>, residual double", width))
-    draw = F.sha2(F.concat(F.lit(f"{clustering.seed}:"), F.col("vec_id").cast("string")), 256)
-    seeds = stored.orderBy(draw.asc_nulls_last(), "vector").limit(clustering.clusters).select("vector").collect()
-    centroids = np.array([row["vector"] for row in seeds], np.int64).reshape(-1, width)
-    for _ in range(clustering.rounds if seeds else 0):
-        centroids = _moved(stored, Rotated.of(centroids, mean, axes))
+    centroids = _drawn_centroids(stored, clustering) if given is None else given
+    for _ in range(clustering.rounds if len(centroids) else 0):
+        before, centroids = centroids, _moved(stored, Rotated.of(centroids, mean, axes))
+        # In whole numbers, a round that moves nothing is followed only by others that move nothing.
+        if np.array_equal(before, centroids):
+            break
     final = Rotated.of(centroids, mean, axes)
 
     def assign(batch: pa.RecordBatch) -> dict:
@@ -150,6 +158,26 @@ def quantize(embeddings: DataFrame, clustering: Clustering = Clustering()) -> Da
     return embeddings.where(is_whole & is_finite).select("vec_id", vector.alias("vector"))
 
 
+def _drawn_centroids(vectors: DataFrame, clustering: Clustering) -> np.ndarray:
+    draw = F.sha2(F.concat(F.lit(f"{clustering.seed}:"), F.col("vec_id").cast("string")), 256)
+    seeds = vectors.orderBy(draw.asc_nulls_last(), "vector").limit(clustering.clusters).select("vector").collect()
+    return np.array([row["vector"] for row in seeds], np.int64).reshape(-1, clustering.dimensions)
+
+
+def _given_centroids(start: DataFrame, clustering: Clustering) -> np.ndarray:
+    rows = start.select("cluster", "centroid").limit(clustering.clusters + 1).collect()
+    centroids = [*map(dict(rows).get, range(len(rows)))]
+    is_whole = all(own and len(own) == clustering.dimensions and None not in own for own in centroids)
+    if not (0 < len(rows) <= clustering.clusters and is_whole):
+        raise ValueError(
+            f"start must have 1 to {clustering.clusters} centroids of {clustering.dimensions} numbers, counted from 0."
+        )
+    # Rounding a mean down can lengthen it by a step along every dimension.
+    if np.linalg.norm(np.array(centroids, np.float64), axis=1).max() > MAX_LENGTH + clustering.dimensions:
+        raise ValueError(f"start has centroids longer than {MAX_LENGTH:g} steps.")
+    return np.array(centroids, np.int64)
+
+
 def _principal_axes(vectors: DataFrame, clustering: Clustering) -> tuple[np.ndarray, np.ndarray]:
     """The mean of all vectors, and their directions of largest variance as orthonormal columns."""
     width = clustering.dimensions
