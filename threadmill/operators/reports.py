@@ -94,7 +94,9 @@ def reported_counts(lines: DataFrame) -> DataFrame:
     line = F.col("line")
 
     def stated(name: str) -> Column:
-        number = F.regexp_extract(line, rf"\A{name.title()}s: (\d+)\z", 1).try_cast("bigint")
+        pattern = rf"\A{name.title()}s: (\d+)\z"
+        # A cast that fails costs an exception, so only the lines that state the count are cast.
+        number = F.when(line.rlike(pattern), F.regexp_extract(line, pattern, 1).try_cast("bigint"))
         return F.min_by(number, F.when(number.isNotNull(), F.col("line_no"))).alias(f"{name}_count")
 
     counts = lines.groupBy("path").agg(*map(stated, ("message", "event", "variable")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadmill.filesystem import Folder, open_in_task
 from threadmill.operators.reports import INDEX_PATH, LINK_TARGET
 from threadmill.sources.files import list_tree
-from threadmill.sources.lines import read_lines
+from threadmill.sources.lines import read_lines_by_file
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -73,7 +73,7 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the Markdown files themselves. Here a line feed inside a value starts a new row too."""
-    return read_lines(list_tree(spark, folder), ".md", numbered_within=["path"]).drop("modified_at")
+    return read_lines_by_file(list_tree(spark, folder), ".md")
 
 
 def report_file(path: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -32,6 +33,7 @@ _ENTRY = pa.schema(
 )
 _FILE = pa.schema([("path", pa.string()), ("content", pa.binary())])
 _MEASURED = pa.schema({"path": pa.string(), "size": pa.int64(), "digest": pa.string()})
+_ENTRIES_PER_BATCH = 10_000
 _OPEN_COST_BYTES = 64 << 10
 _HASHED_AT_ONCE = 4 << 20
 
@@ -147,7 +149,7 @@ def _list_folders(folders: DataFrame, root_uri: str) -> DataFrame:
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 own = storage.get_file_info(posixpath.join(root, folder).removesuffix("/"))
-                entries = [
+                entries = (
                     {
                         "path": posixpath.relpath(info.path, root),
                         "is_folder": not info.is_file,
@@ -156,8 +158,9 @@ def _list_folders(folders: DataFrame, root_uri: str) -> DataFrame:
                     }
                     for info in ([own] if own.is_file else storage.get_file_info(FileSelector(own.path)))
                     if info.type in (FileType.File, FileType.Directory)
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+                )
+                while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
     return folders.mapInArrow(list_entries, "path string, is_folder boolean, size bigint, modified_at timestamp")
 

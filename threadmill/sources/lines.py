@@ -3,7 +3,7 @@
 import io
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,16 +18,18 @@ from threadmill.sources.files import BYTES_PER_BATCH, Listing
 # What Spark's text source passes over or cannot open: hidden names, colons, and two kinds of compression.
 _BEYOND_SPARK = r"(\A|/)[._]|:|\.(lz4|zst|_COPYING_)\z"
 _LINES_PER_PIECE = 1 << 16
+_BYTES_PER_PIECE = 1 << 20
+_PIECE = pa.schema({"path": pa.string(), "first": pa.int64(), "lines": pa.list_(pa.binary())})
 
 
-def read_lines(listing: Listing, suffix: str = "", numbered_within: Sequence[str] = ()) -> DataFrame:
-    """``path, modified_at, line_no, line`` of the files that end in ``suffix``.
+def read_lines(listing: Listing) -> DataFrame:
+    """``path, modified_at, line_no, line`` of the listed files.
 
-    Lines are numbered from 0 in order of path and position, or within each ``path``. Only a line feed ends a line, and
-    the last one needs none. A compressed or hidden file is read by one task.
+    Lines are numbered from 0 in order of path and position. Only a line feed ends a line, and the last one needs none.
+    A compressed or hidden file is read by one task.
     """
     spark, root = listing.files.sparkSession, unquote(listing.root_uri)
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     scan = reader.text(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", posixpath.join(root, listing.top)))
     whole_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below_root = F.substr(F.regexp_replace(whole_path, r"\A\w+:/+", ""), F.lit(len(re.sub(r"\A\w+:/+", "", root)) + 2))
@@ -38,17 +40,45 @@ def read_lines(listing: Listing, suffix: str = "", numbered_within: Sequence[str
         F.monotonically_increasing_id().alias("place"),
         F.col("value").cast("binary").alias("line"),
     )
-    others = listing.files.where(F.col("path").rlike(_BEYOND_SPARK) & F.col("path").endswith(suffix))
+    others = listing.files.where(F.col("path").rlike(_BEYOND_SPARK))
     lines = lines if others.isEmpty() else lines.union(_stream_lines(others, listing))
     lines = materialize(lines.withColumn("piece", F.call_function("div", F.col("place"), F.lit(_LINES_PER_PIECE))))
 
     piece = ["path", "start", "piece"]
     pieces = materialize(lines.groupBy(piece).agg(F.min("place").alias("lowest"), F.count("*").alias("lines")))
-    pieces = materialize(OrderedGroups(pieces, numbered_within, piece).scan(sum_before={"first": F.col("lines")}))
+    pieces = materialize(OrderedGroups(pieces, (), piece).scan(sum_before={"first": F.col("lines")}))
     line_no = (F.col("first") + F.col("place") - F.col("lowest")).alias("line_no")
     return lines.join(pieces, piece).select("path", "modified_at", line_no, F.col("line").cast("string"))
 
 
+def read_lines_by_file(listing: Listing, suffix: str = "") -> DataFrame:
+    """``path, line_no, line`` of the files that end in ``suffix``, numbered from 0 within each file.
+
+    This suits very many small files, which Spark's text source would list in the driver and deal out a few to a task.
+    A task streams its share of the files and numbers their lines as it goes, so no line is shuffled.
+    """
+    root_uri = listing.root_uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(root_uri)
+        pieces, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with io.BufferedReader(storage.open_input_stream(posixpath.join(root, path))) as file:
+                first = 0
+                while lines := file.readlines(_BYTES_PER_PIECE):
+                    pieces.append({"path": path, "first": first, "lines": [line.removesuffix(b"\n") for line in lines]})
+                    first, size = first + len(lines), size + len(path) + sum(map(len, lines))
+                    if size >= _BYTES_PER_PIECE:
+                        yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+                        pieces, size = [], 0
+        yield pa.RecordBatch.from_pylist(pieces, _PIECE)
+
+    paths = listing.files.select("path").where(F.col("path").endswith(suffix)).repartition(listing.tasks, "path")
+    pieces = paths.mapInArrow(read, "path string, first bigint, lines array<binary>")
+    lines = pieces.select("path", "first", F.posexplode("lines").alias("place", "line"))
+    return lines.select("path", (F.col("first") + F.col("place")).alias("line_no"), F.col("line").cast("string"))
+
+
 def _stream_lines(files: DataFrame, listing: Listing) -> DataFrame:
     root_uri = listing.root_uri
 
