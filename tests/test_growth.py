@@ -22,3 +22,28 @@ def test_many_small_reports_are_read_by_few_tasks_without_shuffling_lines(spark,
     assert sorted(lines.collect()) == sorted(written)
     assert shuffled_columns(lines) == {"path"}
     assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def corpus_with_rare_terms(spark, conversations, rare_terms):
+    """Three topics. Each conversation also has ``rare_terms`` words that it shares with one other."""
+    rare = f"array_join(transform(sequence(1, {rare_terms}), n -> concat('w', id div 2, '_', n)), ' ')"
+    content = f"repeat(concat('topic', id % 3, ' '), 40 + int(id % 7)) || {rare} AS content"
+    return Corpus.of(spark.range(conversations).selectExpr("string(id) AS conversation_id", content), [])
+
+
+def test_rows_that_common_terms_settle_ask_for_no_dot_products(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 18)
+    corpus = corpus_with_rare_terms(spark, 300, 3)
+    labels = corpus.conversations.withColumn("label", F.col("conversation_id").cast("bigint") % 3)
+    with topics._space(corpus, 3, labels) as space:
+        assert kmeans.given_centres(space, 3).rare.count() == 0
+
+
+def test_cluster_counts_compare_alike_when_rare_terms_decide(spark, monkeypatch):
+    words = np.random.default_rng(0).zipf(1.3, (40, 8)) % 60
+    rows = [(str(number), " ".join(f"w{word}" for word in own)) for number, own in enumerate(words)]
+    corpus = Corpus.of(spark.createDataFrame(rows, "conversation_id string, content string"), [])
+    all_common = rows_of(topics.compare_cluster_counts(corpus, (2, 3), starts=3))
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 15 * 8)
+    monkeypatch.setattr(topics, "_SLAB_CELLS", 20)
+    assert_rows(topics.compare_cluster_counts(corpus, (2, 3), starts=3), all_common)

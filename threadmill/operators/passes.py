@@ -56,9 +56,8 @@ class Passes:
 
 
 @contextmanager
-def kept_by(stored: DataFrame, key: str) -> Iterator[DataFrame]:
+def kept_by(stored: DataFrame, key: str, partitions: int) -> Iterator[DataFrame]:
     """A stored table, cached in sorted hash partitions of ``key``, so that no join or grouping on that moves it."""
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = stored.repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
         # Spark relies on the layout of a cache only once that is filled.

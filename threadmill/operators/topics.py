@@ -13,6 +13,7 @@ from threadmill.functions.expressions import constant, constant_rows
 from threadmill.operators import kmeans
 from threadmill.operators.ordering import top
 from threadmill.operators.passes import Passes, kept_by
+from threadmill.operators.skew import salted_join
 from threadmill.operators.tfidf import COMMONEST_FIRST, Corpus
 from threadmill.operators.topic_model import TopicModel, cluster_sizes
 from threadmill.scratch import materialize
@@ -22,8 +23,9 @@ CLUSTER_CONFIDENCE = 0.5
 # A search ends when no more than this share of the conversations would still change cluster.
 TOLERANCE = 0.002
 
-# A slab's weights times the number of centres, which bounds each of a task's arrays to about 32 MB.
-_SLAB_CELLS = 1 << 22
+# The weights in a slab. A task works on them for one centre at a time.
+_SLAB_CELLS = 1 << 18
+_WEIGHTS_PER_TASK = 1 << 23
 _ASSIGNMENT_SCHEMA = "conversation_id string, cluster_no bigint, squared_distance double"
 
 
@@ -68,7 +70,7 @@ def recluster(corpus: Corpus, previous: DataFrame) -> DataFrame:
     labels = previous.select("conversation_id", (F.array_position(known, F.col("cluster_no")) - 1).alias("label"))
     with _space(corpus, len(numbers), labels) as space:
         [grouping] = kmeans.iterate(space, kmeans.given_centres(space, len(numbers)), [len(numbers)], 1, tolerance=0)
-    final = kmeans.members(space, grouping).withColumn("cluster_no", known[F.col("cluster_no")])
+        final = materialize(kmeans.members(space, grouping)).withColumn("cluster_no", known[F.col("cluster_no")])
     return earlier.join(final.select("conversation_id", "cluster_no"), "conversation_id")
 
 
@@ -99,7 +101,7 @@ def cluster_term_counts(clusters: DataFrame) -> DataFrame:
 def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Iterator[kmeans.Space]:
     """The conversations' vectors, with as many common terms as the tasks can be sent for so many ``centres``."""
     terms = max(corpus.vocabulary.count(), 1)
-    dimensions = min(terms, kmeans.max_dimensions(centres))
+    dimensions = kmeans.common_terms(terms, centres)
     ranked = F.broadcast(top(corpus.vocabulary, dimensions, COMMONEST_FIRST, "rank"))
     dim, weight = (F.col("rank") - 1).cast("int").alias("dim"), (F.col("term_count") * F.col("idf")).alias("weight")
     # A zero entry gives conversations without common terms a row.
@@ -111,23 +113,33 @@ def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Ite
     def stored_vectors(entries: DataFrame, *more: Column) -> DataFrame:
         length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
         vectors = entries.groupBy("conversation_id").agg(length, *sparse, *more)
-        return materialize(vectors if labels is None else vectors.join(labels, "conversation_id"))
+        vectors = vectors if labels is None else vectors.join(labels, "conversation_id")
+        return materialize(vectors.withColumn("row_no", F.monotonically_increasing_id()))
 
     if dimensions == terms:
         with Passes(stored_vectors(entries)) as passes:
             yield kmeans.Space(passes, dimensions, None)
         return
     rare = corpus.counts.join(ranked, "term", "left_anti").join(corpus.vocabulary, "term").select("*", weight)
-    rare = _in_slabs(rare, corpus.size, centres)
+    rare = _in_slabs(rare, corpus.size)
     entries = entries.unionByName(rare.drop("term"), allowMissingColumns=True)
     vectors = stored_vectors(entries, F.collect_set("slab").alias("slabs"))
-    slabs = rare.withColumn("dim", F.dense_rank().over(Window.partitionBy("slab").orderBy("term")) - 1)
-    slabs = materialize(slabs.groupBy("slab", "conversation_id").agg(*sparse))
-    with kept_by(vectors, "conversation_id") as vectors, kept_by(slabs, "slab") as slabs:
-        yield kmeans.Space(Passes(vectors), dimensions, slabs)
-
-
-def _in_slabs(rare: DataFrame, conversations: int, centres: int) -> DataFrame:
+    rare = salted_join(rare, vectors.select("conversation_id", "row_no", "length"), "conversation_id", ["term"])
+    scaled, by_term = F.col("weight") / F.col("length"), Window.partitionBy("slab").orderBy("term")
+    reach = (scaled * F.sum(scaled).over(by_term.rangeBetween(Window.currentRow, Window.currentRow))).alias("reach")
+    dim = (F.dense_rank().over(by_term) - 1).alias("dim")
+    rare = materialize(rare.select("slab", "row_no", dim, scaled.alias("weight"), reach))
+    reaches = rare.groupBy("row_no").agg(F.sum("reach").alias("reach"))
+    vectors = vectors.join(reaches, "row_no", "left").fillna({"reach": 0.0})
+    slabs = rare.groupBy("slab").agg(F.sort_array(F.collect_list(F.struct("row_no", "dim", "weight"))).alias("own"))
+    slabs = slabs.select("slab", "own.row_no", "own.dim", "own.weight").toDF("slab", "row_nos", "dims", "weights")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (corpus.counts.count() // (cores * _WEIGHTS_PER_TASK) + 1)
+    with kept_by(vectors, "row_no", tasks) as vectors, kept_by(slabs, "slab", tasks) as slabs:
+        yield kmeans.Space(Passes(vectors), dimensions, slabs, tasks)
+
+
+def _in_slabs(rare: DataFrame, conversations: int) -> DataFrame:
     """``conversation_id, term, weight, slab`` for the weights of rare terms, none of which can crowd a slab.
 
     About half of a vocabulary occurs in one conversation only. Its own terms become one, of the same length as all of
@@ -138,5 +150,5 @@ def _in_slabs(rare: DataFrame, conversations: int, centres: int) -> DataFrame:
     rare = materialize(rare.select("conversation_id", "term", "weight", is_own.alias("is_own")))
     own = rare.where("is_own").groupBy("conversation_id").agg(own_term, length)
     rare = rare.where("NOT is_own").drop("is_own").union(own)
-    slabs = rare.count() * centres // _SLAB_CELLS + 1
+    slabs = max(rare.count() // _SLAB_CELLS + 1, rare.sparkSession.sparkContext.defaultParallelism)
     return rare.withColumn("slab", F.pmod(F.xxhash64("term"), F.lit(slabs)).cast("int"))
