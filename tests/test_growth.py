@@ -47,3 +47,17 @@ def test_cluster_counts_compare_alike_when_rare_terms_decide(spark, monkeypatch)
     monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 15 * 8)
     monkeypatch.setattr(topics, "_SLAB_CELLS", 20)
     assert_rows(topics.compare_cluster_counts(corpus, (2, 3), starts=3), all_common)
+
+
+@pytest.fixture
+def received(monkeypatch):
+    """The bytes that each pass over the vectors sends to Spark's driver."""
+    sizes, from_rows = [], passes._from_rows
+    monkeypatch.setattr(passes, "_from_rows", lambda rows: sizes.append(rows.nbytes) or from_rows(rows))
+    return sizes
+
+
+def test_clustering_a_large_vocabulary_collects_about_a_megabyte_a_round(spark, received):
+    found = topics.cluster_conversations(corpus_with_rare_terms(spark, 1800, 40)).collect()
+    assert len(found) == 1800 and all(row.cluster_no == int(row.conversation_id) % 3 for row in found)
+    assert max(received) < 1.2e6

@@ -30,8 +30,10 @@ from threadmill.scratch import materialize
 MAX_ITERATIONS = 300
 # Distances this close to the smallest are a tie, which the lowest cluster number wins.
 TIE = 1e-12
-# The numbers in all centres together, which the driver receives in every round: 32 MB.
-MAX_CENTRE_CELLS = 1 << 22
+# The numbers in all centres together, which the driver receives in every round: 8 MB.
+MAX_CENTRE_CELLS = 1 << 20
+# A vocabulary up to the first size needs no slabs. Of a larger one, the second number of terms settles most rows.
+_SMALL_VOCABULARY, _COMMON_TERMS = 1 << 15, 1 << 12
 
 # A start that trails the best one is not waited for once a round lowers its cost by less than this share.
 _STALLED = 1e-4
@@ -48,7 +50,8 @@ Labelling = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 def common_terms(terms: int, centres: int) -> int:
     """How many of a vocabulary's ``terms`` travel with the tasks."""
-    return min(terms, max(1, MAX_CENTRE_CELLS // centres))
+    room = MAX_CENTRE_CELLS // centres
+    return terms if terms <= min(room, _SMALL_VOCABULARY) else max(min(room // 2, _COMMON_TERMS), 1)
 
 
 @dataclass(frozen=True)
