@@ -61,3 +61,18 @@ def test_clustering_a_large_vocabulary_collects_about_a_megabyte_a_round(spark,
     found = topics.cluster_conversations(corpus_with_rare_terms(spark, 1800, 40)).collect()
     assert len(found) == 1800 and all(row.cluster_no == int(row.conversation_id) % 3 for row in found)
     assert max(received) < 1.2e6
+
+
+def test_a_pass_over_long_vectors_needs_less_memory_than_they_take():
+    rows, terms = 4000, 500
+    offsets, weights = np.arange(rows + 1, dtype=np.int32) * terms, np.random.default_rng(0).random((rows, terms))
+    entries = {"dims": np.tile(np.arange(terms, dtype=np.int32), rows), "weights": weights.ravel()}
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+    batch, labels = pa.record_batch({"length": np.full(rows, 2.0), **lists}), np.arange(rows)[None] % 2
+    tracemalloc.start()
+    sums = kmeans._sums(batch, labels, (2, terms))
+    kmeans._distances(sums, np.ones(2), batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(sums, [weights[::2].sum(axis=0) / 2, weights[1::2].sum(axis=0) / 2])
+    assert peak < batch.nbytes

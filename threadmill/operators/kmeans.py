@@ -41,6 +41,9 @@ _STALLED = 1e-4
 _FARTHEST = 4
 # Far more than a tie or any rounding error in a bound.
 _SLACK = 1e-9
+# A term that at least this share of a batch's rows has is faster to multiply as a dense column.
+_DENSE_SHARE = 1 / 64
+_CELLS_PER_BLOCK = 1 << 18
 _MEMBERSHIP = "slab int, row_nos binary, labels binary, asked binary"
 _DOTS = "row_no bigint, centre int, dots double"
 
@@ -310,12 +313,34 @@ def _too_close_to_call(
     return asked
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Each row's number of entries, then every entry's position and scaled weight."""
+def _frequent(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
+    """Which positions get a dense column."""
+    return np.bincount(batch["dims"].flatten().to_numpy(), minlength=dimensions) > _DENSE_SHARE * len(batch)
+
+
+def _blocks(batch: pa.RecordBatch, is_frequent: np.ndarray, width: int) -> Iterator[tuple]:
+    """The scaled vectors, a bounded number of cells at a time, where an entry of an infrequent term takes ``width``.
+
+    A block is a slice of rows, a matrix of their frequent terms' weights, and the row within the block, the position
+    and the weight of every other entry.
+    """
     counts, lengths = batch["dims"].value_lengths().to_numpy(), batch["length"].to_numpy()
     scales = np.divide(1, lengths, out=np.zeros(len(batch)), where=lengths > 0)
-    weights = batch["weights"].flatten().to_numpy() * np.repeat(scales, counts)
-    return counts, batch["dims"].flatten().to_numpy().astype(np.intp), weights
+    all_dims, all_weights = batch["dims"].flatten().to_numpy(), batch["weights"].flatten().to_numpy()
+    # The other entries land in a spare last column.
+    spare, starts = np.count_nonzero(is_frequent), np.append(0, counts.cumsum())
+    columns = np.where(is_frequent, is_frequent.cumsum() - 1, spare)
+    others_per_row = np.count_nonzero(~is_frequent[all_dims]) / len(batch)
+    step = max(int(_CELLS_PER_BLOCK / (spare + 1 + others_per_row * width)), 1)
+    for first in range(0, len(batch), step):
+        own = slice(first, min(first + step, len(batch)))
+        entries, rows = slice(starts[first], starts[own.stop]), np.repeat(np.arange(own.stop - first), counts[own])
+        dims, weights = all_dims[entries], all_weights[entries] * scales[own][rows]
+        matrix, places = np.zeros((own.stop - first, spare + 1)), columns.take(dims)
+        # A row repeats a position only with a zero weight, which comes first.
+        np.put(matrix, rows * (spare + 1) + places, weights)
+        others = np.flatnonzero(places == spare)
+        yield own, matrix[:, :-1], rows[others], dims[others], weights[others]
 
 
 def _distances(means: np.ndarray, squares: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -329,19 +354,28 @@ def _distances(means: np.ndarray, squares: np.ndarray, batch: pa.RecordBatch) ->
 
 
 def _dots(means: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    counts, dims, weights = _entries(batch)
-    dots, starts = np.zeros((len(means), len(counts))), counts.cumsum() - counts
-    for centre, mean in enumerate(means):
-        dots[centre] = np.add.reduceat(mean[dims] * weights, starts)
+    dots, is_frequent = np.zeros((len(means), len(batch))), _frequent(batch, means.shape[1])
+    dense, by_term = means[:, is_frequent], np.ascontiguousarray(means.T)
+    for own, matrix, rows, dims, weights in _blocks(batch, is_frequent, len(means)) if len(means) else ():
+        block = matrix @ dense.T
+        counts = np.bincount(rows, minlength=len(block))
+        starts = counts.cumsum() - counts
+        # Rows with equally many other entries are multiplied as one stack.
+        for count in np.unique(counts[counts > 0]):
+            entries = starts[counts == count, None] + np.arange(count)
+            block[counts == count] += (weights[entries][:, None] @ by_term[dims[entries]])[:, 0]
+        dots[:, own] = block.T
     return dots
 
 
 def _sums(batch: pa.RecordBatch, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """The summed vectors of each group, where every row of ``labels`` puts each vector in one group."""
-    counts, dims, weights = _entries(batch)
-    sums = np.zeros(shape)
-    for own in labels:
-        np.add.at(sums.reshape(-1), np.repeat(own * shape[1], counts) + dims, weights)
+    sums, belongs, is_frequent, dense = np.zeros(shape), _belonging(labels, shape[0]), _frequent(batch, shape[1]), 0
+    for own, matrix, rows, dims, weights in _blocks(batch, is_frequent, len(labels)):
+        dense += belongs[:, own].astype(float) @ matrix
+        cells = labels[:, own][:, rows] * shape[1] + dims
+        np.add.at(sums.reshape(-1), cells.ravel(), np.tile(weights, len(labels)))
+    sums[:, is_frequent] = dense
     return sums
 
 
