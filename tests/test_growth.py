@@ -76,3 +76,8 @@ def test_a_pass_over_long_vectors_needs_less_memory_than_they_take():
     tracemalloc.stop()
     np.testing.assert_allclose(sums, [weights[::2].sum(axis=0) / 2, weights[1::2].sum(axis=0) / 2])
     assert peak < batch.nbytes
+
+
+def test_weights_are_scaled_without_being_broadcast_or_sorted(spark):
+    plan = final_plan(corpus_with_rare_terms(spark, 30, 3).weights())
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" not in plan

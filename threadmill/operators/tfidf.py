@@ -48,6 +48,8 @@ class Corpus:
         lengths = weighed.groupBy("conversation_id").agg(F.sqrt(F.sum(raw * raw)).alias("length"))
         if per_conversation is not None:
             lengths = lengths.join(per_conversation, "conversation_id")
+        # Stored weights look so small that Spark would send them through the driver, or else sort them all.
+        lengths = lengths.hint("shuffle_hash")
         measured = salted_join(weighed, lengths, "conversation_id", salt_by=["term"], like=self.counts)
         return measured.withColumn("weight", raw / F.col("length")).drop("length")
 
