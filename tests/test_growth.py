@@ -63,6 +63,13 @@ def test_clustering_a_large_vocabulary_collects_about_a_megabyte_a_round(spark,
     assert max(received) < 1.2e6
 
 
+def test_reclustering_a_large_vocabulary_collects_only_the_common_terms(spark, received):
+    corpus = corpus_with_rare_terms(spark, 1800, 40)
+    previous = corpus.conversations.withColumn("cluster_no", F.col("conversation_id").cast("bigint") % 3)
+    assert topics.recluster(corpus, previous).where("cluster_no = previous_cluster").count() == 1800
+    assert max(received) < 1.2e5
+
+
 def test_a_pass_over_long_vectors_needs_less_memory_than_they_take():
     rows, terms = 4000, 500
     offsets, weights = np.arange(rows + 1, dtype=np.int32) * terms, np.random.default_rng(0).random((rows, terms))
