@@ -88,3 +88,14 @@ def test_a_pass_over_long_vectors_needs_less_memory_than_they_take():
 def test_weights_are_scaled_without_being_broadcast_or_sorted(spark):
     plan = final_plan(corpus_with_rare_terms(spark, 30, 3).weights())
     assert "BroadcastExchange" not in plan and "SortMergeJoin" not in plan
+
+
+def test_density_clusters_send_each_vector_to_its_bucket_once(spark, monkeypatch):
+    sent, compared = spark.sparkContext.accumulator(0), density._compared
+    monkeypatch.setattr(density, "_compared", lambda tile: sent.add(len(tile)) or compared(tile))
+    vectors = np.repeat(np.eye(10), 6, axis=0) + np.random.default_rng(0).normal(scale=0.01, size=(60, 10))
+    rows = [(number, f"{number:02}", vector) for number, vector in enumerate(vectors.tolist())]
+    embeddings = spark.createDataFrame(rows, "embedding_id long, conversation_id string, embedding array<double>")
+    found = sorted(density.density_clusters(embeddings).collect())
+    assert [row.cluster_no for row in found] == [number // 6 for number in range(60)]
+    assert sent.value == 60

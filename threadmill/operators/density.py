@@ -6,7 +6,8 @@ the table grows, so small groups are found in a table of any size. No vector lea
 
 A popular group crowds its buckets. Those are first dealt into pieces that are each searched alone, which takes linear
 time and already proves most of the group to be core and connected. Pairs within a bucket's largest such component can
-change nothing and are skipped; all other pairs are compared, in tiles of bounded size.
+change nothing and are skipped; all other pairs are compared, in tiles of bounded size. One visit to each tile finds
+both the cores and the links between them.
 """
 
 import math
@@ -23,6 +24,7 @@ from threadmill.scratch import materialize
 
 _BUCKET_POINTS = 512
 _MAX_PIECE_POINTS = 2048
+_MAX_BROADCAST_BUCKETS = 500_000
 
 
 def density_clusters(
@@ -52,12 +54,13 @@ def density_clusters(
     points = materialize(rows.dropna().groupBy("point", "embedding").agg(F.count("*").alias("copies")))
 
     coded = _with_proven_components(materialize(_with_codes(points, radius, recall, seed)), radius, min_points)
-    neighbours = materialize(_neighbours(coded, radius, min_points))
+    found = materialize(_findings(coded, radius, min_points))
+    neighbours, links = found.where("copies > 0"), found.where("copies = 0").select("point", "other")
     densities = neighbours.groupBy("point").agg(F.sum("copies").alias("near"))
     cores = materialize(densities.where(F.col("near") >= min_points))
     to_cores = salted_join(neighbours, cores.select(F.col("point").alias("other")), "other", ["point"], "left_semi")
     to_cores = materialize(to_cores.join(cores, "point", "left").withColumn("is_core", F.col("near").isNotNull()))
-    components = connected_components(_links(materialize(coded.join(cores, "point", "left_semi")), radius))
+    components = connected_components(links.union(to_cores.where("is_core").select("point", "other")))
 
     nearest = F.min(F.struct("distance", "other"))["other"].alias("node")
     anchors = to_cores.groupBy("point", "is_core").agg(nearest).join(components, "node", "left")
@@ -98,52 +101,54 @@ def _with_proven_components(coded: DataFrame, radius: float, min_points: int) ->
     crowded = materialize(placed.groupBy("bucket").agg(_pieces(F.count("*")).alias("pieces")).where("pieces > 1"))
     if crowded.isEmpty():
         return coded.withColumn("proven", F.lit(None).cast("bigint"))
-    pieces = salted_join(placed, crowded, "bucket", ["point"]).groupBy("bucket", _piece(F.col("pieces")))
+    pieces = _join_buckets(placed, crowded, "inner").groupBy("bucket", _piece(F.col("pieces")))
     linked = connected_components(pieces.applyInArrow(core_links, "high bigint, low bigint").distinct())
     proven = linked.union(linked.select("component", "component").distinct()).toDF("point", "proven")
     return materialize(coded.join(proven, "point", "left"))
 
 
-def _neighbours(coded: DataFrame, radius: float, wanted: int) -> DataFrame:
-    """``point, other, copies, distance``: all that a point has within the radius, or enough to show that it is core."""
+def _findings(coded: DataFrame, radius: float, wanted: int) -> DataFrame:
+    """``point, other, copies, distance``: all that a point has within the radius, or enough to show that it is core.
+
+    Rows with 0 ``copies`` are links between cores. With the rest, they connect whatever the close pairs of cores do.
+    """
     found = _tiles(coded).applyInArrow(
         lambda tile: _close_pairs(tile, radius, wanted), "point bigint, other bigint, copies bigint, distance double"
     )
     # A proven core may meet none of its neighbours, so it vouches for itself.
-    found = found.union(coded.where(F.col("proven").isNotNull()).select("point", "point", F.lit(wanted), F.lit(0.0)))
+    proven = coded.where(F.col("proven").isNotNull())
+    found = found.union(proven.select("point", "point", F.lit(wanted), F.lit(0.0)))
+    found = found.union(proven.select("point", "proven", F.lit(0), F.lit(0.0)))
     return found.groupBy("point", "other", "copies").agg(F.min("distance").alias("distance"))
 
 
-def _links(cores: DataFrame, radius: float) -> DataFrame:
-    """Edges that connect whatever the close pairs in the buckets do, and in each tile are fewer than its points."""
-
-    def spanning(tile: pa.Table) -> pa.Table:
-        first, second, distances = _compared(tile)
-        return _spanning(first["point"].to_numpy(), second["point"].to_numpy(), distances <= radius)
-
-    found = _tiles(cores).applyInArrow(spanning, "high bigint, low bigint")
-    return found.union(cores.select("point", "proven").dropna()).distinct()
-
-
 def _tiles(coded: DataFrame) -> GroupedData:
-    """Each bucket is dealt into pieces, and a tile holds one piece or two.
+    """A crowded bucket is dealt into pieces, any other is one piece, and a tile holds one piece or two.
 
-    The bucket's ``main`` proven component has pieces of its own, which never meet. Any other two points meet once.
+    A crowded bucket's ``main`` proven component has its own pieces, which never meet. Any other two points meet once.
     """
     placed, proven, outer = _in_buckets(coded), F.col("proven"), F.col("outer")
     largest = F.max(F.when(proven.isNotNull(), F.struct("count", "proven")))
-    inside = F.coalesce(largest["count"], F.lit(0))
-    sizes = _pieces(F.sum("count") - inside).alias("outer"), _pieces(inside).alias("inner")
+    inside, points = F.coalesce(largest["count"], F.lit(0)), F.sum("count")
+    sizes = _pieces(points - inside).alias("outer"), _pieces(inside).alias("inner"), _pieces(points).alias("pieces")
     plans = placed.groupBy("bucket", "proven").count().groupBy("bucket").agg(largest["proven"].alias("main"), *sizes)
     is_inside = proven == F.col("main")
     piece = F.when(is_inside, outer + _piece(F.col("inner"))).otherwise(_piece(outer)).alias("piece")
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + F.col("inner")) - 1)
-    dealt = salted_join(placed, materialize(plans.where(outer > 0)), "bucket", ["point"])
+    dealt = _join_buckets(placed, materialize(plans.where("pieces > 1")), "left")
+    dealt = dealt.fillna({"outer": 1, "inner": 0}).where(outer > 0)
     dealt = dealt.select("point", "embedding", "copies", "bucket", piece, F.explode(partners).alias("partner"))
     tile = {"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")}
     return dealt.withColumns(tile).drop("partner").groupBy("bucket", *tile)
 
 
+def _join_buckets(placed: DataFrame, crowded: DataFrame, how: str) -> DataFrame:
+    """Attach the stored rows of the ``crowded`` buckets. Unless they are very many, that moves no vector."""
+    if crowded.count() <= _MAX_BROADCAST_BUCKETS:
+        return placed.join(F.broadcast(crowded), "bucket", how)
+    return salted_join(placed, crowded, "bucket", ["point"], how)
+
+
 def _in_buckets(coded: DataFrame) -> DataFrame:
     placed = coded.select("*", F.posexplode("codes"))
     return placed.withColumn("bucket", F.xxhash64("pos", "col")).drop("codes", "pos", "col")
@@ -182,19 +187,29 @@ def _spanning(ones: np.ndarray, others: np.ndarray, close: np.ndarray) -> pa.Tab
 
 
 def _close_pairs(tile: pa.Table, radius: float, wanted: int) -> pa.Table:
-    """A point stops at ``wanted`` neighbours, which make it core. So a point that is not core names all of its own."""
+    """A point with ``wanted`` neighbours in the tile is surely core, and vouches for itself instead of naming them.
+
+    Every other point names all of its own. That leaves the pairs of two sure cores, for which stars of links stand in.
+    """
+
+    def rows(ones: np.ndarray, others: np.ndarray, copies: np.ndarray | int, distances: np.ndarray | float) -> pa.Table:
+        columns = ones, others, np.full(len(ones), copies, np.int64), np.full(len(ones), distances, np.float64)
+        return pa.table(list(columns), ["point", "other", "copies", "distance"])
 
-    def named(points: pa.Table, around: pa.Table, distances: np.ndarray) -> pa.Table:
-        close = distances <= radius
-        ones, others = np.nonzero(close & (close.cumsum(axis=1, dtype=np.int32) <= wanted))
-        columns = points["point"].take(ones), around["point"].take(others), around["copies"].take(others)
-        return pa.table([*columns, distances[ones, others]], ["point", "other", "copies", "distance"])
+    def named(points: pa.Table, around: pa.Table, distances: np.ndarray) -> tuple[np.ndarray, list[pa.Table]]:
+        close, own, copies = distances <= radius, points["point"].to_numpy(), around["copies"].to_numpy()
+        is_sure = close.sum(axis=1) >= wanted
+        ones, others = np.nonzero(close & ~is_sure[:, None])
+        near = rows(own[ones], around["point"].to_numpy()[others], copies[others], distances[ones, others])
+        return is_sure, [near, rows(own[is_sure], own[is_sure], max(wanted, 1), 0)]
 
-    # In order of their hashes, so that a dense group names the same few in every table.
+    # In order of their hashes, so that a dense group has the same few hubs in every table.
     first, second, distances = _compared(tile.sort_by("point"))
-    if tile["low"][0] == tile["high"][0]:
-        return named(first, second, distances)
-    return pa.concat_tables([named(first, second, distances), named(second, first, distances.T)])
+    sure_first, found = named(first, second, distances)
+    sure_second, more = (sure_first, []) if tile["low"][0] == tile["high"][0] else named(second, first, distances.T)
+    close = (distances <= radius)[sure_first][:, sure_second]
+    stars = _spanning(first["point"].to_numpy()[sure_first], second["point"].to_numpy()[sure_second], close)
+    return pa.concat_tables([*found, *more, rows(stars["high"].to_numpy(), stars["low"].to_numpy(), 0, 0)])
 
 
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
