@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, final_plan, rows_of, shuffled_columns
-from threadmill.operators import density, kmeans, passes, topics
+from threadmill import scratch
+from threadmill.operators import density, kmeans, passes, tfidf, topics
 from threadmill.operators.tfidf import Corpus
+from threadmill.operators.topic_model import TopicModel
 from threadmill.sinks.reports import read_markdown
 
 
@@ -99,3 +101,28 @@ def test_density_clusters_send_each_vector_to_its_bucket_once(spark, monkeypatch
     found = sorted(density.density_clusters(embeddings).collect())
     assert [row.cluster_no for row in found] == [number // 6 for number in range(60)]
     assert sent.value == 60
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The rows behind every intermediate table."""
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, path: frames.append(rows) or store(rows, path))
+    return frames
+
+
+def broadcasts(frames):
+    return sum(final_plan(rows).count("BroadcastExchange") for rows in frames)
+
+
+def by_topic(corpus):
+    return corpus.conversations.withColumn("cluster_no", F.col("conversation_id").cast("bigint") % 3)
+
+
+def test_a_topic_model_is_built_without_broadcasting_the_vocabulary(spark, stored, monkeypatch):
+    monkeypatch.setattr(tfidf, "_TERMS_IN_TASKS", 5, raising=False)
+    corpus = corpus_with_rare_terms(spark, 30, 3)
+    expected = TopicModel.of_weights(corpus.weights(by_topic(corpus)), {0: 10, 1: 10, 2: 10})
+    stored.clear()
+    assert_rows(TopicModel.of_grouping(corpus, by_topic(corpus)).top_terms(99), rows_of(expected.top_terms(99)))
+    assert broadcasts(stored) == 0

@@ -1,6 +1,6 @@
-"""TF-IDF vectors of conversations, in long form: one row per conversation and term.
+"""TF-IDF vectors of conversations, from stored bags of term counts.
 
-The long form needs no vocabulary limit, and terms are counted per message, so no conversation is ever assembled.
+There is no vocabulary limit, and a long conversation is many bags, so no conversation is ever assembled.
 """
 
 from __future__ import annotations
@@ -14,30 +14,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant_rows
-from threadmill.functions.text import terms
+from threadmill.operators.bags import long_form, take_out, term_bags
 from threadmill.operators.skew import salted_join
 from threadmill.scratch import materialize
 
 MAX_BROADCAST_TERMS = 1_000_000
 COMMONEST_FIRST = ("idf", "term")
 
+# So many terms cover most counts and all of the skew, and are small enough to travel with the tasks.
+_TERMS_IN_TASKS = 1 << 14
+
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored term ``counts`` and their ``vocabulary``. ``size`` includes the conversations without terms."""
+    """Stored ``bags`` of term counts and their ``vocabulary``. ``size`` includes the conversations without terms."""
 
     conversations: DataFrame
     size: int
-    counts: DataFrame
+    bags: DataFrame
     vocabulary: DataFrame
 
     @classmethod
     def of(cls, messages: DataFrame, stop_words: Sequence[str]) -> Corpus:
-        stored = materialize(term_counts(messages, stop_words))
-        conversations = stored.where(F.col("term").isNull()).select("conversation_id")
-        counts, size = stored.where(F.col("term").isNotNull()), conversations.count()
+        bags = materialize(term_bags(messages, stop_words))
+        conversations = bags.where(F.col("part") == 0).select("conversation_id")
+        size, uses = conversations.count(), bags.select(F.explode("terms").alias("term"))
         idf = F.log((1 + size) / (1 + F.count("*"))) + 1
-        return cls(conversations, size, counts, materialize(counts.groupBy("term").agg(idf.alias("idf"))))
+        return cls(conversations, size, bags, materialize(uses.groupBy("term").agg(idf.alias("idf"))))
+
+    @property
+    def counts(self) -> DataFrame:
+        """A row of ``conversation_id, term, term_count`` for each term of each conversation."""
+        return long_form(self.bags)
+
+    def split(self, dimensions: int) -> DataFrame:
+        """The bags with so many of the commonest terms taken out as a vector; see :func:`take_out`."""
+        return take_out(self.bags, self.vocabulary.orderBy(*COMMONEST_FIRST).limit(dimensions).toArrow())
+
+    def rare_weights(self, split: DataFrame) -> DataFrame:
+        """The counts that a stored :meth:`split` left in the bags, with their ``idf`` and their unscaled ``weight``."""
+        rare = long_form(split.select("conversation_id", "terms", "counts")).join(self.vocabulary.hint("merge"), "term")
+        return rare.withColumn("weight", F.col("term_count") * F.col("idf"))
+
+    def summed_weights(self, groups: DataFrame, key: str) -> DataFrame:
+        """Each term's ``idf`` and the sum of its scaled ``weight`` over the conversations with the same ``key``.
+
+        Counts are scaled and added up first, so only the sums meet the vocabulary, which stays on the executors.
+        """
+        split = self.split(_TERMS_IN_TASKS).select("conversation_id", "parts", "squares", "terms", "counts")
+        split, squares = materialize(split), (F.col("weight") ** 2).alias("squares")
+        rare = self.rare_weights(split).select("conversation_id", F.lit(None), squares)
+        lengths = split.drop("terms", "counts").union(rare).groupBy("conversation_id")
+        lengths = lengths.agg(F.max("parts").alias("parts"), F.sqrt(F.sum("squares")).alias("length"))
+        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        members = lengths.join(groups.select("conversation_id", key).hint("merge"), "conversation_id")
+        members = members.select("conversation_id", part, key, "length").hint("shuffle_hash")
+        counts = long_form(self.bags.join(members, ["conversation_id", "part"]))
+        sums = counts.groupBy(key, "term").agg(F.sum(F.col("term_count") / F.col("length")).alias("weight"))
+        return sums.join(self.vocabulary.hint("merge"), "term").withColumn("weight", F.col("weight") * F.col("idf"))
 
     def weights(self, per_conversation: DataFrame | None = None) -> DataFrame:
         """The counts with their ``idf`` and their ``weight``, scaled so that each conversation has length 1.
@@ -77,7 +111,5 @@ def without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 
 def term_counts(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """How often each conversation uses each term. Each also gets a row with a null term, so none goes missing."""
-    marked = F.concat(terms(F.col("content")), F.array(F.lit(None)))
-    occurrences = without_stop_words(messages.select("conversation_id", F.explode(marked).alias("term")), stop_words)
-    return occurrences.groupBy("conversation_id", "term").agg(F.count("*").alias("term_count"))
+    """How often each conversation uses each term. A row with a null term keeps one without terms from going missing."""
+    return long_form(term_bags(messages, stop_words), keep_empty=True)

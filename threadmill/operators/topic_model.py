@@ -32,8 +32,7 @@ class TopicModel:
     @classmethod
     def of_grouping(cls, corpus: Corpus, assignments: DataFrame) -> TopicModel:
         """The mean vector of each ``cluster_no``. Members that lack a term count as zero."""
-        weights = corpus.weights(assignments.select("conversation_id", "cluster_no"))
-        return cls.of_weights(weights, cluster_sizes(assignments))
+        return cls.of_weights(corpus.summed_weights(assignments, "cluster_no"), cluster_sizes(assignments))
 
     @classmethod
     def of_weights(cls, weights: DataFrame, sizes: dict[int, int]) -> TopicModel:
