@@ -126,3 +126,18 @@ def test_a_topic_model_is_built_without_broadcasting_the_vocabulary(spark, store
     stored.clear()
     assert_rows(TopicModel.of_grouping(corpus, by_topic(corpus)).top_terms(99), rows_of(expected.top_terms(99)))
     assert broadcasts(stored) == 0
+
+
+def test_vectors_are_built_without_broadcasting_any_table(spark, stored, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 18)
+    corpus = corpus_with_rare_terms(spark, 30, 3)
+    stored.clear()
+    with topics._space(corpus, 3) as space:
+        assert broadcasts([*stored, space.common.rows]) == 0
+
+
+def test_conversations_of_many_bags_are_grouped_like_those_of_one(spark, monkeypatch):
+    whole = rows_of(topics.cluster_conversations(corpus_with_rare_terms(spark, 30, 20), starts=2))
+    monkeypatch.setattr("threadmill.operators.bags._BAG_BYTES", 50)
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 6 * 200)
+    assert_rows(topics.cluster_conversations(corpus_with_rare_terms(spark, 30, 20), starts=2), whole)

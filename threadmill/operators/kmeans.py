@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant, lot
+from threadmill.operators.bags import unpacked
 from threadmill.operators.passes import Passes, Totals
 from threadmill.scratch import materialize
 
@@ -100,7 +101,7 @@ class Grouping:
 class Space:
     """Stored vectors, which count as scaled to length 1 unless their ``length`` is 0.
 
-    ``common`` has ``conversation_id, length, dims, weights``, with at least one of ``dimensions`` positions per row.
+    ``common`` has ``conversation_id``, ``length``, and the packed ``dims`` and ``weights`` of ``dimensions`` terms.
     If there are other terms, ``rare`` has a row of ``slab, row_nos, dims, weights`` per slab, with scaled weights and
     positions that count within the slab. ``common`` then also has each row's ``row_no``, its ``slabs`` and its
     ``reach``: its dot product over those terms with the sum of all rows. Both are kept in so many ``partitions``, by
@@ -120,7 +121,7 @@ class Space:
         distances = partial(_distances, known.means, known.squares)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(use(batch, distances(batch))) for batch in batches)
+            return (pa.record_batch(use(batch, distances(batch))) for batch in map(unpacked, batches))
 
         return self._with_rare_dots(known).withColumns(columns).mapInArrow(apply, schema)
 
@@ -131,6 +132,7 @@ class Space:
         distances, shape = partial(_distances, known.means, known.squares), (count, self.dimensions)
 
         def measure(batch: pa.RecordBatch) -> Totals:
+            batch = unpacked(batch)
             labels = label(batch, to_known := distances(batch))
             reach = batch["reach"].to_numpy() if "reach" in batch.schema.names else np.zeros(len(batch))
             tally = partial(np.bincount, labels.ravel(), minlength=count)
@@ -337,7 +339,6 @@ def _blocks(batch: pa.RecordBatch, is_frequent: np.ndarray, width: int) -> Itera
         entries, rows = slice(starts[first], starts[own.stop]), np.repeat(np.arange(own.stop - first), counts[own])
         dims, weights = all_dims[entries], all_weights[entries] * scales[own][rows]
         matrix, places = np.zeros((own.stop - first, spare + 1)), columns.take(dims)
-        # A row repeats a position only with a zero weight, which comes first.
         np.put(matrix, rows * (spare + 1) + places, weights)
         others = np.flatnonzero(places == spare)
         yield own, matrix[:, :-1], rows[others], dims[others], weights[others]

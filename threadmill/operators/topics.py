@@ -6,15 +6,15 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.expressions import constant, constant_rows
 from threadmill.operators import kmeans
-from threadmill.operators.ordering import top
+from threadmill.operators.bags import PACKED
 from threadmill.operators.passes import Passes, kept_by
 from threadmill.operators.skew import salted_join
-from threadmill.operators.tfidf import COMMONEST_FIRST, Corpus
+from threadmill.operators.tfidf import Corpus
 from threadmill.operators.topic_model import TopicModel, cluster_sizes
 from threadmill.scratch import materialize
 
@@ -102,35 +102,33 @@ def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Ite
     """The conversations' vectors, with as many common terms as the tasks can be sent for so many ``centres``."""
     terms = max(corpus.vocabulary.count(), 1)
     dimensions = kmeans.common_terms(terms, centres)
-    ranked = F.broadcast(top(corpus.vocabulary, dimensions, COMMONEST_FIRST, "rank"))
-    dim, weight = (F.col("rank") - 1).cast("int").alias("dim"), (F.col("term_count") * F.col("idf")).alias("weight")
-    # A zero entry gives conversations without common terms a row.
-    entries = corpus.counts.join(ranked, "term").select("conversation_id", dim, weight)
-    entries = entries.union(corpus.conversations.select("conversation_id", F.lit(0), F.lit(0.0)))
-    common = F.sort_array(F.collect_list(F.when(F.col("dim").isNotNull(), F.struct("dim", "weight"))))
-    sparse = [common["dim"].alias("dims"), common["weight"].alias("weights")]
-
-    def stored_vectors(entries: DataFrame, *more: Column) -> DataFrame:
-        length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
-        vectors = entries.groupBy("conversation_id").agg(length, *sparse, *more)
-        vectors = vectors if labels is None else vectors.join(labels, "conversation_id")
-        return materialize(vectors.withColumn("row_no", F.monotonically_increasing_id()))
+    split = materialize(corpus.split(dimensions))
+    joined = [F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part)") for name in PACKED]
+    common = split.where("parts = 1").select("conversation_id", *PACKED, "squares")
+    common = common.union(split.where("parts > 1").groupBy("conversation_id").agg(*joined, F.sum("squares")))
+
+    # Every join names its method: stored tables look so small that Spark would send them through the driver.
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows if labels is None else rows.join(labels, "conversation_id")
 
     if dimensions == terms:
-        with Passes(stored_vectors(entries)) as passes:
+        with Passes(labelled(common.select("conversation_id", *PACKED, F.sqrt("squares").alias("length")))) as passes:
             yield kmeans.Space(passes, dimensions, None)
         return
-    rare = corpus.counts.join(ranked, "term", "left_anti").join(corpus.vocabulary, "term").select("*", weight)
-    rare = _in_slabs(rare, corpus.size)
-    entries = entries.unionByName(rare.drop("term"), allowMissingColumns=True)
-    vectors = stored_vectors(entries, F.collect_set("slab").alias("slabs"))
-    rare = salted_join(rare, vectors.select("conversation_id", "row_no", "length"), "conversation_id", ["term"])
+    rare = _in_slabs(corpus.rare_weights(split), corpus.size)
+    squares = rare.select("conversation_id", (F.col("weight") ** 2).alias("squares"), "slab")
+    rows = squares.union(split.select("conversation_id", "squares", F.lit(None))).groupBy("conversation_id")
+    rows = rows.agg(F.sqrt(F.sum("squares")).alias("length"), F.collect_set("slab").alias("slabs"))
+    rows = materialize(labelled(rows).withColumn("row_no", F.monotonically_increasing_id()))
+    lengths = rows.select("conversation_id", "row_no", "length").hint("shuffle_hash")
+    rare = salted_join(rare, lengths, "conversation_id", ["term"])
     scaled, by_term = F.col("weight") / F.col("length"), Window.partitionBy("slab").orderBy("term")
     reach = (scaled * F.sum(scaled).over(by_term.rangeBetween(Window.currentRow, Window.currentRow))).alias("reach")
     dim = (F.dense_rank().over(by_term) - 1).alias("dim")
     rare = materialize(rare.select("slab", "row_no", dim, scaled.alias("weight"), reach))
     reaches = rare.groupBy("row_no").agg(F.sum("reach").alias("reach"))
-    vectors = vectors.join(reaches, "row_no", "left").fillna({"reach": 0.0})
+    rows = rows.join(reaches.hint("merge"), "row_no", "left").fillna({"reach": 0.0})
+    vectors = common.join(rows.hint("shuffle_hash"), "conversation_id")
     slabs = rare.groupBy("slab").agg(F.sort_array(F.collect_list(F.struct("row_no", "dim", "weight"))).alias("own"))
     slabs = slabs.select("slab", "own.row_no", "own.dim", "own.weight").toDF("slab", "row_nos", "dims", "weights")
     cores = vectors.sparkSession.sparkContext.defaultParallelism
