@@ -141,3 +141,12 @@ def test_conversations_of_many_bags_are_grouped_like_those_of_one(spark, monkeyp
     monkeypatch.setattr("threadmill.operators.bags._BAG_BYTES", 50)
     monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 6 * 200)
     assert_rows(topics.cluster_conversations(corpus_with_rare_terms(spark, 30, 20), starts=2), whole)
+
+
+def test_reclustering_broadcasts_neither_grouping(spark, stored, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 18)
+    corpus = corpus_with_rare_terms(spark, 30, 3)
+    stored.clear()
+    found = topics.recluster(corpus, by_topic(corpus))
+    assert sorted(found.collect()) == sorted((str(number), number % 3, number % 3) for number in range(30))
+    assert broadcasts([*stored, found]) == 0

@@ -44,6 +44,8 @@ _FARTHEST = 4
 _SLACK = 1e-9
 # A term that at least this share of a batch's rows has is faster to multiply as a dense column.
 _DENSE_SHARE = 1 / 64
+# Up to this many centres, laying out dense columns takes longer than it saves.
+_FEW_CENTRES = 8
 _CELLS_PER_BLOCK = 1 << 18
 _MEMBERSHIP = "slab int, row_nos binary, labels binary, asked binary"
 _DOTS = "row_no bigint, centre int, dots double"
@@ -320,25 +322,34 @@ def _frequent(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
     return np.bincount(batch["dims"].flatten().to_numpy(), minlength=dimensions) > _DENSE_SHARE * len(batch)
 
 
+def _stretches(batch: pa.RecordBatch, cells_per_row: float | None = None) -> Iterator[tuple]:
+    """The scaled vectors, a bounded number of cells at a time. By default an entry takes four.
+
+    A stretch is a slice of rows, how many entries each has, and the position and the weight of every entry.
+    """
+    counts, lengths = batch["dims"].value_lengths().to_numpy(), batch["length"].to_numpy()
+    scales, starts = np.divide(1, lengths, out=np.zeros(len(batch)), where=lengths > 0), np.append(0, counts.cumsum())
+    dims, weights = batch["dims"].flatten().to_numpy(), batch["weights"].flatten().to_numpy()
+    step = max(int(_CELLS_PER_BLOCK / (cells_per_row or 4 * counts.mean() + 1)), 1)
+    for first in range(0, len(batch), step):
+        own = slice(first, min(first + step, len(batch)))
+        entries = slice(starts[first], starts[own.stop])
+        yield own, counts[own], dims[entries].astype(np.intp), weights[entries] * np.repeat(scales[own], counts[own])
+
+
 def _blocks(batch: pa.RecordBatch, is_frequent: np.ndarray, width: int) -> Iterator[tuple]:
     """The scaled vectors, a bounded number of cells at a time, where an entry of an infrequent term takes ``width``.
 
     A block is a slice of rows, a matrix of their frequent terms' weights, and the row within the block, the position
     and the weight of every other entry.
     """
-    counts, lengths = batch["dims"].value_lengths().to_numpy(), batch["length"].to_numpy()
-    scales = np.divide(1, lengths, out=np.zeros(len(batch)), where=lengths > 0)
-    all_dims, all_weights = batch["dims"].flatten().to_numpy(), batch["weights"].flatten().to_numpy()
     # The other entries land in a spare last column.
-    spare, starts = np.count_nonzero(is_frequent), np.append(0, counts.cumsum())
+    spare = np.count_nonzero(is_frequent)
     columns = np.where(is_frequent, is_frequent.cumsum() - 1, spare)
-    others_per_row = np.count_nonzero(~is_frequent[all_dims]) / len(batch)
-    step = max(int(_CELLS_PER_BLOCK / (spare + 1 + others_per_row * width)), 1)
-    for first in range(0, len(batch), step):
-        own = slice(first, min(first + step, len(batch)))
-        entries, rows = slice(starts[first], starts[own.stop]), np.repeat(np.arange(own.stop - first), counts[own])
-        dims, weights = all_dims[entries], all_weights[entries] * scales[own][rows]
-        matrix, places = np.zeros((own.stop - first, spare + 1)), columns.take(dims)
+    others_per_row = np.count_nonzero(~is_frequent[batch["dims"].flatten().to_numpy()]) / len(batch)
+    for own, counts, dims, weights in _stretches(batch, spare + 1 + others_per_row * width):
+        matrix, places = np.zeros((len(counts), spare + 1)), columns.take(dims)
+        rows = np.repeat(np.arange(len(counts)), counts)
         np.put(matrix, rows * (spare + 1) + places, weights)
         others = np.flatnonzero(places == spare)
         yield own, matrix[:, :-1], rows[others], dims[others], weights[others]
@@ -355,9 +366,19 @@ def _distances(means: np.ndarray, squares: np.ndarray, batch: pa.RecordBatch) ->
 
 
 def _dots(means: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    if len(means) > _FEW_CENTRES:
+        return _dots_by_blocks(means, batch)
+    dots = np.zeros((len(means), len(batch)))
+    for own, counts, dims, weights in _stretches(batch) if len(means) else ():
+        rows, starts = own.start + np.flatnonzero(counts), (counts.cumsum() - counts)[counts > 0]
+        dots[:, rows] = [np.add.reduceat(mean.take(dims) * weights, starts) for mean in means]
+    return dots
+
+
+def _dots_by_blocks(means: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     dots, is_frequent = np.zeros((len(means), len(batch))), _frequent(batch, means.shape[1])
     dense, by_term = means[:, is_frequent], np.ascontiguousarray(means.T)
-    for own, matrix, rows, dims, weights in _blocks(batch, is_frequent, len(means)) if len(means) else ():
+    for own, matrix, rows, dims, weights in _blocks(batch, is_frequent, len(means)):
         block = matrix @ dense.T
         counts = np.bincount(rows, minlength=len(block))
         starts = counts.cumsum() - counts
@@ -371,7 +392,12 @@ def _dots(means: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
 
 def _sums(batch: pa.RecordBatch, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """The summed vectors of each group, where every row of ``labels`` puts each vector in one group."""
-    sums, belongs, is_frequent, dense = np.zeros(shape), _belonging(labels, shape[0]), _frequent(batch, shape[1]), 0
+    sums = np.zeros(shape)
+    if len(labels) == 1:
+        for own, counts, dims, weights in _stretches(batch):
+            np.add.at(sums.reshape(-1), np.repeat(labels[0, own] * shape[1], counts) + dims, weights)
+        return sums
+    belongs, is_frequent, dense = _belonging(labels, shape[0]), _frequent(batch, shape[1]), 0
     for own, matrix, rows, dims, weights in _blocks(batch, is_frequent, len(labels)):
         dense += belongs[:, own].astype(float) @ matrix
         cells = labels[:, own][:, rows] * shape[1] + dims

@@ -71,7 +71,7 @@ def recluster(corpus: Corpus, previous: DataFrame) -> DataFrame:
     with _space(corpus, len(numbers), labels) as space:
         [grouping] = kmeans.iterate(space, kmeans.given_centres(space, len(numbers)), [len(numbers)], 1, tolerance=0)
         final = materialize(kmeans.members(space, grouping)).withColumn("cluster_no", known[F.col("cluster_no")])
-    return earlier.join(final.select("conversation_id", "cluster_no"), "conversation_id")
+    return earlier.join(final.select("conversation_id", "cluster_no").hint("merge"), "conversation_id")
 
 
 def cluster_rows(assignments: DataFrame, model: TopicModel) -> DataFrame:
@@ -109,7 +109,7 @@ def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Ite
 
     # Every join names its method: stored tables look so small that Spark would send them through the driver.
     def labelled(rows: DataFrame) -> DataFrame:
-        return rows if labels is None else rows.join(labels, "conversation_id")
+        return rows if labels is None else rows.join(labels.hint("shuffle_hash"), "conversation_id")
 
     if dimensions == terms:
         with Passes(labelled(common.select("conversation_id", *PACKED, F.sqrt("squares").alias("length")))) as passes:
