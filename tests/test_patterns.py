@@ -1,5 +1,6 @@
 import re
 import sys
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -64,3 +65,17 @@ def test_losers_follow_the_winner_of_their_own_list(spark):
     found = find_patterns(F.lit("A Plan"), [["absent", "[p]lan", "a"], [], ["n"]], losers=True)
     expected = [(0, 1, True, "Plan", 2, 6), (0, 2, False, "A", 0, 1), (2, 0, True, "n", 5, 6)]
     assert spark.range(1).select(found).first()[0] == expected
+
+
+def test_patterns_with_a_known_beginning_never_scan_the_text(monkeypatch):
+    patterns = [r"by (?:mon|fri)day", r"\b\d+ ?(ms|seconds)\b", r"\bto-?do\b"]
+    with monkeypatch.context() as patch:
+        compiled = {pattern: SimpleNamespace(match=re.compile(pattern, re.IGNORECASE).match) for pattern in patterns}
+        patch.setattr(re, "compile", lambda pattern, _: compiled[pattern])
+        search = searcher(patterns)
+    assert search("by then, to a1ms or ٣٠ ms BY Friday") == [(0, "BY Friday", 26, 35), (1, "٣٠ ms", 20, 25)]
+
+
+@pytest.mark.parametrize("pattern", [r"a(b|c)|d", r"\d|d", r"\d?d", r"\d*d", r"\d{0}d", r"a\(b|d\)", r"a[(]b|d[)]"])
+def test_a_pattern_that_can_begin_otherwise_is_still_found(pattern):
+    assert searcher([pattern])("x d)") == [(0, (hit := re.search(pattern, "x d)"))[0], *hit.span())]

@@ -2,10 +2,11 @@
 
 Rule files are written in Python's dialect, whose word boundaries and offsets differ from the JVM's, and one
 ``rlike`` per pattern would read every message a hundred times. So the search itself is an Arrow UDF, in which one
-Aho-Corasick scan for the patterns' literal beginnings decides which few are worth running.
+Aho-Corasick scan for the patterns' literal beginnings decides which few are worth trying, and where.
 """
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -18,6 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from threadmill.functions.expressions import bind, constant
 
 _LITERAL_BEGINNING = re.compile(r"(?:\\b)?([^\\.^$*+?{}\[\]|()]+)(?![?*{])")
+_DIGIT_BEGINNING = re.compile(r"(?:\\b)?\\d(?![?*{])")
+# A comment, or a bar that is not plainly inside a group.
+_OTHER_BEGINNINGS = re.compile(r"\(\?#|\|(?![\w |]*\))")
+_OTHER_DIGITS = re.compile(r"[^\x00-\x7f\D]")
 _HITS = pa.list_(pa.struct({"number": pa.int32(), "text": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -57,29 +62,45 @@ def searcher(patterns: Sequence[str]) -> Callable[[str], list[tuple]]:
     """A function from a text to the number, leftmost match and span of each pattern that occurs in it, in order."""
     regexes, beginning_with = [re.compile(pattern, re.IGNORECASE) for pattern in patterns], defaultdict(list)
     for number, pattern in enumerate(patterns):
-        beginning_with[keyword(pattern)].append(number)
-    always_run, automaton = dict.fromkeys(beginning_with.pop("", []), 0), ahocorasick.Automaton()
+        for word in beginnings(pattern):
+            beginning_with[word].append(number)
+    always_run, automaton = beginning_with.pop("", []), ahocorasick.Automaton()
     for word, numbers in beginning_with.items():
         automaton.add_word(word, (len(word) - 1, numbers))
     automaton.make_automaton()
 
     def search(text: str) -> list[tuple]:
-        folded, starts = fold_case(text), always_run.copy()
+        folded, hits = fold_case(text), {no: regexes[no].search(text) for no in always_run}
+        # Positions carry over unless folding lengthened the text.
+        aligned = len(folded) == len(text)
         for last, (reach, numbers) in automaton.iter(folded) if beginning_with else ():
-            for number in numbers:
-                # Positions carry over unless folding lengthened the text.
-                starts.setdefault(number, last - reach if len(folded) == len(text) else 0)
-        return [(no, hit[0], *hit.span()) for no in sorted(starts) if (hit := regexes[no].search(text, starts[no]))]
+            for no in numbers:
+                if aligned and not hits.get(no):
+                    hits[no] = regexes[no].match(text, last - reach)
+                elif no not in hits:
+                    hits[no] = regexes[no].search(text)
+        return [(no, hit[0], *hit.span()) for no in sorted(hits) if (hit := hits[no])]
 
     return search
 
 
 def fold_case(text: str) -> str:
-    """Give the same form to all texts that a case-insensitive pattern cannot tell apart."""
-    return text.replace("İ", "i").replace("ı", "i").casefold()
+    """Give the same form to all texts that a case-insensitive pattern cannot tell apart.
+
+    The digits of other scripts become 0, since hundreds of further keywords would slow the scan down.
+    """
+    folded = text.replace("İ", "i").replace("ı", "i").casefold()
+    return folded if folded.isascii() else _OTHER_DIGITS.sub("0", folded)
 
 
 def keyword(pattern: str) -> str:
     """The folded text that every match begins with, if the pattern spells that out with no alternative or comment."""
-    literal = not re.search(r"\||\(\?#", pattern) and _LITERAL_BEGINNING.match(pattern)
+    literal = not _OTHER_BEGINNINGS.search(pattern) and _LITERAL_BEGINNING.match(pattern)
     return fold_case(literal[1]) if literal else ""
+
+
+def beginnings(pattern: str) -> list[str]:
+    """Folded texts of which every match begins with one: the digits, or else the pattern's keyword."""
+    if _DIGIT_BEGINNING.match(pattern) and not _OTHER_BEGINNINGS.search(pattern):
+        return list(string.digits)
+    return [keyword(pattern)]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.functions.expressions import constant
+from threadmill.functions.expressions import bind, constant
 
 # Spark's trim knows only the space. The last white space character is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -60,6 +63,11 @@ def sentiment(text: Column) -> Column:
     """The summed score of the words between white space. Punctuation stays on, so ``works.`` scores nothing."""
     space = r"\s\x1c-\x1f"
     scored_word = rf"(?U)[{space}]({'|'.join(SENTIMENT_SCORES)})(?![^{space}])"
-    words = F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), F.lit(scored_word), 1)
+    words = F.regexp_extract_all(F.concat(F.lit(" "), bind(F.lower(text), _if_scored)), F.lit(scored_word), 1)
     scores = constant(SENTIMENT_SCORES, "map<string,bigint>")
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda total, word: total + scores[word])
+
+
+def _if_scored(lowered: Column) -> Column:
+    """The text, or an empty one if it has no scored word, which a plain search tells far sooner than a pattern."""
+    return F.when(~reduce(or_, map(lowered.contains, SENTIMENT_SCORES)), "").otherwise(lowered)
