@@ -150,3 +150,15 @@ def test_reclustering_broadcasts_neither_grouping(spark, stored, monkeypatch):
     found = topics.recluster(corpus, by_topic(corpus))
     assert sorted(found.collect()) == sorted((str(number), number % 3, number % 3) for number in range(30))
     assert broadcasts([*stored, found]) == 0
+
+
+def test_new_messages_are_computed_once_for_a_model_too_large_to_broadcast(spark, monkeypatch):
+    corpus, computed = corpus_with_rare_terms(spark, 30, 3), spark.sparkContext.accumulator(0)
+    model = TopicModel.of_grouping(corpus, by_topic(corpus))
+    monkeypatch.setattr(tfidf, "MAX_BROADCAST_TERMS", 20)
+    texts = [("a", "topic1 w0_1 unseen"), ("a", "topic1"), ("b", "topic2"), ("c", "?")]
+    new = spark.createDataFrame(texts, "conversation_id string, content string")
+    new = new.mapInArrow(lambda batches: (computed.add(len(batch)) or batch for batch in batches), new.schema)
+    first, second, wordless = sorted(model.assign(new, []).collect())
+    assert [first, second, wordless[:3]] == [("a", 2, 1, 1), ("b", 1, 0, 2), ("c", 0, 0)]
+    assert computed.value == len(texts)

@@ -111,5 +111,9 @@ def without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 
 def term_counts(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """How often each conversation uses each term. A row with a null term keeps one without terms from going missing."""
-    return long_form(term_bags(messages, stop_words), keep_empty=True)
+    """How often each conversation uses each term. A row with a null term keeps one without terms from going missing.
+
+    The counts are stored, so ``messages`` is computed only once, however often they are read.
+    """
+    texts = materialize(messages.select("conversation_id", "content"))
+    return long_form(materialize(term_bags(texts, stop_words)), keep_empty=True)
