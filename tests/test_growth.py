@@ -162,3 +162,15 @@ def test_new_messages_are_computed_once_for_a_model_too_large_to_broadcast(spark
     first, second, wordless = sorted(model.assign(new, []).collect())
     assert [first, second, wordless[:3]] == [("a", 2, 1, 1), ("b", 1, 0, 2), ("c", 0, 0)]
     assert computed.value == len(texts)
+
+
+def test_close_calls_are_found_without_multiplying_the_vectors_again():
+    batch, distances = pa.record_batch({"reach": [0.0, 1.0, 1.0]}), np.array([[0.5, 0.5, 0.5], [0.6, 0.6, 0.8]])
+    asked = kmeans._too_close_to_call(np.array([0, 2]), np.array([10, 10]), np.zeros(2), batch, distances)
+    assert asked.tolist() == [[False, True, False]] * 2
+
+
+def test_clustering_stores_no_row_for_each_use_of_a_common_term(spark, stored):
+    corpus = corpus_with_rare_terms(spark, 30, 20)
+    TopicModel.of_grouping(corpus, topics.cluster_conversations(corpus, starts=1))
+    assert max(rows.count() for rows in stored) == corpus.vocabulary.count()

@@ -148,17 +148,20 @@ class Space:
     ) -> Centres:
         """The centres with these common ``means``. A row with a label beyond the last belongs to none of them.
 
-        ``ask`` marks the dot products that a batch needs, with a row per centre. By default it needs all.
+        From a batch and its distances to those ``means``, ``ask`` marks the dot products that it needs, with a row per
+        centre. By default it needs all.
         """
+        squares, first_new = np.where(sizes > 0, np.square(means).sum(axis=1), np.inf), len(known)
+        if self.rare is None:
+            return Centres(means, squares)
 
-        def memberships(batch: pa.RecordBatch, to_known: np.ndarray) -> dict:
-            belongs = _belonging(label(batch, to_known), len(sizes))
-            return _for_slabs(batch, belongs, ask(batch) if ask else np.ones_like(belongs))
+        def memberships(batch: pa.RecordBatch, distances: np.ndarray) -> dict:
+            belongs = _belonging(label(batch, distances[:first_new]), len(sizes))
+            return _for_slabs(batch, belongs, ask(batch, distances[first_new:]) if ask else np.ones_like(belongs))
 
-        rare, squares = None, 0
-        if self.rare is not None:
-            rare, squares = self._rare_part(self.map(known, memberships, _MEMBERSHIP), sizes)
-        return Centres(means, np.where(sizes > 0, np.square(means).sum(axis=1) + squares, np.inf), rare)
+        both = Centres(np.vstack([known.means, means]), np.append(known.squares, squares), known.rare)
+        rare, rare_squares = self._rare_part(self.map(both if ask else known, memberships, _MEMBERSHIP), sizes)
+        return Centres(means, squares + rare_squares, rare)
 
     def _rare_part(self, members: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
         """Over the rare terms, the stored ``dots`` that the members asked for, and the means' squared lengths."""
@@ -198,7 +201,7 @@ def given_centres(space: Space, count: int) -> Centres:
         return batch["label"].to_numpy()[None]
 
     means, sizes, reaches = space.regroup(space.no_centres(), label, count)
-    ask = partial(_too_close_to_call, np.array([0, count]), means, sizes, reaches)
+    ask = partial(_too_close_to_call, np.array([0, count]), sizes, reaches)
     return space.centres(space.no_centres(), label, means, sizes, ask)
 
 
@@ -217,7 +220,7 @@ def iterate(space: Space, centres: Centres, ks: Sequence[int], starts: int, tole
         stable = moved <= tolerance * rows
         if iteration == MAX_ITERATIONS or iteration and all(stable[best]) and all(stable | (gains < _STALLED * costs)):
             break
-        ask = partial(_too_close_to_call, bounds, means, next_sizes, reaches)
+        ask = partial(_too_close_to_call, bounds, next_sizes, reaches)
         earlier, centres, sizes = centres, space.centres(centres, label, means, next_sizes, ask), next_sizes
         explained = np.add.reduceat(sizes * np.where(sizes > 0, centres.squares, 0), bounds[:-1])
         # Rounded, so that the order in which tasks were added up cannot decide between equal starts.
@@ -299,16 +302,15 @@ def _moves(bounds: np.ndarray, batch: pa.RecordBatch, distances: np.ndarray) ->
 
 
 def _too_close_to_call(
-    bounds: np.ndarray, means: np.ndarray, sizes: np.ndarray, reaches: np.ndarray, batch: pa.RecordBatch
+    bounds: np.ndarray, sizes: np.ndarray, reaches: np.ndarray, batch: pa.RecordBatch, common: np.ndarray
 ) -> np.ndarray:
     """The centres that the rare terms could make a row's nearest, in the starts that have several such.
 
     No weight is negative. So those terms add to a dot product with a mean at most the row's reach divided by the
-    group's size, and to the mean's squared length at most its members' mean reach divided by that size.
+    group's size, and to the mean's squared length at most its members' mean reach divided by that size. ``common`` has
+    the squared distances to the means without those terms.
     """
     shares = 1 / np.maximum(sizes, 1)[:, None]
-    squares = np.where(sizes > 0, np.square(means).sum(axis=1), np.inf)
-    common = squares[:, None] - 2 * _dots(means, batch)
     asked = np.zeros(common.shape, bool)
     for own in starmap(slice, pairwise(bounds)):
         ceiling = (common[own] + reaches[own, None] * shares[own]).min(axis=0) + _SLACK

@@ -132,7 +132,7 @@ def _space(corpus: Corpus, centres: int, labels: DataFrame | None = None) -> Ite
     slabs = rare.groupBy("slab").agg(F.sort_array(F.collect_list(F.struct("row_no", "dim", "weight"))).alias("own"))
     slabs = slabs.select("slab", "own.row_no", "own.dim", "own.weight").toDF("slab", "row_nos", "dims", "weights")
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * (corpus.counts.count() // (cores * _WEIGHTS_PER_TASK) + 1)
+    tasks = cores * (corpus.bags.agg(F.sum(F.size("counts"))).first()[0] // (cores * _WEIGHTS_PER_TASK) + 1)
     with kept_by(vectors, "row_no", tasks) as vectors, kept_by(slabs, "slab", tasks) as slabs:
         yield kmeans.Space(Passes(vectors), dimensions, slabs, tasks)
 
